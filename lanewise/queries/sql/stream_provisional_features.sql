@@ -1,0 +1,4 @@
+-- uses: feature_rows, models
+-- set: counted=abs(publish_time - t * 1000000) <= 900000000
+SELECT segment_id, timestamp, coefficients, metadata_version, list_dot_product(coefficients, model) AS output
+FROM feature_rows JOIN models ON version = metadata_version
