@@ -1,19 +1,26 @@
 """Schema-checked decoding of JSON feeds, as native expressions over Spark's VARIANT type.
 
 ``from_json`` cannot tell an absent value from one of the wrong type, reads no quoted numbers and knows one key per
-field. The expressions here are generated from the declared schema and do all three.
+field. The expressions here are generated from the declared schema and do all three. They take column names.
 """
 
-from collections.abc import Callable, Mapping
+import re
+from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
+
+from lanewise.schemas import DOUBLE, LONG, TEXT
 
 _END_MARK = "end of the landed body"
 _NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
+# Per field type, the compact JSON of the values that suit it without a closer look.
+_PLAIN_VALUES = {TEXT: r'"(?:[^"\\]++|\\.)*+"', LONG: r"-?\d{1,18}+", DOUBLE: r"-?\d++(?:\.\d++)?+"}
+
 
 def allow_repeated_keys(spark: SparkSession) -> None:
     """Let the last value of a repeated JSON key win. Spark offers this only as a setting of the session."""
@@ -21,7 +28,7 @@ def allow_repeated_keys(spark: SparkSession) -> None:
 
 
 def parse_document(text: str) -> Column:
-    """The column named ``text`` as a VARIANT, or null unless all of it is one JSON value.
+    """``text`` as a VARIANT, or null unless all of it is one JSON value.
 
     The parser stops after the first value, so the text is put in a list with a mark that shows where it stopped.
     """
@@ -30,26 +37,6 @@ def parse_document(text: str) -> Column:
     return F.expr(_let("parts", values, f"CASE WHEN {complete} THEN parts[0] END"))
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """``body`` with ``value`` computed once and bound to ``name``."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
-def _camel_case(name: str) -> str:
-    first, *others = name.split("_")
-    return first + "".join(word.capitalize() for word in others)
-
-
-def _fits(node: str, kind: DataType) -> str:
-    """Whether a scalar suits its field. A number may be quoted, but must be finite, and whole for an integer."""
-    if isinstance(kind, StringType):
-        return f"schema_of_variant({node}) = 'STRING'"
-    is_number, number = f"try_cast({node} AS string) RLIKE r'{_NUMBER}'", f"try_cast({node} AS double)"
-    if isinstance(kind, LongType):
-        return f"{is_number} AND try_cast({node} AS bigint) = {number}"
-    return f"{is_number} AND abs({number}) < double('Infinity')"
-
-
 @dataclass(frozen=True)
 class JsonFormat:
     """How the JSON objects of a feed map to ``schema``.
@@ -64,67 +51,106 @@ class JsonFormat:
     lenient_keys: bool = False
 
     def decode(self, document: str) -> Column:
-        """The VARIANT column ``document`` as a typed struct. Absent lists are empty, other absent values null."""
-        return F.expr(self._decode(document, self.schema, 0))
+        """The VARIANT ``document`` as a typed struct. Absent lists are empty, other absent values null."""
+        as_given = f"try_cast({document} AS {self._feed_type(self.schema)})"
+        return F.expr(self._normalize_keys(as_given, self.schema, 0)).cast(self.schema)
 
     def problem(self, document: str) -> Column:
-        """The first way in which ``document`` departs from the schema, such as ``wrong_type: $.wind.deg``."""
-        return F.expr(self._problem(document, self.schema, 0, "$"))
+        """One way in which ``document`` departs from the schema, such as ``wrong_type: $.wind.deg``, or null.
+
+        Most documents pass on one pattern match. Only the others are checked value by value, which is much slower.
+        """
+        plainly_fits = F.to_json(document).rlike(rf"\A{self._plain_json(self.schema)}\z")
+        return F.when(~plainly_fits, F.expr(self._problem(document, self.schema, 0, "'$'")))
+
+    def _spellings(self, name: str) -> list[str]:
+        """The unmarked keys that fill a field, strongest first."""
+        if name in self.feed_keys:
+            return [self.feed_keys[name], name]
+        camel_case = re.sub("_(.)", lambda match: match[1].upper(), name)
+        return [name, camel_case] if self.lenient_keys and camel_case != name else [name]
 
-    def _decode(self, node: str, kind: DataType, depth: int) -> str:
+    def _feed_type(self, kind: DataType) -> str:
+        """``kind`` with one field per key. A ``+key`` stays a VARIANT, since even its null replaces the plain key."""
         if isinstance(kind, ArrayType):
-            element = self._decode(f"e{depth}", kind.elementType, depth + 1)
-            return f"transform(coalesce(try_cast({node} AS array<variant>), array()), e{depth} -> {element})"
+            return f"array<{self._feed_type(kind.elementType)}>"
         if not isinstance(kind, StructType):
-            return f"try_cast({node} AS {kind.simpleString()})"
-
-        def build(members: dict[str, str]) -> str:
-            values = [f"'{f.name}', {self._decode(members[f.name], f.dataType, depth + 1)}" for f in kind]
-            return f"named_struct({', '.join(values)})"
+            return kind.simpleString()
+        members = [f"`{key}`: {self._feed_type(f.dataType)}" for f in kind for key in self._spellings(f.name)]
+        if self.lenient_keys:
+            members += [f"`+{key}`: variant" for f in kind for key in self._spellings(f.name)]
+        return f"struct<{', '.join(members)}>"
 
-        return self._with_members(node, kind, depth, build, otherwise="NULL")
+    def _normalize_keys(self, value: str, kind: DataType, depth: int) -> str:
+        """A value of the :meth:`_feed_type` as one of the stored type."""
+        item = f"item{depth}"
+        if isinstance(kind, ArrayType):
+            element = self._normalize_keys(item, kind.elementType, depth + 1)
+            return f"coalesce(transform({value}, {item} -> {element}), array())"
+        if not isinstance(kind, StructType):
+            return value
+
+        def given(key: str, member: DataType) -> str:
+            plain, marked = f"{item}.`{key}`", f"{item}.`+{key}`"
+            if not self.lenient_keys:
+                return plain
+            return f"if({marked} IS NULL, {plain}, try_cast({marked} AS {self._feed_type(member)}))"
+
+        fields = []
+        for f in kind:
+            strongest = f"coalesce({', '.join(given(key, f.dataType) for key in self._spellings(f.name))})"
+            fields.append(f"'{f.name}', {self._normalize_keys(strongest, f.dataType, depth + 1)}")
+        return _let(item, value, f"if({item} IS NULL, NULL, named_struct({', '.join(fields)}))")
+
+    def _plain_json(self, kind: DataType) -> str:
+        """A pattern for the compact JSON of values that have only known keys and unquoted numbers."""
+        if isinstance(kind, ArrayType):
+            return rf"\[(?:{self._plain_json(kind.elementType)}(?:,|(?=\])))*+\]"
+        if not isinstance(kind, StructType):
+            return _PLAIN_VALUES[kind]
+        mark = r"\+?" if self.lenient_keys else ""
+        members = [f'{key}":(?:null|{self._plain_json(f.dataType)})' for f in kind for key in self._spellings(f.name)]
+        return rf'\{{(?:"{mark}(?:{"|".join(members)}),?)*+\}}'
 
     def _problem(self, node: str, kind: DataType, depth: int, path: str) -> str:
-        value, wrong_type = f"v{depth}", f"'wrong_type: {path}'"
-
-        def check_members(members: dict[str, str]) -> str:
-            problems = [self._problem(members[f.name], f.dataType, depth + 1, f"{path}.{f.name}") for f in kind]
-            return f"coalesce({', '.join([self._unknown_key(value, kind, path), *problems])})"
-
-        if isinstance(kind, StructType):
-            check = self._with_members(value, kind, depth, check_members, otherwise=wrong_type)
-        elif isinstance(kind, ArrayType):
-            element = self._problem(f"e{depth}", kind.elementType, depth + 1, f"{path}[]")
-            problems = f"transform(try_cast({value} AS array<variant>), e{depth} -> {element})"
-            check = f"array_min(coalesce({problems}, array({wrong_type})))"
+        """SQL for what is wrong with the VARIANT ``node``. ``path`` is SQL for its place in the document."""
+        wrong_type, key, item = f"concat('wrong_type: ', {path})", f"key{depth}", f"item{depth}"
+        if isinstance(kind, ArrayType):
+            element = self._problem(item, kind.elementType, depth + 1, f"concat({path}, '[]')")
+            problems = f"transform(try_cast({node} AS array<variant>), {item} -> {element})"
+        elif isinstance(kind, StructType):
+            members = f"members{depth}"
+            member = self._member_problem(members, key, item, kind, depth, f"concat({path}, '.', {key})")
+            checked = f"map_values(transform_values({members}, ({key}, {item}) -> {member}))"
+            problems = _let(members, f"try_cast({node} AS map<string, variant>)", checked)
         else:
-            check = f"if({_fits(value, kind)}, NULL, {wrong_type})"
-        return _let(value, node, f"CASE WHEN {value} IS NOT NULL THEN {check} END")
+            return f"if({_fits(node, kind)}, NULL, {wrong_type})"
+        return f"array_min(coalesce({problems}, array({wrong_type})))"
 
-    def _unknown_key(self, node: str, kind: StructType, path: str) -> str:
+    def _member_problem(self, members: str, key: str, item: str, kind: StructType, depth: int, path: str) -> str:
+        marks, unread, unknown = [""], f"is_variant_null({item})", f"concat('unknown_key: ', {path})"
         if self.lenient_keys:
-            return "NULL"
-        known = ", ".join(f"'{key}'" for name in kind.names for key in self._spellings(name))
-        unknown = f"array_except(map_keys(try_cast({node} AS map<string, variant>)), array({known}))"
-        return f"concat('unknown_key: {path}.', array_min({unknown}))"
+            marks, unread, unknown = ["", "+"], f"{unread} OR map_contains_key({members}, concat('+', {key}))", "NULL"
+        keys_of_type = defaultdict(list)
+        for f in kind:
+            keys_of_type[f.dataType] += [f"'{mark}{name}'" for name in self._spellings(f.name) for mark in marks]
+        cases = [
+            f"WHEN {key} IN ({', '.join(keys)}) THEN if({unread}, NULL, {self._problem(item, member, depth + 1, path)})"
+            for member, keys in keys_of_type.items()
+        ]
+        return f"CASE {' '.join(cases)} ELSE {unknown} END"
 
-    def _spellings(self, name: str) -> list[str]:
-        """The keys that fill a field, strongest first."""
-        if name in self.feed_keys:
-            return [self.feed_keys[name], name]
-        return [name, _camel_case(name)] if self.lenient_keys and "_" in name else [name]
-
-    def _with_members(
-        self, node: str, kind: StructType, depth: int, body: Callable[[dict[str, str]], str], otherwise: str
-    ) -> str:
-        """``body`` applied to the raw value of each field, or ``otherwise`` if ``node`` is not an object."""
-        keyed, marks = f"o{depth}", ("+", "") if self.lenient_keys else ("",)
-
-        def value_of(key: str) -> str:
-            given = f"coalesce({', '.join(f'{keyed}.`{mark}{key}`' for mark in marks)})"
-            return f"if(is_variant_null({given}), NULL, {given})"
-
-        members = {name: f"coalesce({', '.join(map(value_of, self._spellings(name)))})" for name in kind.names}
-        keys = [f"`{mark}{key}`: variant" for name in kind.names for key in self._spellings(name) for mark in marks]
-        by_key = f"try_cast({node} AS struct<{', '.join(keys)}>)"
-        return _let(keyed, by_key, f"if({keyed} IS NULL, {otherwise}, {body(members)})")
+
+def _let(name: str, value: str, body: str) -> str:
+    """``body`` with ``value`` computed once and bound to ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _fits(node: str, kind: DataType) -> str:
+    """Whether a scalar suits its field. A number may be quoted, but must be finite, and whole for an integer."""
+    if kind == TEXT:
+        return f"schema_of_variant({node}) = 'STRING'"
+    is_number, number = f"try_cast({node} AS string) RLIKE r'{_NUMBER}'", f"try_cast({node} AS double)"
+    if kind == LONG:
+        return f"{is_number} AND try_cast({node} AS bigint) = {number}"
+    return f"{is_number} AND abs({number}) < double('Infinity')"

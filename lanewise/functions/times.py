@@ -26,17 +26,19 @@ def floor_divide(value: Column, divisor: int) -> Column:
 
 def reading_time(text: Column) -> Column:
     """The instant of a detector's local wall-clock text. A repeated hour means its first pass."""
-    as_utc = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("M/d/yyyy H:m:sX"))
-    return F.when(text.rlike(_DETECTOR_TIME), from_wall_clock(F.unix_seconds(as_utc)))
+    year, month, day = F.substring(text, 7, 4), F.substring(text, 1, 2), F.substring(text, 4, 2)
+    # Nearly all times are written at full width, and casting those is much faster than parsing with a pattern.
+    full_width = F.concat(year, F.lit("-"), month, F.lit("-"), day, F.substring(text, 11, 9), F.lit("Z"))
+    any_width = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("M/d/yyyy H:m:sX"))
+    as_if_utc = F.when(F.octet_length(text) == 19, full_width.try_cast("timestamp_ltz")).otherwise(any_width)
+    return F.when(text.rlike(_DETECTOR_TIME), from_wall_clock(F.unix_seconds(as_if_utc)))
 
 
 def incident_time(text: Column) -> Column:
     """The instant of ISO-8601 text with optional seconds and zone. No zone means UTC; a fraction is cut off."""
-    seconds = F.when(F.substring(text, 17, 1) == ":", F.substring(text, 18, 2).try_cast("long")).otherwise(0)
-    sign, offset = F.substring(text, -6, 1), _seconds_of_day(F.substring(text, -5, 5))
-    ahead_of_utc = F.when(sign == "+", offset).when(sign == "-", -offset).otherwise(0)
-    wall_clock = midnight(F.substring(text, 1, 10).try_cast("date")) + _seconds_of_day(F.substring(text, 12, 5))
-    return F.when(text.rlike(_ISO_TIME), wall_clock + seconds - ahead_of_utc)
+    with_seconds = F.regexp_replace(text, r"\A.{16}(?!:)", "$0:00")
+    with_zone = F.regexp_replace(with_seconds, r"\A.{19}[.\d]*\z", "$0Z")
+    return F.when(text.rlike(_ISO_TIME), F.unix_seconds(with_zone.try_cast("timestamp_ltz")))
 
 
 def epoch_time(seconds: Column) -> Column:

@@ -58,10 +58,9 @@ def decode(column: str, vector: str = "coefficients") -> Column:
     labels, (first, *_) = _BLOCKS[column].labels, positions(column)
     if not labels:
         return F.get(vector, first)
-    slots = [f"get({vector}, {position})" for position in positions(column)]
-    n_set = " + ".join(f"int({slot} != 0)" for slot in slots)
-    choices = " ".join(f"WHEN {slot} = 1 THEN {label!r}" for slot, label in zip(slots, labels, strict=True))
-    return F.expr(f"CASE WHEN {n_set} = 1 THEN CASE {choices} END END")
+    encodings = [", ".join("1D" if other == label else "0D" for other in labels) for label in labels]
+    by_encoding = ", ".join(f"array({encoding}), {label!r}" for encoding, label in zip(encodings, labels, strict=True))
+    return F.expr(f"try_element_at(map({by_encoding}), slice({vector}, {first + 1}, {len(labels)}))")
 
 
 def linear_score(weights: Sequence[float], vector: str = "coefficients") -> Column:

@@ -71,8 +71,8 @@ def nest_lanes(cells: Column) -> Column:
     return F.transform(F.filter(F.sequence(F.lit(0), last_lane), is_real), parse_lane)
 
 
-def _is_finite(values: Column, schema: StructType) -> Column:
-    """Whether none of a struct's decimals overflowed."""
+def _is_finite(values: Column | DataFrame, schema: StructType) -> Column:
+    """Whether none of the decimals of a row or struct overflowed."""
     sizes = [F.abs(values[field.name]) for field in schema if field.dataType == DOUBLE]
     return F.greatest(F.lit(0.0), *sizes) < float("inf")
 
@@ -85,20 +85,20 @@ def decode_readings(lines: DataFrame) -> DataFrame:
     cells = F.col("cells")
     totals = {field.name: parse_cell(F.get(cells, index), field.dataType) for index, field in enumerate(STATION_TOTALS)}
     totals["station_length"] = F.coalesce(totals["station_length"], F.lit(0.0))
-    reading = F.struct(
+    parsed = lines.withColumn("cells", F.split("line", ",")).select(
+        *lines.columns,
         *[value.alias(name) for name, value in totals.items()],
         nest_lanes(cells).alias("lanes"),
         (reading_time(totals["time"]) * MICROS).alias("publish_time"),
+        F.size(cells).alias("n_cells"),
     )
-    parsed = with_costly_column(lines.withColumn("cells", F.split("line", ",")), "reading", reading)
+    finite = _is_finite(parsed, STATION_TOTALS) & F.forall("lanes", lambda lane: _is_finite(lane, LANE))
     reason = first_failure(
-        too_few_cells=F.size(cells) >= _STATION_CELLS,
-        invalid_time=F.col("reading.publish_time").isNotNull(),
-        bad_number=F.col("line").rlike(_WELL_FORMED)
-        & _is_finite(F.col("reading"), STATION_TOTALS)
-        & F.forall("reading.lanes", lambda lane: _is_finite(lane, LANE)),
+        too_few_cells=F.col("n_cells") >= _STATION_CELLS,
+        invalid_time=F.col("publish_time").isNotNull(),
+        bad_number=F.col("line").rlike(_WELL_FORMED) & finite,
     )
-    return with_costly_column(parsed, "reason", reason).select(*lines.columns, "reading.*", "reason")
+    return with_costly_column(parsed, "reason", reason).drop("n_cells")
 
 
 def elide_defaults(readings: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from lanewise.functions.common import first_failure
 from lanewise.functions.json_decoding import JsonFormat, allow_repeated_keys, parse_document
 from lanewise.operators.frames import with_costly_column
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # The keys that the feeds use where the stored field has another name.
 INCIDENT_FORMAT = JsonFormat(
@@ -28,38 +28,44 @@ def decode_incidents(pages: DataFrame) -> DataFrame:
     Rejected rows have a ``reason`` and their raw text in ``body``. A bad event does not take its page with it.
     """
     allow_repeated_keys(pages.sparkSession)
-    body = F.col("body")
-    unmarked = pages.withColumn("text", F.when(body.startswith(BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body))
-    parsed = with_costly_column(unmarked, "document", parse_document("text"))
-    listed = with_costly_column(parsed, "events", F.try_variant_get("document", "$.events", "array<variant>"))
-    events = listed.select(
+    body, events = F.col("body"), F.col("events")
+    parsed = (
+        pages.withColumn("text", F.when(body.startswith(BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body))
+        .withColumn("document", parse_document("text"))
+        .withColumn("events", F.try_variant_get("document", "$.events", "array<variant>"))
+    )
+    fault = first_failure(malformed_body=F.col("document").isNotNull(), no_events=events.isNotNull())
+    listed = parsed.select(
         "page_id",
         "polled_at",
-        first_failure(malformed_body=F.col("document").isNotNull(), no_events=F.col("events").isNotNull()).alias("fault"),
-        F.when(F.col("events").isNull(), body).alias("body"),
-        "events",
-    ).select("*", F.posexplode_outer("events").alias("position", "event"))
-    events = events.where(F.col("position").isNotNull() | F.col("fault").isNotNull())
-    judged = with_costly_column(events, "reason", F.coalesce("fault", INCIDENT_FORMAT.problem("event")))
-    raw_text = F.coalesce(body, F.to_json("event"))
-    return _decoded(judged, INCIDENT_FORMAT.decode("event"), raw_text, "page_id", "position")
+        events,
+        fault.alias("fault"),
+        F.when(events.isNull(), body).alias("body"),
+    )
+    each = listed.select("*", F.posexplode_outer(events).alias("position", "event"))
+    return _decoded(
+        each.where(F.col("position").isNotNull() | F.col("fault").isNotNull()),
+        origin=["page_id", "position"],
+        reason=F.coalesce("fault", INCIDENT_FORMAT.problem("event")),
+        payload=INCIDENT_FORMAT.decode("event"),
+        raw_text=F.coalesce(body, F.to_json("event")),
+    )
 
 
 def decode_weather(responses: DataFrame) -> DataFrame:
     """One row per response. Those that depart from the schema in any way have a ``reason`` and keep their ``body``."""
     allow_repeated_keys(responses.sparkSession)
-    parsed = with_costly_column(responses, "document", parse_document("body"))
-    reason = F.when(F.col("document").isNull(), "malformed_body").otherwise(WEATHER_FORMAT.problem("document"))
-    judged = with_costly_column(parsed, "reason", reason)
-    return _decoded(judged, WEATHER_FORMAT.decode("document"), F.col("body"), "response_id")
+    return _decoded(
+        responses.withColumn("document", parse_document("body")),
+        origin=["response_id"],
+        reason=F.when(F.col("document").isNull(), "malformed_body").otherwise(WEATHER_FORMAT.problem("document")),
+        payload=WEATHER_FORMAT.decode("document"),
+        raw_text=F.col("body"),
+    )
 
 
-def _decoded(judged: DataFrame, payload: Column, raw_text: Column, *origin: str) -> DataFrame:
+def _decoded(rows: DataFrame, origin: list[str], reason: Column, payload: Column, raw_text: Column) -> DataFrame:
     accepted = F.col("reason").isNull()
-    return with_costly_column(judged, "payload", F.when(accepted, payload)).select(
-        *origin,
-        "payload.*",
-        F.unix_micros("polled_at").alias("publish_time"),
-        "reason",
-        F.when(~accepted, raw_text).alias("body"),
-    )
+    typed = with_costly_column(rows, "reason", reason).withColumn("payload", F.when(accepted, payload))
+    published = F.unix_micros("polled_at").alias("publish_time")
+    return typed.select(*origin, "payload.*", published, "reason", F.when(~accepted, raw_text).alias("body"))

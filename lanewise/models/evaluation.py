@@ -1,5 +1,6 @@
 """How well the served predictions and the stored models do, and how their inputs drift."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -56,13 +57,15 @@ def compare_model_versions(log: DataFrame, documents: DataFrame, version: int, h
     """Per stored model of full width and local day, its error on the vectors that ``version`` logged."""
     # One row of weights per released version, however large the network is.
     models = stored_models(documents).where(F.size("model") == vector.WIDTH).collect()
-    scores = F.create_map(*[part for row in models for part in (F.lit(row.version), vector.linear_score(row.model))])
-    scored = labelled_vectors(log, version, horizon).select(
+    by_version = F.from_json(F.lit(json.dumps(dict(models))), "map<string, array<double>>")
+    paired = labelled_vectors(log, version, horizon).select("*", F.explode(by_version).alias("model_version", "weights"))
+    products = F.zip_with("coefficients", "weights", lambda value, weight: value * weight)
+    errors = paired.select(
+        F.col("model_version").cast("long"),
         times.local_date(F.col("timestamp")).alias("day"),
-        "target",
-        F.explode(scores.cast("map<bigint, double>")).alias("model_version", "score"),
+        (F.aggregate(products, F.lit(0.0), lambda total, product: total + product) - F.col("target")).alias("error"),
     )
-    return scored.groupBy("model_version", "day").agg(*_error_measures(F.col("score") - F.col("target")))
+    return errors.groupBy("model_version", "day").agg(*_error_measures(F.col("error")))
 
 
 def feature_drift(log: DataFrame, network: Network, split: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How long an incident will stay in the feed, judged from its first snapshot."""
+"""How long an incident will stay in the feed, estimated from its first snapshot."""
 
 from datetime import datetime
 
@@ -12,10 +12,9 @@ from lanewise.functions.times import epoch_micros
 from lanewise.operators.frames import least_per_key
 from lanewise.sources.workspace import materialize
 
-# From coarse to fine. Each level's estimate starts from that of the level before it.
-_TRAITS = ["event_type", "severity", "subtype"]
-# Per level, how many incidents of its own a group needs to count as much as the coarser estimate.
-_PRIOR_INCIDENTS = [0.5, 5.0, 20.0]
+_TRAITS = ["event_type", "severity"]
+# The model's effects in the order they are fitted, each with the number of incidents at which it counts half.
+_EFFECTS = [(["event_type"], 0.5), (["severity"], 2.0), (_TRAITS, 20.0)]
 
 
 def split_incidents(snapshots: DataFrame, split: datetime, open_from: datetime) -> tuple[DataFrame, DataFrame]:
@@ -23,9 +22,8 @@ def split_incidents(snapshots: DataFrame, split: datetime, open_from: datetime)
 
     An incident last seen at or after ``open_from`` may still be open, and is in neither.
     """
-    described = identified(snapshots).withColumn("subtype", F.get("event_subtypes", 0))
     first_seen, last_seen = F.col("publish_time"), F.col("last_seen")
-    lives = least_per_key(described, ["id"], [*ARRIVAL_ORDER, *_TRAITS], last_seen=F.max("publish_time"))
+    lives = least_per_key(identified(snapshots), ["id"], [*ARRIVAL_ORDER, *_TRAITS], last_seen=F.max("publish_time"))
     minutes = (last_seen - first_seen) / (60 * MICROS) + POLL_SECONDS / 60
     cleared = materialize(lives.where(last_seen < epoch_micros(open_from)).withColumn("minutes", minutes), "incidents")
     return cleared.where(last_seen < epoch_micros(split)), cleared.where(first_seen >= epoch_micros(split))
@@ -34,15 +32,20 @@ def split_incidents(snapshots: DataFrame, split: datetime, open_from: datetime)
 def predict_incident_duration(training: DataFrame, incidents: DataFrame) -> DataFrame:
     """``incidents`` with their ``predicted_minutes``; none if there is nothing to learn from.
 
-    The model is a hierarchy of means of log minutes, in which a rare or unseen combination of traits falls back
-    smoothly to the coarser one.
+    Log minutes are the overall mean plus an effect of the type, one of the severity and one of their combination. Each
+    is a shrunk mean of what the ones before it left, so a rare or unseen trait falls back smoothly to no effect.
     """
-    log_minutes = F.log("minutes")
-    estimates = incidents.withColumn("estimate", training.agg(F.avg(log_minutes)).scalar())
-    for depth, prior in enumerate(_PRIOR_INCIDENTS, start=1):
+    (mean,) = training.agg(F.avg(F.log("minutes"))).first()
+    fitted, estimated = (rows.withColumn("estimate", F.lit(mean).cast("double")) for rows in (training, incidents))
+    for traits, prior in _EFFECTS:
         # A struct compares null traits as equal.
-        group = F.struct(*_TRAITS[:depth]).alias("group")
-        sums = training.groupBy(group).agg(F.sum(log_minutes).alias("total"), F.count("*").alias("n"))
-        shrunk = (F.zeroifnull("total") + prior * F.col("estimate")) / (F.zeroifnull("n") + prior)
-        estimates = estimates.select("*", group).join(sums, "group", "left").select(*incidents.columns, shrunk.alias("estimate"))
-    return estimates.dropna(subset=["estimate"]).select(*incidents.columns, F.exp("estimate").alias("predicted_minutes"))
+        group = F.struct(*traits).alias("group")
+        effect = F.sum(F.log("minutes") - F.col("estimate")) / (F.count("*") + prior)
+        effects = materialize(fitted.groupBy(group).agg(effect.alias("effect")), "duration-effects")
+        fitted, estimated = (_add_effect(rows.select("*", group), effects) for rows in (fitted, estimated))
+    return estimated.dropna(subset=["estimate"]).select(*incidents.columns, F.exp("estimate").alias("predicted_minutes"))
+
+
+def _add_effect(rows: DataFrame, effects: DataFrame) -> DataFrame:
+    matched = rows.join(effects, "group", "left")
+    return matched.withColumn("estimate", F.col("estimate") + F.zeroifnull("effect")).drop("group", "effect")

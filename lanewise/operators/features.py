@@ -31,7 +31,7 @@ from lanewise.config import (
 from lanewise.functions import times, vector
 from lanewise.functions.common import lookup
 from lanewise.operators import matching
-from lanewise.operators.feeds import condition, incident_point, timed, valid_rows
+from lanewise.operators.feeds import condition, incident_point, require_valid, timed, valid_rows
 from lanewise.operators.frames import greatest_per_key, union_all
 from lanewise.operators.network import Network
 from lanewise.sources.archives import Feeds
@@ -53,7 +53,7 @@ _SEGMENT_WINDOW = ["segment_id", "window_end"]
 
 
 def sliding_window(instant: Column, settings: FeatureSettings) -> Column:
-    """The epoch-aligned, half-open windows that hold a timestamp."""
+    """The half-open windows that hold a timestamp. They start at multiples of the period."""
     return F.window(instant, f"{settings.window_size} seconds", f"{settings.window_period} seconds")
 
 
@@ -74,11 +74,9 @@ def latest_per_source(windowed: DataFrame, feed: str) -> DataFrame:
     return greatest_per_key(windowed, [*SOURCE_KEYS[feed], "window_end"], RECENCY[feed])
 
 
-def latest_observations(
-    rows: DataFrame, feed: str, settings: FeatureSettings = DEFAULT_SETTINGS, strict: bool = False
-) -> DataFrame:
+def latest_observations(rows: DataFrame, feed: str, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per source and window, the latest valid row of a feed."""
-    return latest_per_source(sliding_windows(observations(valid_rows(rows, feed, strict), feed), settings), feed)
+    return latest_per_source(sliding_windows(observations(valid_rows(rows, feed), feed), settings), feed)
 
 
 def _station_terms(latest: DataFrame, network: Network) -> DataFrame:
@@ -218,7 +216,9 @@ def segment_features(
     feeds: Feeds, network: Network, settings: FeatureSettings = DEFAULT_SETTINGS, strict: bool = False
 ) -> DataFrame:
     """Feature rows from the three feeds. Invalid feed rows are dropped, or fail the job if it is ``strict``."""
-    latest = {feed: latest_observations(rows, feed, settings, strict) for feed, rows in feeds.items()}
+    if strict:
+        require_valid(feeds)
+    latest = {feed: latest_observations(rows, feed, settings) for feed, rows in feeds.items()}
     return features_from_latest(latest, network, settings)
 
 

@@ -1,5 +1,8 @@
 """What the three feeds have in common: a source, an event time and rules of validity."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,10 @@ _EVENT_TIMES = {
 }
 
 
+class InvalidFeedRowError(ValueError):
+    """A strict job met a feed row that it would otherwise have dropped."""
+
+
 def source(feed: str) -> Column:
     """The station, incident or city that a row is about, as text."""
     return F.col(_SOURCE_COLUMNS[feed]).cast("string")
@@ -42,6 +49,8 @@ def incident_point() -> dict[str, Column]:
 
 def assign_event_time(rows: DataFrame, feed: str) -> DataFrame:
     """Every row with its ``event_time``, which may be null."""
+    if feed == WEATHER:
+        return rows.withColumn("event_time", event_time(feed))
     return with_costly_column(rows, "event_time", event_time(feed))
 
 
@@ -62,8 +71,7 @@ def is_punctual(delay: int) -> Column:
     return F.col("publish_time").between(stated - delay * MICROS, stated + delay * MICROS)
 
 
-def invalid_reason(feed: str) -> Column:
-    """Why a row with an ``event_time`` column cannot go into features; null if it can."""
+def _requirements(feed: str) -> dict[str, Column]:
     requirements = {"time": F.col("event_time").isNotNull()}
     if feed == INCIDENTS:
         requirements["point"] = geo.is_valid_point(F.col("geography_point.coordinates"))
@@ -71,23 +79,30 @@ def invalid_reason(feed: str) -> Column:
         requirements["type"] = F.col("event_type").isin(*INCIDENT_TYPES)
     if feed == WEATHER:
         requirements["condition"] = condition().isin(*WEATHER_CONDITIONS)
-    return first_failure(**requirements)
+    return requirements
 
 
-def valid_rows(rows: DataFrame, feed: str, strict: bool = False) -> DataFrame:
-    """The rows that can go into features, with their ``event_time``. Any other row fails a ``strict`` job."""
-    reason = invalid_reason(feed)
-    keep = reason.isNull()
-    if strict:
-        complaint = F.format_string(f"invalid %s in the {feed} feed, from source %s", reason, source(feed))
-        keep = F.when(keep, True).otherwise(F.raise_error(complaint))
-    return assign_event_time(rows, feed).where(keep)
+def invalid_reason(feed: str) -> Column:
+    """Why a row with an ``event_time`` column cannot go into features; null if it can."""
+    return first_failure(**_requirements(feed))
+
+
+def valid_rows(rows: DataFrame, feed: str) -> DataFrame:
+    """The rows that can go into features, with their ``event_time``."""
+    return assign_event_time(rows, feed).where(reduce(and_, _requirements(feed).values()))
 
 
 def invalid_rows(rows: DataFrame, feed: str) -> DataFrame:
     """The whole rows that :func:`valid_rows` leaves out, with their ``reason``."""
-    judged = assign_event_time(rows, feed).withColumn("reason", invalid_reason(feed))
-    return judged.where(F.col("reason").isNotNull()).drop("event_time")
+    checked = assign_event_time(rows, feed).withColumn("reason", invalid_reason(feed))
+    return checked.where(F.col("reason").isNotNull()).drop("event_time")
+
+
+def require_valid(feeds: Feeds) -> None:
+    """Raise :class:`InvalidFeedRowError` on any invalid row, whether or not it would have matched a segment."""
+    for feed, rows in feeds.items():
+        if example := invalid_rows(rows, feed).select("reason", source(feed).alias("source")).first():
+            raise InvalidFeedRowError(f"invalid {example.reason} in the {feed} feed, from source {example.source}")
 
 
 def arrivals(feeds: Feeds) -> DataFrame:

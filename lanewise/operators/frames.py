@@ -39,12 +39,12 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan that has far fewer splits than there are cores, ahead of heavy per-row work.
+    """Spread a scan that has no more splits than there are cores, ahead of heavy per-row work.
 
     Compressed text is small on disk and slow to decode. A large input has enough splits and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
 
 
 @contextmanager

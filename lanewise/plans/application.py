@@ -1,16 +1,16 @@
 """The whole application for one day: ingest, features and scoring."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.config import FEEDS, INCIDENTS, READINGS, WEATHER
+from lanewise.config import FEEDS, READINGS
 from lanewise.ingest.loading import Destination, ingest_readings, ingest_responses
-from lanewise.operators.frames import union_all
 from lanewise.operators.network import Network, read_metadata
 from lanewise.plans.features import replace_day
 from lanewise.plans.predictions import store_predictions
+from lanewise.session import side_by_side
 from lanewise.sources import layouts
 from lanewise.sources.tables import Table
 from lanewise.sources.warehouse import Warehouse
@@ -26,22 +26,21 @@ def run_day(spark: SparkSession, day: date, version: int, landing: str, metadata
     warehouse = Warehouse.create(spark, root)
     archives = warehouse.archives
 
-    files = ingest_readings(
-        spark, f"{landing}/{READINGS}", archives.readings, warehouse.quarantine(READINGS), warehouse.loaded_files, days=None
-    )
-    loads = [files.withColumn("feed", F.lit(READINGS))]
-    for feed in (INCIDENTS, WEATHER):
-        destination = Destination.open(spark, feed, archives.path(feed), warehouse.quarantine(feed))
-        loads.append(ingest_responses(f"{landing}/{feed}", destination).withColumn("feed", F.lit(feed)))
+    def ingest(feed: str) -> dict[str, int]:
+        folder, archive, quarantine = f"{landing}/{feed}", archives.path(feed), warehouse.quarantine(feed)
+        if feed == READINGS:
+            loads = ingest_readings(spark, folder, archive, quarantine, warehouse.loaded_files, days=None)
+        else:
+            loads = ingest_responses(folder, Destination.open(spark, feed, archive, quarantine))
+        n_loaded, n_rejected = loads.groupBy().sum("n_loaded", "n_rejected").first()
+        return {feed: n_loaded or 0, f"quarantine/{feed}": n_rejected or 0}
+
+    report = {table: n for counts in side_by_side(spark, ingest, FEEDS).values() for table, n in counts.items()}
 
     features = replace_day(day, network, archives, Table.open(spark, warehouse.features))
     predictions = Table.open(spark, warehouse.predictions)
     refused = Table.create(spark, warehouse.quarantine("features"), layouts.REFUSED_FEATURES)
     load_id = f"day-{day}-v{version}"
     store_predictions(features, network, predictions, refused, load_id)
-
-    report = {table: 0 for feed in FEEDS for table in (feed, f"quarantine/{feed}")}
-    for feed, n_loaded, n_rejected in union_all(loads).groupBy("feed").sum("n_loaded", "n_rejected").collect():
-        report |= {feed: n_loaded, f"quarantine/{feed}": n_rejected}
     n_predictions = predictions.read().where(F.col("load_id") == load_id).count()
     return report | {"features": features.count(), "predictions": n_predictions}

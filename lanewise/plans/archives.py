@@ -1,6 +1,6 @@
 """Upkeep of the archives: their layout, their invalid rows, and their playback into streams."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise import schemas
@@ -8,19 +8,24 @@ from lanewise.functions.times import publish_date
 from lanewise.operators.feeds import invalid_rows
 from lanewise.operators.frames import union_all
 from lanewise.operators.timeline import Slices, strip_envelope
+from lanewise.session import side_by_side
 from lanewise.sources import layouts
 from lanewise.sources.archives import Archives, Feeds
 from lanewise.sources.tables import Table
 
 
-def write_partitioned(feeds: Feeds, archives: Archives, load_id: str = "import") -> None:
-    """Store each feed whole in an archive partitioned by publish date. A rerun replaces its own rows.
+def write_partitioned(spark: SparkSession, feeds: Feeds, archives: Archives, load_id: str = "import") -> Feeds:
+    """Store each feed whole in an archive partitioned by publish date, and return the archives as stored.
 
-    Archives grow in time order, so a task sees few dates and the rows are written without a shuffle.
+    A rerun replaces its own rows. Feeds grow in time order, so a task sees few dates and nothing is shuffled.
     """
-    for feed, rows in feeds.items():
-        table = Table.create(rows.sparkSession, archives.path(feed), layouts.ARCHIVES[feed])
-        table.append_once(rows.withColumns({"publish_date": publish_date(), "load_id": F.lit(load_id)}))
+
+    def write(feed: str) -> DataFrame:
+        table = Table.create(spark, archives.path(feed), layouts.ARCHIVES[feed])
+        table.append_once(feeds[feed].withColumns({"publish_date": publish_date(), "load_id": F.lit(load_id)}))
+        return table.read()
+
+    return side_by_side(spark, write, feeds)
 
 
 def archive_inventory(feeds: Feeds) -> DataFrame:
@@ -36,28 +41,30 @@ def archive_inventory(feeds: Feeds) -> DataFrame:
     )
 
 
-def quarantine_invalid_rows(feeds: Feeds, folder: str) -> Feeds:
+def quarantine_invalid_rows(spark: SparkSession, feeds: Feeds, folder: str) -> Feeds:
     """Write the rows that would stop a strict feature run to a new ``folder/<feed>``, and return them as stored."""
-    stored = {}
-    for feed, rows in feeds.items():
-        invalid = invalid_rows(rows, feed)
+
+    def write(feed: str) -> DataFrame:
+        invalid = invalid_rows(feeds[feed], feed)
         invalid.write.parquet(f"{folder}/{feed}")
-        stored[feed] = rows.sparkSession.read.schema(invalid.schema).parquet(f"{folder}/{feed}")
-    return stored
+        return spark.read.schema(invalid.schema).parquet(f"{folder}/{feed}")
+
+    return side_by_side(spark, write, feeds)
 
 
 def backfill_slices(feeds: Feeds, ticks: DataFrame, folder: str, include_start: bool = False) -> DataFrame:
     """Re-emit each active tick's slice of the archives to a new ``folder/<feed>``, which a file stream can read.
 
-    The files hold the unchanged payload and the ``tick_id``, in tick order within each file. Returns the number of
-    rows and their span of publish times for every active tick and feed, empty slices included.
+    The files hold the unchanged payload and the ``tick_id``. Returns the number of rows and their span of publish
+    times for every active tick and feed, empty slices included.
     """
     slices = Slices.of(ticks)
     emitted = {feed: slices.select(rows, include_start) for feed, rows in feeds.items()}
-    for feed, rows in emitted.items():
-        messages = strip_envelope(rows, schemas.PAYLOADS[feed], "tick_id")
-        messages.sortWithinPartitions("tick_id").write.parquet(f"{folder}/{feed}")
 
+    def write(feed: str) -> None:
+        strip_envelope(emitted[feed], schemas.PAYLOADS[feed], "tick_id").write.parquet(f"{folder}/{feed}")
+
+    side_by_side(ticks.sparkSession, write, feeds)
     counts = (
         union_all(rows.select("tick_id", F.lit(feed).alias("feed"), "publish_time") for feed, rows in emitted.items())
         .groupBy("tick_id", "feed")

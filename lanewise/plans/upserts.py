@@ -109,8 +109,10 @@ def refresh_late_speeds(
     touched = matching.readings_to_segments(late_windows, network).select(_SEGMENT_WINDOW).distinct()
     touched = materialize(touched, "touched-windows")
     needed = network.join(touched, network.stations.select("segment_id", "station_id"), ["segment_id"])
-    windowed = features.sliding_windows(features.observations(station_readings(readings), READINGS), settings)
-    latest = features.latest_per_source(windowed.join(needed, ["station_id", "window_end"], "left_semi"), READINGS)
+    first, last = touched.agg(F.min("window_end") - settings.window_size, F.max("window_end")).first()
+    around = features.observations(station_readings(readings), READINGS).where(F.col("event_time").between(first, last))
+    latest = features.latest_per_source(features.sliding_windows(around, settings), READINGS)
+    latest = latest.join(needed, ["station_id", "window_end"], "left_semi")
     # A shared station also reaches segments that no late reading touched; their partial sums are dropped here.
     speeds = features.speed_from_latest(latest, network).join(touched, _SEGMENT_WINDOW, "left_semi")
 

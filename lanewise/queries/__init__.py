@@ -3,3 +3,21 @@
 A query only binds tables and parameters to the library's jobs. Those that write do so in a new place under the
 cluster's shared folder, and return what they read back from there.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries of this package by name."""
+    modules = [importlib.import_module(found.name) for found in pkgutil.iter_modules(__path__, f"{__name__}.")]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and list(inspect.signature(function).parameters)[:1] == ["spark"]
+    }

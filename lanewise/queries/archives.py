@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from lanewise import schemas
 from lanewise.analytics import feed_quality
-from lanewise.config import FEEDS, INCIDENTS, WEATHER
+from lanewise.config import INCIDENTS, WEATHER
 from lanewise.ingest import readings
 from lanewise.operators import feeds, timeline
 from lanewise.operators.frames import union_all
 from lanewise.plans import archives, upserts
 from lanewise.queries.dataset import Dataset
 from lanewise.sources.archives import Archives
-from lanewise.sources.tables import Table
 from lanewise.sources.workspace import materialize, new_folder
 
 
@@ -33,8 +32,7 @@ def archive_range_scan(
 def write_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """Lay the three archives out by publish date, and account for every row written."""
     partitioned = Archives.under(new_folder(spark, "archives"))
-    archives.write_partitioned(Dataset(spark, folder).feeds(), partitioned)
-    return archives.archive_inventory({feed: Table.open(spark, partitioned.path(feed)).read() for feed in FEEDS})
+    return archives.archive_inventory(archives.write_partitioned(spark, Dataset(spark, folder).feeds(), partitioned))
 
 
 def elide_defaults(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +42,7 @@ def elide_defaults(spark: SparkSession, folder: str) -> DataFrame:
 
 def invalid_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The archived rows that would stop a strict feature run, as quarantined."""
-    stored = archives.quarantine_invalid_rows(Dataset(spark, folder).feeds(), new_folder(spark, "invalid-rows"))
+    stored = archives.quarantine_invalid_rows(spark, Dataset(spark, folder).feeds(), new_folder(spark, "invalid-rows"))
     return union_all(
         rows.select(F.lit(feed).alias("feed"), feeds.source(feed).alias("source"), "publish_time", "reason")
         for feed, rows in stored.items()

@@ -68,7 +68,7 @@ def predict_incident_duration(
     split: datetime = datetime(2024, 11, 4),
     open_from: datetime = datetime(2024, 11, 4, 23),
 ) -> DataFrame:
-    """How long the later incidents were expected to last, judging by the earlier ones, and how long they did."""
+    """How long the later incidents were expected to last, going by the earlier ones, and how long they did."""
     training, test = incident_duration.split_incidents(Dataset(spark, folder)["incidents"], split, open_from)
     return incident_duration.predict_incident_duration(training, test).select("id", "minutes", "predicted_minutes")
 

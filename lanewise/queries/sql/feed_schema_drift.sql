@@ -3,6 +3,8 @@ WITH RECURSIVE bodies AS (
            try_cast(if(starts_with(body, chr(65279)), body[2:], body) AS JSON) AS value
     FROM (SELECT 'incidents' AS feed, polled_at, body FROM incident_pages
           UNION ALL SELECT 'weather', polled_at, body FROM weather_responses)
+    -- DuckDB reads these bare words as numbers, but they are not JSON.
+    WHERE NOT regexp_matches(regexp_replace(body, '"([^"\\]|\\.)*"', '', 'g'), 'NaN|Inf')
 ), nodes AS (
     SELECT feed, body_no, polled, NULL::VARCHAR AS path, value FROM bodies WHERE json_type(value) = 'OBJECT'
     UNION ALL

@@ -5,6 +5,7 @@
 """
 
 import re
+from functools import cache
 from pathlib import Path
 from string import Template
 
@@ -14,13 +15,18 @@ _DEFAULTS = {"version": "3", "size": "900", "period": "300", "counted": "true"}
 
 def load_statements(*more_folders: Path) -> dict[str, str]:
     """Each query's statement, complete with the shared views that it uses."""
-    folders = [_OWN_FOLDER, *more_folders]
-    views = {path.stem: path.read_text("utf-8") for folder in folders for path in folder.glob("shared/*.sql")}
-    paths = sorted(path for folder in folders for path in folder.glob("*.sql"))
-    return {path.stem: _complete(path.read_text("utf-8"), views) for path in paths}
+    paths = sorted(path for folder in (_OWN_FOLDER, *more_folders) for path in folder.glob("*.sql"))
+    return {path.stem: complete(path.read_text("utf-8"), *more_folders) for path in paths}
 
 
-def _complete(statement: str, views: dict[str, str]) -> str:
+@cache
+def _shared_views(*folders: Path) -> dict[str, str]:
+    return {path.stem: path.read_text("utf-8") for folder in folders for path in folder.glob("shared/*.sql")}
+
+
+def complete(statement: str, *more_folders: Path) -> str:
+    """``statement`` preceded by the shared views that it uses, with their parameters filled in."""
+    views = _shared_views(_OWN_FOLDER, *more_folders)
     definitions = [f"{name} AS (\n{views[name]})" for name in dict.fromkeys(_used_views(statement, views))]
     text = "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM (\n{statement})" if definitions else statement
     return Template(text).safe_substitute(_DEFAULTS | dict(re.findall(r"^-- set: (\w+)=(.*)$", statement, re.MULTILINE)))

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.config import DAY, FEEDS, HOUR, INCIDENTS, READINGS
+from lanewise.config import DAY, FEEDS, HOUR, INCIDENTS, READINGS, WEATHER
 from lanewise.queries.dataset import SERVING_VERSION, Dataset
 from lanewise.queries.features import FEATURE_COLUMNS, PREDICTION_COLUMNS
+from lanewise.sources.archives import Feeds
 from lanewise.sources.tables import Table
 from lanewise.sources.workspace import new_folder
 from lanewise.streaming import alerts, features, predictions
@@ -12,6 +13,18 @@ from lanewise.streaming.replay import HEARTBEATS, replay
 
 _STEPS = 2
 
+# Only the columns that the streaming jobs look at are replayed.
+_REPLAYED = {
+    READINGS: ["time", "station_id", "average_speed"],
+    INCIDENTS: ["id", "message_id", "status", "event_type", "severity", "geography_point", "created", "updated"],
+    WEATHER: ["name", "dt", "weather", "visibility"],
+}
+
+
+def _replayed(data: Dataset, *feeds: str) -> Feeds:
+    archives = data.feeds()
+    return {feed: archives[feed].select(*_REPLAYED[feed], "publish_time") for feed in feeds}
+
 
 def stream_features(spark: SparkSession, folder: str, delay: int = HOUR, steps: int = _STEPS) -> DataFrame:
     """The feature vectors, built continuously and emitted once per segment and window."""
@@ -22,7 +35,7 @@ def stream_features(spark: SparkSession, folder: str, delay: int = HOUR, steps:
         feeds = {feed: streams[feed] for feed in FEEDS}
         return features.stream_features(feeds, network, output, f"{work}/set-aside", run, delay, heartbeats=streams[HEARTBEATS])
 
-    replay(data.feeds(), work, job, steps, close_after=3 * delay + DAY)
+    replay(_replayed(data, *FEEDS), work, job, steps, close_after=3 * delay + DAY)
     return Table.open(spark, output).read().select(FEATURE_COLUMNS)
 
 
@@ -34,7 +47,7 @@ def stream_provisional_features(spark: SparkSession, folder: str, delay: int = 9
     def job(streams, run):
         return features.stream_provisional_features(streams, network, work, run, delay)
 
-    replay(data.feeds(), work, job, steps)
+    replay(_replayed(data, *FEEDS), work, job, steps)
     return features.current_revisions(spark, work)
 
 
@@ -82,7 +95,7 @@ def stream_incident_updates(spark: SparkSession, folder: str, steps: int = _STEP
     def job(streams, run):
         return alerts.stream_incident_updates(streams[INCIDENTS], output, run)
 
-    replay({INCIDENTS: Dataset(spark, folder)["incidents"]}, work, job, steps)
+    replay(_replayed(Dataset(spark, folder), INCIDENTS), work, job, steps)
     return Table.open(spark, output).read().drop("load_id")
 
 
@@ -94,7 +107,7 @@ def stream_congestion_alerts(spark: SparkSession, folder: str, steps: int = _STE
     def job(streams, run):
         return alerts.stream_congestion_alerts(streams[READINGS], network, output, run, heartbeats=streams[HEARTBEATS])
 
-    replay({READINGS: data["readings"]}, work, job, steps, close_after=DAY)
+    replay(_replayed(data, READINGS), work, job, steps, close_after=DAY)
     return Table.open(spark, output).read().drop("load_id")
 
 
@@ -106,5 +119,5 @@ def stream_silent_stations(spark: SparkSession, folder: str, steps: int = _STEPS
     def job(streams, run):
         return alerts.stream_silent_stations(streams[READINGS], output, run)
 
-    replay({READINGS: Dataset(spark, folder)["readings"]}, work, job, steps)
+    replay(_replayed(Dataset(spark, folder), READINGS), work, job, steps)
     return alerts.read_outages(spark, output)

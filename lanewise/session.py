@@ -1,7 +1,15 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs, and independent steps run side by side in it."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -11,6 +19,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketch and percentile aggregates have a few thousand groups per task; keep them hashed instead of sorted.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # These tables compress about a hundredfold, so even a file of a few megabytes is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    # HotSpot never compiles a longer method; Spark then splits the generated code instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -20,3 +32,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Get or create a session. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("lanewise").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+    """Run ``step`` for a few independent items at once, so that the small feeds do not wait for the large one."""
+    with ThreadPoolExecutor() as pool:
+        running = {item: pool.submit(inheritable_thread_target(spark)(step), item) for item in items}
+    return {item: future.result() for item, future in running.items()}

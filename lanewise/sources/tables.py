@@ -102,8 +102,7 @@ class Table:
             if (left_over / _READY).exists() and not (left_over / _APPLIED).exists():
                 self._apply(left_over)
         staged = ScratchFolder(self.spark, f"{merges.path}/{uuid.uuid4().hex}")
-        revised = self.conform(revise(self.read()))
-        revised.hint("rebalance", *self.layout.partition_by).write.parquet(f"{staged.path}/rows")
+        self.conform(revise(self.read())).write.parquet(f"{staged.path}/rows")
         (staged / _READY).make_folder()
         self._apply(staged)
         staged.remove()

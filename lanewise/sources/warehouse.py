@@ -39,8 +39,13 @@ class Warehouse:
     def loaded_files(self) -> str:
         return f"{self.root}/loaded_files"
 
+    @property
+    def set_aside(self) -> str:
+        return f"{self.root}/set_aside"
+
+    @property
+    def checkpoints(self) -> str:
+        return f"{self.root}/checkpoints"
+
     def quarantine(self, table: str) -> str:
         return f"{self.root}/quarantine/{table}"
-
-    def checkpoint(self, stream: str) -> str:
-        return f"{self.root}/checkpoints/{stream}"

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lanewise.config import MICROS
 from lanewise.operators.frames import union_all
+from lanewise.session import side_by_side
 from lanewise.sources.files import Location
 from lanewise.streaming.running import HEARTBEAT, Run, finish, read_stream
 
@@ -33,11 +34,12 @@ def replay(archives: dict[str, DataFrame], folder: str, job: Job, steps: int = 2
 
     staged, inbox = Location(spark, f"{folder}/staged"), Location(spark, f"{folder}/inbox")
     step_of_row = sum(((published > bound).cast("int") for bound in (bounds or [])[:-1]), F.lit(0))
-    streams = {}
-    for name, rows in archives.items():
-        rows.withColumn("step", step_of_row).write.partitionBy("step").parquet((staged / name).path)
-        streams[name] = read_stream(spark, (inbox / name).make_folder().path, rows.schema)
 
+    def stage(name: str) -> DataFrame:
+        archives[name].withColumn("step", step_of_row).write.partitionBy("step").parquet((staged / name).path)
+        return read_stream(spark, (inbox / name).make_folder().path, archives[name].schema)
+
+    streams = side_by_side(spark, stage, archives)
     for step in range(steps):
         for name in archives:
             if (piece := staged / name / f"step={step}").exists():
