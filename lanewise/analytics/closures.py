@@ -18,7 +18,8 @@ UNKNOWN_DIRECTION = "UNKNOWN"
 def closure_calendar(snapshots: DataFrame, year: int, month: int) -> DataFrame:
     """``id, starts_at, ends_at`` of every closure that the last snapshot of an incident plans for a local month."""
     first_day, last_day = F.lit(date(year, month, 1)), F.lit(date(year, month, calendar.monthrange(year, month)[1]))
-    schedules = identified(snapshots).groupBy("id").agg(F.max_by("schedule", F.struct(*ARRIVAL_ORDER)).alias("schedule"))
+    last_schedule = F.max_by("schedule", F.struct(*ARRIVAL_ORDER))
+    schedules = identified(snapshots).groupBy("id").agg(last_schedule.alias("schedule"))
     closures = _recurring(schedules, first_day, last_day).unionByName(_one_off(schedules, first_day, last_day))
     instants = [F.timestamp_seconds(name).alias(name) for name in ("starts_at", "ends_at")]
     return closures.select("id", *instants).distinct()
@@ -41,10 +42,11 @@ def _recurring(schedules: DataFrame, first_day: Column, last_day: Column) -> Dat
     every_day = F.col("days").isNull() | (F.size("days") == 0)
     listed = F.array_contains("days", (F.weekday(day) + 1).cast("string"))
     excepted = F.array_contains("exceptions", day.cast("string")).eqNullSafe(True)
+    overnight = F.when(closes <= opens, DAY).otherwise(0)
     return dated.where((every_day | listed) & ~excepted).select(
         "id",
         times.from_wall_clock(times.midnight(day) + opens).alias("starts_at"),
-        times.from_wall_clock(times.midnight(day) + closes + F.when(closes <= opens, DAY).otherwise(0)).alias("ends_at"),
+        times.from_wall_clock(times.midnight(day) + closes + overnight).alias("ends_at"),
     )
 
 
@@ -62,11 +64,12 @@ def _one_off(schedules: DataFrame, first_day: Column, last_day: Column) -> DataF
 def lane_closure_hours(snapshots: DataFrame) -> DataFrame:
     """Lane-hours lost per road, direction and local day. Each poll of an active incident stands for ten minutes."""
     active = identified(snapshots).where(F.col("status") == ACTIVE)
+    # Zipping the three fields, instead of exploding whole roads, lets the scan skip all the others.
+    slim_roads = F.arrays_zip("roads.name", "roads.direction", "roads.lanes_closed")
     roads = active.select(
         "id",
         times.round_down(times.publish_seconds(), POLL_SECONDS).alias("poll"),
-        # Zipping the three fields, instead of exploding whole roads, lets the scan skip all the others.
-        F.inline(F.arrays_zip("roads.name", "roads.direction", "roads.lanes_closed")).alias("road", "direction", "lanes"),
+        F.inline(slim_roads).alias("road", "direction", "lanes"),
     )
     polls = (
         roads.where(F.col("road").isNotNull() & (F.col("lanes") > 0))

@@ -62,7 +62,9 @@ def speed_profile(speeds: DataFrame) -> DataFrame:
     )
 
 
-def speed_anomalies(speeds: DataFrame, min_history: int = 12, min_drop_mph: float = 10, spreads: float = 5) -> DataFrame:
+def speed_anomalies(
+    speeds: DataFrame, min_history: int = 12, min_drop_mph: float = 10, spreads: float = 5
+) -> DataFrame:
     """Speeds far below the median of their segment and time of week, measured in median absolute deviations."""
     drop = F.col("usual_speed") - F.col("speed")
     centred = nearest_rank_values(with_time_of_week(speeds), _USUAL, "speed", usual_speed=50)
@@ -101,7 +103,10 @@ def congestion_regions(speeds: DataFrame, network: Network) -> DataFrame:
     name = F.struct(run_start.alias("first_timestamp"), F.col("segment_id").alias("origin_segment_id"))
     cells = materialize(numbered.withColumn("node", name), "congested-cells")
 
-    ends = [F.struct(F.col(end).alias(JUNCTION), F.lit(end == "origin").alias("leaves")) for end in ("origin", "destination")]
+    ends = [
+        F.struct(F.col(end).alias(JUNCTION), F.lit(end == "origin").alias("leaves"))
+        for end in ("origin", "destination")
+    ]
     touches = cells.select("node", "timestamp", F.inline(F.array(*ends)))
     meetings = (
         touches.groupBy(JUNCTION, "timestamp")

@@ -50,8 +50,8 @@ def station_health(readings: DataFrame, network: Network) -> DataFrame:
 
     mentions = union_all([daily.select("station_id"), network.stations.select("station_id", "segment_id")])
     stations = mentions.groupBy("station_id").agg((F.count("segment_id") > 0).alias("listed"))
-    calendar = daily.agg(F.collect_set("day")).scalar()
-    expected = stations.withColumn("calendar", calendar).select("station_id", F.explode("calendar").alias("day"), "listed")
+    with_calendar = stations.withColumn("calendar", daily.agg(F.collect_set("day")).scalar())
+    expected = with_calendar.select("station_id", F.explode("calendar").alias("day"), "listed")
     return expected.join(daily, ["station_id", "day"], "left").fillna(0, subset=list(counts))
 
 

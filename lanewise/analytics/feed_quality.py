@@ -53,7 +53,9 @@ def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 n_values, n_bodies, first_seen = totals.get((feed, path, kind), (0, 0, polled))
                 totals[feed, path, kind] = (n_values + count, n_bodies + 1, min(first_seen, polled))
         # An escaped key may be half a surrogate pair, which UTF-8 cannot carry.
-        rows = [(feed, path.encode(errors="replace").decode(), kind, *sums) for (feed, path, kind), sums in totals.items()]
+        rows = [
+            (feed, path.encode(errors="replace").decode(), kind, *sums) for (feed, path, kind), sums in totals.items()
+        ]
         if rows:
             names = [column.split()[0] for column in _PATH_COUNTS.split(", ")]
             yield pa.record_batch([pa.array(column) for column in zip(*rows, strict=True)], names=names)
@@ -146,4 +148,5 @@ def heavy_sources(feeds: Feeds, percent: float = 2) -> DataFrame:
     named = arrivals(feeds).where(F.col("source").isNotNull())
     counts = named.groupBy("feed", "source").agg(F.count("*").alias("n_rows"))
     one_row_per_feed = counts.groupBy("feed").agg(F.sum("n_rows").alias("feed_rows"))
-    return counts.join(F.broadcast(one_row_per_feed), "feed").where(100 * F.col("n_rows") >= percent * F.col("feed_rows"))
+    is_heavy = 100 * F.col("n_rows") >= percent * F.col("feed_rows")
+    return counts.join(F.broadcast(one_row_per_feed), "feed").where(is_heavy)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewise.config import DEFAULT_SETTINGS, HOUR, INCIDENTS, MICROS
+from lanewise.config import DEFAULT_SETTINGS, HOUR, INCIDENTS
 from lanewise.functions import times
 from lanewise.functions.common import is_plausible
 from lanewise.operators import matching
@@ -29,23 +29,20 @@ def first_reports(snapshots: DataFrame, *columns: str) -> DataFrame:
     return timed(first.where(F.col("latitude").isNotNull()), INCIDENTS).drop(*ARRIVAL_ORDER, "created")
 
 
-def incident_history(snapshots: DataFrame, block_seconds: int = HOUR) -> DataFrame:
+def incident_history(snapshots: DataFrame, n_blocks: int | None = None) -> DataFrame:
     """Each incident's periods of unchanged status, type and severity, numbered from 1.
 
-    One id may flood the feed, so its messages are never ordered in one task. Changes are counted within blocks of
-    publish time, and only one summary row per block is ordered per id, to stitch the blocks together.
+    One id may flood the feed, so its messages are never ordered in one task. All messages are cut into ordered blocks
+    of equal size, by default as many as Spark chooses. Changes are counted within each block, and only one summary row
+    per id and block is ordered per id, to stitch the blocks together.
     """
-    block_key = ["id", "block"]
-    messages = identified(snapshots).select(
-        "id",
-        *ARRIVAL_ORDER,
-        F.struct(*_STATE).alias("state"),
-        times.floor_divide(F.col("publish_time"), block_seconds * MICROS).alias("block"),
-    )
+    block_key, order = ["id", "block"], ["id", *ARRIVAL_ORDER]
+    distinct = identified(snapshots).select(*order, F.struct(*_STATE).alias("state")).distinct()
+    ranged = distinct.repartitionByRange(n_blocks, *order) if n_blocks else distinct.repartitionByRange(*order)
     in_block = Window.partitionBy(block_key).orderBy(ARRIVAL_ORDER)
     changed = (~F.col("state").eqNullSafe(F.lag("state").over(in_block))).cast("int")
     runs = (
-        messages.distinct()
+        ranged.withColumn("block", F.spark_partition_id())
         .withColumn("changed", changed)
         .withColumn("run", F.sum("changed").over(in_block))
         .groupBy(*block_key, "run", "state")

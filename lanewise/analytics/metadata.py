@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lanewise import schemas
 from lanewise.functions import vector
 from lanewise.functions.common import lookup
+from lanewise.operators.frames import join_summary
 from lanewise.operators.network import document_field, station_bridge, stored_versions, unnest_segments
 
 TOLERANCE_MILES = 0.00001
@@ -19,7 +20,8 @@ def station_shares(documents: DataFrame) -> DataFrame:
     bridge = station_bridge(unnest_segments(documents))
     served = bridge.groupBy("version", "station_id").agg(F.count("*").alias("n_segments"))
     share = (F.col("weight") / F.col("total_weight")).alias("share")
-    return bridge.select("version", "station_id", "segment_id", "weight", share).join(served, ["version", "station_id"])
+    listed = bridge.select("version", "station_id", "segment_id", "weight", share)
+    return join_summary(listed, served, ["version", "station_id"])
 
 
 def validate_metadata(documents: DataFrame, readings: DataFrame) -> DataFrame:
@@ -36,8 +38,7 @@ def validate_metadata(documents: DataFrame, readings: DataFrame) -> DataFrame:
     segments = unnest_segments(documents, bad_model=~model_fits).withColumns(flags)
     heard = readings.select("station_id", F.lit(True).alias("heard")).distinct()
     return (
-        station_bridge(segments)
-        .join(heard, "station_id", "left")
+        join_summary(station_bridge(segments), heard, ["station_id"], "left")
         .groupBy(*_SEGMENT, *flags, "bad_model")
         .agg(F.count_if(F.col("heard").isNull()).alias("n_silent"))
     )

@@ -10,7 +10,7 @@ from lanewise.functions import geo
 from lanewise.functions.times import floor_divide
 from lanewise.graph.components import with_components
 from lanewise.operators import matching
-from lanewise.operators.frames import least_per_key
+from lanewise.operators.frames import join_summary, least_per_key
 from lanewise.sources.workspace import materialize
 
 
@@ -23,7 +23,7 @@ def incident_groups(snapshots: DataFrame) -> DataFrame:
     links = materialize(known.select("url", F.explode_outer("grouped_events").alias("linked")).distinct(), "links")
     members = with_components(links.select("url").distinct(), "url", links)
     groups = members.groupBy("component").agg(F.min("url").alias("group_url"), F.count("*").alias("group_size"))
-    return members.join(groups, "component").drop("component")
+    return join_summary(members, groups, ["component"]).drop("component")
 
 
 def incident_clusters(snapshots: DataFrame, miles: float = 1.0, seconds: int = 1800) -> DataFrame:
@@ -41,7 +41,7 @@ def incident_clusters(snapshots: DataFrame, miles: float = 1.0, seconds: int = 1
     members = with_components(incidents, "cell", _linked_cells(incidents.drop("id"), reach, seconds))
     clusters = least_per_key(members, ["component"], ["event_time", "id"], cluster_size=F.count("*"))
     clusters = clusters.withColumnsRenamed({"event_time": "started", "id": "cluster_id"})
-    return members.join(clusters, "component").select(
+    return join_summary(members, clusters, ["component"]).select(
         "id", "cluster_id", "cluster_size", (F.col("event_time") - F.col("started")).alias("seconds_after")
     )
 
@@ -75,7 +75,8 @@ def _linked_cells(points: DataFrame, reach: float, seconds: int) -> DataFrame:
     spans = [F.greatest(other_high[axis] - low[axis], high[axis] - other_low[axis]) for axis in geo.AXES]
     candidates = neighbours.where(once & may_reach_other(low, high, high["time"]))
     candidates = materialize(
-        candidates.select("cell", "other", other_low, other_high, (geo.norm(spans) <= reach).alias("certain")), "cell-pairs"
+        candidates.select("cell", "other", other_low, other_high, (geo.norm(spans) <= reach).alias("certain")),
+        "cell-pairs",
     )
 
     distinct = points.distinct()

@@ -1,7 +1,5 @@
 """Corridor travel times from the one-row-per-cell speeds of ``series.logged_speeds``."""
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -15,6 +13,8 @@ from lanewise.operators.series import TIME_OF_WEEK, nearest_rank_values, with_ti
 from lanewise.sources.workspace import materialize
 
 _TRIP = "corridor_id long, departure long, n_segments long, place long, seconds double, n_imputed long, block long"
+# A trip that has taken this many seconds is past every logged speed; counting on would overflow its slot number.
+_AFTER_ALL_SPEEDS = 1e12
 
 
 def _corridor_segments(network: Network) -> DataFrame:
@@ -79,22 +79,22 @@ def experienced_travel_time(
     so the result does not depend on the tile size, and no task holds more than one tile's speeds.
     """
     segments = _corridor_segments(network).withColumn("leg", floor_divide(F.col("place"), leg_segments))
-    cells = network.join(speeds, segments, ["segment_id"]).withColumn("block", floor_divide(F.col("timestamp"), block_seconds))
-    cells = materialize(cells.drop("segment_id", "length", "free_minutes"), "corridor-cells")
+    cells = network.join(speeds, segments, ["segment_id"]).drop("segment_id", "length", "free_minutes")
+    cells = materialize(cells.withColumn("block", floor_divide(F.col("timestamp"), block_seconds)), "corridor-cells")
     blocks = F.sequence(floor_divide(F.col("timestamp") - overlap, block_seconds), "block")
     on_grid = cells.where(F.pmod("timestamp", F.lit(SLOT)) == 0).withColumn("block", F.explode(blocks))
 
     trips = cells.where(F.col("place") == 0).withColumnRenamed("timestamp", "departure")
     trips = trips.withColumns({"seconds": F.lit(0.0), "n_imputed": F.lit(0).cast("long")})
     tile, finished = ["corridor_id", "leg", "block"], []
-    cross = partial(_cross_tile, block_seconds=block_seconds, overlap=overlap)
     while not finished or not trips.isEmpty():
         trips = trips.withColumn("leg", floor_divide(F.col("place"), leg_segments))
         entered = trips.select(tile).distinct()
         roads = network.join(entered, segments.select("corridor_id", "leg", "place", "length"), ["corridor_id", "leg"])
         tile_speeds = on_grid.join(entered, tile, "left_semi").select(*tile, "place", "timestamp", "speed")
         contents = union_all([trips.drop("speed"), roads, tile_speeds]).groupBy(tile)
-        moved = materialize(contents.applyInArrow(lambda rows: cross(rows), _TRIP), "trips")
+        crossed = contents.applyInArrow(lambda rows: _cross_tile(rows, block_seconds, overlap), _TRIP)
+        moved = materialize(crossed, "trips")
         finished.append(moved.where(F.col("place") == F.col("n_segments")))
         trips = moved.where(F.col("place") < F.col("n_segments"))
     return union_all(finished).select("corridor_id", "departure", "seconds", "n_imputed")
@@ -113,7 +113,8 @@ def _cross_tile(rows: pa.Table, block_seconds: int, overlap: int) -> pa.Table:
     cell_place, timestamp, speed = part("speed", "place", "timestamp", "speed")
 
     def entry_slot(chosen: np.ndarray | slice) -> np.ndarray:
-        return (departure[chosen] * 1000 + np.floor(seconds[chosen] * 1000 + 0.5)) // (SLOT * 1000)
+        milliseconds = np.floor(np.minimum(seconds[chosen], _AFTER_ALL_SPEEDS) * 1000 + 0.5)
+        return (departure[chosen] * 1000 + milliseconds) // (SLOT * 1000)
 
     first_place, first_slot = road_place.min(), block[0] * block_seconds // SLOT
     end_slot = -(-((block[0] + 1) * block_seconds + overlap) // SLOT)

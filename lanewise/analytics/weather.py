@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewise.config import HOUR, SLOT, WEATHER
+from lanewise.config import DAY, HOUR, SLOT, WEATHER
 from lanewise.functions import times, vector
 from lanewise.operators.feeds import condition, station_readings, timed, valid_rows
 from lanewise.operators.frames import greatest_per_key
@@ -20,19 +20,23 @@ def readings_asof_weather(readings: DataFrame, reports: DataFrame, network: Netw
     Every report is given the seconds during which it is the latest one. These stretches do not overlap, so the as-of
     join is an equi-join on city and slot that matches a reading at most once, and the readings are never sorted.
     """
-    known = valid_rows(reports, WEATHER).select(F.col("name").alias("city"), "dt", condition().alias("condition"), "visibility")
-    next_report = F.lead("dt").over(Window.partitionBy("city").orderBy("dt"))
+    dt, day = F.col("dt"), F.col("day")
+    known = valid_rows(reports, WEATHER).withColumns({"city": F.col("name"), "condition": condition()})
+    # A city's reports are ordered one day at a time. Those that last into the next day are part of both.
+    next_report = F.lead(dt).over(Window.partitionBy("city", day).orderBy(dt))
+    slots = F.sequence(times.round_down(F.greatest(dt, day), SLOT), "until", F.lit(SLOT))
     in_force = (
         greatest_per_key(known, ["city", "dt"], ["condition", "visibility"])
-        .withColumn("until", F.least(next_report - 1, F.col("dt") + max_age))
-        .withColumn("slot", F.explode(F.sequence(times.round_down(F.col("dt"), SLOT), "until", F.lit(SLOT))))
+        .withColumn("day", F.explode(F.sequence(times.round_down(dt, DAY), dt + max_age, F.lit(DAY))))
+        .withColumn("until", F.least(next_report - 1, dt + max_age, day + DAY - 1))
+        .withColumn("slot", F.explode(F.when(F.col("until") >= day, slots)))
     )
     slim = station_readings(readings).select("station_id", "event_time", "average_speed")
     placed = readings_to_segments(slim, network, ["city"], spread_by=["event_time"])
     applies = (
         (placed["city"] == in_force["city"])
         & (times.round_down(F.col("event_time"), SLOT) == F.col("slot"))
-        & F.col("event_time").between(F.col("dt"), F.col("until"))
+        & F.col("event_time").between(dt, F.col("until"))
     )
     return placed.join(in_force, applies, "left").select(
         "segment_id",

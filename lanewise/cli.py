@@ -32,6 +32,7 @@ _OPTIONS = {
     "end": {"type": datetime.fromisoformat, "required": True, "help": "first window end to leave out"},
     "day": {"type": date.fromisoformat, "required": True, "help": "UTC day to predict"},
     "days": {"type": date.fromisoformat, "nargs": "*", "default": (), "help": "local days; by default yesterday"},
+    "dates": {"type": date.fromisoformat, "nargs": 2, "help": "first date and first date to leave out; by default all"},
     "as-of": {"type": datetime.fromisoformat, "help": "run as if it were this time"},
     "window-size": {"type": int, "default": DEFAULT_SETTINGS.window_size, "help": "seconds"},
     "window-period": {"type": int, "default": DEFAULT_SETTINGS.window_period, "help": "seconds"},
@@ -54,8 +55,8 @@ def _init(spark: SparkSession, given: Options) -> None:
 
 def _ingest_readings(spark: SparkSession, given: Options) -> None:
     """Load landed detector files, and print the rows loaded and rejected per file."""
-    tables = given.warehouse.archives.readings, given.warehouse.quarantine(READINGS), given.warehouse.loaded_files
-    for file in loading.ingest_readings(spark, given.landing, *tables, given.days, given.as_of, given.strict).collect():
+    destination = loading.Destination.open(spark, given.warehouse, READINGS)
+    for file in loading.ingest_readings(given.landing, destination, given.days, given.as_of, given.strict).collect():
         print(json.dumps(file.asDict()))
 
 
@@ -74,9 +75,10 @@ def _daily_features(spark: SparkSession, given: Options) -> None:
 
 
 def _predict(spark: SparkSession, given: Options) -> None:
-    """Score the whole feature table."""
-    outputs = given.warehouse.predictions, given.warehouse.quarantine("features")
-    predictions.run_scoring(spark, given.version, given.warehouse.features, given.metadata, *outputs, given.strict)
+    """Score the feature table."""
+    warehouse = given.warehouse
+    tables = warehouse.features, given.metadata, warehouse.predictions, warehouse.quarantine("features")
+    predictions.run_scoring(spark, given.version, *tables, given.dates, given.strict)
 
 
 def _run_day(spark: SparkSession, given: Options) -> None:
@@ -99,8 +101,7 @@ def _run_of(given: Options) -> Run:
 
 def _stream_ingest(spark: SparkSession, given: Options) -> None:
     """Archive incident pages or weather responses as they land."""
-    tables = given.warehouse.archives.path(given.feed), given.warehouse.quarantine(given.feed)
-    finish(stream_ingest(given.landing, loading.Destination.open(spark, given.feed, *tables), _run_of(given)))
+    finish(stream_ingest(given.landing, loading.Destination.open(spark, given.warehouse, given.feed), _run_of(given)))
 
 
 def _stream_features(spark: SparkSession, given: Options) -> None:
@@ -128,7 +129,7 @@ _JOBS = {
     "ingest-readings": (_ingest_readings, "warehouse landing days as-of strict"),
     "features": (_features, "warehouse metadata version start end window-size window-period export-folder strict"),
     "daily-features": (_daily_features, "warehouse metadata version as-of"),
-    "predict": (_predict, "warehouse metadata version strict"),
+    "predict": (_predict, "warehouse metadata version dates strict"),
     "run-day": (_run_day, "warehouse metadata version landing day"),
     "backfill": (_backfill, "warehouse ticks output include-start"),
     "stream-ingest": (_stream_ingest, "warehouse feed landing every"),

@@ -33,7 +33,8 @@ def impute_network_speeds(
     # Each neighbour adds one to the diagonal, and either its speed to the right-hand side or -1 to its own column.
     diagonal = F.struct(F.col("segment_id").alias("column"), F.lit(1.0).alias("value"))
     beside = F.struct(
-        F.when(F.col("speed").isNull(), F.col("neighbour")).alias("column"), F.coalesce("speed", F.lit(-1.0)).alias("value")
+        F.when(F.col("speed").isNull(), F.col("neighbour")).alias("column"),
+        F.coalesce("speed", F.lit(-1.0)).alias("value"),
     )
     entries = pairs.select(
         F.concat_ws(" ", "timestamp", "component").alias("system"),

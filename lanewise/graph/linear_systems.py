@@ -56,7 +56,8 @@ def _pivot_rows(entries: DataFrame, seed: int) -> DataFrame:
     ranks = unknowns.select("system", F.col("row").alias("column"), "rank")
     best_around = entries.join(ranks, ["system", "column"]).groupBy(_UNKNOWN).agg(F.min("rank").alias("rank"))
     pivots = unknowns.join(best_around, [*_UNKNOWN, "rank"])
-    return entries.join(pivots, _UNKNOWN).select(*_UNKNOWN, "column", (F.col("value") / F.col("diagonal")).alias("ratio"))
+    ratio = (F.col("value") / F.col("diagonal")).alias("ratio")
+    return entries.join(pivots, _UNKNOWN).select(*_UNKNOWN, "column", ratio)
 
 
 def _eliminate(entries: DataFrame, pivots: DataFrame) -> DataFrame:
@@ -98,4 +99,6 @@ def _conjugate_gradients(entries: pa.Table) -> pa.Table:
         residual -= step * image
         error, previous = dot(residual, residual), error
         direction = residual + np.divide(error, previous, out=np.zeros_like(error), where=active)[owner] * direction
-    return pa.table({"system": systems.dictionary.take(owner), "row": names[unknowns % len(names)], "solution": solution})
+    return pa.table(
+        {"system": systems.dictionary.take(owner), "row": names[unknowns % len(names)], "solution": solution}
+    )

@@ -18,7 +18,9 @@ _COST_UNITS = 2**52
 def junction_ends() -> list[Column]:
     """A segment's ``origin`` and ``destination`` points, in a form that can be joined on."""
     points = {"origin": "start_point", "destination": "end_point"}
-    return [F.struct(F.get(point, 0).alias("lat"), F.get(point, 1).alias("lon")).alias(end) for end, point in points.items()]
+    return [
+        F.struct(F.get(point, 0).alias("lat"), F.get(point, 1).alias("lon")).alias(end) for end, point in points.items()
+    ]
 
 
 def successions(network: Network) -> DataFrame:

@@ -1,6 +1,5 @@
 """Loading of landed payloads: accepted rows go to a feed's archive and the others to its quarantine, once each."""
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
@@ -8,18 +7,18 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.config import INCIDENTS, READINGS, WEATHER
+from lanewise.config import INCIDENTS, WEATHER
 from lanewise.functions.times import publish_date
 from lanewise.ingest.readings import decode_readings
 from lanewise.ingest.responses import decode_incidents, decode_weather
 from lanewise.operators.frames import cached, use_all_cores
 from lanewise.sources import layouts
-from lanewise.sources.landing import day_stamps, read_responses, select_daily_files
+from lanewise.sources.landing import daily_bytes, day_stamps, read_responses, select_daily_files
 from lanewise.sources.tables import Table
-from lanewise.sources.workspace import materialize
+from lanewise.sources.warehouse import Warehouse
 
-# Gzip cannot be split, so the lines of a larger file are dealt out in pieces of this size before they are decoded.
-GZIP_BYTES_PER_TASK = 32 * 2**20
+# The least and the most gzipped bytes whose lines one task decodes.
+GZIP_BYTES_PER_TASK = (2**19, 2**25)
 
 # Per JSON feed, its decoder and the columns that say where a decoded row came from.
 _DECODERS = {INCIDENTS: (decode_incidents, ("page_id", "position")), WEATHER: (decode_weather, ("response_id",))}
@@ -31,25 +30,37 @@ class RejectedPayloadError(ValueError):
 
 @dataclass(frozen=True)
 class Destination:
-    """The two tables that a feed is loaded into."""
+    """The tables that a feed is loaded into. The ledger lists the loads that are complete."""
 
     feed: str
     archive: Table
     quarantine: Table
+    ledger: Table
 
     @classmethod
-    def open(cls, spark: SparkSession, feed: str, archive: str, quarantine: str) -> "Destination":
-        """The archive must exist, and keeps its own schema. The quarantine is made on demand."""
-        return cls(feed, Table.open(spark, archive), Table.create(spark, quarantine, layouts.QUARANTINES[feed]))
-
-    def store(self, decoded: DataFrame, strict: bool) -> None:
+    def open(cls, spark: SparkSession, warehouse: Warehouse, feed: str) -> "Destination":
+        """The archive must exist, and keeps its own schema. The other two are made on demand."""
+        return cls(
+            feed,
+            Table.open(spark, warehouse.archives.path(feed)),
+            Table.create(spark, warehouse.quarantine(feed), layouts.QUARANTINES[feed]),
+            Table.create(spark, warehouse.ledger(feed), layouts.LEDGER),
+        )
+
+    def store(self, decoded: DataFrame, strict: bool = False) -> None:
         """Route rows by their ``reason``. A ``strict`` load fails on a rejected row before it writes anything."""
-        dated = decoded.withColumn("publish_date", publish_date())
-        rejected = dated.where(F.col("reason").isNotNull())
-        if strict and (example := rejected.select("load_id", "reason").first()):
-            raise RejectedPayloadError(f"{self.feed} load {example.load_id}: {example.reason}")
-        self.archive.append_once(dated.where(F.col("reason").isNull()))
-        self.quarantine.append_once(rejected)
+        rejected = F.col("reason").isNotNull()
+        with cached(decoded.withColumn("publish_date", publish_date())) as rows:
+            if strict and (example := rows.where(rejected).select("load_id", "reason").first()):
+                raise RejectedPayloadError(f"{self.feed} load {example.load_id}: {example.reason}")
+            self.archive.append_once(rows.where(~rejected))
+            self.quarantine.append_once(rows.where(rejected))
+            counts = [F.count_if(~rejected).alias("n_loaded"), F.count_if(rejected).alias("n_rejected")]
+            self.ledger.append(rows.groupBy("load_id").agg(*counts))
+
+    def load_counts(self) -> DataFrame:
+        """``load_id, n_loaded, n_rejected`` of each complete load. One that was repeated is listed once."""
+        return self.ledger.read().distinct()
 
 
 def with_envelope(rows: DataFrame, subscription: str, *origin: str) -> DataFrame:
@@ -63,66 +74,51 @@ def with_envelope(rows: DataFrame, subscription: str, *origin: str) -> DataFrame
     )
 
 
-def decode_messages(responses: DataFrame, feed: str, load_id: str) -> DataFrame:
-    """Incident pages or weather responses as decoded rows that are ready to be stored."""
-    decode, origin = _DECODERS[feed]
-    messages = with_envelope(decode(use_all_cores(responses)), f"{feed}-archive", *origin)
-    return messages.withColumn("load_id", F.lit(load_id))
-
-
-def load_counts(decoded: DataFrame, key: str) -> DataFrame:
-    """``n_loaded`` and ``n_rejected`` per ``key``."""
-    rejected = F.col("reason").isNotNull()
-    return decoded.groupBy(key).agg(F.count_if(~rejected).alias("n_loaded"), F.count_if(rejected).alias("n_rejected"))
+def load_responses(responses: DataFrame, destination: Destination, load_id: str, strict: bool = False) -> None:
+    """Decode incident pages or weather responses and store them as one load, which replaces any of the same id."""
+    decode, origin = _DECODERS[destination.feed]
+    messages = with_envelope(decode(use_all_cores(responses)), f"{destination.feed}-archive", *origin)
+    destination.store(messages.withColumn("load_id", F.lit(load_id)), strict)
 
 
-def ingest_responses(landing: str, destination: Destination, strict: bool = False) -> DataFrame:
-    """Load all incident pages or weather responses in ``landing``. Returns the :func:`load_counts` per publish date.
-
-    The folder is one load: loading it again replaces the rows that came from it on the same dates, and no others.
-    """
-    responses = read_responses(destination.archive.spark, landing, destination.feed)
-    load_id = f"folder-{uuid.uuid5(uuid.NAMESPACE_URL, landing.rstrip('/'))}"
-    with cached(decode_messages(responses, destination.feed, load_id)) as decoded:
-        destination.store(decoded, strict)
-        return materialize(load_counts(decoded.withColumn("publish_date", publish_date()), "publish_date"), "counts")
+def ingest_responses(landing: str, destination: Destination, load_id: str, strict: bool = False) -> None:
+    """Load a complete folder of responses. One that keeps filling is loaded by ``streaming.ingest`` instead."""
+    load_responses(read_responses(destination.archive.spark, landing, destination.feed), destination, load_id, strict)
 
 
 def ingest_readings(
-    spark: SparkSession,
     landing: str,
-    archive: str,
-    quarantine: str,
-    ledger: str,
+    destination: Destination,
     days: Sequence[date] | None = (),
     as_of: datetime | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Load the landed detector files of ``days``: by default of the local day before ``as_of``, for ``None`` all.
 
-    Every file is a load of its own and is entered in the ``ledger`` last, so a restart skips the files that are done
-    and rewrites the others. Returns the ledger's ``file_name, n_loaded, n_rejected`` for the files of these days.
+    Every file is a load of its own, so a restart skips those in the ledger and rewrites the others. Returns
+    ``file_name, n_loaded, n_rejected`` for the loaded files of these days.
     """
-    destination = Destination.open(spark, READINGS, archive, quarantine)
-    loaded_files = Table.create(spark, ledger, layouts.LOADED_FILES)
-    as_of = as_of or datetime.now(UTC)
-    of_these_days = F.col("file_name").rlike("|".join(day_stamps(days, as_of)))
+    spark, as_of = destination.archive.spark, as_of or datetime.now(UTC)
+    of_these_days = F.col("load_id").rlike("|".join(day_stamps(days, as_of)))
     # A few names per district and requested day: no more than Spark itself lists to plan the scan.
-    done = [row.file_name for row in loaded_files.read().where(of_these_days).collect()]
+    done = [row.load_id for row in destination.ledger.read().where(of_these_days).collect()]
     lines = select_daily_files(spark, landing, days, as_of).where(~F.col("file_name").isin(done))
 
-    readings = decode_readings(_split_large_files(lines))
+    least, most = GZIP_BYTES_PER_TASK
+    fair_share = daily_bytes(spark, landing, days, as_of) // spark.sparkContext.defaultParallelism
+    readings = decode_readings(_split_large_files(lines, min(max(fair_share, least), most)))
     rejected_line = F.when(F.col("reason").isNotNull(), F.col("line"))
-    with cached(readings.withColumns({"line": rejected_line, "load_id": F.col("file_name")})) as decoded:
-        destination.store(decoded, strict)
-        loaded_files.append(load_counts(decoded, "file_name"))
-    return loaded_files.read().where(of_these_days)
+    destination.store(readings.withColumns({"line": rejected_line, "load_id": F.col("file_name")}), strict)
+    return destination.load_counts().where(of_these_days).withColumnRenamed("load_id", "file_name")
 
 
-def _split_large_files(lines: DataFrame) -> DataFrame:
-    """Shuffle only the lines of large files. The size filters act on the listing, so no file is read twice."""
-    is_large = F.col("file_size") > GZIP_BYTES_PER_TASK
+def _split_large_files(lines: DataFrame, bytes_per_task: int) -> DataFrame:
+    """Gzip cannot be split, so the lines of a large file are dealt out before the much slower decoding.
+
+    Small files are not shuffled. The size filters act on the listing, so no file is read twice.
+    """
+    is_large = F.col("file_size") > bytes_per_task
     # A gzipped file is read in order by one task, so this numbering is the same when the task is retried.
-    piece = F.pmod(F.monotonically_increasing_id(), F.ceil(F.col("file_size") / GZIP_BYTES_PER_TASK))
+    piece = F.pmod(F.monotonically_increasing_id(), F.ceil(F.col("file_size") / bytes_per_task))
     dealt_out = lines.where(is_large).withColumn("piece", piece).repartition("file_name", "piece").drop("piece")
     return lines.where(~is_large).unionByName(dealt_out)

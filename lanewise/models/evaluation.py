@@ -58,7 +58,8 @@ def compare_model_versions(log: DataFrame, documents: DataFrame, version: int, h
     # One row of weights per released version, however large the network is.
     models = stored_models(documents).where(F.size("model") == vector.WIDTH).collect()
     by_version = F.from_json(F.lit(json.dumps(dict(models))), "map<string, array<double>>")
-    paired = labelled_vectors(log, version, horizon).select("*", F.explode(by_version).alias("model_version", "weights"))
+    examples = labelled_vectors(log, version, horizon)
+    paired = examples.select("*", F.explode(by_version).alias("model_version", "weights"))
     products = F.zip_with("coefficients", "weights", lambda value, weight: value * weight)
     errors = paired.select(
         F.col("model_version").cast("long"),

@@ -47,8 +47,9 @@ class Model:
 
     def score(self, rows: DataFrame, inputs: Column) -> DataFrame:
         """``rows`` with their linear ``score``. A model that had nothing to learn from scores none."""
-        known = _with_history_key(rows).join(self.history, _HISTORY_KEY, "left").fillna(0.0, subset=list(_history_sums()))
-        scored = known.withColumn("inputs", inputs).withColumn("score", vector.linear_score(self.weights, "inputs"))
+        known = _with_history_key(rows).join(self.history, _HISTORY_KEY, "left")
+        known = known.fillna(0.0, subset=list(_history_sums())).withColumn("inputs", inputs)
+        scored = known.withColumn("score", vector.linear_score(self.weights, "inputs"))
         return scored.where(F.lit(bool(self.weights)))
 
 

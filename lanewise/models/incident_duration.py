@@ -43,7 +43,9 @@ def predict_incident_duration(training: DataFrame, incidents: DataFrame) -> Data
         effect = F.sum(F.log("minutes") - F.col("estimate")) / (F.count("*") + prior)
         effects = materialize(fitted.groupBy(group).agg(effect.alias("effect")), "duration-effects")
         fitted, estimated = (_add_effect(rows.select("*", group), effects) for rows in (fitted, estimated))
-    return estimated.dropna(subset=["estimate"]).select(*incidents.columns, F.exp("estimate").alias("predicted_minutes"))
+    return estimated.dropna(subset=["estimate"]).select(
+        *incidents.columns, F.exp("estimate").alias("predicted_minutes")
+    )
 
 
 def _add_effect(rows: DataFrame, effects: DataFrame) -> DataFrame:

@@ -51,7 +51,9 @@ def locate_features(rows: DataFrame, network: Network) -> DataFrame:
 def congestion_map(features: DataFrame, network: Network, start: int) -> DataFrame:
     """Each segment's position and speed from the epoch second ``start`` through the next five minutes."""
     located = locate_features(mappable(features.where(F.col("timestamp").between(start, start + SLOT))), network)
-    return order_series(located, "latitude", "longitude", (F.col("speed") / _MPH_PER_MARKER_UNIT).alias("size"), "speed")
+    return order_series(
+        located, "latitude", "longitude", (F.col("speed") / _MPH_PER_MARKER_UNIT).alias("size"), "speed"
+    )
 
 
 def actual_speed_series(features: DataFrame, segments: SegmentChoice = None) -> DataFrame:

@@ -60,7 +60,7 @@ def timed(rows: DataFrame, feed: str) -> DataFrame:
 
 
 def station_readings(readings: DataFrame, keep: Column | None = None) -> DataFrame:
-    """The readings that name a station and a valid time and meet ``keep``, which is tested before the time is parsed."""
+    """The readings that name a station and a valid time and meet ``keep``, which is tested first."""
     named = readings.where(F.col("station_id").isNotNull())
     return timed(named if keep is None else named.where(keep), READINGS)
 
@@ -109,7 +109,10 @@ def arrivals(feeds: Feeds) -> DataFrame:
     """``feed, source, publish_time, event_time`` for every row of every feed."""
     return union_all(
         rows.select(
-            F.lit(feed).alias("feed"), source(feed).alias("source"), "publish_time", event_time(feed).alias("event_time")
+            F.lit(feed).alias("feed"),
+            source(feed).alias("source"),
+            "publish_time",
+            event_time(feed).alias("event_time"),
         )
         for feed, rows in feeds.items()
     )

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.sources.workspace import materialize
+
 SALTS = 32
 
 
@@ -34,7 +36,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """``withColumn`` for a parse. A later filter on the column cannot be pushed below it and repeat the work."""
+    """``withColumn`` for a slow expression. A later filter cannot be pushed below it and so repeat the work."""
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
@@ -68,3 +70,12 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by
     salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to an aggregate that has one row per key, where one key may hold a large share of the rows.
+
+    Adaptive execution cannot split a hot key of a join that reuses an aggregation's partitioning. Once the summary is
+    written out it can, and it broadcasts the summary instead if that turns out to be small.
+    """
+    return rows.join(materialize(summary, "summary"), list(on), how)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions import geo
+from lanewise.operators.frames import with_costly_column
 from lanewise.operators.network import Network
 
 CELL = [f"cell_{axis}" for axis in geo.AXES]
@@ -36,10 +37,13 @@ def incidents_to_segments(
     """
     reach = geo.chord_metres(radius_miles)
     here = geo.position(F.col("latitude"), F.col("longitude"))
-    located = incidents.where(F.col("latitude").isNotNull()).withColumn("position", here)
+    located = with_costly_column(incidents, "position", here)
     sites = network.segments.select("segment_id", *carry, here.alias("site"))
     candidates = network.join(
-        in_own_cell(located, "position", reach), in_reached_cells(sites, "site", reach), CELL, spread_by=incidents.columns
+        in_own_cell(located, "position", reach),
+        in_reached_cells(sites, "site", reach),
+        CELL,
+        spread_by=incidents.columns,
     )
     measured = candidates.withColumn("miles", geo.distance_miles(F.col("position"), F.col("site")))
     return measured.where(F.col("miles") <= radius_miles).drop(*CELL, "position", "site")

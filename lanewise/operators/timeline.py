@@ -44,12 +44,10 @@ class Slices:
     @classmethod
     def of(cls, ticks: DataFrame) -> "Slices":
         """``tick_id, run_name, slice_start, slice_end``: the ``fetch_minutes`` up to each active tick's moment."""
-        end = F.unix_micros("simulated_time")
-        rows = rescale_timeline(ticks).where(F.col("phase") == "active").select(
-            "tick_id", "run_name", (end - F.col("fetch_minutes") * 60 * MICROS).alias("slice_start"), end.alias("slice_end")
-        )
-        width = F.col("slice_end") - F.col("slice_start")
-        count, first, last, widest = rows.agg(F.count("*"), F.min("slice_start"), F.max("slice_end"), F.max(width)).first()
+        active = rescale_timeline(ticks).where(F.col("phase") == "active")
+        end, width = F.unix_micros("simulated_time"), F.col("fetch_minutes") * 60 * MICROS
+        rows = active.select("tick_id", "run_name", (end - width).alias("slice_start"), end.alias("slice_end"))
+        count, first, last, widest = active.agg(F.count("*"), F.min(end - width), F.max(end), F.max(width)).first()
         return cls(rows, count, first or 0, last or 0, max(widest or 1, 1))
 
     def select(self, archive: DataFrame, include_start: bool = False) -> DataFrame:

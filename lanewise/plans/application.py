@@ -2,45 +2,60 @@
 
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.config import FEEDS, READINGS
-from lanewise.ingest.loading import Destination, ingest_readings, ingest_responses
+from lanewise.ingest.loading import Destination, ingest_readings
+from lanewise.operators.frames import union_all
 from lanewise.operators.network import Network, read_metadata
 from lanewise.plans.features import replace_day
-from lanewise.plans.predictions import store_predictions
+from lanewise.plans.predictions import PredictionTables, batch_load_id
 from lanewise.session import side_by_side
-from lanewise.sources import layouts
 from lanewise.sources.tables import Table
 from lanewise.sources.warehouse import Warehouse
+from lanewise.streaming.ingest import stream_ingest
+from lanewise.streaming.running import Run, finish
+
+
+def feed_totals(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """``feed, n_loaded, n_rejected`` over all complete loads."""
+    loads = union_all(
+        Destination.open(spark, warehouse, feed).load_counts().withColumn("feed", F.lit(feed)) for feed in FEEDS
+    )
+    return loads.groupBy("feed").agg(F.sum("n_loaded").alias("n_loaded"), F.sum("n_rejected").alias("n_rejected"))
+
+
+def ingest_landed(spark: SparkSession, landing: str, warehouse: Warehouse) -> dict[str, int]:
+    """Load the files in ``landing/<feed>`` that are not loaded yet. Returns the rows added per table."""
+
+    def ingest(feed: str) -> None:
+        destination = Destination.open(spark, warehouse, feed)
+        if feed == READINGS:
+            ingest_readings(f"{landing}/{feed}", destination, days=None)
+        else:
+            finish(stream_ingest(f"{landing}/{feed}", destination, Run(warehouse.checkpoints)))
+
+    def rows_per_table() -> dict[str, int]:
+        totals = feed_totals(spark, warehouse).collect()
+        return {row.feed: row.n_loaded for row in totals} | {f"quarantine/{row.feed}": row.n_rejected for row in totals}
+
+    before = rows_per_table()
+    side_by_side(spark, ingest, FEEDS)
+    return {table: total - before.get(table, 0) for table, total in rows_per_table().items()}
 
 
 def run_day(spark: SparkSession, day: date, version: int, landing: str, metadata: str, root: str) -> dict[str, int]:
     """Turn what lies in ``landing/<feed>`` into the predictions of one UTC day, in the warehouse at ``root``.
 
     Every write replaces what an earlier attempt at the same step left, so a stopped run is simply started again.
-    Returns, per table, the rows that it holds for the landed payloads and for this day.
+    Returns the rows that this attempt wrote, per table.
     """
     network = Network.load(read_metadata(spark, metadata), version)
     warehouse = Warehouse.create(spark, root)
-    archives = warehouse.archives
-
-    def ingest(feed: str) -> dict[str, int]:
-        folder, archive, quarantine = f"{landing}/{feed}", archives.path(feed), warehouse.quarantine(feed)
-        if feed == READINGS:
-            loads = ingest_readings(spark, folder, archive, quarantine, warehouse.loaded_files, days=None)
-        else:
-            loads = ingest_responses(folder, Destination.open(spark, feed, archive, quarantine))
-        n_loaded, n_rejected = loads.groupBy().sum("n_loaded", "n_rejected").first()
-        return {feed: n_loaded or 0, f"quarantine/{feed}": n_rejected or 0}
-
-    report = {table: n for counts in side_by_side(spark, ingest, FEEDS).values() for table, n in counts.items()}
-
-    features = replace_day(day, network, archives, Table.open(spark, warehouse.features))
-    predictions = Table.open(spark, warehouse.predictions)
-    refused = Table.create(spark, warehouse.quarantine("features"), layouts.REFUSED_FEATURES)
-    load_id = f"day-{day}-v{version}"
-    store_predictions(features, network, predictions, refused, load_id)
-    n_predictions = predictions.read().where(F.col("load_id") == load_id).count()
-    return report | {"features": features.count(), "predictions": n_predictions}
+    report = ingest_landed(spark, landing, warehouse)
+    features = replace_day(day, network, warehouse.archives, Table.open(spark, warehouse.features))
+    outputs = PredictionTables.create(spark, warehouse.predictions, warehouse.quarantine("features"))
+    outputs.store(features, network, batch_load_id(version))
+    predictions = outputs.predictions.read([day]).where(F.col("load_id") == batch_load_id(version))
+    return report | {"features": features.count(), "predictions": predictions.count()}

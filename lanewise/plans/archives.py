@@ -31,7 +31,8 @@ def write_partitioned(spark: SparkSession, feeds: Feeds, archives: Archives, loa
 def archive_inventory(feeds: Feeds) -> DataFrame:
     """Rows, distinct messages and the span of publish times per feed and date of partitioned archives."""
     envelopes = union_all(
-        rows.select(F.lit(feed).alias("feed"), "publish_date", "message_id", "publish_time") for feed, rows in feeds.items()
+        rows.select(F.lit(feed).alias("feed"), "publish_date", "message_id", "publish_time")
+        for feed, rows in feeds.items()
     )
     return envelopes.groupBy("feed", "publish_date").agg(
         F.count("*").alias("n_rows"),

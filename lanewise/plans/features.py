@@ -66,12 +66,19 @@ def run_features(
 def replace_day(day: date, network: Network, archives: Archives, table: Table, strict: bool = False) -> DataFrame:
     """Build one UTC day's features, put them in place of that day and version, and return them as stored."""
     features = build_features(table.spark, day, day + timedelta(days=1), network, archives, strict=strict)
-    table.replace_partitions(features.withColumn("publish_date", F.lit(day)), owned=("publish_date", "metadata_version"))
-    return table.read().where((F.col("publish_date") == day) & (F.col("metadata_version") == network.version))
+    owned = ("publish_date", "metadata_version")
+    table.replace_partitions(features.withColumn("publish_date", F.lit(day)), owned)
+    stored = table.read([day] if table.layout.partition_by == owned else None)
+    return stored.where((F.col("publish_date") == day) & (F.col("metadata_version") == network.version))
 
 
 def daily_features(
-    spark: SparkSession, version: int, archives: Archives, metadata: str, output_table: str, as_of: datetime | None = None
+    spark: SparkSession,
+    version: int,
+    archives: Archives,
+    metadata: str,
+    output_table: str,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """The scheduled run: replace the UTC day that is two days before the local date of ``as_of``, by default now."""
     table = Table.open(spark, output_table)

@@ -1,5 +1,8 @@
 """The scoring job."""
 
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,46 +11,68 @@ from lanewise.functions.times import publish_date
 from lanewise.operators.network import Network, read_metadata
 from lanewise.operators.scoring import predict_speed, refused_rows
 from lanewise.sources import layouts
+from lanewise.sources.archives import read_published
 from lanewise.sources.tables import Table
 
 
-def store_predictions(
-    features: DataFrame,
-    network: Network,
-    predictions: Table,
-    quarantine: Table,
-    load_id: str,
-    publish_time: Column | None = None,
-    strict: bool = False,
-) -> None:
-    """Score feature rows and store the results, and the refused rows, as one load that may safely be repeated.
+@dataclass(frozen=True)
+class PredictionTables:
+    """Where scoring puts its results, and the feature rows that it refuses."""
 
-    A prediction is published at ``publish_time``, by default together with its feature row.
-    """
-    scored = predict_speed(features, network, strict).withColumns(
-        {
+    predictions: Table
+    quarantine: Table
+
+    @classmethod
+    def create(cls, spark: SparkSession, predictions: str, quarantine: str) -> "PredictionTables":
+        return cls(
+            Table.create(spark, predictions, layouts.PREDICTIONS),
+            Table.create(spark, quarantine, layouts.REFUSED_FEATURES),
+        )
+
+    def store(
+        self, features: DataFrame, network: Network, load_id: str, emitted: Column | None = None, strict: bool = False
+    ) -> None:
+        """Score feature rows and store the outcome as one load, which may safely be repeated.
+
+        A prediction is published at the time ``emitted``, by default together with its feature row.
+        """
+        loaded = features.withColumn("load_id", F.lit(load_id))
+        scored = predict_speed(loaded, network, strict)
+        if emitted is not None:
+            scored = scored.withColumn("publish_time", emitted)
+        envelope = {
             "subscription_name": F.lit("predictions-archive"),
-            "message_id": F.concat_ws(":", F.lit(load_id), F.monotonically_increasing_id()),
-            "publish_time": F.col("publish_time") if publish_time is None else publish_time,
+            "message_id": F.concat_ws(":", "load_id", "timestamp", F.monotonically_increasing_id()),
             "attributes": F.to_json(F.struct(F.col("message_id").alias("feature_message_id"))),
-            "load_id": F.lit(load_id),
         }
-    )
-    predictions.append_once(scored.withColumn("publish_date", publish_date()))
-    quarantine.append_once(refused_rows(features, network).withColumn("load_id", F.lit(load_id)))
+        self.predictions.append_once(scored.withColumns({**envelope, "publish_date": publish_date()}))
+        self.quarantine.append_once(refused_rows(loaded, network).withColumn("publish_date", publish_date()))
+
+
+def batch_load_id(version: int) -> str:
+    """All batch runs of a version share one load per publish date, so scoring a date again replaces its results."""
+    return f"batch-v{version}"
 
 
 def run_scoring(
-    spark: SparkSession, version: int, features: str, metadata: str, output_table: str, quarantine: str, strict: bool = False
+    spark: SparkSession,
+    version: int,
+    features: str,
+    metadata: str,
+    output_table: str,
+    quarantine: str,
+    dates: tuple[date, date] | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Score a whole feature table with one version's model and return the predictions as stored.
+    """Score a feature table with one version's model, and return that version's batch predictions as stored.
 
-    A rerun replaces the predictions of the run before it.
+    ``dates`` limits the run to the rows published from the first date up to, but not on, the second.
     """
     network = Network.load(read_metadata(spark, metadata), version)
-    predictions = Table.create(spark, output_table, layouts.PREDICTIONS)
-    refused = Table.create(spark, quarantine, layouts.REFUSED_FEATURES)
-    load_id = f"backfill-v{version}"
-    rows = spark.read.schema(schemas.FEATURE_MESSAGE).parquet(features)
-    store_predictions(rows, network, predictions, refused, load_id, strict=strict)
-    return predictions.read().where(F.col("load_id") == load_id)
+    outputs = PredictionTables.create(spark, output_table, quarantine)
+    if dates:
+        rows = read_published(spark, features, schemas.FEATURE_MESSAGE, *dates)
+    else:
+        rows = spark.read.schema(schemas.FEATURE_MESSAGE).parquet(features)
+    outputs.store(rows, network, batch_load_id(version), strict=strict)
+    return outputs.predictions.read().where(F.col("load_id") == batch_load_id(version))

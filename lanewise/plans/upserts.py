@@ -49,7 +49,8 @@ _SNAPSHOT_ORDER = ["updated_at", "publish_time", "message_id", "status", "event_
 def _one_reading_per_key(readings: DataFrame, order: list[str]) -> DataFrame:
     others = [name for name in (*schemas.READING.names, "publish_time") if name not in order + _READING_KEY]
     winners = greatest_per_key(readings, _READING_KEY, order + others)
-    return winners.withColumns({"day": times.utc_date(F.col("event_time")), "event_time": F.timestamp_seconds("event_time")})
+    instant = F.col("event_time")
+    return winners.withColumns({"day": times.utc_date(instant), "event_time": F.timestamp_seconds(instant)})
 
 
 def store_keyed_readings(readings: DataFrame, path: str) -> Table:
@@ -75,8 +76,8 @@ def upsert_readings(table: Table, lines: DataFrame) -> None:
         order += [name for name in stored.columns if name not in (*order, *_READING_KEY, "action")]
         both = stored.unionByName(changes.withColumn("action", F.lit("inserted")))
         merged = greatest_per_key(both, _READING_KEY, order, was_archived=F.max(F.col("action") != "inserted"))
-        action = F.when(F.col("file_name").isNull(), "kept").when(F.col("was_archived"), "updated").otherwise("inserted")
-        return merged.withColumn("action", action)
+        action = F.when(F.col("file_name").isNull(), "kept").when(F.col("was_archived"), "updated")
+        return merged.withColumn("action", action.otherwise("inserted"))
 
     table.merge(source, combine)
 
@@ -159,8 +160,12 @@ def compact_feature_log(log: DataFrame, path: str) -> Table:
     ``n_rows`` and ``n_variants`` record how many rows, and how many different vectors, each survivor stands for.
     """
     key = ["metadata_version", "segment_id", "timestamp"]
-    variants = log.groupBy(*key, "coefficients").agg(F.max("publish_time").alias("publish_time"), F.count("*").alias("n"))
-    survivors = greatest_per_key(variants, key, ["publish_time", "coefficients"], n_rows=F.sum("n"), n_variants=F.count("*"))
+    variants = log.groupBy(*key, "coefficients").agg(
+        F.max("publish_time").alias("publish_time"), F.count("*").alias("n")
+    )
+    survivors = greatest_per_key(
+        variants, key, ["publish_time", "coefficients"], n_rows=F.sum("n"), n_variants=F.count("*")
+    )
     table = Table.create(log.sparkSession, path, COMPACT_FEATURES)
     table.replace_partitions(survivors.withColumn("day", times.utc_date(F.col("timestamp"))))
     return table

@@ -11,10 +11,10 @@ from lanewise.config import INCIDENTS, WEATHER
 from lanewise.ingest import readings
 from lanewise.operators import feeds, timeline
 from lanewise.operators.frames import union_all
-from lanewise.plans import archives, upserts
+from lanewise.plans import archives, summaries, upserts
 from lanewise.queries.dataset import Dataset
 from lanewise.sources.archives import Archives
-from lanewise.sources.workspace import materialize, new_folder
+from lanewise.sources.workspace import new_folder
 
 
 def archive_range_scan(
@@ -107,8 +107,8 @@ def publish_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated distinct stations, incidents and cities per hour and day, from stored hourly sketches."""
-    sketches = feed_quality.hourly_source_sketches(Dataset(spark, folder).feeds())
-    return feed_quality.distinct_sources(materialize(sketches, "source-sketches"))
+    sketches = summaries.store_source_sketches(Dataset(spark, folder).feeds(), new_folder(spark, "source-sketches"))
+    return feed_quality.distinct_sources(sketches)
 
 
 def heavy_sources(spark: SparkSession, folder: str) -> DataFrame:

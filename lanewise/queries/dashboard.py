@@ -1,18 +1,17 @@
 """The dashboard's panels."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lanewise.analytics import congestion
-from lanewise.functions.times import utc_date
 from lanewise.operators import dashboard
 from lanewise.operators.dashboard import SegmentChoice
+from lanewise.plans.summaries import store_hourly_speeds
 from lanewise.queries.dataset import SERVING_VERSION, Dataset
-from lanewise.sources.tables import Layout, Table
 from lanewise.sources.workspace import new_folder
 
 
-def congestion_map(spark: SparkSession, folder: str, start: int = 1730214000, version: int = SERVING_VERSION) -> DataFrame:
+def congestion_map(
+    spark: SparkSession, folder: str, start: int = 1730214000, version: int = SERVING_VERSION
+) -> DataFrame:
     """Each segment's position and speed at the start of the viewed range, by default 2024-10-29 15:00 UTC."""
     data = Dataset(spark, folder)
     return dashboard.congestion_map(data["feature_log"], data.network(version), start)
@@ -47,7 +46,4 @@ def congestion_bands(spark: SparkSession, folder: str) -> DataFrame:
 
 def downsample_series(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly table behind long time ranges: first, last, lowest and highest speed."""
-    hourly = congestion.downsample_series(Dataset(spark, folder).speeds()).withColumn("day", utc_date(F.col("hour_start")))
-    table = Table.create(spark, new_folder(spark, "hourly-speeds"), Layout(hourly.schema, ("day",)))
-    table.replace_partitions(hourly)
-    return table.read().drop("day")
+    return store_hourly_speeds(Dataset(spark, folder).speeds(), new_folder(spark, "hourly-speeds"))

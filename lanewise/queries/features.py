@@ -38,7 +38,9 @@ def daily_features(
     data = Dataset(spark, folder)
     table = Table.create(spark, new_folder(spark, "features"), layouts.FEATURES)
     for _ in range(runs):
-        feature_jobs.daily_features(spark, SERVING_VERSION, data.archives, data.path("metadata_docs"), table.path, as_of)
+        feature_jobs.daily_features(
+            spark, SERVING_VERSION, data.archives, data.path("metadata_docs"), table.path, as_of
+        )
     return table.read().select(FEATURE_COLUMNS)
 
 
@@ -61,8 +63,12 @@ def export_features_json(
 def readings_to_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading, with its event time, for each segment that its station serves."""
     data = Dataset(spark, folder)
-    placed = matching.readings_to_segments(feeds.timed(data["readings"], READINGS), data.network(), spread_by=["event_time"])
-    return _with_instant(placed).select("segment_id", "station_id", "event_time", "weight", "total_flow", "average_speed")
+    placed = matching.readings_to_segments(
+        feeds.timed(data["readings"], READINGS), data.network(), spread_by=["event_time"]
+    )
+    return _with_instant(placed).select(
+        "segment_id", "station_id", "event_time", "weight", "total_flow", "average_speed"
+    )
 
 
 def weather_to_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +138,12 @@ def predict_speed(spark: SparkSession, folder: str, version: int = SERVING_VERSI
     """The predictions that the scoring job stores for the feature log."""
     data, output = Dataset(spark, folder), new_folder(spark, "scoring")
     stored = run_scoring(
-        spark, version, data.path("feature_log"), data.path("metadata_docs"), f"{output}/predictions", f"{output}/refused"
+        spark,
+        version,
+        data.path("feature_log"),
+        data.path("metadata_docs"),
+        f"{output}/predictions",
+        f"{output}/refused",
     )
     return stored.select(PREDICTION_COLUMNS)
 

@@ -15,7 +15,9 @@ def metadata_lookup(spark: SparkSession, folder: str, version: int = SERVING_VER
 def unnest_segments(spark: SparkSession, folder: str) -> DataFrame:
     """The segments of all versions. Their points are also where weather is polled."""
     segments = network.unnest_segments(Dataset(spark, folder)["metadata_docs"])
-    return segments.select("version", "segment_id", "corridor_id", "city", "latitude", "longitude", "length", "n_stations")
+    return segments.select(
+        "version", "segment_id", "corridor_id", "city", "latitude", "longitude", "length", "n_stations"
+    )
 
 
 def station_bridge(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,9 +9,11 @@ WITH RECURSIVE bodies AS (
     SELECT feed, body_no, polled, NULL::VARCHAR AS path, value FROM bodies WHERE json_type(value) = 'OBJECT'
     UNION ALL
     SELECT feed, body_no, polled, if(kind = 'ARRAY', path || '[]', concat_ws('.', path, key)), child
-    FROM (SELECT feed, body_no, polled, path, json_type(value) AS kind, unnest(json_keys(value)) AS key,
+    FROM (SELECT feed, body_no, polled, path, json_type(value) AS kind, json_keys(value) AS all_keys,
+                 unnest(all_keys) AS key, generate_subscripts(all_keys, 1) AS place,
                  unnest(json_extract(value, '$.*') || json_extract(value, '$[*]')) AS child
           FROM nodes)
+    WHERE kind = 'ARRAY' OR NOT list_contains(all_keys[place + 1:], key)
 )
 SELECT feed, path,
        CASE WHEN json_type(value) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' WHEN json_type(value) = 'VARCHAR' THEN 'string'

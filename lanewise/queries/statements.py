@@ -29,7 +29,8 @@ def complete(statement: str, *more_folders: Path) -> str:
     views = _shared_views(_OWN_FOLDER, *more_folders)
     definitions = [f"{name} AS (\n{views[name]})" for name in dict.fromkeys(_used_views(statement, views))]
     text = "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM (\n{statement})" if definitions else statement
-    return Template(text).safe_substitute(_DEFAULTS | dict(re.findall(r"^-- set: (\w+)=(.*)$", statement, re.MULTILINE)))
+    settings = dict(re.findall(r"^-- set: (\w+)=(.*)$", statement, re.MULTILINE))
+    return Template(text).safe_substitute(_DEFAULTS | settings)
 
 
 def _used_views(statement: str, views: dict[str, str]) -> list[str]:

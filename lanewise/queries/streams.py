@@ -1,14 +1,19 @@
 """The streaming jobs, backfilled from the archives and logs. ``steps`` is the number of slices, and of restarts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lanewise import schemas
 from lanewise.config import DAY, FEEDS, HOUR, INCIDENTS, READINGS, WEATHER
+from lanewise.operators.feeds import arrivals
+from lanewise.operators.timeline import strip_envelope
 from lanewise.queries.dataset import SERVING_VERSION, Dataset
 from lanewise.queries.features import FEATURE_COLUMNS, PREDICTION_COLUMNS
 from lanewise.sources.archives import Feeds
 from lanewise.sources.tables import Table
+from lanewise.sources.warehouse import Warehouse
 from lanewise.sources.workspace import new_folder
-from lanewise.streaming import alerts, features, predictions
+from lanewise.streaming import alerts, features, ingest, predictions
 from lanewise.streaming.replay import HEARTBEATS, replay
 
 _STEPS = 2
@@ -26,6 +31,22 @@ def _replayed(data: Dataset, *feeds: str) -> Feeds:
     return {feed: archives[feed].select(*_REPLAYED[feed], "publish_time") for feed in feeds}
 
 
+def stream_archive(spark: SparkSession, folder: str, steps: int = _STEPS) -> DataFrame:
+    """Every payload of the three feeds as a stream archives it, in an envelope that is stamped on arrival."""
+    work = new_folder(spark, "stream-archive")
+    archives = Warehouse.create(spark, f"{work}/warehouse").archives
+
+    def job(streams, run):
+        payloads = {feed: strip_envelope(streams[feed], schemas.PAYLOADS[feed]) for feed in FEEDS}
+        return [
+            ingest.stream_archive(rows, Table.open(spark, archives.path(feed)), f"{feed}-archive", run)
+            for feed, rows in payloads.items()
+        ]
+
+    replay(Dataset(spark, folder).feeds(), work, job, steps)
+    return arrivals(archives.read(spark)).withColumn("event_time", F.timestamp_seconds("event_time"))
+
+
 def stream_features(spark: SparkSession, folder: str, delay: int = HOUR, steps: int = _STEPS) -> DataFrame:
     """The feature vectors, built continuously and emitted once per segment and window."""
     data, work = Dataset(spark, folder), new_folder(spark, "stream-features")
@@ -33,7 +54,9 @@ def stream_features(spark: SparkSession, folder: str, delay: int = HOUR, steps:
 
     def job(streams, run):
         feeds = {feed: streams[feed] for feed in FEEDS}
-        return features.stream_features(feeds, network, output, f"{work}/set-aside", run, delay, heartbeats=streams[HEARTBEATS])
+        return features.stream_features(
+            feeds, network, output, f"{work}/set-aside", run, delay, heartbeats=streams[HEARTBEATS]
+        )
 
     replay(_replayed(data, *FEEDS), work, job, steps, close_after=3 * delay + DAY)
     return Table.open(spark, output).read().select(FEATURE_COLUMNS)
@@ -69,7 +92,9 @@ def stream_prediction_error(spark: SparkSession, folder: str, steps: int = _STEP
     output = f"{work}/errors"
 
     def job(streams, run):
-        return predictions.stream_prediction_error(streams["predictions"], streams["features"], SERVING_VERSION, output, run)
+        return predictions.stream_prediction_error(
+            streams["predictions"], streams["features"], SERVING_VERSION, output, run
+        )
 
     replay({"predictions": data["prediction_log"], "features": data["feature_log"]}, work, job, steps)
     return Table.open(spark, output).read().drop("load_id")

@@ -5,10 +5,13 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lanewise import schemas
 from lanewise.config import FEEDS
 from lanewise.functions.times import as_utc, epoch_micros
+from lanewise.sources.files import Location
+from lanewise.sources.tables import read_partitions
 
 Feeds = dict[str, DataFrame]
 
@@ -36,12 +39,19 @@ class Archives:
     def scan(self, spark: SparkSession, start: date | datetime, end: date | datetime, buffer: int = 0) -> Feeds:
         """The rows published from ``buffer`` seconds before ``start`` up to, but not at, ``end``."""
         first = as_utc(start) - timedelta(seconds=buffer)
-        return {feed: published_between(rows, first, end) for feed, rows in self.read(spark).items()}
+        return {feed: read_published(spark, self.path(feed), schemas.MESSAGES[feed], first, end) for feed in FEEDS}
+
+
+def read_published(
+    spark: SparkSession, path: str, schema: StructType, start: date | datetime, end: date | datetime
+) -> DataFrame:
+    """A table's rows with ``start <= publish_time < end``. If it is partitioned by date, only those are touched."""
+    if Location(spark, path).holds("publish_date=*"):
+        first, last = as_utc(start).date(), (as_utc(end) - timedelta(microseconds=1)).date()
+        dates = [first + timedelta(days=later) for later in range((last - first).days + 1)]
+        return published_between(read_partitions(spark, path, schema, "publish_date", dates), start, end)
+    return published_between(spark.read.schema(schema).parquet(path), start, end)
 
 
 def published_between(rows: DataFrame, start: date | datetime, end: date | datetime) -> DataFrame:
-    """Rows with ``start <= publish_time < end``. Of a table partitioned by date, only those dates are read."""
-    if "publish_date" in rows.columns:
-        last = as_utc(end) - timedelta(microseconds=1)
-        rows = rows.where(F.col("publish_date").between(as_utc(start).date(), last.date()))
     return rows.where((F.col("publish_time") >= epoch_micros(start)) & (F.col("publish_time") < epoch_micros(end)))

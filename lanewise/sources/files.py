@@ -17,6 +17,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def holds(self, pattern: str) -> bool:
+        """Whether a name in this folder matches a glob pattern."""
+        return bool(self._system.globStatus((self / pattern)._path))
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it is missing."""
         statuses = self._system.listStatus(self._path) if self.exists() else []

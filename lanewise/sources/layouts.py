@@ -40,7 +40,7 @@ QUARANTINES = {
     INCIDENTS: by_date_and_load(record(page_id=LONG, position=INT, body=TEXT, reason=TEXT, publish_time=LONG)),
     WEATHER: by_date_and_load(record(response_id=LONG, body=TEXT, reason=TEXT, publish_time=LONG)),
 }
-LOADED_FILES = Layout(record(file_name=TEXT, n_loaded=LONG, n_rejected=LONG))
+LEDGER = Layout(record(load_id=TEXT, n_loaded=LONG, n_rejected=LONG))
 FEATURES = Layout(record(schemas.FEATURE_MESSAGE, publish_date=DATE), ("publish_date", "metadata_version"))
 PREDICTIONS = by_date_and_load(schemas.PREDICTION_MESSAGE)
-REFUSED_FEATURES = by_load(record(schemas.FEATURE_MESSAGE, reason=TEXT))
+REFUSED_FEATURES = by_date_and_load(record(schemas.FEATURE_MESSAGE, reason=TEXT))

@@ -2,11 +2,10 @@
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 from pyspark.sql.types import StructType
 
@@ -54,8 +53,12 @@ class Table:
             (folder / _LAYOUT_FILE).write_text(json.dumps(description))
         return cls(spark, str(path), stored or layout)
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.layout.schema).parquet(self.path).select(self.layout.schema.names)
+    def read(self, only: Iterable | None = None) -> DataFrame:
+        """All rows, or ``only`` those with these values of the first partition column."""
+        schema = self.layout.schema
+        if only is None:
+            return self.spark.read.schema(schema).parquet(self.path).select(schema.names)
+        return read_partitions(self.spark, self.path, schema, self.layout.partition_by[0], only).select(schema.names)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` under the table's schema: matched by name at any depth, null where missing, without extras."""
@@ -80,18 +83,15 @@ class Table:
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``changes`` fall into with ``combine(their stored rows, changes)``."""
-        partition_by = list(self.layout.partition_by)
         changes = changes.persist()
         try:
-            touched = changes.select(partition_by).distinct().collect()
-            if touched:
-                values = [F.struct(*[F.lit(row[name]).alias(name) for name in partition_by]) for row in touched]
-                self.rewrite(lambda stored: combine(stored.where(F.struct(*partition_by).isin(values)), changes))
+            if touched := [value for (value,) in changes.select(self.layout.partition_by[0]).distinct().collect()]:
+                self.rewrite(touched, lambda stored: combine(stored, changes))
         finally:
             changes.unpersist()
 
-    def rewrite(self, revise: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions that ``revise(stored rows)`` fall into. One job at a time may do so.
+    def rewrite(self, partitions: Iterable, revise: Callable[[DataFrame], DataFrame]) -> None:
+        """Write ``revise(the rows of partitions)`` in place of the partitions it falls into. One job at a time may.
 
         The new rows are staged first. A run that stops while partitions are being swapped leaves them staged, and the
         next one finishes the swap before it reads anything, so no stored row is lost.
@@ -102,7 +102,7 @@ class Table:
             if (left_over / _READY).exists() and not (left_over / _APPLIED).exists():
                 self._apply(left_over)
         staged = ScratchFolder(self.spark, f"{merges.path}/{uuid.uuid4().hex}")
-        self.conform(revise(self.read())).write.parquet(f"{staged.path}/rows")
+        self.conform(revise(self.read(partitions))).write.parquet(f"{staged.path}/rows")
         (staged / _READY).make_folder()
         self._apply(staged)
         staged.remove()
@@ -115,6 +115,17 @@ class Table:
         return self.conform(rows).write.partitionBy(*self.layout.partition_by)
 
 
+def read_partitions(spark: SparkSession, path: str, schema: StructType, column: str, values: Iterable) -> DataFrame:
+    """The partitions of a table that have one of a few plain ``values``, such as dates.
+
+    A filter would skip the other partitions too, but only after listing every file of the table's whole history.
+    """
+    root = Location(spark, path)
+    folders = [folder.path for value in values if (folder := root / f"{column}={value}").exists()]
+    reader = spark.read.schema(schema)
+    return reader.option("basePath", path).parquet(*folders) if folders else reader.parquet()
+
+
 def _stored_layout(folder: Location) -> Layout | None:
     """The layout recorded in ``folder``, or else that of the Parquet files which another tool left there."""
     if (folder / _LAYOUT_FILE).exists():

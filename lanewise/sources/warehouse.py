@@ -35,10 +35,6 @@ class Warehouse:
     def predictions(self) -> str:
         return f"{self.root}/predictions"
 
-    @property
-    def loaded_files(self) -> str:
-        return f"{self.root}/loaded_files"
-
     @property
     def set_aside(self) -> str:
         return f"{self.root}/set_aside"
@@ -47,5 +43,8 @@ class Warehouse:
     def checkpoints(self) -> str:
         return f"{self.root}/checkpoints"
 
+    def ledger(self, feed: str) -> str:
+        return f"{self.root}/ledgers/{feed}"
+
     def quarantine(self, table: str) -> str:
         return f"{self.root}/quarantine/{table}"

@@ -40,7 +40,9 @@ def stream_incident_updates(snapshots: DataFrame, output_table: str, run: Run) -
         identified(snapshots)
         .withColumn("batch_time", emission_time())
         .groupBy("id", "updated", "status", "event_type", "severity")
-        .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .agg(
+            F.min(F.struct(*ARRIVAL_ORDER)).alias("first"), (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+        )
     )
     table = Table.create(snapshots.sparkSession, output_table, INCIDENT_UPDATES)
     return run.append(versions.where("is_new").select("*", "first.*"), table, "incident-updates", output_mode="update")
@@ -101,16 +103,17 @@ def stream_silent_stations(
         with cached(buckets) as heard:
             (published,) = heard.agg(F.min("publish_time")).first()
             if published is not None:
-                table.rewrite(lambda stored: _outages(stored, heard, silence, published // MICROS - delay, load_id))
+                horizon = published // MICROS - delay
+                table.rewrite([_UNSETTLED], lambda unsettled: _outages(unsettled, heard, silence, horizon, load_id))
 
     counted = station_readings(readings).where(is_punctual(delay))
     return run.start(counted.select("station_id", "event_time", "publish_time"), store, "silent-stations")
 
 
-def _outages(stored: DataFrame, heard: DataFrame, silence: int, horizon: int, load_id: str) -> DataFrame:
+def _outages(unsettled: DataFrame, heard: DataFrame, silence: int, horizon: int, load_id: str) -> DataFrame:
     """Merge newly ``heard`` stretches into the unsettled ones. No reading from this batch on precedes ``horizon``."""
     columns = ["station_id", "heard_from", "last_seen"]
-    stretches = stored.where(F.col("settled_by") == _UNSETTLED).select(columns).union(heard.select(columns))
+    stretches = unsettled.select(columns).union(heard.select(columns))
     (now,) = stretches.agg(F.max("last_seen")).first()
 
     in_order = Window.partitionBy("station_id").orderBy("heard_from")

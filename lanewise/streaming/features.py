@@ -4,13 +4,14 @@ The only state is the batch job's first step: the latest observation per source
 window close in the same micro-batch, so the fan-out to segments needs no state and is the batch job's own code.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lanewise import schemas
 from lanewise.config import DEFAULT_SETTINGS, FEEDS, FeatureSettings
 from lanewise.functions import times
+from lanewise.functions.common import first_failure
 from lanewise.operators import features
 from lanewise.operators.feeds import assign_event_time, invalid_reason, is_punctual, valid_rows
 from lanewise.operators.frames import cached, greatest_per_key, union_all
@@ -27,7 +28,9 @@ SET_ASIDE = layouts.by_load(record(feed=TEXT, reason=TEXT, n_rows=LONG))
 REVISIONS = Layout(record(schemas.FEATURE, output=DOUBLE, day=DATE, load_id=TEXT), ("day", "load_id"))
 
 
-def _latest_in_open_windows(feeds: Feeds, delay: int, settings: FeatureSettings, heartbeats: DataFrame | None) -> DataFrame:
+def _latest_in_open_windows(
+    feeds: Feeds, delay: int, settings: FeatureSettings, heartbeats: DataFrame | None
+) -> DataFrame:
     """The stateful step. The feeds share one watermark, so a quiet feed does not hold the others back."""
     counted = union_all(
         features.observations(valid_rows(rows, feed).where(is_punctual(delay)), feed).withColumn("feed", F.lit(feed))
@@ -47,7 +50,9 @@ def _latest_in_open_windows(feeds: Feeds, delay: int, settings: FeatureSettings,
 
 def _by_feed(latest: DataFrame) -> Feeds:
     return {
-        feed: latest.where(F.col("feed") == feed).select("window_end", *features.SOURCE_KEYS[feed], *features.RECENCY[feed])
+        feed: latest.where(F.col("feed") == feed).select(
+            "window_end", *features.SOURCE_KEYS[feed], *features.RECENCY[feed]
+        )
         for feed in FEEDS
     }
 
@@ -83,11 +88,11 @@ def stream_features(
         counts = batch.groupBy("feed", "reason").agg(F.count("*").alias("n_rows"))
         set_aside.append_once(counts.withColumn("load_id", F.lit(load_id)))
 
+    def reason(feed: str) -> Column:
+        return F.coalesce(invalid_reason(feed), first_failure(delay=is_punctual(delay))).alias("reason")
+
     reasons = union_all(
-        assign_event_time(rows, feed).select(
-            F.lit(feed).alias("feed"), F.coalesce(invalid_reason(feed), F.when(~is_punctual(delay), "delay")).alias("reason")
-        )
-        for feed, rows in feeds.items()
+        assign_event_time(rows, feed).select(F.lit(feed).alias("feed"), reason(feed)) for feed, rows in feeds.items()
     )
     latest = _latest_in_open_windows(feeds, delay, settings, heartbeats)
     return [
@@ -111,14 +116,16 @@ def stream_provisional_features(
     revisions = Table.create(spark, f"{folder}/revisions", REVISIONS)
 
     def store(batch: DataFrame, load_id: str) -> None:
-        log.append_once(batch.withColumn("load_id", F.lit(load_id)))
-        logged = log.read()
-        touched = logged.where(F.col("load_id") == load_id).select("day", "window_end").distinct()
-        # One row per window: bounded by the calendar, and what lets the scan skip all other days.
-        in_touched = logged.join(F.broadcast(touched), ["day", "window_end"], "left_semi")
-        current = {feed: features.latest_per_source(rows, feed) for feed, rows in _by_feed(in_touched).items()}
-        scored = predict_speed(features.features_from_latest(current, network, settings), network, strict=True)
-        revisions.append_once(scored.withColumns({"day": times.utc_date(F.col("timestamp")), "load_id": F.lit(load_id)}))
+        with cached(batch.withColumn("load_id", F.lit(load_id))) as changed:
+            log.append_once(changed)
+            # One entry per window, however large the network is.
+            touched = dict(changed.select("window_end", "day").distinct().collect())
+        if touched:
+            logged = log.read(set(touched.values())).where(F.col("window_end").isin(*touched))
+            current = {feed: features.latest_per_source(rows, feed) for feed, rows in _by_feed(logged).items()}
+            scored = predict_speed(features.features_from_latest(current, network, settings), network, strict=True)
+            place = {"day": times.utc_date(F.col("timestamp")), "load_id": F.lit(load_id)}
+            revisions.append_once(scored.withColumns(place))
 
     return run.start(latest, store, "provisional-features", output_mode="update")
 

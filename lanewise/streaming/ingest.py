@@ -5,19 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lanewise.functions.times import publish_date
-from lanewise.ingest.loading import Destination, decode_messages, with_envelope
-from lanewise.operators.frames import cached
+from lanewise.ingest.loading import Destination, load_responses, with_envelope
 from lanewise.sources.landing import stream_responses
 from lanewise.sources.tables import Table
 from lanewise.streaming.running import Run, emission_time
 
 
-def stream_ingest(landing: str, destination: Destination, run: Run, files_per_batch: int | None = None) -> StreamingQuery:
+def stream_ingest(
+    landing: str, destination: Destination, run: Run, files_per_batch: int | None = None
+) -> StreamingQuery:
     """Decode incident pages or weather responses as they land, and archive or quarantine each exactly once."""
 
     def store(responses: DataFrame, load_id: str) -> None:
-        with cached(decode_messages(responses, destination.feed, load_id)) as decoded:
-            destination.store(decoded, strict=False)
+        load_responses(responses, destination, load_id)
 
     responses = stream_responses(destination.archive.spark, landing, destination.feed, files_per_batch)
     return run.start(responses, store, f"ingest-{destination.feed}")
@@ -28,6 +28,7 @@ def stream_archive(payloads: DataFrame, archive: Table, subscription: str, run:
 
     def store(batch: DataFrame, load_id: str) -> None:
         numbered = batch.withColumns({"load_id": F.lit(load_id), "sequence": F.monotonically_increasing_id()})
-        archive.append_once(with_envelope(numbered, subscription, "load_id", "sequence").withColumn("publish_date", publish_date()))
+        messages = with_envelope(numbered, subscription, "load_id", "sequence")
+        archive.append_once(messages.withColumn("publish_date", publish_date()))
 
     return run.start(payloads.withColumn("publish_time", emission_time()), store, subscription)

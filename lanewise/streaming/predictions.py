@@ -10,31 +10,42 @@ from lanewise.functions.common import is_plausible, speed_band
 from lanewise.operators import dashboard
 from lanewise.operators.frames import greatest_per_key
 from lanewise.operators.network import Network
-from lanewise.plans.predictions import store_predictions
+from lanewise.plans.predictions import PredictionTables
 from lanewise.schemas import DOUBLE, INSTANT, INT, LONG, record
 from lanewise.sources import layouts
 from lanewise.sources.tables import Table
 from lanewise.streaming.running import Run, emission_time
 
-PREDICTION_ERRORS = layouts.by_load(record(segment_id=LONG, timestamp=LONG, prediction=DOUBLE, actual=DOUBLE, error=DOUBLE))
+PREDICTION_ERRORS = layouts.by_load(
+    record(segment_id=LONG, timestamp=LONG, prediction=DOUBLE, actual=DOUBLE, error=DOUBLE)
+)
 LIVE_MAP = layouts.by_key_bucket(
-    record(segment_id=LONG, time=INSTANT, latitude=DOUBLE, longitude=DOUBLE, speed=DOUBLE, incident_score=DOUBLE, band=INT)
+    record(
+        segment_id=LONG, time=INSTANT, latitude=DOUBLE, longitude=DOUBLE, speed=DOUBLE, incident_score=DOUBLE, band=INT
+    )
 )
 
 
-def stream_predictions(features: DataFrame, network: Network, output_table: str, quarantine: str, run: Run) -> StreamingQuery:
+def stream_predictions(
+    features: DataFrame, network: Network, output_table: str, quarantine: str, run: Run
+) -> StreamingQuery:
     """Archive one prediction for every feature message. Those the model cannot score go to the quarantine."""
-    predictions = Table.create(features.sparkSession, output_table, layouts.PREDICTIONS)
-    refused = Table.create(features.sparkSession, quarantine, layouts.REFUSED_FEATURES)
+    outputs = PredictionTables.create(features.sparkSession, output_table, quarantine)
 
     def store(batch: DataFrame, load_id: str) -> None:
-        store_predictions(batch, network, predictions, refused, load_id, publish_time=F.col("emitted"))
+        outputs.store(batch, network, load_id, emitted=F.col("emitted"))
 
     return run.start(features.withColumn("emitted", emission_time()), store, "predictions")
 
 
 def stream_prediction_error(
-    predictions: DataFrame, features: DataFrame, version: int, output_table: str, run: Run, horizon: int = 900, delay: int = HOUR
+    predictions: DataFrame,
+    features: DataFrame,
+    version: int,
+    output_table: str,
+    run: Run,
+    horizon: int = 900,
+    delay: int = HOUR,
 ) -> StreamingQuery:
     """Append each distinct pair of a prediction and a speed that its segment had ``horizon`` seconds later.
 
@@ -68,7 +79,8 @@ def stream_live_map(features: DataFrame, network: Network, serving_table: str, r
 
     def store(batch: DataFrame, _load_id: str) -> None:
         located = dashboard.locate_features(greatest_per_key(batch, ["segment_id"], recency), network)
-        table.merge(located.withColumns({"band": speed_band(F.col("speed")), "bucket": layouts.key_bucket("segment_id")}), newest)
+        banded = located.withColumn("band", speed_band(F.col("speed")))
+        table.merge(banded.withColumn("bucket", layouts.key_bucket("segment_id")), newest)
 
     speeds = dashboard.mappable(features.where(F.col("metadata_version") == network.version)).select(
         "segment_id",

@@ -17,7 +17,9 @@ HEARTBEATS = "heartbeats"
 Job = Callable[[dict[str, DataFrame], Run], StreamingQuery | Iterable[StreamingQuery]]
 
 
-def replay(archives: dict[str, DataFrame], folder: str, job: Job, steps: int = 2, close_after: int | None = None) -> None:
+def replay(
+    archives: dict[str, DataFrame], folder: str, job: Job, steps: int = 2, close_after: int | None = None
+) -> None:
     """Feed archives to ``job`` as streams of the same names, which advance together in ``steps`` slices.
 
     The slices are stretches of publish time with about equally many rows, staged in the new ``folder``. The job is
@@ -27,7 +29,8 @@ def replay(archives: dict[str, DataFrame], folder: str, job: Job, steps: int = 2
     spark = next(iter(archives.values())).sparkSession
     published = F.col("publish_time")
     quantiles = F.percentile_approx(published, [step / steps for step in range(1, steps + 1)])
-    bounds, last = union_all(rows.select(published) for rows in archives.values()).agg(quantiles, F.max(published)).first()
+    publications = union_all(rows.select(published) for rows in archives.values())
+    bounds, last = publications.agg(quantiles, F.max(published)).first()
     if close_after is not None:
         closing = spark.range(1).select(F.lit((last or 0) + close_after * MICROS).alias("publish_time"))
         archives = {**archives, HEARTBEATS: closing.to(HEARTBEAT)}

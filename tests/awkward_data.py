@@ -73,7 +73,9 @@ def _documents(random: Random) -> list[dict]:
             stations = {str(station): length / 2 for station in random.sample(range(9), random.choice([1, 2, 2, 3]))}
             point = (37.5 + 0.04 * random.randrange(6), -122.0)
             span = (postmile, postmile + length)
-            corridors[corridor].append(building.segment(number, stations, point, span, random.choice(_CITIES[:4]), ends))
+            corridors[corridor].append(
+                building.segment(number, stations, point, span, random.choice(_CITIES[:4]), ends)
+            )
             postmile += length + random.choice([0, 0, 0.25])
 
     documents = []
@@ -82,7 +84,9 @@ def _documents(random: Random) -> list[dict]:
         for corridor, segments in corridors.items():
             kept = [copy.deepcopy(one) for one in segments if version == 3 or random.random() < 0.8]
             for one in random.sample(kept, len(kept) // 2):
-                one.update(random.choice([{"city": "Birch"}, {"station_ids": {"3": 1.0}, "representative_postmile": 99}]))
+                one.update(
+                    random.choice([{"city": "Birch"}, {"station_ids": {"3": 1.0}, "representative_postmile": 99}])
+                )
             random.shuffle(kept)
             documents.append(building.document(kept, model, version, corridor))
     return documents + random.sample(documents, 8)
@@ -187,8 +191,12 @@ def _weather(random: Random) -> list[dict]:
     for _ in range(300):
         at = _NIGHT + 1500 * random.randrange(-4, 16) + random.choice([0, 0, 299])
         conditions = random.sample(["Clear", "Clouds", "Rain", "Fog", "Hail"], random.choice([0, 1, 1, 1, 2]))
-        row = building.report(random.choice(_CITIES), at, conditions, random.choice([None, 0, 800]), random.choice(_LAGS))
-        measures = {"main": {"temp": random.uniform(-5, 30)}, "wind": {"speed": 3.5}, "rain": {"last_1h": random.random()}}
+        row = building.report(
+            random.choice(_CITIES), at, conditions, random.choice([None, 0, 800]), random.choice(_LAGS)
+        )
+        measures = {
+            "main": {"temp": random.uniform(-5, 30)}, "wind": {"speed": 3.5}, "rain": {"last_1h": random.random()}
+        }
         rows.append(row | measures | {"dt": random.choice([at] * 20 + [0, -1, 2**32])})
     return _delivered(random, rows)
 
@@ -205,7 +213,9 @@ def _features(random: Random) -> list[dict]:
         slow = (at // 1500 + segment_id // 3) % 3 == 0
         speed = random.choice([0.0, 7.5, 20.0, 30.0, 30.0, 39.5] if slow else [15.0, 40.0, 50.0, 100.0, *[60.0] * 7])
         row = building.feature(segment_id, at, speed, random.choice([3] * 20 + [2, 9]))
-        for position in (random.randrange(6), random.choice([10, 21, 22]), random.randrange(24, 31), random.randrange(31, 55)):
+        for position in (
+            random.randrange(6), random.choice([10, 21, 22]), random.randrange(24, 31), random.randrange(31, 55)
+        ):
             row["coefficients"][position] = random.choice([1.0] * 20 + [0.0, 0.5])
         row["coefficients"][random.choice([6, 6, 6, 23, 23, 9])] = float(random.randrange(3))
         row["coefficients"] = (row["coefficients"] + [0.0])[: random.choice([55] * 30 + [0, 7, 8, 54, 56])]
@@ -225,7 +235,12 @@ def _predictions(random: Random) -> list[dict]:
 def _ticks(random: Random) -> list[dict]:
     run = {"real_start": 0, "simulation_start": _NIGHT, "simulation_end": _NIGHT + 6000}
     return [
-        {"tick_id": number, "run_name": "test", "speed": random.choice([1, 5]), "fetch_minutes": random.choice([0, 5, 45])}
+        {
+            "tick_id": number,
+            "run_name": "test",
+            "speed": random.choice([1, 5]),
+            "fetch_minutes": random.choice([0, 5, 45]),
+        }
         | {name: building.instant(at) for name, at in (run | {"tick": 60 * random.randrange(-2, 25)}).items()}
         for number in range(30)
     ]
@@ -242,13 +257,17 @@ def _landed_json(random: Random) -> tuple[list[dict], list[dict]]:
             return value
         members = {}
         for key, inner in value.items():
-            spellings = [[key]] * 200 + [[key.title()], []] + [[f"+{key}"], [key, f"+{key}"], [key, f"++{key}"]] * 9 * marks
+            spellings = [[key]] * 200 + [[key.title()], []] + [
+                [f"+{key}"], [key, f"+{key}"], [key, f"++{key}"]
+            ] * 9 * marks
             members |= {spelling: mangled(inner, marks) for spelling in random.choice(spellings)}
         return members
 
     def body(value) -> str | None:
         text = json.dumps(value, indent=random.choice([None, 1]))
-        broken = [None, "", "[]", "null", "<html>", text[:-1], f"{text} x", f"{text},{text}", f"\ufeff{text}", '{"a":NaN}']
+        broken = [
+            None, "", "[]", "null", "<html>", text[:-1], f"{text} x", f"{text},{text}", f"\ufeff{text}", '{"a":NaN}'
+        ]
         return random.choice([text] * 60 + broken + ['{"name": 1, "name": "twice", "events": []}'])
 
     event = {
@@ -274,10 +293,15 @@ def _landed_json(random: Random) -> tuple[list[dict], list[dict]]:
     }
     polled = [building.instant(1730793600.000001 + 600 * number) for number in range(300)]
     pages = [
-        {"page_id": number, "polled_at": at, "body": body({"events": [mangled(event, True) for _ in range(number % 6)]})}
+        {
+            "page_id": number,
+            "polled_at": at,
+            "body": body({"events": [mangled(event, True) for _ in range(number % 6)]}),
+        }
         for number, at in enumerate(polled[:120])
     ]
     responses = [
-        {"response_id": number, "polled_at": at, "body": body(mangled(observation, False))} for number, at in enumerate(polled)
+        {"response_id": number, "polled_at": at, "body": body(mangled(observation, False))}
+        for number, at in enumerate(polled)
     ]
     return pages, responses

@@ -1,9 +1,11 @@
 """A made-up road of three segments with a quarter of an hour of feeds, and its features as calculated by hand."""
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame
 
 from lanewise.operators.features import decode_features
-from tests.building import T, incident, reading, report, segment
+from tests.building import T, incident, land_file, land_responses, reading, report, segment
 
 SEGMENTS = [
     segment(1, {"101": 0.5, "102": 1.5}, (37.5, -122.0), (10, 12)),
@@ -49,3 +51,13 @@ PREDICTIONS = [(*row[:2], output) for row, output in zip(FEATURES, OUTPUTS)]
 def named(features: DataFrame) -> DataFrame:
     """Feature rows in the form of :data:`FEATURES`."""
     return decode_features(features).drop("metadata_version")
+
+
+def land(folder: Path) -> None:
+    """Leave the feeds in a landing folder, with one bad line and one bad response."""
+    readings, incidents, weather = FEED_ROWS.values()
+    lines = [f"{row['time']},{row['station_id']},4,880,N,ML,,,,,,{row['average_speed']}" for row in readings]
+    land_file(folder / "readings", "d4_2024_01_15.txt.gz", [*lines, "header"])
+    land_responses(folder / "incidents", {1: {"events": incidents}})
+    bodies = [{key: row[key] for key in ("name", "dt", "weather", "visibility")} for row in weather]
+    land_responses(folder / "weather", dict(enumerate([*bodies, "busy"])))

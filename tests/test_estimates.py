@@ -113,7 +113,9 @@ def test_sketched_percentiles_are_within_their_rank_error(spark, folder):
         """SELECT district, freeway, direction, hour(wall) AS hour, list(average_speed ORDER BY average_speed) AS speeds
            FROM timed_readings WHERE average_speed > 0 AND average_speed < 100 GROUP BY ALL""",
     ).dropna(subset=key)
-    for row in groups.merge(detectors.speed_percentiles(spark, folder).toArrow().to_pandas(), "outer", key).itertuples():
+    for row in groups.merge(
+        detectors.speed_percentiles(spark, folder).toArrow().to_pandas(), "outer", key
+    ).itertuples():
         assert row.n == len(row.speeds) and row.p15 <= row.p50 <= row.p85
         for share, value in ((0.15, row.p15), (0.5, row.p50), (0.85, row.p85)):
             assert np.abs(np.flatnonzero(row.speeds == value) + 1 - share * row.n).min() <= 0.002 * row.n + 1
@@ -128,7 +130,9 @@ def test_sketched_source_counts_are_close(spark, folder):
            FROM (SELECT *, unnest(['hour', 'day']) AS level FROM arrivals WHERE source IS NOT NULL) GROUP BY ALL""",
     )
     sketched = archives.distinct_sources(spark, folder)
-    both = exact.merge(sketched.withColumn("period_start", sketched.period_start.cast("long")).toArrow().to_pandas(), "outer")
+    both = exact.merge(
+        sketched.withColumn("period_start", sketched.period_start.cast("long")).toArrow().to_pandas(), "outer"
+    )
     assert (both.n == both.n_rows).all()
     assert ((both.n_sources - both.n_exact).abs() <= 0.03 * both.n_exact).all()
 
@@ -164,4 +168,6 @@ def test_a_road_that_never_jammed_has_no_chance_of_jamming(spark):
 def test_curves_with_equal_means_are_told_apart_by_their_shape(spark):
     rows = [(n, T + 3600 * hour, 20.0 if hour == n % 3 else 60.0) for n in range(9) for hour in range(3)]
     members, centres = clustering.cluster_segments(frame(spark, rows, "segment_id long, timestamp long, speed double"))
-    assert len({(row.segment_id % 3, row.cluster) for row in members.collect() if row.distance < 1e-9}) == centres.count() == 3
+    assert len(
+        {(row.segment_id % 3, row.cluster) for row in members.collect() if row.distance < 1e-9}
+    ) == centres.count() == 3

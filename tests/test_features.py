@@ -18,9 +18,21 @@ from lanewise.sources import layouts
 from lanewise.sources.archives import Archives
 from lanewise.sources.tables import MissingTableError, Table
 from tests import example
-from tests.building import T, document, feature, feeds_of, frame, incident, instant, network_of, reading, report, segment
+from tests.building import (
+    T,
+    document,
+    feature,
+    feeds_of,
+    frame,
+    incident,
+    instant,
+    network_of,
+    reading,
+    report,
+    segment,
+)
 from tests.comparing import assert_same_rows
-from tests.test_functions import geodesic_miles
+from tests.geodesy import geodesic_miles
 
 DAY_RANGE = (date(2024, 1, 15), date(2024, 1, 16))
 
@@ -88,7 +100,9 @@ def test_radius_join_equals_all_pairs_also_at_the_pole_and_the_date_line(request
 
     def scattered(count: int) -> list[tuple[float, float]]:
         around = [(37.5, -122.0, 0.3), (0.0, 180.0, 0.3), (89.7, 0.0, 180.0)] * count
-        return [(lat + random.uniform(-0.3, 0.3), (lon + random.uniform(-w, w) + 180) % 360 - 180) for lat, lon, w in around]
+        return [
+            (lat + random.uniform(-0.3, 0.3), (lon + random.uniform(-w, w) + 180) % 360 - 180) for lat, lon, w in around
+        ]
 
     sites, points = scattered(20), scattered(40)
     network = network_of(spark, [segment(number, {"1": 1.0}, site) for number, site in enumerate(sites)])
@@ -124,7 +138,9 @@ def test_feature_job_exports_json_lines_without_a_table(spark, stored, tmp_path)
     path = Path(run_features(spark, *DAY_RANGE, 3, *stored, export_folder=str(tmp_path)))
     assert path.name == "2024-01-15_2024-01-16_v3.json"
     rows = [json.loads(line) for part in path.glob("part-*") for line in part.read_text().splitlines()]
-    assert {tuple(row) for row in rows} == {("segment_id", "timestamp", "coefficients", "metadata_version", "publish_time")}
+    assert {tuple(row) for row in rows} == {
+        ("segment_id", "timestamp", "coefficients", "metadata_version", "publish_time")
+    }
     assert_same_rows(example.named(frame(spark, rows, schemas.FEATURE)), example.FEATURES, 1e-6)
 
 
@@ -164,7 +180,9 @@ def test_scoring_sets_misfits_aside_and_a_rerun_adds_nothing(spark, stored, tmp_
         predictions = run_scoring(spark, 3, log, stored[1], output, refused).collect()
     assert [(row.segment_id, row.output) for row in predictions] == [(1, 20.0)] * 2
     assert len({row.message_id for row in predictions}) == 2
-    assert_same_rows(Table.open(spark, refused).read().select("segment_id", "reason"), [(2, "other_version"), (3, "length")])
+    assert_same_rows(
+        Table.open(spark, refused).read().select("segment_id", "reason"), [(2, "other_version"), (3, "length")]
+    )
 
 
 @pytest.mark.parametrize("misfit", [{"version": 2}, {"width": 54}, {"width": 56}])
@@ -178,10 +196,14 @@ def test_strict_scoring_fails_on_a_misfit(spark, network, misfit):
 def test_series_take_one_several_or_all_segments_in_order(spark, choice, expected):
     rows = [feature(number, at, float(at - T)) for at in (T + 300, T) for number in (3, 1, 2)]
     series = dashboard.actual_speed_series(frame(spark, rows, schemas.FEATURE_MESSAGE), choice).collect()
-    assert [(row.segment_id, row.actual_speed) for row in series] == [(n, speed) for n in expected for speed in (0, 300)]
+    assert [(row.segment_id, row.actual_speed) for row in series] == [
+        (n, speed) for n in expected for speed in (0, 300)
+    ]
 
 
 def test_map_holds_both_ends_of_its_range_in_order(spark, network):
     rows = [feature(number, T + 300 * step, 20.0 * step) for step in (3, 2, 1, 0) for number in (2, 99, 1)]
     shown = dashboard.congestion_map(frame(spark, rows, schemas.FEATURE_MESSAGE), network, T + 300).collect()
-    assert [(row.segment_id, row.latitude, row.size) for row in shown] == [(1, 37.5, 1), (1, 37.5, 2), (2, 37.7, 1), (2, 37.7, 2)]
+    assert [(row.segment_id, row.latitude, row.size) for row in shown] == [
+        (1, 37.5, 1), (1, 37.5, 2), (2, 37.7, 1), (2, 37.7, 2)
+    ]

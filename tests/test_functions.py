@@ -1,4 +1,3 @@
-import math
 from random import Random
 
 import pytest
@@ -7,6 +6,7 @@ from pyspark.sql import functions as F
 from lanewise.functions import geo, times, vector
 from lanewise.functions.common import percentile_rank, speed_band
 from tests.building import T, frame
+from tests.geodesy import geodesic_miles
 
 
 def evaluate(spark, function, values, kind="string") -> dict:
@@ -14,27 +14,6 @@ def evaluate(spark, function, values, kind="string") -> dict:
     return dict(rows.select("value", function(F.col("value"))).collect())
 
 
-def geodesic_miles(one, other) -> float:
-    """Vincenty's inverse formula (1975) on WGS-84, for (latitude, longitude) pairs."""
-    a, f = 6378137.0, 1 / 298.257223563
-    u1, u2 = (math.atan((1 - f) * math.tan(math.radians(point[0]))) for point in (one, other))
-    lam = gap = math.radians(other[1] - one[1])
-    for _ in range(50):
-        across = math.cos(u1) * math.sin(u2) - math.sin(u1) * math.cos(u2) * math.cos(lam)
-        sin_arc = math.hypot(math.cos(u2) * math.sin(lam), across)
-        cos_arc = math.sin(u1) * math.sin(u2) + math.cos(u1) * math.cos(u2) * math.cos(lam)
-        arc, sin_azimuth = math.atan2(sin_arc, cos_arc), math.cos(u1) * math.cos(u2) * math.sin(lam) / sin_arc
-        cos2_azimuth = 1 - sin_azimuth**2
-        mid = cos_arc - 2 * math.sin(u1) * math.sin(u2) / cos2_azimuth
-        c = f / 16 * cos2_azimuth * (4 + f * (4 - 3 * cos2_azimuth))
-        lam = gap + (1 - c) * f * sin_azimuth * (arc + c * sin_arc * (mid + c * cos_arc * (2 * mid**2 - 1)))
-    k = cos2_azimuth * (1 / (1 - f) ** 2 - 1)
-    big_a = 1 + k / 16384 * (4096 + k * (-768 + k * (320 - 175 * k)))
-    big_b = k / 1024 * (256 + k * (-128 + k * (74 - 47 * k)))
-    inner = cos_arc * (2 * mid**2 - 1) - big_b / 6 * mid * (4 * sin_arc**2 - 3) * (4 * mid**2 - 3)
-    return a * (1 - f) * big_a * (arc - big_b * sin_arc * (mid + big_b / 4 * inner)) / 1609.344
-
-
 def test_reading_time(large_network_spark):
     expected = {
         "01/15/2024 08:00:00": T,
@@ -43,14 +22,18 @@ def test_reading_time(large_network_spark):
         "11/5/2023 1:30:00": 1699173000,
         "03/10/2024 02:30:00": 1710066600,
     }
-    invalid = ["02/30/2024 08:00:00", "2/30/2024 8:00:00", "01/15/2024 24:00:00", "01/15/2024 08:00:60", "01/15/24 8:0:0"]
+    invalid = [
+        "02/30/2024 08:00:00", "2/30/2024 8:00:00", "01/15/2024 24:00:00", "01/15/2024 08:00:60", "01/15/24 8:0:0"
+    ]
     expected |= dict.fromkeys([*invalid, "01/15/2024 08:00:00\n", " 1/15/2024 08:00:00", "01/15/2024", "", None])
     assert evaluate(large_network_spark, times.reading_time, expected) == expected
 
 
 def test_incident_time(large_network_spark):
     valid = ["2024-01-15T16:00Z", "2024-01-15T16:00", "2024-01-15T16:00:00.999999999", "2024-01-15T08:00:00.9-08:00"]
-    invalid = ["2024-01-15", "2024-01-15 16:00", "2024-02-30T16:00Z", "2024-01-15T16:00z", "2024-01-15T16:00+0800", None]
+    invalid = [
+        "2024-01-15", "2024-01-15 16:00", "2024-02-30T16:00Z", "2024-01-15T16:00z", "2024-01-15T16:00+0800", None
+    ]
     expected = dict.fromkeys([*valid, "2024-01-15T21:45+05:45"], T) | dict.fromkeys(invalid)
     assert evaluate(large_network_spark, times.incident_time, expected) == expected
 

@@ -16,7 +16,7 @@ from lanewise.queries import traffic
 from lanewise.queries.dataset import Dataset
 from tests.building import T, feeds_of, frame, incident, network_of, segment
 from tests.comparing import assert_same_rows, data_folder
-from tests.test_functions import geodesic_miles
+from tests.geodesy import geodesic_miles
 
 SPEEDS = "segment_id long, timestamp long, speed double"
 
@@ -58,7 +58,10 @@ def test_incident_clusters_equal_the_chains_among_all_pairs(spark):
         (lat + random.uniform(0, 0.008), lon + random.uniform(0, 0.008), T + at + random.randrange(900))
         for lat, lon, at in spots * 6 + spots[:1] * 120
     ]
-    rows = [incident(at, "INCIDENT", "Major", lat, lon, id=str(n), message_id=str(n)) for n, (lat, lon, at) in enumerate(points)]
+    rows = [
+        incident(at, "INCIDENT", "Major", lat, lon, id=str(n), message_id=str(n))
+        for n, (lat, lon, at) in enumerate(points)
+    ]
     neighbours = adjacency(
         (m, n)
         for m, one in enumerate(points)
@@ -74,17 +77,23 @@ def test_incident_clusters_equal_the_chains_among_all_pairs(spark):
 
 def test_periods_are_stitched_across_blocks(spark):
     severities = ["Minor", "Minor", "Minor", None, None, "Major", "Minor", "Minor"]
-    rows = [incident(0, "INCIDENT", label, 0.0, 0.0, n, id="a", message_id=str(n)) for n, label in enumerate(severities)]
-    history = incident_history(feeds_of(spark, incidents=rows * 2)["incidents"], block_seconds=2)
+    rows = [
+        incident(0, "INCIDENT", label, 0.0, 0.0, n, id="a", message_id=str(n)) for n, label in enumerate(severities)
+    ]
+    history = incident_history(feeds_of(spark, incidents=rows * 2)["incidents"], n_blocks=4)
     periods = history.selectExpr("period", "severity", "valid_from div 1000000", "valid_to div 1000000", "n_messages")
-    assert_same_rows(periods, [(1, "Minor", 0, 3, 3), (2, None, 3, 5, 2), (3, "Major", 5, 6, 1), (4, "Minor", 6, None, 2)])
+    assert_same_rows(
+        periods, [(1, "Minor", 0, 3, 3), (2, None, 3, 5, 2), (3, "Major", 5, 6, 1), (4, "Minor", 6, None, 2)]
+    )
 
 
 def test_routes_equal_floyd_warshall_on_a_network_with_loops_and_ties(spark):
     random = Random(6)
     ends = [(n, (n + 1) % 50) for n in range(50)] + [(random.randrange(50), random.randrange(50)) for _ in range(8)]
     lengths = [random.choice([0.7, 1.4, 1.4, 2.1]) for _ in ends[1:]] + [31.0]
-    network = network_of(spark, [segment(n, {"1": 1}, postmiles=(0, lengths[n]), ends=ends[n]) for n in range(len(ends))])
+    network = network_of(
+        spark, [segment(n, {"1": 1}, postmiles=(0, lengths[n]), ends=ends[n]) for n in range(len(ends))]
+    )
     cost = np.array([[lengths[m] if one[1] == other[0] else np.inf for m, other in enumerate(ends)] for one in ends])
     for via in range(len(ends)):
         cost = np.minimum(cost, cost[:, [via]] + cost[[via], :])
@@ -94,7 +103,9 @@ def test_routes_equal_floyd_warshall_on_a_network_with_loops_and_ties(spark):
 
 def test_trips_do_not_depend_on_the_tiles_they_cross(spark):
     random = Random(7)
-    speeds = {(n, T + 300 * slot): random.choice([4.0, 30.0, 60.0]) for n in range(5) for slot in random.sample(range(30), 22)}
+    speeds = {
+        (n, T + 300 * slot): random.choice([4.0, 30.0, 60.0]) for n in range(5) for slot in random.sample(range(30), 22)
+    }
     expected = []
     for departure in [at for n, at in speeds if n == 0]:
         seconds, n_imputed = 0.0, 0
@@ -115,7 +126,9 @@ def harmonic_estimates(speeds, turns) -> list[tuple]:
         missing = sorted(flood(known, neighbours) - known.keys())
         matrix = [[len(neighbours[n]) * (n == m) - (m in neighbours[n]) for m in missing] for n in missing]
         totals = [sum(known.get(m, 0.0) for m in neighbours[n]) for n in missing]
-        estimates += [(n, at, float(speed)) for n, speed in zip(missing, np.linalg.solve(matrix, totals) if missing else [])]
+        estimates += [
+            (n, at, float(speed)) for n, speed in zip(missing, np.linalg.solve(matrix, totals) if missing else [])
+        ]
     return estimates
 
 

@@ -1,4 +1,3 @@
-import gzip
 import json
 import math
 from datetime import date, datetime
@@ -22,7 +21,7 @@ from lanewise.streaming.ingest import stream_ingest
 from lanewise.streaming.running import Run, finish
 from tests import example
 from tests.awkward_data import write_awkward_tables
-from tests.building import T, document, frame, instant
+from tests.building import T, document, frame, land_file, land_responses
 from tests.comparing import assert_same_rows, data_folder
 from tests.failing import stopped_after_write
 
@@ -30,27 +29,14 @@ from tests.failing import stopped_after_write
 STATION = "01/15/2024 07:55:00,101,4,880,N,ML,,20,100,0,0.05,61.5"
 
 
-def land_file(folder: Path, name: str, lines: list[str]) -> None:
-    folder.mkdir(parents=True, exist_ok=True)
-    (folder / name).write_bytes(gzip.compress("".join(f"{line}\n" for line in lines).encode()))
-
-
-def land_responses(folder: Path, bodies: dict[int, object], at: int = T) -> None:
-    folder.mkdir(parents=True, exist_ok=True)
-    records = [
-        {"page_id": number, "response_id": number, "polled_at": instant(at).isoformat(), "body": json.dumps(body)}
-        for number, body in bodies.items()
-    ]
-    (folder / f"{min(bodies)}.json").write_text("\n".join(map(json.dumps, records)))
-
-
 def destination(spark, feed: str, folder: Path) -> loading.Destination:
-    Table.create(spark, folder / "archive", layouts.ARCHIVES[feed])
-    return loading.Destination.open(spark, feed, folder / "archive", folder / "quarantine")
+    return loading.Destination.open(spark, Warehouse.create(spark, str(folder / "warehouse")), feed)
 
 
 def decoded_lines(spark, lines) -> dict:
-    return {row.line: row for row in decode_readings(frame(spark, [(line,) for line in lines], "line string")).collect()}
+    return {
+        row.line: row for row in decode_readings(frame(spark, [(line,) for line in lines], "line string")).collect()
+    }
 
 
 def test_lane_groups(spark):
@@ -72,8 +58,12 @@ def test_lane_groups(spark):
 def test_reasons_for_invalid_lines(spark):
     expected = {"": "too_few_cells", STATION[:30]: "too_few_cells", STATION.replace("07:55", "25:55"): "invalid_time"}
     expected |= {STATION.replace(",880,", f",{number},"): None for number in ("4294967295", "0" * 30 + "7", " 7 ", "")}
-    expected |= {STATION.replace(",880,", f",{number},"): "bad_number" for number in ("4294967296", "9" * 30, "-1", "1.0")}
-    expected |= {STATION + lane: "bad_number" for lane in (",1,1,NaN,1,1", ",1,1,1e999,1,1", ",1,1,1d,1,1", ",1,1,1,1,x")}
+    expected |= {
+        STATION.replace(",880,", f",{number},"): "bad_number" for number in ("4294967296", "9" * 30, "-1", "1.0")
+    }
+    expected |= {
+        STATION + lane: "bad_number" for lane in (",1,1,NaN,1,1", ",1,1,1e999,1,1", ",1,1,1d,1,1", ",1,1,1,1,x")
+    }
     assert {line: row.reason for line, row in decoded_lines(spark, expected).items()} == expected
 
 
@@ -127,12 +117,16 @@ def parsed(body: str | None):
 @pytest.fixture(scope="module", params=["ordinary", "awkward"])
 def landed(request, spark, tmp_path_factory) -> Dataset:
     awkward = request.param == "awkward"
-    return Dataset(spark, write_awkward_tables(tmp_path_factory.mktemp("awkward")) if awkward else data_folder("sf0.01"))
+    return Dataset(
+        spark, write_awkward_tables(tmp_path_factory.mktemp("awkward")) if awkward else data_folder("sf0.01")
+    )
 
 
 def test_weather_decoding_equals_a_plain_decoder(landed):
     responses = landed["weather_responses"]
-    expected = [(row.response_id, *one) for row in responses.collect() for one in accepted(parsed(row.body), WEATHER_FORMAT)]
+    expected = [
+        (row.response_id, *one) for row in responses.collect() for one in accepted(parsed(row.body), WEATHER_FORMAT)
+    ]
     decoded = decode_weather(responses).where("reason IS NULL").select("response_id", *schemas.WEATHER_REPORT.names)
     assert 0 < len(expected) < responses.count()
     assert_same_rows(decoded, expected, tolerance=0)
@@ -163,7 +157,9 @@ def test_reasons_for_rejected_weather(spark):
         '{"name": 7}': "wrong_type: $.name",
     }
     rows = [{"response_id": number, "body": body} for number, body in enumerate(expected)]
-    decoded = decode_weather(frame(spark, rows, schemas.WEATHER_RESPONSE)).select("response_id", "reason", "body").collect()
+    decoded = decode_weather(frame(spark, rows, schemas.WEATHER_RESPONSE)).select(
+        "response_id", "reason", "body"
+    ).collect()
     assert [row[1:] for row in sorted(decoded)] == [(reason, reason and body) for body, reason in expected.items()]
 
 
@@ -180,49 +176,57 @@ def test_only_the_files_of_the_requested_days_are_opened(spark, tmp_path):
     assert names(days=[date(2020, 1, 1)]) == set()
 
 
-def test_each_detector_file_is_loaded_once_under_the_archives_own_schema(spark, tmp_path):
-    paths = [str(tmp_path / name) for name in ("landing", "archive", "quarantine", "ledger")]
-    land_file(tmp_path / "landing", "a_2024_01_15.txt.gz", [STATION, STATION, "header"])
+def test_loading_never_creates_the_archive(spark, tmp_path):
     with pytest.raises(MissingTableError):
-        loading.ingest_readings(spark, *paths, days=None)
+        loading.Destination.open(spark, Warehouse(str(tmp_path)), "readings")
+
 
+def test_each_detector_file_is_loaded_once_under_the_archives_own_schema(spark, tmp_path):
     own_schema = record(average_speed=DOUBLE, station_id=LONG, note=TEXT)
-    archive = Table.create(spark, paths[1], layouts.by_date_and_load(own_schema))
+    Table.create(spark, tmp_path / "warehouse" / "readings", layouts.by_date_and_load(own_schema))
+    landing, to = tmp_path / "landing", destination(spark, "readings", tmp_path)
+    land_file(landing, "a_2024_01_15.txt.gz", [STATION, STATION, "header"])
     with pytest.raises(loading.RejectedPayloadError, match="a_2024_01_15.txt.gz: too_few_cells"):
-        loading.ingest_readings(spark, *paths, days=None, strict=True)
-    assert archive.read().isEmpty()
+        loading.ingest_readings(str(landing), to, days=None, strict=True)
+    assert to.archive.read().isEmpty()
 
     with stopped_after_write(1):
-        loading.ingest_readings(spark, *paths, days=None)
-    loading.ingest_readings(spark, *paths, days=None)
-    (tmp_path / "landing" / "a_2024_01_15.txt.gz").write_text("no longer readable, and no longer needed")
-    land_file(tmp_path / "landing", "b_2024_01_15.txt.gz", [STATION])
-    report = loading.ingest_readings(spark, *paths, as_of=datetime(2024, 1, 16, 20))
+        loading.ingest_readings(str(landing), to, days=None)
+    loading.ingest_readings(str(landing), to, days=None)
+    (landing / "a_2024_01_15.txt.gz").write_text("no longer readable, and no longer needed")
+    land_file(landing, "b_2024_01_15.txt.gz", [STATION])
+    report = loading.ingest_readings(str(landing), to, as_of=datetime(2024, 1, 16, 20))
 
     assert_same_rows(report, [("a_2024_01_15.txt.gz", 2, 1), ("b_2024_01_15.txt.gz", 1, 0)])
-    assert_same_rows(archive.read().drop("load_id"), [(61.5, 101, None, date(2024, 1, 15))] * 3)
-    assert_same_rows(Table.open(spark, paths[2]).read().drop("load_id"), [("a_2024_01_15.txt.gz", "header", "too_few_cells")])
+    assert_same_rows(to.archive.read().drop("load_id"), [(61.5, 101, None, date(2024, 1, 15))] * 3)
+    assert_same_rows(to.quarantine.read().drop("load_id"), [("a_2024_01_15.txt.gz", "header", "too_few_cells")])
 
 
 def test_a_large_detector_file_is_dealt_out_without_losing_a_line(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(loading, "GZIP_BYTES_PER_TASK", 200)
-    land_file(tmp_path / "landing", "large.txt.gz", [STATION.replace(",101,", f",{number},") for number in range(900)])
-    land_file(tmp_path / "landing", "small.txt.gz", [STATION.replace(",101,", ",900,")])
-    to = destination(spark, "readings", tmp_path)
-    loading.ingest_readings(spark, str(tmp_path / "landing"), to.archive.path, to.quarantine.path, tmp_path / "ledger", None)
+    monkeypatch.setattr(loading, "GZIP_BYTES_PER_TASK", (200, 200))
+    landing, to = tmp_path / "landing", destination(spark, "readings", tmp_path)
+    land_file(landing, "large.txt.gz", [STATION.replace(",101,", f",{number},") for number in range(900)])
+    land_file(landing, "small.txt.gz", [STATION.replace(",101,", ",900,")])
+    loading.ingest_readings(str(landing), to, days=None)
     assert sorted(row.station_id for row in to.archive.read().collect()) == list(range(901))
 
 
-def test_strict_weather_load_fails_before_writing(spark, tmp_path):
-    land_responses(tmp_path / "landing", {1: {"name": "Alder"}, 2: {"uv": 3}})
-    to = destination(spark, "weather", tmp_path)
+def test_strict_weather_load_fails_before_writing_and_a_lenient_one_can_be_repeated(spark, tmp_path):
+    landing, to = tmp_path / "landing", destination(spark, "weather", tmp_path)
+    land_responses(landing, {1: {"name": "Alder"}, 2: {"uv": 3}})
     with pytest.raises(loading.RejectedPayloadError, match="unknown_key"):
-        loading.ingest_responses(str(tmp_path / "landing"), to, strict=True)
+        loading.ingest_responses(str(landing), to, "monday", strict=True)
     assert to.archive.read().isEmpty()
+    for _ in range(2):
+        loading.ingest_responses(str(landing), to, "monday")
+    assert_same_rows(to.archive.read().select("name"), [("Alder",)])
+    assert_same_rows(to.load_counts(), [("monday", 1, 1)])
 
 
 def test_streamed_pages_reach_both_outputs_once_across_a_stop(spark, tmp_path):
-    landing, to, run = tmp_path / "landing", destination(spark, "incidents", tmp_path), Run(str(tmp_path / "checkpoint"))
+    landing, to, run = tmp_path / "landing", destination(spark, "incidents", tmp_path), Run(
+        str(tmp_path / "checkpoint")
+    )
     land_responses(landing, {1: {"events": [{"id": "a"}, {"id": 7}]}, 2: {"error": "busy"}, 3: {"events": []}})
     with stopped_after_write(1):
         finish(stream_ingest(str(landing), to, run))
@@ -231,28 +235,28 @@ def test_streamed_pages_reach_both_outputs_once_across_a_stop(spark, tmp_path):
 
     archived = to.archive.read().select("id", "message_id", "subscription_name", "publish_date")
     assert_same_rows(
-        archived, [("a", "1:0", "incidents-archive", date(2024, 1, 15)), ("a", "4:0", "incidents-archive", date(2024, 1, 16))]
+        archived,
+        [("a", "1:0", "incidents-archive", date(2024, 1, 15)), ("a", "4:0", "incidents-archive", date(2024, 1, 16))],
     )
     quarantined = to.quarantine.read().select("page_id", "position", "body", "reason")
     assert_same_rows(quarantined, [(1, 1, '{"id":7}', "wrong_type: $.id"), (2, None, '{"error": "busy"}', "no_events")])
 
 
 def test_whole_application_repeats_no_rows_after_a_stop(spark, tmp_path):
-    rows, landing, metadata = example.FEED_ROWS, tmp_path / "landing", str(tmp_path / "metadata")
-    lines = [f"{row['time']},{row['station_id']},4,880,N,ML,,,,,,{row['average_speed']}" for row in rows["readings"]]
-    land_file(landing / "readings", "d4_2024_01_15.txt.gz", [*lines, "header"])
-    land_responses(landing / "incidents", {1: {"events": rows["incidents"]}})
-    bodies = [{key: row[key] for key in ("name", "dt", "weather", "visibility")} for row in rows["weather"]]
-    land_responses(landing / "weather", dict(enumerate([*bodies, "busy"])))
+    landing, metadata = tmp_path / "landing", str(tmp_path / "metadata")
+    example.land(landing)
     frame(spark, [document(example.SEGMENTS, example.MODEL)], schemas.METADATA).write.parquet(metadata)
 
     warehouse = Warehouse(str(tmp_path / "warehouse"))
     arguments = (spark, date(2024, 1, 15), 3, str(landing), metadata, warehouse.root)
-    with stopped_after_write(8):
+    with stopped_after_write(1):
         run_day(*arguments)
-    loaded = {"readings": 5, "incidents": 2, "weather": 3, "features": 9, "predictions": 9}
-    expected = loaded | {"quarantine/readings": 1, "quarantine/incidents": 0, "quarantine/weather": 1}
-    assert run_day(*arguments) == expected
-    assert {name: Table.open(spark, f"{warehouse.root}/{name}").read().count() for name in expected} == expected
+    rebuilt = {"features": 9, "predictions": 9}
+    loaded = {"readings": 5, "incidents": 2, "weather": 3}
+    loaded |= {"quarantine/readings": 1, "quarantine/incidents": 0, "quarantine/weather": 1}
+    assert run_day(*arguments) == loaded | rebuilt
+    assert run_day(*arguments) == dict.fromkeys(loaded, 0) | rebuilt
+    for name, n_rows in (loaded | rebuilt).items():
+        assert Table.open(spark, f"{warehouse.root}/{name}").read().count() == n_rows
     predictions = Table.open(spark, warehouse.predictions).read().select("segment_id", "timestamp", "output")
     assert_same_rows(predictions, example.PREDICTIONS, 1e-6)

@@ -33,7 +33,9 @@ def checks(request, spark, large_network_spark, tmp_path_factory):
     }
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(4) as pool:
-        yield {(one["name"], one["tables"]): pool.submit(check, *settings[one["tables"]], one["name"]) for one in selected}
+        yield {
+            (one["name"], one["tables"]): pool.submit(check, *settings[one["tables"]], one["name"]) for one in selected
+        }
         pool.shutdown(cancel_futures=True)
 
 

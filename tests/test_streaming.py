@@ -59,7 +59,9 @@ def test_features_are_emitted_once_while_feeds_are_quiet_and_across_a_stop(spark
 
     for feed, rows in example.FEED_ROWS.items():
         inboxes[feed].send(*rows)
-    inboxes["readings"].send(reading(104, T - 61, 5.0, lag=61), reading(104, T + DAY, 5.0, lag=-DAY), reading(1, T, 5.0, time=""))
+    inboxes["readings"].send(
+        reading(104, T - 61, 5.0, lag=61), reading(104, T + DAY, 5.0, lag=-DAY), reading(1, T, 5.0, time="")
+    )
     assert_same_rows(catch_up(), [row for row in example.FEATURES if row[1] < T], 1e-6)
 
     inboxes["readings"].send(reading(999, T + 430, 50.0))
@@ -69,14 +71,22 @@ def test_features_are_emitted_once_while_feeds_are_quiet_and_across_a_stop(spark
     with stopped_after_write(1):
         catch_up()
     assert_same_rows(catch_up(), example.FEATURES, 1e-6)
-    assert_same_rows(Table.open(spark, aside).read().drop("load_id"), [("readings", "delay", 2), ("readings", "time", 1)])
+    assert_same_rows(
+        Table.open(spark, aside).read().drop("load_id"), [("readings", "delay", 2), ("readings", "time", 1)]
+    )
 
 
 def test_provisional_features_appear_at_once_and_are_revised(spark, network, inboxes, run, output):
     def after(*readings):
         inboxes["readings"].send(*readings)
-        finish(features.stream_provisional_features({feed: inboxes[feed].stream for feed in FEEDS}, network, output, run, 60))
-        return features.current_revisions(spark, output).selectExpr("segment_id", "timestamp", "coefficients[7]", "output")
+        finish(
+            features.stream_provisional_features(
+                {feed: inboxes[feed].stream for feed in FEEDS}, network, output, run, 60
+            )
+        )
+        return features.current_revisions(spark, output).selectExpr(
+            "segment_id", "timestamp", "coefficients[7]", "output"
+        )
 
     ends = (T + 300, T + 600, T + 900)
     assert_same_rows(after(reading(101, T, 20.0)), [(1, end, 40.0, 32.0) for end in ends])
@@ -124,8 +134,14 @@ def test_a_prediction_meets_its_speed_once_whichever_comes_first(spark, inboxes,
         ("predictions", [prediction(1, HOUR), prediction(2, HOUR), prediction(3, HOUR + 1)]),
     ]:
         inboxes[name].send(*rows)
-        finish(predictions.stream_prediction_error(inboxes["predictions"].stream, inboxes["features"].stream, 3, output, run))
-    assert_same_rows(Table.open(spark, output).read().drop("load_id"), [(1, T, 50.0, 45.0, 5.0), (2, T, 50.0, 60.0, -10.0)])
+        finish(
+            predictions.stream_prediction_error(
+                inboxes["predictions"].stream, inboxes["features"].stream, 3, output, run
+            )
+        )
+    assert_same_rows(
+        Table.open(spark, output).read().drop("load_id"), [(1, T, 50.0, 45.0, 5.0), (2, T, 50.0, 60.0, -10.0)]
+    )
 
 
 def test_live_map_never_goes_back_in_time(spark, network, inboxes, run, output):
@@ -137,17 +153,23 @@ def test_live_map_never_goes_back_in_time(spark, network, inboxes, run, output):
         catch_up()
     inboxes["features"].send(feature(1, T - 300, 70.0), feature(2, T + 300, 70.0), feature(99, T, 70.0))
     catch_up()
-    assert_same_rows(Table.open(spark, output).read().select("segment_id", "speed", "band"), [(1, 35.0, 1), (2, 70.0, 4)])
+    assert_same_rows(
+        Table.open(spark, output).read().select("segment_id", "speed", "band"), [(1, 35.0, 1), (2, 70.0, 4)]
+    )
 
 
 def test_a_version_of_an_incident_is_never_sent_twice(spark, inboxes, run, output):
     def poll(message: str, severity: str, lag: int) -> dict:
         return incident(T, "INCIDENT", severity, 0.0, 0.0, lag, id="a", message_id=message)
 
-    for rows in ([poll("9", "Minor", 0), poll("10", "Minor", 0)], [poll("11", "Major", DAY), poll("12", "Minor", 400 * DAY)]):
+    for rows in (
+        [poll("9", "Minor", 0), poll("10", "Minor", 0)], [poll("11", "Major", DAY), poll("12", "Minor", 400 * DAY)]
+    ):
         inboxes["incidents"].send(*rows)
         finish(alerts.stream_incident_updates(inboxes["incidents"].stream, output, run))
-    assert_same_rows(Table.open(spark, output).read().select("message_id", "severity"), [("10", "Minor"), ("11", "Major")])
+    assert_same_rows(
+        Table.open(spark, output).read().select("message_id", "severity"), [("10", "Minor"), ("11", "Major")]
+    )
 
 
 def test_an_alert_stays_open_across_restarts_until_faster_readings_move_time_on(spark, network, inboxes, run, output):

@@ -71,7 +71,9 @@ def test_upsert_survives_a_stop_leaves_other_days_alone_and_keeps_corrections(sp
     upserts.upsert_readings(table, corrections)
     upserts.upsert_readings(table, lines(spark, ("day", 1, T, 99.0)))
 
-    expected = [(1, 20.0, None, "updated"), (2, 50.0, None, "kept"), (3, 30.0, None, "inserted"), (1, 50.0, None, "kept")]
+    expected = [
+        (1, 20.0, None, "updated"), (2, 50.0, None, "kept"), (3, 30.0, None, "inserted"), (1, 50.0, None, "kept")
+    ]
     assert_same_rows(table.read().select("station_id", "average_speed", "total_flow", "action"), expected)
     assert other_day and data_files(tmp_path / "day=2024-01-14") == other_day
 
@@ -85,7 +87,9 @@ def test_refresh_touches_only_the_windows_of_late_readings_and_can_be_repeated(s
     for arrived in (readings.where(late), readings.where(late), readings.limit(0)):
         upserts.refresh_late_speeds(table, arrived, readings, network)
 
-    expected = [(1, T + 300, 40.0, 40.0, "kept"), (1, T + 600, 40.0, 40.0, "kept"), (1, T + 900, 30.0, 40.0, "refreshed")]
+    expected = [
+        (1, T + 300, 40.0, 40.0, "kept"), (1, T + 600, 40.0, 40.0, "kept"), (1, T + 900, 30.0, 40.0, "refreshed")
+    ]
     expected += [(1, T + end, 40.0, None, "inserted") for end in (1200, 1500)]
     expected += [(2, T + end, 30.0, 30.0, "kept") for end in (300, 600, 900)]
     stored = table.read()
@@ -98,11 +102,15 @@ def test_incident_state_ignores_the_order_and_repetition_of_merges(spark, tmp_pa
         row = incident(T, "INCIDENT", "Major", 0.0, 0.0, published, id="a", message_id=message, updated=updated)
         return feeds_of(spark, incidents=[row])["incidents"]
 
-    newest, stale, undated = snapshot("1", "2024-01-15T17:00Z", 0), snapshot("2", "2024-01-15T16:00Z", DAY), snapshot("3", "?", 9)
+    newest, stale, undated = snapshot("1", "2024-01-15T17:00Z", 0), snapshot(
+        "2", "2024-01-15T16:00Z", DAY
+    ), snapshot("3", "?", 9)
     table = Table.create(spark, tmp_path, upserts.INCIDENT_STATE)
     for snapshots in (stale, newest, undated, stale):
         upserts.merge_incident_state(table, snapshots)
-    assert_same_rows(table.read().select("message_id", "first_seen", "last_seen"), [("1", T * MICROS, (T + DAY) * MICROS)])
+    assert_same_rows(
+        table.read().select("message_id", "first_seen", "last_seen"), [("1", T * MICROS, (T + DAY) * MICROS)]
+    )
 
 
 def test_quarantine_keeps_whole_invalid_rows(spark, tmp_path):
@@ -113,7 +121,9 @@ def test_quarantine_keeps_whole_invalid_rows(spark, tmp_path):
 
 def ticks(spark, *offsets: float):
     run = (instant(T + DAY), instant(T), instant(T + 1200), 10, 10)
-    return frame(spark, [(n, "run", instant(T + DAY + offset), *run) for n, offset in enumerate(offsets)], schemas.REPLAY_TICK)
+    return frame(
+        spark, [(n, "run", instant(T + DAY + offset), *run) for n, offset in enumerate(offsets)], schemas.REPLAY_TICK
+    )
 
 
 def test_a_run_is_active_from_its_start_up_to_its_end(spark):
@@ -122,7 +132,9 @@ def test_a_run_is_active_from_its_start_up_to_its_end(spark):
     assert_same_rows(scaled, [(instant(T + offset), phase) for offset, phase in phases.items()])
 
 
-@pytest.mark.parametrize(("include_start", "emitted"), [(False, [(0, -1), (1, 1)]), (True, [(0, -600), (0, -1), (1, 0), (1, 1)])])
+@pytest.mark.parametrize(
+    ("include_start", "emitted"), [(False, [(0, -1), (1, 1)]), (True, [(0, -600), (0, -1), (1, 0), (1, 1)])]
+)
 def test_backfill_emits_bare_payloads_and_counts_them(spark, tmp_path, include_start, emitted):
     feeds = feeds_of(spark, [reading(offset, T + offset, 50.0) for offset in (-601, -600, -1, 0, 1, 600)])
     counts = backfill_slices(feeds, ticks(spark, 0, 60, 120), str(tmp_path), include_start)
