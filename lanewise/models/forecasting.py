@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from lanewise.config import CONGESTED_MPH, DAY
 from lanewise.functions import times, vector
 from lanewise.models.least_squares import fit_least_squares
-from lanewise.operators.frames import cached
 from lanewise.operators.series import labelled_vectors
 from lanewise.sources.files import Location
 from lanewise.sources.workspace import materialize
@@ -120,14 +119,14 @@ def flowing(rows: DataFrame) -> DataFrame:
 def fit_congestion_onset(training: DataFrame) -> Model:
     """Logistic regression of whether a flowing segment will be congested."""
     labelled = flowing(_with_other_days(training)).select(
-        array_to_vector(_onset_inputs()).alias("features"), _history_sums()["jams"].alias("label")
+        _onset_inputs().alias("features"), _history_sums()["jams"].alias("label")
     )
-    with cached(labelled) as examples:
-        weights: tuple[float, ...] = ()
-        if n := examples.count():
-            fitted = LogisticRegression(regParam=_PRIOR_ROWS / n, tol=1e-4).fit(examples)
-            # The last input is constant and takes the intercept, which is infinite if all labels are alike.
-            weights = (*fitted.coefficients.toArray().tolist()[:-1], min(max(fitted.intercept, -1e6), 1e6))
+    examples = materialize(labelled, "onset-examples").withColumn("features", array_to_vector(F.col("features")))
+    weights: tuple[float, ...] = ()
+    if n := examples.count():
+        fitted = LogisticRegression(regParam=_PRIOR_ROWS / n, tol=1e-4).fit(examples)
+        # The last input is constant and takes the intercept, which is infinite if all labels are alike.
+        weights = (*fitted.coefficients.toArray().tolist()[:-1], min(max(fitted.intercept, -1e6), 1e6))
     return Model(weights, _history(training))
 
 

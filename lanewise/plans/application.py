@@ -20,10 +20,10 @@ from lanewise.streaming.running import Run, finish
 
 def feed_totals(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """``feed, n_loaded, n_rejected`` over all complete loads."""
-    loads = union_all(
-        Destination.open(spark, warehouse, feed).load_counts().withColumn("feed", F.lit(feed)) for feed in FEEDS
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("n_loaded", "n_rejected")]
+    return union_all(
+        Destination.open(spark, warehouse, feed).load_counts().agg(F.lit(feed).alias("feed"), *totals) for feed in FEEDS
     )
-    return loads.groupBy("feed").agg(F.sum("n_loaded").alias("n_loaded"), F.sum("n_rejected").alias("n_rejected"))
 
 
 def ingest_landed(spark: SparkSession, landing: str, warehouse: Warehouse) -> dict[str, int]:
@@ -42,7 +42,7 @@ def ingest_landed(spark: SparkSession, landing: str, warehouse: Warehouse) -> di
 
     before = rows_per_table()
     side_by_side(spark, ingest, FEEDS)
-    return {table: total - before.get(table, 0) for table, total in rows_per_table().items()}
+    return {table: total - before[table] for table, total in rows_per_table().items()}
 
 
 def run_day(spark: SparkSession, day: date, version: int, landing: str, metadata: str, root: str) -> dict[str, int]:

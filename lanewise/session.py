@@ -17,6 +17,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next aggregation then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Sketch and percentile aggregates have a few thousand groups per task; keep them hashed instead of sorted.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # These tables compress about a hundredfold, so even a file of a few megabytes is worth several tasks.

@@ -10,9 +10,10 @@ from lanewise.config import MICROS
 from lanewise.operators.frames import union_all
 from lanewise.session import side_by_side
 from lanewise.sources.files import Location
-from lanewise.streaming.running import HEARTBEAT, Run, finish, read_stream
+from lanewise.streaming.running import HEARTBEAT, SHUFFLE_PARTITIONS, Run, finish, read_stream
 
 HEARTBEATS = "heartbeats"
+_ROWS_PER_PARTITION = 100_000
 
 Job = Callable[[dict[str, DataFrame], Run], StreamingQuery | Iterable[StreamingQuery]]
 
@@ -30,7 +31,9 @@ def replay(
     published = F.col("publish_time")
     quantiles = F.percentile_approx(published, [step / steps for step in range(1, steps + 1)])
     publications = union_all(rows.select(published) for rows in archives.values())
-    bounds, last = publications.agg(quantiles, F.max(published)).first()
+    bounds, last, n_rows = publications.agg(quantiles, F.max(published), F.count("*")).first()
+    enough = max(n_rows // (steps * _ROWS_PER_PARTITION), spark.sparkContext.defaultParallelism)
+    run = Run(f"{folder}/checkpoint", state_partitions=min(enough, int(spark.conf.get(SHUFFLE_PARTITIONS))))
     if close_after is not None:
         closing = spark.range(1).select(F.lit((last or 0) + close_after * MICROS).alias("publish_time"))
         archives = {**archives, HEARTBEATS: closing.to(HEARTBEAT)}
@@ -47,4 +50,4 @@ def replay(
         for name in archives:
             if (piece := staged / name / f"step={step}").exists():
                 piece.move_to(inbox / name / str(step))
-        finish(job(streams, Run(f"{folder}/checkpoint")))
+        finish(job(streams, run))

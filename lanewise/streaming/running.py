@@ -1,6 +1,8 @@
 """What all streaming jobs share: their sources, their clock and how their micro-batches are stored."""
 
-from collections.abc import Callable, Iterable
+import threading
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,13 +18,21 @@ from lanewise.sources.tables import Table
 # A heartbeat says that every feed has been delivered up to its ``publish_time``.
 HEARTBEAT = record(publish_time=LONG)
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Run:
-    """Where a job keeps its progress, and its trigger. By default it takes what has arrived and then stops."""
+    """Where a job keeps its progress, and its trigger. By default it takes what has arrived and then stops.
+
+    ``state_partitions`` overrides the session's shuffle partitions. Adaptive execution cannot merge the partitions of
+    a stream's state, so their number should suit the stream; it is fixed when the checkpoint is first used.
+    """
 
     checkpoint: str
     trigger: dict = field(default_factory=lambda: {"availableNow": True})
+    state_partitions: int | None = None
 
     def start(
         self, rows: DataFrame, store: Callable[[DataFrame, str], None], name: str, output_mode: str = "append"
@@ -38,7 +48,8 @@ class Run:
             store(batch, f"{stream_id}-{number:010d}")
 
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(store_batch).trigger(**self.trigger)
-        return writer.option("checkpointLocation", f"{self.checkpoint}/{name}").start()
+        with _shuffle_partitions(rows.sparkSession, self.state_partitions):
+            return writer.option("checkpointLocation", f"{self.checkpoint}/{name}").start()
 
     def append(self, rows: DataFrame, table: Table, name: str, output_mode: str = "append") -> StreamingQuery:
         """Append every micro-batch to ``table`` exactly once."""
@@ -49,6 +60,18 @@ class Run:
         return self.start(rows, store, name, output_mode)
 
 
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so a change needs to last only that long."""
+    with _STARTING:
+        configured = spark.conf.get(SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, count or configured)
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, configured)
+
+
 def read_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The Parquet files that arrive anywhere below ``folder``, under a declared schema."""
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
