@@ -8,7 +8,7 @@ from lanewise.functions import times
 from lanewise.functions.common import is_plausible
 from lanewise.operators import matching
 from lanewise.operators.feeds import incident_point, station_readings, timed
-from lanewise.operators.frames import greatest_per_key, least_per_key
+from lanewise.operators.frames import before_fan_out, greatest_per_key, least_per_key
 from lanewise.operators.network import Network
 from lanewise.sources.workspace import materialize
 
@@ -120,7 +120,7 @@ def active_incident_exposure(
         F.count("*").alias("n_active"), F.count_if(F.col("severity").isin(*SERIOUS)).alias("n_serious")
     )
     return (
-        matching.incidents_to_segments(alike, network, radius_miles)
+        matching.incidents_to_segments(before_fan_out(alike), network, radius_miles)
         .withColumn("hour", F.explode(F.sequence("first_hour", "last_hour", F.lit(HOUR))))
         .groupBy("segment_id", F.timestamp_seconds("hour").alias("hour_start"))
         .agg(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lanewise.graph import linear_systems
 from lanewise.graph.components import with_components
 from lanewise.graph.roads import successions
+from lanewise.operators.frames import before_fan_out
 from lanewise.operators.network import Network
 from lanewise.operators.series import CELL
 from lanewise.sources.workspace import materialize
@@ -25,7 +26,7 @@ def impute_network_speeds(
     parts = with_components(neighbours.select("segment_id").distinct(), "segment_id", neighbours)
 
     measured = materialize(network.join(speeds, parts, ["segment_id"]), "measured-cells")
-    moments = measured.select("component", "timestamp").distinct()
+    moments = before_fan_out(measured.select("component", "timestamp").distinct())
     missing = network.join(moments, parts, ["component"], spread_by=["timestamp"]).join(measured, CELL, "left_anti")
     known = measured.select(F.col("segment_id").alias("neighbour"), "timestamp", "speed")
     pairs = missing.join(neighbours, "segment_id").join(known, ["neighbour", "timestamp"], "left")

@@ -26,8 +26,8 @@ def daily_profiles(speeds: DataFrame) -> DataFrame:
     return segments.select("segment_id", "mean_speed", profile.alias("profile"))
 
 
-def cluster_segments(speeds: DataFrame, k: int = 4) -> tuple[DataFrame, DataFrame]:
-    """k-means over the daily profiles. Returns each segment's ``cluster`` and ``distance``, and the centres.
+def cluster_segments(speeds: DataFrame, centres_path: str, k: int = 4) -> DataFrame:
+    """k-means over the daily profiles. Writes the centres, and returns each segment's ``cluster`` and ``distance``.
 
     The search starts from ``k`` equal groups by mean speed rather than at random, so it is repeatable and can only
     improve on that plain split. It runs until the centres stand still. Only the centres ever leave the executors.
@@ -35,21 +35,21 @@ def cluster_segments(speeds: DataFrame, k: int = 4) -> tuple[DataFrame, DataFram
     profiles = materialize(daily_profiles(speeds), "profiles")
     bounds = profiles.approxQuantile("mean_speed", [share / k for share in range(1, k)], 1e-5)
     cluster = sum(((F.col("mean_speed") > bound).cast("int") for bound in bounds), F.lit(0))
-    centres, moved = _centres(profiles, cluster), float("inf")
+    centres, moved = dict(_mean_profiles(profiles, cluster).collect()), float("inf")
     while centres and moved > _SETTLED_MPH:
         seeds = _reseeded(profiles, centres, k)
         cluster = F.array_min(_distances(seeds))["cluster"]
-        centres = _centres(profiles, cluster)
+        centres = dict(_mean_profiles(profiles, cluster).collect())
         moved = max(np.linalg.norm(np.subtract(centre, seeds[number])) for number, centre in centres.items())
 
+    _mean_profiles(profiles, cluster).write.parquet(centres_path)
     own = F.get(F.filter(_distances(centres), lambda entry: entry["cluster"] == F.col("cluster")), 0)
-    members = profiles.withColumn("cluster", cluster).withColumn("distance", own["distance"]).drop("profile")
-    return members, speeds.sparkSession.range(1).select(F.inline(_as_literal(centres)))
+    return profiles.withColumn("cluster", cluster).withColumn("distance", own["distance"]).drop("profile")
 
 
-def _centres(profiles: DataFrame, cluster: Column) -> Centres:
+def _mean_profiles(profiles: DataFrame, cluster: Column) -> DataFrame:
     means = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in _HOURS)})")
-    return dict(profiles.withColumn("cluster", cluster).groupBy("cluster").agg(means).collect())
+    return profiles.withColumn("cluster", cluster).groupBy("cluster").agg(means.alias("centre"))
 
 
 def _reseeded(profiles: DataFrame, centres: Centres, k: int) -> Centres:

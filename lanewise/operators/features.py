@@ -1,6 +1,6 @@
 """Feature vectors per road segment and sliding window.
 
-The work has two steps, each one shuffle with a partial aggregation before it.
+The work has two steps, each an aggregation that is reduced before its shuffle.
 
 1. Every feed is reduced to the latest observation per source and window. A station that floods the feed, or an
    incident polled hundreds of times, shrinks to one row per window before it meets the network.
@@ -32,7 +32,7 @@ from lanewise.functions import times, vector
 from lanewise.functions.common import lookup
 from lanewise.operators import matching
 from lanewise.operators.feeds import condition, incident_point, require_valid, timed, valid_rows
-from lanewise.operators.frames import greatest_per_key, union_all
+from lanewise.operators.frames import before_fan_out, greatest_per_key, union_all
 from lanewise.operators.network import Network
 from lanewise.sources.archives import Feeds
 
@@ -103,7 +103,7 @@ def incident_score(age: Column, miles: Column, severity: Column, settings: Featu
 
 
 def _scored_incidents(latest: DataFrame, network: Network, settings: FeatureSettings) -> DataFrame:
-    near = matching.incidents_to_segments(latest, network, settings.radius_miles, _SEGMENT_SIZE)
+    near = matching.incidents_to_segments(before_fan_out(latest), network, settings.radius_miles, _SEGMENT_SIZE)
     score = incident_score(F.col("window_end") - F.col("event_time"), F.col("miles"), F.col("severity"), settings)
     return near.select(*_SEGMENT_WINDOW, *_SEGMENT_SIZE, "event_type", score.alias("score"))
 
@@ -145,7 +145,7 @@ def impute_stations(readings: DataFrame, network: Network, settings: FeatureSett
 def latest_weather(reports: DataFrame, network: Network, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
     """``segment_id, window_end, dt, condition, visibility`` for every window with a report from the segment's city."""
     latest = latest_observations(reports, WEATHER, settings)
-    return matching.weather_to_segments(latest, network, spread_by=["window_end"]).select(
+    return matching.weather_to_segments(before_fan_out(latest), network, spread_by=["window_end"]).select(
         *_SEGMENT_WINDOW,
         F.col("event_time").alias("dt"),
         "condition",
@@ -167,7 +167,7 @@ def named_features(latest: Feeds, network: Network, settings: FeatureSettings =
     def code_of(label: Column) -> Column:
         return F.array_position(conditions, label).cast("int")
 
-    coded = latest[WEATHER].withColumn("condition_code", code_of(F.col("condition")))
+    coded = before_fan_out(latest[WEATHER]).withColumn("condition_code", code_of(F.col("condition")))
     weather = matching.weather_to_segments(coded, network, _SEGMENT_SIZE, spread_by=["window_end"])
     terms = union_all(
         [
@@ -242,8 +242,8 @@ def merge_feeds(feeds: Feeds, network: Network, settings: FeatureSettings = DEFA
     matched = union_all(
         [
             matching.readings_to_segments(readings, network),
-            matching.weather_to_segments(weather, network, spread_by=["window_end"]),
-            matching.incidents_to_segments(incidents, network, settings.radius_miles),
+            matching.weather_to_segments(before_fan_out(weather), network, spread_by=["window_end"]),
+            matching.incidents_to_segments(before_fan_out(incidents), network, settings.radius_miles),
         ]
     )
     totals = ("n_readings", "n_stations", "n_weather", "n_incidents")

@@ -49,6 +49,14 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
 
 
+def before_fan_out(rows: DataFrame) -> DataFrame:
+    """Spread distinct rows over all cores ahead of a join that multiplies them.
+
+    Adaptive execution sees only how small they are now, and would hand them to a few tasks.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the several actions of a block. Lost blocks are recomputed from their lineage."""

@@ -1,5 +1,7 @@
 """Keyed tables that are kept up to date by merging. Every merge gives the same table when it is repeated."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from lanewise.operators.feeds import station_readings
 from lanewise.operators.frames import greatest_per_key, use_all_cores
 from lanewise.operators.network import Network
 from lanewise.schemas import DATE, DOUBLE, INSTANT, LONG, TEXT, record
+from lanewise.sources.archives import published_between
 from lanewise.sources.layouts import by_key_bucket, key_bucket
 from lanewise.sources.tables import Layout, Table
 from lanewise.sources.workspace import materialize
@@ -148,9 +151,12 @@ def merge_incident_state(table: Table, snapshots: DataFrame) -> None:
 def merge_incident_days(incidents: DataFrame, path: str) -> Table:
     """Bring the incident state at ``path`` up to date from an archive, one publish date after the other."""
     table = Table.create(incidents.sparkSession, path, INCIDENT_STATE)
-    day = F.col("publish_date") if "publish_date" in incidents.columns else times.publish_date()
-    for (number,) in sorted(incidents.select(F.unix_date(day)).distinct().collect()):
-        merge_incident_state(table, incidents.where(day == F.date_from_unix_date(F.lit(number))))
+    partitioned = "publish_date" in incidents.columns
+    dated = incidents if partitioned else incidents.withColumn("publish_date", times.publish_date())
+    for (day,) in sorted(dated.select("publish_date").distinct().collect()):
+        # The first filter skips partitions, and the second skips row groups where there are no partitions.
+        snapshots = published_between(dated.where(F.col("publish_date") == day), day, day + timedelta(days=1))
+        merge_incident_state(table, snapshots)
     return table
 
 

@@ -9,8 +9,10 @@ from lanewise.config import INCIDENTS, READINGS, WEATHER
 from lanewise.operators.network import Network
 from lanewise.operators.series import logged_speeds
 from lanewise.sources.archives import Archives, Feeds
+from lanewise.streaming.running import read_stream
 
 SERVING_VERSION = 3
+_STREAM_BATCH_BYTES = 2**38
 
 TABLES = {
     "detector_lines": schemas.DETECTOR_LINE,
@@ -38,6 +40,11 @@ class Dataset:
         """A table under its declared schema."""
         return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
 
+    def stream(self, table: str) -> DataFrame:
+        """A table as a stream in no particular order, read where it lies."""
+        # A stream wants a folder or a pattern. This pattern matches just the table, be it a folder or a single file.
+        return read_stream(self.spark, f"{self.folder}/{{{table}}}.parquet", TABLES[table], _STREAM_BATCH_BYTES)
+
     @property
     def archives(self) -> Archives:
         return Archives(self.path("readings"), self.path("incidents"), self.path("weather_reports"))

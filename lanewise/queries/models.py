@@ -75,6 +75,4 @@ def predict_incident_duration(
 
 def cluster_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Segments in four groups by the shape of their daily speed curve."""
-    members, centres = clustering.cluster_segments(Dataset(spark, folder).speeds())
-    centres.write.parquet(new_folder(spark, "cluster-centres"))
-    return members
+    return clustering.cluster_segments(Dataset(spark, folder).speeds(), new_folder(spark, "cluster-centres"))

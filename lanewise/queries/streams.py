@@ -1,20 +1,19 @@
-"""The streaming jobs, backfilled from the archives and logs. ``steps`` is the number of slices, and of restarts."""
+"""The streaming jobs, backfilled from the archives and logs.
+
+Jobs that need their input in publish order get it replayed in ``steps`` slices. The others read it where it lies.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lanewise import schemas
 from lanewise.config import DAY, FEEDS, HOUR, INCIDENTS, READINGS, WEATHER
-from lanewise.operators.feeds import arrivals
-from lanewise.operators.timeline import strip_envelope
 from lanewise.queries.dataset import SERVING_VERSION, Dataset
 from lanewise.queries.features import FEATURE_COLUMNS, PREDICTION_COLUMNS
 from lanewise.sources.archives import Feeds
 from lanewise.sources.tables import Table
-from lanewise.sources.warehouse import Warehouse
 from lanewise.sources.workspace import new_folder
-from lanewise.streaming import alerts, features, ingest, predictions
+from lanewise.streaming import alerts, features, predictions
 from lanewise.streaming.replay import HEARTBEATS, replay
+from lanewise.streaming.running import Run, finish
 
 _STEPS = 2
 
@@ -31,22 +30,6 @@ def _replayed(data: Dataset, *feeds: str) -> Feeds:
     return {feed: archives[feed].select(*_REPLAYED[feed], "publish_time") for feed in feeds}
 
 
-def stream_archive(spark: SparkSession, folder: str, steps: int = _STEPS) -> DataFrame:
-    """Every payload of the three feeds as a stream archives it, in an envelope that is stamped on arrival."""
-    work = new_folder(spark, "stream-archive")
-    archives = Warehouse.create(spark, f"{work}/warehouse").archives
-
-    def job(streams, run):
-        payloads = {feed: strip_envelope(streams[feed], schemas.PAYLOADS[feed]) for feed in FEEDS}
-        return [
-            ingest.stream_archive(rows, Table.open(spark, archives.path(feed)), f"{feed}-archive", run)
-            for feed, rows in payloads.items()
-        ]
-
-    replay(Dataset(spark, folder).feeds(), work, job, steps)
-    return arrivals(archives.read(spark)).withColumn("event_time", F.timestamp_seconds("event_time"))
-
-
 def stream_features(spark: SparkSession, folder: str, delay: int = HOUR, steps: int = _STEPS) -> DataFrame:
     """The feature vectors, built continuously and emitted once per segment and window."""
     data, work = Dataset(spark, folder), new_folder(spark, "stream-features")
@@ -74,15 +57,11 @@ def stream_provisional_features(spark: SparkSession, folder: str, delay: int = 9
     return features.current_revisions(spark, work)
 
 
-def stream_predictions(spark: SparkSession, folder: str, steps: int = _STEPS) -> DataFrame:
+def stream_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """One archived prediction for each arriving feature message."""
     data, work = Dataset(spark, folder), new_folder(spark, "stream-predictions")
-    network, output = data.network(), f"{work}/predictions"
-
-    def job(streams, run):
-        return predictions.stream_predictions(streams["features"], network, output, f"{work}/refused", run)
-
-    replay({"features": data["feature_log"]}, work, job, steps)
+    output, run = f"{work}/predictions", Run(f"{work}/checkpoint")
+    finish(predictions.stream_predictions(data.stream("feature_log"), data.network(), output, f"{work}/refused", run))
     return Table.open(spark, output).read().select(*PREDICTION_COLUMNS, "publish_time")
 
 
@@ -100,15 +79,11 @@ def stream_prediction_error(spark: SparkSession, folder: str, steps: int = _STEP
     return Table.open(spark, output).read().drop("load_id")
 
 
-def stream_live_map(spark: SparkSession, folder: str, steps: int = _STEPS) -> DataFrame:
+def stream_live_map(spark: SparkSession, folder: str) -> DataFrame:
     """The serving table with each segment's newest speed and band."""
     data, work = Dataset(spark, folder), new_folder(spark, "live-map")
-    network, output = data.network().materialized(), f"{work}/map"
-
-    def job(streams, run):
-        return predictions.stream_live_map(streams["features"], network, output, run)
-
-    replay({"features": data["feature_log"]}, work, job, steps)
+    output, run = f"{work}/map", Run(f"{work}/checkpoint")
+    finish(predictions.stream_live_map(data.stream("feature_log"), data.network(), output, run))
     return Table.open(spark, output).read().drop("bucket")
 
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 from pyspark.sql.types import StructType
 
@@ -62,7 +63,12 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` under the table's schema: matched by name at any depth, null where missing, without extras."""
-        return rows.to(self.layout.schema)
+        schema, given = self.layout.schema, dict(rows.dtypes)
+        if any(given[field.name] != field.dataType.simpleString() for field in schema if field.name in given):
+            return rows.to(schema)
+        # ``to`` rebuilds every list element by element, which is wasted where the types agree already.
+        missing = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in given}
+        return rows.select([missing[name].alias(name) if name in missing else name for name in schema.names])
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.path)

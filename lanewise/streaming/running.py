@@ -72,9 +72,14 @@ def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None
             spark.conf.set(SHUFFLE_PARTITIONS, configured)
 
 
-def read_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The Parquet files that arrive anywhere below ``folder``, under a declared schema."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+def read_stream(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
+    """The Parquet files that arrive anywhere below ``folder``, under a declared schema.
+
+    ``batch_bytes`` limits the size of a micro-batch. It cuts by file rather than by publish time, so it is only
+    for jobs to which the order of their input does not matter.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(folder)
 
 
 def with_event_clock(rows: DataFrame, delay: int, heartbeats: DataFrame | None = None) -> DataFrame:

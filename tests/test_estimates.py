@@ -165,9 +165,9 @@ def test_a_road_that_never_jammed_has_no_chance_of_jamming(spark):
     assert [row.probability for row in chances.collect()] == [0.0, 0.0]
 
 
-def test_curves_with_equal_means_are_told_apart_by_their_shape(spark):
+def test_curves_with_equal_means_are_told_apart_by_their_shape(spark, tmp_path):
     rows = [(n, T + 3600 * hour, 20.0 if hour == n % 3 else 60.0) for n in range(9) for hour in range(3)]
-    members, centres = clustering.cluster_segments(frame(spark, rows, "segment_id long, timestamp long, speed double"))
-    assert len(
-        {(row.segment_id % 3, row.cluster) for row in members.collect() if row.distance < 1e-9}
-    ) == centres.count() == 3
+    speeds, centres = frame(spark, rows, "segment_id long, timestamp long, speed double"), str(tmp_path / "centres")
+    members = clustering.cluster_segments(speeds, centres).collect()
+    assert max(row.distance for row in members) < 1e-9
+    assert len({(row.segment_id % 3, row.cluster) for row in members}) == spark.read.parquet(centres).count() == 3
