@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lanewise.config import CONGESTED_MPH, HOUR, SLOT
 from lanewise.functions import times
 from lanewise.graph.components import with_components
-from lanewise.graph.roads import JUNCTION, junction_ends
+from lanewise.graph.roads import junction_ends
 from lanewise.operators.frames import least_per_key
 from lanewise.operators.network import Network
 from lanewise.operators.series import CELL, TIME_OF_WEEK, nearest_rank_values, number_runs, with_time_of_week
@@ -103,18 +103,6 @@ def congestion_regions(speeds: DataFrame, network: Network) -> DataFrame:
     name = F.struct(run_start.alias("first_timestamp"), F.col("segment_id").alias("origin_segment_id"))
     cells = materialize(numbered.withColumn("node", name), "congested-cells")
 
-    ends = [
-        F.struct(F.col(end).alias(JUNCTION), F.lit(end == "origin").alias("leaves"))
-        for end in ("origin", "destination")
-    ]
-    touches = cells.select("node", "timestamp", F.inline(F.array(*ends)))
-    meetings = (
-        touches.groupBy(JUNCTION, "timestamp")
-        .agg(F.min("node").alias("other"), (F.min("leaves") != F.max("leaves")).alias("passable"))
-        .where("passable")
-    )
-    links = touches.join(meetings, [JUNCTION, "timestamp"]).select("node", "other")
-
     runs = cells.groupBy("node").agg(
         F.max("timestamp").alias("last_timestamp"),
         F.count("*").alias("n_cells"),
@@ -122,7 +110,7 @@ def congestion_regions(speeds: DataFrame, network: Network) -> DataFrame:
         F.sum(F.col("length") / (HOUR // SLOT)).alias("mile_hours"),
     )
     regions = least_per_key(
-        with_components(runs, "node", links),
+        with_components(runs, "node", _runs_that_meet(cells)),
         ["component"],
         ["node"],
         last_timestamp=F.max("last_timestamp"),
@@ -132,3 +120,18 @@ def congestion_regions(speeds: DataFrame, network: Network) -> DataFrame:
         mile_hours=F.sum("mile_hours"),
     )
     return regions.select("node.*", "last_timestamp", "n_cells", "n_segments", "min_speed", "mile_hours")
+
+
+def _runs_that_meet(cells: DataFrame) -> DataFrame:
+    """Links that connect the runs at each junction and time at which a way in and a way out are both congested."""
+    ends = F.array(
+        F.struct(F.col("origin").alias("junction"), F.lit(True).alias("leaves")),
+        F.struct(F.col("destination").alias("junction"), F.lit(False).alias("leaves")),
+    )
+    touches = cells.select("node", "timestamp", F.inline(ends))
+    meetings = (
+        touches.groupBy("junction", "timestamp")
+        .agg(F.min("node").alias("other"), (F.min("leaves") != F.max("leaves")).alias("in_and_out"))
+        .where("in_and_out")
+    )
+    return touches.join(meetings, ["junction", "timestamp"]).select("node", "other")

@@ -15,6 +15,7 @@ from lanewise.functions.common import percentile_rank
 from lanewise.ingest.responses import BYTE_ORDER_MARK
 from lanewise.operators.feeds import arrivals, timed
 from lanewise.operators.frames import union_all, use_all_cores
+from lanewise.schemas import LONG, TEXT, record
 from lanewise.sources.archives import Feeds
 from lanewise.sources.workspace import materialize
 
@@ -23,42 +24,41 @@ PERIODS = {"hour": HOUR, "day": DAY}
 # 2**14 registers estimate a count with a standard error of 0.8%.
 _SKETCH_BITS = 14
 _JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
-_PATH_COUNTS = "feed string, path string, json_type string, n_values long, n_bodies long, first_seen long"
+_PATH_COUNTS = record(feed=TEXT, path=TEXT, json_type=TEXT, n_values=LONG, n_bodies=LONG, first_seen=LONG)
 
 
 def _refuse_constant(name: str) -> NoReturn:
     raise ValueError(f"{name} is not JSON")
 
 
-def _typed_paths(body: str) -> Counter:
-    """How often each ``(path, type)`` occurs below the root of a JSON object. Empty for any other text."""
+def _typed_paths(body: str) -> Iterator[tuple[str, str]]:
+    """The path and type of every value below the root of a JSON object. Nothing for any other text."""
     try:
         root = json.loads(body.removeprefix(BYTE_ORDER_MARK), parse_int=float, parse_constant=_refuse_constant)
     except (ValueError, RecursionError):
-        root = None
-    values = list(root.items()) if isinstance(root, dict) else []
-    for path, value in values:
+        return
+    pending = list(root.items()) if isinstance(root, dict) else []
+    while pending:
+        path, value = pending.pop()
+        yield path, _JSON_TYPES[type(value)]
         if isinstance(value, dict):
-            values += [(f"{path}.{key}", member) for key, member in value.items()]
+            pending += [(f"{path}.{key}", member) for key, member in value.items()]
         elif isinstance(value, list):
-            values += [(f"{path}[]", element) for element in value]
-    return Counter((path, _JSON_TYPES[type(value)]) for path, value in values)
+            pending += [(f"{path}[]", element) for element in value]
 
 
 def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        totals: dict[tuple, tuple[int, int, int]] = {}
-        for feed, polled, body in zip(*batch.to_pydict().values(), strict=True):
-            for (path, kind), count in _typed_paths(body).items():
-                n_values, n_bodies, first_seen = totals.get((feed, path, kind), (0, 0, polled))
-                totals[feed, path, kind] = (n_values + count, n_bodies + 1, min(first_seen, polled))
-        # An escaped key may be half a surrogate pair, which UTF-8 cannot carry.
-        rows = [
-            (feed, path.encode(errors="replace").decode(), kind, *sums) for (feed, path, kind), sums in totals.items()
-        ]
-        if rows:
-            names = [column.split()[0] for column in _PATH_COUNTS.split(", ")]
-            yield pa.record_batch([pa.array(column) for column in zip(*rows, strict=True)], names=names)
+        totals: dict[tuple[str, str, str], tuple[int, int, int]] = {}
+        for row in batch.to_pylist():
+            for (path, kind), count in Counter(_typed_paths(row["body"])).items():
+                # An escaped key may be half a surrogate pair, which UTF-8 cannot carry.
+                key = (row["feed"], path.encode(errors="replace").decode(), kind)
+                n_values, n_bodies, first_seen = totals.get(key, (0, 0, row["polled"]))
+                totals[key] = (n_values + count, n_bodies + 1, min(first_seen, row["polled"]))
+        if totals:
+            rows = [dict(zip(_PATH_COUNTS.names, key + sums, strict=True)) for key, sums in totals.items()]
+            yield pa.RecordBatch.from_pylist(rows)
 
 
 def feed_schema_drift(responses: Feeds) -> DataFrame:

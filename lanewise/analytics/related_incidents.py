@@ -1,6 +1,7 @@
 """Incidents that belong together, by their own links or by being close in space and time."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,10 @@ from lanewise.operators import matching
 from lanewise.operators.frames import join_summary, least_per_key
 from lanewise.sources.workspace import materialize
 
+# Two cells with more pairs of points than this are not searched in full before their witnesses have been tried.
+CROWDED_PAIRS = 10_000
+_WITNESSES = 32
+
 
 def incident_groups(snapshots: DataFrame) -> DataFrame:
     """Each known ``url`` with the smallest url and the size of the group that ``grouped_events`` chains it to.
@@ -33,7 +38,7 @@ def incident_clusters(snapshots: DataFrame, miles: float = 1.0, seconds: int = 1
     incidents in one are linked anyway, and the clusters are the components of the cells.
     """
     reach = geo.chord_metres(miles)
-    indexes = [*geo.grid_cell(F.col("position"), reach / math.sqrt(3)), floor_divide(F.col("event_time"), seconds)]
+    indexes = [*geo.grid_cell(F.col("position"), _cell_side(reach)), floor_divide(F.col("event_time"), seconds)]
     cell = F.struct(*[index.alias(name) for index, name in zip(indexes, (*geo.AXES, "period"), strict=True)])
     located = first_reports(snapshots).withColumn("position", geo.position(F.col("latitude"), F.col("longitude")))
     incidents = materialize(located.select("id", "event_time", "position", cell.alias("cell")), "incident-cells")
@@ -47,49 +52,74 @@ def incident_clusters(snapshots: DataFrame, miles: float = 1.0, seconds: int = 1
 
 
 def _linked_cells(points: DataFrame, reach: float, seconds: int) -> DataFrame:
-    """The pairs of cells that hold two points within ``reach`` metres and ``seconds`` of each other.
+    """Enough pairs of linked cells to connect all points that are within ``reach`` metres and ``seconds``.
 
-    A cell has a fixed number of neighbours, and bounding boxes settle most pairs. For the others, each point that
-    could reach the other box searches that cell, and stops at its first partner.
+    A cell has a fixed number of neighbours, and bounding boxes settle most pairs. Crowded cells are first tried with a
+    few witnesses each, which connects a pile-up. Only the cells that are still apart then are searched in full.
     """
-    corners = [
-        F.struct(*[extreme(f"position.{axis}").alias(axis) for axis in geo.AXES], extreme("event_time").alias("time"))
-        for extreme in (F.min, F.max)
-    ]
-    boxes = points.groupBy("cell").agg(corners[0].alias("low"), corners[1].alias("high"))
-    others = boxes.toDF("other", "other_low", "other_high")
-    corner_reach = reach + reach / math.sqrt(3)
-    periods = F.explode(F.array(F.col("other.period"), F.col("other.period") - 1))
-    neighbours = matching.in_own_cell(boxes.withColumn("period", F.col("cell.period")), "low", corner_reach).join(
-        matching.in_reached_cells(others.withColumn("period", periods), "other_low", corner_reach),
-        [*matching.CELL, "period"],
+    candidates = materialize(_neighbouring_boxes(points, reach, seconds), "cell-pairs")
+    links, doubtful = candidates.where("certain").select("cell", "other"), candidates.where("NOT certain")
+    points = points.join(doubtful.select(F.explode(F.array("cell", "other")).alias("cell")), "cell", "left_semi")
+    if not doubtful.where(F.col("n_pairs") > CROWDED_PAIRS).isEmpty():
+        lots = points.withColumn("lot", F.pmod(F.hash("position"), F.lit(_WITNESSES)))
+        drawn = lots.withColumn("draw", F.xxhash64("position", "event_time"))
+        witnesses = least_per_key(drawn, ["cell", "lot"], ["draw", "position", "event_time"])
+        links = materialize(links.union(_search(doubtful, witnesses, reach, seconds)), "cell-links")
+        groups = with_components(points.select("cell").distinct(), "cell", links)
+        doubtful = doubtful.join(groups, "cell").join(groups.toDF("other", "other_component"), "other")
+        doubtful = doubtful.where(F.col("component") != F.col("other_component"))
+    return links.union(_search(doubtful, points.distinct(), reach, seconds))
+
+
+def _neighbouring_boxes(points: DataFrame, reach: float, seconds: int) -> DataFrame:
+    """Each pair of cells whose bounding boxes allow a link, once, and whether they make it ``certain``."""
+
+    def corner(extreme: Callable[[str], Column]) -> Column:
+        axes = [extreme(f"position.{axis}").alias(axis) for axis in geo.AXES]
+        return F.struct(*axes, extreme("event_time").alias("time"))
+
+    boxes = points.groupBy("cell").agg(corner(F.min).alias("low"), corner(F.max).alias("high"), F.count("*").alias("n"))
+    own_period, other_period = F.col("cell.period"), F.col("other.period")
+    others = boxes.toDF("other", "other_low", "other_high", "other_n")
+    others = others.withColumn("period", F.explode(F.array(other_period, other_period - 1)))
+    corner_reach = reach + _cell_side(reach)
+    neighbours = matching.in_own_cell(boxes.withColumn("period", own_period), "low", corner_reach).join(
+        matching.in_reached_cells(others, "other_low", corner_reach), [*matching.CELL, "period"]
     )
 
     low, high, other_low, other_high = map(F.col, ("low", "high", "other_low", "other_high"))
-
-    def may_reach_other(near: Column, far: Column, latest: Column) -> Column:
-        gaps = [F.greatest(other_low[axis] - far[axis], near[axis] - other_high[axis], F.lit(0.0)) for axis in geo.AXES]
-        return (geo.norm(gaps) <= reach) & (other_low["time"] - latest <= seconds)
-
-    once = (F.col("cell.period") < F.col("other.period")) | (F.col("cell") < F.col("other"))
+    once = (own_period < other_period) | (F.col("cell") < F.col("other"))
     spans = [F.greatest(other_high[axis] - low[axis], high[axis] - other_low[axis]) for axis in geo.AXES]
-    candidates = neighbours.where(once & may_reach_other(low, high, high["time"]))
-    candidates = materialize(
-        candidates.select("cell", "other", other_low, other_high, (geo.norm(spans) <= reach).alias("certain")),
-        "cell-pairs",
+    return neighbours.where(once & _may_reach_other(low, high, high["time"], reach, seconds)).select(
+        "cell",
+        "other",
+        other_low,
+        other_high,
+        (F.col("n").cast("double") * F.col("other_n")).alias("n_pairs"),
+        (geo.norm(spans) <= reach).alias("certain"),
     )
 
-    distinct = points.distinct()
-    position = F.col("position")
-    searching = candidates.where(~F.col("certain")).join(distinct, "cell")
-    searching = searching.where(may_reach_other(position, position, F.col("event_time")))
-    partners = distinct.select(
-        F.col("cell").alias("partner_cell"), position.alias("partner"), F.col("event_time").alias("partner_time")
-    )
+
+def _may_reach_other(low: Column, high: Column, latest: Column, reach: float, seconds: int) -> Column:
+    """Whether a box comes near enough to the other cell's, which is never of an earlier period."""
+    other_low, other_high = F.col("other_low"), F.col("other_high")
+    gaps = [F.greatest(other_low[axis] - high[axis], low[axis] - other_high[axis], F.lit(0.0)) for axis in geo.AXES]
+    return (geo.norm(gaps) <= reach) & (other_low["time"] - latest <= seconds)
+
+
+def _search(pairs: DataFrame, points: DataFrame, reach: float, seconds: int) -> DataFrame:
+    """The pairs of cells that two of ``points`` link. A point stops searching at its first partner."""
+    position, instant = F.col("position"), F.col("event_time")
+    searching = pairs.join(points, "cell").where(_may_reach_other(position, position, instant, reach, seconds))
+    partners = points.select("cell", position, instant).toDF("partner_cell", "partner", "partner_time")
     is_partner = (
         (F.col("other") == F.col("partner_cell"))
         & (geo.norm([position[axis] - F.col("partner")[axis] for axis in geo.AXES]) <= reach)
-        & (F.abs(F.col("event_time") - F.col("partner_time")) <= seconds)
+        & (F.abs(instant - F.col("partner_time")) <= seconds)
     )
-    found = searching.join(partners, is_partner, "left_semi")
-    return candidates.where("certain").select("cell", "other").union(found.select("cell", "other"))
+    return searching.join(partners, is_partner, "left_semi").select("cell", "other")
+
+
+def _cell_side(reach: float) -> float:
+    """The side of a cube whose diagonal is ``reach``."""
+    return reach / math.sqrt(3)

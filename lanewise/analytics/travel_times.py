@@ -10,9 +10,14 @@ from lanewise.functions.times import floor_divide
 from lanewise.operators.frames import union_all
 from lanewise.operators.network import Network
 from lanewise.operators.series import TIME_OF_WEEK, nearest_rank_values, with_time_of_week
+from lanewise.schemas import DOUBLE, LONG, record
 from lanewise.sources.workspace import materialize
 
-_TRIP = "corridor_id long, departure long, n_segments long, place long, seconds double, n_imputed long, block long"
+# A trip has crossed the segments before ``place``, and enters the next one during the time block ``block``.
+_TRIP = record(
+    corridor_id=LONG, departure=LONG, n_segments=LONG, place=LONG, seconds=DOUBLE, n_imputed=LONG, block=LONG
+)
+_TILE = ["corridor_id", "leg", "block"]
 # A trip that has taken this many seconds is past every logged speed; counting on would overflow its slot number.
 _AFTER_ALL_SPEEDS = 1e12
 
@@ -78,6 +83,8 @@ def experienced_travel_time(
     A tile also sees ``overlap`` seconds of the next block. The trips that still run off a tile go on in another pass,
     so the result does not depend on the tile size, and no task holds more than one tile's speeds.
     """
+    if block_seconds % SLOT:
+        raise ValueError("a block must be a whole number of slots")
     segments = _corridor_segments(network).withColumn("leg", floor_divide(F.col("place"), leg_segments))
     cells = network.join(speeds, segments, ["segment_id"]).drop("segment_id", "length", "free_minutes")
     cells = materialize(cells.withColumn("block", floor_divide(F.col("timestamp"), block_seconds)), "corridor-cells")
@@ -86,47 +93,49 @@ def experienced_travel_time(
 
     trips = cells.where(F.col("place") == 0).withColumnRenamed("timestamp", "departure")
     trips = trips.withColumns({"seconds": F.lit(0.0), "n_imputed": F.lit(0).cast("long")})
-    tile, finished = ["corridor_id", "leg", "block"], []
+    finished: list[DataFrame] = []
     while not finished or not trips.isEmpty():
-        trips = trips.withColumn("leg", floor_divide(F.col("place"), leg_segments))
-        entered = trips.select(tile).distinct()
+        trips = trips.select(*_TRIP.names, floor_divide(F.col("place"), leg_segments).alias("leg"))
+        entered = trips.select(_TILE).distinct()
         roads = network.join(entered, segments.select("corridor_id", "leg", "place", "length"), ["corridor_id", "leg"])
-        tile_speeds = on_grid.join(entered, tile, "left_semi").select(*tile, "place", "timestamp", "speed")
-        contents = union_all([trips.drop("speed"), roads, tile_speeds]).groupBy(tile)
-        crossed = contents.applyInArrow(lambda rows: _cross_tile(rows, block_seconds, overlap), _TRIP)
-        moved = materialize(crossed, "trips")
+        tile_speeds = on_grid.join(entered, _TILE, "left_semi").select(*_TILE, "place", "timestamp", "speed")
+        tiles = union_all([trips, roads, tile_speeds]).groupBy(_TILE)
+        moved = materialize(tiles.applyInArrow(lambda tile: _cross_tile(tile, block_seconds, overlap), _TRIP), "trips")
         finished.append(moved.where(F.col("place") == F.col("n_segments")))
         trips = moved.where(F.col("place") < F.col("n_segments"))
     return union_all(finished).select("corridor_id", "departure", "seconds", "n_imputed")
 
 
-def _cross_tile(rows: pa.Table, block_seconds: int, overlap: int) -> pa.Table:
+def _cross_tile(tile: pa.Table, block_seconds: int, overlap: int) -> pa.Table:
     """Move all trips of one tile forward, segment by segment, until they leave its leg or its time."""
-
-    def part(marker: str, *names: str) -> list[np.ndarray]:
-        chosen = rows.filter(rows[marker].is_valid())
-        return [chosen[name].to_numpy().copy() for name in names]
-
-    names = [column.split()[0] for column in _TRIP.split(", ")]
-    corridor, departure, n_segments, place, seconds, n_imputed, block = part("departure", *names)
-    road_place, length = part("length", "place", "length")
-    cell_place, timestamp, speed = part("speed", "place", "timestamp", "speed")
-
-    def entry_slot(chosen: np.ndarray | slice) -> np.ndarray:
-        milliseconds = np.floor(np.minimum(seconds[chosen], _AFTER_ALL_SPEEDS) * 1000 + 0.5)
-        return (departure[chosen] * 1000 + milliseconds) // (SLOT * 1000)
-
-    first_place, first_slot = road_place.min(), block[0] * block_seconds // SLOT
-    end_slot = -(-((block[0] + 1) * block_seconds + overlap) // SLOT)
-    grid = np.full((len(road_place), end_slot - first_slot), np.nan)
-    grid[cell_place - first_place, timestamp // SLOT - first_slot] = speed
-    for here, miles in sorted(zip(road_place, length, strict=True)):
-        waiting = np.flatnonzero(place == here)
-        slot = entry_slot(waiting)
-        inside = (slot * SLOT >= block[0] * block_seconds) & (slot < end_slot)
-        moving, met = waiting[inside], grid[here - first_place, slot[inside].astype(np.int64) - first_slot]
-        seconds[moving] += HOUR * miles / np.where(np.isnan(met), FREE_FLOW_MPH, met)
-        n_imputed[moving] += np.isnan(met)
-        place[moving] += 1
-    block = (entry_slot(slice(None)) * SLOT // block_seconds).astype(np.int64)
-    return pa.table([corridor, departure, n_segments, place, seconds, n_imputed, block], names=names)
+    trips = _rows_with(tile, "departure", _TRIP.names)
+    roads = _rows_with(tile, "length", ["place", "length"])
+    cells = _rows_with(tile, "speed", ["place", "timestamp", "speed"])
+
+    start = trips["block"][0] * block_seconds
+    first_slot, last_slot = start // SLOT, (start + block_seconds + overlap - 1) // SLOT
+    first_place = roads["place"].min()
+    grid = np.full((len(roads["place"]), last_slot - first_slot + 1), np.nan)
+    grid[cells["place"] - first_place, cells["timestamp"] // SLOT - first_slot] = cells["speed"]
+
+    for place, miles in sorted(zip(roads["place"], roads["length"], strict=True)):
+        slot = _entry_slot(trips)
+        moving = (trips["place"] == place) & (slot <= last_slot)
+        speed = grid[place - first_place, slot[moving] - first_slot]
+        trips["seconds"][moving] += HOUR * miles / np.where(np.isnan(speed), FREE_FLOW_MPH, speed)
+        trips["n_imputed"][moving] += np.isnan(speed)
+        trips["place"][moving] += 1
+    trips["block"] = _entry_slot(trips) * SLOT // block_seconds
+    return pa.table(trips)
+
+
+def _rows_with(tile: pa.Table, marker: str, names: list[str]) -> dict[str, np.ndarray]:
+    """Some columns of the rows of one kind, which are those that have a ``marker`` value."""
+    chosen = tile.filter(tile[marker].is_valid())
+    return {name: chosen[name].to_numpy().copy() for name in names}
+
+
+def _entry_slot(trips: dict[str, np.ndarray]) -> np.ndarray:
+    """The number of the slot in which each trip enters its next segment, going by the nearest millisecond."""
+    milliseconds = np.floor(np.minimum(trips["seconds"], _AFTER_ALL_SPEEDS) * 1000 + 0.5).astype(np.int64)
+    return (trips["departure"] + milliseconds // 1000) // SLOT

@@ -18,7 +18,7 @@ from lanewise.sources.warehouse import Warehouse
 from lanewise.streaming.features import stream_features
 from lanewise.streaming.ingest import stream_ingest
 from lanewise.streaming.predictions import stream_predictions
-from lanewise.streaming.running import Run, finish, read_stream
+from lanewise.streaming.running import HEARTBEAT, Run, finish, read_stream
 
 Options = argparse.Namespace
 
@@ -105,10 +105,12 @@ def _stream_ingest(spark: SparkSession, given: Options) -> None:
 
 
 def _stream_features(spark: SparkSession, given: Options) -> None:
-    """Build features from the Parquet messages that arrive in one subfolder per feed."""
+    """Build features from the Parquet messages that arrive in one subfolder per feed, and one of heartbeats."""
     network = Network.load(read_metadata(spark, given.metadata), given.version).materialized()
     feeds = {feed: read_stream(spark, f"{given.landing}/{feed}", schemas.MESSAGES[feed]) for feed in FEEDS}
-    finish(stream_features(feeds, network, given.output, given.warehouse.set_aside, _run_of(given), given.delay))
+    heartbeats = read_stream(spark, f"{given.landing}/heartbeats", HEARTBEAT)
+    outputs = given.output, given.warehouse.set_aside
+    finish(stream_features(feeds, network, *outputs, _run_of(given), given.delay, heartbeats=heartbeats))
 
 
 def _stream_predictions(spark: SparkSession, given: Options) -> None:

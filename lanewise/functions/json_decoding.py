@@ -1,7 +1,8 @@
-"""Schema-checked decoding of JSON feeds, as native expressions over Spark's VARIANT type.
+"""Schema-checked decoding of JSON feeds, as native expressions that are generated from the declared schema.
 
-``from_json`` cannot tell an absent value from one of the wrong type, reads no quoted numbers and knows one key per
-field. The expressions here are generated from the declared schema and do all three. They take column names.
+``from_json`` cannot tell an absent value from one of the wrong type, so documents are checked as VARIANTs. Their values
+still come from ``from_json``, because Spark reads the text of a VARIANT in the JVM's default charset and so garbles it
+on executors without a UTF-8 locale. All functions take column names.
 """
 
 import re
@@ -20,6 +21,12 @@ _NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 # Per field type, the compact JSON of the values that suit it without a closer look.
 _PLAIN_VALUES = {TEXT: r'"(?:[^"\\]++|\\.)*+"', LONG: r"-?\d{1,18}+", DOUBLE: r"-?\d++(?:\.\d++)?+"}
+# Per field type, its conversion from text. An integer may have been written as 2.0 or 1e3.
+_FROM_TEXT = {
+    TEXT: "{0}",
+    LONG: "coalesce(try_cast({0} AS bigint), try_cast(try_cast({0} AS double) AS bigint))",
+    DOUBLE: "try_cast({0} AS double)",
+}
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -50,13 +57,16 @@ class JsonFormat:
     feed_keys: Mapping[str, str] = field(default_factory=dict)
     lenient_keys: bool = False
 
-    def decode(self, document: str) -> Column:
-        """The VARIANT ``document`` as a typed struct. Absent lists are empty, other absent values null."""
-        as_given = f"try_cast({document} AS {self._feed_type(self.schema)})"
+    def decode(self, text: str) -> Column:
+        """JSON ``text`` that has no :meth:`problem`, typed. Absent lists are empty, other absent values null."""
+        if self.lenient_keys:
+            # Even a null +key replaces its plain twin. It would look absent once parsed, so it gets a flag beside it.
+            text = rf"""regexp_replace({text}, r'"(\+\w+)"\s*:\s*null', '$0,"$1 is null":true')"""
+        as_given = f"from_json({text}, '{self._feed_type(self.schema)}')"
         return F.expr(self._normalize_keys(as_given, self.schema, 0)).cast(self.schema)
 
     def problem(self, document: str) -> Column:
-        """One way in which ``document`` departs from the schema, such as ``wrong_type: $.wind.deg``, or null.
+        """One way in which a VARIANT departs from the schema, such as ``wrong_type: $.wind.deg``, or null.
 
         Most documents pass on one pattern match. Only the others are checked value by value, which is much slower.
         """
@@ -71,34 +81,34 @@ class JsonFormat:
         return [name, camel_case] if self.lenient_keys and camel_case != name else [name]
 
     def _feed_type(self, kind: DataType) -> str:
-        """``kind`` with one field per key. A ``+key`` stays a VARIANT, since even its null replaces the plain key."""
+        """``kind`` with one field per key, and with text for every scalar so that quoted numbers are read too."""
         if isinstance(kind, ArrayType):
             return f"array<{self._feed_type(kind.elementType)}>"
         if not isinstance(kind, StructType):
-            return kind.simpleString()
-        members = [f"`{key}`: {self._feed_type(f.dataType)}" for f in kind for key in self._spellings(f.name)]
+            return "string"
+        types = {key: self._feed_type(f.dataType) for f in kind for key in self._spellings(f.name)}
+        members = [f"`{key}`: {member}" for key, member in types.items()]
         if self.lenient_keys:
-            members += [f"`+{key}`: variant" for f in kind for key in self._spellings(f.name)]
+            members += [f"`+{key}`: {member}, `+{key} is null`: boolean" for key, member in types.items()]
         return f"struct<{', '.join(members)}>"
 
     def _normalize_keys(self, value: str, kind: DataType, depth: int) -> str:
-        """A value of the :meth:`_feed_type` as one of the stored type."""
+        """SQL that turns a value of the :meth:`_feed_type` into one of the stored type."""
         item = f"item{depth}"
         if isinstance(kind, ArrayType):
             element = self._normalize_keys(item, kind.elementType, depth + 1)
             return f"coalesce(transform({value}, {item} -> {element}), array())"
         if not isinstance(kind, StructType):
-            return value
+            return _FROM_TEXT[kind].format(value)
 
-        def given(key: str, member: DataType) -> str:
-            plain, marked = f"{item}.`{key}`", f"{item}.`+{key}`"
-            if not self.lenient_keys:
-                return plain
-            return f"if({marked} IS NULL, {plain}, try_cast({marked} AS {self._feed_type(member)}))"
+        def given(key: str) -> str:
+            if self.lenient_keys:
+                return f"coalesce({item}.`+{key}`, if({item}.`+{key} is null`, NULL, {item}.`{key}`))"
+            return f"{item}.`{key}`"
 
         fields = []
         for f in kind:
-            strongest = f"coalesce({', '.join(given(key, f.dataType) for key in self._spellings(f.name))})"
+            strongest = f"coalesce({', '.join(map(given, self._spellings(f.name)))})"
             fields.append(f"'{f.name}', {self._normalize_keys(strongest, f.dataType, depth + 1)}")
         return _let(item, value, f"if({item} IS NULL, NULL, named_struct({', '.join(fields)}))")
 

@@ -44,18 +44,19 @@ def positions(column: str) -> list[int]:
     return [FEATURE_NAMES.index(name) for name in _BLOCKS[column].feature_names]
 
 
+def _one_hot(block: Block) -> list[str]:
+    return [f"{block.column} = {label!r}" for label in block.labels]
+
+
 def encode() -> Column:
     """The vector of a row that has one column per block."""
-    values = []
-    for block in LAYOUT:
-        one_hot = [f"{block.column} = {label!r}" for label in block.labels]
-        values += [f"double({value})" for value in one_hot or [block.column]]
+    values = [f"double({value})" for block in LAYOUT for value in _one_hot(block) or [block.column]]
     return F.expr(f"array({', '.join(values)})")
 
 
 def decode(column: str, vector: str = "coefficients") -> Column:
     """One block read back from a vector: null if the vector is too short or the block is not one-hot."""
-    labels, (first, *_) = _BLOCKS[column].labels, positions(column)
+    labels, first = _BLOCKS[column].labels, positions(column)[0]
     if not labels:
         return F.get(vector, first)
     encodings = [", ".join("1D" if other == label else "0D" for other in labels) for label in labels]

@@ -35,7 +35,7 @@ def solve(entries: DataFrame, entries_per_task: int = ENTRIES_PER_TASK) -> DataF
 
     task = F.pmod(F.xxhash64("system"), F.lit(math.ceil((total or 1) / entries_per_task)))
     packed = entries.withColumn("task", task).groupBy("task")
-    solved = packed.applyInArrow(_conjugate_gradients, "system string, row long, solution double")
+    solved = packed.applyInArrow(_solve_in_task, "system string, row long, solution double")
     for pivots in reversed(eliminated):
         solved = materialize(solved, "solutions")
         terms = pivots.join(solved.withColumnRenamed("row", "column"), ["system", "column"], "left")
@@ -73,32 +73,41 @@ def _eliminate(entries: DataFrame, pivots: DataFrame) -> DataFrame:
     )
 
 
-def _conjugate_gradients(entries: pa.Table) -> pa.Table:
-    """Solve all systems of one task side by side, each with its own step lengths."""
+def _solve_in_task(entries: pa.Table) -> pa.Table:
+    """Number the unknowns of one task's systems from 0, and solve for them."""
     systems = entries["system"].combine_chunks().dictionary_encode()
     value, in_matrix = entries["value"].to_numpy(), entries["column"].is_valid().to_numpy()
     system = systems.indices.to_numpy().astype(np.int64)
     ids = np.concatenate([entries["row"].to_numpy(), entries["column"].drop_null().to_numpy()])
     names, codes = np.unique(ids, return_inverse=True)
     unknowns, index = np.unique(np.concatenate([system, system[in_matrix]]) * len(names) + codes, return_inverse=True)
-    owner, size = unknowns // len(names), len(unknowns)
-    every_row, column = index[: len(value)], index[len(value) :]
-    row, coefficient = every_row[in_matrix], value[in_matrix]
+    (owner, name), (row, column) = np.divmod(unknowns, len(names)), np.split(index, [len(value)])
 
-    def dot(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        return np.bincount(owner, one * other)
+    right_side = np.bincount(row[~in_matrix], value[~in_matrix], len(unknowns)).astype(float)
+    solution = _conjugate_gradients(owner, row[in_matrix], column, value[in_matrix], right_side)
+    return pa.table({"system": systems.dictionary.take(owner), "row": names[name], "solution": solution})
 
-    solution = np.zeros(size)
-    residual = np.bincount(every_row[~in_matrix], value[~in_matrix], size).astype(float)
-    direction, error = residual.copy(), dot(residual, residual)
+
+def _conjugate_gradients(
+    owner: np.ndarray, row: np.ndarray, column: np.ndarray, value: np.ndarray, right_side: np.ndarray
+) -> np.ndarray:
+    """Solve sparse systems side by side, each with its own step lengths. ``owner`` is each unknown's system."""
+    n_systems = owner.max() + 1
+    solution, unsolved = np.zeros(len(owner)), np.arange(len(owner))
+    residual, direction = right_side.copy(), right_side.copy()
+    error = np.bincount(owner, residual * residual, n_systems)
     goal = error * _TOLERANCE**2
     while (active := error > goal).any():
-        image = np.bincount(row, coefficient * direction[column], size)
-        step = np.divide(error, dot(direction, image), out=np.zeros_like(error), where=active)[owner]
-        solution += step * direction
+        # Most systems are done after a few steps, and are dropped so that a slow one does not drag them along.
+        if (keep := active[owner]).mean() < 0.5:
+            renumbered, kept = np.cumsum(keep) - 1, keep[row]
+            row, column, value = renumbered[row[kept]], renumbered[column[kept]], value[kept]
+            unsolved, owner, residual, direction = unsolved[keep], owner[keep], residual[keep], direction[keep]
+        image = np.bincount(row, value * direction[column], len(owner))
+        curvature = np.bincount(owner, direction * image, n_systems)
+        step = np.divide(error, curvature, out=np.zeros(n_systems), where=active)[owner]
+        solution[unsolved] += step * direction
         residual -= step * image
-        error, previous = dot(residual, residual), error
-        direction = residual + np.divide(error, previous, out=np.zeros_like(error), where=active)[owner] * direction
-    return pa.table(
-        {"system": systems.dictionary.take(owner), "row": names[unknowns % len(names)], "solution": solution}
-    )
+        error, previous = np.bincount(owner, residual * residual, n_systems), error
+        direction = residual + np.divide(error, previous, out=np.zeros(n_systems), where=active)[owner] * direction
+    return solution

@@ -8,8 +8,6 @@ from lanewise.operators.frames import least_per_key
 from lanewise.operators.network import Network
 from lanewise.sources.workspace import materialize
 
-JUNCTION = "junction"
-
 # Route costs are whole multiples of the limit divided by this. Integer sums do not depend on their order, so equally
 # fast routes tie exactly.
 _COST_UNITS = 2**52

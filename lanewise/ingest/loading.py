@@ -13,7 +13,7 @@ from lanewise.ingest.readings import decode_readings
 from lanewise.ingest.responses import decode_incidents, decode_weather
 from lanewise.operators.frames import cached, use_all_cores
 from lanewise.sources import layouts
-from lanewise.sources.landing import daily_bytes, day_stamps, read_responses, select_daily_files
+from lanewise.sources.landing import list_daily_files, read_responses, select_daily_files
 from lanewise.sources.tables import Table
 from lanewise.sources.warehouse import Warehouse
 
@@ -96,27 +96,28 @@ def ingest_readings(
     """Load the landed detector files of ``days``: by default of the local day before ``as_of``, for ``None`` all.
 
     Every file is a load of its own, so a restart skips those in the ledger and rewrites the others. Returns
-    ``file_name, n_loaded, n_rejected`` for the loaded files of these days.
+    ``file_name, n_loaded, n_rejected`` for the landed files of these days.
     """
     spark, as_of = destination.archive.spark, as_of or datetime.now(UTC)
-    of_these_days = F.col("load_id").rlike("|".join(day_stamps(days, as_of)))
-    # A few names per district and requested day: no more than Spark itself lists to plan the scan.
-    done = [row.load_id for row in destination.ledger.read().where(of_these_days).collect()]
-    lines = select_daily_files(spark, landing, days, as_of).where(~F.col("file_name").isin(done))
-
-    least, most = GZIP_BYTES_PER_TASK
-    fair_share = daily_bytes(spark, landing, days, as_of) // spark.sparkContext.defaultParallelism
-    readings = decode_readings(_split_large_files(lines, min(max(fair_share, least), most)))
-    rejected_line = F.when(F.col("reason").isNotNull(), F.col("line"))
-    destination.store(readings.withColumns({"line": rejected_line, "load_id": F.col("file_name")}), strict)
-    return destination.load_counts().where(of_these_days).withColumnRenamed("load_id", "file_name")
-
-
-def _split_large_files(lines: DataFrame, bytes_per_task: int) -> DataFrame:
+    files = list_daily_files(spark, landing, days, as_of).withColumnRenamed("file_name", "load_id")
+    # One name per new file: no more than Spark itself lists to plan the scan.
+    sizes = dict(files.join(destination.ledger.read(), "load_id", "left_anti").collect())
+    if sizes:
+        lines = select_daily_files(spark, landing, days, as_of).where(F.col("file_name").isin(*sizes))
+        readings = decode_readings(_split_large_files(lines, sum(sizes.values())))
+        rejected_line = F.when(F.col("reason").isNotNull(), F.col("line"))
+        destination.store(readings.withColumns({"line": rejected_line, "load_id": F.col("file_name")}), strict)
+    return destination.load_counts().join(files, "load_id", "left_semi").withColumnRenamed("load_id", "file_name")
+
+
+def _split_large_files(lines: DataFrame, total_bytes: int) -> DataFrame:
     """Gzip cannot be split, so the lines of a large file are dealt out before the much slower decoding.
 
     Small files are not shuffled. The size filters act on the listing, so no file is read twice.
     """
+    least, most = GZIP_BYTES_PER_TASK
+    fair_share = total_bytes // lines.sparkSession.sparkContext.defaultParallelism
+    bytes_per_task = min(max(fair_share, least), most)
     is_large = F.col("file_size") > bytes_per_task
     # A gzipped file is read in order by one task, so this numbering is the same when the task is retried.
     piece = F.pmod(F.monotonically_increasing_id(), F.ceil(F.col("file_size") / bytes_per_task))

@@ -54,21 +54,30 @@ def parse_cell(cell: Column, kind: DataType) -> Column:
     return F.when(cell != "", cell.try_cast(kind))
 
 
-def nest_lanes(cells: Column) -> Column:
-    """The lanes of a split line, without padding and without an incomplete last group."""
+def _lane_cell(cells: Column, lane: Column, name: str) -> Column:
+    """One cell of the lane with a zero-based number; null beyond the end of the line."""
+    return F.get(cells, lane * _LANE_CELLS + (_STATION_CELLS + LANE.names.index(name)))
+
 
-    def cell(lane: Column, name: str) -> Column:
-        return F.get(cells, _STATION_CELLS + lane * _LANE_CELLS + LANE.names.index(name))
+def drop_empty_lanes(cells: Column) -> Column:
+    """The numbers of the lanes of a split line that are complete and are not padding."""
 
     def is_real(lane: Column) -> Column:
-        is_padding = (cell(lane, "samples") == "") & parse_cell(cell(lane, "observed"), LONG).eqNullSafe(0)
-        return cell(lane, "observed").isNotNull() & ~is_padding
+        samples, observed = _lane_cell(cells, lane, "samples"), _lane_cell(cells, lane, "observed")
+        is_padding = (samples == "") & parse_cell(observed, LONG).eqNullSafe(0)
+        return observed.isNotNull() & ~is_padding
+
+    n_lanes = ((F.size(cells) - _STATION_CELLS) / _LANE_CELLS).cast("int")
+    return F.filter(F.sequence(F.lit(0), F.greatest(n_lanes - 1, F.lit(0))), is_real)
+
+
+def nest_lanes(cells: Column) -> Column:
+    """The real lanes of a split line, as structs."""
 
     def parse_lane(lane: Column) -> Column:
-        return F.struct(*[parse_cell(cell(lane, field.name), field.dataType).alias(field.name) for field in LANE])
+        return F.struct(*[parse_cell(_lane_cell(cells, lane, f.name), f.dataType).alias(f.name) for f in LANE])
 
-    last_lane = F.greatest(((F.size(cells) - _STATION_CELLS) / _LANE_CELLS).cast("int") - 1, F.lit(0))
-    return F.transform(F.filter(F.sequence(F.lit(0), last_lane), is_real), parse_lane)
+    return F.transform(drop_empty_lanes(cells), parse_lane)
 
 
 def _is_finite(values: Column | DataFrame, schema: StructType) -> Column:

@@ -35,20 +35,21 @@ def decode_incidents(pages: DataFrame) -> DataFrame:
         .withColumn("events", F.try_variant_get("document", "$.events", "array<variant>"))
     )
     fault = first_failure(malformed_body=F.col("document").isNotNull(), no_events=events.isNotNull())
+    texts = F.from_json("text", "events array<string>")["events"]
     listed = parsed.select(
         "page_id",
         "polled_at",
-        events,
         fault.alias("fault"),
         F.when(events.isNull(), body).alias("body"),
+        F.arrays_zip(events.alias("document"), texts.alias("text")).alias("events"),
     )
     each = listed.select("*", F.posexplode_outer(events).alias("position", "event"))
     return _decoded(
         each.where(F.col("position").isNotNull() | F.col("fault").isNotNull()),
         origin=["page_id", "position"],
-        reason=F.coalesce("fault", INCIDENT_FORMAT.problem("event")),
-        payload=INCIDENT_FORMAT.decode("event"),
-        raw_text=F.coalesce(body, F.to_json("event")),
+        reason=F.coalesce("fault", INCIDENT_FORMAT.problem("event.document")),
+        payload=INCIDENT_FORMAT.decode("event.text"),
+        raw_text=F.coalesce(body, "event.text"),
     )
 
 
@@ -59,7 +60,7 @@ def decode_weather(responses: DataFrame) -> DataFrame:
         responses.withColumn("document", parse_document("body")),
         origin=["response_id"],
         reason=F.when(F.col("document").isNull(), "malformed_body").otherwise(WEATHER_FORMAT.problem("document")),
-        payload=WEATHER_FORMAT.decode("document"),
+        payload=WEATHER_FORMAT.decode("body"),
         raw_text=F.col("body"),
     )
 

@@ -96,10 +96,15 @@ def _harmonic_speed() -> Column:
     return F.try_divide(F.max("length"), F.zeroifnull(F.sum("measured_hours")) + unmeasured_miles / FREE_FLOW_MPH)
 
 
+def severity_weight(severity: Column) -> Column:
+    """What a severity label multiplies a score by; null for an unknown label."""
+    return lookup(SEVERITY_WEIGHTS, severity)
+
+
 def incident_score(age: Column, miles: Column, severity: Column, settings: FeatureSettings) -> Column:
     """The severity's weight times the sum of a decay over age and a decay over distance."""
     decays = F.exp(-age / settings.age_decay) + F.exp(-miles / settings.distance_decay_miles)
-    return lookup(SEVERITY_WEIGHTS, severity) * decays
+    return severity_weight(severity) * decays
 
 
 def _scored_incidents(latest: DataFrame, network: Network, settings: FeatureSettings) -> DataFrame:
@@ -160,6 +165,11 @@ def worst_incident(incidents: DataFrame, network: Network, settings: FeatureSett
     return worst.select(*_SEGMENT_WINDOW, "worst.event_type", "worst.score")
 
 
+def calendar_features(instant: Column) -> list[Column]:
+    """The local ``weekday`` and ``hour`` of an epoch second."""
+    return [times.local_weekday(instant).alias("weekday"), times.local_hour(instant).alias("hour")]
+
+
 def named_features(latest: Feeds, network: Network, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
     """One column per block of the vector, for each segment and window that any feed's latest observations reach."""
     conditions = F.lit(list(WEATHER_CONDITIONS))
@@ -191,8 +201,7 @@ def named_features(latest: Feeds, network: Network, settings: FeatureSettings =
         "speed",
         F.element_at(conditions, F.coalesce("condition_code", code_of(F.lit(DEFAULT_CONDITION)))).alias("condition"),
         F.coalesce("visibility", F.lit(DEFAULT_VISIBILITY)).alias("visibility"),
-        times.local_weekday(F.col("window_end")).alias("weekday"),
-        times.local_hour(F.col("window_end")).alias("hour"),
+        *calendar_features(F.col("window_end")),
     )
 
 

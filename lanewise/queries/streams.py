@@ -1,6 +1,6 @@
 """The streaming jobs, backfilled from the archives and logs.
 
-Jobs that need their input in publish order get it replayed in ``steps`` slices. The others read it where it lies.
+Jobs that need their input in publish order get it replayed in slices. The others read it where it lies.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +15,6 @@ from lanewise.streaming import alerts, features, predictions
 from lanewise.streaming.replay import HEARTBEATS, replay
 from lanewise.streaming.running import Run, finish
 
-_STEPS = 2
-
 # Only the columns that the streaming jobs look at are replayed.
 _REPLAYED = {
     READINGS: ["time", "station_id", "average_speed"],
@@ -30,30 +28,30 @@ def _replayed(data: Dataset, *feeds: str) -> Feeds:
     return {feed: archives[feed].select(*_REPLAYED[feed], "publish_time") for feed in feeds}
 
 
-def stream_features(spark: SparkSession, folder: str, delay: int = HOUR, steps: int = _STEPS) -> DataFrame:
+def stream_features(spark: SparkSession, folder: str, delay: int = HOUR, min_slices: int = 2) -> DataFrame:
     """The feature vectors, built continuously and emitted once per segment and window."""
     data, work = Dataset(spark, folder), new_folder(spark, "stream-features")
     network, output = data.network().materialized(), f"{work}/features"
 
-    def job(streams, run):
+    def job(streams: Feeds, run: Run):
         feeds = {feed: streams[feed] for feed in FEEDS}
         return features.stream_features(
             feeds, network, output, f"{work}/set-aside", run, delay, heartbeats=streams[HEARTBEATS]
         )
 
-    replay(_replayed(data, *FEEDS), work, job, steps, close_after=3 * delay + DAY)
+    replay(_replayed(data, *FEEDS), work, job, min_slices, close_after=3 * delay + DAY)
     return Table.open(spark, output).read().select(FEATURE_COLUMNS)
 
 
-def stream_provisional_features(spark: SparkSession, folder: str, delay: int = 900, steps: int = _STEPS) -> DataFrame:
+def stream_provisional_features(spark: SparkSession, folder: str, delay: int = 900, min_slices: int = 2) -> DataFrame:
     """The newest revision of the early features and predictions that open windows get."""
     data, work = Dataset(spark, folder), new_folder(spark, "provisional-features")
     network = data.network().materialized()
 
-    def job(streams, run):
+    def job(streams: Feeds, run: Run):
         return features.stream_provisional_features(streams, network, work, run, delay)
 
-    replay(_replayed(data, *FEEDS), work, job, steps)
+    replay(_replayed(data, *FEEDS), work, job, min_slices)
     return features.current_revisions(spark, work)
 
 
@@ -65,17 +63,17 @@ def stream_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return Table.open(spark, output).read().select(*PREDICTION_COLUMNS, "publish_time")
 
 
-def stream_prediction_error(spark: SparkSession, folder: str, steps: int = _STEPS) -> DataFrame:
+def stream_prediction_error(spark: SparkSession, folder: str, min_slices: int = 2) -> DataFrame:
     """Each streamed prediction beside the speed measured fifteen minutes later."""
     data, work = Dataset(spark, folder), new_folder(spark, "prediction-error")
     output = f"{work}/errors"
 
-    def job(streams, run):
+    def job(streams: Feeds, run: Run):
         return predictions.stream_prediction_error(
             streams["predictions"], streams["features"], SERVING_VERSION, output, run
         )
 
-    replay({"predictions": data["prediction_log"], "features": data["feature_log"]}, work, job, steps)
+    replay({"predictions": data["prediction_log"], "features": data["feature_log"]}, work, job, min_slices)
     return Table.open(spark, output).read().drop("load_id")
 
 
@@ -87,37 +85,37 @@ def stream_live_map(spark: SparkSession, folder: str) -> DataFrame:
     return Table.open(spark, output).read().drop("bucket")
 
 
-def stream_incident_updates(spark: SparkSession, folder: str, steps: int = _STEPS) -> DataFrame:
+def stream_incident_updates(spark: SparkSession, folder: str, min_slices: int = 2) -> DataFrame:
     """Each new version of an incident, once."""
     work = new_folder(spark, "incident-updates")
     output = f"{work}/updates"
 
-    def job(streams, run):
+    def job(streams: Feeds, run: Run):
         return alerts.stream_incident_updates(streams[INCIDENTS], output, run)
 
-    replay(_replayed(Dataset(spark, folder), INCIDENTS), work, job, steps)
+    replay(_replayed(Dataset(spark, folder), INCIDENTS), work, job, min_slices)
     return Table.open(spark, output).read().drop("load_id")
 
 
-def stream_congestion_alerts(spark: SparkSession, folder: str, steps: int = _STEPS) -> DataFrame:
+def stream_congestion_alerts(spark: SparkSession, folder: str, min_slices: int = 2) -> DataFrame:
     """One alert per segment and jam, from slow readings as they stream in."""
     data, work = Dataset(spark, folder), new_folder(spark, "congestion-alerts")
     network, output = data.network().materialized(), f"{work}/alerts"
 
-    def job(streams, run):
+    def job(streams: Feeds, run: Run):
         return alerts.stream_congestion_alerts(streams[READINGS], network, output, run, heartbeats=streams[HEARTBEATS])
 
-    replay(_replayed(data, READINGS), work, job, steps, close_after=DAY)
+    replay(_replayed(data, READINGS), work, job, min_slices, close_after=DAY)
     return Table.open(spark, output).read().drop("load_id")
 
 
-def stream_silent_stations(spark: SparkSession, folder: str, steps: int = _STEPS) -> DataFrame:
+def stream_silent_stations(spark: SparkSession, folder: str, min_slices: int = 2) -> DataFrame:
     """The stations that fell silent for over half an hour, and when they returned."""
     work = new_folder(spark, "silent-stations")
     output = f"{work}/outages"
 
-    def job(streams, run):
+    def job(streams: Feeds, run: Run):
         return alerts.stream_silent_stations(streams[READINGS], output, run)
 
-    replay(_replayed(Dataset(spark, folder), READINGS), work, job, steps)
+    replay(_replayed(Dataset(spark, folder), READINGS), work, job, min_slices)
     return alerts.read_outages(spark, output)

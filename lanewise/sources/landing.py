@@ -7,7 +7,7 @@ response, with the raw response text in ``body``.
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise import schemas
@@ -29,20 +29,24 @@ def _daily_reader(spark: SparkSession, days: Sequence[date] | None, as_of: datet
     return spark.read.option("pathGlobFilter", f"*{{{','.join(day_stamps(days, as_of))}}}*")
 
 
-def daily_bytes(spark: SparkSession, folder: str, days: Sequence[date] | None, as_of: datetime | None) -> int:
-    """The total size of the files that :func:`select_daily_files` reads, from the listing alone."""
-    listing = _daily_reader(spark, days, as_of).format("binaryFile").load(folder)
-    return listing.agg(F.sum("length")).first()[0] or 0
+def _file_columns() -> list[Column]:
+    # Spark reports names percent-encoded, but leaves a plus sign as it is.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return [name.alias("file_name"), F.col("_metadata.file_size")]
+
+
+def list_daily_files(
+    spark: SparkSession, folder: str, days: Sequence[date] | None = (), as_of: datetime | None = None
+) -> DataFrame:
+    """``file_name, file_size`` of the files that carry one of the :func:`day_stamps`, without opening any."""
+    return _daily_reader(spark, days, as_of).format("binaryFile").load(folder).select(_file_columns())
 
 
 def select_daily_files(
     spark: SparkSession, folder: str, days: Sequence[date] | None = (), as_of: datetime | None = None
 ) -> DataFrame:
     """``file_name, file_size, line`` of the files that carry one of the :func:`day_stamps`. No others are opened."""
-    files = _daily_reader(spark, days, as_of).text(folder)
-    # Spark reports names percent-encoded, but leaves a plus sign as it is.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return files.select(name.alias("file_name"), "_metadata.file_size", F.col("value").alias("line"))
+    return _daily_reader(spark, days, as_of).text(folder).select(*_file_columns(), F.col("value").alias("line"))
 
 
 def read_responses(spark: SparkSession, folder: str, feed: str) -> DataFrame:

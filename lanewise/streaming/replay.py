@@ -1,8 +1,10 @@
 """Backfill of a streaming job from archives, in the order in which their rows were published."""
 
+import math
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,41 +15,57 @@ from lanewise.sources.files import Location
 from lanewise.streaming.running import HEARTBEAT, SHUFFLE_PARTITIONS, Run, finish, read_stream
 
 HEARTBEATS = "heartbeats"
-_ROWS_PER_PARTITION = 100_000
+
+# How many rows of a slice one partition of the job's state should get.
+_ROWS_PER_PARTITION = 300_000
+_QUANTILES = 1000
 
 Job = Callable[[dict[str, DataFrame], Run], StreamingQuery | Iterable[StreamingQuery]]
 
 
 def replay(
-    archives: dict[str, DataFrame], folder: str, job: Job, steps: int = 2, close_after: int | None = None
+    archives: dict[str, DataFrame], folder: str, job: Job, min_slices: int = 2, close_after: int | None = None
 ) -> None:
-    """Feed archives to ``job`` as streams of the same names, which advance together in ``steps`` slices.
+    """Feed archives to ``job`` as streams of the same names, which advance together slice by slice.
+
+    The slices are stretches of publish time with about equally many rows, staged in the new ``folder``. Large archives
+    get more of them, so that the job's state stays modest. The job is started from its checkpoint once per slice, so
+    no feed can run ahead of another.
 
-    The slices are stretches of publish time with about equally many rows, staged in the new ``folder``. The job is
-    started from its checkpoint once per slice, so no feed can run ahead of another. With ``close_after``, the job also
-    gets a stream of :data:`HEARTBEATS`, which ends that many seconds after the last row and so closes all windows.
+    With ``close_after``, the job also gets a stream of :data:`HEARTBEATS`. It ends that many seconds after the last
+    row, and so closes all windows.
     """
-    spark = next(iter(archives.values())).sparkSession
-    published = F.col("publish_time")
-    quantiles = F.percentile_approx(published, [step / steps for step in range(1, steps + 1)])
-    publications = union_all(rows.select(published) for rows in archives.values())
-    bounds, last, n_rows = publications.agg(quantiles, F.max(published), F.count("*")).first()
-    enough = max(n_rows // (steps * _ROWS_PER_PARTITION), spark.sparkContext.defaultParallelism)
-    run = Run(f"{folder}/checkpoint", state_partitions=min(enough, int(spark.conf.get(SHUFFLE_PARTITIONS))))
+    publications = union_all(rows.select("publish_time") for rows in archives.values())
+    spark = publications.sparkSession
+    shares = F.lit(np.arange(_QUANTILES) / _QUANTILES)
+    n_rows, last, quantiles = publications.agg(
+        F.count("*"), F.max("publish_time"), F.percentile_approx("publish_time", shares)
+    ).first()
+
+    wanted = max(n_rows // (min_slices * _ROWS_PER_PARTITION), spark.sparkContext.defaultParallelism)
+    n_partitions = min(wanted, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    n_slices = max(min_slices, math.ceil(n_rows / (n_partitions * _ROWS_PER_PARTITION)))
+    bounds = sorted({quantiles[_QUANTILES * cut // n_slices] for cut in range(1, n_slices)}) if n_rows else []
     if close_after is not None:
         closing = spark.range(1).select(F.lit((last or 0) + close_after * MICROS).alias("publish_time"))
         archives = {**archives, HEARTBEATS: closing.to(HEARTBEAT)}
 
     staged, inbox = Location(spark, f"{folder}/staged"), Location(spark, f"{folder}/inbox")
-    step_of_row = sum(((published > bound).cast("int") for bound in (bounds or [])[:-1]), F.lit(0))
 
     def stage(name: str) -> DataFrame:
-        archives[name].withColumn("step", step_of_row).write.partitionBy("step").parquet((staged / name).path)
+        sliced = archives[name].withColumn("slice", _slice_number(bounds))
+        sliced.write.partitionBy("slice").parquet((staged / name).path)
         return read_stream(spark, (inbox / name).make_folder().path, archives[name].schema)
 
     streams = side_by_side(spark, stage, archives)
-    for step in range(steps):
+    for number in range(len(bounds) + 1):
         for name in archives:
-            if (piece := staged / name / f"step={step}").exists():
-                piece.move_to(inbox / name / str(step))
-        finish(job(streams, run))
+            if (piece := staged / name / f"slice={number}").exists():
+                piece.move_to(inbox / name / str(number))
+        finish(job(streams, Run(f"{folder}/checkpoint", state_partitions=n_partitions)))
+
+
+def _slice_number(bounds: list[int]) -> Column:
+    """The first slice whose upper bound a row's ``publish_time`` does not exceed. The last slice has none."""
+    within = [F.when(F.col("publish_time") <= bound, number) for number, bound in enumerate(bounds)]
+    return F.coalesce(*within, F.lit(len(bounds)))

@@ -8,6 +8,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # As on a machine without a UTF-8 locale, where text must survive all the same.
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }

@@ -51,7 +51,9 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, edges_per_t
     assert set(map(frozenset, groups.values())) == {flood([node], neighbours) for node in range(720)}
 
 
-def test_incident_clusters_equal_the_chains_among_all_pairs(spark):
+@pytest.mark.parametrize("crowded_pairs", [0, 10**6])
+def test_incident_clusters_equal_the_chains_among_all_pairs(spark, monkeypatch, crowded_pairs):
+    monkeypatch.setattr("lanewise.analytics.related_incidents.CROWDED_PAIRS", crowded_pairs)
     random = Random(4)
     spots = [(random.uniform(37.5, 37.62), random.uniform(-122, -121.88), random.randrange(9000)) for _ in range(40)]
     points = [

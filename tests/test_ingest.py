@@ -163,6 +163,25 @@ def test_reasons_for_rejected_weather(spark):
     assert [row[1:] for row in sorted(decoded)] == [(reason, reason and body) for body, reason in expected.items()]
 
 
+def test_a_marked_key_replaces_its_twin_whatever_either_holds(spark):
+    events = [
+        {"+headline": "Vénthumere \U0001f6a7", "headline": "plain"},
+        {"headline": "plain", "+headline": None, "description": 'says "+id": null', "id": "kept"},
+        {"roads": 5, "+roads": [{"areas": "wrong", "+areas": [{"id": "7"}], "name": "A1"}], "id": "kept"},
+        {"headline": "plain", "++headline": "unknown key"},
+    ]
+    bodies = [json.dumps({"events": events}, ensure_ascii=escaped, indent=1) for escaped in (True, False)]
+    decoded = decode_incidents(frame(spark, [{"body": body} for body in bodies], schemas.INCIDENT_PAGE))
+    expected = [
+        ("Vénthumere \U0001f6a7", None, None, [], []),
+        (None, "kept", 'says "+id": null', [], []),
+        (None, "kept", None, ["A1"], [7]),
+        ("plain", None, None, [], []),
+    ]
+    shown = decoded.selectExpr("headline", "id", "description", "roads.name", "flatten(roads.areas).id AS areas")
+    assert_same_rows(shown, expected * 2)
+
+
 def test_only_the_files_of_the_requested_days_are_opened(spark, tmp_path):
     for name in ("d4_2023_12_31.txt.gz", "d4_2024_01_14.txt.gz", "d 4+%_2024_01_14_r2.txt.gz"):
         land_file(tmp_path, name, [STATION])

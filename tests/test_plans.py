@@ -35,7 +35,7 @@ def test_features_read_only_their_range_and_columns(spark, plan_of):
 def test_features_are_native_and_reduced_before_every_shuffle(spark, plan_of):
     plan = plan_of(features_of(spark), "simple")
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop|Window ", plan)
-    below_shuffles = re.findall(r"Exchange hashpartitioning.*\n(.*)", plan)
+    below_shuffles = re.findall(r"Exchange hashpartitioning.*\n(?:.*- Project .*\n)?(.*)", plan)
     assert below_shuffles and all("Aggregate" in step for step in below_shuffles)
     assert plan.count("BroadcastHashJoin") == 3
 
