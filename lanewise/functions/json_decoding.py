@@ -19,8 +19,14 @@ from lanewise.schemas import DOUBLE, LONG, TEXT
 _END_MARK = "end of the landed body"
 _NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
-# Per field type, the compact JSON of the values that suit it without a closer look.
-_PLAIN_VALUES = {TEXT: r'"(?:[^"\\]++|\\.)*+"', LONG: r"-?\d{1,18}+", DOUBLE: r"-?\d++(?:\.\d++)?+"}
+# Per field type, the JSON of the values that suit it without a closer look.
+_PLAIN_VALUES = {
+    TEXT: r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"',
+    LONG: r"-?(?:0|[1-9]\d{0,17}+)",
+    DOUBLE: r"-?(?:0|[1-9]\d{0,17}+)(?:\.\d{1,30}+)?+",
+}
+_SPACE = r"[ \t\r\n]*+"
+
 # Per field type, its conversion from text. An integer may have been written as 2.0 or 1e3.
 _FROM_TEXT = {
     TEXT: "{0}",
@@ -65,13 +71,16 @@ class JsonFormat:
         as_given = f"from_json({text}, '{self._feed_type(self.schema)}')"
         return F.expr(self._normalize_keys(as_given, self.schema, 0)).cast(self.schema)
 
-    def problem(self, document: str) -> Column:
-        """One way in which a VARIANT departs from the schema, such as ``wrong_type: $.wind.deg``, or null.
+    def plainly_fits(self, text: str) -> Column:
+        """Whether ``text`` is well-formed, with only known keys and unquoted numbers. Never null.
 
-        Most documents pass on one pattern match. Only the others are checked value by value, which is much slower.
+        Nearly all documents are, and one pattern match then spares them the much slower search for a :meth:`problem`.
         """
-        plainly_fits = F.to_json(document).rlike(rf"\A{self._plain_json(self.schema)}\z")
-        return F.when(~plainly_fits, F.expr(self._problem(document, self.schema, 0, "'$'")))
+        return F.col(text).rlike(rf"\A{self._plain_json(self.schema)}{_SPACE}\z").eqNullSafe(True)
+
+    def problem(self, document: str) -> Column:
+        """One way in which a VARIANT departs from the schema, such as ``wrong_type: $.wind.deg``, or null."""
+        return F.expr(self._problem(document, self.schema, 0, "'$'"))
 
     def _spellings(self, name: str) -> list[str]:
         """The unmarked keys that fill a field, strongest first."""
@@ -113,14 +122,15 @@ class JsonFormat:
         return _let(item, value, f"if({item} IS NULL, NULL, named_struct({', '.join(fields)}))")
 
     def _plain_json(self, kind: DataType) -> str:
-        """A pattern for the compact JSON of values that have only known keys and unquoted numbers."""
         if isinstance(kind, ArrayType):
-            return rf"\[(?:{self._plain_json(kind.elementType)}(?:,|(?=\])))*+\]"
+            return _enclosed(r"\[", self._plain_json(kind.elementType), r"\]")
         if not isinstance(kind, StructType):
             return _PLAIN_VALUES[kind]
         mark = r"\+?" if self.lenient_keys else ""
-        members = [f'{key}":(?:null|{self._plain_json(f.dataType)})' for f in kind for key in self._spellings(f.name)]
-        return rf'\{{(?:"{mark}(?:{"|".join(members)}),?)*+\}}'
+        members = "|".join(
+            f'{key}":{_SPACE}(?:{self._plain_json(f.dataType)}|null)' for f in kind for key in self._spellings(f.name)
+        )
+        return _enclosed(r"\{", f'"{mark}(?:{members})', r"\}")
 
     def _problem(self, node: str, kind: DataType, depth: int, path: str) -> str:
         """SQL for what is wrong with the VARIANT ``node``. ``path`` is SQL for its place in the document."""
@@ -151,6 +161,11 @@ class JsonFormat:
         return f"CASE {' '.join(cases)} ELSE {unknown} END"
 
 
+def _enclosed(opening: str, item: str, closing: str) -> str:
+    """A pattern for any number of items with commas between them, in brackets."""
+    return f"{opening}{_SPACE}(?:{item}{_SPACE}(?:,{_SPACE}(?!{closing})|(?={closing})))*+{closing}"
+
+
 def _let(name: str, value: str, body: str) -> str:
     """``body`` with ``value`` computed once and bound to ``name``."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -44,10 +44,12 @@ def decode_incidents(pages: DataFrame) -> DataFrame:
         F.arrays_zip(events.alias("document"), texts.alias("text")).alias("events"),
     )
     each = listed.select("*", F.posexplode_outer(events).alias("position", "event"))
+    # The text of an element that is a JSON string has lost its quotes, and could pass for an object.
+    plain = INCIDENT_FORMAT.plainly_fits("event.text") & F.col("event.document").try_cast("struct<>").isNotNull()
     return _decoded(
         each.where(F.col("position").isNotNull() | F.col("fault").isNotNull()),
         origin=["page_id", "position"],
-        reason=F.coalesce("fault", INCIDENT_FORMAT.problem("event.document")),
+        reason=F.coalesce("fault", F.when(~plain, INCIDENT_FORMAT.problem("event.document"))),
         payload=INCIDENT_FORMAT.decode("event.text"),
         raw_text=F.coalesce(body, "event.text"),
     )
@@ -56,10 +58,12 @@ def decode_incidents(pages: DataFrame) -> DataFrame:
 def decode_weather(responses: DataFrame) -> DataFrame:
     """One row per response. Those that depart from the schema in any way have a ``reason`` and keep their ``body``."""
     allow_repeated_keys(responses.sparkSession)
+    checked = responses.withColumn("plain", WEATHER_FORMAT.plainly_fits("body"))
+    problem = F.when(F.col("document").isNull(), "malformed_body").otherwise(WEATHER_FORMAT.problem("document"))
     return _decoded(
-        responses.withColumn("document", parse_document("body")),
+        checked.withColumn("document", F.when(~F.col("plain"), parse_document("body"))),
         origin=["response_id"],
-        reason=F.when(F.col("document").isNull(), "malformed_body").otherwise(WEATHER_FORMAT.problem("document")),
+        reason=F.when(~F.col("plain"), problem),
         payload=WEATHER_FORMAT.decode("body"),
         raw_text=F.col("body"),
     )

@@ -32,7 +32,7 @@ from lanewise.functions import times, vector
 from lanewise.functions.common import lookup
 from lanewise.operators import matching
 from lanewise.operators.feeds import condition, incident_point, require_valid, timed, valid_rows
-from lanewise.operators.frames import before_fan_out, greatest_per_key, union_all
+from lanewise.operators.frames import before_fan_out, greatest_per_key, union_all, with_costly_column
 from lanewise.operators.network import Network
 from lanewise.sources.archives import Feeds
 
@@ -92,7 +92,9 @@ def _station_terms(latest: DataFrame, network: Network) -> DataFrame:
 
 def _harmonic_speed() -> Column:
     """Aggregates station terms to length over travel time. The miles that nobody measured are free-flowing."""
-    unmeasured_miles = F.max("total_weight") - F.zeroifnull(F.sum("measured_miles"))
+    remainder = F.max("total_weight") - F.zeroifnull(F.sum("measured_miles"))
+    # When every station reported, all that remains is the noise of adding the same weights in another order.
+    unmeasured_miles = F.when(remainder > 1e-13 * F.max("total_weight"), remainder).otherwise(0.0)
     return F.try_divide(F.max("length"), F.zeroifnull(F.sum("measured_hours")) + unmeasured_miles / FREE_FLOW_MPH)
 
 
@@ -207,10 +209,10 @@ def named_features(latest: Feeds, network: Network, settings: FeatureSettings =
 
 def assemble_features(named: DataFrame, version: int) -> DataFrame:
     """Named features as stored feature rows, published at their window's end."""
-    return named.select(
+    return with_costly_column(named, "coefficients", vector.encode()).select(
         "segment_id",
         F.col("window_end").alias("timestamp"),
-        vector.encode().alias("coefficients"),
+        "coefficients",
         F.lit(version).cast("long").alias("metadata_version"),
         (F.col("window_end") * MICROS).alias("publish_time"),
     )

@@ -1,6 +1,7 @@
 """Keyed tables that are kept up to date by merging. Every merge gives the same table when it is repeated."""
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from lanewise.operators.frames import greatest_per_key, use_all_cores
 from lanewise.operators.network import Network
 from lanewise.schemas import DATE, DOUBLE, INSTANT, LONG, TEXT, record
 from lanewise.sources.archives import published_between
+from lanewise.sources.landing import select_daily_files
 from lanewise.sources.layouts import by_key_bucket, key_bucket
 from lanewise.sources.tables import Layout, Table
 from lanewise.sources.workspace import materialize
@@ -85,6 +87,15 @@ def upsert_readings(table: Table, lines: DataFrame) -> None:
     table.merge(source, combine)
 
 
+def upsert_daily_files(
+    table: Table, landing: str, days: Sequence[date] | None = (), as_of: datetime | None = None
+) -> None:
+    """:func:`upsert_readings` for the landed detector files of ``days``, by default the local day before ``as_of``."""
+    lines = select_daily_files(table.spark, landing, days, as_of)
+    # A gzipped file is read in order by one task, so these numbers rise from line to line.
+    upsert_readings(table, lines.withColumn("line_no", F.monotonically_increasing_id()))
+
+
 def is_late(after_seconds: int) -> Column:
     """Whether a reading was published more than ``after_seconds`` after its instant. Null if it has none."""
     return F.col("publish_time") > (times.reading_time(F.col("time")) + after_seconds) * MICROS

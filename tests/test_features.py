@@ -68,6 +68,15 @@ def test_the_latest_reading_decides_even_if_it_has_no_speed(spark, network):
     assert_same_rows(speeds, [(3, T + 300, 60.0, 0), (2, T + 300, 48.0, 1)])
 
 
+def test_a_fully_measured_segment_has_no_free_flowing_remainder(spark):
+    weights = {"1": 0.1, "2": 0.2, "3": 0.3}
+    forward = segment(1, weights, postmiles=(0, 0.6))
+    backward = segment(2, dict(reversed(weights.items())), postmiles=(0, 0.6))
+    readings = feeds_of(spark, [reading(station, T, 1e30) for station in (1, 2, 3)])["readings"]
+    speeds = features.segment_speed(readings, network_of(spark, [forward, backward]), FeatureSettings(window_size=300))
+    assert_same_rows(speeds.select("speed"), [(1e30,), (1e30,)])
+
+
 def test_windows_start_at_multiples_of_the_period_whatever_their_size(spark):
     rows = frame(spark, [(T,), (T + 250,)], "event_time long")
     windows = features.sliding_windows(rows, FeatureSettings(window_size=400))

@@ -147,6 +147,10 @@ def test_reasons_for_rejected_weather(spark):
     expected = {
         '{"cod": "200", "snow": null, "main": {"pressure": 1e3}}': None,
         '{"name": "x"} and more': "malformed_body",
+        '{"name": "x",}': "malformed_body",
+        '{"name": "x" "dt": 1}': "malformed_body",
+        '{"name": "line\nbreak"}': "malformed_body",
+        '{"dt": 01}': "malformed_body",
         "[]": "wrong_type: $",
         '{"uv": null}': "unknown_key: $.uv",
         '{"weather": [{"id": 1}, {"Id": 2}]}': "unknown_key: $.weather[].Id",
@@ -169,17 +173,19 @@ def test_a_marked_key_replaces_its_twin_whatever_either_holds(spark):
         {"headline": "plain", "+headline": None, "description": 'says "+id": null', "id": "kept"},
         {"roads": 5, "+roads": [{"areas": "wrong", "+areas": [{"id": "7"}], "name": "A1"}], "id": "kept"},
         {"headline": "plain", "++headline": "unknown key"},
+        '{"id": "text that only looks like an event"}',
     ]
     bodies = [json.dumps({"events": events}, ensure_ascii=escaped, indent=1) for escaped in (True, False)]
     decoded = decode_incidents(frame(spark, [{"body": body} for body in bodies], schemas.INCIDENT_PAGE))
     expected = [
-        ("Vénthumere \U0001f6a7", None, None, [], []),
-        (None, "kept", 'says "+id": null', [], []),
-        (None, "kept", None, ["A1"], [7]),
-        ("plain", None, None, [], []),
+        (None, "Vénthumere \U0001f6a7", None, None, [], []),
+        (None, None, "kept", 'says "+id": null', [], []),
+        (None, None, "kept", None, ["A1"], [7]),
+        (None, "plain", None, None, [], []),
+        ("wrong_type: $", None, None, None, None, None),
     ]
-    shown = decoded.selectExpr("headline", "id", "description", "roads.name", "flatten(roads.areas).id AS areas")
-    assert_same_rows(shown, expected * 2)
+    shown = ["reason", "headline", "id", "description", "roads.name", "flatten(roads.areas).id AS areas"]
+    assert_same_rows(decoded.selectExpr(shown), expected * 2)
 
 
 def test_only_the_files_of_the_requested_days_are_opened(spark, tmp_path):

@@ -13,7 +13,19 @@ from lanewise.plans.archives import backfill_slices, quarantine_invalid_rows
 from lanewise.sources.files import ScratchFolder
 from lanewise.sources.tables import Table
 from lanewise.sources.workspace import materialize, shared_folder
-from tests.building import T, detector_time, feeds_of, frame, incident, instant, network_of, reading, report, segment
+from tests.building import (
+    T,
+    detector_time,
+    feeds_of,
+    frame,
+    incident,
+    instant,
+    land_file,
+    network_of,
+    reading,
+    report,
+    segment,
+)
 from tests.comparing import assert_same_rows
 from tests.failing import stopped_after_write
 
@@ -78,6 +90,14 @@ def test_upsert_survives_a_stop_leaves_other_days_alone_and_keeps_corrections(sp
     assert other_day and data_files(tmp_path / "day=2024-01-14") == other_day
 
 
+def test_the_last_line_of_the_last_issue_of_a_landed_file_wins(spark, tmp_path):
+    for name, speeds in {"d4_2024_01_15.txt.gz": [70], "d4_2024_01_15_r2.txt.gz": [50, 60, 40]}.items():
+        land_file(tmp_path / "landing", name, [f"{detector_time(T)},1,4,880,N,ML,,,,,,{speed}" for speed in speeds])
+    table = Table.create(spark, tmp_path / "keyed", upserts.KEYED_READINGS)
+    upserts.upsert_daily_files(table, str(tmp_path / "landing"), [date(2024, 1, 15)])
+    assert_same_rows(table.read().select("average_speed", "file_name"), [(40.0, "d4_2024_01_15_r2.txt.gz")])
+
+
 def test_refresh_touches_only_the_windows_of_late_readings_and_can_be_repeated(spark, tmp_path):
     network = network_of(spark, [segment(1, {"1": 0.5, "2": 0.5}), segment(2, {"2": 0.5, "3": 0.5})])
     rows = [reading(2, T, 30.0), reading(3, T, 30.0), reading(1, T - DAY, 30.0), reading(1, T + 600, 30.0, lag=901)]
