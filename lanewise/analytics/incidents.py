@@ -33,12 +33,12 @@ def incident_history(snapshots: DataFrame, n_blocks: int | None = None) -> DataF
     """Each incident's periods of unchanged status, type and severity, numbered from 1.
 
     One id may flood the feed, so its messages are never ordered in one task. All messages are cut into ordered blocks
-    of equal size, by default as many as Spark chooses. Changes are counted within each block, and only one summary row
-    per id and block is ordered per id, to stitch the blocks together.
+    of equal size, by default four per core. Changes are counted within each block, and only one summary row per id
+    and block is ordered per id, to stitch the blocks together.
     """
     block_key, order = ["id", "block"], ["id", *ARRIVAL_ORDER]
     distinct = identified(snapshots).select(*order, F.struct(*_STATE).alias("state")).distinct()
-    ranged = distinct.repartitionByRange(n_blocks, *order) if n_blocks else distinct.repartitionByRange(*order)
+    ranged = distinct.repartitionByRange(n_blocks or 4 * snapshots.sparkSession.sparkContext.defaultParallelism, *order)
     in_block = Window.partitionBy(block_key).orderBy(ARRIVAL_ORDER)
     changed = (~F.col("state").eqNullSafe(F.lag("state").over(in_block))).cast("int")
     runs = (

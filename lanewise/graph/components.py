@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lanewise.sources.workspace import materialize
 
-EDGES_PER_TASK = 1_000_000
+EDGES_PER_TASK = 500_000
 
 
 def with_components(rows: DataFrame, node: str, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:

@@ -33,7 +33,8 @@ def solve(entries: DataFrame, entries_per_task: int = ENTRIES_PER_TASK) -> DataF
         eliminated.append(materialize(_pivot_rows(oversized, seed), "pivots"))
         entries = _eliminate(entries, eliminated[-1])
 
-    task = F.pmod(F.xxhash64("system"), F.lit(math.ceil((total or 1) / entries_per_task)))
+    n_tasks = max(math.ceil((total or 0) / entries_per_task), entries.sparkSession.sparkContext.defaultParallelism)
+    task = F.pmod(F.xxhash64("system"), F.lit(n_tasks))
     packed = entries.withColumn("task", task).groupBy("task")
     solved = packed.applyInArrow(_solve_in_task, "system string, row long, solution double")
     for pivots in reversed(eliminated):

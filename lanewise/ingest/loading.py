@@ -121,5 +121,7 @@ def _split_large_files(lines: DataFrame, total_bytes: int) -> DataFrame:
     is_large = F.col("file_size") > bytes_per_task
     # A gzipped file is read in order by one task, so this numbering is the same when the task is retried.
     piece = F.pmod(F.monotonically_increasing_id(), F.ceil(F.col("file_size") / bytes_per_task))
-    dealt_out = lines.where(is_large).withColumn("piece", piece).repartition("file_name", "piece").drop("piece")
+    n_tasks = total_bytes // bytes_per_task + 1
+    task = F.pmod(F.hash("file_name") + piece, F.lit(n_tasks)).cast("int")
+    dealt_out = lines.where(is_large).withColumn("task", task).repartitionById(n_tasks, "task").drop("task")
     return lines.where(~is_large).unionByName(dealt_out)

@@ -77,7 +77,10 @@ class Network:
         size, model = own.agg(F.sum(F.octet_length("data")), document_field("model", F.min("data"))).first()
         if size is None:
             raise UnknownVersionError(f"there is no metadata version {version}")
-        return cls(version, unnest_segments(own), tuple(model or ()), size <= broadcast_limit(documents.sparkSession))
+        fits_broadcast = size <= broadcast_limit(documents.sparkSession)
+        # Documents that small need no shuffle to drop their repeats.
+        segments = unnest_segments(own.coalesce(1) if fits_broadcast else own)
+        return cls(version, segments, tuple(model or ()), fits_broadcast)
 
     def materialized(self) -> "Network":
         """The same network with its documents parsed once, for jobs that use it again and again."""

@@ -7,5 +7,6 @@ WITH active AS (
 )
 SELECT segment_id, make_timestamp(hour_no * 3600000000) AS hour_start, count(*) AS n_active,
        count(*) FILTER (severity IN ('Major', 'Severe')) AS n_serious, min(miles) AS nearest_miles
-FROM (SELECT *, unnest(generate_series(first_hour, last_hour)) AS hour_no FROM active JOIN nearby USING (latitude, longitude))
+FROM (SELECT *, unnest(generate_series(first_hour, last_hour)) AS hour_no FROM active
+      JOIN nearby USING (latitude, longitude))
 GROUP BY ALL

@@ -1,6 +1,7 @@
 -- uses: timed_weather
 WITH kept AS (
-    SELECT *, timezone('America/Los_Angeles', to_timestamp(t))::DATE AS day FROM timed_weather WHERE t IS NOT NULL AND name <> ''
+    SELECT *, timezone('America/Los_Angeles', to_timestamp(t))::DATE AS day FROM timed_weather WHERE t IS NOT NULL
+           AND name <> ''
     QUALIFY row_number() OVER (PARTITION BY name, dt ORDER BY publish_time DESC, message_id DESC) = 1
 )
 SELECT name, day, count(*) AS n_reports, min(k.main.temp) AS min_temp, max(k.main.temp) AS max_temp,

@@ -9,9 +9,11 @@ WITH last_rows AS (
 ), recurring AS (
     -- November's clocks go back at 02:00 on the third, and the hour before that means its first pass.
     SELECT id, [wall + to_hours(if(wall < TIMESTAMP '2024-11-03 02:00', 7, 8))
-                FOR wall IN [day + try_cast(opens AS TIME), day + (closes <= opens)::INT + try_cast(closes AS TIME)]] AS ends
+                FOR wall IN [day + try_cast(opens AS TIME),
+                    day + (closes <= opens)::INT + try_cast(closes AS TIME)]] AS ends
     FROM rules
-    WHERE regexp_full_match(r.start_date || ' ' || coalesce(r.end_date, '9999-12-31'), '\d{4}-\d\d-\d\d \d{4}-\d\d-\d\d')
+    WHERE regexp_full_match(r.start_date || ' ' || coalesce(r.end_date, '9999-12-31'),
+        '\d{4}-\d\d-\d\d \d{4}-\d\d-\d\d')
       AND regexp_full_match(opens, '([01]\d|2[0-3]):[0-5]\d') AND regexp_full_match(closes, '([01]\d|2[0-3]):[0-5]\d')
       AND day BETWEEN try_cast(r.start_date AS DATE) AND try_cast(coalesce(r.end_date, '9999-12-31') AS DATE)
       AND (coalesce(len(r.days), 0) = 0 OR list_contains(r.days, isodow(day)::VARCHAR))

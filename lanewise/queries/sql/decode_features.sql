@@ -1,5 +1,6 @@
 -- uses: vocabulary
-SELECT segment_id, timestamp, metadata_version, (known_types || ['None'])[hot[1]] AS incident_type, c[7] AS incident_score,
+SELECT segment_id, timestamp, metadata_version, (known_types || ['None'])[hot[1]] AS incident_type,
+       c[7] AS incident_score,
        c[8] AS speed, known_conditions[hot[2]] AS condition, c[24] AS visibility,
        (hot[3] - 1)::INT AS weekday, (hot[4] - 1)::INT AS hour
 FROM (

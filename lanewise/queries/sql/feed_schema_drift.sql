@@ -16,7 +16,8 @@ WITH RECURSIVE bodies AS (
     WHERE kind = 'ARRAY' OR NOT list_contains(all_keys[place + 1:], key)
 )
 SELECT feed, path,
-       CASE WHEN json_type(value) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' WHEN json_type(value) = 'VARCHAR' THEN 'string'
+       CASE WHEN json_type(value) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+           WHEN json_type(value) = 'VARCHAR' THEN 'string'
             ELSE lower(coalesce(json_type(value), 'null')) END AS json_type,
        count(*) AS n_values, count(DISTINCT body_no) AS n_bodies, min(polled) AS first_seen
 FROM nodes WHERE path IS NOT NULL GROUP BY ALL

@@ -8,5 +8,6 @@ WITH RECURSIVE placed AS (
     SELECT id, t AS own_t, id AS member, t AS member_t FROM placed
     UNION SELECT id, own_t, other, t FROM reached JOIN links ON one = member
 )
-SELECT id, first(member ORDER BY member_t, member) AS cluster_id, count(*) AS cluster_size, own_t - min(member_t) AS seconds_after
+SELECT id, first(member ORDER BY member_t, member) AS cluster_id, count(*) AS cluster_size,
+       own_t - min(member_t) AS seconds_after
 FROM reached GROUP BY id, own_t

@@ -1,9 +1,11 @@
 -- uses: first_reports, nearby, timed_readings, stations
 WITH nearest AS (
-    SELECT id, event_type, severity, segment_id, miles, t AS created FROM first_reports JOIN nearby USING (latitude, longitude)
+    SELECT id, event_type, severity, segment_id, miles, t AS created FROM first_reports
+    JOIN nearby USING (latitude, longitude)
     WHERE miles <= 2 QUALIFY row_number() OVER (PARTITION BY id ORDER BY miles, segment_id) = 1
 ), observed AS (
-    SELECT DISTINCT segment_id AS observed_on, station_id, t, average_speed FROM timed_readings JOIN stations USING (station_id)
+    SELECT DISTINCT segment_id AS observed_on, station_id, t, average_speed FROM timed_readings
+    JOIN stations USING (station_id)
     WHERE average_speed > 0 AND average_speed < 100
 )
 SELECT id, event_type, severity, segment_id, miles,

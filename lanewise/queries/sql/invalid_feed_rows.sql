@@ -10,6 +10,7 @@ SELECT * FROM (
     FROM timed_incidents, vocabulary
     UNION ALL
     SELECT 'weather', name, publish_time,
-           CASE WHEN t IS NULL THEN 'time' WHEN list_contains(known_conditions, condition) IS NOT TRUE THEN 'condition' END
+           CASE WHEN t IS NULL THEN 'time'
+               WHEN list_contains(known_conditions, condition) IS NOT TRUE THEN 'condition' END
     FROM timed_weather, vocabulary
 ) WHERE reason IS NOT NULL

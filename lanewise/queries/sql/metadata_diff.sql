@@ -1,5 +1,6 @@
 -- uses: all_segments, models
-WITH steps AS (SELECT version AS newer, lag(version) OVER (ORDER BY version) AS older FROM models QUALIFY older IS NOT NULL)
+WITH steps AS (SELECT version AS newer, lag(version) OVER (ORDER BY version) AS older FROM models
+    QUALIFY older IS NOT NULL)
 SELECT newer AS version, segment_id, older AS previous_version,
        CASE WHEN o.version IS NULL THEN 'added' WHEN n.version IS NULL THEN 'removed' ELSE 'changed' END AS change,
        nullif(concat_ws(',',

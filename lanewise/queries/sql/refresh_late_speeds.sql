@@ -8,7 +8,8 @@ WITH windowed AS (
     QUALIFY row_number() OVER (PARTITION BY segment_id, station_id, window_end
                                ORDER BY t DESC, average_speed DESC NULLS LAST) = 1
 ), first_table AS (
-    SELECT segment_id, window_end, any_value(length) / sum(weight / if(average_speed > 0, average_speed, 60)) AS previous_speed
+    SELECT segment_id, window_end,
+           any_value(length) / sum(weight / if(average_speed > 0, average_speed, 60)) AS previous_speed
     FROM (SELECT DISTINCT segment_id, window_end FROM punctual)
     JOIN stations USING (segment_id) LEFT JOIN punctual USING (segment_id, station_id, window_end) GROUP BY ALL
 )

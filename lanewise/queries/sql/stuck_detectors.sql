@@ -5,5 +5,6 @@ WITH slots AS (
 )
 SELECT station_id, make_timestamp(min(slot) * 1000000) AS first_slot, make_timestamp(max(slot) * 1000000) AS last_slot,
        count(*) AS n_slots, average_speed, total_flow
-FROM (SELECT *, slot - 300 * row_number() OVER (PARTITION BY station_id, average_speed, total_flow ORDER BY slot) AS run FROM slots)
+FROM (SELECT *, slot - 300 * row_number()
+      OVER (PARTITION BY station_id, average_speed, total_flow ORDER BY slot) AS run FROM slots)
 GROUP BY station_id, average_speed, total_flow, run HAVING count(*) >= 12
