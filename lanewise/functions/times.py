@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from lanewise.config import DAY, HOUR, LOCAL_ZONE, MICROS
 
-_DATE = r"\d{4}-\d\d-\d\d"
+_YEAR = r"(?!0000)\d{4}"
+_DATE = rf"{_YEAR}-\d\d-\d\d"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _ISO_TIME = rf"\A{_DATE}T{_CLOCK}(?::[0-5]\d(?:\.\d+)?)?(?:Z|[+-]{_CLOCK})?\z"
-_DETECTOR_TIME = r"\A\d\d?/\d\d?/\d{4} \d\d?:\d\d?:\d\d?\z"
+_DETECTOR_TIME = rf"\A\d\d?/\d\d?/{_YEAR} \d\d?:\d\d?:\d\d?\z"
 
 
 def round_down(value: Column, step: int) -> Column:

@@ -1,4 +1,4 @@
-"""General DataFrame steps: one winner per key, unions, runs, and joins that survive a hot key."""
+"""General DataFrame steps: one winner per key, unions, spreading of work, and joins that survive a hot key."""
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
@@ -18,16 +18,17 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     Unlike a ranking window, this is reduced before the shuffle, so a hot key costs one row per input task.
     """
-    aggregates = [value.alias(name) for name, value in extra.items()]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("winner"), *aggregates)
-    return winners.select(*keys, "winner.*", *extra)
+    return _winner_per_key(rows, keys, F.max(F.struct(*order)), extra)
 
 
 def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **extra: Column) -> DataFrame:
     """Per key, the least tuple of the ``order`` columns (nulls lowest), and any ``extra`` aggregates."""
+    return _winner_per_key(rows, keys, F.min(F.struct(*order)), extra)
+
+
+def _winner_per_key(rows: DataFrame, keys: Sequence[str], winner: Column, extra: dict[str, Column]) -> DataFrame:
     aggregates = [value.alias(name) for name, value in extra.items()]
-    winners = rows.groupBy(*keys).agg(F.min(F.struct(*order)).alias("winner"), *aggregates)
-    return winners.select(*keys, "winner.*", *extra)
+    return rows.groupBy(*keys).agg(winner.alias("winner"), *aggregates).select(*keys, "winner.*", *extra)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -10,4 +10,5 @@ FROM (
         SELECT created AS text FROM incidents UNION SELECT updated FROM incidents
         UNION SELECT unnest(string_split(span, '/')) FROM (SELECT unnest(schedule.intervals) AS span FROM incidents)
     )
+    WHERE text NOT LIKE '0000%'
 )

@@ -6,5 +6,5 @@ FROM (
     SELECT time, try_strptime(time, '%m/%d/%Y %H:%M:%S') AS wall,
            to_timestamp(epoch(timezone('America/Los_Angeles', wall - INTERVAL 2 HOUR)) + 7200) AS early
     FROM (SELECT time FROM readings UNION SELECT split_part(line, ',', 1) FROM detector_lines)
-    WHERE regexp_full_match(time, '\d\d?/\d\d?/\d{4} \d\d?:\d\d?:\d\d?')
+    WHERE regexp_full_match(time, '\d\d?/\d\d?/\d{4} \d\d?:\d\d?:\d\d?') AND time NOT LIKE '%/0000 %'
 )

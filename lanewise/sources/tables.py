@@ -91,7 +91,8 @@ class Table:
         """Replace the partitions that ``changes`` fall into with ``combine(their stored rows, changes)``."""
         changes = changes.persist()
         try:
-            if touched := [value for (value,) in changes.select(self.layout.partition_by[0]).distinct().collect()]:
+            partitions = changes.select(F.col(self.layout.partition_by[0]).cast("string")).distinct()
+            if touched := [value for (value,) in partitions.collect()]:
                 self.rewrite(touched, lambda stored: combine(stored, changes))
         finally:
             changes.unpersist()

@@ -18,6 +18,7 @@ from tests import building
 # 2024-11-03 07:00 UTC, two hours before the clocks go back; and a moment that the map shows by default.
 _NIGHT, _MAP_TIME = 1730617200, 1730214000
 _LAGS = [0, 0, 0, 0, 30, 900, 901, -900, -3600, 3600, 3601, -3601, DAY]
+_EXTREME_TIMES = ["03/10/2024 02:30:00", "01/01/0000 00:00:00", "01/01/1970 00:00:00", "12/31/9999 10:00:00"]
 _CITIES = ["Alder", "Birch", "Céder", "", "ALDER", "Birch ", "Ce\u0301der"]
 
 
@@ -117,7 +118,7 @@ def _readings(random: Random) -> list[dict]:
     rows = [_with_holes(random, row, keep=("publish_time",)) for row in rows]
     rows += [one(11, _NIGHT + 300 * slot, average_speed=55.0, total_flow=7 + (slot > 0)) for slot in range(-11, 12)]
     odd_times = ["11/3/2024 1:5:0", "02/30/2024 01:00:00", "11/03/2024 24:00:00", "11/03/2024 01:00:00\n", "", "noon"]
-    rows += [one(2, _NIGHT, time=text) for text in [*odd_times, "03/10/2024 02:30:00"]]
+    rows += [one(2, _NIGHT, time=text) for text in [*odd_times, *_EXTREME_TIMES]]
     return rows + random.sample(rows, 80)
 
 
@@ -129,6 +130,7 @@ def _detector_lines(random: Random) -> list[dict]:
     lines = []
     for number in range(400):
         time = building.detector_time(_NIGHT + 300 * random.randrange(-20, 40))
+        time = random.choice([time] * 60 + _EXTREME_TIMES)
         cells = [cell(time), cell("1", "2", "12"), cell("4"), cell("80"), cell("N"), "ML", cell("", ".5")]
         cells += [cell("10"), cell("0", "100"), cell("0", "31"), cell(".25"), cell("61.5", "40")]
         for _ in range(random.randrange(4)):

@@ -42,7 +42,7 @@ def inboxes(spark, tmp_path):
 
 @pytest.fixture
 def run(tmp_path):
-    return Run(str(tmp_path / "checkpoint"))
+    return Run(str(tmp_path / "checkpoint"), state_partitions=3)
 
 
 @pytest.fixture
@@ -76,6 +76,14 @@ def test_features_are_emitted_once_while_feeds_are_quiet_and_across_a_stop(spark
     )
 
 
+def test_the_state_fits_batches_that_hold_only_one_feed(spark, network, inboxes, run, output):
+    feeds, heartbeats = {feed: inboxes[feed].stream for feed in FEEDS}, inboxes["clock"].stream
+    for name, rows in [*reversed(example.FEED_ROWS.items()), ("clock", [((T + DAY) * MICROS,)])]:
+        inboxes[name].send(*rows)
+        finish(features.stream_features(feeds, network, output, f"{output}-aside", run, HOUR, heartbeats=heartbeats))
+    assert_same_rows(example.named(Table.open(spark, output).read()), example.FEATURES, 1e-6)
+
+
 def test_provisional_features_appear_at_once_and_are_revised(spark, network, inboxes, run, output):
     def after(*readings):
         inboxes["readings"].send(*readings)
