@@ -7,7 +7,7 @@ from lanewise.config import CONGESTED_MPH, HOUR, SLOT
 from lanewise.functions import times
 from lanewise.graph.components import with_components
 from lanewise.graph.roads import junction_ends
-from lanewise.operators.frames import least_per_key
+from lanewise.operators.frames import least_per_key, shuffled
 from lanewise.operators.network import Network
 from lanewise.operators.series import CELL, TIME_OF_WEEK, nearest_rank_values, number_runs, with_time_of_week
 from lanewise.sources.workspace import materialize
@@ -37,7 +37,7 @@ def top_bottlenecks(speeds: DataFrame, network: Network, top: int = 10, min_gain
     exits = located.groupBy(F.col("origin").alias("destination"), "timestamp").agg(F.max("speed").alias("exit_speed"))
     active = (
         located.where(F.col("speed") < CONGESTED_MPH)
-        .join(exits, ["destination", "timestamp"])
+        .join(shuffled(exits), ["destination", "timestamp"])
         .where(F.col("exit_speed") - F.col("speed") >= min_gain_mph)
         .groupBy(times.local_date(F.col("timestamp")).alias("day"), "segment_id")
         .agg(F.count("*").alias("n_active"), F.min("speed").alias("min_speed"))
@@ -134,4 +134,4 @@ def _runs_that_meet(cells: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("other"), (F.min("leaves") != F.max("leaves")).alias("in_and_out"))
         .where("in_and_out")
     )
-    return touches.join(meetings, ["junction", "timestamp"]).select("node", "other")
+    return touches.join(shuffled(meetings), ["junction", "timestamp"]).select("node", "other")

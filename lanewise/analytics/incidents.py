@@ -8,7 +8,7 @@ from lanewise.functions import times
 from lanewise.functions.common import is_plausible
 from lanewise.operators import matching
 from lanewise.operators.feeds import incident_point, station_readings, timed
-from lanewise.operators.frames import before_fan_out, greatest_per_key, least_per_key
+from lanewise.operators.frames import before_fan_out, greatest_per_key, least_per_key, shuffled
 from lanewise.operators.network import Network
 from lanewise.sources.workspace import materialize
 
@@ -100,7 +100,7 @@ def incident_speed_impact(
     for side, start in (("before", created - span), ("after", created)):
         n, total = (F.sum(F.when(instant.between(start, start + span - 1), F.col(name))) for name in ("n", "total"))
         measures += [F.zeroifnull(n).alias(f"n_{side}"), (total / n).alias(f"speed_{side}")]
-    return probes.join(observed, ["segment_id", "stretch"], "left").groupBy(described).agg(*measures)
+    return probes.join(shuffled(observed), ["segment_id", "stretch"], "left").groupBy(described).agg(*measures)
 
 
 def active_incident_exposure(

@@ -11,7 +11,7 @@ from lanewise.functions import geo
 from lanewise.functions.times import floor_divide
 from lanewise.graph.components import with_components
 from lanewise.operators import matching
-from lanewise.operators.frames import join_summary, least_per_key
+from lanewise.operators.frames import join_summary, least_per_key, shuffled
 from lanewise.sources.workspace import materialize
 
 # Two cells with more pairs of points than this are not searched in full before their witnesses have been tried.
@@ -84,7 +84,7 @@ def _neighbouring_boxes(points: DataFrame, reach: float, seconds: int) -> DataFr
     others = others.withColumn("period", F.explode(F.array(other_period, other_period - 1)))
     corner_reach = reach + _cell_side(reach)
     neighbours = matching.in_own_cell(boxes.withColumn("period", own_period), "low", corner_reach).join(
-        matching.in_reached_cells(others, "other_low", corner_reach), [*matching.CELL, "period"]
+        shuffled(matching.in_reached_cells(others, "other_low", corner_reach)), [*matching.CELL, "period"]
     )
 
     low, high, other_low, other_high = map(F.col, ("low", "high", "other_low", "other_high"))

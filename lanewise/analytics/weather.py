@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lanewise.config import DAY, HOUR, SLOT, WEATHER
 from lanewise.functions import times, vector
 from lanewise.operators.feeds import condition, station_readings, timed, valid_rows
-from lanewise.operators.frames import greatest_per_key
+from lanewise.operators.frames import greatest_per_key, shuffled
 from lanewise.operators.matching import readings_to_segments
 from lanewise.operators.network import Network
 from lanewise.operators.series import TIME_OF_WEEK, with_time_of_week
@@ -38,7 +38,7 @@ def readings_asof_weather(readings: DataFrame, reports: DataFrame, network: Netw
         & (times.round_down(F.col("event_time"), SLOT) == F.col("slot"))
         & F.col("event_time").between(dt, F.col("until"))
     )
-    return placed.join(in_force, applies, "left").select(
+    return placed.join(shuffled(in_force), applies, "left").select(
         "segment_id",
         "station_id",
         F.timestamp_seconds("event_time").alias("event_time"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lanewise.graph import linear_systems
 from lanewise.graph.components import with_components
 from lanewise.graph.roads import successions
-from lanewise.operators.frames import before_fan_out
+from lanewise.operators.frames import before_fan_out, shuffled
 from lanewise.operators.network import Network
 from lanewise.operators.series import CELL
 from lanewise.sources.workspace import materialize
@@ -27,9 +27,10 @@ def impute_network_speeds(
 
     measured = materialize(network.join(speeds, parts, ["segment_id"]), "measured-cells")
     moments = before_fan_out(measured.select("component", "timestamp").distinct())
-    missing = network.join(moments, parts, ["component"], spread_by=["timestamp"]).join(measured, CELL, "left_anti")
+    expected = network.join(moments, parts, ["component"], spread_by=["timestamp"])
+    missing = expected.join(shuffled(measured), CELL, "left_anti")
     known = measured.select(F.col("segment_id").alias("neighbour"), "timestamp", "speed")
-    pairs = missing.join(neighbours, "segment_id").join(known, ["neighbour", "timestamp"], "left")
+    pairs = missing.join(neighbours, "segment_id").join(shuffled(known), ["neighbour", "timestamp"], "left")
 
     # Each neighbour adds one to the diagonal, and either its speed to the right-hand side or -1 to its own column.
     diagonal = F.struct(F.col("segment_id").alias("column"), F.lit(1.0).alias("value"))

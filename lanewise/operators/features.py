@@ -32,7 +32,7 @@ from lanewise.functions import times, vector
 from lanewise.functions.common import lookup
 from lanewise.operators import matching
 from lanewise.operators.feeds import condition, incident_point, require_valid, timed, valid_rows
-from lanewise.operators.frames import before_fan_out, greatest_per_key, union_all, with_costly_column
+from lanewise.operators.frames import before_fan_out, greatest_per_key, shuffled, union_all, with_costly_column
 from lanewise.operators.network import Network
 from lanewise.sources.archives import Feeds
 
@@ -140,7 +140,7 @@ def impute_stations(readings: DataFrame, network: Network, settings: FeatureSett
     windows = matching.readings_to_segments(latest, network).select(_SEGMENT_WINDOW).distinct()
     listed = network.join(windows, network.stations.select("segment_id", "station_id", "weight"), ["segment_id"])
     measured = F.coalesce(F.col("average_speed") > 0, F.lit(False))
-    return listed.join(latest, ["station_id", "window_end"], "left").select(
+    return listed.join(shuffled(latest), ["station_id", "window_end"], "left").select(
         *_SEGMENT_WINDOW,
         "station_id",
         "weight",

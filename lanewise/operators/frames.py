@@ -74,11 +74,19 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 
+def shuffled(side: DataFrame) -> DataFrame:
+    """Keep a join side that grows with the data from being broadcast.
+
+    Spark would go by the size of the files behind it, and these tables compress a hundredfold.
+    """
+    return side.hint("merge")
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str) -> DataFrame:
     """A shuffle join in which the rows of each key are spread over :data:`SALTS` tasks by their other columns."""
     salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
+    return salted.join(shuffled(copies), [*on, "salt"], how).drop("salt")
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise import schemas
-from lanewise.operators.frames import broadcast_limit, salted_join
+from lanewise.operators.frames import broadcast_limit, salted_join, shuffled
 from lanewise.sources.workspace import materialize
 
 
@@ -103,7 +103,7 @@ class Network:
             return rows.join(F.broadcast(lookup), list(on), how)
         if spread_by:
             return salted_join(rows, lookup, on, spread_by, how)
-        return rows.join(lookup.hint("merge"), list(on), how)
+        return rows.join(shuffled(lookup), list(on), how)
 
     def attach_segment(self, rows: DataFrame, *columns: str | Column) -> DataFrame:
         """The rows whose ``segment_id`` is in this network, with that segment's ``columns``."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lanewise.config import SLOT
 from lanewise.functions import times, vector
 from lanewise.functions.common import is_plausible, percentile_rank
-from lanewise.operators.frames import greatest_per_key
+from lanewise.operators.frames import greatest_per_key, shuffled
 
 CELL = ["segment_id", "timestamp"]
 TIME_OF_WEEK = ["weekend", "hour"]
@@ -41,7 +41,7 @@ def labelled_vectors(log: DataFrame, version: int, horizon: int) -> DataFrame:
     """The :func:`logged_vectors` whose segment has one ``horizon`` seconds later, with its speed as ``target``."""
     # Shifting before the aggregation leaves both sides partitioned alike, so the join needs no shuffle of its own.
     later = logged_speeds(whole_vectors(log).withColumn("timestamp", F.col("timestamp") - horizon), version)
-    return logged_vectors(log, version).join(later.withColumnRenamed("speed", "target"), CELL)
+    return logged_vectors(log, version).join(shuffled(later.withColumnRenamed("speed", "target")), CELL)
 
 
 def with_time_of_week(rows: DataFrame, instant: Column | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from lanewise.functions import times
 from lanewise.ingest.readings import decode_readings
 from lanewise.operators import features, matching
 from lanewise.operators.feeds import station_readings
-from lanewise.operators.frames import greatest_per_key, use_all_cores
+from lanewise.operators.frames import greatest_per_key, shuffled, use_all_cores
 from lanewise.operators.network import Network
 from lanewise.schemas import DATE, DOUBLE, INSTANT, LONG, TEXT, record
 from lanewise.sources.archives import published_between
@@ -127,9 +127,9 @@ def refresh_late_speeds(
     first, last = touched.agg(F.min("window_end") - settings.window_size, F.max("window_end")).first()
     around = features.observations(station_readings(readings), READINGS).where(F.col("event_time").between(first, last))
     latest = features.latest_per_source(features.sliding_windows(around, settings), READINGS)
-    latest = latest.join(needed, ["station_id", "window_end"], "left_semi")
+    latest = latest.join(shuffled(needed), ["station_id", "window_end"], "left_semi")
     # A shared station also reaches segments that no late reading touched; their partial sums are dropped here.
-    speeds = features.speed_from_latest(latest, network).join(touched, _SEGMENT_WINDOW, "left_semi")
+    speeds = features.speed_from_latest(latest, network).join(shuffled(touched), _SEGMENT_WINDOW, "left_semi")
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
         fresh = F.col("fresh_speed")

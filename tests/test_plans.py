@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from lanewise.operators.series import labelled_vectors
 from lanewise.plans.features import build_features
 from lanewise.queries import find_queries
 from lanewise.queries.dataset import Dataset
@@ -46,6 +47,12 @@ def test_a_network_over_the_limit_is_never_broadcast(large_network_spark, plan_o
     assert "salt" in plan
 
 
+def test_examples_meet_their_targets_without_a_broadcast_or_another_shuffle(spark, plan_of):
+    plan = plan_of(labelled_vectors(Dataset(spark, data_folder("sf0.001"))["feature_log"], 3, 900), "simple")
+    assert "Broadcast" not in plan
+    assert plan.count("Exchange") == 2
+
+
 def test_a_choice_of_segments_reaches_the_scan(spark, plan_of):
     series = find_queries()["actual_speed_series"](spark, data_folder("sf0.001"), [1, 2])
     assert re.search(r"PushedFilters:.*In\(segment_id", plan_of(series))
