@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.sources.workspace import materialize
+from lanewise.sources.workspace import Keep, intermediates, materialize
 
 EDGES_PER_TASK = 500_000
 
@@ -26,7 +26,9 @@ def with_components(rows: DataFrame, node: str, edges: DataFrame, edges_per_task
     """
     one, other = edges.columns
     ends = [_as_text(F.least(one, other)).alias("one"), _as_text(F.greatest(one, other)).alias("other")]
-    labels = _labels(edges.where(F.col(one) != F.col(other)).select(ends), edges_per_task)
+    links = edges.where(F.col(one) != F.col(other)).select(ends)
+    with intermediates(rows.sparkSession, "contraction") as keep:
+        labels = materialize(_labels(links, edges_per_task, keep), "components")
     labelled = rows.join(labels, _as_text(F.col(node)) == labels["labelled"], "left")
     return labelled.withColumn("component", F.coalesce("label", _as_text(F.col(node)))).drop("labelled", "label")
 
@@ -36,19 +38,20 @@ def _as_text(node: Column) -> Column:
     return F.to_json(F.array(node))
 
 
-def _labels(edges: DataFrame, edges_per_task: int) -> DataFrame:
+def _labels(edges: DataFrame, edges_per_task: int, keep: Keep) -> DataFrame:
     """``labelled, label`` for every node that has an edge."""
     steps = []
     for seed in itertools.count():
-        edges = materialize(edges.distinct(), "edges")
+        edges = keep(edges.distinct())
         n_tasks = math.ceil(edges.count() / edges_per_task)
         priorities = {f"{end}_priority": F.xxhash64(end, F.lit(seed)) for end in ("one", "other")}
         task = F.pmod(F.xxhash64("one", "other", F.lit(seed)), F.lit(max(n_tasks, 1)))
         pieces = edges.withColumns({**priorities, "task": task}).groupBy("task")
-        roots = materialize(pieces.applyInArrow(_local_roots, "labelled string, label string"), "roots")
+        roots = pieces.applyInArrow(_local_roots, "labelled string, label string")
         if n_tasks <= 1:
             break
-        chosen = materialize(roots.groupBy("labelled").agg(F.min("label").alias("via")), "contraction")
+        roots = keep(roots)
+        chosen = keep(roots.groupBy("labelled").agg(F.min("label").alias("via")))
         steps.append(chosen)
         rivals = roots.join(chosen, "labelled").where(F.col("label") != F.col("via"))
         edges = rivals.select(F.col("via").alias("one"), F.col("label").alias("other"))
@@ -56,7 +59,7 @@ def _labels(edges: DataFrame, edges_per_task: int) -> DataFrame:
     labels = roots
     for chosen in reversed(steps):
         resolved = chosen.join(labels.withColumnRenamed("labelled", "via"), "via", "left")
-        labels = materialize(resolved.select("labelled", F.coalesce("label", "via").alias("label")), "labels")
+        labels = keep(resolved.select("labelled", F.coalesce("label", "via").alias("label")))
     return labels
 
 

@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.session import session_setting
+from lanewise.sources.files import ScratchFolder
+
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -28,6 +35,28 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage, and the optimizer learns the true size and can prune columns for each later use.
     """
-    path = new_folder(rows.sparkSession, purpose)
+    return _written(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def intermediates(spark: SparkSession, purpose: str) -> Iterator[Keep]:
+    """A function like :func:`materialize`, whose tables are removed when the block ends.
+
+    The shuffle files of each step go as soon as its table is written, so a long job holds only one step's at a time.
+    Whatever is to outlive the block must be materialized inside it.
+    """
+    folder = ScratchFolder(spark, new_folder(spark, purpose))
+
+    def keep(rows: DataFrame) -> DataFrame:
+        with session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+            return _written(rows, f"{folder.path}/{uuid.uuid4().hex}")
+
+    try:
+        yield keep
+    finally:
+        folder.remove()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
