@@ -6,8 +6,9 @@ text any number of results::
     <tool_call>{"id": "b", "name": "search", "arguments": {"query": "fog"}, "depends_on": ["a"]}</tool_call>
     <tool_result>{"id": "b", "content": ["any", "JSON"]}</tool_result>
 
-``arguments`` may also be a string that holds the JSON. A call can depend only on calls of its own or an earlier message.
-Turns therefore order all dependencies but those within a message, and the topological sort never leaves one row.
+``arguments`` may also be a string that holds the JSON. A call can depend only on calls of its own or an earlier
+message. Turns therefore order all dependencies but those within a message, and the topological sort never leaves one
+row.
 """
 
 from collections.abc import Mapping
@@ -41,7 +42,7 @@ class _Linked(NamedTuple):
 def format_conversations(
     messages: DataFrame, tools: Mapping[str, Mapping], messages_per_part: int = MESSAGES_PER_PART
 ) -> DataFrame:
-    """Per conversation: ``conv_id, first_turn, n_messages, n_calls, n_results``, its ``problems``, ``valid`` and ``json``.
+    """Per conversation: ``conv_id, first_turn, n_messages, n_calls, n_results, problems, valid, json``.
 
     ``tools`` maps each tool's name to the JSON Schema of its arguments. In the JSON, a message lists its calls in
     topological order, and their results follow it at once in that order. Nothing is left out for having a problem:
@@ -53,9 +54,9 @@ def format_conversations(
     - ``unknown_tool``, ``malformed_arguments``, or a violation such as ``required: $.city``.
 
     A conversation longer than ``messages_per_part`` turns or messages comes as several rows, with links made across all
-    of them. Equal rows count once. A null ``conv_id`` is a conversation of its own, a null turn comes first, and within a
-    turn a hash of role and text decides. A null role or text is written as null. Other columns are ignored, and an empty
-    table gives an empty one.
+    of them. Equal rows count once. A null ``conv_id`` is a conversation of its own, a null turn comes first, and within
+    a turn a hash of role and text decides. A null role or text is written as null. Other columns are ignored, and an
+    empty table gives an empty one.
     """
     with intermediates(messages.sparkSession, "tool-calls") as keep:
         turns = keep(_distinct_messages(messages))
@@ -67,7 +68,9 @@ def format_conversations(
 def _distinct_messages(messages: DataFrame) -> DataFrame:
     rows = messages.select("conv_id", F.col("turn").cast("long"), "role", "text").distinct()
     identity = F.xxhash64(F.to_json(F.struct("role", "text"))).alias("identity")
-    return rows.select(F.struct("conv_id").alias("conversation"), F.struct("turn", identity).alias("message"), "role", "text")
+    return rows.select(
+        F.struct("conv_id").alias("conversation"), F.struct("turn", identity).alias("message"), "role", "text"
+    )
 
 
 def _tagged(turns: DataFrame, role: str, pattern: str) -> DataFrame:
@@ -82,7 +85,9 @@ def _tagged(turns: DataFrame, role: str, pattern: str) -> DataFrame:
 def _calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     value = F.col("value")
     given = F.coalesce(member(value, "arguments"), F.parse_json(F.lit("{}")))
-    arguments = let(json_values.string(given), lambda text: F.when(text.isNull(), given).otherwise(json_values.parse(text)))
+    arguments = let(
+        json_values.string(given), lambda text: F.when(text.isNull(), given).otherwise(json_values.parse(text))
+    )
     needs = json_values.elements(F.coalesce(member(value, "depends_on"), F.parse_json(F.lit("[]"))))
     calls = with_costly_column(_tagged(turns, "assistant", _CALL), "arguments", arguments).withColumns(
         {
@@ -127,7 +132,9 @@ def _link(calls: DataFrame, results: DataFrame, keep: Keep) -> _Linked:
         return rows.join(one_per_key.hint("shuffle_hash"), on, how)
 
     owners = keep(calls.where(F.col("id").isNotNull()).groupBy(_IDENTIFIER).agg(F.min("place").alias("call")))
-    timely = hash_join(results, owners, _IDENTIFIER, "inner").where(F.struct("message.turn") >= F.struct("call.message.turn"))
+    timely = hash_join(results, owners, _IDENTIFIER, "inner").where(
+        F.struct("message.turn") >= F.struct("call.message.turn")
+    )
     answers = keep(timely.groupBy(*_IDENTIFIER, "call").agg(F.min(F.struct("place", "json")).alias("answer")))
     orphans = hash_join(results, answers.select("conversation", "answer.place"), ["conversation", "place"], "left_anti")
 
@@ -138,8 +145,12 @@ def _link(calls: DataFrame, results: DataFrame, keep: Keep) -> _Linked:
     waits = resolved.agg(F.collect_list(beside).alias("waits_for"), F.bool_or(unknown).alias("unknown"))
 
     links = hash_join(owners, answers.drop("call"), _IDENTIFIER, "left")
-    links = links.select("conversation", F.col("call").alias("place"), F.lit(True).alias("owns"), F.col("answer.json").alias("result"))
-    joined = hash_join(hash_join(calls, links, ["conversation", "place"], "left"), waits, ["conversation", "place"], "left")
+    links = links.select(
+        "conversation", F.col("call").alias("place"), F.lit(True).alias("owns"), F.col("answer.json").alias("result")
+    )
+    joined = hash_join(
+        hash_join(calls, links, ["conversation", "place"], "left"), waits, ["conversation", "place"], "left"
+    )
     faults = _listed(
         duplicate_id=F.col("id").isNotNull() & F.col("owns").isNull(),
         missing_result=F.col("owns") & F.col("result").isNull(),
@@ -165,7 +176,9 @@ def _ordered_calls(calls: DataFrame) -> DataFrame:
         return F.transform(listed["waits_for"], depth)
 
     depths = F.aggregate(listed, F.array_repeat(unsettled, unsettled), sweep)
-    ranked = F.sort_array(F.zip_with(depths, listed, lambda depth, call: F.struct(depth.alias("depth"), call.alias("call"))))
+    ranked = F.sort_array(
+        F.zip_with(depths, listed, lambda depth, call: F.struct(depth.alias("depth"), call.alias("call")))
+    )
     ordered = with_costly_column(calls.groupBy(_MESSAGE).agg(as_written.alias("calls")), "ranked", ranked)
     cyclic = _listed(cyclic_dependency=F.array_max("ranked.depth") == unsettled)
     problems = F.concat(F.flatten("calls.problems"), cyclic)
@@ -174,7 +187,9 @@ def _ordered_calls(calls: DataFrame) -> DataFrame:
 
 def _render(turns: DataFrame, ordered: DataFrame, orphans: DataFrame) -> DataFrame:
     """Per message, the JSON ``entries`` that take its place: itself, then the results that belong behind it."""
-    strays = orphans.groupBy(_MESSAGE).agg(F.sort_array(F.collect_list(F.struct("place", "json")))["json"].alias("strays"))
+    strays = orphans.groupBy(_MESSAGE).agg(
+        F.sort_array(F.collect_list(F.struct("place", "json")))["json"].alias("strays")
+    )
     joined = turns.join(ordered, _MESSAGE, "left").join(strays, _MESSAGE, "left")
 
     role, null = F.col("role"), F.lit("null")
@@ -183,14 +198,18 @@ def _render(turns: DataFrame, ordered: DataFrame, orphans: DataFrame) -> DataFra
     untagged = untagged.when(had_results, F.regexp_replace("text", _RESULT, ""))
     content = F.coalesce(F.btrim(untagged, F.lit(" \t\r\n")), "text")
     own = json_object(
-        role=F.coalesce(quoted(role), null), content=F.coalesce(quoted(content), null), tool_calls=json_array(F.col("calls.json"))
+        role=F.coalesce(quoted(role), null),
+        content=F.coalesce(quoted(content), null),
+        tool_calls=json_array(F.col("calls.json")),
     )
     emptied = (had_results & (content == "")).eqNullSafe(True)
     answers = F.coalesce(F.array_compact("calls.result"), F.array())
     problems = F.concat(F.coalesce("problems", F.array()), _listed(orphan_result=F.col("strays").isNotNull()))
     return joined.select(
         *_MESSAGE,
-        F.concat(F.array_compact(F.array(F.when(~emptied, own))), answers, F.coalesce("strays", F.array())).alias("entries"),
+        F.concat(
+            F.array_compact(F.array(F.when(~emptied, own))), answers, F.coalesce("strays", F.array())
+        ).alias("entries"),
         F.coalesce(F.array_size("calls"), F.lit(0)).alias("n_calls"),
         F.size(answers).alias("n_results"),
         problems.alias("problems"),

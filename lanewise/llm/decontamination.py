@@ -62,11 +62,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, evidence: Evidence =
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
-    """``documents`` with ``contaminated``, ``n_items``, and the ``matched_tokens`` and ``changed_slots`` of the longest leak.
+    """``documents`` with ``contaminated, n_items`` and the longest leak's ``matched_tokens, changed_slots``.
 
-    A null or empty text is clean, and a null or empty item matches nothing. Every row is judged by its own text, whether
-    its id is null or repeated. Of equally long leaks the one with more changes is reported. Long texts are read whole,
-    and the four columns replace any of the same name. An empty table gives an empty one, an empty benchmark flags none.
+    A null or empty text is clean, and a null or empty item matches nothing. Every row is judged by its own text,
+    whether its id is null or repeated. Of equally long leaks the one with more changes is reported. Long texts are read
+    whole, and the four columns replace any of the same name. An empty table gives an empty one, an empty benchmark
+    flags none.
     """
     longest = F.max(F.struct("matched_tokens", "changed"))
     findings = (
@@ -171,8 +172,12 @@ def _leaks(alignments: DataFrame, evidence: Evidence) -> DataFrame:
     consistent = alignments.where(F.col("slots") - F.col("conflicts") >= evidence.consistency * F.col("slots"))
     reading = ["key", "item", "reading", "n_tokens"]
     covered = consistent.select(*reading, "changed", F.explode("positions").alias("position"))
-    positions = covered.groupBy(*reading, "position").agg(F.bool_and(F.array_contains("changed", F.col("position"))).alias("changed"))
-    counts = positions.groupBy(reading).agg(F.count("*").alias("matched_tokens"), F.count_if("changed").alias("changed"))
+    positions = covered.groupBy(*reading, "position").agg(
+        F.bool_and(F.array_contains("changed", F.col("position"))).alias("changed")
+    )
+    counts = positions.groupBy(reading).agg(
+        F.count("*").alias("matched_tokens"), F.count_if("changed").alias("changed")
+    )
     scored = counts.withColumn("coverage", F.col("matched_tokens") / F.col("n_tokens"))
     enough = (F.col("matched_tokens") >= evidence.enough_tokens) | (F.col("coverage") >= evidence.enough_share)
     best = F.max(F.struct("coverage", "matched_tokens", "changed")).alias("best")

@@ -75,7 +75,9 @@ class ShingleSets(NamedTuple):
 
 def registers_per_band(threshold: float, miss_rate: float) -> int:
     """The longest bands with which a pair at the threshold shares none with a chance of ``miss_rate`` at most."""
-    return max((rows for rows in range(1, 17) if (1 - threshold**rows) ** (N_REGISTERS // rows) <= miss_rate), default=1)
+    return max(
+        (rows for rows in range(1, 17) if (1 - threshold**rows) ** (N_REGISTERS // rows) <= miss_rate), default=1
+    )
 
 
 def band_keys(registers: np.ndarray, per_band: int) -> np.ndarray:

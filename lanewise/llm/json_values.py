@@ -110,7 +110,9 @@ def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
     own = [F.when(~holds, f"{keyword}: {path}") for keyword, holds in _conditions(value, schema)]
     found = [F.array_compact(F.array(*own).cast("array<string>"))]
     if "items" in schema:
-        found.append(F.flatten(F.transform(elements(value), lambda item: violations(item, schema["items"], f"{path}[]"))))
+        found.append(
+            F.flatten(F.transform(elements(value), lambda item: violations(item, schema["items"], f"{path}[]")))
+        )
     if schema.keys() & _OBJECT_KEYWORDS:
         found.append(let(value.try_cast("map<string, variant>"), lambda members: _of_members(members, schema, path)))
     return F.array_distinct(F.flatten(F.array_compact(F.array(*found))))
@@ -143,7 +145,9 @@ def _conditions(value: Column, schema: Mapping) -> Iterator[tuple[str, Column]]:
         yield "type", reduce(operator.or_, (_has_type(value, name) for name in allowed))
     if "enum" in schema:
         form = {"ensure_ascii": False, "sort_keys": True, "separators": (",", ":")}
-        choices = [int(choice) if isinstance(choice, float) and choice.is_integer() else choice for choice in schema["enum"]]
+        choices = [
+            int(choice) if isinstance(choice, float) and choice.is_integer() else choice for choice in schema["enum"]
+        ]
         yield "enum", canonical(value).isin([json.dumps(choice, **form) for choice in choices])
     if "pattern" in schema:
         yield "pattern", string(value).rlike(schema["pattern"])

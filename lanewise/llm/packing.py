@@ -74,8 +74,8 @@ def token_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and the ``ids`` as
     little-endian unsigned 32-bit numbers. A null or empty text is the end id alone. Every row counts, whether its id is
-    null or repeated. Other columns are ignored, and an empty table gives an empty one. Only the submitting machine needs
-    the tokenizer's file, whose size does not depend on the data.
+    null or repeated. Other columns are ignored, and an empty table gives an empty one. Only the submitting machine
+    needs the tokenizer's file, whose size does not depend on the data.
     """
     encoder = share(documents.sparkSession, Encoder(tokenizer_path or default_tokenizer_path()))
     texts = documents.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
@@ -92,9 +92,9 @@ def pack_pieces(
     """``pieces`` with a ``sequence_id`` and their ``offset`` in that sequence, gapless from 0.
 
     It reads ``doc_id``, ``piece`` and ``length``, and carries all other columns along but those that it adds. A stream
-    arrives in waves of about twice ``open_sequences`` pieces, each wave longest first, so short pieces come while the gaps
-    that long ones left are still open. Ties go by id, and repeated rows are each placed. A length that is null or not
-    between 1 and ``capacity`` is an error.
+    arrives in waves of about twice ``open_sequences`` pieces, each wave longest first, so short pieces come while the
+    gaps that long ones left are still open. Ties go by id, and repeated rows are each placed. A length that is null or
+    not between 1 and ``capacity`` is an error.
     """
     stored = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     n_pieces = max(stored.count(), 1)
@@ -120,7 +120,12 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return (
         packed.groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
-        .select("sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets"))
+        .select(
+            "sequence_id",
+            ids.alias("ids"),
+            F.col("pieces.doc_id").alias("doc_ids"),
+            F.col("pieces.offset").alias("offsets"),
+        )
     )
 
 

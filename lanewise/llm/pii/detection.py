@@ -34,7 +34,9 @@ def fit_tagger(
     head = F.substring(valid_text(), 1, sample_characters).alias("text")
     spans = F.filter("spans", lambda span: span["start"] < sample_characters).alias("spans")
     rows = bounded_sample(labelled.select(head, spans), ["text"], sample_rows).collect()
-    examples = [(text, [Span(span.kind, span.start, min(span.end, len(text))) for span in own or []]) for text, own in rows]
+    examples = [
+        (text, [Span(span.kind, span.start, min(span.end, len(text))) for span in own or []]) for text, own in rows
+    ]
     return train(examples, schedule)
 
 
@@ -71,7 +73,10 @@ def redact_personal_data(documents: DataFrame, tagger: Network) -> DataFrame:
 
 
 def _findings(tagger: Network) -> Column:
-    """The ``spans`` of the column ``text``, and its ``redacted`` form if there are any. The tagger is a few kilobytes."""
+    """The ``spans`` of the column ``text``, and its ``redacted`` form if there are any.
+
+    The tagger is a few kilobytes, and travels with the task.
+    """
 
     @F.arrow_udf(_FINDINGS)
     def personal_data(texts: pa.Array) -> pa.Array:

@@ -34,9 +34,9 @@ def to_symbols(code_points: np.ndarray) -> np.ndarray:
 class Network(NamedTuple):
     """The weights. Tag 0 is outside any span, and tag ``k + 1`` is inside one of ``KINDS[k]``.
 
-    ``gates`` is ``[direction, 4 * hidden, hidden + embedded + 1]``: the input, forget and output gates and the candidate
-    cell, from the previous state, the symbol's ``embedding`` and a constant. ``readout`` turns each direction's state
-    into scores of tags, and ``transitions[a, b]`` is the score of tag ``b`` following tag ``a``.
+    ``gates`` is ``[direction, 4 * hidden, hidden + embedded + 1]``: the input, forget and output gates and the
+    candidate cell, from the previous state, the symbol's ``embedding`` and a constant. ``readout`` turns each
+    direction's state into scores of tags, and ``transitions[a, b]`` is the score of tag ``b`` following tag ``a``.
     """
 
     embedding: np.ndarray
@@ -49,7 +49,8 @@ class Network(NamedTuple):
         gates = random.normal(0, 0.08, (2, 4 * hidden, hidden + embedded + 1))
         gates[:, :, -1] = np.repeat([0.5, 0.8, 0.7, 0.5], hidden)
         readout, transitions = random.normal(0, 0.3, (2, N_TAGS, hidden)), 3.0 * (np.eye(N_TAGS) - 1)
-        return cls(*(part.astype(np.float32) for part in (random.normal(0, 0.5, (N_SYMBOLS, embedded)), gates, readout, transitions)))
+        embedding = random.normal(0, 0.5, (N_SYMBOLS, embedded))
+        return cls(*(weights.astype(np.float32) for weights in (embedding, gates, readout, transitions)))
 
     @property
     def hidden(self) -> int:

@@ -34,7 +34,9 @@ def tag_texts(network: Network, texts: pa.Array, window: int = WINDOW, overlap:
     row, core_start = arrays.owners(n_windows), arrays.ragged_ranges(0, n_windows) * core
     claims = {}
     for some in np.array_split(np.arange(len(row)), -(-len(row) // _WINDOWS_AT_ONCE)) if len(row) else []:
-        tags = network.decode(np.lib.stride_tricks.sliding_window_view(line, window)[padded[row[some]] + core_start[some]].T)
+        tags = network.decode(
+            np.lib.stride_tricks.sliding_window_view(line, window)[padded[row[some]] + core_start[some]].T
+        )
         for column in np.flatnonzero(tags.any(axis=0)):
             text, first = int(row[some[column]]), int(core_start[some[column]])
             owned = range(first, min(first + core, lengths[text]))
@@ -45,7 +47,9 @@ def tag_texts(network: Network, texts: pa.Array, window: int = WINDOW, overlap:
 def _claims(tags: np.ndarray, origin: int, owned: range, length: int) -> Iterator[tuple[int, int, str, int]]:
     """The start, end, kind and number of owned characters of each span of one window that has any."""
     starts = arrays.run_starts(tags)
-    for start, end, tag in zip((origin + starts).tolist(), [*(origin + starts[1:]).tolist(), origin + len(tags)], tags[starts]):
+    for start, end, tag in zip(
+        (origin + starts).tolist(), [*(origin + starts[1:]).tolist(), origin + len(tags)], tags[starts]
+    ):
         votes = min(end, owned.stop) - max(start, owned.start)
         if tag != OUTSIDE and votes > 0:
             yield max(start, 0), min(end, length), KINDS[tag - 1], votes

@@ -124,7 +124,9 @@ def thresholds(sketches: DataFrame, rules: Sequence[Rule] = RULES, min_group: in
     chosen = levels.withColumn("quartiles", F.coalesce(*trusted, "of_corpus"))
 
     def setting(name: str) -> Column:
-        return F.create_map(*(F.lit(part) for rule in rules for part in (rule.name, getattr(rule, name))))[F.col("rule")]
+        return F.create_map(
+            *(F.lit(part) for rule in rules for part in (rule.name, getattr(rule, name)))
+        )[F.col("rule")]
 
     lower, upper = F.col("quartiles.lower"), F.col("quartiles.upper")
     margin = setting("reach") * F.greatest(upper - lower, setting("least_spread"))
@@ -186,7 +188,9 @@ def _count_repeated_words(words: Column) -> Column:
     keys = F.transform(starts, lambda start: F.xxhash64(*window(start)).bitwiseAND(~position_bits).bitwiseOR(start))
     suspects = F.transform(let(F.sort_array(keys), lambda in_order: with_a_twin(in_order, same_hash)), spelled_out)
     repeated = let(
-        F.sort_array(suspects), lambda in_order: with_a_twin(in_order, lambda one, other: one["words"] == other["words"])
+        F.sort_array(suspects), lambda in_order: with_a_twin(
+            in_order, lambda one, other: one["words"] == other["words"]
+        )
     )
     covered = F.flatten(F.transform(repeated["start"], lambda start: F.array(start, start + 1, start + 2)))
     return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
@@ -197,7 +201,7 @@ def _bin(signal: Column) -> Column:
 
 
 def _quartiles(sketches: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    """Per rule and value of ``by``, a struct of its ``size`` and quartiles. A sketch has a few thousand bins at most."""
+    """Per rule and value of ``by``, its ``size`` and quartiles. A sketch has a few thousand bins at most."""
     sketch = Window.partitionBy(*by, "rule")
     share = F.sum("count").over(sketch.orderBy("bin")) / F.sum("count").over(sketch)
     ranked = merge_sketches(sketches, by).withColumn("share", share)

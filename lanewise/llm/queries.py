@@ -37,13 +37,17 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality counts, and whether it stays within the thresholds of its language and source."""
     judged = quality.judge_documents(read_table(spark, folder, "documents"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("broken_rules", ",").alias("broken_rules"))
+    return judged.select(
+        "doc_id", *counts, "base_failed", "kept", F.array_join("broken_rules", ",").alias("broken_rules")
+    )
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which rule."""
     rules = spark.createDataFrame(URL_RULES, url_filter.RULE_SCHEMA)
-    return url_filter.judge_urls(read_table(spark, folder, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
+    return url_filter.judge_urls(read_table(spark, folder, "pages"), rules).select(
+        "page_id", "host", "path", "rule", "verdict"
+    )
 
 
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +97,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter(matched, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+        )
 
     digest = F.sha2(listed(matched), 256).alias("base_sha256")
     return found.select("doc_id", *map(count, PATTERN_KINDS), digest, listed(F.col("spans")).alias("spans"))

@@ -94,7 +94,7 @@ def _fragments(texts: DataFrame, min_length: int, keep: Keep) -> DataFrame:
 
 
 def _with_shards(fragments: DataFrame, shard_bytes: int, keep: Keep) -> DataFrame:
-    """``fragments`` with their ``shard``, and whether it is one of several parts into which their home was ``split``."""
+    """``fragments`` with their ``shard``, and whether their home was ``split`` into several."""
     sizes = fragments.groupBy("home").agg(F.ceil(F.sum(F.col("end") - F.col("start")) / shard_bytes).alias("n_parts"))
     sized = fragments.join(keep(sizes.where(F.col("n_parts") > 1)), "home", "left")
     shard = F.xxhash64("home", hash_part("n_parts", "doc_id", "start"))

@@ -30,9 +30,9 @@ class Balance:
     """How shards are balanced. ``weights`` says how much each of the :data:`DIMENSIONS` counts.
 
     A group is heavy from ``heavy_share`` of a shard's capacity in any dimension, so there are at most
-    ``3 * n_shards / heavy_share`` of them. A group of more than ``whole_rows`` rows that exceeds a whole shard would make
-    balance impossible; it is cut by id into heavy parts. A lane has about ``lane_groups`` groups, and slots are numbered
-    in cells of about ``cell_rows`` rows.
+    ``3 * n_shards / heavy_share`` of them. A group of more than ``whole_rows`` rows that exceeds a whole shard would
+    make balance impossible; it is cut by id into heavy parts. A lane has about ``lane_groups`` groups, and slots are
+    numbered in cells of about ``cell_rows`` rows.
     """
 
     n_shards: int = 16
@@ -55,7 +55,9 @@ def assign_shards(documents: DataFrame, balance: Balance = Balance(), tokens: Co
     n_tokens = F.regexp_count(text, F.lit(WORD)) + 1 if tokens is None else F.coalesce(tokens, F.lit(0))
     measures = {"size": F.octet_length(text).cast("long") + 1, "n_tokens": n_tokens.cast("long")}
     keyed = documents.withColumns(measures).drop("shard", "slot")
-    keyed = keyed.select(F.unhex(F.sha2(text, 256)).alias("digest"), F.xxhash64("doc_id").alias("draw"), F.struct("*").alias("row"))
+    keyed = keyed.select(
+        F.unhex(F.sha2(text, 256)).alias("digest"), F.xxhash64("doc_id").alias("draw"), F.struct("*").alias("row")
+    )
 
     with intermediates(documents.sparkSession, "shard-groups") as keep:
         rows = keep(keyed.select("digest", "draw", "row.size", "row.n_tokens"))
@@ -66,19 +68,24 @@ def assign_shards(documents: DataFrame, balance: Balance = Balance(), tokens: Co
 
         def located(some: DataFrame) -> DataFrame:
             shard = F.element_at("shards", F.pmod("draw", "n_parts"))
-            return some.join(shards, "digest").withColumns({"shard": shard, "cell": hash_part(n_cells, "draw", "digest")})
+            return some.join(shards, "digest").withColumns(
+                {"shard": shard, "cell": hash_part(n_cells, "draw", "digest")}
+            )
 
         first_slot = F.sum("count").over(Window.partitionBy("shard").orderBy("cell")) - F.col("count")
         cells = located(rows).groupBy("shard", "cell").count().select("shard", "cell", first_slot.alias("first_slot"))
         cells = materialize(cells, "shard-cells")
 
     before = F.row_number().over(Window.partitionBy("shard", "cell").orderBy("draw", "digest")) - 1
-    return located(keyed).join(cells, ["shard", "cell"]).select("row.*", "shard", (F.col("first_slot") + before).alias("slot"))
+    return located(keyed).join(cells, ["shard", "cell"]).select(
+        "row.*", "shard", (F.col("first_slot") + before).alias("slot")
+    )
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write the result of :func:`assign_shards` with one folder per shard, whose files hold its slots in order."""
-    sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path)
 
 
 def place_vectors(demands: np.ndarray, shares: np.ndarray, weights: np.ndarray, wave: int) -> np.ndarray:

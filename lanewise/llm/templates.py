@@ -16,7 +16,8 @@ NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven t
     seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
     dozen""".split()
 UNITS = """second minute hour day week month year millimeter centimeter meter metre kilometer kilometre yard mile gram
-    kilogram ton ounce pound milliliter liter litre cup gallon acre hectare degree watt volt joule cent dollar euro""".split()
+    kilogram ton ounce pound milliliter liter litre cup gallon acre hectare degree watt volt joule cent dollar
+    euro""".split()
 IRREGULAR_UNITS = "inch inches foot feet percent yen celsius fahrenheit".split()
 UNIT_SYMBOLS = "ms s min h hr mm cm m km ft yd mi mg g kg oz lb lbs ml l mph kph kw usd eur".split()
 SENTENCE_OPENERS = """the an this that these those there each every all some it he she they we you his her their what

@@ -43,8 +43,8 @@ def default_tokenizer_path() -> str:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    With a word-level vocabulary, each distinct word is encoded once, and up to ``remembered_words`` of them are kept for
-    later calls. Broadcast an encoder so that they last as long as the worker. Other vocabularies get whole texts.
+    With a word-level vocabulary, each distinct word is encoded once, and up to ``remembered_words`` of them are kept
+    for later calls. Broadcast an encoder so that they last as long as the worker. Other vocabularies get whole texts.
     """
 
     def __init__(self, path: str, remembered_words: int = REMEMBERED_WORDS):
@@ -80,7 +80,8 @@ class Encoder:
         words, ids = pa.concat_arrays([self._known_words, new]), pa.concat_arrays([self._known_ids, *encoded])
         asked_as = pa.concat_arrays([asked_as, pc.indices_nonzero(is_new).cast(asked_as.type)])
         answer = ids.take(pc.inverse_permutation(asked_as, max_index=len(distinct) - 1))
-        self._known_words, self._known_ids = (words, ids) if len(words) <= self._remembered_words else (distinct, answer)
+        all_fit = len(words) <= self._remembered_words
+        self._known_words, self._known_ids = (words, ids) if all_fit else (distinct, answer)
         return answer
 
 

@@ -76,13 +76,14 @@ class RuleTrie:
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, trie_bytes: int = TRIE_BYTES) -> DataFrame:
     """``pages`` with the ``host`` and ``path`` of their ``url``, the winning ``rule`` if any, and the ``verdict``.
 
-    ``rules`` has the columns of :data:`RULE_SCHEMA`. A rule fits its host and all subdomains where the URL's path starts
-    with its own; a null or empty part fits anything. The longest rule wins, and a block wins a tie. A verdict other than
-    allow or block is an error. Rules beyond ``trie_bytes`` are dealt into several tries, which are applied in turn.
+    ``rules`` has the columns of :data:`RULE_SCHEMA`. A rule fits its host and all subdomains where the URL's path
+    starts with its own; a null or empty part fits anything. The longest rule wins, and a block wins a tie. A verdict
+    other than allow or block is an error. Rules beyond ``trie_bytes`` are dealt into several tries, which are applied
+    in turn.
 
     The host is all that stands between ``://`` and the path, with A-Z lower-cased. A URL that is null or lacks ``://``
-    has an empty host and path. Every row is judged by itself, the four columns replace any of the same name, and an empty
-    table gives an empty one.
+    has an empty host and path. Every row is judged by itself, the four columns replace any of the same name, and an
+    empty table gives an empty one.
     """
     url = valid_text("url")
     host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group) for group in (1, 2))

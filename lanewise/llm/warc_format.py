@@ -1,7 +1,7 @@
 """WARC 1.1 records, and the frames of a Zstandard-compressed WARC file.
 
-Such a file opens with a skippable frame that holds its dictionary. Every record is then a frame of its own, so it can be
-read from its offset alone. Other skippable frames may follow any record and mean nothing.
+Such a file opens with a skippable frame that holds its dictionary. Every record is then a frame of its own, so it can
+be read from its offset alone. Other skippable frames may follow any record and mean nothing.
 """
 
 import struct

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from lanewise.llm.queries import statement
 from tests.comparing import assert_same_rows, data_folder
 
-DOCUMENTS = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+DOCUMENTS = {
+    "doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()
+}
 
 # Names that the operators use for their own columns.
 CLASHING = """key row found rank kept spans digest draw shard slot size cell count start end offset piece length stream

@@ -24,7 +24,9 @@ def test_windows_hash_alike_exactly_if_their_symbols_are_equal(symbols, width):
 @given(st.lists(st.integers(0, 9)).map(sorted), st.integers(1, 7), st.integers(1, 7))
 def test_regrouped_batches_hold_all_rows_and_cut_no_group(keys, batch_rows, limit):
     batches = pa.table({"key": pa.array(keys, pa.int64())}).to_batches(batch_rows)
-    packs = [pack["key"].to_pylist() for pack in arrays.whole_groups(batches, "key", lambda rows: [1] * len(rows), limit)]
+    packs = [
+        pack["key"].to_pylist() for pack in arrays.whole_groups(batches, "key", lambda rows: [1] * len(rows), limit)
+    ]
     assert sum(packs, []) == keys
     assert all(one[-1] != other[0] for one, other in zip(packs, packs[1:]))
 

@@ -82,7 +82,11 @@ def test_results_follow_their_calls_in_dependency_order(spark):
     route = {"id": "b", "name": "route", "arguments": {"città": "Éze", "mode": None}, "depends_on": ["a"]}
     messages = [
         {"role": "user", "content": 'Say "hi"'},
-        {"role": "assistant", "content": "Let me see.", "tool_calls": [{"id": "a", "name": "ping", "arguments": {}}, route]},
+        {
+            "role": "assistant",
+            "content": "Let me see.",
+            "tool_calls": [{"id": "a", "name": "ping", "arguments": {}}, route],
+        },
         {"role": "tool", "tool_call_id": "a", "content": "ok"},
         {"role": "tool", "tool_call_id": "b", "content": {"a": "é", "z": 1}},
         {"role": "user", "content": "Well?"},
@@ -109,11 +113,19 @@ def test_order_equals_that_of_a_plain_topological_sort(spark):
 
 def test_each_fault_is_named_and_nothing_is_lost(large_network_spark):
     cases = [
-        (["cyclic_dependency"], 4, [call("a", "b") + call("b", "a") + call("c"), result("a") + result("b") + result("c")]),
+        (
+            ["cyclic_dependency"],
+            4,
+            [call("a", "b") + call("b", "a") + call("c"), result("a") + result("b") + result("c")],
+        ),
         (["unknown_dependency"], 4, [call("a", "b"), result("a"), call("b", "a"), result("b")]),
         (["duplicate_id", "orphan_result"], 4, [call("a"), result("a"), call("a"), result("a")]),
         (["missing_result", "orphan_result"], 3, ["", result("a"), call("a")]),
-        (["malformed_call", "orphan_result"], 2, ["<tool_call>{</tool_call>" + call(7), "<tool_result>]</tool_result>"]),
+        (
+            ["malformed_call", "orphan_result"],
+            2,
+            ["<tool_call>{</tool_call>" + call(7), "<tool_result>]</tool_result>"],
+        ),
         (["unknown_tool"], 2, [call("a", name="nope"), result("a")]),
         (["malformed_arguments"], 2, [call("a", arguments="{"), result("a")]),
         (["required: $.città"], 3, [call("a", name="route"), "aside " + result("a")]),
@@ -121,13 +133,17 @@ def test_each_fault_is_named_and_nothing_is_lost(large_network_spark):
     roles = ["assistant", "tool"] * 2
     rows = [(number, turn, roles[turn], text) for number, case in enumerate(cases) for turn, text in enumerate(case[2])]
     conversations = formatted(large_network_spark, rows)
-    assert [(row.problems, row.n_messages, row.valid) for row in conversations] == [(*case[:2], False) for case in cases]
+    assert [(row.problems, row.n_messages, row.valid) for row in conversations] == [
+        (*case[:2], False) for case in cases
+    ]
     assert all(row.json == canonical(json.loads(row.json)) for row in conversations)
 
 
 def test_odd_rows_and_a_conversation_in_parts(spark):
     long = "<tool_call>" * 20_000 + prose(0, 100_000)
-    rows = [(None, None, "assistant", call("a")), (None, 0, "tool", result("a")), (1, 0, None, None), (1, 0, None, None)]
+    rows = [
+        (None, None, "assistant", call("a")), (None, 0, "tool", result("a")), (1, 0, None, None), (1, 0, None, None)
+    ]
     rows += [(1, 1, "assistant", long), (2, 0, "assistant", call("a")), (2, 9, "tool", result("a")), (2, 8, "user", "")]
     rows += [(3, 0, "user", str(tie)) for tie in range(6)]
     parts = formatted(spark, rows, messages_per_part=4)
@@ -142,7 +158,11 @@ def test_odd_rows_and_a_conversation_in_parts(spark):
 
 def test_plain_conversations_keep_every_turn(spark):
     rows = sorted(tuple(row.values()) for row in sample_table("conversations"))
-    turns = [(row.conv_id, one["role"], one["content"]) for row in formatted(spark, rows) for one in json.loads(row.json)["messages"]]
+    turns = [
+        (row.conv_id, one["role"], one["content"])
+        for row in formatted(spark, rows)
+        for one in json.loads(row.json)["messages"]
+    ]
     assert turns == [(conv_id, role, text) for conv_id, _, role, text in rows]
 
 

@@ -14,7 +14,14 @@ from tests.llm.corpus import documents, odd_rows, prose, sample_table, table, wi
 BENCHMARK = {"item_id": pa.int64(), "text": pa.string()}
 FORM = "{} walks {} {} to meet {} at the old mill, and then {} rides {} {} back with {}. How many {} did they cover?"
 QUESTION = FORM.format("Alice", 3, "miles", "Bob", "Alice", 12, "miles", "Bob", "miles")
-ITEMS = [(1, QUESTION), (2, QUESTION), (3, "name the longest river of the driest land"), (4, "two words"), (5, None), (None, "")]
+ITEMS = [
+    (1, QUESTION),
+    (2, QUESTION),
+    (3, "name the longest river of the driest land"),
+    (4, "two words"),
+    (5, None),
+    (None, ""),
+]
 
 
 def test_tokens_get_typed_placeholders():
@@ -30,7 +37,9 @@ def test_restated_questions_are_caught_only_with_consistent_slots(large_network_
         QUESTION,
         QUESTION.upper().replace(",", " -\n"),
         FORM.format("Mary Jane", "4.5", "meters", "Émile", "Mary Jane", "twenty-one", "meters", "Émile", "meters"),
-        FORM.format("Bob", 7, "miles", "Alice", "Bob", 7, "miles", "Alice", "miles").replace("and then", "and only then"),
+        FORM.format("Bob", 7, "miles", "Alice", "Bob", 7, "miles", "Alice", "miles").replace(
+            "and then", "and only then"
+        ),
         "Name the longest river of the driest land!",
         FORM.format("Carol", 3, "hours", "Dan", "Erin", 12, "miles", "Frank", "grams"),
         FORM.format("Carol", 9, "miles", "Carol", "Carol", 8, "yards", "Carol", "miles"),
@@ -59,7 +68,9 @@ def test_odd_rows_are_each_judged_by_their_own_text(spark):
     clean = [*odd_rows(), (20, QUESTION[:half]), (21, QUESTION[half : 2 * half])]
     leaking = [(None, QUESTION), (5, QUESTION), (5, QUESTION), (30, f"{prose(0, 200_000)} {QUESTION}")]
     rows, benchmark = with_clashing_columns(documents(spark, clean + leaking)), table(spark, BENCHMARK, ITEMS)
-    assert_same_rows(drop_contaminated(rows, with_clashing_columns(benchmark)), with_clashing_columns(documents(spark, clean)))
+    assert_same_rows(
+        drop_contaminated(rows, with_clashing_columns(benchmark)), with_clashing_columns(documents(spark, clean))
+    )
     flagged = flag_contaminated(rows, benchmark).where("contaminated").select("doc_id", "n_items", "key")
     assert_same_rows(flagged, [(doc_id, 1, "own key") for doc_id, _ in leaking])
 

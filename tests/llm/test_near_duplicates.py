@@ -63,10 +63,14 @@ def test_chains_crowds_and_near_misses_equal_brute_force(large_network_spark, ti
     # These share most of their text, so a bucket's hub is seldom similar enough to its other members.
     crowd = [f"{prose(1, 100)} {prose(100 + number // 2, draw.randint(17, 30))} {number}" for number in range(160)]
     copies = [prose(2, 60).upper(), prose(2, 60).upper().replace(" ", "\n ")] * 20
-    borderline = [prose(3, 104), prose(3, 79), prose(4, 104), prose(4, 78), "one two", "ONE  two", "one two three", "é", "É"]
+    borderline = [
+        prose(3, 104), prose(3, 79), prose(4, 104), prose(4, 78), "one two", "ONE  two", "one two three", "é", "É"
+    ]
     texts = [*chain, *crowd, *copies, *borderline]
     numbered = dict(zip(draw.sample(range(-500, 500), len(texts)), texts))
-    groups = near_duplicate_groups(documents(large_network_spark, numbered.items()), Similarity(tile_documents=tile_documents))
+    groups = near_duplicate_groups(
+        documents(large_network_spark, numbered.items()), Similarity(tile_documents=tile_documents)
+    )
     assert_same_rows(groups, brute_force(numbered))
 
 

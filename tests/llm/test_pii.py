@@ -21,6 +21,7 @@ from tests.comparing import assert_same_rows, data_folder
 from tests.llm.corpus import documents, odd_rows, prose, sample_table, with_clashing_columns
 
 KEY = "9f2c41d07ab35e68c1d2e3f4a5b60718293a4b5c"
+FRAGMENTS = [*"a@._+- (é", "a@b.c", "1.", "0255.", "256", "1.2.3", "4111 1111", "11111111", "+1", "555"]
 
 
 def plain_search(text: str) -> list[tuple]:
@@ -37,7 +38,12 @@ def plain_search(text: str) -> list[tuple]:
         "card": (r"[0-9]([\x20-]?[0-9])+", is_card),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
     }
-    return [(kind, *m.span()) for kind, (pattern, passes) in kinds.items() for m in re.finditer(pattern, text) if passes(m[0])]
+    return [
+        (kind, *m.span())
+        for kind, (pattern, passes) in kinds.items()
+        for m in re.finditer(pattern, text)
+        if passes(m[0])
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +52,7 @@ def tagger(spark):
 
 
 @settings(max_examples=1500)
-@given(st.lists(st.sampled_from([*"a@._+- (é", "a@b.c", "1.", "0255.", "256", "1.2.3", "4111 1111", "11111111", "+1", "555"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_patterns_equal_a_plain_search(parts):
     assert pattern_spans("".join(parts)) == plain_search("".join(parts))
 
@@ -64,14 +70,18 @@ def test_gradients_equal_finite_differences():
     for weights, gradient in zip(network, gradients):
         nudge = 1e-7 * draw.normal(size=weights.shape)
         weights += nudge
-        assert loss_and_gradients(network, symbols, tags, leak=0)[0] - loss == pytest.approx((gradient * nudge).sum(), 1e-3)
+        assert loss_and_gradients(network, symbols, tags, leak=0)[0] - loss == pytest.approx(
+            (gradient * nudge).sum(), 1e-3
+        )
         weights -= nudge
 
 
 def test_decoding_finds_the_best_of_all_paths():
     draw = np.random.default_rng(1)
     network = Network.untrained(3, 2, draw)
-    network = network._replace(readout=100 * network.readout, transitions=draw.normal(size=(N_TAGS, N_TAGS)).astype(np.float32))
+    network = network._replace(
+        readout=100 * network.readout, transitions=draw.normal(size=(N_TAGS, N_TAGS)).astype(np.float32)
+    )
     symbols, paths = draw.integers(0, 128, (4, 60)), np.array(list(product(range(N_TAGS), repeat=4)))
     moves = network.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
     scores = network.emissions(symbols)[np.arange(4), paths].sum(axis=1) + moves[:, None]
@@ -105,7 +115,9 @@ def test_query_keeps_all_pattern_spans_adds_secrets_and_leaves_prose_alone(spark
         text, row = document["text"], results.pop(document["doc_id"])
         base = [f"{kind}:{start}:{end}" for kind, start, end in plain_search(text)]
         secrets = [f"secret:{key.start()}:{key.end()}" for key in re.finditer("[0-9a-f]{40}", text)]
-        assert row[1:5] == tuple(sum(span.startswith(kind) for span in base) for kind in ("email", "ip", "card", "phone"))
+        assert row[1:5] == tuple(
+            sum(span.startswith(kind) for span in base) for kind in ("email", "ip", "card", "phone")
+        )
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert {*base, *secrets} <= {*row.spans.split(",")} and (not row.spans or re.search("[0-9]{2}|@", text))
     assert not results

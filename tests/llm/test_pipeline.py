@@ -13,7 +13,9 @@ ITEM = prose(100, 20)
 
 def write_tables(spark, folder, rows) -> str:
     with_clashing_columns(documents(spark, rows)).write.parquet(str(folder / "documents.parquet"))
-    table(spark, {"item_id": pa.int64(), "text": pa.string()}, [(0, ITEM)]).write.parquet(str(folder / "benchmark.parquet"))
+    table(spark, {"item_id": pa.int64(), "text": pa.string()}, [(0, ITEM)]).write.parquet(
+        str(folder / "benchmark.parquet")
+    )
     return str(folder)
 
 

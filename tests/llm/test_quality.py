@@ -39,16 +39,22 @@ def test_counts_match_the_statement_on_odd_texts(large_network_spark, tmp_path):
 
 def test_counts_worked_by_hand(spark):
     rows = documents(spark, [(1, "a b c x\n\n \na b c x\n<é>"), (2, "a a a a"), (3, "a a a")])
-    counts = quality.measure(rows).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    counts = quality.measure(rows).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    )
     assert_same_rows(counts, [(1, 9, 11, 2, 1, 8), (2, 4, 4, 0, 0, 4), (3, 3, 3, 0, 0, 0)])
 
 
 def test_thresholds_adapt_to_the_source_and_small_sources_follow_their_language(spark):
     rows = [(number, prose(number, 80), "en", "books") for number in range(100)]
     rows += [(100 + number, with_symbols(number), "en", "markup") for number in range(20)]
-    rows += [(200, with_symbols(0), "en", "books"), (201, with_symbols(0), "en", "rare"), (202, prose(0, 80), "xx", "rare")]
+    rows += [
+        (200, with_symbols(0), "en", "books"), (201, with_symbols(0), "en", "rare"), (202, prose(0, 80), "xx", "rare")
+    ]
     judged = quality.judge_documents(documents(spark, rows), min_group=20)
-    assert_same_rows(judged.where("NOT kept").select("doc_id", "broken_rules"), [(200, ["symbols"]), (201, ["symbols"])])
+    assert_same_rows(
+        judged.where("NOT kept").select("doc_id", "broken_rules"), [(200, ["symbols"]), (201, ["symbols"])]
+    )
 
 
 def test_sketches_of_parts_merge_into_that_of_the_whole_without_python(spark):
@@ -62,7 +68,9 @@ def test_odd_rows_are_each_judged_by_their_own_text(spark):
     rows = with_clashing_columns(documents(spark, [*odd_rows(), (4, "too short", "en", "web")]))
     kept = quality.drop_low_quality(rows)
     assert kept.schema.simpleString() == rows.schema.simpleString()
-    assert_same_rows(kept.select("doc_id", "kept"), [(doc_id, "own kept") for doc_id in (4, 5, 5, 6, 6, None, -(2**63))])
+    assert_same_rows(
+        kept.select("doc_id", "kept"), [(doc_id, "own kept") for doc_id in (4, 5, 5, 6, 6, None, -(2**63))]
+    )
 
 
 def test_empty_table(spark):

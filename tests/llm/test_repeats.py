@@ -28,16 +28,22 @@ def brute_force(texts: dict[int, str | None], length: int) -> list[tuple]:
     return rows
 
 
-@given(st.sampled_from([0, 1, 3, 255, 2**40]).flatmap(lambda top: st.lists(st.integers(0, top), max_size=80)), st.integers(1, 4))
+@given(
+    st.sampled_from([0, 1, 3, 255, 2**40]).flatmap(lambda top: st.lists(st.integers(0, top), max_size=80)),
+    st.integers(1, 4),
+)
 def test_suffix_array_sorts_all_suffixes(period, copies):
     symbols = period * copies
-    assert suffix_array(np.array(symbols, np.int64)).tolist() == sorted(range(len(symbols)), key=lambda at: symbols[at:])
+    assert suffix_array(np.array(symbols, np.int64)).tolist() == sorted(
+        range(len(symbols)), key=lambda at: symbols[at:]
+    )
 
 
 def test_query_equals_brute_force(spark):
     expected = brute_force({row["doc_id"]: row["text"] for row in sample_table("documents")}, 100)
     digests = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for doc_id, size, spans, kept in expected
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in expected
     ]
     assert_same_rows(repeated_substrings(spark, data_folder("sf0.01")), digests)
 
@@ -50,7 +56,9 @@ def test_overlapping_and_crowded_passages_equal_brute_force(large_network_spark,
         starts = [draw.randrange(len(source)) for _ in range(3)]
         texts[doc_id] = "".join(source[start : start + draw.choice([40, 95, 99, 100, 101, 260])] for start in starts)
     texts |= {500: "q" * 100, 501: "r" * 101, 502: prose(1, 30_000) * 2, 503: "s" * 99, 504: "s" * 99}
-    assert_same_rows(remove_repeats(documents(large_network_spark, texts.items()), length, shard_bytes), brute_force(texts, length))
+    assert_same_rows(
+        remove_repeats(documents(large_network_spark, texts.items()), length, shard_bytes), brute_force(texts, length)
+    )
 
 
 def test_odd_rows(spark):

@@ -30,7 +30,10 @@ def pages(spark, urls):
     return with_clashing_columns(table(spark, {"url": pa.string()}, [(url,) for url in urls]))
 
 
-@given(st.lists(st.tuples(HOSTS, PATHS, st.sampled_from(["allow", "block"])), min_size=10), st.lists(st.tuples(HOSTS, PATHS)))
+@given(
+    st.lists(st.tuples(HOSTS, PATHS, st.sampled_from(["allow", "block"])), min_size=10),
+    st.lists(st.tuples(HOSTS, PATHS)),
+)
 def test_trie_finds_what_a_scan_of_all_rules_finds(rules, urls):
     trie = RuleTrie.of(rules)
     for host, path in urls:
@@ -55,12 +58,15 @@ def test_odd_urls_get_the_same_verdicts_from_one_trie_or_several(spark, trie_byt
 
 def test_block_wins_a_tie_and_a_null_rule_fits_everything(spark):
     rules = [("A.b", "/", "allow"), ("a.b", "/", "block"), (None, None, "block"), ("b", None, "allow")]
-    kept = drop_blocked(pages(spark, ["x://a.b/", "x://c.b", "x://c/", None]), spark.createDataFrame(rules, RULE_SCHEMA))
+    kept = drop_blocked(
+        pages(spark, ["x://a.b/", "x://c.b", "x://c/", None]), spark.createDataFrame(rules, RULE_SCHEMA)
+    )
     assert_same_rows(kept.select("url", "verdict"), [("x://c.b", "own verdict")])
 
 
 def test_empty_tables_and_unknown_verdicts(spark):
     assert judge_urls(pages(spark, []), spark.createDataFrame(URL_RULES, RULE_SCHEMA)).isEmpty()
-    assert judge_urls(pages(spark, ["x://a/"]), spark.createDataFrame([], RULE_SCHEMA), "block").first().verdict == "block"
+    no_rules = spark.createDataFrame([], RULE_SCHEMA)
+    assert judge_urls(pages(spark, ["x://a/"]), no_rules, default="block").first().verdict == "block"
     with pytest.raises(ValueError, match="verdict"):
         judge_urls(pages(spark, []), spark.createDataFrame([("a", "/", None)], RULE_SCHEMA))

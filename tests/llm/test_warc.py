@@ -57,7 +57,13 @@ def test_odd_pages_and_revisits_come_back_whole(large_network_spark, tmp_path):
     # Made up to look like the end of a record and the start of another.
     tricky = "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n\x00"
     rows = [(1, "x://a", large), (9, "x://b", large), (9, "x://b", large), (None, None, large), (2, "", small)]
-    rows += [(3, "x://é\r\nPage-ID: 7", small), (4, "x://c", None), (5, "x://c", ""), (6, "x://d", tricky), (7, "x://e", long)]
+    rows += [
+        (3, "x://é\r\nPage-ID: 7", small),
+        (4, "x://c", None),
+        (5, "x://c", ""),
+        (6, "x://d", tricky),
+        (7, "x://e", long),
+    ]
     write_archives(with_clashing_columns(table(large_network_spark, PAGES, rows)), str(tmp_path / "crawl"), NOON)
     records = read_archives(large_network_spark, str(tmp_path / "crawl"))
     expected = [
