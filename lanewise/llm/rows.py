@@ -7,6 +7,8 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.operators.frames import shuffled
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -36,7 +38,7 @@ def with_findings(documents: DataFrame, key: Column, findings: DataFrame, **defa
     The new columns replace any of the same name.
     """
     found = findings.select("key", F.struct(*findings.drop("key").columns).alias("found"))
-    joined = documents.select(key.alias("key"), F.struct("*").alias("row")).join(found, "key", "left")
+    joined = documents.select(key.alias("key"), F.struct("*").alias("row")).join(shuffled(found), "key", "left")
     added = {name: F.coalesce(F.col("found")[name], F.lit(defaults.get(name))) for name in findings.drop("key").columns}
     kept = {name: F.col("row")[name] for name in documents.drop(*added).columns}
     return joined.select([value.alias(name) for name, value in (kept | added).items()])
@@ -45,7 +47,7 @@ def with_findings(documents: DataFrame, key: Column, findings: DataFrame, **defa
 def without(documents: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The ``documents`` whose ``key`` is not in the single column of ``unwanted``."""
     keyed = documents.select(key.alias("key"), F.struct("*").alias("row"))
-    return keyed.join(unwanted.toDF("key"), "key", "left_anti").select("row.*")
+    return keyed.join(shuffled(unwanted.toDF("key")), "key", "left_anti").select("row.*")
 
 
 def one_row_per_id(documents: DataFrame) -> DataFrame:

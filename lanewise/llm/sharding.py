@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.llm.rows import WORD, hash_part, text_or_empty
+from lanewise.operators.frames import shuffled
 from lanewise.sources.workspace import Keep, intermediates, materialize
 
 DIMENSIONS = ("bytes", "tokens", "rows")
@@ -68,7 +69,7 @@ def assign_shards(documents: DataFrame, balance: Balance = Balance(), tokens: Co
 
         def located(some: DataFrame) -> DataFrame:
             shard = F.element_at("shards", F.pmod("draw", "n_parts"))
-            return some.join(shards, "digest").withColumns(
+            return some.join(shuffled(shards), "digest").withColumns(
                 {"shard": shard, "cell": hash_part(n_cells, "draw", "digest")}
             )
 
