@@ -1,9 +1,9 @@
 """Monitoring of the feeds themselves: their shape, their lateness and who fills them."""
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator
-from typing import NoReturn
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -24,18 +24,45 @@ PERIODS = {"hour": HOUR, "day": DAY}
 # 2**14 registers estimate a count with a standard error of 0.8%.
 _SKETCH_BITS = 14
 _JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+_STRINGS_AND_BRACKETS = re.compile(r'("(?:[^"\\]|\\.)*+"|[\[\]{}])', re.DOTALL)
 _PATH_COUNTS = record(feed=TEXT, path=TEXT, json_type=TEXT, n_values=LONG, n_bodies=LONG, first_seen=LONG)
 
 
-def _refuse_constant(name: str) -> NoReturn:
-    raise ValueError(f"{name} is not JSON")
+def _parse(text: str, containers: list) -> object:
+    """JSON text in which each ``NaN`` stands for the next of the ``containers``. Any further one is not JSON."""
+    remaining = iter(containers)
+
+    def next_container(name: str) -> object:
+        if (container := next(remaining, None)) is None:
+            raise ValueError(f"{name} is not JSON")
+        return container
+
+    return json.loads(text, parse_int=float, parse_constant=next_container)
+
+
+def _parse_any_depth(text: str) -> object:
+    """What is nested too deeply for the recursive parser is given to it one container at a time, innermost first."""
+    try:
+        return _parse(text, [])
+    except RecursionError:
+        unclosed = [([], [])]
+    for piece in _STRINGS_AND_BRACKETS.split(text):
+        if piece in ("[", "{"):
+            unclosed.append(([], []))
+        unclosed[-1][0].append(piece)
+        if piece in ("]", "}") and len(unclosed) > 1:
+            pieces, containers = unclosed.pop()
+            unclosed[-1][0].append(" NaN ")
+            unclosed[-1][1].append(_parse("".join(pieces), containers))
+    pieces, containers = unclosed[-1]
+    return _parse("".join(pieces), containers)
 
 
 def _typed_paths(body: str) -> Iterator[tuple[str, str]]:
     """The path and type of every value below the root of a JSON object. Nothing for any other text."""
     try:
-        root = json.loads(body.removeprefix(BYTE_ORDER_MARK), parse_int=float, parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
+        root = _parse_any_depth(body.removeprefix(BYTE_ORDER_MARK))
+    except ValueError:
         return
     pending = list(root.items()) if isinstance(root, dict) else []
     while pending:

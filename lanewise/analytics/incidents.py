@@ -1,6 +1,6 @@
 """The life of an incident across its polls, and its effect on the roads around it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.config import DEFAULT_SETTINGS, HOUR, INCIDENTS
@@ -8,8 +8,9 @@ from lanewise.functions import times
 from lanewise.functions.common import is_plausible
 from lanewise.operators import matching
 from lanewise.operators.feeds import incident_point, station_readings, timed
-from lanewise.operators.frames import before_fan_out, greatest_per_key, least_per_key, shuffled
+from lanewise.operators.frames import before_fan_out, greatest_per_key, join_summary, least_per_key, union_all
 from lanewise.operators.network import Network
+from lanewise.session import parallelism
 from lanewise.sources.workspace import materialize
 
 ACTIVE = "ACTIVE"
@@ -33,12 +34,12 @@ def incident_history(snapshots: DataFrame, n_blocks: int | None = None) -> DataF
     """Each incident's periods of unchanged status, type and severity, numbered from 1.
 
     One id may flood the feed, so its messages are never ordered in one task. All messages are cut into ordered blocks
-    of equal size, by default four per core. Changes are counted within each block, and only one summary row per id
+    of equal size, by default four per task slot. Changes are counted within each block, and only one summary row per id
     and block is ordered per id, to stitch the blocks together.
     """
     block_key, order = ["id", "block"], ["id", *ARRIVAL_ORDER]
     distinct = identified(snapshots).select(*order, F.struct(*_STATE).alias("state")).distinct()
-    ranged = distinct.repartitionByRange(n_blocks or 4 * snapshots.sparkSession.sparkContext.defaultParallelism, *order)
+    ranged = distinct.repartitionByRange(n_blocks or 4 * parallelism(snapshots.sparkSession), *order)
     in_block = Window.partitionBy(block_key).orderBy(ARRIVAL_ORDER)
     changed = (~F.col("state").eqNullSafe(F.lag("state").over(in_block))).cast("int")
     runs = (
@@ -79,28 +80,46 @@ def incident_history(snapshots: DataFrame, n_blocks: int | None = None) -> DataF
 def incident_speed_impact(
     snapshots: DataFrame, readings: DataFrame, network: Network, radius_miles: float = 2.0, span: int = 1800
 ) -> DataFrame:
-    """For each incident near a segment, the nearest one's detector speeds in the ``span`` seconds before and after."""
+    """For each incident near a segment, the nearest one's detector speeds in the ``span`` seconds before and after.
+
+    Time is cut into stretches of one span, so each period is the tail of one stretch and the head of the next. An
+    incident looks those running sums up at three instants, however many readings or other incidents there are.
+    """
     incidents = first_reports(snapshots, "event_type", "severity").withColumnRenamed("event_time", "created")
-    described = ["id", "event_type", "severity", "segment_id", "miles"]
     near = matching.incidents_to_segments(incidents, network, radius_miles)
     nearest = least_per_key(near, ["id"], ["miles", "segment_id", "created", "event_type", "severity"])
-
-    speed, instant, created = F.col("average_speed"), F.col("event_time"), F.col("created")
-    distinct = station_readings(readings, is_plausible(speed)).select("station_id", instant, speed).distinct()
-    observed = (
-        matching.readings_to_segments(distinct, network, spread_by=["event_time"])
-        .groupBy("segment_id", instant)
-        .agg(F.count("*").alias("n"), F.sum(speed).alias("total"))
-        .withColumn("stretch", times.floor_divide(instant, span))
+    probes = materialize(nearest, "nearest-segments").withColumn("step", F.explode(F.lit([-1, 0, 1])))
+    probes = probes.withColumn("event_time", F.col("created") + F.col("step") * span)
+
+    speed, moment = F.col("average_speed"), ["segment_id", "event_time"]
+    distinct = station_readings(readings, is_plausible(speed)).select("station_id", "event_time", speed).distinct()
+    observed = matching.readings_to_segments(distinct, network, spread_by=["event_time"]).select(*moment, speed)
+    seconds = (
+        union_all([observed, probes.select(*moment, F.lit(True).alias("probed"))])
+        .groupBy(moment)
+        .agg(F.count(speed).alias("n"), F.sum(speed).alias("total"), F.max("probed").alias("probed"))
     )
-    own_stretch = times.floor_divide(created, span)
-    probes = nearest.withColumn("stretch", F.explode(F.sequence(own_stretch - 1, own_stretch + 1)))
+    stretch = Window.partitionBy("segment_id", "stretch")
+    frames = {
+        "head": stretch.orderBy("event_time").rowsBetween(Window.unboundedPreceding, -1),
+        "tail": stretch.orderBy(F.desc("event_time")),
+    }
+    running = [
+        F.sum(name).over(frame).alias(f"{end}_{name}") for end, frame in frames.items() for name in ("n", "total")
+    ]
+    stretches = seconds.withColumn("stretch", times.floor_divide(F.col("event_time"), span))
+    sums = stretches.select(*moment, "probed", *running).where("probed")
+
+    def period_sum(name: str, first_step: int) -> Column:
+        tail = F.when(F.col("step") == first_step, F.col(f"tail_{name}"))
+        return F.sum(tail.when(F.col("step") == first_step + 1, F.col(f"head_{name}")))
 
     measures = []
-    for side, start in (("before", created - span), ("after", created)):
-        n, total = (F.sum(F.when(instant.between(start, start + span - 1), F.col(name))) for name in ("n", "total"))
-        measures += [F.zeroifnull(n).alias(f"n_{side}"), (total / n).alias(f"speed_{side}")]
-    return probes.join(shuffled(observed), ["segment_id", "stretch"], "left").groupBy(described).agg(*measures)
+    for side, first_step in (("before", -1), ("after", 0)):
+        n, total = period_sum("n", first_step), period_sum("total", first_step)
+        measures += [n.alias(f"n_{side}"), F.try_divide(total, n).alias(f"speed_{side}")]
+    described = ["id", "event_type", "severity", "segment_id", "miles"]
+    return join_summary(probes, sums, moment).groupBy(described).agg(*measures)
 
 
 def active_incident_exposure(

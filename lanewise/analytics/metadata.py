@@ -9,10 +9,11 @@ from lanewise import schemas
 from lanewise.functions import vector
 from lanewise.functions.common import lookup
 from lanewise.operators.frames import join_summary
-from lanewise.operators.network import document_field, station_bridge, stored_versions, unnest_segments
+from lanewise.operators.network import Network, document_field, station_bridge, stored_versions, unnest_segments
 
 TOLERANCE_MILES = 0.00001
 _SEGMENT = ["version", "segment_id"]
+_FIELDS = sorted(set(schemas.SEGMENT.names) - {"id"})
 
 
 def station_shares(documents: DataFrame) -> DataFrame:
@@ -48,18 +49,13 @@ def metadata_diff(documents: DataFrame) -> DataFrame:
     """The segments that each version added, removed or changed against the version before it."""
     successors = dict(pairwise(stored_versions(documents)))
     predecessors = {newer: older for older, newer in successors.items()}
-    fields = sorted(set(schemas.SEGMENT.names) - {"id"})
-
-    def comparable(name: str) -> Column:
-        return F.sort_array(F.map_entries(name)).alias(name) if name == "station_ids" else F.col(name)
-
-    segments, content = unnest_segments(documents), F.struct(*map(comparable, fields))
+    segments, content = unnest_segments(documents), _content()
     successor = lookup(successors, F.col("version")).cast("long").alias("version")
     paired = segments.select(*_SEGMENT, content.alias("new")).join(
         segments.select(successor, "segment_id", content.alias("old")), _SEGMENT, "full"
     )
     old, new = F.col("old"), F.col("new")
-    differing = F.concat_ws(",", *[F.when(~old[name].eqNullSafe(new[name]), name) for name in fields])
+    differing = F.concat_ws(",", *[F.when(~old[name].eqNullSafe(new[name]), name) for name in _FIELDS])
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(differing != "", "changed")
     return paired.select(
         *_SEGMENT,
@@ -67,3 +63,16 @@ def metadata_diff(documents: DataFrame) -> DataFrame:
         change.alias("change"),
         F.when(change == "changed", differing).alias("fields"),
     ).dropna(subset=["previous_version", "change"])
+
+
+def segment_changes(old: Network, new: Network) -> DataFrame:
+    """``segment_id, change`` for each segment of the ``new`` network: added, changed or kept."""
+    before = old.segments.select("segment_id", _content().alias("old"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("old") != _content(), "changed").otherwise("kept")
+    return old.join(new.segments, before, ["segment_id"], "left").select("segment_id", change.alias("change"))
+
+
+def _content() -> Column:
+    """All fields of a segment but its id, in a form that can be compared."""
+    stations = F.sort_array(F.map_entries("station_ids")).alias("station_ids")
+    return F.struct(*(stations if name == "station_ids" else name for name in _FIELDS))

@@ -1,7 +1,7 @@
 """Incidents that belong together, by their own links or by being close in space and time."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +11,13 @@ from lanewise.functions import geo
 from lanewise.functions.times import floor_divide
 from lanewise.graph.components import with_components
 from lanewise.operators import matching
-from lanewise.operators.frames import join_summary, least_per_key, shuffled
-from lanewise.sources.workspace import materialize
+from lanewise.operators.frames import join_summary, least_per_key, shuffled, union_all
+from lanewise.sources.workspace import Keep, intermediates, materialize
 
-# Two cells with more pairs of points than this are not searched in full before their witnesses have been tried.
+# Two boxes with more pairs of points than this are subdivided rather than searched point by point.
 CROWDED_PAIRS = 10_000
-_WITNESSES = 32
+
+_CELLS, _BOXES = ["cell", "other"], ["box", "other_box"]
 
 
 def incident_groups(snapshots: DataFrame) -> DataFrame:
@@ -43,7 +44,9 @@ def incident_clusters(snapshots: DataFrame, miles: float = 1.0, seconds: int = 1
     located = first_reports(snapshots).withColumn("position", geo.position(F.col("latitude"), F.col("longitude")))
     incidents = materialize(located.select("id", "event_time", "position", cell.alias("cell")), "incident-cells")
 
-    members = with_components(incidents, "cell", _linked_cells(incidents.drop("id"), reach, seconds))
+    with intermediates(snapshots.sparkSession, "cell-links") as keep:
+        links = union_all(_linked_cells(incidents.drop("id"), reach, seconds, keep))
+        members = with_components(incidents, "cell", links)
     clusters = least_per_key(members, ["component"], ["event_time", "id"], cluster_size=F.count("*"))
     clusters = clusters.withColumnsRenamed({"event_time": "started", "id": "cluster_id"})
     return join_summary(members, clusters, ["component"]).select(
@@ -51,73 +54,106 @@ def incident_clusters(snapshots: DataFrame, miles: float = 1.0, seconds: int = 1
     )
 
 
-def _linked_cells(points: DataFrame, reach: float, seconds: int) -> DataFrame:
-    """Enough pairs of linked cells to connect all points that are within ``reach`` metres and ``seconds``.
+def _linked_cells(points: DataFrame, reach: float, seconds: int, keep: Keep) -> Iterator[DataFrame]:
+    """The pairs of cells that have two points within ``reach`` metres and ``seconds``, in several portions.
 
-    A cell has a fixed number of neighbours, and bounding boxes settle most pairs. Crowded cells are first tried with a
-    few witnesses each, which connects a pile-up. Only the cells that are still apart then are searched in full.
+    A cell has a fixed number of neighbours, and bounding boxes settle most pairs. Two boxes that leave it in doubt are
+    searched if they hold few points. Otherwise both are halved along every axis, until the smaller boxes decide.
     """
-    candidates = materialize(_neighbouring_boxes(points, reach, seconds), "cell-pairs")
-    links, doubtful = candidates.where("certain").select("cell", "other"), candidates.where("NOT certain")
-    points = points.join(doubtful.select(F.explode(F.array("cell", "other")).alias("cell")), "cell", "left_semi")
-    if not doubtful.where(F.col("n_pairs") > CROWDED_PAIRS).isEmpty():
-        lots = points.withColumn("lot", F.pmod(F.hash("position"), F.lit(_WITNESSES)))
-        drawn = lots.withColumn("draw", F.xxhash64("position", "event_time"))
-        witnesses = least_per_key(drawn, ["cell", "lot"], ["draw", "position", "event_time"])
-        links = materialize(links.union(_search(doubtful, witnesses, reach, seconds)), "cell-links")
-        groups = with_components(points.select("cell").distinct(), "cell", links)
-        doubtful = doubtful.join(groups, "cell").join(groups.toDF("other", "other_component"), "other")
-        doubtful = doubtful.where(F.col("component") != F.col("other_component"))
-    return links.union(_search(doubtful, points.distinct(), reach, seconds))
-
-
-def _neighbouring_boxes(points: DataFrame, reach: float, seconds: int) -> DataFrame:
-    """Each pair of cells whose bounding boxes allow a link, once, and whether they make it ``certain``."""
+    neighbours = keep(_judged(_neighbouring_cells(points, reach), reach, seconds))
+    yield neighbours.where("certain").select(_CELLS)
+
+    # Between cells of one period only space matters, and halving their boxes in time would decide nothing.
+    timed = F.col("cell.period") != F.col("other.period")
+    boxes = [F.concat_ws("", F.to_json(cell), timed).alias(box) for cell, box in zip(_CELLS, _BOXES)]
+    pairs = neighbours.where("NOT certain").select(*_CELLS, *boxes, timed.alias("timed"))
+    sides = union_all(
+        pairs.select(cell, box, "timed").toDF("cell", "box", "timed") for cell, box in zip(_CELLS, _BOXES)
+    )
+    instant = F.when(F.col("timed"), F.col("event_time")).otherwise(0).alias("event_time")
+    points = points.join(sides.distinct(), "cell").select("box", "position", instant).distinct()
+
+    while True:
+        points = keep(points)
+        extents = _extents(points, "box")
+        measured = pairs.select(*_CELLS, *_BOXES).join(extents, "box").join(
+            _as_other(extents, "other_box"), "other_box"
+        )
+        judged, few = keep(_judged(measured, reach, seconds)), F.col("n_pairs") <= CROWDED_PAIRS
+        searched = _search(judged.where(~F.col("certain") & few), points, reach, seconds)
+        yield (linked := keep(judged.where("certain").select(_CELLS).union(searched).distinct()))
+
+        crowded = judged.where(~few).join(linked, _CELLS, "left_anti").select(*_CELLS, *_BOXES)
+        if crowded.isEmpty():
+            return
+        wanted = extents.join(crowded.select(F.explode(F.array(*_BOXES)).alias("box")), "box", "left_semi")
+        points = _halved(points.select("box", "position", "event_time").join(keep(wanted), "box"))
+        halves = keep(points.select("whole", "box").distinct())
+        wholes = crowded.toDF(*_CELLS, "whole", "other_whole")
+        pairs = wholes.join(halves, "whole").join(halves.toDF("other_whole", "other_box"), "other_whole")
+
+
+def _extents(points: DataFrame, key: str) -> DataFrame:
+    """Per key, the ``low`` and ``high`` corner of its points in space and time, and their number."""
 
     def corner(extreme: Callable[[str], Column]) -> Column:
         axes = [extreme(f"position.{axis}").alias(axis) for axis in geo.AXES]
         return F.struct(*axes, extreme("event_time").alias("time"))
 
-    boxes = points.groupBy("cell").agg(corner(F.min).alias("low"), corner(F.max).alias("high"), F.count("*").alias("n"))
+    return points.groupBy(key).agg(corner(F.min).alias("low"), corner(F.max).alias("high"), F.count("*").alias("n"))
+
+
+def _as_other(extents: DataFrame, key: str) -> DataFrame:
+    return extents.toDF(key, "other_low", "other_high", "other_n")
+
+
+def _neighbouring_cells(points: DataFrame, reach: float) -> DataFrame:
+    """Each pair of cells that lie near each other, once. The other is of the same period or the next."""
+    extents = _extents(points, "cell")
     own_period, other_period = F.col("cell.period"), F.col("other.period")
-    others = boxes.toDF("other", "other_low", "other_high", "other_n")
-    others = others.withColumn("period", F.explode(F.array(other_period, other_period - 1)))
+    others = _as_other(extents, "other").withColumn("period", F.explode(F.array(other_period, other_period - 1)))
     corner_reach = reach + _cell_side(reach)
-    neighbours = matching.in_own_cell(boxes.withColumn("period", own_period), "low", corner_reach).join(
+    neighbours = matching.in_own_cell(extents.withColumn("period", own_period), "low", corner_reach).join(
         shuffled(matching.in_reached_cells(others, "other_low", corner_reach)), [*matching.CELL, "period"]
     )
+    return neighbours.where((own_period < other_period) | (F.col("cell") < F.col("other")))
 
+
+def _judged(pairs: DataFrame, reach: float, seconds: int) -> DataFrame:
+    """The pairs of boxes that allow a link, and whether they make it ``certain``."""
     low, high, other_low, other_high = map(F.col, ("low", "high", "other_low", "other_high"))
-    once = (own_period < other_period) | (F.col("cell") < F.col("other"))
     spans = [F.greatest(other_high[axis] - low[axis], high[axis] - other_low[axis]) for axis in geo.AXES]
-    return neighbours.where(once & _may_reach_other(low, high, high["time"], reach, seconds)).select(
-        "cell",
-        "other",
-        other_low,
-        other_high,
-        (F.col("n").cast("double") * F.col("other_n")).alias("n_pairs"),
-        (geo.norm(spans) <= reach).alias("certain"),
-    )
+    verdict = {"certain": geo.norm(spans) <= reach, "n_pairs": F.col("n").cast("double") * F.col("other_n")}
+    return pairs.where(_may_reach_other(low, high, high["time"], reach, seconds)).withColumns(verdict)
 
 
 def _may_reach_other(low: Column, high: Column, latest: Column, reach: float, seconds: int) -> Column:
-    """Whether a box comes near enough to the other cell's, which is never of an earlier period."""
+    """Whether a box comes near enough to the other one, which is never of an earlier period."""
     other_low, other_high = F.col("other_low"), F.col("other_high")
     gaps = [F.greatest(other_low[axis] - high[axis], low[axis] - other_high[axis], F.lit(0.0)) for axis in geo.AXES]
     return (geo.norm(gaps) <= reach) & (other_low["time"] - latest <= seconds)
 
 
 def _search(pairs: DataFrame, points: DataFrame, reach: float, seconds: int) -> DataFrame:
-    """The pairs of cells that two of ``points`` link. A point stops searching at its first partner."""
+    """The cells of the pairs of boxes that two of their points link. A point stops searching at its first partner."""
     position, instant = F.col("position"), F.col("event_time")
-    searching = pairs.join(points, "cell").where(_may_reach_other(position, position, instant, reach, seconds))
-    partners = points.select("cell", position, instant).toDF("partner_cell", "partner", "partner_time")
+    searching = pairs.join(points, "box").where(_may_reach_other(position, position, instant, reach, seconds))
+    partners = points.select("box", position, instant).toDF("partner_box", "partner", "partner_time")
     is_partner = (
-        (F.col("other") == F.col("partner_cell"))
+        (F.col("other_box") == F.col("partner_box"))
         & (geo.norm([position[axis] - F.col("partner")[axis] for axis in geo.AXES]) <= reach)
         & (F.abs(instant - F.col("partner_time")) <= seconds)
     )
-    return searching.join(partners, is_partner, "left_semi").select("cell", "other")
+    return searching.join(partners, is_partner, "left_semi").select(_CELLS)
+
+
+def _halved(points: DataFrame) -> DataFrame:
+    """Points with the corners of their ``whole`` box, each put in the ``box`` of its own half along every axis."""
+    values = {axis: F.col("position")[axis] for axis in geo.AXES} | {"time": F.col("event_time")}
+    upper = [(value - F.col("low")[axis] > F.col("high")[axis] - value).cast("int") for axis, value in values.items()]
+    return points.select(
+        F.col("box").alias("whole"), F.concat_ws("", "box", *upper).alias("box"), "position", "event_time"
+    )
 
 
 def _cell_side(reach: float) -> float:

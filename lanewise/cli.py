@@ -5,16 +5,18 @@ import json
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lanewise import schemas
 from lanewise.config import DEFAULT_SETTINGS, FEEDS, INCIDENTS, READINGS, WEATHER, FeatureSettings
 from lanewise.ingest import loading
 from lanewise.operators.network import Network, read_metadata
-from lanewise.plans import application, archives, features, predictions
+from lanewise.plans import application, archives, features, predictions, rollout
 from lanewise.queries import find_queries
 from lanewise.session import build_session
+from lanewise.sources.archives import Feeds
 from lanewise.sources.warehouse import Warehouse
+from lanewise.streaming.application import stream_feeds_to_predictions
 from lanewise.streaming.features import stream_features
 from lanewise.streaming.ingest import stream_ingest
 from lanewise.streaming.predictions import stream_predictions
@@ -27,6 +29,7 @@ _OPTIONS = {
     "landing": {"required": True, "help": "folder in which the input arrives"},
     "metadata": {"required": True, "help": "table of network and model documents"},
     "version": {"type": int, "required": True, "help": "metadata version"},
+    "old-version": {"type": int, "required": True, "help": "metadata version that has been in service"},
     "feed": {"choices": [INCIDENTS, WEATHER], "required": True},
     "start": {"type": datetime.fromisoformat, "required": True, "help": "first window end; UTC without a zone"},
     "end": {"type": datetime.fromisoformat, "required": True, "help": "first window end to leave out"},
@@ -56,7 +59,8 @@ def _init(spark: SparkSession, given: Options) -> None:
 def _ingest_readings(spark: SparkSession, given: Options) -> None:
     """Load landed detector files, and print the rows loaded and rejected per file."""
     destination = loading.Destination.open(spark, given.warehouse, READINGS)
-    for file in loading.ingest_readings(given.landing, destination, given.days, given.as_of, given.strict).collect():
+    report = loading.ingest_readings(given.landing, destination, given.days, given.as_of, given.strict)
+    for file in report.toLocalIterator():
         print(json.dumps(file.asDict()))
 
 
@@ -87,6 +91,13 @@ def _run_day(spark: SparkSession, given: Options) -> None:
     print(json.dumps(report))
 
 
+def _roll_out(spark: SparkSession, given: Options) -> None:
+    """Store a new version's features and predictions of a range, and print how many segments changed."""
+    inputs = given.start, given.end, given.warehouse.archives, given.metadata, given.warehouse
+    changes = rollout.roll_out_version(spark, given.old_version, given.version, *inputs)
+    print(json.dumps(dict(changes.groupBy("change").count().collect())))
+
+
 def _backfill(spark: SparkSession, given: Options) -> None:
     """Re-emit the archives in one slice per schedule tick, with a count of each slice."""
     ticks = spark.read.schema(schemas.REPLAY_TICK).parquet(given.ticks)
@@ -104,15 +115,26 @@ def _stream_ingest(spark: SparkSession, given: Options) -> None:
     finish(stream_ingest(given.landing, loading.Destination.open(spark, given.warehouse, given.feed), _run_of(given)))
 
 
+def _arriving(spark: SparkSession, landing: str) -> tuple[Feeds, DataFrame]:
+    feeds = {feed: read_stream(spark, f"{landing}/{feed}", schemas.MESSAGES[feed]) for feed in FEEDS}
+    return feeds, read_stream(spark, f"{landing}/heartbeats", HEARTBEAT)
+
+
 def _stream_features(spark: SparkSession, given: Options) -> None:
     """Build features from the Parquet messages that arrive in one subfolder per feed, and one of heartbeats."""
     network = Network.load(read_metadata(spark, given.metadata), given.version).materialized()
-    feeds = {feed: read_stream(spark, f"{given.landing}/{feed}", schemas.MESSAGES[feed]) for feed in FEEDS}
-    heartbeats = read_stream(spark, f"{given.landing}/heartbeats", HEARTBEAT)
-    outputs = given.output, given.warehouse.set_aside
+    feeds, heartbeats = _arriving(spark, given.landing)
+    outputs = given.warehouse.features, given.warehouse.set_aside
     finish(stream_features(feeds, network, *outputs, _run_of(given), given.delay, heartbeats=heartbeats))
 
 
+def _stream_live(spark: SparkSession, given: Options) -> None:
+    """Run stream-features, and score the feature table as it grows."""
+    network = Network.load(read_metadata(spark, given.metadata), given.version).materialized()
+    feeds, heartbeats = _arriving(spark, given.landing)
+    finish(stream_feeds_to_predictions(feeds, network, given.warehouse, _run_of(given), given.delay, heartbeats))
+
+
 def _stream_predictions(spark: SparkSession, given: Options) -> None:
     """Score Parquet feature messages as they arrive."""
     network = Network.load(read_metadata(spark, given.metadata), given.version)
@@ -133,9 +155,11 @@ _JOBS = {
     "daily-features": (_daily_features, "warehouse metadata version as-of"),
     "predict": (_predict, "warehouse metadata version dates strict"),
     "run-day": (_run_day, "warehouse metadata version landing day"),
+    "roll-out": (_roll_out, "warehouse metadata old-version version start end"),
     "backfill": (_backfill, "warehouse ticks output include-start"),
     "stream-ingest": (_stream_ingest, "warehouse feed landing every"),
-    "stream-features": (_stream_features, "warehouse metadata version landing output delay every"),
+    "stream-features": (_stream_features, "warehouse metadata version landing delay every"),
+    "stream-live": (_stream_live, "warehouse metadata version landing delay every"),
     "stream-predictions": (_stream_predictions, "warehouse metadata version landing every"),
     "query": (_query, "name tables output"),
 }

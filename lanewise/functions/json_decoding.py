@@ -8,6 +8,7 @@ on executors without a UTF-8 locale. All functions take column names.
 import re
 from collections import defaultdict
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, SparkSession
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from lanewise.schemas import DOUBLE, LONG, TEXT
+from lanewise.session import session_setting
 
-_END_MARK = "end of the landed body"
 _NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 # Per field type, the JSON of the values that suit it without a closer look.
@@ -35,18 +36,18 @@ _FROM_TEXT = {
 }
 
 
-def allow_repeated_keys(spark: SparkSession) -> None:
-    """Let the last value of a repeated JSON key win. Spark offers this only as a setting of the session."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def repeated_keys_allowed(spark: SparkSession) -> AbstractContextManager:
+    """For the length of a block, let the last value of a repeated JSON key win. Spark has only a setting for this."""
+    return session_setting(spark, "spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse_document(text: str) -> Column:
     """``text`` as a VARIANT, or null unless all of it is one JSON value.
 
-    The parser stops after the first value, so the text is put in a list with a mark that shows where it stopped.
+    The parser stops after the first value. So the text is put in a list before its own hash, which it cannot contain.
     """
-    values = f"""try_cast(try_parse_json(concat('[', {text}, ',"{_END_MARK}"]')) AS array<variant>)"""
-    complete = f"size(parts) = 2 AND try_cast(get(parts, 1) AS string) = '{_END_MARK}'"
+    values = f"""try_cast(try_parse_json(concat('[', {text}, ',"', sha1({text}), '"]')) AS array<variant>)"""
+    complete = f"size(parts) = 2 AND try_cast(get(parts, 1) AS string) = sha1({text})"
     return F.expr(_let("parts", values, f"CASE WHEN {complete} THEN parts[0] END"))
 
 
@@ -175,7 +176,9 @@ def _fits(node: str, kind: DataType) -> str:
     """Whether a scalar suits its field. A number may be quoted, but must be finite, and whole for an integer."""
     if kind == TEXT:
         return f"schema_of_variant({node}) = 'STRING'"
-    is_number, number = f"try_cast({node} AS string) RLIKE r'{_NUMBER}'", f"try_cast({node} AS double)"
+    text, number = f"try_cast({node} AS string)", f"try_cast({node} AS double)"
+    is_number = f"{text} RLIKE r'{_NUMBER}'"
     if kind == LONG:
-        return f"{is_number} AND try_cast({node} AS bigint) = {number}"
+        in_range = f"(try_cast({text} AS bigint) IS NOT NULL OR abs({number}) < {2**63}D)"
+        return f"{is_number} AND {_FROM_TEXT[LONG].format(text)} = {number} AND {in_range}"
     return f"{is_number} AND abs({number}) < double('Infinity')"

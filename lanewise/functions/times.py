@@ -114,6 +114,12 @@ def as_utc(moment: date | datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def utc_dates(start: date | datetime, end: date | datetime) -> list[date]:
+    """The UTC dates that the range from ``start`` up to, but not at, ``end`` touches."""
+    first, last = as_utc(start).date(), (as_utc(end) - timedelta(microseconds=1)).date()
+    return [first + timedelta(days=later) for later in range((last - first).days + 1)]
+
+
 def epoch_micros(moment: date | datetime) -> int:
     return (as_utc(moment) - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
 

@@ -98,7 +98,13 @@ def _conjugate_gradients(
     residual, direction = right_side.copy(), right_side.copy()
     error = np.bincount(owner, residual * residual, n_systems)
     goal = error * _TOLERANCE**2
-    while (active := error > goal).any():
+    least_error, idle_steps = error, 0
+    while (active := ~(error <= goal)).any():
+        # In exact arithmetic, as many steps as there are unknowns solve a system outright.
+        idle_steps = 0 if (error < least_error).any() else idle_steps + 1
+        if idle_steps > 2 * len(solution) + 1:
+            raise ArithmeticError("the equations do not converge; they may have no solution")
+        least_error = np.fmin(least_error, error)
         # Most systems are done after a few steps, and are dropped so that a slow one does not drag them along.
         if (keep := active[owner]).mean() < 0.5:
             renumbered, kept = np.cumsum(keep) - 1, keep[row]

@@ -4,13 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.config import FREE_FLOW_MPH
-from lanewise.operators.frames import least_per_key
+from lanewise.operators.frames import fan_out_join, least_per_key, union_all
 from lanewise.operators.network import Network
-from lanewise.sources.workspace import materialize
+from lanewise.sources.workspace import Keep, intermediates, materialize
 
 # Route costs are whole multiples of the limit divided by this. Integer sums do not depend on their order, so equally
 # fast routes tie exactly.
 _COST_UNITS = 2**52
+# The most turns by which one pass extends a route.
+_STRIDE = 8
+_ENDS = ["source", "target"]
 
 
 def junction_ends() -> list[Column]:
@@ -25,7 +28,7 @@ def successions(network: Network) -> DataFrame:
     """``segment_id, follower``: the turns that the network allows."""
     ends = network.segments.select("segment_id", *junction_ends())
     followers = ends.select(F.col("segment_id").alias("follower"), F.col("origin").alias("destination"))
-    turns = ends.join(followers, "destination").where(F.col("segment_id") != F.col("follower"))
+    turns = fan_out_join(ends, followers, "destination").where(F.col("segment_id") != F.col("follower"))
     return turns.select("segment_id", "follower")
 
 
@@ -39,8 +42,8 @@ def usual_minutes(speeds: DataFrame, network: Network) -> DataFrame:
 def fastest_routes(speeds: DataFrame, network: Network, limit_minutes: float = 30.0) -> DataFrame:
     """The least minutes, both end segments included, between all segments that are within the limit of each other.
 
-    Pass k knows all best routes of up to 2**k turns. A longer best route starts with one of exactly that many turns,
-    so only those are extended, by everything known. A route of 1,000 segments therefore takes ten passes.
+    Each pass extends only the routes that the last one found at its full number of turns, and only by short legs. The
+    work per segment therefore grows with the number of segments in its reach, and not with the square of that.
     """
     unit = limit_minutes / _COST_UNITS
     passable = usual_minutes(speeds, network).where(F.col("minutes") <= limit_minutes)
@@ -53,17 +56,33 @@ def fastest_routes(speeds: DataFrame, network: Network, limit_minutes: float = 3
         .join(costs.toDF("target", "cost"), "target")
         .withColumn("turns", F.lit(1))
     )
-    affordable = F.col("entry_cost") + F.col("cost") <= _COST_UNITS
-    routes, longest = materialize(routes.where(affordable), "routes"), 1
-    while not (frontier := routes.where(F.col("turns") == longest)).isEmpty():
-        onward = routes.select("source", "target", "cost", "turns").toDF("via", "target", "more_cost", "more_turns")
-        extended = frontier.withColumnRenamed("target", "via").join(onward, "via")
-        extended = extended.withColumns({name: F.col(name) + F.col(f"more_{name}") for name in ("cost", "turns")})
-        candidates = extended.where(affordable & (F.col("source") != F.col("target"))).select(routes.columns)
-        best = least_per_key(routes.union(candidates), ["source", "target"], ["cost", "turns", "entry_cost"])
-        routes, longest = materialize(best, "routes"), 2 * longest
-    return routes.select(
+    with intermediates(speeds.sparkSession, "routes") as keep:
+        best = materialize(_all_routes(routes.where(_is_affordable()), keep), "routes")
+    return best.select(
         F.col("source").alias("from_segment_id"),
         F.col("target").alias("to_segment_id"),
         ((F.col("entry_cost") + F.col("cost")) * unit).alias("minutes"),
     )
+
+
+def _all_routes(single_turns: DataFrame, keep: Keep) -> DataFrame:
+    """Once all best routes of up to ``n`` turns are known, any longer one starts with one of exactly ``n``."""
+    found, longest = [keep(single_turns)], 1
+    while not (frontier := found[-1].where(F.col("turns") == longest)).isEmpty():
+        stride = min(longest, _STRIDE)
+        legs = union_all(found[: stride.bit_length()]).select(*_ENDS, "cost", "turns")
+        legs = legs.toDF("via", "target", "more_cost", "more_turns")
+        extended = fan_out_join(frontier.withColumnRenamed("target", "via"), legs, "via")
+        extended = extended.withColumns({name: F.col(name) + F.col(f"more_{name}") for name in ("cost", "turns")})
+        candidates = extended.where(_is_affordable() & (F.col("source") != F.col("target"))).select(frontier.columns)
+        found.append(keep(_best(union_all([*found, candidates])).where(F.col("turns") > longest)))
+        longest += stride
+    return _best(union_all(found))
+
+
+def _best(routes: DataFrame) -> DataFrame:
+    return least_per_key(routes, _ENDS, ["cost", "turns", "entry_cost"])
+
+
+def _is_affordable() -> Column:
+    return F.col("entry_cost") + F.col("cost") <= _COST_UNITS

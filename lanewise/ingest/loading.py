@@ -1,24 +1,29 @@
 """Loading of landed payloads: accepted rows go to a feed's archive and the others to its quarantine, once each."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.config import INCIDENTS, WEATHER
+from lanewise.functions.json_decoding import repeated_keys_allowed
 from lanewise.functions.times import publish_date
 from lanewise.ingest.readings import decode_readings
 from lanewise.ingest.responses import decode_incidents, decode_weather
-from lanewise.operators.frames import cached, use_all_cores
+from lanewise.operators.frames import cached, greatest_per_key, use_all_cores
+from lanewise.session import parallelism
 from lanewise.sources import layouts
-from lanewise.sources.landing import list_daily_files, read_responses, select_daily_files
-from lanewise.sources.tables import Table
+from lanewise.sources.landing import list_daily_files, read_files, read_responses
+from lanewise.sources.tables import Table, append_together
 from lanewise.sources.warehouse import Warehouse
 
 # The least and the most gzipped bytes whose lines one task decodes.
 GZIP_BYTES_PER_TASK = (2**19, 2**25)
+FILES_PER_LOAD = 5000
 
 # Per JSON feed, its decoder and the columns that say where a decoded row came from.
 _DECODERS = {INCIDENTS: (decode_incidents, ("page_id", "position")), WEATHER: (decode_weather, ("response_id",))}
@@ -47,20 +52,30 @@ class Destination:
             Table.create(spark, warehouse.ledger(feed), layouts.LEDGER),
         )
 
-    def store(self, decoded: DataFrame, strict: bool = False) -> None:
-        """Route rows by their ``reason``. A ``strict`` load fails on a rejected row before it writes anything."""
+    def store(self, decoded: DataFrame, load_id: str, strict: bool = False, replace: bool = False) -> None:
+        """Route rows by their ``reason``. A ``strict`` load fails on a rejected row before it writes anything.
+
+        If there is a load of this id already, this one is skipped, or else is to ``replace`` it whole. The ledger
+        counts rows by their own ``load_id`` column, which may name finer parts of the load, such as files.
+        """
         rejected = F.col("reason").isNotNull()
         with cached(decoded.withColumn("publish_date", publish_date())) as rows:
             if strict and (example := rows.where(rejected).select("load_id", "reason").first()):
                 raise RejectedPayloadError(f"{self.feed} load {example.load_id}: {example.reason}")
-            self.archive.append_once(rows.where(~rejected))
-            self.quarantine.append_once(rows.where(rejected))
+            routes = [(self.archive, rows.where(~rejected)), (self.quarantine, rows.where(rejected))]
             counts = [F.count_if(~rejected).alias("n_loaded"), F.count_if(rejected).alias("n_rejected")]
-            self.ledger.append(rows.groupBy("load_id").agg(*counts))
+            counts.append(F.current_timestamp().alias("recorded_at"))
+            if replace:
+                for table, routed in routes:
+                    table.replace_partitions(routed, load_id=[load_id])
+                self.ledger.append(rows.agg(F.lit(load_id).alias("load_id"), *counts))
+            else:
+                append_together(load_id, *routes, (self.ledger, rows.groupBy("load_id").agg(*counts)))
 
     def load_counts(self) -> DataFrame:
-        """``load_id, n_loaded, n_rejected`` of each complete load. One that was repeated is listed once."""
-        return self.ledger.read().distinct()
+        """``load_id, n_loaded, n_rejected`` of each complete load, as it was last stored."""
+        latest = greatest_per_key(self.ledger.read(), ["load_id"], ["recorded_at", "n_loaded", "n_rejected"])
+        return latest.drop("recorded_at")
 
 
 def with_envelope(rows: DataFrame, subscription: str, *origin: str) -> DataFrame:
@@ -74,16 +89,24 @@ def with_envelope(rows: DataFrame, subscription: str, *origin: str) -> DataFrame
     )
 
 
-def load_responses(responses: DataFrame, destination: Destination, load_id: str, strict: bool = False) -> None:
-    """Decode incident pages or weather responses and store them as one load, which replaces any of the same id."""
+def load_responses(
+    responses: DataFrame, destination: Destination, load_id: str, strict: bool = False, replace: bool = False
+) -> None:
+    """Decode incident pages or weather responses and store them as one load."""
     decode, origin = _DECODERS[destination.feed]
-    messages = with_envelope(decode(use_all_cores(responses)), f"{destination.feed}-archive", *origin)
-    destination.store(messages.withColumn("load_id", F.lit(load_id)), strict)
+    with repeated_keys_allowed(responses.sparkSession):
+        messages = with_envelope(decode(use_all_cores(responses)), f"{destination.feed}-archive", *origin)
+        destination.store(messages.withColumn("load_id", F.lit(load_id)), load_id, strict, replace)
 
 
 def ingest_responses(landing: str, destination: Destination, load_id: str, strict: bool = False) -> None:
-    """Load a complete folder of responses. One that keeps filling is loaded by ``streaming.ingest`` instead."""
-    load_responses(read_responses(destination.archive.spark, landing, destination.feed), destination, load_id, strict)
+    """Load a complete folder of responses. One that keeps filling is loaded by ``streaming.ingest`` instead.
+
+    In an archive that is partitioned by ``load_id``, this replaces any load of the same id. In others it adds nothing.
+    """
+    archive = destination.archive
+    responses = read_responses(archive.spark, landing, destination.feed)
+    load_responses(responses, destination, load_id, strict, replace="load_id" in archive.layout.partition_by)
 
 
 def ingest_readings(
@@ -95,18 +118,19 @@ def ingest_readings(
 ) -> DataFrame:
     """Load the landed detector files of ``days``: by default of the local day before ``as_of``, for ``None`` all.
 
-    Every file is a load of its own, so a restart skips those in the ledger and rewrites the others. Returns
-    ``file_name, n_loaded, n_rejected`` for the landed files of these days.
+    The archive may have any layout. Files that are not in the ledger are loaded in groups of :data:`FILES_PER_LOAD`,
+    and a group reaches archive, quarantine and ledger together or not at all. Returns ``file_name, n_loaded,
+    n_rejected`` for the landed files of these days.
     """
     spark, as_of = destination.archive.spark, as_of or datetime.now(UTC)
+    destination.archive.journal.finish_interrupted()
     files = list_daily_files(spark, landing, days, as_of).withColumnRenamed("file_name", "load_id")
-    # One name per new file: no more than Spark itself lists to plan the scan.
-    sizes = dict(files.join(destination.ledger.read(), "load_id", "left_anti").collect())
-    if sizes:
-        lines = select_daily_files(spark, landing, days, as_of).where(F.col("file_name").isin(*sizes))
-        readings = decode_readings(_split_large_files(lines, sum(sizes.values())))
+    waiting = files.join(destination.ledger.read(), "load_id", "left_anti").hint("rebalance").toLocalIterator()
+    while sizes := dict(islice(waiting, FILES_PER_LOAD)):
+        readings = decode_readings(_split_large_files(read_files(spark, landing, list(sizes)), sum(sizes.values())))
         rejected_line = F.when(F.col("reason").isNotNull(), F.col("line"))
-        destination.store(readings.withColumns({"line": rejected_line, "load_id": F.col("file_name")}), strict)
+        by_file = readings.withColumns({"line": rejected_line, "load_id": F.col("file_name")})
+        destination.store(by_file, uuid.uuid4().hex, strict)
     return destination.load_counts().join(files, "load_id", "left_semi").withColumnRenamed("load_id", "file_name")
 
 
@@ -116,7 +140,7 @@ def _split_large_files(lines: DataFrame, total_bytes: int) -> DataFrame:
     Small files are not shuffled. The size filters act on the listing, so no file is read twice.
     """
     least, most = GZIP_BYTES_PER_TASK
-    fair_share = total_bytes // lines.sparkSession.sparkContext.defaultParallelism
+    fair_share = total_bytes // parallelism(lines.sparkSession)
     bytes_per_task = min(max(fair_share, least), most)
     is_large = F.col("file_size") > bytes_per_task
     # A gzipped file is read in order by one task, so this numbering is the same when the task is retried.

@@ -1,11 +1,14 @@
-"""Decoding of the two JSON feeds: pages of incidents and single weather observations."""
+"""Decoding of the two JSON feeds: pages of incidents and single weather observations.
+
+A body with a repeated key is malformed unless it is decoded under ``repeated_keys_allowed``, as the loading jobs do.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise import schemas
 from lanewise.functions.common import first_failure
-from lanewise.functions.json_decoding import JsonFormat, allow_repeated_keys, parse_document
+from lanewise.functions.json_decoding import JsonFormat, parse_document
 from lanewise.operators.frames import with_costly_column
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -22,21 +25,25 @@ WEATHER_FORMAT = JsonFormat(
 )
 
 
+def with_events(pages: DataFrame) -> DataFrame:
+    """Each page with its JSON ``text``, the parsed ``document``, and its list of ``events`` if it has one."""
+    body = F.col("body")
+    return (
+        pages.withColumn("text", F.when(body.startswith(BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body))
+        .withColumn("document", parse_document("text"))
+        .withColumn("events", F.try_variant_get("document", "$.events", "array<variant>"))
+    )
+
+
 def decode_incidents(pages: DataFrame) -> DataFrame:
     """One row per element of each page's ``events``, at its ``position``, and one per page that has no such list.
 
     Rejected rows have a ``reason`` and their raw text in ``body``. A bad event does not take its page with it.
     """
-    allow_repeated_keys(pages.sparkSession)
     body, events = F.col("body"), F.col("events")
-    parsed = (
-        pages.withColumn("text", F.when(body.startswith(BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body))
-        .withColumn("document", parse_document("text"))
-        .withColumn("events", F.try_variant_get("document", "$.events", "array<variant>"))
-    )
     fault = first_failure(malformed_body=F.col("document").isNotNull(), no_events=events.isNotNull())
     texts = F.from_json("text", "events array<string>")["events"]
-    listed = parsed.select(
+    listed = with_events(pages).select(
         "page_id",
         "polled_at",
         fault.alias("fault"),
@@ -57,7 +64,6 @@ def decode_incidents(pages: DataFrame) -> DataFrame:
 
 def decode_weather(responses: DataFrame) -> DataFrame:
     """One row per response. Those that depart from the schema in any way have a ``reason`` and keep their ``body``."""
-    allow_repeated_keys(responses.sparkSession)
     checked = responses.withColumn("plain", WEATHER_FORMAT.plainly_fits("body"))
     problem = F.when(F.col("document").isNull(), "malformed_body").otherwise(WEATHER_FORMAT.problem("document"))
     return _decoded(

@@ -36,7 +36,11 @@ def cluster_segments(speeds: DataFrame, centres_path: str, k: int = 4) -> DataFr
     bounds = profiles.approxQuantile("mean_speed", [share / k for share in range(1, k)], 1e-5)
     cluster = sum(((F.col("mean_speed") > bound).cast("int") for bound in bounds), F.lit(0))
     centres, moved = dict(_mean_profiles(profiles, cluster).collect()), float("inf")
+    visited = []
     while centres and moved > _SETTLED_MPH:
+        if (position := {number: np.round(centre, 9).tolist() for number, centre in centres.items()}) in visited:
+            raise ArithmeticError("the cluster centres move in a circle instead of settling")
+        visited.append(position)
         seeds = _reseeded(profiles, centres, k)
         cluster = F.array_min(_distances(seeds))["cluster"]
         centres = dict(_mean_profiles(profiles, cluster).collect())

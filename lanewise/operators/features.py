@@ -63,10 +63,10 @@ def sliding_windows(rows: DataFrame, settings: FeatureSettings) -> DataFrame:
     return windowed.withColumn("window_end", F.unix_seconds("window.end")).drop("window")
 
 
-def observations(valid: DataFrame, feed: str) -> DataFrame:
-    """The few columns of a feed's valid rows that features depend on."""
+def observations(valid: DataFrame, feed: str, *carry: str) -> DataFrame:
+    """The few columns of a feed's valid rows that features depend on, and any to ``carry``."""
     derived = {READINGS: {}, INCIDENTS: incident_point(), WEATHER: {"condition": condition()}}[feed]
-    return valid.withColumns(derived).select(*SOURCE_KEYS[feed], *RECENCY[feed])
+    return valid.withColumns(derived).select(*SOURCE_KEYS[feed], *RECENCY[feed], *carry)
 
 
 def latest_per_source(windowed: DataFrame, feed: str) -> DataFrame:
@@ -223,6 +223,16 @@ def features_from_latest(latest: Feeds, network: Network, settings: FeatureSetti
     return assemble_features(named_features(latest, network, settings), network.version)
 
 
+def reached_windows(latest: Feeds, network: Network, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The distinct ``segment_id, window_end`` whose features these observations go into."""
+    reached = [
+        matching.readings_to_segments(latest[READINGS], network),
+        matching.incidents_to_segments(latest[INCIDENTS], network, settings.radius_miles),
+        matching.weather_to_segments(latest[WEATHER], network, spread_by=["window_end"]),
+    ]
+    return union_all(rows.select(_SEGMENT_WINDOW) for rows in reached).distinct()
+
+
 def segment_features(
     feeds: Feeds, network: Network, settings: FeatureSettings = DEFAULT_SETTINGS, strict: bool = False
 ) -> DataFrame:

@@ -5,9 +5,11 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.session import parallelism
 from lanewise.sources.workspace import materialize
 
 SALTS = 32
@@ -46,8 +48,8 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 
     Compressed text is small on disk and slow to decode. A large input has enough splits and is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+    n_tasks = parallelism(rows.sparkSession)
+    return rows.repartition(n_tasks) if rows.rdd.getNumPartitions() <= n_tasks else rows
 
 
 def before_fan_out(rows: DataFrame) -> DataFrame:
@@ -55,7 +57,20 @@ def before_fan_out(rows: DataFrame) -> DataFrame:
 
     Adaptive execution sees only how small they are now, and would hand them to a few tasks.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)
+    return rows.repartition(parallelism(rows.sparkSession), *rows.columns)
+
+
+def thin_repeats(rows: DataFrame) -> DataFrame:
+    """``rows`` with only one of the equal rows in each Arrow batch, and no shuffle.
+
+    A stream's ``dropDuplicates`` has no partial step, so all copies of a row would otherwise go to one task.
+    """
+
+    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema.toNullable())
 
 
 @contextmanager
@@ -89,6 +104,30 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by
     return salted.join(shuffled(copies), [*on, "salt"], how).drop("salt")
 
 
+def measured_join(
+    rows: DataFrame, lookup: DataFrame, row_bytes: Column, on: Sequence[str], spread_by: Sequence[str], how: str
+) -> DataFrame:
+    """Join by broadcast if the ``row_bytes`` of the lookup add up to less than the session's limit, or else salted."""
+    lookup = materialize(lookup, "lookup")
+    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, spread_by, how)
+
+
+def fan_out_join(rows: DataFrame, matches: DataFrame, on: str, per_part: int = 256) -> DataFrame:
+    """An inner join in which a key with many ``matches`` is cut into parts, so that its pairs arise in many tasks.
+
+    Adaptive execution goes by the size of the inputs, and those of such a key are small beside its output.
+    """
+    parts = matches.groupBy(on).agg(F.ceil(F.count("*") / per_part).alias("n_parts"))
+    dealt = matches.join(parts, on).withColumn("part", F.pmod(F.xxhash64(*matches.columns), "n_parts") + 1)
+    copies = rows.join(parts, on).withColumn("part", F.explode(F.sequence(F.lit(1), "n_parts")))
+    one, other = (
+        side.drop("n_parts").repartition(parallelism(rows.sparkSession), on, "part") for side in (copies, dealt)
+    )
+    return one.join(shuffled(other), [on, "part"]).drop("part")
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to an aggregate that has one row per key, where one key may hold a large share of the rows.
 

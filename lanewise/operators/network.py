@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lanewise import schemas
 from lanewise.operators.frames import broadcast_limit, salted_join, shuffled
-from lanewise.sources.workspace import materialize
+from lanewise.sources.workspace import Keep, materialize
 
 
 class UnknownVersionError(LookupError):
@@ -86,6 +86,10 @@ class Network:
         """The same network with its documents parsed once, for jobs that use it again and again."""
         return replace(self, segments=materialize(self.segments, "segments"))
 
+    def only(self, wanted: DataFrame, keep: Keep) -> "Network":
+        """The part of this network whose ``segment_id`` is among the ``wanted`` rows."""
+        return replace(self, segments=keep(self.segments.join(wanted, "segment_id", "left_semi")))
+
     @property
     def stations(self) -> DataFrame:
         return station_bridge(self.segments)

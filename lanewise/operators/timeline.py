@@ -1,6 +1,7 @@
 """Playback of the archives: schedule ticks become slices of archived time, and slices select rows."""
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from lanewise.config import MICROS
 from lanewise.functions.times import floor_divide, utc_date
 from lanewise.operators.frames import broadcast_limit, salted_join
 
-# A slice reaches into two buckets at most, and each such row is four longs and a header.
-_BYTES_PER_SLICE = 2 * 48
+# On average a slice reaches into three buckets at most, and each such row is four longs and a header.
+_BYTES_PER_SLICE = 3 * 48
 
 
 def rescale_timeline(ticks: DataFrame) -> DataFrame:
@@ -39,30 +40,35 @@ class Slices:
     count: int
     first: int
     last: int
-    widest: int
+    mean_width: int
 
     @classmethod
-    def of(cls, ticks: DataFrame) -> "Slices":
-        """``tick_id, run_name, slice_start, slice_end``: the ``fetch_minutes`` up to each active tick's moment."""
-        active = rescale_timeline(ticks).where(F.col("phase") == "active")
-        end, width = F.unix_micros("simulated_time"), F.col("fetch_minutes") * 60 * MICROS
+    def of(cls, ticks: DataFrame, interval: timedelta | None = None, shift: timedelta = timedelta()) -> "Slices":
+        """``tick_id, run_name, slice_start, slice_end`` of the active ticks.
+
+        A slice ends at its tick's moment plus ``shift``. It is as long as ``interval``, or else as ``fetch_minutes``.
+        """
+        active, microsecond = rescale_timeline(ticks).where(F.col("phase") == "active"), timedelta(microseconds=1)
+        end = F.unix_micros("simulated_time") + shift // microsecond
+        width = F.col("fetch_minutes") * 60 * MICROS if interval is None else F.lit(interval // microsecond)
         rows = active.select("tick_id", "run_name", (end - width).alias("slice_start"), end.alias("slice_end"))
-        count, first, last, widest = active.agg(F.count("*"), F.min(end - width), F.max(end), F.max(width)).first()
-        return cls(rows, count, first or 0, last or 0, max(widest or 1, 1))
+        mean_width = F.ceil(F.avg(F.greatest(width, F.lit(1))))
+        count, first, last, mean_width = active.agg(F.count("*"), F.min(end - width), F.max(end), mean_width).first()
+        return cls(rows, count, first or 0, last or 0, mean_width or 1)
 
     def select(self, archive: DataFrame, include_start: bool = False) -> DataFrame:
         """Each archived row once per slice that holds its ``publish_time``, with that slice's ``tick_id``.
 
         Both bounds are exclusive, so a row on the edge of two touching slices is in neither, unless ``include_start``.
-        The range join is an equi-join on time buckets as long as the widest slice.
+        The range join is an equi-join on time buckets as long as the mean slice.
         """
         published, start, end = F.col("publish_time"), F.col("slice_start"), F.col("slice_end")
         wanted = archive.where(published.between(self.first, self.last))
         if "publish_date" in archive.columns:
             dates = [utc_date(F.lit(micros // MICROS)) for micros in (self.first, self.last)]
             wanted = wanted.where(F.col("publish_date").between(*dates))
-        wanted = wanted.withColumn("time_bucket", floor_divide(published, self.widest))
-        reached = F.sequence(floor_divide(F.least(start, end), self.widest), floor_divide(end, self.widest))
+        wanted = wanted.withColumn("time_bucket", floor_divide(published, self.mean_width))
+        reached = F.sequence(*(floor_divide(bound, self.mean_width) for bound in (F.least(start, end), end)))
         buckets = self.rows.select("tick_id", start, end, F.explode(reached).alias("time_bucket"))
         if self.count * _BYTES_PER_SLICE <= broadcast_limit(archive.sparkSession):
             candidates = wanted.join(F.broadcast(buckets), "time_bucket")

@@ -48,7 +48,7 @@ def ingest_landed(spark: SparkSession, landing: str, warehouse: Warehouse) -> di
 def run_day(spark: SparkSession, day: date, version: int, landing: str, metadata: str, root: str) -> dict[str, int]:
     """Turn what lies in ``landing/<feed>`` into the predictions of one UTC day, in the warehouse at ``root``.
 
-    Every write replaces what an earlier attempt at the same step left, so a stopped run is simply started again.
+    Every step skips or replaces what an earlier attempt at it left, so a stopped run is simply started again.
     Returns the rows that this attempt wrote, per table.
     """
     network = Network.load(read_metadata(spark, metadata), version)
@@ -56,6 +56,6 @@ def run_day(spark: SparkSession, day: date, version: int, landing: str, metadata
     report = ingest_landed(spark, landing, warehouse)
     features = replace_day(day, network, warehouse.archives, Table.open(spark, warehouse.features))
     outputs = PredictionTables.create(spark, warehouse.predictions, warehouse.quarantine("features"))
-    outputs.store(features, network, batch_load_id(version))
+    outputs.replace(features, network, [day])
     predictions = outputs.predictions.read([day]).where(F.col("load_id") == batch_load_id(version))
     return report | {"features": features.count(), "predictions": predictions.count()}

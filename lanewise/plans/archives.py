@@ -1,7 +1,12 @@
 """Upkeep of the archives: their layout, their invalid rows, and their playback into streams."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lanewise import schemas
 from lanewise.functions.times import publish_date
@@ -11,18 +16,18 @@ from lanewise.operators.timeline import Slices, strip_envelope
 from lanewise.session import side_by_side
 from lanewise.sources import layouts
 from lanewise.sources.archives import Archives, Feeds
-from lanewise.sources.tables import Table
+from lanewise.sources.tables import Layout, Table
 
 
 def write_partitioned(spark: SparkSession, feeds: Feeds, archives: Archives, load_id: str = "import") -> Feeds:
     """Store each feed whole in an archive partitioned by publish date, and return the archives as stored.
 
-    A rerun replaces its own rows. Feeds grow in time order, so a task sees few dates and nothing is shuffled.
+    A rerun adds nothing. Feeds grow in time order, so a task sees few dates and nothing is shuffled.
     """
 
     def write(feed: str) -> DataFrame:
         table = Table.create(spark, archives.path(feed), layouts.ARCHIVES[feed])
-        table.append_once(feeds[feed].withColumns({"publish_date": publish_date(), "load_id": F.lit(load_id)}))
+        table.append_once(feeds[feed].withColumn("publish_date", publish_date()), load_id)
         return table.read()
 
     return side_by_side(spark, write, feeds)
@@ -53,27 +58,63 @@ def quarantine_invalid_rows(spark: SparkSession, feeds: Feeds, folder: str) -> F
     return side_by_side(spark, write, feeds)
 
 
-def backfill_slices(feeds: Feeds, ticks: DataFrame, folder: str, include_start: bool = False) -> DataFrame:
-    """Re-emit each active tick's slice of the archives to a new ``folder/<feed>``, which a file stream can read.
+@dataclass(frozen=True)
+class Playback:
+    """An archive or log to re-emit: its rows, their payload's schema, where they go, and how much a tick fetches.
 
-    The files hold the unchanged payload and the ``tick_id``. Returns the number of rows and their span of publish
-    times for every active tick and feed, empty slices included.
+    Without an ``interval``, each tick's own ``fetch_minutes`` hold.
     """
-    slices = Slices.of(ticks)
-    emitted = {feed: slices.select(rows, include_start) for feed, rows in feeds.items()}
 
-    def write(feed: str) -> None:
-        strip_envelope(emitted[feed], schemas.PAYLOADS[feed], "tick_id").write.parquet(f"{folder}/{feed}")
+    rows: DataFrame
+    payload: StructType
+    destination: str
+    interval: timedelta | None = None
+
+
+def play_back(
+    sources: Mapping[str, Playback],
+    ticks: DataFrame,
+    include_start: bool = False,
+    shift: timedelta = timedelta(),
+    load_id: str = "backfill",
+) -> DataFrame:
+    """Re-emit each active tick's slice of every source, moved in time by ``shift``. A rerun of a load adds nothing.
 
-    side_by_side(ticks.sparkSession, write, feeds)
-    counts = (
-        union_all(rows.select("tick_id", F.lit(feed).alias("feed"), "publish_time") for feed, rows in emitted.items())
-        .groupBy("tick_id", "feed")
-        .agg(
+    A destination is a table of the unchanged payloads with one partition per ``tick_id``, which appears all at once. A
+    consumer can take those one by one, or follow the table as a stream. Returns the number of rows and their span of
+    publish times for every active tick and ``feed``, empty slices included.
+    """
+    spark = ticks.sparkSession
+    slices = {interval: Slices.of(ticks, interval, shift) for interval in {one.interval for one in sources.values()}}
+
+    def emit(name: str) -> DataFrame:
+        source = sources[name]
+        emitted = slices[source.interval].select(source.rows, include_start)
+        layout = Layout(schemas.record(source.payload, tick_id=schemas.LONG), ("tick_id",))
+        payloads = strip_envelope(emitted, source.payload, "tick_id")
+        Table.create(spark, source.destination, layout).append_once(payloads.hint("rebalance", "tick_id"), load_id)
+        counts = emitted.groupBy("tick_id").agg(
             F.count("*").alias("n_rows"),
             F.min("publish_time").alias("first_publish_time"),
             F.max("publish_time").alias("last_publish_time"),
         )
-    )
-    expected = slices.rows.withColumn("feed", F.explode(F.lit(list(feeds))))
-    return expected.join(counts, ["tick_id", "feed"], "left").fillna({"n_rows": 0})
+        expected = slices[source.interval].rows.withColumn("feed", F.lit(name))
+        return expected.join(counts.withColumn("feed", F.lit(name)), ["tick_id", "feed"], "left").fillna({"n_rows": 0})
+
+    return union_all(side_by_side(spark, emit, sources).values())
+
+
+def backfill_slices(
+    feeds: Feeds,
+    ticks: DataFrame,
+    folder: str,
+    include_start: bool = False,
+    intervals: Mapping[str, timedelta] | None = None,
+) -> DataFrame:
+    """:func:`play_back` to ``folder/<name>`` for any of the three feeds, ``features`` and ``predictions``."""
+    payloads = schemas.PAYLOADS | {"features": schemas.FEATURE, "predictions": schemas.PREDICTION}
+    sources = {
+        name: Playback(rows, payloads[name], f"{folder}/{name}", (intervals or {}).get(name))
+        for name, rows in feeds.items()
+    }
+    return play_back(sources, ticks, include_start)

@@ -66,9 +66,9 @@ def run_features(
 def replace_day(day: date, network: Network, archives: Archives, table: Table, strict: bool = False) -> DataFrame:
     """Build one UTC day's features, put them in place of that day and version, and return them as stored."""
     features = build_features(table.spark, day, day + timedelta(days=1), network, archives, strict=strict)
-    owned = ("publish_date", "metadata_version")
-    table.replace_partitions(features.withColumn("publish_date", F.lit(day)), owned)
-    stored = table.read([day] if table.layout.partition_by == owned else None)
+    owned = {"publish_date": [day], "metadata_version": [network.version]}
+    table.replace_partitions(features.withColumn("publish_date", F.lit(day)), **owned)
+    stored = table.read([day] if table.layout.partition_by[0] == "publish_date" else None)
     return stored.where((F.col("publish_date") == day) & (F.col("metadata_version") == network.version))
 
 

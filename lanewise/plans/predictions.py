@@ -1,5 +1,6 @@
 """The scoring job."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -7,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise import schemas
-from lanewise.functions.times import publish_date
+from lanewise.functions.times import publish_date, utc_dates
 from lanewise.operators.network import Network, read_metadata
 from lanewise.operators.scoring import predict_speed, refused_rows
 from lanewise.sources import layouts
 from lanewise.sources.archives import read_published
-from lanewise.sources.tables import Table
+from lanewise.sources.tables import Table, append_together
 
 
 @dataclass(frozen=True)
@@ -29,24 +30,37 @@ class PredictionTables:
             Table.create(spark, quarantine, layouts.REFUSED_FEATURES),
         )
 
-    def store(
-        self, features: DataFrame, network: Network, load_id: str, emitted: Column | None = None, strict: bool = False
+    def append(self, features: DataFrame, network: Network, load_id: str, emitted: Column) -> None:
+        """Score feature rows and add the outcome exactly once. Predictions are published at the time ``emitted``."""
+        append_together(load_id, *self._routes(features, network, load_id, emitted))
+
+    def replace(
+        self, features: DataFrame, network: Network, dates: Sequence[date] | None = None, strict: bool = False
     ) -> None:
-        """Score feature rows and store the outcome as one load, which may safely be repeated.
+        """Score the feature rows of some publish ``dates``, or of all, in place of this version's earlier results.
 
-        A prediction is published at the time ``emitted``, by default together with its feature row.
+        A prediction is published together with its feature row.
         """
+        load_id = batch_load_id(network.version)
+        owned = {"load_id": [load_id]} | ({} if dates is None else {"publish_date": dates})
+        for table, rows in self._routes(features, network, load_id, F.col("publish_time"), strict):
+            table.replace_partitions(rows, **owned)
+
+    def _routes(
+        self, features: DataFrame, network: Network, load_id: str, published: Column, strict: bool = False
+    ) -> list[tuple[Table, DataFrame]]:
         loaded = features.withColumn("load_id", F.lit(load_id))
-        scored = predict_speed(loaded, network, strict)
-        if emitted is not None:
-            scored = scored.withColumn("publish_time", emitted)
         envelope = {
             "subscription_name": F.lit("predictions-archive"),
             "message_id": F.concat_ws(":", "load_id", "timestamp", F.monotonically_increasing_id()),
+            "publish_time": published,
             "attributes": F.to_json(F.struct(F.col("message_id").alias("feature_message_id"))),
         }
-        self.predictions.append_once(scored.withColumns({**envelope, "publish_date": publish_date()}))
-        self.quarantine.append_once(refused_rows(loaded, network).withColumn("publish_date", publish_date()))
+        routes = [
+            (self.predictions, predict_speed(loaded, network, strict).withColumns(envelope)),
+            (self.quarantine, refused_rows(loaded, network)),
+        ]
+        return [(table, rows.withColumn("publish_date", publish_date())) for table, rows in routes]
 
 
 def batch_load_id(version: int) -> str:
@@ -74,5 +88,5 @@ def run_scoring(
         rows = read_published(spark, features, schemas.FEATURE_MESSAGE, *dates)
     else:
         rows = spark.read.schema(schemas.FEATURE_MESSAGE).parquet(features)
-    outputs.store(rows, network, batch_load_id(version), strict=strict)
+    outputs.replace(rows, network, dates and utc_dates(*dates), strict)
     return outputs.predictions.read().where(F.col("load_id") == batch_load_id(version))

@@ -1,7 +1,9 @@
 """Keyed tables that are kept up to date by merging. Every merge gives the same table when it is repeated."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +14,12 @@ from lanewise.functions import times
 from lanewise.ingest.readings import decode_readings
 from lanewise.operators import features, matching
 from lanewise.operators.feeds import station_readings
-from lanewise.operators.frames import greatest_per_key, shuffled, use_all_cores
+from lanewise.operators.frames import greatest_per_key, measured_join, shuffled, use_all_cores
 from lanewise.operators.network import Network
 from lanewise.schemas import DATE, DOUBLE, INSTANT, LONG, TEXT, record
 from lanewise.sources.archives import published_between
 from lanewise.sources.landing import select_daily_files
-from lanewise.sources.layouts import by_key_bucket, key_bucket
+from lanewise.sources.layouts import KEY_BUCKETS, by_key_bucket, key_bucket
 from lanewise.sources.tables import Layout, Table
 from lanewise.sources.workspace import materialize
 
@@ -46,6 +48,11 @@ COMPACT_FEATURES = Layout(
     record(schemas.FEATURE, publish_time=LONG, n_rows=LONG, n_variants=LONG, day=DATE), ("metadata_version", "day")
 )
 
+# So many merges of the incident state are appended before it is compacted.
+MERGES_PER_COMPACTION = 32
+
+# Up to so many days, a filter on the text of ``time`` is short enough to hand to the Parquet reader.
+_PUSHED_DAYS = 8
 _READING_KEY = ["station_id", "event_time"]
 _SEGMENT_WINDOW = ["segment_id", "window_end"]
 _SNAPSHOT_ORDER = ["updated_at", "publish_time", "message_id", "status", "event_type", "severity", "headline"]
@@ -120,16 +127,6 @@ def refresh_late_speeds(
 
     ``previous_speed`` stays the speed that was first stored, so repeating a refresh changes nothing.
     """
-    late_windows = features.latest_observations(late, READINGS, settings).select("station_id", "window_end")
-    touched = matching.readings_to_segments(late_windows, network).select(_SEGMENT_WINDOW).distinct()
-    touched = materialize(touched, "touched-windows")
-    needed = network.join(touched, network.stations.select("segment_id", "station_id"), ["segment_id"])
-    first, last = touched.agg(F.min("window_end") - settings.window_size, F.max("window_end")).first()
-    around = features.observations(station_readings(readings), READINGS).where(F.col("event_time").between(first, last))
-    latest = features.latest_per_source(features.sliding_windows(around, settings), READINGS)
-    latest = latest.join(shuffled(needed), ["station_id", "window_end"], "left_semi")
-    # A shared station also reaches segments that no late reading touched; their partial sums are dropped here.
-    speeds = features.speed_from_latest(latest, network).join(shuffled(touched), _SEGMENT_WINDOW, "left_semi")
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
         fresh = F.col("fresh_speed")
@@ -138,17 +135,64 @@ def refresh_late_speeds(
             {"speed": F.coalesce(fresh, "speed"), "action": action.otherwise(F.col("action"))}
         )
 
-    day = times.utc_date(F.col("window_end")).alias("day")
+    speeds, day = touched_speeds(late, readings, network, settings), times.utc_date(F.col("window_end")).alias("day")
     table.merge(speeds.select(*_SEGMENT_WINDOW, day, F.col("speed").alias("fresh_speed")), combine)
 
 
+def touched_speeds(
+    late: DataFrame, readings: DataFrame, network: Network, settings: FeatureSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The speeds, from all ``readings``, of the segment windows that the ``late`` ones touch.
+
+    Readings are narrowed to the touched days and stations before their times are parsed. If they are partitioned by
+    their UTC ``day``, as the keyed readings are, no other day is opened.
+    """
+    late_windows = features.latest_observations(late, READINGS, settings).select("station_id", "window_end")
+    touched = matching.readings_to_segments(late_windows, network).select(_SEGMENT_WINDOW).distinct()
+    touched = materialize(touched, "touched-windows")
+    needed = network.join(touched, network.stations.select("segment_id", "station_id"), ["segment_id"])
+    stations = needed.select("station_id").distinct()
+    nearby = _on_days_of(touched, readings, settings).select("station_id", "time", "average_speed")
+    nearby = measured_join(nearby, stations, F.lit(16), ["station_id"], ["time"], "left_semi")
+    latest = features.latest_observations(nearby, READINGS, settings)
+    latest = latest.join(shuffled(needed), ["station_id", "window_end"], "left_semi")
+    # A shared station also reaches segments that no late reading touched; their partial sums are dropped here.
+    return features.speed_from_latest(latest, network).join(shuffled(touched), _SEGMENT_WINDOW, "left_semi")
+
+
+def _on_days_of(windows: DataFrame, readings: DataFrame, settings: FeatureSettings) -> DataFrame:
+    """At least the ``readings`` that lie in the ``windows``, chosen by filters that a scan can use."""
+    first, last = F.col("window_end") - settings.window_size, F.col("window_end") - 1
+
+    def days(date_of: Callable[[Column], Column]) -> list[date]:
+        spanned = F.explode(F.sequence(F.unix_date(date_of(first)), F.unix_date(date_of(last)))).alias("number")
+        numbers = windows.select(spanned).distinct().select(F.date_from_unix_date("number").alias("day"))
+        return [day for (day,) in numbers.where(F.year("day").between(date.min.year, date.max.year)).collect()]
+
+    if "day" in readings.columns:
+        return readings.where(F.col("day").isin(days(times.utc_date)))
+    local_days = days(times.local_date)
+    spellings = {
+        f"{day.month:0{month_width}}/{day.day:0{day_width}}/{day.year:04}"
+        for day in local_days
+        for month_width in (1, 2)
+        for day_width in (1, 2)
+    }
+    if len(local_days) > _PUSHED_DAYS:
+        return readings.where(F.substring_index("time", " ", 1).isin(spellings))
+    return readings.where(reduce(or_, map(F.col("time").startswith, sorted(spellings)), F.lit(False)))
+
+
 def _newest_snapshots(snapshots: DataFrame) -> DataFrame:
     seen = {"first_seen": F.min("first_seen"), "last_seen": F.max("last_seen")}
     return greatest_per_key(snapshots, ["id"], _SNAPSHOT_ORDER, **seen).withColumn("bucket", key_bucket("id"))
 
 
 def merge_incident_state(table: Table, snapshots: DataFrame) -> None:
-    """Merge snapshots into each incident's current state. The most recently updated one wins, whenever it arrives."""
+    """Merge snapshots into each incident's current state. The most recently updated one wins, whenever it arrives.
+
+    A merge costs only what it brings: its own winners are appended, and :func:`incident_state` picks among them.
+    """
     known = snapshots.where(F.col("id").isNotNull()).withColumns(
         {
             "updated_at": F.timestamp_seconds(times.incident_time(F.col("updated"))),
@@ -156,18 +200,33 @@ def merge_incident_state(table: Table, snapshots: DataFrame) -> None:
             "last_seen": F.col("publish_time"),
         }
     )
-    table.merge(_newest_snapshots(known), lambda stored, changes: _newest_snapshots(stored.unionByName(changes)))
+    table.finish_rewrites()
+    table.append(_newest_snapshots(known))
+
+
+def incident_state(table: Table) -> DataFrame:
+    """One row per incident, whether or not the table has been compacted since its last merge."""
+    table.finish_rewrites()
+    return table.conform(_newest_snapshots(table.read()))
+
+
+def compact_incident_state(table: Table) -> None:
+    """Leave one stored row per incident."""
+    table.rewrite([str(bucket) for bucket in range(KEY_BUCKETS)], _newest_snapshots)
 
 
 def merge_incident_days(incidents: DataFrame, path: str) -> Table:
-    """Bring the incident state at ``path`` up to date from an archive, one publish date after the other."""
+    """Merge an archive into the incident state at ``path``, one publish date after the other, and compact it."""
     table = Table.create(incidents.sparkSession, path, INCIDENT_STATE)
     partitioned = "publish_date" in incidents.columns
     dated = incidents if partitioned else incidents.withColumn("publish_date", times.publish_date())
-    for (day,) in sorted(dated.select("publish_date").distinct().collect()):
+    days = sorted(dated.select("publish_date").distinct().collect())
+    for number, (day,) in enumerate(days, start=1):
         # The first filter skips partitions, and the second skips row groups where there are no partitions.
         snapshots = published_between(dated.where(F.col("publish_date") == day), day, day + timedelta(days=1))
         merge_incident_state(table, snapshots)
+        if number % MERGES_PER_COMPACTION == 0 or number == len(days):
+            compact_incident_state(table)
     return table
 
 

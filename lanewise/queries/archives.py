@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise import schemas
-from lanewise.analytics import feed_quality
+from lanewise.analytics import feed_quality, polls
 from lanewise.config import INCIDENTS, WEATHER
 from lanewise.ingest import readings
 from lanewise.operators import feeds, timeline
@@ -100,6 +100,11 @@ def feed_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return feed_quality.feed_schema_drift({INCIDENTS: data["incident_pages"], WEATHER: data["weather_responses"]})
 
 
+def incident_poll_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The polls of the incident feed that were complete, missed, or broke off between pages."""
+    return polls.incident_poll_audit(Dataset(spark, folder)["incident_pages"])
+
+
 def publish_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How late each feed arrives, for choosing scan buffers and stream delays."""
     return feed_quality.publish_lag_profile(Dataset(spark, folder).feeds())

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from lanewise import schemas
 from lanewise.config import DEFAULT_SETTINGS, INCIDENTS, READINGS, WEATHER, FeatureSettings
 from lanewise.operators import features, feeds, matching, scoring
+from lanewise.operators.frames import shuffled
 from lanewise.operators.network import stored_versions
 from lanewise.plans import features as feature_jobs
+from lanewise.plans import rollout
 from lanewise.plans.predictions import run_scoring
 from lanewise.queries.dataset import SERVING_VERSION, Dataset
 from lanewise.sources import layouts
 from lanewise.sources.tables import Table
+from lanewise.sources.warehouse import Warehouse
 from lanewise.sources.workspace import new_folder
 
 FEATURE_COLUMNS = ["segment_id", "timestamp", "coefficients", "metadata_version", "publish_time"]
@@ -44,6 +47,25 @@ def daily_features(
     return table.read().select(FEATURE_COLUMNS)
 
 
+def roll_out_version(
+    spark: SparkSession, folder: str, old: int = 2, new: int = SERVING_VERSION, start: date = _START, end: date = _END
+) -> DataFrame:
+    """The vectors that rolling out a new version adds to a feature table, with both versions' predictions."""
+    data, warehouse = Dataset(spark, folder), Warehouse(new_folder(spark, "warehouse"))
+    metadata, table = data.path("metadata_docs"), Table.create(spark, warehouse.features, layouts.FEATURES)
+    feature_jobs.run_features(spark, start, end, old, data.archives, metadata, table.path)
+    changes = rollout.roll_out_version(spark, old, new, start, end, data.archives, metadata, warehouse)
+
+    key = ["segment_id", "timestamp"]
+    outputs = Table.open(spark, warehouse.predictions).read().select(*key, "output")
+    previous = scoring.predict_speed(table.read(), data.network(old)).select(
+        *key, F.col("output").alias("previous_output")
+    )
+    vectors = data.network(new).join(table.read().where(F.col("metadata_version") == new), changes, ["segment_id"])
+    compared = vectors.join(shuffled(outputs), key).join(shuffled(previous), key, "left")
+    return compared.select(*key, "change", "coefficients", "output", "previous_output")
+
+
 def export_features_json(
     spark: SparkSession,
     folder: str,

@@ -3,15 +3,23 @@
 Jobs that need their input in publish order get it replayed in slices. The others read it where it lies.
 """
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lanewise.config import DAY, FEEDS, HOUR, INCIDENTS, READINGS, WEATHER
+from lanewise import schemas
+from lanewise.config import DAY, FEEDS, HOUR, INCIDENTS, READINGS, SLOT, WEATHER
+from lanewise.functions.times import as_utc
+from lanewise.operators.frames import union_all
+from lanewise.plans.archives import Playback, play_back
 from lanewise.queries.dataset import SERVING_VERSION, Dataset
 from lanewise.queries.features import FEATURE_COLUMNS, PREDICTION_COLUMNS
 from lanewise.sources.archives import Feeds
 from lanewise.sources.tables import Table
+from lanewise.sources.warehouse import Warehouse
 from lanewise.sources.workspace import new_folder
-from lanewise.streaming import alerts, features, predictions
+from lanewise.streaming import alerts, application, features, predictions, provisional
 from lanewise.streaming.replay import HEARTBEATS, replay
 from lanewise.streaming.running import Run, finish
 
@@ -43,16 +51,54 @@ def stream_features(spark: SparkSession, folder: str, delay: int = HOUR, min_sli
     return Table.open(spark, output).read().select(FEATURE_COLUMNS)
 
 
-def stream_provisional_features(spark: SparkSession, folder: str, delay: int = 900, min_slices: int = 2) -> DataFrame:
-    """The newest revision of the early features and predictions that open windows get."""
-    data, work = Dataset(spark, folder), new_folder(spark, "provisional-features")
-    network = data.network().materialized()
+def stream_feeds_to_predictions(spark: SparkSession, folder: str, delay: int = HOUR, min_slices: int = 2) -> DataFrame:
+    """The live application as chained streams: one archived prediction per segment and window of the three feeds."""
+    data, work = Dataset(spark, folder), new_folder(spark, "live-application")
+    network, warehouse = data.network().materialized(), Warehouse(f"{work}/warehouse")
 
     def job(streams: Feeds, run: Run):
-        return features.stream_provisional_features(streams, network, work, run, delay)
+        feeds = {feed: streams[feed] for feed in FEEDS}
+        return application.stream_feeds_to_predictions(feeds, network, warehouse, run, delay, streams[HEARTBEATS])
+
+    replay(_replayed(data, *FEEDS), work, job, min_slices, close_after=3 * delay + DAY)
+    return Table.open(spark, warehouse.predictions).read().select(*PREDICTION_COLUMNS, "message_id", "publish_time")
 
-    replay(_replayed(data, *FEEDS), work, job, min_slices)
-    return features.current_revisions(spark, work)
+
+def stream_provisional_features(
+    spark: SparkSession,
+    folder: str,
+    delay: int = 900,
+    live_from: datetime = datetime(2024, 11, 4, 15),
+    live_slots: int = 2,
+) -> DataFrame:
+    """The newest revision of the early features and predictions that open windows get.
+
+    The stream catches up until ``live_from``, follows some five-minute slots one by one, and then takes the rest.
+    """
+    data, work = Dataset(spark, folder), new_folder(spark, "provisional-features")
+    network, start = data.network().materialized(), int(as_utc(live_from).timestamp())
+
+    def job(streams: Feeds, run: Run):
+        return provisional.stream_provisional_features(streams, network, work, run, delay)
+
+    replay(_replayed(data, *FEEDS), work, job, cuts=[start + slot * SLOT for slot in range(live_slots + 1)])
+    return provisional.current_revisions(spark, work)
+
+
+def replay_logs_to_scoring(spark: SparkSession, folder: str, shift: timedelta = timedelta(hours=-120)) -> DataFrame:
+    """Both logs replayed tick by tick: the features scored anew as they arrive, beside the predictions once served."""
+    data, work = Dataset(spark, folder), new_folder(spark, "replayed-logs")
+    sources = {
+        "features": Playback(data["feature_log"], schemas.FEATURE, f"{work}/features", timedelta(minutes=30)),
+        "predictions": Playback(data["prediction_log"], schemas.PREDICTION, f"{work}/served", timedelta(minutes=10)),
+    }
+    play_back(sources, data["replay_ticks"], shift=shift).write.parquet(f"{work}/slices")
+    replayed, run = Table.open(spark, f"{work}/features"), Run(f"{work}/checkpoint")
+    finish(application.score_replayed_features(replayed, data.network(), f"{work}/scored", f"{work}/refused", run))
+    return union_all(
+        Table.open(spark, f"{work}/{table}").read().select("tick_id", F.lit(name).alias("source"), *PREDICTION_COLUMNS)
+        for name, table in zip(sources, ("scored", "served"), strict=True)
+    )
 
 
 def stream_predictions(spark: SparkSession, folder: str) -> DataFrame:

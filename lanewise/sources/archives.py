@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from lanewise import schemas
 from lanewise.config import FEEDS
-from lanewise.functions.times import as_utc, epoch_micros
+from lanewise.functions.times import as_utc, epoch_micros, utc_dates
 from lanewise.sources.files import Location
 from lanewise.sources.tables import read_partitions
 
@@ -47,9 +47,8 @@ def read_published(
 ) -> DataFrame:
     """A table's rows with ``start <= publish_time < end``. If it is partitioned by date, only those are touched."""
     if Location(spark, path).holds("publish_date=*"):
-        first, last = as_utc(start).date(), (as_utc(end) - timedelta(microseconds=1)).date()
-        dates = [first + timedelta(days=later) for later in range((last - first).days + 1)]
-        return published_between(read_partitions(spark, path, schema, "publish_date", dates), start, end)
+        rows = read_partitions(spark, path, schema, "publish_date", utc_dates(start, end))
+        return published_between(rows, start, end)
     return published_between(spark.read.schema(schema).parquet(path), start, end)
 
 

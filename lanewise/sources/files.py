@@ -1,8 +1,15 @@
 """Folder and marker-file operations on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def without_wildcards(name: str) -> str:
+    """A glob pattern that matches just ``name``."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", name)
+
+
 class Location:
     """A file or folder, addressed through the session's Hadoop file systems."""
 
@@ -21,11 +28,20 @@ class Location:
         """Whether a name in this folder matches a glob pattern."""
         return bool(self._system.globStatus((self / pattern)._path))
 
+    def matching(self, pattern: str) -> list["Location"]:
+        """The places below this folder that match a glob pattern."""
+        statuses = self._system.globStatus((self / pattern)._path) or []
+        return [Location(self.spark, status.getPath().toString()) for status in statuses]
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it is missing."""
         statuses = self._system.listStatus(self._path) if self.exists() else []
         return sorted(status.getPath().getName() for status in statuses)
 
+    def visible_names(self) -> list[str]:
+        """The names that Spark's readers do not skip."""
+        return [name for name in self.names() if not name.startswith(("_", "."))]
+
     def make_folder(self) -> "Location":
         self._system.mkdirs(self._path)
         return self
@@ -39,7 +55,8 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create this file. It appears with all its text or not at all."""
-        draft = Location(self.spark, f"{self.path}.draft")
+        parent, _, name = self.path.rpartition("/")
+        draft = Location(self.spark, f"{parent}/_draft-{name}")
         stream = self._system.create(draft._path)
         try:
             stream.write(bytearray(text.encode()))

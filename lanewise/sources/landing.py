@@ -9,10 +9,12 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from lanewise import schemas
 from lanewise.config import INCIDENTS, WEATHER
 from lanewise.functions.times import local_day
+from lanewise.sources.files import without_wildcards
 
 FILE_DAY_FORMAT = "%Y_%m_%d"
 RESPONSES = {INCIDENTS: schemas.INCIDENT_PAGE, WEATHER: schemas.WEATHER_RESPONSE}
@@ -49,14 +51,26 @@ def select_daily_files(
     return _daily_reader(spark, days, as_of).text(folder).select(*_file_columns(), F.col("value").alias("line"))
 
 
+def read_files(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """``file_name, file_size, line`` of the named files."""
+    lines = spark.read.text([f"{folder}/{without_wildcards(name)}" for name in names])
+    return lines.select(*_file_columns(), F.col("value").alias("line"))
+
+
 def read_responses(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """The landed responses of the incident or the weather feed."""
-    return spark.read.schema(RESPONSES[feed]).json(folder, mode="FAILFAST", recursiveFileLookup=True)
+    return _responses(spark.read, folder, feed)
 
 
 def stream_responses(spark: SparkSession, folder: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
     """The landed responses of the incident or the weather feed, as they arrive."""
-    reader = spark.readStream.schema(RESPONSES[feed])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.json(folder, mode="FAILFAST", recursiveFileLookup=True)
+    reader = spark.readStream
+    return _responses(reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader, folder, feed)
+
+
+def _responses(reader: DataFrameReader | DataStreamReader, folder: str, feed: str) -> DataFrame:
+    """A line that is no record, as when a poller was cut off, becomes the ``body``. No decoder accepts such a body."""
+    lines = reader.schema(schemas.record(RESPONSES[feed], broken_line=schemas.TEXT)).json(
+        folder, columnNameOfCorruptRecord="broken_line", recursiveFileLookup=True
+    )
+    return lines.withColumn("body", F.coalesce("broken_line", "body")).drop("broken_line")

@@ -1,7 +1,7 @@
 """How the application's tables are laid out.
 
-``load_id`` names the file, micro-batch or run that brought a row. Partitioning by it is what makes a repeated load
-replace its own rows instead of doubling them.
+``load_id`` names the file, micro-batch or run that brought a row. Any table takes a load exactly once. Only a table
+that is partitioned by ``load_id`` can also have one replaced by a corrected one.
 """
 
 from pyspark.sql import Column
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from lanewise import schemas
 from lanewise.config import INCIDENTS, READINGS, WEATHER
-from lanewise.schemas import DATE, INT, LONG, TEXT, record
+from lanewise.schemas import DATE, INSTANT, INT, LONG, TEXT, record
 from lanewise.sources.tables import Layout
 
 # A bucket holds any number of files. More buckets only spare a small merge from rewriting the whole table.
@@ -21,6 +21,10 @@ def by_date_and_load(schema: StructType) -> Layout:
     return Layout(record(schema, publish_date=DATE, load_id=TEXT), ("publish_date", "load_id"))
 
 
+def by_date(schema: StructType) -> Layout:
+    return Layout(record(schema, publish_date=DATE, load_id=TEXT), ("publish_date",))
+
+
 def by_load(schema: StructType) -> Layout:
     return Layout(record(schema, load_id=TEXT), ("load_id",))
 
@@ -34,13 +38,17 @@ def key_bucket(key: str) -> Column:
     return F.pmod(F.hash(key), F.lit(KEY_BUCKETS))
 
 
-ARCHIVES = {feed: by_date_and_load(message) for feed, message in schemas.MESSAGES.items()}
+ARCHIVES = {
+    READINGS: by_date(schemas.MESSAGES[READINGS]),
+    INCIDENTS: by_date_and_load(schemas.MESSAGES[INCIDENTS]),
+    WEATHER: by_date_and_load(schemas.MESSAGES[WEATHER]),
+}
 QUARANTINES = {
-    READINGS: by_load(record(file_name=TEXT, line=TEXT, reason=TEXT)),
+    READINGS: Layout(record(file_name=TEXT, line=TEXT, reason=TEXT, load_id=TEXT)),
     INCIDENTS: by_date_and_load(record(page_id=LONG, position=INT, body=TEXT, reason=TEXT, publish_time=LONG)),
     WEATHER: by_date_and_load(record(response_id=LONG, body=TEXT, reason=TEXT, publish_time=LONG)),
 }
-LEDGER = Layout(record(load_id=TEXT, n_loaded=LONG, n_rejected=LONG))
+LEDGER = Layout(record(load_id=TEXT, n_loaded=LONG, n_rejected=LONG, recorded_at=INSTANT))
 FEATURES = Layout(record(schemas.FEATURE_MESSAGE, publish_date=DATE), ("publish_date", "metadata_version"))
 PREDICTIONS = by_date_and_load(schemas.PREDICTION_MESSAGE)
 REFUSED_FEATURES = by_date_and_load(record(schemas.FEATURE_MESSAGE, reason=TEXT))

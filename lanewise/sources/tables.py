@@ -1,8 +1,9 @@
 """Partitioned Parquet tables, with writes that are safe to repeat after a stop."""
 
 import json
+import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 from pyspark.sql.types import StructType
 
-from lanewise.sources.files import Location, ScratchFolder
+from lanewise.sources.files import Location, ScratchFolder, without_wildcards
+from lanewise.sources.journal import Journal
 
 _LAYOUT_FILE = "_layout.json"
 _MERGES, _READY, _APPLIED = "_merges", "_READY", "_APPLIED"
+# The characters that Spark percent-encodes in the name of a partition.
+_ENCODED = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 
 
 class MissingTableError(LookupError):
@@ -61,6 +65,18 @@ class Table:
             return self.spark.read.schema(schema).parquet(self.path).select(schema.names)
         return read_partitions(self.spark, self.path, schema, self.layout.partition_by[0], only).select(schema.names)
 
+    def stream(self) -> DataFrame:
+        """The rows as a stream, in the order in which their files are added."""
+        schema, partition_by = self.layout.schema, self.layout.partition_by
+        # Spark puts partition columns last, and cannot tell which they are while the table is still empty.
+        order = [name for name in schema.names if name not in partition_by] + list(partition_by)
+        reader = self.spark.readStream.schema(StructType([schema[name] for name in order]))
+        return reader.parquet(self.path).select(schema.names)
+
+    @property
+    def journal(self) -> Journal:
+        return Journal(Location(self.spark, self.path))
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` under the table's schema: matched by name at any depth, null where missing, without extras."""
         schema, given = self.layout.schema, dict(rows.dtypes)
@@ -71,21 +87,26 @@ class Table:
         return rows.select([missing[name].alias(name) if name in missing else name for name in schema.names])
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+        self.writer(rows).mode("append").parquet(self.path)
+
+    def append_once(self, rows: DataFrame, load_id: str) -> None:
+        """Add ``rows`` unless a load of this id has been added before. Any layout will do, and stays as it is."""
+        append_together(load_id, (self, rows))
 
-    def replace_partitions(self, rows: DataFrame, owned: tuple[str, ...] = ()) -> None:
+    def replace_partitions(self, rows: DataFrame, **owned: Sequence) -> None:
         """Replace the partitions that ``rows`` fall into and leave all others alone.
 
-        ``owned`` names the columns that set these rows apart from those of other runs. The write is refused unless the
-        table is partitioned by them, since it would wipe out those other rows.
+        ``owned`` gives, per column, the values that set this job's rows apart from those of others. Partitions with
+        those values end up empty if no row falls into them. The write is refused unless the table is partitioned by
+        these columns, since it would wipe out the other rows.
         """
-        if not self.layout.partition_by or not set(owned) <= set(self.layout.partition_by):
+        if not self.layout.partition_by or not owned.keys() <= set(self.layout.partition_by):
             raise ValueError(f"{self.path} must be partitioned by {', '.join(owned) or 'at least one column'}")
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-
-    def append_once(self, rows: DataFrame) -> None:
-        """Add whole loads, named by the column ``load_id``. A load that is written again replaces its own rows."""
-        self.replace_partitions(rows, owned=("load_id",))
+        before = [(folder, folder.visible_names()) for folder in self._partitions(owned)] if owned else []
+        self.writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        for folder, files in before:
+            if folder.visible_names() == files:
+                self.read([]).drop(*self.layout.partition_by).write.mode("overwrite").parquet(folder.path)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``changes`` fall into with ``combine(their stored rows, changes)``."""
@@ -97,29 +118,55 @@ class Table:
         finally:
             changes.unpersist()
 
-    def rewrite(self, partitions: Iterable, revise: Callable[[DataFrame], DataFrame]) -> None:
-        """Write ``revise(the rows of partitions)`` in place of the partitions it falls into. One job at a time may.
+    def rewrite(self, partitions: Sequence[str], revise: Callable[[DataFrame], DataFrame]) -> None:
+        """Write ``revise(the rows of partitions)`` in place of them and of any others it falls into.
 
-        The new rows are staged first. A run that stops while partitions are being swapped leaves them staged, and the
-        next one finishes the swap before it reads anything, so no stored row is lost.
+        One job at a time may. The new rows are staged first. A run that stops while partitions are being swapped leaves
+        them staged, and the next one finishes the swap before it reads anything, so no stored row is lost.
         """
-        merges = Location(self.spark, self.path) / _MERGES
-        for name in merges.names():
-            left_over = merges / name
-            if (left_over / _READY).exists() and not (left_over / _APPLIED).exists():
-                self._apply(left_over)
-        staged = ScratchFolder(self.spark, f"{merges.path}/{uuid.uuid4().hex}")
+        self.finish_rewrites()
+        staged = ScratchFolder(self.spark, f"{self.path}/{_MERGES}/{uuid.uuid4().hex}")
         self.conform(revise(self.read(partitions))).write.parquet(f"{staged.path}/rows")
-        (staged / _READY).make_folder()
+        (staged / _READY).write_text(json.dumps({self.layout.partition_by[0]: partitions}))
         self._apply(staged)
         staged.remove()
 
+    def finish_rewrites(self) -> None:
+        """Complete the swap of a :meth:`rewrite` that was stopped."""
+        merges = Location(self.spark, self.path) / _MERGES
+        for left_over in (merges / name for name in merges.names()):
+            if (left_over / _READY).exists() and not (left_over / _APPLIED).exists():
+                self._apply(left_over)
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        return self.conform(rows).write.partitionBy(*self.layout.partition_by)
+
     def _apply(self, staged: Location) -> None:
-        self.replace_partitions(self.spark.read.schema(self.layout.schema).parquet(f"{staged.path}/rows"))
+        rows = self.spark.read.schema(self.layout.schema).parquet(f"{staged.path}/rows")
+        self.replace_partitions(rows, **json.loads((staged / _READY).read_text()))
         (staged / _APPLIED).make_folder()
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self.conform(rows).write.partitionBy(*self.layout.partition_by)
+    def _partitions(self, values: dict[str, Sequence]) -> list[Location]:
+        """The folders of the partitions that have one of the given values in each given column."""
+
+        def spelled(value: object) -> str:
+            return without_wildcards(re.sub(_ENCODED, lambda character: f"%{ord(character[0]):02X}", str(value)))
+
+        choices = {column: "{" + ",".join(map(spelled, wanted)) + "}" for column, wanted in values.items()}
+        pattern = "/".join(f"{column}={choices.get(column, '*')}" for column in self.layout.partition_by)
+        return Location(self.spark, self.path).matching(pattern)
+
+
+def append_together(load_id: str, *additions: tuple[Table, DataFrame]) -> None:
+    """Add rows to several tables as one load: to all of them or to none, and only once per id.
+
+    The first table keeps the journal. A table with a ``load_id`` column gets the id, unless the rows bring their own.
+    """
+    writers = {
+        table.path: table.writer(rows if "load_id" in rows.columns else rows.withColumn("load_id", F.lit(load_id)))
+        for table, rows in additions
+    }
+    additions[0][0].journal.load(load_id, writers)
 
 
 def read_partitions(spark: SparkSession, path: str, schema: StructType, column: str, values: Iterable) -> DataFrame:
@@ -138,7 +185,7 @@ def _stored_layout(folder: Location) -> Layout | None:
     if (folder / _LAYOUT_FILE).exists():
         description = json.loads((folder / _LAYOUT_FILE).read_text())
         return Layout(StructType.fromJson(description["schema"]), tuple(description["partition_by"]))
-    if all(name.startswith(("_", ".")) for name in folder.names()):
+    if not folder.visible_names():
         return None
     partition_by, level = [], folder
     while partition := next((name for name in level.names() if "=" in name), None):

@@ -14,7 +14,7 @@ from lanewise.operators.network import Network
 from lanewise.schemas import DOUBLE, INSTANT, LONG, TEXT, record
 from lanewise.sources import layouts
 from lanewise.sources.tables import Layout, Table
-from lanewise.streaming.running import Run, emission_time, with_event_clock
+from lanewise.streaming.running import STATE_ON_DISK, Run, emission_time, with_event_clock
 
 INCIDENT_UPDATES = layouts.by_load(
     record(message_id=TEXT, id=TEXT, updated=TEXT, status=TEXT, event_type=TEXT, severity=TEXT, publish_time=LONG)
@@ -45,7 +45,9 @@ def stream_incident_updates(snapshots: DataFrame, output_table: str, run: Run) -
         )
     )
     table = Table.create(snapshots.sparkSession, output_table, INCIDENT_UPDATES)
-    return run.append(versions.where("is_new").select("*", "first.*"), table, "incident-updates", output_mode="update")
+    return run.append(
+        versions.where("is_new").select("*", "first.*"), table, "incident-updates", "update", STATE_ON_DISK
+    )
 
 
 def stream_congestion_alerts(

@@ -4,57 +4,23 @@ The only state is the batch job's first step: the latest observation per source
 window close in the same micro-batch, so the fan-out to segments needs no state and is the batch job's own code.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lanewise import schemas
-from lanewise.config import DEFAULT_SETTINGS, FEEDS, FeatureSettings
+from lanewise.config import DEFAULT_SETTINGS, FeatureSettings
 from lanewise.functions import times
-from lanewise.functions.common import first_failure
 from lanewise.operators import features
-from lanewise.operators.feeds import assign_event_time, invalid_reason, is_punctual, valid_rows
-from lanewise.operators.frames import cached, greatest_per_key, union_all
+from lanewise.operators.feeds import is_punctual
+from lanewise.operators.frames import cached, union_all
 from lanewise.operators.network import Network
-from lanewise.operators.scoring import predict_speed
-from lanewise.schemas import DATE, DOUBLE, LONG, TEXT, record
 from lanewise.sources import layouts
 from lanewise.sources.archives import Feeds
-from lanewise.sources.tables import Layout, Table
+from lanewise.sources.tables import Table, append_together
+from lanewise.streaming.observations import RECENCY, SET_ASIDE, SOURCE, by_feed, count_set_aside, judged_observations
 from lanewise.streaming.running import Run, emission_time, with_event_clock
 
-STREAMED_FEATURES = layouts.by_date_and_load(schemas.FEATURE_MESSAGE)
-SET_ASIDE = layouts.by_load(record(feed=TEXT, reason=TEXT, n_rows=LONG))
-REVISIONS = Layout(record(schemas.FEATURE, output=DOUBLE, day=DATE, load_id=TEXT), ("day", "load_id"))
-
-
-def _latest_in_open_windows(
-    feeds: Feeds, delay: int, settings: FeatureSettings, heartbeats: DataFrame | None
-) -> DataFrame:
-    """The stateful step. The feeds share one watermark, so a quiet feed does not hold the others back."""
-    counted = union_all(
-        features.observations(valid_rows(rows, feed).where(is_punctual(delay)), feed).withColumn("feed", F.lit(feed))
-        for feed, rows in feeds.items()
-    )
-    source_key = [name for feed in FEEDS for name in features.SOURCE_KEYS[feed]]
-    recency = dict.fromkeys(name for feed in FEEDS for name in features.RECENCY[feed])
-    return (
-        with_event_clock(counted, delay, heartbeats)
-        # The state's schema must not depend on whether a batch has heartbeats, so this column is never nullable.
-        .fillna({"feed": "heartbeats"})
-        .groupBy(features.sliding_window(F.col("at"), settings), "feed", *source_key)
-        .agg(F.max(F.struct(*recency)).alias("latest"))
-        .select(F.unix_seconds("window.end").alias("window_end"), "feed", *source_key, "latest.*")
-    )
-
-
-def _by_feed(latest: DataFrame) -> Feeds:
-    return {
-        feed: latest.where(F.col("feed") == feed).select(
-            "window_end", *features.SOURCE_KEYS[feed], *features.RECENCY[feed]
-        )
-        for feed in FEEDS
-    }
+_NAME = "features"
 
 
 def stream_features(
@@ -66,72 +32,45 @@ def stream_features(
     delay: int,
     settings: FeatureSettings = DEFAULT_SETTINGS,
     heartbeats: DataFrame | None = None,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Append each segment's feature row once its window has closed, published at the time of emission.
 
-    The feeds must advance together in publish order. Rows published more than ``delay`` seconds from their event time
-    are set aside, like invalid ones; a second query counts them per micro-batch, feed and reason.
+    The output may be the batch jobs' feature table. The feeds should advance together in publish order. Rows published
+    more than ``delay`` seconds from their event time are set aside, like invalid ones and those that a lagging feed
+    delivers after their windows have closed. All of them are counted per micro-batch, feed and reason.
     """
     spark = network.segments.sparkSession
-    output = Table.create(spark, output_table, STREAMED_FEATURES)
+    output = Table.create(spark, output_table, layouts.FEATURES)
     set_aside = Table.create(spark, set_aside_table, SET_ASIDE)
+    is_window = F.col("window_end").isNotNull()
 
-    def store_windows(batch: DataFrame, load_id: str) -> None:
-        with cached(batch) as closed:
-            (emitted,) = closed.agg(F.max("emitted")).first()
+    def store(batch: DataFrame, load_id: str) -> None:
+        with cached(batch) as rows:
+            closed_until = run.closed_before(spark, _NAME, load_id)
+            additions = [(set_aside, count_set_aside(rows.where(~is_window), closed_until, settings))]
+            (emitted,) = rows.agg(F.max("emitted")).first()
             if emitted is not None:
-                rows = features.features_from_latest(_by_feed(closed), network, settings)
-                rows = rows.withColumns({"publish_time": F.lit(emitted), "load_id": F.lit(load_id)})
-                output.append_once(rows.withColumn("publish_date", times.publish_date()))
+                closed = features.features_from_latest(by_feed(rows.where(is_window)), network, settings)
+                published = closed.withColumn("publish_time", F.lit(emitted))
+                additions.append((output, published.withColumn("publish_date", times.publish_date())))
+            append_together(load_id, *additions)
 
-    def store_counts(batch: DataFrame, load_id: str) -> None:
-        counts = batch.groupBy("feed", "reason").agg(F.count("*").alias("n_rows"))
-        set_aside.append_once(counts.withColumn("load_id", F.lit(load_id)))
+    judged = judged_observations(feeds, is_punctual(delay))
+    windows = _closed_windows(judged.where(F.col("reason").isNull()), delay, settings, heartbeats)
+    # Each row also passes beside the state, so that it is counted against the very watermark that may drop it.
+    arrivals = judged.select("feed", "reason", "event_time")
+    return run.start(union_all([windows.withColumn("emitted", emission_time()), arrivals]), store, _NAME)
 
-    def reason(feed: str) -> Column:
-        return F.coalesce(invalid_reason(feed), first_failure(delay=is_punctual(delay))).alias("reason")
 
-    reasons = union_all(
-        assign_event_time(rows, feed).select(F.lit(feed).alias("feed"), reason(feed)) for feed, rows in feeds.items()
+def _closed_windows(
+    counted: DataFrame, delay: int, settings: FeatureSettings, heartbeats: DataFrame | None
+) -> DataFrame:
+    """The stateful step. The feeds share one watermark, so a quiet feed does not hold the others back."""
+    return (
+        with_event_clock(counted, delay, heartbeats)
+        # The state's schema must not depend on whether a batch has heartbeats, so this column is never nullable.
+        .fillna({"feed": "heartbeats"})
+        .groupBy(features.sliding_window(F.col("at"), settings), *SOURCE)
+        .agg(F.max(F.struct(*RECENCY)).alias("latest"))
+        .select(F.unix_seconds("window.end").alias("window_end"), *SOURCE, "latest.*")
     )
-    latest = _latest_in_open_windows(feeds, delay, settings, heartbeats)
-    return [
-        run.start(latest.withColumn("emitted", emission_time()), store_windows, "features"),
-        run.start(reasons.dropna(), store_counts, "set-aside"),
-    ]
-
-
-def stream_provisional_features(
-    feeds: Feeds, network: Network, folder: str, run: Run, delay: int, settings: FeatureSettings = DEFAULT_SETTINGS
-) -> StreamingQuery:
-    """Publish features and predictions as soon as a window has a row, and a new revision whenever it gets more.
-
-    A micro-batch brings only the sources that changed. They are added to ``folder/observations``, from which the
-    touched windows are rebuilt into ``folder/revisions``. Rows over ``delay`` seconds late or early are dropped.
-    """
-    spark = network.segments.sparkSession
-    latest = _latest_in_open_windows(feeds, delay, settings, heartbeats=None)
-    latest = latest.withColumn("day", times.utc_date(F.col("window_end")))
-    log = Table.create(spark, f"{folder}/observations", Layout(record(latest.schema, load_id=TEXT), ("day", "load_id")))
-    revisions = Table.create(spark, f"{folder}/revisions", REVISIONS)
-
-    def store(batch: DataFrame, load_id: str) -> None:
-        with cached(batch.withColumn("load_id", F.lit(load_id))) as changed:
-            log.append_once(changed)
-            # One entry per window, however large the network is.
-            touched = dict(changed.select("window_end", "day").distinct().collect())
-        if touched:
-            logged = log.read(set(touched.values())).where(F.col("window_end").isin(*touched))
-            current = {feed: features.latest_per_source(rows, feed) for feed, rows in _by_feed(logged).items()}
-            scored = predict_speed(features.features_from_latest(current, network, settings), network, strict=True)
-            place = {"day": times.utc_date(F.col("timestamp")), "load_id": F.lit(load_id)}
-            revisions.append_once(scored.withColumns(place))
-
-    return run.start(latest, store, "provisional-features", output_mode="update")
-
-
-def current_revisions(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest revision of each segment and window that :func:`stream_provisional_features` has published."""
-    revisions = Table.open(spark, f"{folder}/revisions").read()
-    values = ["coefficients", "metadata_version", "output"]
-    return greatest_per_key(revisions, ["segment_id", "timestamp"], ["load_id", *values]).drop("load_id")

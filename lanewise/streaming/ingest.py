@@ -29,6 +29,6 @@ def stream_archive(payloads: DataFrame, archive: Table, subscription: str, run:
     def store(batch: DataFrame, load_id: str) -> None:
         numbered = batch.withColumns({"load_id": F.lit(load_id), "sequence": F.monotonically_increasing_id()})
         messages = with_envelope(numbered, subscription, "load_id", "sequence")
-        archive.append_once(messages.withColumn("publish_date", publish_date()))
+        archive.append_once(messages.withColumn("publish_date", publish_date()), load_id)
 
     return run.start(payloads.withColumn("publish_time", emission_time()), store, subscription)

@@ -8,13 +8,13 @@ from lanewise.config import HOUR, MICROS
 from lanewise.functions import vector
 from lanewise.functions.common import is_plausible, speed_band
 from lanewise.operators import dashboard
-from lanewise.operators.frames import greatest_per_key
+from lanewise.operators.frames import greatest_per_key, thin_repeats
 from lanewise.operators.network import Network
 from lanewise.plans.predictions import PredictionTables
 from lanewise.schemas import DOUBLE, INSTANT, INT, LONG, record
 from lanewise.sources import layouts
 from lanewise.sources.tables import Table
-from lanewise.streaming.running import Run, emission_time
+from lanewise.streaming.running import STATE_ON_DISK, Run, emission_time
 
 PREDICTION_ERRORS = layouts.by_load(
     record(segment_id=LONG, timestamp=LONG, prediction=DOUBLE, actual=DOUBLE, error=DOUBLE)
@@ -33,7 +33,7 @@ def stream_predictions(
     outputs = PredictionTables.create(features.sparkSession, output_table, quarantine)
 
     def store(batch: DataFrame, load_id: str) -> None:
-        outputs.store(batch, network, load_id, emitted=F.col("emitted"))
+        outputs.append(batch, network, load_id, emitted=F.col("emitted"))
 
     return run.start(features.withColumn("emitted", emission_time()), store, "predictions")
 
@@ -50,14 +50,15 @@ def stream_prediction_error(
     """Append each distinct pair of a prediction and a speed that its segment had ``horizon`` seconds later.
 
     The streams must advance together in publish order; rows count if published within ``delay`` seconds after their
-    timestamp. Both are keyed by the moment they speak of, so either may arrive first and the watermark clears both.
+    timestamp. Both are keyed by the moment they speak of, so either may arrive first. Whichever stream is further
+    sets the watermark of both, so the state stays bounded while one of them is silent.
     """
 
     def keyed(log: DataFrame, value: str, ahead: int) -> DataFrame:
         lag = F.col("publish_time") - F.col("timestamp") * MICROS
         counted = log.where((F.col("metadata_version") == version) & lag.between(0, delay * MICROS))
         moments = counted.select("segment_id", F.timestamp_seconds(F.col("timestamp") + ahead).alias("moment"), value)
-        return moments.withWatermark("moment", f"{delay + horizon + 1} seconds").dropDuplicates()
+        return thin_repeats(moments).withWatermark("moment", f"{delay + horizon + 1} seconds").dropDuplicates()
 
     predicted = dashboard.drop_speed_outliers(predictions, "output").withColumnRenamed("output", "prediction")
     measured = features.withColumn("actual", vector.decode("speed")).where(is_plausible(F.col("actual")))
@@ -65,7 +66,9 @@ def stream_prediction_error(
     errors = pairs.withColumns(
         {"timestamp": F.unix_seconds("moment") - horizon, "error": F.col("prediction") - F.col("actual")}
     )
-    return run.append(errors, Table.create(features.sparkSession, output_table, PREDICTION_ERRORS), "prediction-error")
+    output = Table.create(features.sparkSession, output_table, PREDICTION_ERRORS)
+    settings = STATE_ON_DISK | {"spark.sql.streaming.multipleWatermarkPolicy": "max"}
+    return run.append(errors, output, "prediction-error", settings=settings)
 
 
 def stream_live_map(features: DataFrame, network: Network, serving_table: str, run: Run) -> StreamingQuery:

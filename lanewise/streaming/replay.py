@@ -1,7 +1,7 @@
 """Backfill of a streaming job from archives, in the order in which their rows were published."""
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lanewise.config import MICROS
 from lanewise.operators.frames import union_all
-from lanewise.session import side_by_side
+from lanewise.session import SHUFFLE_PARTITIONS, side_by_side
 from lanewise.sources.files import Location
-from lanewise.streaming.running import HEARTBEAT, SHUFFLE_PARTITIONS, Run, finish, read_stream
+from lanewise.streaming.running import HEARTBEAT, Run, finish, read_stream
 
 HEARTBEATS = "heartbeats"
 
@@ -24,13 +24,18 @@ Job = Callable[[dict[str, DataFrame], Run], StreamingQuery | Iterable[StreamingQ
 
 
 def replay(
-    archives: dict[str, DataFrame], folder: str, job: Job, min_slices: int = 2, close_after: int | None = None
+    archives: dict[str, DataFrame],
+    folder: str,
+    job: Job,
+    min_slices: int = 2,
+    close_after: int | None = None,
+    cuts: Sequence[int] | None = None,
 ) -> None:
     """Feed archives to ``job`` as streams of the same names, which advance together slice by slice.
 
     The slices are stretches of publish time with about equally many rows, staged in the new ``folder``. Large archives
     get more of them, so that the job's state stays modest. The job is started from its checkpoint once per slice, so
-    no feed can run ahead of another.
+    no feed can run ahead of another. Where a job's result depends on its slices, ``cuts`` fixes them, in epoch seconds.
 
     With ``close_after``, the job also gets a stream of :data:`HEARTBEATS`. It ends that many seconds after the last
     row, and so closes all windows.
@@ -45,7 +50,8 @@ def replay(
     wanted = max(n_rows // (min_slices * _ROWS_PER_PARTITION), spark.sparkContext.defaultParallelism)
     n_partitions = min(wanted, int(spark.conf.get(SHUFFLE_PARTITIONS)))
     n_slices = max(min_slices, math.ceil(n_rows / (n_partitions * _ROWS_PER_PARTITION)))
-    bounds = sorted({quantiles[_QUANTILES * cut // n_slices] for cut in range(1, n_slices)}) if n_rows else []
+    even = {quantiles[_QUANTILES * cut // n_slices] for cut in range(1, n_slices)} if n_rows else ()
+    bounds = sorted(even if cuts is None else {cut * MICROS for cut in cuts})
     if close_after is not None:
         closing = spark.range(1).select(F.lit((last or 0) + close_after * MICROS).alias("publish_time"))
         archives = {**archives, HEARTBEATS: closing.to(HEARTBEAT)}

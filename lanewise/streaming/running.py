@@ -1,8 +1,9 @@
 """What all streaming jobs share: their sources, their clock and how their micro-batches are stored."""
 
+import json
 import threading
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,12 +14,20 @@ from pyspark.sql.types import StructType
 from lanewise.functions.times import publish_seconds
 from lanewise.operators.frames import union_all
 from lanewise.schemas import LONG, record
+from lanewise.session import SHUFFLE_PARTITIONS, session_setting
+from lanewise.sources.files import Location
 from lanewise.sources.tables import Table
 
 # A heartbeat says that every feed has been delivered up to its ``publish_time``.
 HEARTBEAT = record(publish_time=LONG)
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# The setting for jobs whose state may outgrow the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+
 _STARTING = threading.Lock()
 
 
@@ -34,10 +43,20 @@ class Run:
     trigger: dict = field(default_factory=lambda: {"availableNow": True})
     state_partitions: int | None = None
 
+    @property
+    def catches_up(self) -> bool:
+        """Whether the job stops by itself once it has taken what has arrived."""
+        return bool(self.trigger.get("availableNow"))
+
     def start(
-        self, rows: DataFrame, store: Callable[[DataFrame, str], None], name: str, output_mode: str = "append"
+        self,
+        rows: DataFrame,
+        store: Callable[[DataFrame, str], None],
+        name: str,
+        output_mode: str = "append",
+        settings: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
-        """Call ``store(batch, load_id)`` for every micro-batch.
+        """Call ``store(batch, load_id)`` for every micro-batch, under the session's and the given ``settings``.
 
         A batch that is replayed after a stop has the same ``load_id``, and no other batch of any stream has it. Within
         one stream the ids sort in batch order.
@@ -48,28 +67,41 @@ class Run:
             store(batch, f"{stream_id}-{number:010d}")
 
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(store_batch).trigger(**self.trigger)
-        with _shuffle_partitions(rows.sparkSession, self.state_partitions):
+        partitions = {SHUFFLE_PARTITIONS: str(self.state_partitions)} if self.state_partitions else {}
+        # A query copies the session's settings as it starts, so a change needs to last only that long.
+        with _STARTING, ExitStack() as changed:
+            for key, value in {**partitions, **(settings or {})}.items():
+                changed.enter_context(session_setting(rows.sparkSession, key, value))
             return writer.option("checkpointLocation", f"{self.checkpoint}/{name}").start()
 
-    def append(self, rows: DataFrame, table: Table, name: str, output_mode: str = "append") -> StreamingQuery:
+    def append(
+        self,
+        rows: DataFrame,
+        table: Table,
+        name: str,
+        output_mode: str = "append",
+        settings: Mapping[str, str] | None = None,
+    ) -> StreamingQuery:
         """Append every micro-batch to ``table`` exactly once."""
 
         def store(batch: DataFrame, load_id: str) -> None:
-            table.append_once(batch.withColumn("load_id", F.lit(load_id)))
+            if table.journal.has(load_id):
+                # The rows of a replayed batch are stored already, but its state is saved only by computing them.
+                batch.write.format("noop").mode("append").save()
+            table.append_once(batch, load_id)
 
-        return self.start(rows, store, name, output_mode)
+        return self.start(rows, store, name, output_mode, settings)
 
+    def closed_before(self, spark: SparkSession, name: str, load_id: str) -> int:
+        """The epoch second up to which the windows of a query had closed before one of its micro-batches.
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so a change needs to last only that long."""
-    with _STARTING:
-        configured = spark.conf.get(SHUFFLE_PARTITIONS)
-        spark.conf.set(SHUFFLE_PARTITIONS, count or configured)
-        try:
-            yield
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, configured)
+        That is the watermark of the batch before, which the checkpoint has on the second line of that batch's offsets.
+        """
+        number = int(load_id.rpartition("-")[2])
+        if not number:
+            return 0
+        offsets = Location(spark, f"{self.checkpoint}/{name}/offsets/{number - 1}").read_text()
+        return json.loads(offsets.splitlines()[1])["batchWatermarkMs"] // 1000
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:

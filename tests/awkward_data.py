@@ -297,10 +297,12 @@ def _landed_json(random: Random) -> tuple[list[dict], list[dict]]:
     pages = [
         {
             "page_id": number,
-            "polled_at": at,
+            "polled_at": polled[number - number % 8],
+            "district": number % 3,
+            "page_offset": 20 * (number % 2),
             "body": body({"events": [mangled(event, True) for _ in range(number % 6)]}),
         }
-        for number, at in enumerate(polled[:120])
+        for number in range(120)
     ]
     responses = [
         {"response_id": number, "polled_at": at, "body": body(mangled(observation, False))}

@@ -5,19 +5,24 @@ from contextlib import contextmanager
 
 import pytest
 
+from lanewise.sources.journal import Journal
 from lanewise.sources.tables import Table
 
 
 @contextmanager
-def stopped_after_write(number: int):
-    """Expect the block to die right after its ``number``-th replacement of partitions has gone through."""
-    replace, writes = Table.replace_partitions, itertools.count(1)
+def stopped_after_write(number: int, to: str = ""):
+    """Expect the block to die right after its ``number``-th change to a table whose path ends in ``to``."""
+    writes = itertools.count(1)
 
-    def replace_then_die(table, *arguments, **options):
-        replace(table, *arguments, **options)
-        if next(writes) >= number:
-            raise RuntimeError("stopped by the test")
+    def then_die(write, path_of):
+        def dying(*arguments, **options):
+            write(*arguments, **options)
+            if path_of(arguments).endswith(to) and next(writes) >= number:
+                raise RuntimeError("stopped by the test")
+
+        return dying
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(Table, "replace_partitions", replace_then_die)
+        patch.setattr(Table, "replace_partitions", then_die(Table.replace_partitions, lambda given: given[0].path))
+        patch.setattr(Journal, "publish", then_die(Journal.publish, lambda given: given[-1].path))
         yield

@@ -11,7 +11,9 @@ from lanewise.analytics.related_incidents import incident_clusters
 from lanewise.analytics.travel_times import experienced_travel_time
 from lanewise.graph.components import with_components
 from lanewise.graph.imputation import impute_network_speeds
+from lanewise.graph.linear_systems import solve
 from lanewise.graph.roads import fastest_routes, successions
+from lanewise.operators.frames import fan_out_join
 from lanewise.queries import traffic
 from lanewise.queries.dataset import Dataset
 from tests.building import T, feeds_of, frame, incident, network_of, segment
@@ -77,6 +79,35 @@ def test_incident_clusters_equal_the_chains_among_all_pairs(spark, monkeypatch,
     assert_same_rows(incident_clusters(feeds_of(spark, incidents=rows)["incidents"]), expected)
 
 
+@pytest.mark.parametrize(("bridge_miles", "sizes"), [(0.9999, [1201]), (1.0001, [600, 601])])
+def test_two_crowded_rows_of_incidents_are_joined_only_by_one_close_pair(spark, bridge_miles, sizes):
+    def across(point: tuple, miles: float) -> tuple:
+        degrees = 0.01 * miles / geodesic_miles(point, (point[0] + 0.01, point[1]))
+        return point[0] + degrees, point[1]
+
+    row = [(37.5, -122 + step * 2e-6) for step in range(600)]
+    points = [*row, *(across(point, 1.002) for point in row), across(row[317], bridge_miles)]
+    rows = [incident(T, "INCIDENT", "Major", *point, id=str(n), message_id=str(n)) for n, point in enumerate(points)]
+    clusters = incident_clusters(feeds_of(spark, incidents=rows)["incidents"])
+    assert_same_rows(clusters.select("cluster_id", "cluster_size").distinct().drop("cluster_id"), zip(sizes))
+
+
+def test_equations_without_a_solution_fail_instead_of_looping(spark):
+    entries = [("s", 0, 0, 1.0), ("s", 0, 1, -1.0), ("s", 1, 0, -1.0), ("s", 1, 1, 1.0), ("s", 0, None, 1.0)]
+    with pytest.raises(Exception, match="do not converge"):
+        solve(frame(spark, entries, "system string, row long, column long, value double")).collect()
+
+
+def test_the_pairs_of_a_hub_arise_in_many_tasks(spark):
+    ways = [(number, 0) for number in range(300)]
+    ways_in, ways_out = (frame(spark, ways, f"{name} long, hub long") for name in ("way_in", "way_out"))
+    pairs = fan_out_join(ways_in, ways_out, "hub", per_part=10).selectExpr("*", "spark_partition_id() AS task")
+    n_rows, n_pairs, n_tasks = pairs.selectExpr(
+        "count(*)", "count(DISTINCT way_in, way_out)", "count(DISTINCT task)"
+    ).first()
+    assert n_rows == n_pairs == 300**2 and n_tasks > 4
+
+
 def test_periods_are_stitched_across_blocks(spark):
     severities = ["Minor", "Minor", "Minor", None, None, "Major", "Minor", "Minor"]
     rows = [

@@ -1,6 +1,7 @@
 import json
 import math
 from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -95,8 +96,8 @@ def plainly_decoded(value, kind, form):
         return value
     if type(value) in (int, float, str) and kind == DOUBLE and math.isfinite(float(value)):
         return float(value)
-    if type(value) in (int, float, str) and kind == LONG and int(value) == float(value) and abs(int(value)) < 2**63:
-        return int(value)
+    if type(value) in (int, float, str) and kind == LONG and float(value).is_integer() and abs(Decimal(value)) < 2**63:
+        return int(Decimal(value))
     raise ValueError(value)
 
 
@@ -146,7 +147,11 @@ def test_incident_decoding_equals_a_plain_decoder(landed):
 def test_reasons_for_rejected_weather(spark):
     expected = {
         '{"cod": "200", "snow": null, "main": {"pressure": 1e3}}': None,
+        '{"visibility": "10000.0", "dt": "1e3"}': None,
         '{"name": "x"} and more': "malformed_body",
+        '{"dt":1},"end of the landed body"] junk': "malformed_body",
+        '{"dt": "1.5"}': "wrong_type: $.dt",
+        '{"dt": "1e19"}': "wrong_type: $.dt",
         '{"name": "x",}': "malformed_body",
         '{"name": "x" "dt": 1}': "malformed_body",
         '{"name": "line\nbreak"}': "malformed_body",
@@ -227,6 +232,27 @@ def test_each_detector_file_is_loaded_once_under_the_archives_own_schema(spark,
     assert_same_rows(to.quarantine.read().drop("load_id"), [("a_2024_01_15.txt.gz", "header", "too_few_cells")])
 
 
+@pytest.mark.parametrize("partition_by", [[], ["publish_date"]])
+def test_an_archive_of_another_tool_gains_each_file_once_across_stops(spark, tmp_path, monkeypatch, partition_by):
+    monkeypatch.setattr(loading, "FILES_PER_LOAD", 2)
+    archive, landing = tmp_path / "warehouse" / "readings", tmp_path / "landing"
+    earlier = frame(spark, [(7, date(2024, 1, 15))], "station_id long, publish_date date")
+    earlier.write.partitionBy(partition_by).parquet(str(archive))
+    earlier_files = set(archive.rglob("*.parquet"))
+    names = ["a.txt.gz", "b [1]{2,3}*.txt.gz", "c +%20.txt.gz"]
+    for number, name in enumerate(names):
+        land_file(landing, name, [STATION.replace(",101,", f",{number},"), "header"])
+
+    to = loading.Destination.open(spark, Warehouse(str(archive.parent)), "readings")
+    for stop in (1, 5):
+        with stopped_after_write(stop):
+            loading.ingest_readings(str(landing), to, days=None)
+    assert_same_rows(loading.ingest_readings(str(landing), to, days=None), [(name, 1, 1) for name in names])
+    assert_same_rows(spark.read.parquet(str(archive)), [(station, date(2024, 1, 15)) for station in (0, 1, 2, 7)])
+    assert_same_rows(to.quarantine.read().select("file_name"), [(name,) for name in names])
+    assert earlier_files < set(archive.rglob("*.parquet"))
+
+
 def test_a_large_detector_file_is_dealt_out_without_losing_a_line(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(loading, "GZIP_BYTES_PER_TASK", (200, 200))
     landing, to = tmp_path / "landing", destination(spark, "readings", tmp_path)
@@ -248,10 +274,37 @@ def test_strict_weather_load_fails_before_writing_and_a_lenient_one_can_be_repea
     assert_same_rows(to.load_counts(), [("monday", 1, 1)])
 
 
+def test_a_corrected_reload_replaces_archive_quarantine_and_ledger(spark, tmp_path):
+    to = destination(spark, "weather", tmp_path)
+    land_responses(tmp_path / "first", {1: {"name": "Alder"}, 2: {"uv": 3}})
+    land_responses(tmp_path / "corrected", {1: {"name": "Birch"}, 2: {"name": "Cedar"}}, at=T + 86400)
+    for folder in ("first", "corrected"):
+        loading.ingest_responses(str(tmp_path / folder), to, "monday")
+    assert_same_rows(to.archive.read().select("name"), [("Birch",), ("Cedar",)])
+    assert_same_rows(to.load_counts(), [("monday", 2, 0)])
+    assert to.quarantine.read().isEmpty()
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+@pytest.mark.parametrize(("feed", "body"), [("weather", {"dt": "1e3"}), ("incidents", {"events": [{"id": "a"}]})])
+def test_a_cut_landing_line_is_quarantined_and_stops_nothing(spark, tmp_path, feed, body, streamed):
+    session, cut_line = spark.newSession(), '{"page_id": 2, "polled_at": "2024-01-15T16:0'
+    session.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    landing, to, settings = tmp_path / "landing", destination(session, feed, tmp_path), session.conf.getAll
+    land_responses(landing, {1: body})
+    land_responses(landing, {3: body})
+    (landing / "1.json").write_text(f"{cut_line}\n{(landing / '1.json').read_text()}")
+    if streamed:
+        finish(stream_ingest(str(landing), to, Run(str(tmp_path / "checkpoint"))))
+    else:
+        loading.ingest_responses(str(landing), to, "monday")
+    assert to.archive.read().count() == 2 and session.conf.getAll == settings
+    assert_same_rows(to.quarantine.read().select("body", "reason"), [(cut_line, "malformed_body")])
+
+
 def test_streamed_pages_reach_both_outputs_once_across_a_stop(spark, tmp_path):
-    landing, to, run = tmp_path / "landing", destination(spark, "incidents", tmp_path), Run(
-        str(tmp_path / "checkpoint")
-    )
+    landing, to = tmp_path / "landing", destination(spark, "incidents", tmp_path)
+    run = Run(str(tmp_path / "checkpoint"))
     land_responses(landing, {1: {"events": [{"id": "a"}, {"id": 7}]}, 2: {"error": "busy"}, 3: {"events": []}})
     with stopped_after_write(1):
         finish(stream_ingest(str(landing), to, run))

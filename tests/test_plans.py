@@ -7,6 +7,7 @@ import pytest
 
 from lanewise.operators.series import labelled_vectors
 from lanewise.plans.features import build_features
+from lanewise.plans.upserts import is_late, touched_speeds
 from lanewise.queries import find_queries
 from lanewise.queries.dataset import Dataset
 from tests.comparing import data_folder
@@ -53,6 +54,16 @@ def test_examples_meet_their_targets_without_a_broadcast_or_another_shuffle(spar
     assert plan.count("Exchange") == 2
 
 
+def test_a_repair_narrows_to_days_and_stations_before_it_parses_times(spark, plan_of):
+    data = Dataset(spark, data_folder("sf0.001"))
+    repair = touched_speeds(data["readings"].where(is_late(900)), data["readings"], data.network())
+    plan = plan_of(repair, "simple")
+    assert plan.index("partial_max(struct") < plan.index("Generate explode") < re.search(
+        r"Join \[station_id#\d+L\].*LeftSemi", plan
+    ).start()
+    assert re.search(r"PushedFilters:.*StringStartsWith\(time", plan_of(repair))
+
+
 def test_a_choice_of_segments_reaches_the_scan(spark, plan_of):
     series = find_queries()["actual_speed_series"](spark, data_folder("sf0.001"), [1, 2])
     assert re.search(r"PushedFilters:.*In\(segment_id", plan_of(series))

@@ -12,15 +12,22 @@ from tests.comparing import assert_matches_statement, data_folder
 
 QUERIES = lanewise.queries.find_queries()
 STATEMENTS = load_statements(Path(lanewise.queries.__file__).parent / "sql" / "untimed")
-# These stamp their rows with the time of emission, which their statements leave out.
+# These stamp their rows in ways that depend on how they were run. Their statements leave those columns out.
 STAMPED = STATEMENTS.keys() - load_statements().keys()
+STAMPS = {
+    "publish_time": "count(publish_time) = count(*)",
+    "message_id": "count(DISTINCT message_id) = count(*)",
+    "revision": "min(revision) = 1",
+}
 
 
 def check(spark, folder: str, name: str) -> None:
     result = QUERIES[name](spark, folder)
     if name in STAMPED:
-        assert result.where("publish_time IS NULL").isEmpty()
-        result = result.drop("publish_time")
+        assert all(result.selectExpr([STAMPS[column] for column in result.columns if column in STAMPS]).first())
+        if "revision" in result.columns and folder == data_folder("sf0.01"):
+            assert not result.where("revision >= 3").isEmpty()
+        result = result.drop(*STAMPS)
     assert_matches_statement(result, STATEMENTS[name], folder)
 
 

@@ -8,11 +8,13 @@ from lanewise import schemas
 from lanewise.config import DAY, FEEDS, HOUR, MICROS
 from lanewise.sources import layouts
 from lanewise.sources.tables import Table
-from lanewise.streaming import alerts, features, predictions
+from lanewise.sources.warehouse import Warehouse
+from lanewise.streaming import alerts, features, predictions, provisional
+from lanewise.streaming.application import stream_feeds_to_predictions
 from lanewise.streaming.ingest import stream_archive
 from lanewise.streaming.running import HEARTBEAT, Run, finish, read_stream
 from tests import example
-from tests.building import T, arrow_table, feature, incident, instant, network_of, reading
+from tests.building import T, arrow_table, feature, incident, instant, network_of, reading, report
 from tests.comparing import assert_same_rows
 from tests.failing import stopped_after_write
 
@@ -26,7 +28,8 @@ class Inbox:
         self.stream = read_stream(spark, str(folder), schema)
 
     def send(self, *rows) -> None:
-        pq.write_table(arrow_table(rows, self.schema), self.folder / f"{next(self.numbers)}.parquet")
+        pq.write_table(arrow_table(rows, self.schema), self.folder / "_draft")
+        (self.folder / "_draft").rename(self.folder / f"{next(self.numbers)}.parquet")
 
 
 @pytest.fixture(scope="module")
@@ -84,22 +87,80 @@ def test_the_state_fits_batches_that_hold_only_one_feed(spark, network, inboxes,
     assert_same_rows(example.named(Table.open(spark, output).read()), example.FEATURES, 1e-6)
 
 
-def test_provisional_features_appear_at_once_and_are_revised(spark, network, inboxes, run, output):
+def test_the_rows_of_a_lagging_feed_are_counted_as_the_watermark_drops_them(spark, network, inboxes, run, output):
+    feeds, aside = {feed: inboxes[feed].stream for feed in FEEDS}, f"{output}-aside"
+    for name, rows in [
+        ("weather", [report("Nowhere", T + 121, ["Rain"], 1)]),
+        ("readings", [reading(104, T - 900, 5.0), reading(104, T - 600, 10.0), reading(103, T, 30.0)]),
+        ("clock", [((T + DAY) * MICROS,)]),
+    ]:
+        inboxes[name].send(*rows)
+        finish(features.stream_features(feeds, network, output, aside, run, 60, heartbeats=inboxes["clock"].stream))
+    speeds = Table.open(spark, output).read().selectExpr("segment_id", "timestamp", "coefficients[7]")
+    assert_same_rows(speeds, [(3, T + 300, 10.0), *[(2, T + end, 240 / 7) for end in (300, 600, 900)]])
+    counts = Table.open(spark, aside).read().drop("load_id")
+    assert_same_rows(counts, [("readings", "late", 1), ("readings", "partly_late", 1)])
+
+
+def test_chained_streams_predict_each_window_once_wherever_they_stop(spark, network, inboxes, run, output):
+    feeds, warehouse = {feed: inboxes[feed].stream for feed in FEEDS}, Warehouse.create(spark, output)
+
+    def catch_up():
+        finish(stream_feeds_to_predictions(feeds, network, warehouse, run, 60, inboxes["clock"].stream))
+
+    for feed, rows in example.FEED_ROWS.items():
+        inboxes[feed].send(*rows)
+    with stopped_after_write(1, to=warehouse.features):
+        catch_up()
+    # Scoring sees the features of the interrupted batch before that batch is replayed.
+    stored, refused = Table.open(spark, warehouse.features).stream(), warehouse.quarantine("features")
+    with stopped_after_write(1, to=warehouse.predictions):
+        finish(predictions.stream_predictions(stored, network, warehouse.predictions, refused, run))
+    inboxes["clock"].send(((T + HOUR) * MICROS,))
+    catch_up()
+    archived = Table.open(spark, warehouse.predictions).read().select("segment_id", "timestamp", "output")
+    assert_same_rows(archived, example.PREDICTIONS, 1e-6)
+
+
+def test_chained_streams_run_side_by_side_from_an_empty_feature_table(spark, network, inboxes, run, output):
+    feeds, warehouse = {feed: inboxes[feed].stream for feed in FEEDS}, Warehouse(output)
+    live = Run(run.checkpoint, {"processingTime": "1 second"}, run.state_partitions)
+    queries = stream_feeds_to_predictions(feeds, network, warehouse, live, 60)
+    try:
+        inboxes["readings"].send(reading(104, T, 20.0), reading(999, T + HOUR, 50.0))
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    archived = Table.open(spark, warehouse.predictions).read().select("timestamp", "metadata_version", "output")
+    assert_same_rows(archived, [(T + end, 3, 22.0) for end in (300, 600, 900)])
+
+
+def test_provisional_features_are_revised_only_where_a_row_reaches(spark, network, inboxes, run, output):
+    feeds, ends = {feed: inboxes[feed].stream for feed in FEEDS}, (T + 300, T + 600, T + 900)
+
     def after(*readings):
         inboxes["readings"].send(*readings)
-        finish(
-            features.stream_provisional_features(
-                {feed: inboxes[feed].stream for feed in FEEDS}, network, output, run, 60
-            )
-        )
-        return features.current_revisions(spark, output).selectExpr(
-            "segment_id", "timestamp", "coefficients[7]", "output"
-        )
+        finish(provisional.stream_provisional_features(feeds, network, output, run, 60))
+        shown = ["segment_id", "timestamp", "coefficients[7]", "output", "revision"]
+        return provisional.current_revisions(spark, output).selectExpr(shown)
+
+    # The early reading counts at once, and closes no window for the others.
+    early = [(3, end + HOUR, 30.0, 27.0, 1) for end in ends]
+    first = after(reading(101, T, 20.0), reading(104, T + HOUR, 30.0, lag=-HOUR))
+    assert_same_rows(first, early + [(1, end, 40.0, 32.0, 1) for end in ends])
+
+    with stopped_after_write(1, to="current"):
+        after(reading(102, T + 10, 20.0), reading(104, T, 5.0, lag=61))
+    revised = [row for end in ends for row in ((1, end, 20.0, 22.0, 2), (2, end, 40.0, 32.0, 1))]
+    expected = revised + [(3, end + HOUR, 50.0, 37.0, 2) for end in ends]
+    assert_same_rows(after(reading(104, T + HOUR + 1, 50.0)), expected)
+    assert Table.open(spark, f"{output}/observations").read().count() == len(ends)
 
-    ends = (T + 300, T + 600, T + 900)
-    assert_same_rows(after(reading(101, T, 20.0)), [(1, end, 40.0, 32.0) for end in ends])
-    revised = after(reading(102, T + 10, 20.0), reading(104, T, 5.0, lag=61))
-    assert_same_rows(revised, [row for end in ends for row in ((1, end, 20.0, 22.0), (2, end, 40.0, 32.0))])
+    assert_same_rows(after(reading(101, T, 5.0)), expected)
+    counts = Table.open(spark, f"{output}/set_aside").read().drop("load_id")
+    assert_same_rows(counts, [("readings", "delay", 1), ("readings", "late", 1)])
 
 
 def test_each_feature_message_is_scored_or_quarantined_once_across_a_stop(spark, network, inboxes, run, output):
@@ -152,6 +213,15 @@ def test_a_prediction_meets_its_speed_once_whichever_comes_first(spark, inboxes,
     )
 
 
+def test_waiting_rows_do_not_pile_up_while_the_predictions_are_silent(spark, inboxes, run, output):
+    streams, n_waiting = (inboxes["predictions"].stream, inboxes["features"].stream), []
+    for day in range(3):
+        inboxes["features"].send(*[feature(number, T + day * DAY, 45.0) for number in range(5)] * 3)
+        finish(query := predictions.stream_prediction_error(*streams, 3, output, run))
+        n_waiting.append(sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators))
+    assert n_waiting == [10] * 3
+
+
 def test_live_map_never_goes_back_in_time(spark, network, inboxes, run, output):
     def catch_up():
         finish(predictions.stream_live_map(inboxes["features"].stream, network, output, run))
@@ -170,11 +240,11 @@ def test_a_version_of_an_incident_is_never_sent_twice(spark, inboxes, run, outpu
     def poll(message: str, severity: str, lag: int) -> dict:
         return incident(T, "INCIDENT", severity, 0.0, 0.0, lag, id="a", message_id=message)
 
-    for rows in (
-        [poll("9", "Minor", 0), poll("10", "Minor", 0)], [poll("11", "Major", DAY), poll("12", "Minor", 400 * DAY)]
-    ):
-        inboxes["incidents"].send(*rows)
+    inboxes["incidents"].send(poll("9", "Minor", 0), poll("10", "Minor", 0))
+    with stopped_after_write(1):
         finish(alerts.stream_incident_updates(inboxes["incidents"].stream, output, run))
+    inboxes["incidents"].send(poll("11", "Major", DAY), poll("12", "Minor", 400 * DAY))
+    finish(alerts.stream_incident_updates(inboxes["incidents"].stream, output, run))
     assert_same_rows(
         Table.open(spark, output).read().select("message_id", "severity"), [("10", "Minor"), ("11", "Major")]
     )

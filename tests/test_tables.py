@@ -1,5 +1,5 @@
 import shutil
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,10 +12,11 @@ from lanewise.plans import upserts
 from lanewise.plans.archives import backfill_slices, quarantine_invalid_rows
 from lanewise.sources.files import ScratchFolder
 from lanewise.sources.tables import Table
-from lanewise.sources.workspace import materialize, shared_folder
+from lanewise.sources.workspace import intermediates, materialize, shared_folder
 from tests.building import (
     T,
     detector_time,
+    feature,
     feeds_of,
     frame,
     incident,
@@ -59,7 +60,23 @@ def test_a_table_that_another_tool_wrote_keeps_its_schema_and_partitions(spark,
     table.append(rows)
     assert_same_rows(spark.read.parquet(path), [(1, "kept", "x"), (2, None, "y")])
     with pytest.raises(ValueError, match="partitioned by load_id"):
-        table.append_once(rows)
+        table.replace_partitions(rows, load_id=["monday"])
+
+
+def test_an_owned_partition_is_emptied_whatever_its_name(spark, tmp_path):
+    names = ["a/b: {c,d}*%", "a/b: c", "e ?"]
+    frame(spark, enumerate(names), "id int, part string").write.partitionBy("part").parquet(str(tmp_path / "table"))
+    table = Table.open(spark, str(tmp_path / "table"))
+    table.replace_partitions(table.read([]), part=names[:1])
+    assert_same_rows(table.read().select("id"), [(1,), (2,)])
+
+
+def test_intermediates_last_only_for_their_block_and_leave_the_session_as_it_was(spark):
+    settings = spark.conf.getAll
+    with intermediates(spark, "test") as keep:
+        files = [Path(path.removeprefix("file:")) for path in keep(spark.range(3)).inputFiles()]
+        assert all(file.exists() for file in files)
+    assert files and not any(file.exists() for file in files) and spark.conf.getAll == settings
 
 
 def lines(spark, *rows: tuple[str, int, int, float]):
@@ -122,15 +139,16 @@ def test_incident_state_ignores_the_order_and_repetition_of_merges(spark, tmp_pa
         row = incident(T, "INCIDENT", "Major", 0.0, 0.0, published, id="a", message_id=message, updated=updated)
         return feeds_of(spark, incidents=[row])["incidents"]
 
-    newest, stale, undated = snapshot("1", "2024-01-15T17:00Z", 0), snapshot(
-        "2", "2024-01-15T16:00Z", DAY
-    ), snapshot("3", "?", 9)
+    newest, stale = snapshot("1", "2024-01-15T17:00Z", 0), snapshot("2", "2024-01-15T16:00Z", DAY)
     table = Table.create(spark, tmp_path, upserts.INCIDENT_STATE)
-    for snapshots in (stale, newest, undated, stale):
+    for snapshots in (stale, newest, snapshot("3", "?", 9), stale):
+        earlier_files = data_files(tmp_path)
         upserts.merge_incident_state(table, snapshots)
-    assert_same_rows(
-        table.read().select("message_id", "first_seen", "last_seen"), [("1", T * MICROS, (T + DAY) * MICROS)]
-    )
+        assert earlier_files < data_files(tmp_path)
+    shown, expected = ["message_id", "first_seen", "last_seen"], [("1", T * MICROS, (T + DAY) * MICROS)]
+    assert_same_rows(upserts.incident_state(table).select(shown), expected)
+    upserts.compact_incident_state(table)
+    assert_same_rows(table.read().select(shown), expected)
 
 
 def test_quarantine_keeps_whole_invalid_rows(spark, tmp_path):
@@ -163,3 +181,19 @@ def test_backfill_emits_bare_payloads_and_counts_them(spark, tmp_path, include_s
     assert_same_rows(written.select("tick_id", "station_id"), emitted)
     expected = [(tick, feed, len(emitted) // 2 * (feed == "readings")) for tick in (0, 1) for feed in feeds]
     assert_same_rows(counts.select("tick_id", "feed", "n_rows"), expected)
+
+
+def test_backfill_takes_logs_with_an_interval_each_and_resumes_tick_by_tick(spark, tmp_path):
+    offsets = (-1000, -100, 500)
+    sources = {
+        "readings": feeds_of(spark, [reading(offset, T + offset, 50.0) for offset in offsets])["readings"],
+        "features": frame(spark, [feature(offset, T + offset, 50.0) for offset in offsets], schemas.FEATURE_MESSAGE),
+    }
+    arguments = (sources, ticks(spark, 0, 60), str(tmp_path), False, {"features": timedelta(minutes=20)})
+    with stopped_after_write(1):
+        backfill_slices(*arguments)
+    counts = backfill_slices(*arguments).select("tick_id", "feed", "n_rows")
+    assert_same_rows(counts, [(tick, *count) for tick in (0, 1) for count in (("readings", 1), ("features", 2))])
+    second_tick = spark.read.parquet(str(tmp_path / "features" / "tick_id=1"))
+    assert second_tick.columns == schemas.FEATURE.names
+    assert_same_rows(second_tick.select("segment_id"), [(-100,), (500,)])
