@@ -18,8 +18,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table of a folder.
 
-    Each result is written as Parquet below ``spark.checkpoint.dir`` and read again, so a lost executor costs tasks of one
-    stage only. All but the last result are removed at the end.
+    Each result is written as Parquet below ``spark.checkpoint.dir`` and read again, so a lost executor costs tasks of
+    one stage only. All but the last result are removed at the end.
     """
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (last_name, last_stage) = STAGES
