@@ -168,15 +168,20 @@ def _alignments(found: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _leaks(alignments: DataFrame, evidence: Evidence) -> DataFrame:
-    """An inserted or dropped word starts a new alignment, so an item's consistent alignments count together."""
+    """An inserted or dropped word starts a new alignment, so an item's consistent alignments count together.
+
+    Matched tokens are counted on both sides, since a few zeros in a document align with all of a long row of them.
+    """
     consistent = alignments.where(F.col("slots") - F.col("conflicts") >= evidence.consistency * F.col("slots"))
-    reading = ["key", "item", "reading", "n_tokens"]
-    covered = consistent.select(*reading, "changed", F.explode("positions").alias("position"))
-    positions = covered.groupBy(*reading, "position").agg(
-        F.bool_and(F.array_contains("changed", F.col("position"))).alias("changed")
-    )
-    counts = positions.groupBy(reading).agg(
-        F.count("*").alias("matched_tokens"), F.count_if("changed").alias("changed")
+    position, n_covered = F.col("position"), F.count_distinct("position")
+    unchanged = F.when(~F.array_contains("changed", position), position)
+    counts = (
+        consistent.withColumn("position", F.explode("positions"))
+        .groupBy("key", "item", "reading", "n_tokens")
+        .agg(
+            F.least(n_covered, F.count_distinct(position + F.col("distance"))).alias("matched_tokens"),
+            (n_covered - F.count_distinct(unchanged)).alias("changed"),
+        )
     )
     scored = counts.withColumn("coverage", F.col("matched_tokens") / F.col("n_tokens"))
     enough = (F.col("matched_tokens") >= evidence.enough_tokens) | (F.col("coverage") >= evidence.enough_share)

@@ -19,6 +19,7 @@ ITEMS = [
     (2, QUESTION),
     (3, "name the longest river of the driest land"),
     (4, "two words"),
+    (6, "0 " * 40),
     (5, None),
     (None, ""),
 ]
@@ -44,6 +45,7 @@ def test_restated_questions_are_caught_only_with_consistent_slots(large_network_
         FORM.format("Carol", 3, "hours", "Dan", "Erin", 12, "miles", "Frank", "grams"),
         FORM.format("Carol", 9, "miles", "Carol", "Carol", 8, "yards", "Carol", "miles"),
         "Zoe walks 3 miles to meet Bob at the new bridge. two words",
+        "0 " * 9,
     ]
     rows = [(number, f"{prose(number, 20)} {text} {prose(-number, 20)}") for number, text in enumerate(passages)]
     spark, evidence = large_network_spark, Evidence(filter_bytes=filter_bytes)
