@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.llm.rows import WORD, let, row_key, text_or_empty, without
-from lanewise.operators.frames import broadcast_limit, salted_join, with_costly_column
+from lanewise.operators.frames import measured_join, with_costly_column
 from lanewise.sources.workspace import materialize
 
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
@@ -138,13 +138,9 @@ def apply_thresholds(measured: DataFrame, fences: DataFrame, rules: Sequence[Rul
     """``measured`` with ``broken_rules`` and ``kept``. A group that has no ``fences`` has only the base test."""
     group = F.struct("lang", "source").alias("group")
     by_rule = F.map_from_entries(F.collect_list(F.struct("rule", F.struct("low", "high"))))
-    lookup = materialize(fences.groupBy(group).agg(by_rule.alias("fences")), "thresholds")
-    grouped = measured.select("*", group)
+    lookup = fences.groupBy(group).agg(by_rule.alias("fences"))
     row_bytes = F.octet_length(F.concat_ws("", "group.lang", "group.source")) + 64 * (len(rules) + 1)
-    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(measured.sparkSession):
-        joined = grouped.join(F.broadcast(lookup), "group", "left")
-    else:
-        joined = salted_join(grouped, lookup, ["group"], ["key"], "left")
+    joined = measured_join(measured.select("*", group), lookup, row_bytes, ["group"], ["key"], "left")
 
     def broken(rule: Rule) -> Column:
         fence = F.col("fences")[rule.name]

@@ -68,19 +68,15 @@ def assign_shards(documents: DataFrame, balance: Balance = Balance(), tokens: Co
         n_cells = math.ceil(max(rows.count(), 1) / balance.n_shards / balance.cell_rows)
 
         def located(some: DataFrame) -> DataFrame:
-            shard = F.element_at("shards", F.pmod("draw", "n_parts"))
-            return some.join(shuffled(shards), "digest").withColumns(
-                {"shard": shard, "cell": hash_part(n_cells, "draw", "digest")}
-            )
+            shard, cell = F.element_at("shards", F.pmod("draw", "n_parts")), hash_part(n_cells, "draw", "digest")
+            return some.join(shuffled(shards), "digest").withColumns({"shard": shard, "cell": cell})
 
         first_slot = F.sum("count").over(Window.partitionBy("shard").orderBy("cell")) - F.col("count")
         cells = located(rows).groupBy("shard", "cell").count().select("shard", "cell", first_slot.alias("first_slot"))
         cells = materialize(cells, "shard-cells")
 
-    before = F.row_number().over(Window.partitionBy("shard", "cell").orderBy("draw", "digest")) - 1
-    return located(keyed).join(cells, ["shard", "cell"]).select(
-        "row.*", "shard", (F.col("first_slot") + before).alias("slot")
-    )
+    slot = F.col("first_slot") + F.row_number().over(Window.partitionBy("shard", "cell").orderBy("draw", "digest")) - 1
+    return located(keyed).join(cells, ["shard", "cell"]).select("row.*", "shard", slot.alias("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
