@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs, and independent steps run side by side in it."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -32,6 +33,10 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Blocks in different threads end in any order, so they share one stack of earlier values per session and setting.
+_EARLIER_VALUES: dict[tuple[SparkSession, str], list[str | None]] = {}
+_CHANGING = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session. Leave ``master`` out under ``spark-submit``."""
@@ -46,16 +51,21 @@ def parallelism(spark: SparkSession) -> int:
 
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a setting for the length of a block, and then leave it as it was."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+    """Change a setting for the length of a block. When the last block that changed it ends, it is as it was."""
+    with _CHANGING:
+        earlier_values = _EARLIER_VALUES.setdefault((spark, key), [])
+        earlier_values.append(spark.conf.get(key, None))
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        with _CHANGING:
+            if (before := earlier_values.pop()) is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
+            if not earlier_values:
+                del _EARLIER_VALUES[spark, key]
 
 
 def side_by_side(spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
