@@ -29,7 +29,7 @@ MESSAGES_PER_PART = 1024
 _BODY = r"(?s)<{0}>((?:[^<]++|<(?!/?{0}>))*+)</{0}>"
 _CALL, _RESULT = _BODY.format("tool_call"), _BODY.format("tool_result")
 # Keys are structs, because those join even where their fields are null.
-_MESSAGE, _IDENTIFIER = ["conversation", "message"], ["conversation", "id"]
+_MESSAGE, _IDENTIFIER, _PLACE = (["conversation", name] for name in ("message", "id", "place"))
 
 
 class _Linked(NamedTuple):
@@ -132,25 +132,22 @@ def _link(calls: DataFrame, results: DataFrame, keep: Keep) -> _Linked:
         return rows.join(one_per_key.hint("shuffle_hash"), on, how)
 
     owners = keep(calls.where(F.col("id").isNotNull()).groupBy(_IDENTIFIER).agg(F.min("place").alias("call")))
-    timely = hash_join(results, owners, _IDENTIFIER, "inner").where(
-        F.struct("message.turn") >= F.struct("call.message.turn")
-    )
+    is_timely = F.struct("message.turn") >= F.struct("call.message.turn")
+    timely = hash_join(results, owners, _IDENTIFIER, "inner").where(is_timely)
     answers = keep(timely.groupBy(*_IDENTIFIER, "call").agg(F.min(F.struct("place", "json")).alias("answer")))
-    orphans = hash_join(results, answers.select("conversation", "answer.place"), ["conversation", "place"], "left_anti")
+    orphans = hash_join(results, answers.select("conversation", "answer.place"), _PLACE, "left_anti")
 
     needs = calls.select("conversation", "place", F.explode("depends_on").alias("id"))
     beside = F.when(F.col("call.message") == F.col("place.message"), F.col("call.position"))
     unknown = ~(F.col("call.message") <= F.col("place.message")).eqNullSafe(True)
-    resolved = hash_join(needs, owners, _IDENTIFIER, "left").groupBy("conversation", "place")
+    resolved = hash_join(needs, owners, _IDENTIFIER, "left").groupBy(_PLACE)
     waits = resolved.agg(F.collect_list(beside).alias("waits_for"), F.bool_or(unknown).alias("unknown"))
 
     links = hash_join(owners, answers.drop("call"), _IDENTIFIER, "left")
     links = links.select(
         "conversation", F.col("call").alias("place"), F.lit(True).alias("owns"), F.col("answer.json").alias("result")
     )
-    joined = hash_join(
-        hash_join(calls, links, ["conversation", "place"], "left"), waits, ["conversation", "place"], "left"
-    )
+    joined = hash_join(hash_join(calls, links, _PLACE, "left"), waits, _PLACE, "left")
     faults = _listed(
         duplicate_id=F.col("id").isNotNull() & F.col("owns").isNull(),
         missing_result=F.col("owns") & F.col("result").isNull(),
@@ -204,12 +201,11 @@ def _render(turns: DataFrame, ordered: DataFrame, orphans: DataFrame) -> DataFra
     )
     emptied = (had_results & (content == "")).eqNullSafe(True)
     answers = F.coalesce(F.array_compact("calls.result"), F.array())
+    entries = F.concat(F.array_compact(F.array(F.when(~emptied, own))), answers, F.coalesce("strays", F.array()))
     problems = F.concat(F.coalesce("problems", F.array()), _listed(orphan_result=F.col("strays").isNotNull()))
     return joined.select(
         *_MESSAGE,
-        F.concat(
-            F.array_compact(F.array(F.when(~emptied, own))), answers, F.coalesce("strays", F.array())
-        ).alias("entries"),
+        entries.alias("entries"),
         F.coalesce(F.array_size("calls"), F.lit(0)).alias("n_calls"),
         F.size(answers).alias("n_results"),
         problems.alias("problems"),

@@ -3,7 +3,6 @@
 import json
 import os
 from collections.abc import Callable
-from functools import cached_property
 from pathlib import Path
 
 import pyarrow as pa
@@ -29,8 +28,9 @@ _WORD_LEVEL_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
-_MARKS = ".,;:!?*#$%&)"
-_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_MARKS}]*$"
+# The letters of Latin-1, which normalization leaves alone, and the marks that most often end a word.
+_LETTERS, _MARKS = "".join(filter(str.isalpha, map(chr, range(256)))), ".,;:!?*#$%&)"
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_MARKS}]*$"
 
 
 def default_tokenizer_path() -> str:
@@ -51,6 +51,7 @@ class Encoder:
         self._definition, self._remembered_words = Path(path).read_text("utf-8"), remembered_words
         self._by_word = _is_word_level(json.loads(self._definition))
         self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], _IDS)
+        self._tokenizer = None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """One list of ids per text. No text may be null."""
@@ -58,16 +59,9 @@ class Encoder:
             return self._encode_whole(texts)
         return _word_by_word(texts.cast(pa.string()), lambda words: _word_by_word(_simplified(words), self._recall))
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark runs one task per core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
     def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        if self._tokenizer is None:
+            self._tokenizer = _load(self._definition)
         encodings = self._tokenizer.encode_batch_fast(texts.to_numpy(False).tolist(), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], _IDS)
 
@@ -85,6 +79,15 @@ class Encoder:
         return answer
 
 
+def _load(definition: str) -> Tokenizer:
+    # Spark runs one task per core already.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def _is_word_level(definition: dict) -> bool:
     normalizers = (definition["normalizer"] or {}).get("normalizers")
     splits = (definition["pre_tokenizer"] or {}).get("pretokenizers", [])[:1]
@@ -102,7 +105,6 @@ def _word_by_word(texts: pa.Array, encode_distinct: Callable[[pa.Array], pa.List
 
 def _simplified(words: pa.Array) -> pa.Array:
     """``Word,`` as ``word ,``, which has the same ids and far fewer spellings. Other scripts stay as they are."""
-    letters = pc.ascii_rtrim(words, _MARKS)
-    marks = pc.utf8_ltrim(words, "".join(filter(str.isalpha, map(chr, range(256)))))
+    letters, marks = pc.ascii_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS)
     parted = pc.binary_join_element_wise(pc.utf8_lower(letters), marks, " ")
     return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), parted, words)

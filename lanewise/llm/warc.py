@@ -67,7 +67,8 @@ def write_archives(
     Of the pages with equal payloads that are large enough, the one with the greatest id is the response and the others
     revisit it. A null id is the least, and ties go by URL. Copies of the winning row are all responses, with one record
     id. A null html is an empty payload, and characters that a URI cannot hold are percent-encoded. Other columns are
-    ignored, and an empty table gives no files. The few pages that cannot fill a sample are stored without a dictionary.
+    ignored, and an empty table gives no records. The few pages that cannot fill a sample are stored without a
+    dictionary.
     """
     spark, date = pages.sparkSession, captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = _captures(pages)
