@@ -68,7 +68,7 @@ class Network:
     version: int
     segments: DataFrame
     model: tuple[float, ...]
-    fits_broadcast: bool
+    n_bytes: int
 
     @classmethod
     def load(cls, documents: DataFrame, version: int) -> "Network":
@@ -77,10 +77,9 @@ class Network:
         size, model = own.agg(F.sum(F.octet_length("data")), document_field("model", F.min("data"))).first()
         if size is None:
             raise UnknownVersionError(f"there is no metadata version {version}")
-        fits_broadcast = size <= broadcast_limit(documents.sparkSession)
-        # Documents that small need no shuffle to drop their repeats.
-        segments = unnest_segments(own.coalesce(1) if fits_broadcast else own)
-        return cls(version, segments, tuple(model or ()), fits_broadcast)
+        # Documents that could be broadcast need no shuffle to drop their repeats.
+        segments = unnest_segments(own.coalesce(1) if size <= broadcast_limit(documents.sparkSession) else own)
+        return cls(version, segments, tuple(model or ()), size)
 
     def materialized(self) -> "Network":
         """The same network with its documents parsed once, for jobs that use it again and again."""
@@ -99,11 +98,11 @@ class Network:
     ) -> DataFrame:
         """Join ``rows`` to a ``lookup`` that has a few narrow rows per segment of this network.
 
-        The network grows with the data, so the lookup is broadcast only if the documents were measured to be under the
-        session's broadcast limit. Otherwise both sides are shuffled. Rows that were not reduced per key beforehand
-        name the columns to ``spread_by``, which splits a hot key.
+        The network grows with the data, so the lookup is broadcast only if it is measured to be under the session's
+        broadcast limit. Otherwise both sides are shuffled. Rows that were not reduced per key beforehand name the
+        columns to ``spread_by``, which splits a hot key.
         """
-        if self.fits_broadcast:
+        if self.fits_broadcast(lookup):
             return rows.join(F.broadcast(lookup), list(on), how)
         if spread_by:
             return salted_join(rows, lookup, on, spread_by, how)
@@ -112,3 +111,11 @@ class Network:
     def attach_segment(self, rows: DataFrame, *columns: str | Column) -> DataFrame:
         """The rows whose ``segment_id`` is in this network, with that segment's ``columns``."""
         return self.join(rows, self.segments.select("segment_id", *columns), ["segment_id"])
+
+    def fits_broadcast(self, lookup: DataFrame) -> bool:
+        """Small documents settle it without a job. For larger ones, the far narrower lookup itself is measured."""
+        limit = broadcast_limit(lookup.sparkSession)
+        if limit < 0 or self.n_bytes <= limit:
+            return limit >= 0
+        row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * (len(lookup.columns) + 1)
+        return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= limit

@@ -115,7 +115,7 @@ def test_radius_join_equals_all_pairs_also_at_the_pole_and_the_date_line(request
 
     sites, points = scattered(20), scattered(40)
     network = network_of(spark, [segment(number, {"1": 1.0}, site) for number, site in enumerate(sites)])
-    assert network.fits_broadcast == (session == "spark")
+    assert network.fits_broadcast(network.segments) == (session == "spark")
     near = matching.incidents_to_segments(frame(spark, points, "latitude double, longitude double"), network, 10)
     pairs = [(*point, number, geodesic_miles(point, site)) for point in points for number, site in enumerate(sites)]
     assert_same_rows(near, [pair for pair in pairs if pair[-1] <= 10], 1e-7)

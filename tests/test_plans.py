@@ -48,6 +48,14 @@ def test_a_network_over_the_limit_is_never_broadcast(large_network_spark, plan_o
     assert "salt" in plan
 
 
+def test_a_narrow_lookup_is_broadcast_although_its_documents_are_over_the_limit(spark, plan_of):
+    session = spark.newSession()
+    n_bytes = Dataset(session, data_folder("sf0.001")).network().n_bytes
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", n_bytes // 2)
+    matched = find_queries()["weather_to_segments"](session, data_folder("sf0.001"))
+    assert "BroadcastHashJoin" in plan_of(matched, "simple")
+
+
 def test_examples_meet_their_targets_without_a_broadcast_or_another_shuffle(spark, plan_of):
     plan = plan_of(labelled_vectors(Dataset(spark, data_folder("sf0.001"))["feature_log"], 3, 900), "simple")
     assert "Broadcast" not in plan
