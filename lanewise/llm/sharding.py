@@ -30,6 +30,8 @@ _PLACED = "digest binary, n_parts long, part long, bytes double, tokens double,
 class Balance:
     """How shards are balanced. ``weights`` says how much each of the :data:`DIMENSIONS` counts.
 
+    A shard has room for its share of the bytes and a ``slack`` of that.
+
     A group is heavy from ``heavy_share`` of a shard's capacity in any dimension, so there are at most
     ``3 * n_shards / heavy_share`` of them. A group of more than ``whole_rows`` rows that exceeds a whole shard would
     make balance impossible; it is cut by id into heavy parts. A lane has about ``lane_groups`` groups, and slots are
@@ -37,7 +39,8 @@ class Balance:
     """
 
     n_shards: int = 16
-    weights: tuple[float, float, float] = (4.0, 1.0, 1.0)
+    weights: tuple[float, float, float] = (16.0, 1.0, 1.0)
+    slack: float = 0.001
     heavy_share: float = 1 / 64
     whole_rows: int = 100
     lane_groups: int = 50_000
@@ -85,19 +88,23 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     in_order.write.partitionBy("shard").parquet(path)
 
 
-def place_vectors(demands: np.ndarray, shares: np.ndarray, weights: np.ndarray, wave: int) -> np.ndarray:
+def place_vectors(demands: np.ndarray, shares: np.ndarray, balance: Balance, wave: int) -> np.ndarray:
     """The bin of each row of ``demands``, where bin ``b`` is to get ``shares[b, d]`` of their sum in dimension ``d``.
 
-    Each ``wave`` of rows adds its own sum to the capacities and is placed largest first. A bin that needs many bytes in
-    few rows can so pick long texts from every wave, and is not left with the short ones at the end.
+    A row chooses among the bins that have room for its bytes, and overflows the roomiest if none has. Each ``wave`` of
+    rows adds its own sum to the residual capacities and is placed largest first. A bin that needs many bytes in few
+    rows can so pick long texts from every wave, and is not left with the short ones at the end.
     """
     bins, residual = np.empty(len(demands), np.int32), np.zeros_like(shares)
-    weighted = demands * weights
+    weighted, n_bytes = demands * balance.weights, demands[:, 0]
+    room = shares[:, 0] * n_bytes.sum() * (1 + balance.slack)
     for rows in np.array_split(np.arange(len(demands)), math.ceil(len(demands) / wave)):
         residual += shares * demands[rows].sum(axis=0)
         for row in rows[np.argsort(-weighted[rows].sum(axis=1), kind="stable")].tolist():
-            bins[row] = best = residual.dot(weighted[row]).argmax()
+            fits = room >= min(n_bytes[row], room.max())
+            bins[row] = best = np.where(fits, residual.dot(weighted[row]), -np.inf).argmax()
             residual[best] -= demands[row]
+            room[best] -= n_bytes[row]
     return bins
 
 
@@ -118,7 +125,7 @@ def _place_groups(rows: DataFrame, balance: Balance, keep: Keep) -> DataFrame:
     def place(some: DataFrame, n_lanes: int, capacity: np.ndarray, wave: int) -> DataFrame:
         shares = (capacity + 1e-12) / (capacity + 1e-12).sum(axis=0)
         lanes = some.drop("heavy").withColumn("lane", hash_part(n_lanes, "digest")).groupBy("lane")
-        return lanes.applyInArrow(lambda lane: _place_lane(lane, shares, np.array(balance.weights), wave), _PLACED)
+        return lanes.applyInArrow(lambda lane: _place_lane(lane, shares, balance, wave), _PLACED)
 
     capacity = np.ones((balance.n_shards, len(DIMENSIONS)))
     all_at_once = math.ceil(capacity.size / balance.heavy_share)
@@ -129,7 +136,7 @@ def _place_groups(rows: DataFrame, balance: Balance, keep: Keep) -> DataFrame:
     return heavy.unionByName(place(items.where(~F.col("heavy")), n_lanes, capacity, _WAVE_GROUPS * balance.n_shards))
 
 
-def _place_lane(lane: pa.Table, shares: np.ndarray, weights: np.ndarray, wave: int) -> pa.Table:
+def _place_lane(lane: pa.Table, shares: np.ndarray, balance: Balance, wave: int) -> pa.Table:
     groups = lane.drop_columns("lane").sort_by([("digest", "ascending"), ("part", "ascending")])
     demands = np.column_stack([groups[name].to_numpy() for name in DIMENSIONS])
-    return groups.append_column("shard", pa.array(place_vectors(demands, shares, weights, wave)))
+    return groups.append_column("shard", pa.array(place_vectors(demands, shares, balance, wave)))

@@ -26,8 +26,13 @@ def imbalance(shards: list[list], weigh) -> float:
 
 
 def test_a_vector_goes_where_its_own_dimension_has_most_room():
-    demands = np.array([[6.0, 1.0], [1.0, 5.0], [4.0, 1.0], [1.0, 3.0]])
-    assert place_vectors(demands, np.full((2, 2), 0.5), np.ones(2), wave=4).tolist() == [0, 1, 1, 0]
+    demands = np.array([[6.0, 2.0], [1.0, 6.0], [5.0, 1.0], [0.0, 3.0]])
+    assert place_vectors(demands, np.full((2, 2), 0.5), Balance(weights=(1, 1)), wave=4).tolist() == [0, 1, 1, 0]
+
+
+def test_a_vector_passes_over_a_bin_without_room_for_its_bytes():
+    demands = np.array([[9.0, 2.0], [1.0, 9.0], [3.0, 6.0], [5.0, 1.0]])
+    assert place_vectors(demands, np.full((2, 2), 0.5), Balance(weights=(1, 1)), wave=4).tolist() == [0, 1, 1, 1]
 
 
 def test_query_balances_the_sample_and_keeps_equal_texts_together(spark):
