@@ -3,7 +3,7 @@
 import argparse
 import json
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +15,7 @@ from lanewise.plans import application, archives, features, predictions, rollout
 from lanewise.queries import find_queries
 from lanewise.session import build_session
 from lanewise.sources.archives import Feeds
+from lanewise.sources.tables import Table
 from lanewise.sources.warehouse import Warehouse
 from lanewise.streaming.application import stream_feeds_to_predictions
 from lanewise.streaming.features import stream_features
@@ -24,6 +25,14 @@ from lanewise.streaming.running import HEARTBEAT, Run, finish, read_stream
 
 Options = argparse.Namespace
 
+_LOGS = ("features", "predictions")
+
+
+def _interval(given: str) -> tuple[str, timedelta]:
+    source, minutes = given.split("=")
+    return source, timedelta(minutes=float(minutes))
+
+
 _OPTIONS = {
     "warehouse": {"type": Warehouse, "required": True, "help": "root folder of the application's tables"},
     "landing": {"required": True, "help": "folder in which the input arrives"},
@@ -42,6 +51,8 @@ _OPTIONS = {
     "export-folder": {"help": "write JSON lines here instead of appending to the feature table"},
     "strict": {"action": "store_true", "help": "fail on a bad row instead of setting it aside"},
     "ticks": {"required": True, "help": "table of schedule ticks"},
+    "sources": {"nargs": "+", "choices": [*FEEDS, *_LOGS], "default": FEEDS, "help": "by default the three feeds"},
+    "intervals": {"nargs": "+", "type": _interval, "default": (), "metavar": "SOURCE=MINUTES", "help": "per tick"},
     "include-start": {"action": "store_true", "help": "let touching slices lose no row"},
     "delay": {"type": int, "required": True, "help": "seconds that publication may differ from event time"},
     "every": {"help": "keep running at this interval, such as '1 minute'; by default stop when caught up"},
@@ -99,9 +110,10 @@ def _roll_out(spark: SparkSession, given: Options) -> None:
 
 
 def _backfill(spark: SparkSession, given: Options) -> None:
-    """Re-emit the archives in one slice per schedule tick, with a count of each slice."""
+    """Re-emit archives or logs in one slice per schedule tick, with a count of each slice."""
     ticks = spark.read.schema(schemas.REPLAY_TICK).parquet(given.ticks)
-    counts = archives.backfill_slices(given.warehouse.archives.read(spark), ticks, given.output, given.include_start)
+    sources = {name: Table.open(spark, f"{given.warehouse.root}/{name}").read() for name in given.sources}
+    counts = archives.backfill_slices(sources, ticks, given.output, given.include_start, dict(given.intervals))
     counts.write.parquet(f"{given.output}/slices")
 
 
@@ -156,7 +168,7 @@ _JOBS = {
     "predict": (_predict, "warehouse metadata version dates strict"),
     "run-day": (_run_day, "warehouse metadata version landing day"),
     "roll-out": (_roll_out, "warehouse metadata old-version version start end"),
-    "backfill": (_backfill, "warehouse ticks output include-start"),
+    "backfill": (_backfill, "warehouse ticks output sources intervals include-start"),
     "stream-ingest": (_stream_ingest, "warehouse feed landing every"),
     "stream-features": (_stream_features, "warehouse metadata version landing delay every"),
     "stream-live": (_stream_live, "warehouse metadata version landing delay every"),

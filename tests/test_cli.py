@@ -23,6 +23,8 @@ def test_a_day_step_by_step(spark, tmp_path, capsys):
         f"daily-features {model} --as-of 2024-01-17T20:00",
         f"predict {model} --dates 2024-01-15 2024-01-16",
         f"backfill --ticks {tmp_path}/ticks --output {tmp_path}/backfill",
+        f"backfill --ticks {tmp_path}/ticks --output {tmp_path}/logs --sources features --intervals features=1",
+        f"roll-out {model} --old-version 3 --start 2024-01-15 --end 2024-01-16",
     ):
         main([*command.split(), "--warehouse", f"{tmp_path}/warehouse"])
 
@@ -32,6 +34,9 @@ def test_a_day_step_by_step(spark, tmp_path, capsys):
     assert_same_rows(predictions.select("segment_id", "timestamp", "output"), example.PREDICTIONS, 1e-6)
     slices = spark.read.parquet(f"{tmp_path}/backfill/slices").select("feed", "n_rows")
     assert_same_rows(slices, [("readings", 4), ("incidents", 2), ("weather", 3)])
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/logs/features").select("segment_id", "timestamp"), [(1, T), (2, T)]
+    )
 
 
 def test_a_query_by_name(spark, tmp_path):
