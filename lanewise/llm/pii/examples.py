@@ -57,15 +57,18 @@ HARMLESS_FORMS = [
 TOP_LEVEL_DOMAINS = ["com", "org", "net", "edu", "io", "de", "fr", "es", "co.uk"]
 
 _CHARACTERS = {"#": string.digits, "~": string.digits + "abcdef", "^": string.digits + string.ascii_letters}
+# The marks around a value, and how often each pair is drawn.
+_ENCLOSURES = {("", ""): 20, ("", "."): 3, ("", ","): 3, ("(", ")"): 1, ("<", ">"): 1, ("", "!"): 1}
+# Scripts without spaces would otherwise leave hardly a labelled value in a stretch of training text.
+_LONGEST_WORD = 32
 _FALLBACK_PROSE = "Please write to the office, or call us during the day if something is unclear. We are glad to help."
 
 
 def made_up_examples(prose: Sequence[str], n_examples: int, seed: int = 0) -> list[Example]:
     """Short stretches of ``prose``, each with a few made-up values. Words that may be personal data are left out."""
     draw = random.Random(seed)
-    words = [
-        word for word in re.findall(r"\S+\s?", " ".join([*prose, _FALLBACK_PROSE, ""])) if not re.search(r"[\d@]", word)
-    ]
+    spaced = re.findall(r"\S+\s?", " ".join([*prose, _FALLBACK_PROSE, ""]))
+    words = [word[-_LONGEST_WORD:] for word in spaced if not re.search(r"[\d@]", word)]
     names = [word.lower() for word in re.findall("[A-Za-z]{2,12}", "".join(words))]
     choices = _CHARACTERS | {"<word>": names, "<tld>": TOP_LEVEL_DOMAINS, "<byte>": [str(byte) for byte in range(256)]}
 
@@ -79,9 +82,7 @@ def made_up_examples(prose: Sequence[str], n_examples: int, seed: int = 0) -> li
             n_words = draw.choice([0, 1, 2, 3, 5, 8])
             text, at = text + "".join(words[at : at + n_words]), at + n_words
             before, *labelled = re.split("[{}]", filled(draw.choice(FORMS.get(kind, HARMLESS_FORMS))))
-            opening, closing = draw.choices(
-                [("", ""), ("", "."), ("", ","), ("(", ")"), ("<", ">"), ("", "!")], [20, 3, 3, 1, 1, 1]
-            )[0]
+            opening, closing = draw.choices(list(_ENCLOSURES), _ENCLOSURES.values())[0]
             text += opening + before
             if labelled:
                 spans.append(Span(kind, len(text), len(text) + len(labelled[0])))

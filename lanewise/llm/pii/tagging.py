@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ def tag_texts(network: Network, texts: pa.Array, window: int = WINDOW, overlap:
     most of its characters got from the windows that own them.
     """
     points, offsets = arrays.flat_code_points(texts)
+    if not len(points):
+        return {}
     lengths, core, margin = np.diff(offsets), window - overlap, overlap // 2
     n_windows = -(-lengths // core)
     # All texts lie in one line of symbols, each with enough padding that no window sees a neighbour.
@@ -32,11 +35,9 @@ def tag_texts(network: Network, texts: pa.Array, window: int = WINDOW, overlap:
     line[np.repeat(np.tile([False, True, False], len(lengths)), stretches.ravel())] = to_symbols(points)
 
     row, core_start = arrays.owners(n_windows), arrays.ragged_ranges(0, n_windows) * core
-    claims = {}
-    for some in np.array_split(np.arange(len(row)), -(-len(row) // _WINDOWS_AT_ONCE)) if len(row) else []:
-        tags = network.decode(
-            np.lib.stride_tricks.sliding_window_view(line, window)[padded[row[some]] + core_start[some]].T
-        )
+    window_at, claims = np.lib.stride_tricks.sliding_window_view(line, window), {}
+    for some in np.array_split(np.arange(len(row)), -(-len(row) // _WINDOWS_AT_ONCE)):
+        tags = network.decode(window_at[padded[row[some]] + core_start[some]].T)
         for column in np.flatnonzero(tags.any(axis=0)):
             text, first = int(row[some[column]]), int(core_start[some[column]])
             owned = range(first, min(first + core, lengths[text]))
@@ -46,10 +47,8 @@ def tag_texts(network: Network, texts: pa.Array, window: int = WINDOW, overlap:
 
 def _claims(tags: np.ndarray, origin: int, owned: range, length: int) -> Iterator[tuple[int, int, str, int]]:
     """The start, end, kind and number of owned characters of each span of one window that has any."""
-    starts = arrays.run_starts(tags)
-    for start, end, tag in zip(
-        (origin + starts).tolist(), [*(origin + starts[1:]).tolist(), origin + len(tags)], tags[starts]
-    ):
+    firsts = arrays.run_starts(tags)
+    for (start, end), tag in zip(pairwise((origin + np.append(firsts, len(tags))).tolist()), tags[firsts]):
         votes = min(end, owned.stop) - max(start, owned.start)
         if tag != OUTSIDE and votes > 0:
             yield max(start, 0), min(end, length), KINDS[tag - 1], votes
