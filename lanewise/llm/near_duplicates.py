@@ -5,7 +5,7 @@ off in two sweeps that never list a bucket's pairs:
 
 1. Every member meets only its bucket's *hub*. That links up groups of copies in linear time, however large they are.
 2. Where a bucket still spans several components, the members outside its largest one meet all the others. So no pair
-   that shares a band is left out unless it is connected already.
+   that shares a band is left out unless it is connected already, or is proven to fall short.
 
 Both sweeps run in tiles of bounded size. A tile first estimates its pairs from the sketches. Only documents in a
 plausible pair fetch their texts, and the tile returns a spanning forest of the confirmed links.
@@ -25,6 +25,7 @@ from lanewise.graph.components import with_components
 from lanewise.llm import arrays
 from lanewise.llm.hyperminhash import N_REGISTERS, ShingleSets, band_keys, estimate_jaccard, registers_per_band
 from lanewise.llm.rows import hash_part, one_row_per_id, streamed_by, text_or_empty, without
+from lanewise.operators.frames import shuffled
 from lanewise.sources.workspace import Keep, intermediates, materialize
 
 _PAIRS_AT_ONCE = 2**14
@@ -77,7 +78,7 @@ def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
         copies = sketches.where(linkable).groupBy("digest", "n_shingles", "registers")
         sets = keep(copies.agg(F.min("doc_id").alias("doc_id")))
 
-        labels = _Search(sets, texts, similarity, keep).components()
+        labels = _Search(sets, similarity, keep).components(texts)
         component = F.coalesce("component", "doc_id").alias("component_id")
         components = sets.join(labels, "doc_id", "left").select("digest", component)
         linked = sketches.where(linkable).join(components, "digest").select("doc_id", "n_shingles", "component_id")
@@ -91,19 +92,20 @@ class _Search:
     """The two sweeps over the distinct ``sets``, each of which goes by the smallest id that has it."""
 
     sets: DataFrame
-    texts: DataFrame
     similarity: Similarity
     keep: Keep
 
-    def components(self) -> DataFrame:
+    def components(self, texts: DataFrame) -> DataFrame:
         """``doc_id, component`` for every set that has a link."""
         spokes = self._spokes()
         stars = spokes.select(F.col("hub").alias("group"), F.explode(F.array("hub", "doc_id")).alias("doc_id"))
+        # The corpus is shuffled once. All later steps need only the texts that share a band with another.
+        suspects = self.keep(texts.join(shuffled(stars.select("doc_id").distinct()), "doc_id", "left_semi"))
         roles = {"component": F.col("doc_id"), "probes": F.col("doc_id") == F.col("group")}
-        links = self._links(stars.distinct().withColumns(roles), groups_are_buckets=False)
+        links = self._links(stars.distinct().withColumns(roles), suspects, groups_are_buckets=False)
         labels = self._labels(links)
 
-        further = self._links(self._unsettled(spokes, labels), groups_are_buckets=True)
+        further = self._links(self._unsettled(spokes, labels, suspects), suspects, groups_are_buckets=True)
         return labels if further.isEmpty() else self._labels(links.unionByName(further))
 
     def _spokes(self) -> DataFrame:
@@ -115,26 +117,48 @@ class _Search:
         members = sketches.mapInArrow(partial(_band, self.similarity.per_band), "bucket long, doc_id long")
         buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("size"))
         hubs = self.keep(buckets.where(F.col("size") > 1).drop("size"))
-        return self.keep(members.join(hubs, "bucket").where(F.col("doc_id") != F.col("hub")))
+        return self.keep(members.join(shuffled(hubs), "bucket").where(F.col("doc_id") != F.col("hub")))
 
-    def _unsettled(self, spokes: DataFrame, labels: DataFrame) -> DataFrame:
+    def _unsettled(self, spokes: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
         """The spokes of buckets that span several components. Those outside the largest one probe."""
         component = F.coalesce("component", "doc_id").alias("component")
-        members = spokes.join(labels, "doc_id", "left").select(F.col("bucket").alias("group"), "doc_id", component)
+        members = spokes.join(shuffled(labels), "doc_id", "left")
+        members = members.select(F.col("bucket").alias("group"), "doc_id", component)
         parts = members.groupBy("group", "component").count().groupBy("group")
         largest = F.max(F.struct("count", "component"))["component"]
-        buckets = parts.agg(largest.alias("largest"), F.count("*").alias("n_components"))
-        mixed = self.keep(buckets.where(F.col("n_components") > 1))
+        buckets = parts.agg(largest.alias("largest"), (F.sum("count") - F.max("count")).alias("n_probes"))
+        mixed = self.keep(buckets.where(F.col("n_probes") > 0))
+
+        unsettled, crowded = members.join(shuffled(mixed), "group"), F.col("n_probes") > self.similarity.tile_documents
+        if not mixed.where(crowded).isEmpty():
+            unsettled = self.keep(unsettled)
+            hopeful = self._hopeful(unsettled.where(crowded).select("doc_id", "component").distinct(), texts)
+            unsettled = unsettled.where(~crowded).unionByName(unsettled.where(crowded).join(hopeful, "doc_id"))
         probes = (F.col("component") != F.col("largest")).alias("probes")
-        return members.join(mixed, "group").select("group", "doc_id", "component", probes)
-
-    def _links(self, members: DataFrame, groups_are_buckets: bool) -> DataFrame:
+        return unsettled.select("group", "doc_id", "component", probes)
+
+    def _hopeful(self, crowd: DataFrame, texts: DataFrame) -> DataFrame:
+        """The ids of a ``crowd`` that have enough shingles in other components of it to be similar to anything there.
+
+        A passage that many unrelated documents share fills a few buckets with them. Their own shingles rule them out
+        here exactly and in linear time, before any two of them meet.
+        """
+        listed = crowd.join(shuffled(texts), "doc_id")
+        schema = "shingle long, doc_id long, component long, n_shingles long"
+        shingles = listed.mapInArrow(partial(_list_shingles, self.similarity.shingle_words), schema)
+        spread = shingles.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("is_shared"))
+        shared = shingles.join(shuffled(self.keep(spread.where("is_shared"))), "shingle")
+        numerator, denominator = self.similarity.threshold.as_integer_ratio()
+        counts = shared.groupBy("doc_id", "n_shingles").count()
+        return counts.where(F.col("count") * denominator >= F.col("n_shingles") * numerator).select("doc_id")
+
+    def _links(self, members: DataFrame, texts: DataFrame, groups_are_buckets: bool) -> DataFrame:
         """Links that connect each probing member to every similar member of its group in another component."""
         tiles = streamed_by(self._tiles(members), "tile")
         estimate = partial(_plausible_pairs, self.similarity, groups_are_buckets)
         schema = "tile long, doc_id long, component long, partners array<long>"
         plausible = self.keep(tiles.mapInArrow(estimate, schema))
-        with_texts = streamed_by(plausible.join(self.texts, "doc_id"), "tile")
+        with_texts = streamed_by(plausible.join(shuffled(texts), "doc_id"), "tile")
         return self.keep(with_texts.mapInArrow(partial(_confirm, self.similarity), "one long, other long"))
 
     def _tiles(self, members: DataFrame) -> DataFrame:
@@ -152,7 +176,7 @@ class _Search:
         as_target = F.transform(F.sequence(F.lit(1), "n_rows"), lambda row: place(row, own_column, False))
         as_probe = F.transform(F.sequence(F.lit(1), "n_columns"), lambda column: place(own_row, column, True))
         places = F.when(F.col("probes"), F.concat(as_target, as_probe)).otherwise(as_target)
-        return sized.join(grids, "group").select(*sized.columns, F.inline(places))
+        return sized.join(grids.dropna(), "group").select(*sized.columns, F.inline(places))
 
     def _labels(self, links: DataFrame) -> DataFrame:
         ends = links.select(F.explode(F.array("one", "other")).alias("doc_id")).distinct()
@@ -168,6 +192,14 @@ def _sketch(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterat
         yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": sets.sizes} | packed)
 
 
+def _list_shingles(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.text_slices(batches, 2**20):
+        sets = ShingleSets.of(batch["text"], width)
+        row = arrays.owners(sets.sizes)
+        owner = {name: batch[name].take(row) for name in ("doc_id", "component")}
+        yield pa.record_batch({"shingle": sets.hashes.view(np.int64), **owner, "n_shingles": sets.sizes[row]})
+
+
 def _as_binary(rows: np.ndarray) -> pa.Array:
     return pa.array([row.tobytes() for row in rows], pa.binary())
 

@@ -66,7 +66,8 @@ def test_chains_crowds_and_near_misses_equal_brute_force(large_network_spark, ti
     borderline = [
         prose(3, 104), prose(3, 79), prose(4, 104), prose(4, 78), "one two", "ONE  two", "one two three", "é", "É"
     ]
-    texts = [*chain, *crowd, *copies, *borderline]
+    strangers = [f"{prose(5, 100)} {prose(500 + number, 45)}" for number in range(150)]
+    texts = [*chain, *crowd, *copies, *borderline, *strangers]
     numbered = dict(zip(draw.sample(range(-500, 500), len(texts)), texts))
     groups = near_duplicate_groups(
         documents(large_network_spark, numbered.items()), Similarity(tile_documents=tile_documents)
