@@ -25,14 +25,15 @@ from pyspark.sql import functions as F
 from lanewise.llm import arrays
 from lanewise.llm.rows import hash_part, one_row_per_id, streamed_by, text_or_empty
 from lanewise.llm.suffix_array import equal_prefix_runs, suffix_array
+from lanewise.operators.frames import shuffled, union_all
 from lanewise.sources.workspace import Keep, intermediates, materialize
 
 MIN_LENGTH = 100
-SHARD_BYTES = 2**20
+SHARD_BYTES = 2**16
 
 _ANCHOR_BYTES = 32
 # A long document is home to one shard for every 2 ** _BLOCK_BITS of its bytes.
-_BLOCK_BITS = 16
+_BLOCK_BITS = 12
 # Text is hashed and sorted in portions that stay in the processor's cache.
 _PORTION_BYTES = 2**16
 _BYTE_HASHES = arrays.mix(np.arange(256, dtype=np.uint64))
@@ -57,7 +58,7 @@ def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, shard_byt
         repeats = _repeated_ranges(texts.where(F.col("doc_id").isNotNull()), min_length, shard_bytes, keep)
         spans = materialize(_maximal_spans(repeats), "repeated-spans")
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    marked = texts.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    marked = texts.join(shuffled(spans), "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
     return marked.mapInArrow(_cut_out, schema)
 
 
@@ -66,14 +67,16 @@ def _repeated_ranges(texts: DataFrame, min_length: int, shard_bytes: int, keep:
     fragments = _with_shards(keep(_fragments(texts, min_length, keep)), shard_bytes, keep)
     wanted = fragments.groupBy("doc_id").agg(F.collect_list(F.struct("shard", "split", "start", "end")).alias("wanted"))
     schema = "doc_id long, shard long, split boolean, start long, text binary"
-    shards = streamed_by(texts.join(wanted, "doc_id").mapInArrow(_cut_fragments, schema), "shard")
-    judged = shards.mapInArrow(partial(_sort_shards, min_length), "doc_id long, start long, end long, contender binary")
+    shards = streamed_by(texts.join(shuffled(wanted), "doc_id").mapInArrow(_cut_fragments, schema), "shard")
+    schema = "doc_id long, start long, end long, contender binary"
+    judged = keep(shards.mapInArrow(partial(_sort_shards, min_length), schema))
 
-    # A window contends once per part at most, however often it occurs.
-    settled = F.col("contender").isNull()
-    rivals = Window.partitionBy("contender", F.when(settled, F.hash("doc_id", "start"))).orderBy("doc_id", "start")
-    ranked = judged.withColumn("place", F.row_number().over(rivals))
-    return ranked.where(settled | (F.col("place") > 1)).select("doc_id", "start", "end")
+    is_settled, place = F.col("contender").isNull(), F.struct("doc_id", "start")
+    contenders = judged.where(~is_settled)
+    contests = contenders.groupBy("contender").agg(F.min(place).alias("earliest"), F.count("*").alias("n_parts"))
+    rivals = contenders.join(shuffled(keep(contests.where(F.col("n_parts") > 1))), "contender")
+    beaten = rivals.where(place != F.col("earliest"))
+    return union_all([judged.where(is_settled), beaten]).select("doc_id", "start", "end")
 
 
 def _fragments(texts: DataFrame, min_length: int, keep: Keep) -> DataFrame:
@@ -86,7 +89,7 @@ def _fragments(texts: DataFrame, min_length: int, keep: Keep) -> DataFrame:
     homes = keep(anchors.where(F.col("occurrences") > 1).drop("occurrences"))
 
     so_far = Window.partitionBy("doc_id", "block", "home").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
-    homed = runs.join(homes, "anchor").withColumn("block", block)
+    homed = runs.join(shuffled(homes), "anchor").withColumn("block", block)
     homed = homed.withColumn("skipped", F.col("start") + F.col("n_windows") - F.sum("n_windows").over(so_far))
     end = F.max(F.col("start").cast("long") + F.col("n_windows")) + (min_length - 1)
     stretches = homed.groupBy("doc_id", "block", "home", "skipped")
