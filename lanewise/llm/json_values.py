@@ -48,6 +48,7 @@ def parse(text: Column) -> Column:
     """A value for the other functions of this module, or null unless all of ``text`` is one JSON value.
 
     The parser stops after the first value. So the text is put in a list before its own hash, which it cannot contain.
+    A repeated key is malformed, unless the session sets ``spark.sql.variant.allowDuplicateKeys``.
     """
 
     def escaped(piece: Column) -> Column:
