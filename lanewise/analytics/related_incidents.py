@@ -76,9 +76,8 @@ def _linked_cells(points: DataFrame, reach: float, seconds: int, keep: Keep) ->
     while True:
         points = keep(points)
         extents = _extents(points, "box")
-        measured = pairs.select(*_CELLS, *_BOXES).join(extents, "box").join(
-            _as_other(extents, "other_box"), "other_box"
-        )
+        others = _as_other(extents, "other_box")
+        measured = pairs.select(*_CELLS, *_BOXES).join(extents, "box").join(others, "other_box")
         judged, few = keep(_judged(measured, reach, seconds)), F.col("n_pairs") <= CROWDED_PAIRS
         searched = _search(judged.where(~F.col("certain") & few), points, reach, seconds)
         yield (linked := keep(judged.where("certain").select(_CELLS).union(searched).distinct()))

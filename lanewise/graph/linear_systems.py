@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.sources.workspace import materialize
+from lanewise.session import parallelism
+from lanewise.sources.workspace import Keep, intermediates, materialize
 
 ENTRIES_PER_TASK = 1_000_000
 _TOLERANCE = 1e-14
@@ -22,23 +23,28 @@ _UNKNOWN = ["system", "row"]
 
 def solve(entries: DataFrame, entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
     """``system, row, solution`` for every unknown. ``system`` is text; ``row`` and ``column`` are integers."""
+    with intermediates(entries.sparkSession, "elimination") as keep:
+        return materialize(_solve(entries, entries_per_task, keep), "solutions")
+
+
+def _solve(entries: DataFrame, entries_per_task: int, keep: Keep) -> DataFrame:
     eliminated = []
     for seed in itertools.count():
-        entries = materialize(entries, "equations")
+        entries = keep(entries)
         sizes = entries.groupBy("system").count()
         largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
         if (largest or 0) <= entries_per_task:
             break
         oversized = entries.join(sizes.where(F.col("count") > entries_per_task), "system", "left_semi")
-        eliminated.append(materialize(_pivot_rows(oversized, seed), "pivots"))
+        eliminated.append(keep(_pivot_rows(oversized, seed)))
         entries = _eliminate(entries, eliminated[-1])
 
-    n_tasks = max(math.ceil((total or 0) / entries_per_task), entries.sparkSession.sparkContext.defaultParallelism)
+    n_tasks = max(math.ceil((total or 0) / entries_per_task), parallelism(entries.sparkSession))
     task = F.pmod(F.xxhash64("system"), F.lit(n_tasks))
     packed = entries.withColumn("task", task).groupBy("task")
     solved = packed.applyInArrow(_solve_in_task, "system string, row long, solution double")
     for pivots in reversed(eliminated):
-        solved = materialize(solved, "solutions")
+        solved = keep(solved)
         terms = pivots.join(solved.withColumnRenamed("row", "column"), ["system", "column"], "left")
         term = F.when(F.col("column").isNull(), F.col("ratio")).otherwise(-F.col("ratio") * F.col("solution"))
         solved = solved.unionByName(terms.groupBy(_UNKNOWN).agg(F.zeroifnull(F.sum(term)).alias("solution")))
