@@ -1,5 +1,6 @@
 """Upkeep of the archives: their layout, their invalid rows, and their playback into streams."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
@@ -13,10 +14,13 @@ from lanewise.functions.times import publish_date
 from lanewise.operators.feeds import invalid_rows
 from lanewise.operators.frames import union_all
 from lanewise.operators.timeline import Slices, strip_envelope
-from lanewise.session import side_by_side
+from lanewise.session import parallelism, side_by_side
 from lanewise.sources import layouts
 from lanewise.sources.archives import Archives, Feeds
 from lanewise.sources.tables import Layout, Table
+from lanewise.sources.workspace import materialize
+
+ROWS_PER_FILE = 2_000_000
 
 
 def write_partitioned(spark: SparkSession, feeds: Feeds, archives: Archives, load_id: str = "import") -> Feeds:
@@ -90,14 +94,19 @@ def play_back(
     def emit(name: str) -> DataFrame:
         source = sources[name]
         emitted = slices[source.interval].select(source.rows, include_start)
-        layout = Layout(schemas.record(source.payload, tick_id=schemas.LONG), ("tick_id",))
-        payloads = strip_envelope(emitted, source.payload, "tick_id")
-        Table.create(spark, source.destination, layout).append_once(payloads.hint("rebalance", "tick_id"), load_id)
         counts = emitted.groupBy("tick_id").agg(
             F.count("*").alias("n_rows"),
             F.min("publish_time").alias("first_publish_time"),
             F.max("publish_time").alias("last_publish_time"),
         )
+        counts = materialize(counts, "slice-counts")
+        n_files = math.ceil((counts.agg(F.max("n_rows")).first()[0] or 1) / ROWS_PER_FILE)
+        # Small slices cost their files rather than their bytes, so adaptive execution must not merge the tasks.
+        dealt = strip_envelope(emitted, source.payload, "tick_id").repartition(
+            parallelism(spark), "tick_id", F.pmod(F.xxhash64(*source.payload.names), F.lit(n_files))
+        )
+        layout = Layout(schemas.record(source.payload, tick_id=schemas.LONG), ("tick_id",))
+        Table.create(spark, source.destination, layout).append_once(dealt, load_id)
         expected = slices[source.interval].rows.withColumn("feed", F.lit(name))
         return expected.join(counts.withColumn("feed", F.lit(name)), ["tick_id", "feed"], "left").fillna({"n_rows": 0})
 
