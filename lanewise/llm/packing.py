@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
 from lanewise.llm import arrays
 from lanewise.llm.rows import hash_part, share, streamed_by, valid_text
 from lanewise.llm.tokens import Encoder, default_tokenizer_path
+from lanewise.operators.frames import shuffled
 from lanewise.sources.workspace import materialize
 
 CAPACITY = 2048
@@ -96,16 +96,18 @@ def pack_pieces(
     gaps that long ones left are still open. Ties go by id, and repeated rows are each placed. A length that is null or
     not between 1 and ``capacity`` is an error.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset"), "pieces")
+    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
+    # The numbers are fixed once they are written. Only they and the lengths go through the packer, not the token ids.
+    stored = materialize(rows.withColumn("number", F.monotonically_increasing_id()), "pieces")
     n_pieces = max(stored.count(), 1)
     n_streams = math.ceil(n_pieces / pieces_per_stream)
     n_waves = math.ceil(n_pieces / n_streams / (2 * open_sequences))
-    wave = hash_part(n_streams * n_waves, "row.doc_id", "row.piece", "row.length")
-    dealt = stored.select(F.struct("*").alias("row")).withColumn("stream", wave % n_streams)
-    arriving = streamed_by(dealt, "stream", wave, F.desc("row.length"), "row.doc_id", "row.piece")
-    schema = StructType([dealt.schema["row"]]).add("sequence_id", LongType()).add("offset", LongType())
-    placed = arriving.mapInArrow(partial(_place, capacity, open_sequences, n_streams), schema)
-    return placed.select("row.*", "sequence_id", "offset")
+    wave = hash_part(n_streams * n_waves, "doc_id", "piece", "length")
+    dealt = stored.select("number", "row.doc_id", "row.piece", "row.length").withColumn("stream", wave % n_streams)
+    arriving = streamed_by(dealt, "stream", wave, F.desc("length"), "doc_id", "piece", "number")
+    place = partial(_place, capacity, open_sequences, n_streams)
+    placed = arriving.mapInArrow(place, "number long, sequence_id long, offset long")
+    return stored.join(shuffled(placed), "number").select("row.*", "sequence_id", "offset")
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY) -> DataFrame:
@@ -151,16 +153,18 @@ def _cut(encoder: Broadcast, capacity: int, end_id: int, batches: Iterable[pa.Re
             "ids": pa.Array.from_buffers(pa.large_binary(), len(row), buffers).cast(pa.binary()),
         }
         yield pa.record_batch(columns)
+        # Arrow's allocator would hold on to some 200 MB for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def _place(capacity: int, max_open: int, n_streams: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     packer = current_stream = None
     for batch in batches:
         places = []
-        for stream, length in zip(batch["stream"].to_pylist(), batch["row"].field("length").fill_null(0).to_pylist()):
+        for stream, length in zip(batch["stream"].to_pylist(), batch["length"].fill_null(0).to_pylist()):
             if stream != current_stream:
                 packer, current_stream = BestFit(capacity, max_open), stream
             number, offset = packer.place(length)
             places.append((number * n_streams + stream, offset))
         sequence_id, offset = np.array(places, np.int64).reshape(-1, 2).T
-        yield pa.record_batch({"row": batch["row"], "sequence_id": sequence_id, "offset": offset})
+        yield pa.record_batch({"number": batch["number"], "sequence_id": sequence_id, "offset": offset})
