@@ -24,10 +24,10 @@ def byte_lengths(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about ``max_bytes`` in their column ``text``."""
+def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``max_bytes`` in a column of texts or bytes."""
     for batch in batches:
-        yield from (batch[rows] for rows in weight_slices(byte_lengths(batch["text"]), max_bytes))
+        yield from (batch[rows] for rows in weight_slices(byte_lengths(batch[column]), max_bytes))
 
 
 def whole_groups(
@@ -65,6 +65,18 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def flat_numbers(binaries: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers that binary values hold, end to end, and the offsets between the values."""
+    data, offsets = flat_bytes(binaries)
+    return data.view(dtype), offsets // dtype.itemsize
+
+
+def as_binaries(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """One binary value for the numbers between each two offsets."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * numbers.itemsize), pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
 def flat_code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all texts end to end, and the offsets between them. Null counts as empty."""
     points = np.frombuffer(str(flat_bytes(texts)[0], "utf-8").encode("utf-32-le"), np.uint32)

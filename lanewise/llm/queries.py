@@ -9,7 +9,18 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.llm import decontamination, near_duplicates, packing, quality, repeats, sharding, url_filter, warc
+from lanewise.llm import (
+    alignment,
+    decontamination,
+    near_duplicates,
+    packing,
+    quality,
+    repeats,
+    sharding,
+    token_files,
+    url_filter,
+    warc,
+)
 from lanewise.llm.pii import detection
 from lanewise.llm.pii.patterns import PATTERN_KINDS
 from lanewise.sources.workspace import new_folder
@@ -111,3 +122,19 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     sharded = sharding.assign_shards(documents.withColumn("text_crc32", F.coalesce(F.crc32("text"), F.lit(0))))
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to binary files, and report each document as it reads back from them."""
+    files = new_folder(spark, "token-files")
+    token_files.write_token_files(read_table(spark, folder, "documents"), files)
+    stored = token_files.read_token_files(spark, files)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens under two vocabularies line up, and how usual its links are in the whole corpus."""
+    aligned = alignment.align_tokens(read_table(spark, folder, "documents"))
+    described = alignment.describe_alignments(aligned, alignment.count_links(aligned))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return described.withColumn("groups_sha256", digest).drop("groups")

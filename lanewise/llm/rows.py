@@ -2,12 +2,14 @@
 
 import pickle
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.operators.frames import shuffled
+from lanewise.session import session_setting
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -79,6 +81,11 @@ def streamed_by(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
     return rows.repartition(key).sortWithinPartitions(key, *order)
 
 
+def tightly_compressed(spark: SparkSession) -> AbstractContextManager:
+    """Write the tables of a block with Zstandard. Token ids take about twice the room under the default codec."""
+    return session_setting(spark, "spark.sql.parquet.compression.codec", "zstd")
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size along with its class, so that executors need no copy of this package."""
     return spark.sparkContext.broadcast(_WithCode(value))

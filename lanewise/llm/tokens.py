@@ -5,11 +5,15 @@ import os
 from collections.abc import Callable
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from lanewise.llm import arrays
+
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 REMEMBERED_WORDS = 1_500_000
 
 _IDS = pa.list_(pa.uint32())
@@ -31,30 +35,36 @@ _WORD_LEVEL_SPLIT = {
 # The letters of Latin-1, which normalization leaves alone, and the marks that most often end a word.
 _LETTERS, _MARKS = "".join(filter(str.isalpha, map(chr, range(256)))), ".,;:!?*#$%&)"
 _PLAIN_WORD = f"^[{_LETTERS}]+[{_MARKS}]*$"
+_BLANKS = " \t\r\n"
 
 
-def default_tokenizer_path() -> str:
-    """The default vocabulary, in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+def default_tokenizer_path(name: str = DEFAULT_TOKENIZER) -> str:
+    """A vocabulary in the folder that the environment variable ``TOKENIZER_DIR`` names."""
     if "TOKENIZER_DIR" not in os.environ:
-        raise LookupError(f"pass a tokenizer's path, or set TOKENIZER_DIR to the folder that holds {DEFAULT_TOKENIZER}")
-    return str(Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_TOKENIZER)
+        raise LookupError(f"pass a tokenizer's path, or set TOKENIZER_DIR to the folder that holds {name}")
+    return str(Path(os.environ["TOKENIZER_DIR"]) / name)
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    With a word-level vocabulary, each distinct word is encoded once, and up to ``remembered_words`` of them are kept
-    for later calls. Broadcast an encoder so that they last as long as the worker. Other vocabularies get whole texts.
+    With a word-level or byte-level vocabulary, each distinct word is encoded once, and up to ``remembered_words`` of
+    them are kept for later calls. Broadcast an encoder so that they last as long as the worker. Other vocabularies get
+    whole texts. With ``special_as_text``, the strings of special tokens in a text are ordinary text.
     """
 
-    def __init__(self, path: str, remembered_words: int = REMEMBERED_WORDS):
+    def __init__(self, path: str, remembered_words: int = REMEMBERED_WORDS, special_as_text: bool = False):
         self._definition, self._remembered_words = Path(path).read_text("utf-8"), remembered_words
-        self._by_word = _is_word_level(json.loads(self._definition))
+        definition = json.loads(self._definition)
+        self._by_word, self._special_as_text = _is_word_level(definition), special_as_text
+        self._cutter = _WordCutter() if _is_byte_level(definition) else None
         self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], _IDS)
         self._tokenizer = None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """One list of ids per text. No text may be null."""
+        if self._cutter:
+            return _each_once(self._cutter.cut(texts), self._recall)
         if not self._by_word:
             return self._encode_whole(texts)
         return _word_by_word(texts.cast(pa.string()), lambda words: _word_by_word(_simplified(words), self._recall))
@@ -62,11 +72,14 @@ class Encoder:
     def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
         if self._tokenizer is None:
             self._tokenizer = _load(self._definition)
+            self._tokenizer.encode_special_tokens = self._special_as_text
         encodings = self._tokenizer.encode_batch_fast(texts.to_numpy(False).tolist(), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], _IDS)
 
     def _recall(self, distinct: pa.Array) -> pa.ListArray:
         """The ids of distinct words, of which only the new ones are encoded."""
+        if not len(distinct):
+            return pa.array([], _IDS)
         asked_as = pc.index_in(self._known_words, distinct)
         is_new = pc.inverse_permutation(asked_as, max_index=len(distinct) - 1).is_null()
         new = distinct.filter(is_new)
@@ -79,6 +92,39 @@ class Encoder:
         return answer
 
 
+class _WordCutter:
+    """Cuts texts only where a byte-level vocabulary always does, whatever comes before and after.
+
+    That is between a visible character and a blank, and between a letter and a mark. A character is judged by its last
+    two bytes; where those could belong to white space, there is no cut.
+    """
+
+    _OTHER, _VISIBLE, _LETTER, _NEVER = range(4)
+
+    def __init__(self):
+        self._ending = np.full((256, 256), self._VISIBLE, np.uint8)
+        # No white space lies beyond U+3000, and U+180E was white space in older versions of Unicode.
+        spaces = [*filter(str.isspace, map(chr, range(0x3001))), "\u180e"]
+        for kind, characters in ((self._OTHER, spaces), (self._LETTER, _LETTERS)):
+            for *before, last in map(str.encode, characters):
+                self._ending[before[-1] if before else slice(None), last] = kind
+        self._cuts_after = np.full(256, self._NEVER, np.uint8)
+        self._cuts_after[list(_BLANKS.encode())] = self._VISIBLE
+        self._cuts_after[list(_MARKS.encode())] = self._LETTER
+
+    def cut(self, texts: pa.Array) -> pa.ListArray:
+        """Each text as a list of words, which give the text when they are joined."""
+        data, offsets = arrays.flat_bytes(texts)
+        needed = self._cuts_after[data]
+        places = np.flatnonzero(needed[2:] != self._NEVER) + 2
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[places] = self._ending[data[places - 2], data[places - 1]] >= needed[places]
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words = arrays.as_binaries(data, cuts).view(pa.string())
+        return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets).astype(np.int32), words)
+
+
 def _load(definition: str) -> Tokenizer:
     # Spark runs one task per core already.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -96,8 +142,21 @@ def _is_word_level(definition: dict) -> bool:
     return normalizers == _WORD_LEVEL_NORMALIZERS and splits == [_WORD_LEVEL_SPLIT] and added_are_tags
 
 
+def _is_byte_level(definition: dict) -> bool:
+    split = definition["pre_tokenizer"] or {}
+    plain_split = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
+    added_span_cuts = any(
+        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(_BLANKS + _MARKS)
+        for token in definition["added_tokens"]
+    )
+    return plain_split and not definition["normalizer"] and not added_span_cuts
+
+
 def _word_by_word(texts: pa.Array, encode_distinct: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
-    words = pc.ascii_split_whitespace(texts)
+    return _each_once(pc.ascii_split_whitespace(texts), encode_distinct)
+
+
+def _each_once(words: pa.ListArray, encode_distinct: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
     coded = words.flatten().dictionary_encode()
     ids = encode_distinct(coded.dictionary).take(coded.indices)
     return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,10 @@ DOCUMENTS = {
 CLASHING = """key row found rank kept spans digest draw shard slot size cell count start end offset piece length stream
     sequence_id component tile group words lines contaminated n_words n_tokens host path rule verdict payload""".split()
 
+# Texts from the pieces at which tokenizers decide where to cut.
+_PIECES = [*"aZ9éßàş日😀▁.,!)'-   \n\t\r\x00\x1c\x85\xa0\u2003\u2028\u3000", "'s", "the", "<|endoftext|>", "<s>"]
+TRICKY_TEXTS = st.lists(st.sampled_from(_PIECES), max_size=40).map("".join) | st.text(max_size=20)
+
 
 def prose(seed: int, n_words: int) -> str:
     draw = random.Random(seed)
