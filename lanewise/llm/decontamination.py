@@ -4,67 +4,69 @@ Both sides are cut into windows of template tokens, which meet in an equi-join o
 corpus are in no benchmark, so each task first tests its own against a Bloom filter of bounded size. That filter never
 rejects a true match; a larger benchmark only lets more windows through to the join.
 
-Windows of one item that match at the same distance form an *alignment*. It counts only if its slots are filled
-consistently: an item that names one person twice is not restated by a text that names two different people there.
+Only an item's *anchors* take part in that join: the windows that few other items have, of which every leak must hold
+one. An instruction that opens thousands of items therefore multiplies nothing. Each document is then checked once
+against its candidates, by the rules of ``restatements``.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lanewise.llm import arrays
+from lanewise.llm.restatements import Evidence, Item, Passages, best_restatement
 from lanewise.llm.rows import row_key, valid_text, with_findings, without
 from lanewise.llm.templates import Kind, readings
-from lanewise.sources.workspace import intermediates, materialize
+from lanewise.operators.frames import join_summary, least_per_key, measured_join, shuffled
+from lanewise.sources.workspace import Keep, intermediates, materialize
 
 _FILTER_BITS_PER_WINDOW, _FILTER_PROBES = 256, 4
-_WINDOW_FIELDS = "window long, reading int, start int, n_tokens int, kinds array<tinyint>, spellings array<long>"
-
-
-@dataclass(frozen=True)
-class Evidence:
-    """What it takes to call a document contaminated.
-
-    Matching windows of ``window`` tokens must cover ``enough_tokens`` of an item, or ``enough_share`` of a short one.
-    An item with fewer tokens than a window says too little to be recognized. In an alignment, ``consistency`` is the
-    least share of slots that one substitution must explain. The Bloom filter takes ``filter_bytes`` at most.
-    """
-
-    window: int = 8
-    enough_tokens: int = 13
-    enough_share: float = 0.7
-    consistency: float = 0.8
-    filter_bytes: int = 2**25
+# ``repeats`` gives each token the first position of its value, and ``literals`` are the windows without placeholders.
+_ITEM_FIELDS = """reading int, width int, kinds array<int>, values array<long>, repeats array<int>, windows array<long>,
+    literals array<long>"""
+_PASSAGE_FIELDS = "reading int, windows array<long>, starts array<long>, positions array<long>, values array<long>"
+_LEAK_FIELDS = "matched_tokens long, coverage double, changed long"
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """One row per document and leaked item of ``benchmark`` (``item_id, text``).
 
     Returns the document's row ``key`` (which holds ``doc_id``), ``item_id``, the item's ``matched_tokens``, their share
-    as ``coverage``, and how many slots were ``changed``. Items with equal texts go by their smallest id.
+    as ``coverage``, and how many slots were ``changed``. Items that read alike go by their smallest id, so a question
+    in a thousand variants is searched as one template, beside a thousand literal texts.
     """
-    with intermediates(documents.sparkSession, "templates") as keep:
-        items = benchmark.groupBy(valid_text().alias("text")).agg(F.min("item_id").alias("item_id"))
-        keyed_items = items.select(F.struct("item_id", F.xxhash64("text").alias("content")).alias("key"), "text")
-        wanted = keep(_windows(keyed_items, evidence.window, None))
-        bloom = documents.sparkSession.sparkContext.broadcast(_bloom_filter(wanted, evidence.filter_bytes))
+    spark = documents.sparkSession
+    with intermediates(spark, "templates") as keep:
+        items, anchors = _index(benchmark, evidence, keep)
+        widths = dict(items.groupBy("reading").agg(F.collect_set("width")).collect())
+        wanted = items.select(F.explode("item.windows").alias("window"))
+        bloom = spark.sparkContext.broadcast(_bloom_filter(wanted, evidence.filter_bytes))
         texts = documents.select(row_key("text").alias("key"), valid_text().alias("text"))
-        alignments = _alignments(_windows(texts, evidence.window, bloom), wanted)
-        return materialize(_leaks(alignments, evidence), "leaks")
+        found = texts.mapInArrow(partial(_find_passages, widths, bloom), _extended(texts.drop("text"), _PASSAGE_FIELDS))
+        suspects = _with_candidates(keep(found.dropDuplicates(["key", "reading"])), items, anchors)
+
+        identity = suspects.select("key", F.inline("items")).select("key", "item_id", "content")
+        schema = _extended(identity, _LEAK_FIELDS)
+        per_reading = suspects.mapInArrow(partial(_verify, evidence, to_arrow_schema(schema)), schema)
+        best = F.max(F.struct("coverage", "matched_tokens", "changed")).alias("best")
+        leaks = per_reading.groupBy(identity.columns).agg(best).select("key", "item_id", "best.*")
+        return materialize(leaks, "leaks")
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """``documents`` with ``contaminated, n_items`` and the longest leak's ``matched_tokens, changed_slots``.
 
-    A null or empty text is clean, and a null or empty item matches nothing. Every row is judged by its own text,
+    A null or empty text is clean, and an item without tokens matches nothing. Every row is judged by its own text,
     whether its id is null or repeated. Of equally long leaks the one with more changes is reported. Long texts are read
     whole, and the four columns replace any of the same name. An empty table gives an empty one, an empty benchmark
     flags none.
@@ -90,9 +92,50 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, evidence: Evid
     return without(documents, row_key("text"), find_leaks(documents, benchmark, evidence).select("key"))
 
 
-def _windows(texts: DataFrame, width: int, bloom: Broadcast | None) -> DataFrame:
-    schema = StructType([texts.schema["key"], *StructType.fromDDL(_WINDOW_FIELDS)])
-    return texts.mapInArrow(partial(_cut_windows, width, bloom), schema)
+def _extended(rows: DataFrame, fields: str) -> StructType:
+    return StructType([*rows.schema, *StructType.fromDDL(fields)])
+
+
+def _index(benchmark: DataFrame, evidence: Evidence, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """``pattern, reading, width, item`` for each distinct reading of an item, and ``pattern, window`` of anchors."""
+    texts = benchmark.groupBy(valid_text().alias("text")).agg(F.min("item_id").alias("item_id"))
+    texts = texts.withColumn("content", F.xxhash64("text"))
+    schema = _extended(texts.drop("text"), _ITEM_FIELDS)
+    read = keep(texts.mapInArrow(partial(_read_items, evidence, to_arrow_schema(schema)), schema))
+    patterns = read.withColumn("pattern", F.xxhash64("windows", "repeats"))
+    patterns = keep(least_per_key(patterns, ["pattern"], read.drop("repeats").columns))
+
+    def count_holders(holders: DataFrame, name: str) -> DataFrame:
+        each = holders.select(F.explode(F.array_distinct(name)).alias(name))
+        return each.groupBy(name).agg(F.count("*").alias(f"with_{name}"))
+
+    # The variants of one question share all windows of their template, but only the literal ones without a slot.
+    places = patterns.select("pattern", F.posexplode(F.arrays_zip("windows", "literals")).alias("start", "hashes"))
+    places = join_summary(places.select("pattern", "start", "hashes.*"), count_holders(read, "literals"), ["literals"])
+    places = join_summary(places, count_holders(read.select("windows").distinct(), "windows"), ["windows"])
+    n_holders = F.greatest("with_literals", "with_windows")
+    is_shared = n_holders > evidence.shared_by
+    judged = keep(
+        places.groupBy("pattern").agg(
+            F.collect_list(F.when(is_shared, F.col("start"))).alias("shared"),
+            # An item without a window of its own counts only whole, so its rarest one will do.
+            F.array_append(
+                F.collect_list(F.when(~is_shared, F.col("windows"))), F.min_by("windows", F.struct(n_holders, "start"))
+            ).alias("anchors"),
+        )
+    )
+    item = F.struct(*Item._fields).alias("item")
+    items = keep(patterns.join(judged, "pattern").select("pattern", "reading", "width", item))
+    return items, judged.select("pattern", F.explode(F.array_distinct("anchors")).alias("window"))
+
+
+def _with_candidates(passages: DataFrame, items: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The passages that hold an anchor, with its ``items``. An item that a third of the corpus quotes is spread."""
+    seen = passages.select("key", F.explode(F.array_distinct("windows")).alias("window"))
+    pairs = measured_join(seen, anchors, F.lit(32), ["window"], ["key"], "inner").select("key", "pattern").distinct()
+    candidates = measured_join(pairs, items, 128 + 32 * F.size("item.values"), ["pattern"], ["key"], "inner")
+    listed = candidates.groupBy("key", "reading").agg(F.collect_list("item").alias("items"))
+    return passages.join(shuffled(listed), ["key", "reading"])
 
 
 def _bloom_filter(wanted: DataFrame, max_bytes: int) -> np.ndarray:
@@ -117,74 +160,68 @@ def _passing(words: np.ndarray, windows: np.ndarray) -> np.ndarray:
     return positions
 
 
-def _cut_windows(width: int, bloom: Broadcast | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_reading(hashes: np.ndarray, reading: int) -> np.ndarray:
+    return arrays.mix(hashes + np.uint64(reading))
+
+
+def _read_items(evidence: Evidence, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each item word for word, and as a template unless that has too few words ever to be evidence."""
     for batch in arrays.text_slices(batches, 2**19):
         for reading, tokens in enumerate(readings(batch["text"])):
-            windows = arrays.mix(tokens.window_keys(width) + np.uint64(reading))
-            starts = tokens.telling(_passing(bloom.value, windows) if bloom else np.arange(len(windows)), width)
-            row, inside = tokens.row[starts], (starts[:, None] + np.arange(width)).ravel()
-            first, end = (np.searchsorted(tokens.row, row, side) for side in ("left", "right"))
-            lists = np.arange(len(starts) + 1, dtype=np.int32) * width
+            rows, bounds = [], np.searchsorted(tokens.row, np.arange(len(batch) + 1))
+            for item, (first, end) in zip(batch.drop_columns("text").to_pylist(), pairwise(bounds)):
+                own = tokens._make(column[first:end] for column in tokens)
+                width, is_word = min(len(own.kind), evidence.window), own.kind == Kind.WORD
+                if width and (is_word.all() or is_word.sum() >= evidence.least_words):
+                    _, firsts, which = np.unique(own.value, return_index=True, return_inverse=True)
+                    hashes = {"windows": own.window_keys(width), "literals": arrays.window_hashes(own.value, width)}
+                    item |= {name: _in_reading(values, reading).view(np.int64) for name, values in hashes.items()}
+                    item |= {"kinds": own.kind.tolist(), "values": own.value.view(np.int64)}
+                    rows.append(item | {"reading": reading, "width": width, "repeats": firsts[which].tolist()})
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _find_passages(
+    widths: Mapping[int, Sequence[int]], bloom: Broadcast, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per document and reading: the windows that pass the filter with their ``starts``, and the tokens under them."""
+    for batch in arrays.text_slices(batches, 2**19):
+        all_readings = readings(batch["text"])
+        for reading, own_widths in widths.items():
+            tokens, found = all_readings[reading], []
+            for width in own_widths:
+                windows = _in_reading(tokens.window_keys(width), reading)
+                starts = tokens.within_texts(_passing(bloom.value, windows), width)
+                found.append((windows[starts].view(np.int64), starts, (starts[:, None] + np.arange(width)).ravel()))
+            windows, starts, under = map(np.concatenate, zip(*found))
+            order, positions = np.argsort(starts), np.unique(under)
+            per_start, per_position = (partial(_by_text, tokens.row[places]) for places in (starts[order], positions))
             columns = {
-                "key": batch["key"].take(row),
-                "window": windows[starts].view(np.int64),
-                "reading": np.full(len(starts), reading, np.int32),
-                "start": (starts - first).astype(np.int32),
-                "n_tokens": (end - first).astype(np.int32),
-                "kinds": pa.ListArray.from_arrays(lists, tokens.kind[inside].view(np.int8)),
-                "spellings": pa.ListArray.from_arrays(lists, tokens.value[inside].view(np.int64)),
+                "key": batch["key"].take(rows := np.unique(tokens.row[starts])),
+                "reading": np.full(len(rows), reading, np.int32),
+                "windows": per_start(windows[order]),
+                "starts": per_start(starts[order]),
+                "positions": per_position(positions),
+                "values": per_position(tokens.value[positions].view(np.int64)),
             }
             yield pa.record_batch(columns)
 
 
-def _alignments(found: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Per alignment: the item's ``positions`` that it covers, and its ``slots``, ``conflicts`` and ``changed`` slots.
-
-    A conflict is a further replacement for one value of the item, or a further name or unit that gets the same
-    replacement. Two numbers may well become equal. Each set is bounded by the length of the item.
-    """
-    seen = found.select("window", "key", F.col("start").alias("seen_at"), F.col("spellings").alias("fillers"))
-    matches = seen.join(wanted.withColumnRenamed("key", "item"), "window")
-    alignment = ["key", "item", "reading", "n_tokens", "distance"]
-    tokens = matches.withColumn("distance", F.col("seen_at") - F.col("start")).select(
-        *alignment, "start", F.posexplode(F.arrays_zip("kinds", "spellings", "fillers")).alias("offset", "token")
-    )
-    position = F.col("start") + F.col("offset")
-    kind, original, filler = (F.col("token")[name] for name in ("kinds", "spellings", "fillers"))
-    is_slot, is_unique = kind != Kind.WORD.value, kind.isin(Kind.NAME.value, Kind.UNIT.value)
-    substitution = F.xxhash64(original, filler)
-
-    def n_distinct(value: Column, where: Column) -> Column:
-        return F.size(F.collect_set(F.when(where, value)))
-
-    split = n_distinct(substitution, is_slot) - n_distinct(original, is_slot)
-    merged = n_distinct(substitution, is_unique) - n_distinct(filler, is_unique)
-    return tokens.groupBy(alignment).agg(
-        F.collect_set(position).alias("positions"),
-        n_distinct(position, is_slot).alias("slots"),
-        (split + merged).alias("conflicts"),
-        F.collect_set(F.when(original != filler, position)).alias("changed"),
-    )
-
-
-def _leaks(alignments: DataFrame, evidence: Evidence) -> DataFrame:
-    """An inserted or dropped word starts a new alignment, so an item's consistent alignments count together.
-
-    Matched tokens are counted on both sides, since a few zeros in a document align with all of a long row of them.
-    """
-    consistent = alignments.where(F.col("slots") - F.col("conflicts") >= evidence.consistency * F.col("slots"))
-    position, n_covered = F.col("position"), F.count_distinct("position")
-    unchanged = F.when(~F.array_contains("changed", position), position)
-    counts = (
-        consistent.withColumn("position", F.explode("positions"))
-        .groupBy("key", "item", "reading", "n_tokens")
-        .agg(
-            F.least(n_covered, F.count_distinct(position + F.col("distance"))).alias("matched_tokens"),
-            (n_covered - F.count_distinct(unchanged)).alias("changed"),
-        )
-    )
-    scored = counts.withColumn("coverage", F.col("matched_tokens") / F.col("n_tokens"))
-    enough = (F.col("matched_tokens") >= evidence.enough_tokens) | (F.col("coverage") >= evidence.enough_share)
-    best = F.max(F.struct("coverage", "matched_tokens", "changed")).alias("best")
-    leaks = scored.where(enough).groupBy("key", "item").agg(best)
-    return leaks.select("key", "item.item_id", "best.matched_tokens", "best.coverage", "best.changed")
+def _by_text(rows: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(arrays.run_starts(rows), len(rows)).astype(np.int32), values)
+
+
+def _verify(evidence: Evidence, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        leaks = []
+        for row in range(len(batch)):
+            (suspect,), starts = batch.slice(row, 1).to_pylist(), defaultdict(list)
+            for window, start in zip(suspect["windows"], suspect["starts"]):
+                starts[window].append(start)
+            passages = Passages(starts, dict(zip(suspect["positions"], suspect["values"])))
+            for item in (Item(**fields) for fields in suspect["items"]):
+                if found := best_restatement(item, passages, evidence):
+                    n_matched, n_changed = found
+                    measures = n_matched, n_matched / len(item.values), n_changed
+                    leaks.append(dict(zip(schema.names, (suspect["key"], item.item_id, item.content, *measures))))
+        yield pa.RecordBatch.from_pylist(leaks, schema)

@@ -40,10 +40,9 @@ class Tokens(NamedTuple):
         """A hash of the ``width`` tokens from each position on, in which all slots of a kind look alike."""
         return arrays.window_hashes(np.where(self.kind == Kind.WORD, self.value, _PLACEHOLDERS.take(self.kind)), width)
 
-    def telling(self, starts: np.ndarray, width: int) -> np.ndarray:
-        """The ``starts`` of windows that lie in one text and have no more slots than words."""
-        n_slots = np.count_nonzero(self.kind[starts[:, None] + np.arange(width)], axis=1)
-        return starts[(self.row[starts] == self.row[starts + width - 1]) & (2 * n_slots <= width)]
+    def within_texts(self, starts: np.ndarray, width: int) -> np.ndarray:
+        """The ``starts`` of the windows that do not run on into the next text."""
+        return starts[self.row[starts] == self.row[starts + width - 1]]
 
 
 def readings(texts: pa.Array) -> tuple[Tokens, Tokens]:
@@ -53,12 +52,18 @@ def readings(texts: pa.Array) -> tuple[Tokens, Tokens]:
     Capitals are the only sign of a name, so the first reading is what finds a copy whose case was changed.
     """
     points, offsets = arrays.flat_code_points(arrays.with_end(pc.replace_substring(texts, "ß", "ss"), "\n"))
-    plane = points.astype(np.uint16)
-    plane[points > 0xFFFF] = 0
+    # The tables cover the first plane of Unicode. The few characters beyond it are looked up one by one.
+    plane, beyond = points.astype(np.uint16), np.flatnonzero(points > 0xFFFF)
+    plane[beyond] = 0xFFFF
+    rare, which = np.unique(points[beyond], return_inverse=True)
     classes = _CLASSES.take(plane)
+    classes[beyond] = np.array([_class_of(chr(point)) for point in rare], np.uint8)[which]
     starts, ends = _token_bounds(points, classes)
     row = arrays.owners(np.diff(np.searchsorted(starts, offsets)))
     value = arrays.span_hashes(_FOLDED.take(plane).view(np.uint8), 2 * starts, 2 * ends)
+    spelled, folded = classes[beyond] != _GAP, np.array(list(map(_folded, rare)), np.int64)[which]
+    token = np.searchsorted(starts, beyond[spelled], "right") - 1
+    np.add.at(value, token, arrays.mix((folded[spelled] << 32 | beyond[spelled] - starts[token]).view(np.uint64)))
 
     entry = _LEXICON_SLOTS.take((value >> _LEXICON_SHIFT).view(np.int64))
     listed = _LEXICON_VALUES.take(entry) == value
@@ -94,6 +99,10 @@ def _class_of(character: str) -> int:
     return {"Nd": _DIGIT, "Lu": _UPPER, "Lt": _UPPER}.get(category, _LOWER if category[0] in "LM" else _GAP)
 
 
+def _folded(point: int) -> int:
+    return ord(chr(point).casefold()[0])
+
+
 def _lexicon(kinds: dict[str, int]) -> tuple[np.uint64, np.ndarray, np.ndarray, np.ndarray]:
     """A perfect hash table of words by the top bits of their values: the shift, the slots, the values and the kinds."""
     offsets = 2 * arrays.offsets_of([len(word) for word in kinds])
@@ -108,7 +117,7 @@ _GAP, _DIGIT, _IDEOGRAPH, _LOWER, _UPPER = range(5)
 _UNIT_AFTER_NUMBER = len(Kind)
 _PLACEHOLDERS = arrays.mix(np.arange(len(Kind), dtype=np.uint64))
 _CLASSES = np.array([_class_of(chr(point)) for point in range(2**16)], np.uint8)
-_FOLDED = np.array([ord(chr(point).casefold()[0]) for point in range(2**16)], "<u2")
+_FOLDED = np.array(list(map(_folded, range(2**16))), "<u2")
 _LEXICON_SHIFT, _LEXICON_SLOTS, _LEXICON_VALUES, _LEXICON_KINDS = _lexicon(
     dict.fromkeys(SENTENCE_OPENERS, Kind.WORD)
     | dict.fromkeys(NUMBER_WORDS, Kind.NUMBER)

@@ -1,5 +1,7 @@
 """The benchmark items here are made up for the tests."""
 
+import math
+import random
 import re
 
 import pyarrow as pa
@@ -51,9 +53,71 @@ def test_restated_questions_are_caught_only_with_consistent_slots(large_network_
     spark, evidence = large_network_spark, Evidence(filter_bytes=filter_bytes)
     leaks = find_leaks(documents(spark, rows), table(spark, BENCHMARK, ITEMS), evidence)
     expected = [(0, 1, 26, 1.0, 0), (1, 1, 26, 1.0, 0), (2, 1, 26, 1.0, 9), (3, 1, 26, 1.0, 6), (4, 3, 8, 1.0, 0)]
+    expected.append((7, 4, 2, 1.0, 0))
     assert_same_rows(leaks.select("key.doc_id", "item_id", "matched_tokens", "coverage", "changed"), expected)
 
 
+def leaks_in(spark, items: list[str], passages: list[str]) -> list[tuple[int, int]]:
+    rows = [(number, f"{prose(number, 9)} {text} {prose(-number, 9)}") for number, text in enumerate(passages)]
+    leaks = find_leaks(documents(spark, rows), table(spark, BENCHMARK, enumerate(items)))
+    return sorted(map(tuple, leaks.select("key.doc_id", "item_id").collect()))
+
+
+def test_short_number_heavy_and_rare_script_items_are_found(spark):
+    race = "{} ran {} km in {} minutes, {} ran {} km in {} minutes, {} ran {} km in {} minutes. Who won?"
+    ideographs = "".join(map(chr, range(0x20000, 0x2001E)))
+    items = ["What is the capital of Burkina Faso?", race.format("Tom", 5, 20, "Ann", 7, 30, "Joe", 9, 45), ideographs]
+    items += ["Ouagadougou", "3, 1, 4, 1, 5, 9, 2, 6, 5", "\U00010400\U00010429 x"]
+    leaking = [items[0].lower(), race.format("Kim", 4, 18, "Lea", 8, 33, "Max", 6, 41), *items[2:5], items[5].upper()]
+    clean = ["the capital of Burkina Faso", ideographs[::-1], "Bamako", "2, 7, 1, 7, 8, 0, 4, 3, 8"]
+    clean.append("\U00010429\U00010400 x")
+    assert leaks_in(spark, items, leaking + clean) == [(number, number) for number in range(len(items))]
+
+
+def test_an_inserted_word_does_not_hide_that_slots_are_inconsistent(spark):
+    consistent = FORM.format("Carol", 4, "yards", "Dan", "Carol", 9, "yards", "Dan", "yards")
+    inconsistent = FORM.format("Carol", 4, "yards", "Dan", "Erin", 9, "yards", "Frank", "yards")
+    passages = [text.replace("and then", "and only then") for text in (consistent, inconsistent)]
+    assert leaks_in(spark, [QUESTION], [*passages, f"{inconsistent} {consistent}"]) == [(0, 0), (2, 0)]
+
+
+def test_an_instruction_that_many_items_share_flags_nothing_by_itself(spark):
+    instruction = "read the question below with care and then give your answer in one short plain sentence"
+    items = [f"{instruction} {prose(1000 + number, 10)}" for number in range(400)]
+    items += [f"{instruction} what is {number} plus {number + 1}" for number in range(100)]
+    passages = [items[7], items[8].removeprefix(instruction), f"{instruction} what is 500 plus 7"]
+    passages += [instruction, f"{instruction} what is"] * 150
+    assert leaks_in(spark, items, passages) == [(0, 7), (1, 8), (2, 400)]
+
+
+def test_restatements_equal_a_brute_force_template_matcher(large_network_spark):
+    draw, fillers = random.Random(0), {"N": ["Ann", "Ben", "Cy"], "#": ["1", "22", "3.5"], "U": ["miles", "grams"]}
+    kind_of = {value: kind for kind, values in fillers.items() for value in values}
+    forms = [
+        [token for word in prose(seed, draw.randint(4, 6)).split() for token in (word, draw.choice("NN#U"))]
+        for seed in range(2000, 2030)
+    ]
+    items, passages = (
+        [[draw.choice(fillers.get(token, [token])) for token in form] for form in some] for some in (forms, forms * 12)
+    )
+
+    def restates(passage: list[str], item: list[str]) -> bool:
+        width = max(8, math.ceil(0.7 * len(item)))
+        if any(passage[at : at + width] == item[at : at + width] for at in range(len(item) - width + 1)):
+            return True
+        if [kind_of.get(token, token) for token in passage] != [kind_of.get(token, token) for token in item]:
+            return False
+        slots = [(old, new) for old, new in zip(item, passage) if old in kind_of]
+        split = sum(len({new for old, new in slots if old == value}) - 1 for value in dict(slots))
+        unique = [(old, new) for old, new in slots if kind_of[old] != "#"]
+        merged = sum(len({old for old, new in unique if new == value}) - 1 for value in {new for _, new in unique})
+        return 5 * (split + merged) <= len(slots)
+
+    expected = [(at, n) for at, text in enumerate(passages) for n, item in enumerate(items) if restates(text, item)]
+    assert 50 < len(expected) < len(passages) - 50
+    assert leaks_in(large_network_spark, *([" ".join(text) for text in side] for side in (items, passages))) == expected
+
+
 def test_query_flags_exactly_the_documents_that_share_thirteen_words_with_an_item(spark):
     def windows(text: str) -> set[tuple]:
         words = re.findall(r"\w+", text.casefold())
