@@ -70,7 +70,7 @@ def repaired_messages(edits: DataFrame) -> DataFrame:
 
 
 def count_faults(edits: DataFrame) -> DataFrame:
-    """Per conversation: its ``gaps``, its messages with each of the :data:`FAULTS`, its ``illegal`` pairs, its ``cost``."""
+    """Per conversation: its ``gaps``, messages with each of the :data:`FAULTS`, ``illegal`` pairs and ``cost``."""
     return edits.groupBy("conv_id").agg(
         F.sum("gap").try_cast("long").alias("gaps"),
         *(F.count_if(F.col("fault") == fault).alias(fault) for fault in FAULTS),

@@ -22,7 +22,7 @@ _PIECE_SPACE = "▁"
 
 @dataclass(frozen=True)
 class Tokens:
-    """The ``ids`` of some texts end to end, the ``offsets`` between the texts, and the byte at which each token ends."""
+    """The ``ids`` of some texts end to end, the ``offsets`` between the texts, and the byte where each token ends."""
 
     ids: np.ndarray
     offsets: np.ndarray

@@ -78,7 +78,7 @@ class Trellis:
         return self._steps[after, kind]
 
     def _ways(self, state: int, kind: int) -> Iterator[tuple[Edit, ...]]:
-        """All ways past a message. Two insertions before it never pay; after the last one, the exchange is completed."""
+        """All ways past a message. Two insertions before it never pay; after the last, the exchange is completed."""
         for inserted in ((), (self._insertion(state),)):
             for edit in self._own_edits(inserted[0].state if inserted else state, kind):
                 edits = (*inserted, edit)

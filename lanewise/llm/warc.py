@@ -1,5 +1,6 @@
 """Writing and reading web archives whose records are compressed one by one with a shared Zstandard dictionary."""
 
+import math
 import string
 import uuid
 from collections.abc import Iterable, Iterator
@@ -27,7 +28,7 @@ _SUFFIX = ".warc.zst"
 _NO_URL = "about:invalid"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
-# Zstandard learns nothing from fewer records.
+# Zstandard's trainer wants at least so many records.
 _FEWEST_SAMPLES = 8
 _BATCH_BYTES = 2**22
 _READ_COLUMNS = {
@@ -47,8 +48,8 @@ _READ_COLUMNS = {
 class ArchiveOptions:
     """Payloads of ``revisit_bytes`` or more are stored once, and a file is closed when it reaches ``file_bytes``.
 
-    The dictionary of ``dictionary_bytes`` is trained on at most ``sample_records`` records with at most
-    ``sample_payload_bytes`` of payload each. The sample affects only how small the files get.
+    The dictionary of ``dictionary_bytes`` is built from at most ``sample_records`` whole records, whose payloads add up
+    to at most ``sample_bytes``. The sample affects only how small the files get.
     """
 
     revisit_bytes: int = 1000
@@ -56,7 +57,7 @@ class ArchiveOptions:
     level: int = 6
     dictionary_bytes: int = 110 * 2**10
     sample_records: int = 2000
-    sample_payload_bytes: int = 2**14
+    sample_bytes: int = 2**25
 
 
 def write_archives(
@@ -67,8 +68,7 @@ def write_archives(
     Of the pages with equal payloads that are large enough, the one with the greatest id is the response and the others
     revisit it. A null id is the least, and ties go by URL. Copies of the winning row are all responses, with one record
     id. A null html is an empty payload, and characters that a URI cannot hold are percent-encoded. Other columns are
-    ignored, and an empty table gives no records. The few pages that cannot fill a sample are stored without a
-    dictionary.
+    ignored, and an empty table gives no records. A page of any length is one record, whose file may outgrow the limit.
     """
     spark, date = pages.sparkSession, captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = _captures(pages)
@@ -129,12 +129,20 @@ def _with_originals(captures: DataFrame, revisit_bytes: int) -> DataFrame:
 
 
 def _train_dictionary(captures: DataFrame, date: str, options: ArchiveOptions) -> bytes:
-    heads = captures.withColumn("payload", F.substring("payload", 1, options.sample_payload_bytes))
-    sample = bounded_sample(heads, ["page_id", "url"], options.sample_records).collect()
-    records = [_record(date, **row.asDict()).serialize() for row in sample]
-    if len(records) < _FEWEST_SAMPLES:
-        return b""
-    return zstandard.train_dictionary(options.dictionary_bytes, records, k=256, d=8, level=options.level).as_bytes()
+    """The sample is chosen by its sizes before its payloads are fetched. A blank record is always part of it."""
+    identity = ["page_id", "url", "payload_bytes"]
+    marked = captures.withColumn("mark", F.xxhash64(*identity))
+    drawn = bounded_sample(marked.select("mark", "payload_bytes"), ["mark"], options.sample_records)
+    chosen, room = [], options.sample_bytes
+    for mark, size in drawn.collect():
+        if size <= room:
+            chosen.append(mark)
+            room -= size
+    is_chosen = F.expr(f"mark IN ({', '.join(map(str, chosen)) or 'NULL'})")
+    sample = marked.where(is_chosen).dropDuplicates(["mark"]).drop("mark").collect()
+    records = [_record(date, None, None, b"", 0, ""), *(_record(date, **row.asDict()) for row in sample)]
+    examples = sorted(record.serialize() for record in records) * math.ceil(_FEWEST_SAMPLES / len(records))
+    return zstandard.train_dictionary(options.dictionary_bytes, examples, k=256, d=8, level=options.level).as_bytes()
 
 
 def _record_id(date: str, page_id: int | None, url: str | None, digest: str) -> str:

@@ -48,13 +48,13 @@ class Record(NamedTuple):
 
 
 def dictionary_frame(dictionary: bytes) -> bytes:
-    """The leading frame of a file; nothing if there is no dictionary."""
+    """The leading frame of a file."""
     packed = zstandard.compress(dictionary)
-    return struct.pack(_MAGIC_AND_SIZE, _DICTIONARY, len(packed)) + packed if dictionary else b""
+    return struct.pack(_MAGIC_AND_SIZE, _DICTIONARY, len(packed)) + packed
 
 
 def record_compressor(dictionary: bytes, level: int) -> zstandard.ZstdCompressor:
-    trained = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
+    trained = zstandard.ZstdCompressionDict(dictionary)
     return zstandard.ZstdCompressor(level=level, dict_data=trained, write_checksum=True)
 
 

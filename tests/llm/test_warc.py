@@ -1,3 +1,5 @@
+import hashlib
+import random
 import struct
 from datetime import UTC, datetime
 from pathlib import Path
@@ -29,6 +31,19 @@ def test_query_matches_its_statement(spark):
     assert_query_matches_statement(spark, archived_pages, data_folder("sf0.01"), "pages")
 
 
+def test_query_with_revisits_equals_plain_python(spark, tmp_path):
+    draw = random.Random(0)
+    bodies = [None, "", "x" * 999, "é" * 500, *(prose(seed, draw.choice([20, 400])) for seed in range(60))]
+    rows = [(page_id, f"x://{page_id}", draw.choice(bodies)) for page_id in draw.sample(range(-200, 200), 150)]
+    table(spark, PAGES, rows).write.parquet(str(tmp_path / "pages.parquet"))
+    expected = []
+    for page_id, _, html in rows:
+        payload, newest = (html or "").encode(), max(other for other, _, same in rows if same == html)
+        role = ("revisit", newest) if len(payload) >= 1000 and page_id != newest else ("response", None)
+        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *role))
+    assert_same_rows(archived_pages(spark, str(tmp_path)), expected)
+
+
 def test_each_record_is_a_frame_that_needs_only_the_leading_dictionary(spark, archives):
     records = read_archives(spark, str(archives)).collect()
     assert len({record.file for record in records}) == len(list(archives.glob("*.warc.zst"))) > 1
@@ -85,3 +100,5 @@ def test_odd_pages_and_revisits_come_back_whole(large_network_spark, tmp_path):
 def test_tables_too_small_for_a_good_dictionary(spark, tmp_path, n_pages):
     write_archives(table(spark, PAGES, [(None,)] * n_pages), str(tmp_path / "crawl"), NOON)
     assert resolve_revisits(read_archives(spark, str(tmp_path / "crawl")), size=F.length("payload")).count() == n_pages
+    contents = [file.read_bytes() for file in tmp_path.glob("crawl/*.warc.zst")]
+    assert all(content.startswith(struct.pack("<I", 0x184D2A5D)) for content in contents if content)
