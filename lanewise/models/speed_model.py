@@ -10,7 +10,8 @@ from lanewise.functions import vector
 from lanewise.models.least_squares import Fit, fit_least_squares
 from lanewise.operators.network import UnknownVersionError, distinct_documents, document_field, stored_versions
 from lanewise.operators.series import labelled_vectors
-from lanewise.sources.tables import Layout, Table
+from lanewise.sources.catalog import Layout
+from lanewise.sources.tables import Table
 
 HORIZON = 900
 

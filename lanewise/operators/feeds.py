@@ -37,7 +37,7 @@ def event_time(feed: str) -> Column:
 
 def condition() -> Column:
     """A weather report's leading condition."""
-    return F.get("weather.main", 0)
+    return F.get(F.col("weather")["main"], 0)
 
 
 def incident_point() -> dict[str, Column]:

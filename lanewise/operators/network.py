@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lanewise import schemas
 from lanewise.operators.frames import broadcast_limit, salted_join, shuffled
+from lanewise.sources.tables import read_declared
 from lanewise.sources.workspace import Keep, materialize
 
 
@@ -15,8 +16,8 @@ class UnknownVersionError(LookupError):
     """No metadata document has the requested version."""
 
 
-def read_metadata(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.METADATA).parquet(path)
+def read_metadata(spark: SparkSession, address: str) -> DataFrame:
+    return read_declared(spark, address, schemas.METADATA)
 
 
 def document_field(name: str, data: Column | str = "data") -> Column:

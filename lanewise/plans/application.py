@@ -34,7 +34,7 @@ def ingest_landed(spark: SparkSession, landing: str, warehouse: Warehouse) -> di
         if feed == READINGS:
             ingest_readings(f"{landing}/{feed}", destination, days=None)
         else:
-            finish(stream_ingest(f"{landing}/{feed}", destination, Run(warehouse.checkpoints)))
+            finish(stream_ingest(f"{landing}/{feed}", destination, Run(warehouse.checkpoints(spark))))
 
     def rows_per_table() -> dict[str, int]:
         totals = feed_totals(spark, warehouse).collect()

@@ -10,7 +10,7 @@ from lanewise.functions.times import as_utc, local_day, publish_date
 from lanewise.operators.features import segment_features
 from lanewise.operators.network import Network, read_metadata
 from lanewise.sources.archives import Archives, published_between
-from lanewise.sources.tables import Table
+from lanewise.sources.tables import Load, Table
 
 # Detector files land a day late, so the daily run builds the day before yesterday.
 DAILY_LAG = timedelta(days=2)
@@ -48,7 +48,7 @@ def run_features(
     """Build a range's features and append them to ``output_table``, which must exist.
 
     Without a table they are exported as JSON lines to ``{start}_{end}_v{version}.json`` in ``export_folder``.
-    Returns the path that was written.
+    Returns the address that was written to.
     """
     if not (output_table or export_folder):
         raise ValueError("name an output table or an export folder")
@@ -57,7 +57,7 @@ def run_features(
     features = build_features(spark, start, end, network, archives, settings, strict)
     if table:
         table.append(features.withColumn("publish_date", publish_date()))
-        return table.path
+        return table.address
     path = f"{export_folder}/{as_utc(start):%Y-%m-%d}_{as_utc(end):%Y-%m-%d}_v{version}.json"
     features.write.json(path, ignoreNullFields=False)
     return path
@@ -72,6 +72,18 @@ def replace_day(day: date, network: Network, archives: Archives, table: Table, s
     return stored.where((F.col("publish_date") == day) & (F.col("metadata_version") == network.version))
 
 
+def append_day(day: date, network: Network, archives: Archives, table: Table) -> int:
+    """Add one UTC day's features to a table of any layout, once per day and version. Returns the rows added."""
+    load_id = f"features of {day} by version {network.version}"
+    if table.journal.finish(load_id) is not None:
+        return 0
+    features = build_features(table.spark, day, day + timedelta(days=1), network, archives)
+    with Load(table.journal) as load:
+        written = load.add(table, features.withColumn("publish_date", F.lit(day)), n_rows=F.count("*"))
+        load.commit(load_id, **written)
+    return written["n_rows"]
+
+
 def daily_features(
     spark: SparkSession,
     version: int,

@@ -13,7 +13,7 @@ from lanewise.operators.network import Network, read_metadata
 from lanewise.operators.scoring import predict_speed, refused_rows
 from lanewise.sources import layouts
 from lanewise.sources.archives import read_published
-from lanewise.sources.tables import Table, append_together
+from lanewise.sources.tables import Table, append_together, read_declared
 
 
 @dataclass(frozen=True)
@@ -50,19 +50,33 @@ class PredictionTables:
         self, features: DataFrame, network: Network, load_id: str, published: Column, strict: bool = False
     ) -> list[tuple[Table, DataFrame]]:
         loaded = features.withColumn("load_id", F.lit(load_id))
-        envelope = {
-            "subscription_name": F.lit("predictions-archive"),
-            "message_id": F.concat_ws(":", "load_id", "timestamp", F.monotonically_increasing_id()),
-            "publish_time": published,
-            "attributes": F.to_json(F.struct(F.col("message_id").alias("feature_message_id"))),
-        }
+        message_id = F.concat_ws(":", "load_id", "timestamp", F.monotonically_increasing_id())
         routes = [
-            (self.predictions, predict_speed(loaded, network, strict).withColumns(envelope)),
+            (self.predictions, as_prediction_messages(predict_speed(loaded, network, strict), message_id, published)),
             (self.quarantine, refused_rows(loaded, network)),
         ]
         return [(table, rows.withColumn("publish_date", publish_date())) for table, rows in routes]
 
 
+def as_prediction_messages(scored: DataFrame, message_id: Column, published: Column) -> DataFrame:
+    """Scored feature messages in an envelope of their own, which names the message that was scored."""
+    return scored.withColumns(
+        {
+            "subscription_name": F.lit("predictions-archive"),
+            "message_id": message_id,
+            "publish_time": published,
+            "attributes": F.to_json(F.struct(F.col("message_id").alias("feature_message_id"))),
+        }
+    )
+
+
+def set_aside_refused(features: DataFrame, network: Network, quarantine: Table) -> None:
+    """Store the rows that a model refuses, with their reason, in place of all that it refused before."""
+    load_id = batch_load_id(network.version)
+    refused = refused_rows(features, network).withColumns({"publish_date": publish_date(), "load_id": F.lit(load_id)})
+    quarantine.replace_partitions(refused, load_id=[load_id])
+
+
 def batch_load_id(version: int) -> str:
     """All batch runs of a version share one load per publish date, so scoring a date again replaces its results."""
     return f"batch-v{version}"
@@ -87,6 +101,6 @@ def run_scoring(
     if dates:
         rows = read_published(spark, features, schemas.FEATURE_MESSAGE, *dates)
     else:
-        rows = spark.read.schema(schemas.FEATURE_MESSAGE).parquet(features)
+        rows = read_declared(spark, features, schemas.FEATURE_MESSAGE)
     outputs.replace(rows, network, dates and utc_dates(*dates), strict)
     return outputs.predictions.read().where(F.col("load_id") == batch_load_id(version))

@@ -7,7 +7,8 @@ from lanewise.analytics.congestion import downsample_series
 from lanewise.analytics.feed_quality import hourly_source_sketches
 from lanewise.functions.times import utc_date
 from lanewise.sources.archives import Feeds
-from lanewise.sources.tables import Layout, Table
+from lanewise.sources.catalog import Layout
+from lanewise.sources.tables import Table
 
 
 def store_hourly_speeds(speeds: DataFrame, path: str) -> DataFrame:

@@ -20,7 +20,8 @@ from lanewise.schemas import DATE, DOUBLE, INSTANT, LONG, TEXT, record
 from lanewise.sources.archives import published_between
 from lanewise.sources.landing import select_daily_files
 from lanewise.sources.layouts import KEY_BUCKETS, by_key_bucket, key_bucket
-from lanewise.sources.tables import Layout, Table
+from lanewise.sources.catalog import Layout
+from lanewise.sources.tables import Table
 from lanewise.sources.workspace import materialize
 
 KEYED_READINGS = Layout(

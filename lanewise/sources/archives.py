@@ -1,5 +1,6 @@
-"""Range reads of the three feed archives."""
+"""The three feed archives: their schemas, which may gain fields, and range reads."""
 
+import json
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -10,15 +11,41 @@ from pyspark.sql.types import StructType
 from lanewise import schemas
 from lanewise.config import FEEDS
 from lanewise.functions.times import as_utc, epoch_micros, utc_dates
+from lanewise.sources.catalog import is_name
 from lanewise.sources.files import Location
-from lanewise.sources.tables import read_partitions
+from lanewise.sources.tables import Table, read_declared, read_partitions
 
 Feeds = dict[str, DataFrame]
 
+_SCHEMAS = "_feed_schemas"
+
+
+@dataclass(frozen=True)
+class FeedSchema:
+    """A feed's payload as one archive takes it. Version 1 is the declared one, and the archive records later ones."""
+
+    version: int
+    payload: StructType
+
+    @classmethod
+    def of(cls, spark: SparkSession, archive: str, feed: str) -> "FeedSchema":
+        """The newest schema of the archive at an address."""
+        folder = Location(spark, Table.open(spark, archive).path if is_name(archive) else archive) / _SCHEMAS
+        if recorded := folder.visible_names():
+            return cls(len(recorded) + 1, StructType.fromJson(json.loads((folder / recorded[-1]).read_text())))
+        return cls(1, schemas.PAYLOADS[feed])
+
+    @property
+    def message(self) -> StructType:
+        return schemas.record(self.payload, schemas.ENVELOPE)
+
+    def record_in(self, archive: Table) -> None:
+        (Location(archive.spark, archive.path) / f"{_SCHEMAS}/{self.version:06d}.json").write_text(self.payload.json())
+
 
 @dataclass(frozen=True)
 class Archives:
-    """Where the three feeds are archived."""
+    """The addresses of the three archives: folders, or names in the catalog."""
 
     readings: str
     incidents: str
@@ -32,24 +59,34 @@ class Archives:
     def path(self, feed: str) -> str:
         return getattr(self, feed)
 
+    def schema(self, spark: SparkSession, feed: str) -> StructType:
+        """A feed's payload, with any fields that it has gained, and the envelope."""
+        return FeedSchema.of(spark, self.path(feed), feed).message
+
     def read(self, spark: SparkSession) -> Feeds:
-        """Each archive under its declared schema, followed by any partition columns."""
-        return {feed: spark.read.schema(schemas.MESSAGES[feed]).parquet(self.path(feed)) for feed in FEEDS}
+        """Each archive under its feed's schema, followed by any partition columns."""
+        return {feed: read_declared(spark, self.path(feed), self.schema(spark, feed)) for feed in FEEDS}
 
     def scan(self, spark: SparkSession, start: date | datetime, end: date | datetime, buffer: int = 0) -> Feeds:
         """The rows published from ``buffer`` seconds before ``start`` up to, but not at, ``end``."""
         first = as_utc(start) - timedelta(seconds=buffer)
-        return {feed: read_published(spark, self.path(feed), schemas.MESSAGES[feed], first, end) for feed in FEEDS}
+        return {feed: read_published(spark, self.path(feed), self.schema(spark, feed), first, end) for feed in FEEDS}
+
+
+def schema_version(archive: Table) -> int:
+    """The number of an archive's newest :class:`FeedSchema`."""
+    return len((Location(archive.spark, archive.path) / _SCHEMAS).visible_names()) + 1
 
 
 def read_published(
-    spark: SparkSession, path: str, schema: StructType, start: date | datetime, end: date | datetime
+    spark: SparkSession, address: str, schema: StructType, start: date | datetime, end: date | datetime
 ) -> DataFrame:
     """A table's rows with ``start <= publish_time < end``. If it is partitioned by date, only those are touched."""
-    if Location(spark, path).holds("publish_date=*"):
-        rows = read_partitions(spark, path, schema, "publish_date", utc_dates(start, end))
-        return published_between(rows, start, end)
-    return published_between(spark.read.schema(schema).parquet(path), start, end)
+    dates = utc_dates(start, end)
+    if not is_name(address) and Location(spark, address).holds("publish_date=*"):
+        return published_between(read_partitions(spark, address, schema, "publish_date", dates), start, end)
+    rows = published_between(read_declared(spark, address, schema), start, end)
+    return rows.where(F.col("publish_date").isin(dates)) if "publish_date" in rows.columns else rows
 
 
 def published_between(rows: DataFrame, start: date | datetime, end: date | datetime) -> DataFrame:

@@ -1,9 +1,13 @@
 """Folder and marker-file operations on any file system that Spark can reach."""
 
 import re
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 def without_wildcards(name: str) -> str:
     """A glob pattern that matches just ``name``."""
@@ -40,7 +44,13 @@ class Location:
 
     def visible_names(self) -> list[str]:
         """The names that Spark's readers do not skip."""
-        return [name for name in self.names() if not name.startswith(("_", "."))]
+        return [name for name in self.names() if not name.startswith(_HIDDEN)]
+
+    def file_sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each file here that matches a glob pattern and that Spark's readers do not skip by name."""
+        statuses = self._system.globStatus((self / pattern)._path) or []
+        sizes = {status.getPath().getName(): status.getLen() for status in statuses if status.isFile()}
+        return {name: size for name, size in sizes.items() if not name.startswith(_HIDDEN)}
 
     def make_folder(self) -> "Location":
         self._system.mkdirs(self._path)
@@ -54,12 +64,15 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create this file. It appears with all its text or not at all."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create this file. It appears with all its content or not at all."""
         parent, _, name = self.path.rpartition("/")
         draft = Location(self.spark, f"{parent}/_draft-{name}")
         stream = self._system.create(draft._path)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         draft.move_to(self)
@@ -70,6 +83,12 @@ class Location:
             raise OSError(f"cannot move {self.path} to {target.path}")
 
 
+def move_all(moves: Iterable[tuple[Location, Location]]) -> None:
+    """Rename several at a time. Each rename is a round trip to the file system."""
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(lambda move: move[0].move_to(move[1]), moves))
+
+
 class ScratchFolder(Location):
     """A folder made by this run, and therefore the only kind of place that can be removed."""
 

@@ -1,4 +1,4 @@
-"""Loads that add files to one or more tables exactly once, whatever the layout of those tables.
+"""The record of the loads that add files to one or more tables exactly once, whatever the layout of those tables.
 
 A load's files are first staged in hidden folders. One small entry that names those folders then commits the load, and
 only after that do the files move into place. A later attempt at a committed load writes nothing and merely finishes the
@@ -7,16 +7,13 @@ moves. No file is ever written twice, so a stream that follows such a table sees
 
 import hashlib
 import json
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql.readwriter import DataFrameWriter
+from lanewise.sources.catalog import CatalogEntry, is_name
+from lanewise.sources.files import Location, move_all
 
-from lanewise.session import side_by_side
-from lanewise.sources.files import Location, ScratchFolder
-
-_STAGED, _COMMITTED, _DONE = "_loads/staged", "_loads/committed", "_loads/done"
+_COMMITTED, _DONE = "_loads/committed", "_loads/done"
 
 
 @dataclass(frozen=True)
@@ -27,43 +24,45 @@ class Journal:
 
     def has(self, load_id: str) -> bool:
         """Whether a load has been committed."""
-        return any((self.table / stage / _entry_name(load_id)).exists() for stage in (_COMMITTED, _DONE))
+        return any(self._entry(stage, load_id).exists() for stage in (_COMMITTED, _DONE))
+
+    def commit(self, load_id: str, staged: Mapping[str, str], notes: Mapping) -> None:
+        """Record which folder is to go into which table, in order. From now on the load can only be finished."""
+        self._entry(_COMMITTED, load_id).write_text(json.dumps({"load_id": load_id, "staged": staged, "notes": notes}))
 
-    def load(self, load_id: str, writers: Mapping[str, DataFrameWriter]) -> None:
-        """Add to each table folder what its writer holds, unless a load of this id has been committed before."""
-        spark, name = self.table.spark, _entry_name(load_id)
-        if (self.table / _DONE / name).exists():
-            return
-        staged = {}
-        if not (entry := self.table / _COMMITTED / name).exists():
-            staged = {path: ScratchFolder(spark, f"{path}/{_STAGED}/{uuid.uuid4().hex}") for path in writers}
-            side_by_side(spark, lambda path: writers[path].mode("append").parquet(staged[path].path), writers)
-            entry.write_text(json.dumps({"load_id": load_id, "staged": {path: staged[path].path for path in staged}}))
-        self._finish(name)
-        for folder in staged.values():
-            folder.remove()
+    def finish(self, load_id: str) -> dict | None:
+        """Complete a load if it has been committed, and return the notes made with it. ``None`` if it has not."""
+        if (committed := self._entry(_COMMITTED, load_id)).exists():
+            self._finish(committed)
+        done = self._entry(_DONE, load_id)
+        return json.loads(done.read_text()).get("notes", {}) if done.exists() else None
 
     def finish_interrupted(self) -> None:
         """Complete the loads that were committed by a run which then stopped."""
         for name in (self.table / _COMMITTED).visible_names():
-            self._finish(name)
-
-    def _finish(self, name: str) -> None:
-        entry = self.table / _COMMITTED / name
-        for path, staged in json.loads(entry.read_text())["staged"].items():
-            self.publish(Location(self.table.spark, staged), Location(self.table.spark, path))
-        entry.move_to((self.table / _DONE).make_folder() / name)
+            self._finish(self.table / _COMMITTED / name)
 
     def publish(self, staged: Location, table: Location) -> None:
         """Move what is left of one table's staged files. A partition that is new appears all at once."""
-        pending = [(staged, table)]
+        pending, moves = [(staged, table.make_folder())], []
         for source, target in pending:
             for name in source.visible_names():
-                if "=" in name and (target / name).exists():
-                    pending.append((source / name, target / name))
-                else:
-                    (source / name).move_to(target / name)
+                is_known_partition = "=" in name and (target / name).exists()
+                (pending if is_known_partition else moves).append((source / name, target / name))
+        move_all(moves)
 
+    def _finish(self, committed: Location) -> None:
+        spark, entry = self.table.spark, json.loads(committed.read_text())
+        for address, folder in entry["staged"].items():
+            if is_name(address):
+                named = CatalogEntry(spark, address)
+                for files, place in named.places_for(Location(spark, folder)):
+                    self.publish(files, place)
+                named.refresh()
+            else:
+                self.publish(Location(spark, folder), Location(spark, address))
+        (self.table / _DONE).make_folder()
+        committed.move_to(self._entry(_DONE, entry["load_id"]))
 
-def _entry_name(load_id: str) -> str:
-    return hashlib.sha1(load_id.encode()).hexdigest()
+    def _entry(self, stage: str, load_id: str) -> Location:
+        return self.table / f"{stage}/{hashlib.sha1(load_id.encode()).hexdigest()}"

@@ -11,10 +11,12 @@ from pyspark.sql.types import StructType
 from lanewise import schemas
 from lanewise.config import INCIDENTS, READINGS, WEATHER
 from lanewise.schemas import DATE, INSTANT, INT, LONG, TEXT, record
-from lanewise.sources.tables import Layout
+from lanewise.sources.catalog import Layout
 
 # A bucket holds any number of files. More buckets only spare a small merge from rewriting the whole table.
 KEY_BUCKETS = 8
+# The columns that a table may keep beside a message.
+STAMPS = ("publish_date", "load_id", "schema_version")
 
 
 def by_date_and_load(schema: StructType) -> Layout:
@@ -48,7 +50,8 @@ QUARANTINES = {
     INCIDENTS: by_date_and_load(record(page_id=LONG, position=INT, body=TEXT, reason=TEXT, publish_time=LONG)),
     WEATHER: by_date_and_load(record(response_id=LONG, body=TEXT, reason=TEXT, publish_time=LONG)),
 }
-LEDGER = Layout(record(load_id=TEXT, n_loaded=LONG, n_rejected=LONG, recorded_at=INSTANT))
+# A row with a ``damage`` stands for one copy of a file, of that size, which could not be loaded.
+LEDGER = Layout(record(load_id=TEXT, n_loaded=LONG, n_rejected=LONG, recorded_at=INSTANT, damage=TEXT, file_size=LONG))
 FEATURES = Layout(record(schemas.FEATURE_MESSAGE, publish_date=DATE), ("publish_date", "metadata_version"))
 PREDICTIONS = by_date_and_load(schemas.PREDICTION_MESSAGE)
 REFUSED_FEATURES = by_date_and_load(record(schemas.FEATURE_MESSAGE, reason=TEXT))

@@ -1,20 +1,24 @@
-"""Partitioned Parquet tables, with writes that are safe to repeat after a stop."""
+"""Parquet tables, in a folder or under a name in the catalog, with writes that are safe to repeat after a stop."""
 
 import json
 import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 from pyspark.sql.types import StructType
 
+from lanewise.session import session_setting, side_by_side
+from lanewise.sources.catalog import CatalogEntry, Layout, is_name
+from lanewise.sources.evolution import added_fields, widened
 from lanewise.sources.files import Location, ScratchFolder, without_wildcards
 from lanewise.sources.journal import Journal
 
-_LAYOUT_FILE = "_layout.json"
+_FIRST_LAYOUT, _LATER_LAYOUTS = "_layout.json", "_layouts"
+_STAGED = "_loads/staged"
 _MERGES, _READY, _APPLIED = "_merges", "_READY", "_APPLIED"
 # The characters that Spark percent-encodes in the name of a partition.
 _ENCODED = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
@@ -24,39 +28,55 @@ class MissingTableError(LookupError):
     """A job was pointed at a table that nobody has created."""
 
 
-@dataclass(frozen=True)
-class Layout:
-    """A table's columns, and those of them that it is partitioned by."""
-
-    schema: StructType
-    partition_by: tuple[str, ...] = ()
-
-
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files. Its layout is kept beside them, so that an empty table has a schema too."""
+    """A folder of Parquet files. Its layout is kept beside them, so that an empty table has a schema too.
+
+    An *address* is such a folder, or else, if it has no slash, the name of a :class:`NamedTable`.
+    """
 
     spark: SparkSession
     path: str
     layout: Layout
 
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "Table":
-        """The existing table at ``path``, under its own layout."""
-        layout = _stored_layout(Location(spark, path))
-        if layout is None:
-            raise MissingTableError(f"there is no table at {path}")
-        return cls(spark, str(path), layout)
-
-    @classmethod
-    def create(cls, spark: SparkSession, path: str, layout: Layout) -> "Table":
-        """The table at ``path``, made with ``layout`` unless it exists already."""
-        folder = Location(spark, path)
-        stored = _stored_layout(folder)
-        if stored is None:
-            description = {"schema": layout.schema.jsonValue(), "partition_by": layout.partition_by}
-            (folder / _LAYOUT_FILE).write_text(json.dumps(description))
-        return cls(spark, str(path), stored or layout)
+    @staticmethod
+    def open(spark: SparkSession, address: str) -> "Table":
+        """The existing table at ``address``, under its own layout."""
+        if is_name(address):
+            if (entry := CatalogEntry(spark, address)).exists():
+                return NamedTable(spark, *entry.describe(), entry)
+        elif layout := _stored_layout(Location(spark, address)):
+            return Table(spark, str(address), layout)
+        raise MissingTableError(f"there is no table {address}")
+
+    @staticmethod
+    def create(spark: SparkSession, address: str, layout: Layout) -> "Table":
+        """The table at ``address``, made with ``layout`` unless it exists already."""
+        if is_name(address):
+            CatalogEntry(spark, address).create(layout)
+            return Table.open(spark, address)
+        if layout.buckets:
+            raise ValueError(f"only a named table can have buckets, and {address} is a folder")
+        folder = Location(spark, address)
+        if (stored := _stored_layout(folder)) is None:
+            _record_layout(layout, folder / _FIRST_LAYOUT)
+        return Table(spark, str(address), stored or layout)
+
+    @property
+    def address(self) -> str:
+        return self.path
+
+    def current(self) -> "Table":
+        """This table with any fields that it has gained since it was opened."""
+        has_changed = (Location(self.spark, self.path) / _LATER_LAYOUTS).exists()
+        return Table.open(self.spark, self.path) if has_changed else self
+
+    def widen(self, wanted: StructType) -> "Table":
+        """Add the fields of ``wanted`` that the table lacks, at any depth. No file is rewritten."""
+        schema = widened(self.layout.schema, wanted)
+        if added_fields(self.layout.schema, schema):
+            self._adopt(schema)
+        return self.current()
 
     def read(self, only: Iterable | None = None) -> DataFrame:
         """All rows, or ``only`` those with these values of the first partition column."""
@@ -78,16 +98,14 @@ class Table:
         return Journal(Location(self.spark, self.path))
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` under the table's schema: matched by name at any depth, null where missing, without extras."""
-        schema, given = self.layout.schema, dict(rows.dtypes)
-        if any(given[field.name] != field.dataType.simpleString() for field in schema if field.name in given):
-            return rows.to(schema)
-        # ``to`` rebuilds every list element by element, which is wasted where the types agree already.
-        missing = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in given}
-        return rows.select([missing[name].alias(name) if name in missing else name for name in schema.names])
+        return conform(rows, self.layout.schema)
 
     def append(self, rows: DataFrame) -> None:
-        self.writer(rows).mode("append").parquet(self.path)
+        self.write_to(self.path, rows)
+
+    def write_to(self, folder: str, rows: DataFrame) -> None:
+        """Add to ``folder`` the files that this table would hold for ``rows``."""
+        self._writer(rows).mode("append").parquet(folder)
 
     def append_once(self, rows: DataFrame, load_id: str) -> None:
         """Add ``rows`` unless a load of this id has been added before. Any layout will do, and stays as it is."""
@@ -102,11 +120,12 @@ class Table:
         """
         if not self.layout.partition_by or not owned.keys() <= set(self.layout.partition_by):
             raise ValueError(f"{self.path} must be partitioned by {', '.join(owned) or 'at least one column'}")
-        before = [(folder, folder.visible_names()) for folder in self._partitions(owned)] if owned else []
-        self.writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        before = [(folder, folder.visible_names()) for folder in self.partitions(**owned)] if owned else []
+        self._overwrite(rows)
         for folder, files in before:
             if folder.visible_names() == files:
                 self.read([]).drop(*self.layout.partition_by).write.mode("overwrite").parquet(folder.path)
+        self.refresh()
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``changes`` fall into with ``combine(their stored rows, changes)``."""
@@ -138,35 +157,141 @@ class Table:
             if (left_over / _READY).exists() and not (left_over / _APPLIED).exists():
                 self._apply(left_over)
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
+    def partitions(self, **values: Sequence) -> list[Location]:
+        """The innermost folders: all of them, or those that have one of the given values in each given column."""
+
+        def spelled(value: object) -> str:
+            return without_wildcards(re.sub(_ENCODED, lambda character: f"%{ord(character[0]):02X}", str(value)))
+
+        root = Location(self.spark, self.path)
+        choices = {column: "{" + ",".join(map(spelled, wanted)) + "}" for column, wanted in values.items()}
+        pattern = "/".join(f"{column}={choices.get(column, '*')}" for column in self.layout.partition_by)
+        return root.matching(pattern) if pattern else [root]
+
+    def refresh(self) -> None:
+        """Let later reads see files that were changed directly. A folder is listed anew by every read."""
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return self.conform(rows).write.partitionBy(*self.layout.partition_by)
 
+    def _overwrite(self, rows: DataFrame) -> None:
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
+    def _adopt(self, schema: StructType) -> None:
+        later = Location(self.spark, self.path) / _LATER_LAYOUTS
+        _record_layout(replace(self.layout, schema=schema), later / f"{len(later.visible_names()) + 2:06d}.json")
+
     def _apply(self, staged: Location) -> None:
         rows = self.spark.read.schema(self.layout.schema).parquet(f"{staged.path}/rows")
         self.replace_partitions(rows, **json.loads((staged / _READY).read_text()))
         (staged / _APPLIED).make_folder()
 
-    def _partitions(self, values: dict[str, Sequence]) -> list[Location]:
-        """The folders of the partitions that have one of the given values in each given column."""
 
-        def spelled(value: object) -> str:
-            return without_wildcards(re.sub(_ENCODED, lambda character: f"%{ord(character[0]):02X}", str(value)))
+@dataclass(frozen=True)
+class NamedTable(Table):
+    """A Parquet table of the session's catalog, which keeps its layout and knows its partitions."""
 
-        choices = {column: "{" + ",".join(map(spelled, wanted)) + "}" for column, wanted in values.items()}
-        pattern = "/".join(f"{column}={choices.get(column, '*')}" for column in self.layout.partition_by)
-        return Location(self.spark, self.path).matching(pattern)
+    entry: CatalogEntry
 
+    @property
+    def address(self) -> str:
+        return self.entry.name
 
-def append_together(load_id: str, *additions: tuple[Table, DataFrame]) -> None:
+    def current(self) -> Table:
+        return Table.open(self.spark, self.address)
+
+    def read(self, only: Iterable | None = None) -> DataFrame:
+        rows = self.spark.table(self.address)
+        return rows if only is None else rows.where(F.col(self.layout.partition_by[0]).isin(list(only)))
+
+    def append(self, rows: DataFrame) -> None:
+        self.conform(rows).write.insertInto(self.address)
+        self.refresh()
+
+    def write_to(self, folder: str, rows: DataFrame) -> None:
+        with self.entry.twin(folder) as twin:
+            self.conform(rows).write.insertInto(twin)
+
+    def refresh(self) -> None:
+        self.entry.refresh()
+
+    def _overwrite(self, rows: DataFrame) -> None:
+        with session_setting(rows.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            self.conform(rows).write.insertInto(self.address, overwrite=True)
+
+    def _adopt(self, schema: StructType) -> None:
+        additions = added_fields(self.layout.schema, schema)
+        self.entry.add_columns({path: kind.simpleString() for path, kind in additions.items()})
+
+
+class Load:
+    """A block that stages rows for one or more tables. They reach all of them on :meth:`commit`, and otherwise none."""
+
+    def __init__(self, journal: Journal):
+        self._journal, self._staged, self._must_stay = journal, {}, False
+
+    def __enter__(self) -> "Load":
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        if not self._must_stay:
+            for folder in self._staged.values():
+                folder.remove()
+
+    def add(self, table: Table, rows: DataFrame, **measures: Column) -> dict:
+        """Stage one table's rows, and return aggregate ``measures`` of them, which are taken as they are written."""
+        folder = self._staged[table.address] = ScratchFolder(table.spark, f"{table.path}/{_STAGED}/{uuid.uuid4().hex}")
+        observation, named = Observation(), [value.alias(name) for name, value in measures.items()]
+        table.write_to(folder.path, rows.observe(observation, *named) if named else rows)
+        return observation.get if named else {}
+
+    def staged(self, table: Table) -> DataFrame:
+        """The rows that were added for a table, read from the very files that it will get."""
+        return table.spark.read.schema(table.layout.schema).parquet(self._staged[table.address].path)
+
+    def commit(self, load_id: str | None = None, **notes: object) -> None:
+        """Hand the tables their files, in the order in which they were added. The journal keeps the ``notes``."""
+        load_id, self._must_stay = load_id or uuid.uuid4().hex, True
+        self._journal.commit(load_id, {address: folder.path for address, folder in self._staged.items()}, notes)
+        self._journal.finish(load_id)
+        self._must_stay = False
+
+
+def append_together(load_id: str, *additions: tuple[Table, DataFrame], **notes: object) -> None:
     """Add rows to several tables as one load: to all of them or to none, and only once per id.
 
     The first table keeps the journal. A table with a ``load_id`` column gets the id, unless the rows bring their own.
     """
-    writers = {
-        table.path: table.writer(rows if "load_id" in rows.columns else rows.withColumn("load_id", F.lit(load_id)))
-        for table, rows in additions
-    }
-    additions[0][0].journal.load(load_id, writers)
+    keeper = additions[0][0]
+    if keeper.journal.finish(load_id) is not None:
+        return
+    with Load(keeper.journal) as load:
+
+        def add(number: int) -> None:
+            table, rows = additions[number]
+            load.add(table, rows if "load_id" in rows.columns else rows.withColumn("load_id", F.lit(load_id)))
+
+        side_by_side(keeper.spark, add, range(len(additions)))
+        load.commit(load_id, **notes)
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """``rows`` under a schema: matched by name at any depth, null where missing, without extras."""
+    given = dict(rows.dtypes)
+    if any(given[field.name] != field.dataType.simpleString() for field in schema if field.name in given):
+        return rows.to(schema)
+    # ``to`` rebuilds every list element by element, which is wasted where the types agree already.
+    missing = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in given}
+    return rows.select([missing[name].alias(name) if name in missing else name for name in schema.names])
+
+
+def read_declared(spark: SparkSession, address: str, schema: StructType) -> DataFrame:
+    """The rows at an address under a declared ``schema``, followed by any further partition columns."""
+    if not is_name(address):
+        return spark.read.schema(schema).parquet(address)
+    table = Table.open(spark, address)
+    partitions = StructType([table.layout.schema[name] for name in table.layout.partition_by])
+    return conform(table.read(), widened(schema, partitions))
 
 
 def read_partitions(spark: SparkSession, path: str, schema: StructType, column: str, values: Iterable) -> DataFrame:
@@ -180,10 +305,15 @@ def read_partitions(spark: SparkSession, path: str, schema: StructType, column:
     return reader.option("basePath", path).parquet(*folders) if folders else reader.parquet()
 
 
+def _record_layout(layout: Layout, file: Location) -> None:
+    file.write_text(json.dumps({"schema": layout.schema.jsonValue(), "partition_by": layout.partition_by}))
+
+
 def _stored_layout(folder: Location) -> Layout | None:
     """The layout recorded in ``folder``, or else that of the Parquet files which another tool left there."""
-    if (folder / _LAYOUT_FILE).exists():
-        description = json.loads((folder / _LAYOUT_FILE).read_text())
+    later = (folder / _LATER_LAYOUTS).visible_names()
+    if (file := folder / (f"{_LATER_LAYOUTS}/{later[-1]}" if later else _FIRST_LAYOUT)).exists():
+        description = json.loads(file.read_text())
         return Layout(StructType.fromJson(description["schema"]), tuple(description["partition_by"]))
     if not folder.visible_names():
         return None

@@ -1,50 +1,60 @@
-"""The standard places of the application's tables under one root folder."""
+"""The standard addresses of the application's tables: under one root folder, or in one database of the catalog."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from lanewise.config import FEEDS
 from lanewise.sources import layouts
 from lanewise.sources.archives import Archives
+from lanewise.sources.catalog import is_name
 from lanewise.sources.tables import Table
 
 
 @dataclass(frozen=True)
 class Warehouse:
+    """``root`` is a folder, or else, if it has no slash, the name of an existing database."""
+
     root: str
 
     @classmethod
     def create(cls, spark: SparkSession, root: str) -> "Warehouse":
-        """Make the archives, the feature table and the prediction table, unless they exist."""
+        """Make each feed's archive, quarantine and ledger, and the feature and prediction tables, unless they exist."""
         warehouse = cls(root)
-        for feed, layout in layouts.ARCHIVES.items():
-            Table.create(spark, warehouse.archives.path(feed), layout)
+        for feed in FEEDS:
+            Table.create(spark, warehouse.table(feed), layouts.ARCHIVES[feed])
+            Table.create(spark, warehouse.quarantine(feed), layouts.QUARANTINES[feed])
+            Table.create(spark, warehouse.ledger(feed), layouts.LEDGER)
         Table.create(spark, warehouse.features, layouts.FEATURES)
         Table.create(spark, warehouse.predictions, layouts.PREDICTIONS)
         return warehouse
 
+    def table(self, *name: str) -> str:
+        """The address ``root/a/b`` in a folder, and ``root.a_b`` in a database."""
+        return f"{self.root}.{'_'.join(name)}" if is_name(self.root) else "/".join([str(self.root), *name])
+
     @property
     def archives(self) -> Archives:
-        return Archives.under(self.root)
+        return Archives(*map(self.table, FEEDS))
 
     @property
     def features(self) -> str:
-        return f"{self.root}/features"
+        return self.table("features")
 
     @property
     def predictions(self) -> str:
-        return f"{self.root}/predictions"
+        return self.table("predictions")
 
     @property
     def set_aside(self) -> str:
-        return f"{self.root}/set_aside"
-
-    @property
-    def checkpoints(self) -> str:
-        return f"{self.root}/checkpoints"
+        return self.table("set_aside")
 
     def ledger(self, feed: str) -> str:
-        return f"{self.root}/ledgers/{feed}"
+        return self.table("ledgers", feed)
 
     def quarantine(self, table: str) -> str:
-        return f"{self.root}/quarantine/{table}"
+        return self.table("quarantine", table)
+
+    def checkpoints(self, spark: SparkSession) -> str:
+        """The folder in which the streams keep their progress."""
+        return f"{spark.catalog.getDatabase(self.root).locationUri if is_name(self.root) else self.root}/checkpoints"

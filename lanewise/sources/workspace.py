@@ -30,6 +30,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/lanewise-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+def new_database(spark: SparkSession, purpose: str) -> str:
+    """The name of a new, empty database in the session's catalog, whose tables lie in the shared folder."""
+    name = f"lanewise_{purpose}_{uuid.uuid4().hex}"
+    spark.sql("CREATE DATABASE IDENTIFIER(?) LOCATION ?", [name, new_folder(spark, purpose)])
+    return name
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """``rows`` computed once, written to the shared folder and read back.
 

@@ -13,7 +13,8 @@ from lanewise.operators.matching import readings_to_segments
 from lanewise.operators.network import Network
 from lanewise.schemas import DOUBLE, INSTANT, LONG, TEXT, record
 from lanewise.sources import layouts
-from lanewise.sources.tables import Layout, Table
+from lanewise.sources.catalog import Layout
+from lanewise.sources.tables import Table
 from lanewise.streaming.running import STATE_ON_DISK, Run, emission_time, with_event_clock
 
 INCIDENT_UPDATES = layouts.by_load(
