@@ -1,41 +1,48 @@
 """Loading of landed payloads: accepted rows go to a feed's archive and the others to its quarantine, once each."""
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lanewise.config import INCIDENTS, WEATHER
 from lanewise.functions.json_decoding import repeated_keys_allowed
 from lanewise.functions.times import publish_date
 from lanewise.ingest.readings import decode_readings
 from lanewise.ingest.responses import decode_incidents, decode_weather
-from lanewise.operators.frames import cached, greatest_per_key, use_all_cores
-from lanewise.session import parallelism
+from lanewise.operators.frames import cached, greatest_per_key, union_all, use_all_cores
+from lanewise.schemas import LONG, TEXT, record
+from lanewise.session import parallelism, side_by_side
 from lanewise.sources import layouts
+from lanewise.sources.archives import FeedSchema
+from lanewise.sources.integrity import find_damage
 from lanewise.sources.landing import list_daily_files, read_files, read_responses
-from lanewise.sources.tables import Table, append_together
+from lanewise.sources.tables import Load, Table
 from lanewise.sources.warehouse import Warehouse
 
 # The least and the most gzipped bytes whose lines one task decodes.
 GZIP_BYTES_PER_TASK = (2**19, 2**25)
 FILES_PER_LOAD = 5000
 
+# What stands in the quarantine for all the lines of a damaged file.
+_NOTICE = record(file_name=TEXT, reason=TEXT, publish_time=LONG)
 # Per JSON feed, its decoder and the columns that say where a decoded row came from.
 _DECODERS = {INCIDENTS: (decode_incidents, ("page_id", "position")), WEATHER: (decode_weather, ("response_id",))}
 
 
 class RejectedPayloadError(ValueError):
-    """A strict load met a payload that it would otherwise have quarantined."""
+    """A strict load met a payload or a file that it would otherwise have quarantined."""
 
 
 @dataclass(frozen=True)
 class Destination:
-    """The tables that a feed is loaded into. The ledger lists the loads that are complete."""
+    """The tables that a feed is loaded into. The ledger lists the loads that are complete, and the damaged files."""
 
     feed: str
     archive: Table
@@ -49,33 +56,57 @@ class Destination:
             feed,
             Table.open(spark, warehouse.archives.path(feed)),
             Table.create(spark, warehouse.quarantine(feed), layouts.QUARANTINES[feed]),
-            Table.create(spark, warehouse.ledger(feed), layouts.LEDGER),
+            Table.create(spark, warehouse.ledger(feed), layouts.LEDGER).widen(layouts.LEDGER.schema),
         )
 
-    def store(self, decoded: DataFrame, load_id: str, strict: bool = False, replace: bool = False) -> None:
-        """Route rows by their ``reason``. A ``strict`` load fails on a rejected row before it writes anything.
+    def current(self) -> tuple["Destination", FeedSchema]:
+        """The tables and the feed's schema as they are now. The archive has at least the fields of that schema."""
+        schema = FeedSchema.of(self.archive.spark, self.archive.path, self.feed)
+        return Destination(self.feed, self.archive.current(), self.quarantine, self.ledger), schema
 
-        If there is a load of this id already, this one is skipped, or else is to ``replace`` it whole. The ledger
-        counts rows by their own ``load_id`` column, which may name finer parts of the load, such as files.
+    def add(
+        self, decoded: DataFrame, parts: Mapping[str, Mapping], load_id: str | None = None, strict: bool = False
+    ) -> None:
+        """Route rows by their ``reason`` to archive and quarantine, and enter them in the ledger, all as one load.
+
+        The rows' own ``load_id`` column names their part of the load, such as their file. Each of the ``parts`` gets a
+        row in the ledger, with the given values and its counts. A ``strict`` load fails on a rejected row instead.
         """
-        rejected = F.col("reason").isNotNull()
+        with cached(decoded.withColumn("publish_date", publish_date())) as rows, Load(self.archive.journal) as load:
+            routes, tally = self._routes(rows, strict), _rows_per_part(len(parts))
+            counts = side_by_side(rows.sparkSession, lambda name: load.add(*routes[name], tally=tally), routes)
+            load.add(self.ledger, self._entries(parts, counts))
+            load.commit(load_id)
+
+    def replace(self, decoded: DataFrame, load_id: str, strict: bool = False) -> None:
+        """Like :meth:`add` for a load of one part, which takes the place of any earlier load of its id."""
+        counts = {}
         with cached(decoded.withColumn("publish_date", publish_date())) as rows:
-            if strict and (example := rows.where(rejected).select("load_id", "reason").first()):
-                raise RejectedPayloadError(f"{self.feed} load {example.load_id}: {example.reason}")
-            routes = [(self.archive, rows.where(~rejected)), (self.quarantine, rows.where(rejected))]
-            counts = [F.count_if(~rejected).alias("n_loaded"), F.count_if(rejected).alias("n_rejected")]
-            counts.append(F.current_timestamp().alias("recorded_at"))
-            if replace:
-                for table, routed in routes:
-                    table.replace_partitions(routed, load_id=[load_id])
-                self.ledger.append(rows.agg(F.lit(load_id).alias("load_id"), *counts))
-            else:
-                append_together(load_id, *routes, (self.ledger, rows.groupBy("load_id").agg(*counts)))
+            for name, (table, routed) in self._routes(rows, strict).items():
+                written = Observation()
+                table.replace_partitions(routed.observe(written, _rows_per_part(1).alias("tally")), load_id=[load_id])
+                counts[name] = written.get
+        self.ledger.append(self._entries({load_id: {}}, counts))
 
     def load_counts(self) -> DataFrame:
         """``load_id, n_loaded, n_rejected`` of each complete load, as it was last stored."""
-        latest = greatest_per_key(self.ledger.read(), ["load_id"], ["recorded_at", "n_loaded", "n_rejected"])
-        return latest.drop("recorded_at")
+        complete = self.ledger.read().where(F.col("damage").isNull())
+        return greatest_per_key(complete, ["load_id"], ["recorded_at", "n_loaded", "n_rejected"]).drop("recorded_at")
+
+    def _routes(self, rows: DataFrame, strict: bool) -> dict[str, tuple[Table, DataFrame]]:
+        rejected = F.col("reason").isNotNull()
+        if strict and (example := rows.where(rejected).select("load_id", "reason").first()):
+            raise RejectedPayloadError(f"{self.feed} load {example.load_id}: {example.reason}")
+        accepted, refused = rows.where(~rejected), rows.where(rejected)
+        return {"n_loaded": (self.archive, accepted), "n_rejected": (self.quarantine, refused)}
+
+    def _entries(self, parts: Mapping[str, Mapping], counts: Mapping[str, Mapping]) -> DataFrame:
+        tallies, now = {name: dict(measured["tally"]) for name, measured in counts.items()}, datetime.now(UTC)
+        entries = [
+            {"load_id": part, "recorded_at": now, **values, **{name: tallies[name].get(part, 0) for name in tallies}}
+            for part, values in parts.items()
+        ]
+        return _local_rows(self.ledger.spark, entries, layouts.LEDGER.schema)
 
 
 def with_envelope(rows: DataFrame, subscription: str, *origin: str) -> DataFrame:
@@ -89,14 +120,29 @@ def with_envelope(rows: DataFrame, subscription: str, *origin: str) -> DataFrame
     )
 
 
+def decode_messages(responses: DataFrame, feed: str, schema: FeedSchema, *carry: str) -> DataFrame:
+    """Incident pages or weather responses as archive rows under a feed's ``schema``, or with a ``reason`` against."""
+    decode, origin = _DECODERS[feed]
+    decoded = decode(use_all_cores(responses), schema.payload, *carry)
+    return with_envelope(decoded, f"{feed}-archive", *origin).withColumn("schema_version", F.lit(schema.version))
+
+
 def load_responses(
-    responses: DataFrame, destination: Destination, load_id: str, strict: bool = False, replace: bool = False
+    responses: DataFrame, destination: Destination, load_id: str, strict: bool = False, replacing: bool = False
 ) -> None:
-    """Decode incident pages or weather responses and store them as one load."""
-    decode, origin = _DECODERS[destination.feed]
+    """Decode incident pages or weather responses under the feed's newest schema, and store them as one load.
+
+    If there is a load of this id already, this one is skipped, unless it is ``replacing`` that one whole.
+    """
+    destination, schema = destination.current()
+    if not replacing and destination.archive.journal.finish(load_id) is not None:
+        return
     with repeated_keys_allowed(responses.sparkSession):
-        messages = with_envelope(decode(use_all_cores(responses)), f"{destination.feed}-archive", *origin)
-        destination.store(messages.withColumn("load_id", F.lit(load_id)), load_id, strict, replace)
+        messages = decode_messages(responses, destination.feed, schema).withColumn("load_id", F.lit(load_id))
+        if replacing:
+            destination.replace(messages, load_id, strict)
+        else:
+            destination.add(messages, {load_id: {}}, load_id, strict)
 
 
 def ingest_responses(landing: str, destination: Destination, load_id: str, strict: bool = False) -> None:
@@ -106,7 +152,7 @@ def ingest_responses(landing: str, destination: Destination, load_id: str, stric
     """
     archive = destination.archive
     responses = read_responses(archive.spark, landing, destination.feed)
-    load_responses(responses, destination, load_id, strict, replace="load_id" in archive.layout.partition_by)
+    load_responses(responses, destination, load_id, strict, replacing="load_id" in archive.layout.partition_by)
 
 
 def ingest_readings(
@@ -119,19 +165,57 @@ def ingest_readings(
     """Load the landed detector files of ``days``: by default of the local day before ``as_of``, for ``None`` all.
 
     The archive may have any layout. Files that are not in the ledger are loaded in groups of :data:`FILES_PER_LOAD`,
-    and a group reaches archive, quarantine and ledger together or not at all. Returns ``file_name, n_loaded,
-    n_rejected`` for the landed files of these days.
+    and a group reaches archive, quarantine and ledger together or not at all. A damaged file is quarantined by name
+    instead, holds back no other, and is tried again by every later run.
+
+    Returns ``file_name, n_loaded, n_rejected, status`` for every landed file of these days. The status is ``loaded`` by
+    this run, ``skipped`` with the counts of the earlier run that loaded it, or ``damaged``.
     """
-    spark, as_of = destination.archive.spark, as_of or datetime.now(UTC)
+    spark = destination.archive.spark
     destination.archive.journal.finish_interrupted()
     files = list_daily_files(spark, landing, days, as_of).withColumnRenamed("file_name", "load_id")
-    waiting = files.join(destination.ledger.read(), "load_id", "left_anti").hint("rebalance").toLocalIterator()
-    while sizes := dict(islice(waiting, FILES_PER_LOAD)):
-        readings = decode_readings(_split_large_files(read_files(spark, landing, list(sizes)), sum(sizes.values())))
-        rejected_line = F.when(F.col("reason").isNotNull(), F.col("line"))
-        by_file = readings.withColumns({"line": rejected_line, "load_id": F.col("file_name")})
-        destination.store(by_file, uuid.uuid4().hex, strict)
-    return destination.load_counts().join(files, "load_id", "left_semi").withColumnRenamed("load_id", "file_name")
+    known_damage = destination.ledger.read().where(F.col("damage").isNotNull()).groupBy(files.columns).count()
+    waiting = files.join(destination.load_counts(), "load_id", "left_anti").join(known_damage, files.columns, "left")
+    in_turn, outcomes = waiting.hint("rebalance").toLocalIterator(), []
+    while group := list(islice(in_turn, FILES_PER_LOAD)):
+        damaged = _load_files(landing, destination, group, strict)
+        outcomes += [{"load_id": name, "status": "damaged" if name in damaged else "loaded"} for name, *_ in group]
+
+    report = files.select("load_id").join(destination.load_counts(), "load_id", "left").fillna(0)
+    report = report.join(_local_rows(spark, outcomes, record(load_id=TEXT, status=TEXT)), "load_id", "left")
+    return report.fillna("skipped", ["status"]).withColumnRenamed("load_id", "file_name")
+
+
+def _load_files(landing: str, destination: Destination, files: Sequence[Row], strict: bool) -> set[str]:
+    """Load a group of ``files`` and return the damaged ones. Each is a name, a size, and whether that copy is known."""
+    (destination, schema), spark = destination.current(), destination.archive.spark
+    damage = find_damage(spark, landing, {name: size for name, size, _ in files})
+    if strict and damage:
+        raise RejectedPayloadError(f"{destination.feed} load {min(damage)}: {damage[min(damage)]}")
+    intact = {name: size for name, size, _ in files if name not in damage}
+    parts = {
+        name: {"file_size": size, "damage": damage.get(name)}
+        for name, size, on_record in files
+        if name in intact or not on_record
+    }
+    notices = [{"file_name": name, "reason": damage[name]} for name in parts if name in damage]
+    decoded = [_local_rows(spark, notices, _NOTICE)] if notices else []
+    if intact:
+        lines = _split_large_files(read_files(spark, landing, list(intact)), sum(intact.values()))
+        decoded.append(decode_readings(lines).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
+    if decoded:
+        stamps = {"load_id": F.col("file_name"), "schema_version": F.lit(schema.version)}
+        destination.add(union_all(decoded).withColumns(stamps), parts, strict=strict)
+    return set(damage)
+
+
+def _rows_per_part(n_parts: int) -> Column:
+    """Aggregates to ``(load_id, count)`` pairs. The sketch is exact, since it has room for all of them."""
+    return F.expr(f"approx_top_k(load_id, {n_parts}, {2 * n_parts + 8})")
+
+
+def _local_rows(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema))).coalesce(1)
 
 
 def _split_large_files(lines: DataFrame, total_bytes: int) -> DataFrame:

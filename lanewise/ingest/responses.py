@@ -3,8 +3,11 @@
 A body with a repeated key is malformed unless it is decoded under ``repeated_keys_allowed``, as the loading jobs do.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lanewise import schemas
 from lanewise.functions.common import first_failure
@@ -35,42 +38,44 @@ def with_events(pages: DataFrame) -> DataFrame:
     )
 
 
-def decode_incidents(pages: DataFrame) -> DataFrame:
+def decode_incidents(pages: DataFrame, payload: StructType = schemas.INCIDENT, *carry: str) -> DataFrame:
     """One row per element of each page's ``events``, at its ``position``, and one per page that has no such list.
 
     Rejected rows have a ``reason`` and their raw text in ``body``. A bad event does not take its page with it.
     """
-    body, events = F.col("body"), F.col("events")
+    feed_format, body, events = replace(INCIDENT_FORMAT, schema=payload), F.col("body"), F.col("events")
     fault = first_failure(malformed_body=F.col("document").isNotNull(), no_events=events.isNotNull())
     texts = F.from_json("text", "events array<string>")["events"]
     listed = with_events(pages).select(
         "page_id",
         "polled_at",
+        *carry,
         fault.alias("fault"),
         F.when(events.isNull(), body).alias("body"),
         F.arrays_zip(events.alias("document"), texts.alias("text")).alias("events"),
     )
     each = listed.select("*", F.posexplode_outer(events).alias("position", "event"))
     # The text of an element that is a JSON string has lost its quotes, and could pass for an object.
-    plain = INCIDENT_FORMAT.plainly_fits("event.text") & F.col("event.document").try_cast("struct<>").isNotNull()
+    plain = feed_format.plainly_fits("event.text") & F.col("event.document").try_cast("struct<>").isNotNull()
     return _decoded(
         each.where(F.col("position").isNotNull() | F.col("fault").isNotNull()),
-        origin=["page_id", "position"],
-        reason=F.coalesce("fault", F.when(~plain, INCIDENT_FORMAT.problem("event.document"))),
-        payload=INCIDENT_FORMAT.decode("event.text"),
+        origin=["page_id", "position", *carry],
+        reason=F.coalesce("fault", F.when(~plain, feed_format.problem("event.document"))),
+        payload=feed_format.decode("event.text"),
         raw_text=F.coalesce(body, "event.text"),
     )
 
 
-def decode_weather(responses: DataFrame) -> DataFrame:
+def decode_weather(responses: DataFrame, payload: StructType = schemas.WEATHER_REPORT, *carry: str) -> DataFrame:
     """One row per response. Those that depart from the schema in any way have a ``reason`` and keep their ``body``."""
-    checked = responses.withColumn("plain", WEATHER_FORMAT.plainly_fits("body"))
-    problem = F.when(F.col("document").isNull(), "malformed_body").otherwise(WEATHER_FORMAT.problem("document"))
+    feed_format = replace(WEATHER_FORMAT, schema=payload)
+    checked = responses.withColumn("plain", feed_format.plainly_fits("body"))
+    problem = F.when(F.col("document").isNull(), "malformed_body").otherwise(feed_format.problem("document"))
     return _decoded(
         checked.withColumn("document", F.when(~F.col("plain"), parse_document("body"))),
-        origin=["response_id"],
+        origin=["response_id", *carry],
         reason=F.when(~F.col("plain"), problem),
-        payload=WEATHER_FORMAT.decode("body"),
+        payload=feed_format.decode("body"),
         raw_text=F.col("body"),
     )
 

@@ -7,6 +7,7 @@ response, with the raw response text in ``body``.
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -14,7 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 from lanewise import schemas
 from lanewise.config import INCIDENTS, WEATHER
 from lanewise.functions.times import local_day
-from lanewise.sources.files import without_wildcards
+from lanewise.sources.files import Location, without_wildcards
 
 FILE_DAY_FORMAT = "%Y_%m_%d"
 RESPONSES = {INCIDENTS: schemas.INCIDENT_PAGE, WEATHER: schemas.WEATHER_RESPONSE}
@@ -27,28 +28,40 @@ def day_stamps(days: Sequence[date] | None = (), as_of: datetime | None = None)
     return [day.strftime(FILE_DAY_FORMAT) for day in sorted(set(days)) or [local_day(as_of) - timedelta(days=1)]]
 
 
-def _daily_reader(spark: SparkSession, days: Sequence[date] | None, as_of: datetime | None) -> DataFrameReader:
-    return spark.read.option("pathGlobFilter", f"*{{{','.join(day_stamps(days, as_of))}}}*")
+def _daily_pattern(days: Sequence[date] | None, as_of: datetime | None) -> str:
+    return f"*{{{','.join(day_stamps(days, as_of))}}}*"
 
 
-def _file_columns() -> list[Column]:
+def file_name() -> Column:
+    """The name of the file that a row is read from."""
     # Spark reports names percent-encoded, but leaves a plus sign as it is.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return [name.alias("file_name"), F.col("_metadata.file_size")]
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def _file_columns() -> list[Column]:
+    return [file_name(), F.col("_metadata.file_size")]
 
 
 def list_daily_files(
     spark: SparkSession, folder: str, days: Sequence[date] | None = (), as_of: datetime | None = None
 ) -> DataFrame:
-    """``file_name, file_size`` of the files that carry one of the :func:`day_stamps`, without opening any."""
-    return _daily_reader(spark, days, as_of).format("binaryFile").load(folder).select(_file_columns())
+    """``file_name, file_size`` of the files that carry one of the :func:`day_stamps`, without opening any.
+
+    Unlike Spark's readers, this does not overlook a file of no bytes.
+    """
+    if not (landing := Location(spark, folder)).exists():
+        raise FileNotFoundError(folder)
+    sizes = landing.file_sizes(_daily_pattern(days, as_of))
+    columns = {"file_name": pa.array(sizes, pa.string()), "file_size": pa.array(sizes.values(), pa.int64())}
+    return spark.createDataFrame(pa.table(columns))
 
 
 def select_daily_files(
     spark: SparkSession, folder: str, days: Sequence[date] | None = (), as_of: datetime | None = None
 ) -> DataFrame:
     """``file_name, file_size, line`` of the files that carry one of the :func:`day_stamps`. No others are opened."""
-    return _daily_reader(spark, days, as_of).text(folder).select(*_file_columns(), F.col("value").alias("line"))
+    lines = spark.read.text(folder, pathGlobFilter=_daily_pattern(days, as_of))
+    return lines.select(*_file_columns(), F.col("value").alias("line"))
 
 
 def read_files(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:

@@ -227,7 +227,7 @@ def test_each_detector_file_is_loaded_once_under_the_archives_own_schema(spark,
     land_file(landing, "b_2024_01_15.txt.gz", [STATION])
     report = loading.ingest_readings(str(landing), to, as_of=datetime(2024, 1, 16, 20))
 
-    assert_same_rows(report, [("a_2024_01_15.txt.gz", 2, 1), ("b_2024_01_15.txt.gz", 1, 0)])
+    assert_same_rows(report, [("a_2024_01_15.txt.gz", 2, 1, "skipped"), ("b_2024_01_15.txt.gz", 1, 0, "loaded")])
     assert_same_rows(to.archive.read().drop("load_id"), [(61.5, 101, None, date(2024, 1, 15))] * 3)
     assert_same_rows(to.quarantine.read().drop("load_id"), [("a_2024_01_15.txt.gz", "header", "too_few_cells")])
 
@@ -247,7 +247,7 @@ def test_an_archive_of_another_tool_gains_each_file_once_across_stops(spark, tmp
     for stop in (1, 5):
         with stopped_after_write(stop):
             loading.ingest_readings(str(landing), to, days=None)
-    assert_same_rows(loading.ingest_readings(str(landing), to, days=None), [(name, 1, 1) for name in names])
+    assert_same_rows(loading.ingest_readings(str(landing), to, days=None), [(name, 1, 1, "skipped") for name in names])
     assert_same_rows(spark.read.parquet(str(archive)), [(station, date(2024, 1, 15)) for station in (0, 1, 2, 7)])
     assert_same_rows(to.quarantine.read().select("file_name"), [(name,) for name in names])
     assert earlier_files < set(archive.rglob("*.parquet"))
