@@ -15,7 +15,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from lanewise.schemas import DOUBLE, LONG, TEXT
+from lanewise.schemas import BOOLEAN, DOUBLE, LONG, TEXT
 from lanewise.session import session_setting
 
 _NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
@@ -25,7 +25,9 @@ _PLAIN_VALUES = {
     TEXT: r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"',
     LONG: r"-?(?:0|[1-9]\d{0,17}+)",
     DOUBLE: r"-?(?:0|[1-9]\d{0,17}+)(?:\.\d{1,30}+)?+",
+    BOOLEAN: "(?:true|false)",
 }
+SCALAR_TYPES = tuple(_PLAIN_VALUES)
 _SPACE = r"[ \t\r\n]*+"
 
 # Per field type, its conversion from text. An integer may have been written as 2.0 or 1e3.
@@ -33,6 +35,7 @@ _FROM_TEXT = {
     TEXT: "{0}",
     LONG: "coalesce(try_cast({0} AS bigint), try_cast(try_cast({0} AS double) AS bigint))",
     DOUBLE: "try_cast({0} AS double)",
+    BOOLEAN: "try_cast({0} AS boolean)",
 }
 
 
@@ -174,8 +177,8 @@ def _let(name: str, value: str, body: str) -> str:
 
 def _fits(node: str, kind: DataType) -> str:
     """Whether a scalar suits its field. A number may be quoted, but must be finite, and whole for an integer."""
-    if kind == TEXT:
-        return f"schema_of_variant({node}) = 'STRING'"
+    if kind in (TEXT, BOOLEAN):
+        return f"schema_of_variant({node}) = '{kind.simpleString().upper()}'"
     text, number = f"try_cast({node} AS string)", f"try_cast({node} AS double)"
     is_number = f"{text} RLIKE r'{_NUMBER}'"
     if kind == LONG:

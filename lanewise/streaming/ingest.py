@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lanewise.functions.times import publish_date
 from lanewise.ingest.loading import Destination, load_responses, with_envelope
+from lanewise.sources.archives import schema_version
 from lanewise.sources.landing import stream_responses
 from lanewise.sources.tables import Table
 from lanewise.streaming.running import Run, emission_time
@@ -29,6 +30,7 @@ def stream_archive(payloads: DataFrame, archive: Table, subscription: str, run:
     def store(batch: DataFrame, load_id: str) -> None:
         numbered = batch.withColumns({"load_id": F.lit(load_id), "sequence": F.monotonically_increasing_id()})
         messages = with_envelope(numbered, subscription, "load_id", "sequence")
-        archive.append_once(messages.withColumn("publish_date", publish_date()), load_id)
+        stamps = {"publish_date": publish_date(), "schema_version": F.lit(schema_version(archive))}
+        archive.current().append_once(messages.withColumns(stamps), load_id)
 
     return run.start(payloads.withColumn("publish_time", emission_time()), store, subscription)
