@@ -72,17 +72,27 @@ def incident_score_series(features: DataFrame, segments: SegmentChoice = None) -
     return order_series(select_segments(features, segments), vector.decode("incident_score").alias("event_score"))
 
 
-def segment_overview(features: DataFrame, predictions: DataFrame, segments: SegmentChoice = None) -> DataFrame:
-    """The three series on one time axis. A union and one aggregation, so repeated keys never multiply."""
-    key = ["segment_id", "timestamp", "metadata_version"]
+def segment_overview(
+    features: DataFrame, predictions: DataFrame, segments: SegmentChoice = None, colocated: bool = False
+) -> DataFrame:
+    """The three series on one time axis. A union and one aggregation, so repeated keys never multiply.
+
+    ``colocated`` logs have the same buckets of segments, and are lined up bucket by bucket without a shuffle.
+    """
+    key, series = ["segment", "timestamp", "metadata_version"], ["actual_speed", "event_score", "prediction"]
+    # A union keeps the buckets of its sides only through a renamed column, and only if each side is aggregated first.
+    own_key = [F.col("segment_id").alias("segment"), *key[1:]]
     measured = select_segments(features, segments).select(
-        *key, vector.decode("speed").alias("actual_speed"), vector.decode("incident_score").alias("event_score")
+        *own_key, vector.decode("speed").alias("actual_speed"), vector.decode("incident_score").alias("event_score")
     )
     predicted = drop_speed_outliers(select_segments(predictions, segments), "output")
-    series = ["actual_speed", "event_score", "prediction"]
-    both = union_all([measured, predicted.select(*key, F.col("output").alias("prediction"))])
-    lined_up = both.groupBy(key).agg(*[F.max(name).alias(name) for name in series])
-    return lined_up.select("segment_id", _time(), "metadata_version", *series)
+    sides = [measured, predicted.select(*own_key, F.col("output").alias("prediction"))]
+
+    def per_key(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key).agg(*[F.max(name).alias(name) for name in series if name in rows.columns])
+
+    lined_up = per_key(union_all(map(per_key, sides) if colocated else sides))
+    return lined_up.select(F.col("segment").alias("segment_id"), _time(), "metadata_version", *series)
 
 
 def congestion_bands(features: DataFrame, network: Network) -> DataFrame:

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
+from lanewise.sources.files import Location
 from lanewise.sources.journal import Journal
 from lanewise.sources.tables import Table
 
@@ -26,3 +27,18 @@ def stopped_after_write(number: int, to: str = ""):
         patch.setattr(Table, "replace_partitions", then_die(Table.replace_partitions, lambda given: given[0].path))
         patch.setattr(Journal, "publish", then_die(Journal.publish, lambda given: given[-1].path))
         yield
+
+
+@contextmanager
+def stopped_after_move(number: int):
+    """Expect the block to die when it has renamed ``number`` files."""
+    moves, move = itertools.count(1), Location.move_to
+
+    def dying(source: Location, target: Location) -> None:
+        if next(moves) > number:
+            raise RuntimeError("stopped by the test")
+        move(source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
+        patch.setattr(Location, "move_to", dying)
+        yield
