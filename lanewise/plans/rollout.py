@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from lanewise import schemas
 from lanewise.analytics.metadata import segment_changes
+from lanewise.config import MICROS
 from lanewise.functions import vector
-from lanewise.functions.times import publish_date, utc_dates
+from lanewise.functions.times import epoch_micros, publish_date, utc_dates
 from lanewise.operators.frames import shuffled, union_all
 from lanewise.operators.network import Network, read_metadata
 from lanewise.plans.features import build_features
 from lanewise.plans.predictions import PredictionTables
-from lanewise.sources.archives import Archives, read_published
-from lanewise.sources.tables import Table
+from lanewise.sources.archives import Archives
+from lanewise.sources.tables import Table, read_declared
 from lanewise.sources.warehouse import Warehouse
 from lanewise.sources.workspace import intermediates
 
@@ -41,8 +42,11 @@ def roll_out_version(
     table, changes = Table.open(spark, warehouse.features), segment_changes(old, new)
 
     def stored(version: int, first: date | datetime, last: date | datetime) -> DataFrame:
-        rows = read_published(spark, table.path, schemas.FEATURE_MESSAGE, first, last)
-        return rows.where(F.col("metadata_version") == version).drop("publish_date")
+        """The rows of a range of window ends, as a batch job would have published them. A stream does so later."""
+        lower, upper = (-(-epoch_micros(moment) // MICROS) for moment in (first, last))
+        wanted = (F.col("metadata_version") == version) & (F.col("timestamp") >= lower) & (F.col("timestamp") < upper)
+        rows = read_declared(spark, table.address, schemas.FEATURE_MESSAGE).where(wanted)
+        return rows.withColumn("publish_time", F.col("timestamp") * MICROS).drop("publish_date")
 
     with intermediates(spark, "roll-out") as keep:
         is_kept = F.col("change") == "kept"

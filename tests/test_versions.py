@@ -4,8 +4,12 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lanewise import schemas
+from lanewise.config import DAY, MICROS
+from lanewise.functions.times import publish_date
+from lanewise.operators.network import Network, read_metadata
 from lanewise.operators.scoring import predict_speed
 from lanewise.plans.archives import write_partitioned
 from lanewise.plans.features import build_features, replace_day, run_features
@@ -70,6 +74,21 @@ def test_a_roll_out_rebuilds_only_what_changed_and_adds_nothing_when_repeated(sp
     assert old_files < set(Path(warehouse.features).rglob("*.parquet"))
 
 
+def test_a_roll_out_carries_over_the_rows_that_a_stream_published_long_after_their_window(spark, warehouse):
+    batch, streamed = Table.open(spark, warehouse.features), Warehouse.create(spark, f"{warehouse.root}/streamed")
+    emitted = batch.read().withColumn("publish_time", F.lit((T + 30 * DAY) * MICROS))
+    Table.open(spark, streamed.features).append(emitted.withColumn("publish_date", publish_date()))
+    metadata = f"{warehouse.root}/metadata"
+    roll_out_version(spark, 3, 4, MONDAY, TUESDAY, warehouse.archives, metadata, streamed)
+
+    network = Network.load(read_metadata(spark, metadata), 4)
+    fresh = build_features(spark, MONDAY, TUESDAY, network, warehouse.archives)
+    rolled_out = Table.open(spark, streamed.features).read().where("metadata_version = 4")
+    assert_same_rows(rolled_out.select(fresh.columns), fresh)
+    scored = Table.open(spark, streamed.predictions).read().select(schemas.PREDICTION.names)
+    assert_same_rows(scored, predict_speed(fresh, network).select(schemas.PREDICTION.names))
+
+
 def test_the_rolled_out_sample_equals_both_versions_built_from_scratch(spark):
     data, key = Dataset(spark, data_folder("sf0.01")), ["segment_id", "timestamp"]
     old, new = (
