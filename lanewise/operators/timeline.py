@@ -3,16 +3,18 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanewise.config import MICROS
-from lanewise.functions.times import floor_divide, utc_date
+from lanewise.functions.times import utc_date
 from lanewise.operators.frames import broadcast_limit, salted_join
 
-# On average a slice reaches into three buckets at most, and each such row is four longs and a header.
-_BYTES_PER_SLICE = 3 * 48
+# A slice reaches into two buckets at most, and each such row is five longs and a header.
+_BYTES_PER_SLICE = 2 * 56
+# The slices of one class differ in width by less than this factor.
+_WIDTH_CLASS_RATIO = 4.0
 
 
 def rescale_timeline(ticks: DataFrame) -> DataFrame:
@@ -32,47 +34,67 @@ def strip_envelope(rows: DataFrame, payload: StructType, *keep: str) -> DataFram
     return rows.select(*payload.names, *keep)
 
 
+def finished_runs(ticks: DataFrame) -> DataFrame:
+    """``run_name, finished``: whether one of a run's ticks has reached its end, so that its schedule can be paused."""
+    return rescale_timeline(ticks).groupBy("run_name").agg(F.bool_or(F.col("phase") == "after").alias("finished"))
+
+
+def tick_slices(ticks: DataFrame, interval: timedelta | None = None, shift: timedelta = timedelta()) -> DataFrame:
+    """``tick_id, run_name, tick, slice_start, slice_end`` of the active ticks, the bounds in epoch microseconds.
+
+    A slice ends at its tick's moment plus ``shift``. It is as long as ``interval``, or else as ``fetch_minutes``.
+    """
+    active, microsecond = rescale_timeline(ticks).where(F.col("phase") == "active"), timedelta(microseconds=1)
+    end = F.unix_micros("simulated_time") + shift // microsecond
+    width = F.col("fetch_minutes") * 60 * MICROS if interval is None else F.lit(interval // microsecond)
+    return active.select("tick_id", "run_name", "tick", (end - width).alias("slice_start"), end.alias("slice_end"))
+
+
 @dataclass(frozen=True)
 class Slices:
-    """The stretches of publish time, in epoch microseconds, that the active ticks of a schedule re-emit."""
+    """Measured :func:`tick_slices`: how many they are, what they span, and the widest in each class of width."""
 
     rows: DataFrame
     count: int
     first: int
     last: int
-    mean_width: int
+    widths: tuple[int, ...]
 
     @classmethod
-    def of(cls, ticks: DataFrame, interval: timedelta | None = None, shift: timedelta = timedelta()) -> "Slices":
-        """``tick_id, run_name, slice_start, slice_end`` of the active ticks.
-
-        A slice ends at its tick's moment plus ``shift``. It is as long as ``interval``, or else as ``fetch_minutes``.
-        """
-        active, microsecond = rescale_timeline(ticks).where(F.col("phase") == "active"), timedelta(microseconds=1)
-        end = F.unix_micros("simulated_time") + shift // microsecond
-        width = F.col("fetch_minutes") * 60 * MICROS if interval is None else F.lit(interval // microsecond)
-        rows = active.select("tick_id", "run_name", (end - width).alias("slice_start"), end.alias("slice_end"))
-        mean_width = F.ceil(F.avg(F.greatest(width, F.lit(1))))
-        count, first, last, mean_width = active.agg(F.count("*"), F.min(end - width), F.max(end), mean_width).first()
-        return cls(rows, count, first or 0, last or 0, mean_width or 1)
+    def of(cls, rows: DataFrame) -> "Slices":
+        classes = rows.groupBy(F.ceil(F.log(_WIDTH_CLASS_RATIO, _width())))
+        measured = classes.agg(F.count("*"), F.min("slice_start"), F.max("slice_end"), F.max(_width())).collect()
+        _, counts, starts, ends, widths = zip(*measured or [(None, 0, 0, 0, 1)])
+        return cls(rows, sum(counts), min(starts), max(ends), tuple(sorted(widths)))
 
     def select(self, archive: DataFrame, include_start: bool = False) -> DataFrame:
-        """Each archived row once per slice that holds its ``publish_time``, with that slice's ``tick_id``.
+        """Each archived row once per slice that holds its ``publish_time``, with ``tick_id`` and ``slice_offset``.
 
         Both bounds are exclusive, so a row on the edge of two touching slices is in neither, unless ``include_start``.
-        The range join is an equi-join on time buckets as long as the mean slice.
+        The range join is an equi-join on time buckets. Each class of width has its own, so that a row meets only the
+        slices near it, however wide some others are.
         """
         published, start, end = F.col("publish_time"), F.col("slice_start"), F.col("slice_end")
         wanted = archive.where(published.between(self.first, self.last))
         if "publish_date" in archive.columns:
             dates = [utc_date(F.lit(micros // MICROS)) for micros in (self.first, self.last)]
             wanted = wanted.where(F.col("publish_date").between(*dates))
-        wanted = wanted.withColumn("time_bucket", floor_divide(published, self.mean_width))
-        reached = F.sequence(*(floor_divide(bound, self.mean_width) for bound in (F.least(start, end), end)))
-        buckets = self.rows.select("tick_id", start, end, F.explode(reached).alias("time_bucket"))
+
+        def bucket(moment: Column) -> Column:
+            return F.call_function("div", moment - self.first, F.col("bucket_width"))
+
+        widths, key = F.lit(list(self.widths)).cast("array<long>"), ["bucket_width", "time_bucket"]
+        wanted = wanted.withColumn("bucket_width", F.explode(widths)).withColumn("time_bucket", bucket(published))
+        own_width = F.filter(widths, lambda width: width >= _width())[0].alias("bucket_width")
+        reached = F.explode(F.sequence(bucket(F.least(start, end)), bucket(end)))
+        buckets = self.rows.select("tick_id", start, end, own_width).withColumn("time_bucket", reached)
         if self.count * _BYTES_PER_SLICE <= broadcast_limit(archive.sparkSession):
-            candidates = wanted.join(F.broadcast(buckets), "time_bucket")
+            candidates = wanted.join(F.broadcast(buckets), key)
         else:
-            candidates = salted_join(wanted, buckets, ["time_bucket"], archive.columns, "inner")
+            candidates = salted_join(wanted, buckets, key, archive.columns, "inner")
         inside = ((published >= start) if include_start else (published > start)) & (published < end)
-        return candidates.where(inside).select(*archive.columns, "tick_id")
+        return candidates.where(inside).select(*archive.columns, "tick_id", (published - start).alias("slice_offset"))
+
+
+def _width() -> Column:
+    return F.greatest(F.col("slice_end") - F.col("slice_start"), F.lit(1))

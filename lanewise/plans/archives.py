@@ -1,37 +1,36 @@
-"""Upkeep of the archives: their layout, their invalid rows, and their playback into streams."""
-
-import math
-from collections.abc import Mapping
-from dataclasses import dataclass
-from datetime import timedelta
+"""Upkeep of the archives: their layout and their invalid rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from lanewise import schemas
 from lanewise.functions.times import publish_date
 from lanewise.operators.feeds import invalid_rows
 from lanewise.operators.frames import union_all
-from lanewise.operators.timeline import Slices, strip_envelope
-from lanewise.session import parallelism, side_by_side
+from lanewise.session import side_by_side
 from lanewise.sources import layouts
 from lanewise.sources.archives import Archives, Feeds
-from lanewise.sources.tables import Layout, Table
-from lanewise.sources.workspace import materialize
-
-ROWS_PER_FILE = 2_000_000
+from lanewise.sources.tables import Load, Table
 
 
-def write_partitioned(spark: SparkSession, feeds: Feeds, archives: Archives, load_id: str = "import") -> Feeds:
-    """Store each feed whole in an archive partitioned by publish date, and return the archives as stored.
+def write_partitioned(spark: SparkSession, feeds: Feeds, archives: Archives, load_id: str | None = None) -> Feeds:
+    """Add each feed whole to an archive partitioned by publish date, and return the archives as stored.
 
-    A rerun adds nothing. Feeds grow in time order, so a task sees few dates and nothing is shuffled.
+    An import is known by a digest of its rows, taken as they are staged: the same rows add nothing a second time, and
+    any others are added. With a ``load_id`` it is known by that, and other rows under a known id are refused. Feeds
+    grow in time order, so a task sees few dates and nothing is shuffled.
     """
 
     def write(feed: str) -> DataFrame:
-        table = Table.create(spark, archives.path(feed), layouts.ARCHIVES[feed])
-        table.append_once(feeds[feed].withColumn("publish_date", publish_date()), load_id)
+        table, rows = Table.create(spark, archives.path(feed), layouts.ARCHIVES[feed]), feeds[feed]
+        digest = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*sorted(rows.columns)).cast("decimal(38, 0)")))
+        stamped = rows.withColumns({"publish_date": publish_date(), "load_id": F.lit(load_id or "import")})
+        with Load(table.journal) as load:
+            content = load.add(table, stamped, digest=digest)
+            known_as = load_id or f"import of {content['digest']}"
+            if (earlier := table.journal.finish(known_as)) is None:
+                load.commit(known_as, **content)
+            elif earlier != content:
+                raise ValueError(f"{table.address} has a load {load_id} already, with other rows")
         return table.read()
 
     return side_by_side(spark, write, feeds)
@@ -60,70 +59,3 @@ def quarantine_invalid_rows(spark: SparkSession, feeds: Feeds, folder: str) -> F
         return spark.read.schema(invalid.schema).parquet(f"{folder}/{feed}")
 
     return side_by_side(spark, write, feeds)
-
-
-@dataclass(frozen=True)
-class Playback:
-    """An archive or log to re-emit: its rows, their payload's schema, where they go, and how much a tick fetches.
-
-    Without an ``interval``, each tick's own ``fetch_minutes`` hold.
-    """
-
-    rows: DataFrame
-    payload: StructType
-    destination: str
-    interval: timedelta | None = None
-
-
-def play_back(
-    sources: Mapping[str, Playback],
-    ticks: DataFrame,
-    include_start: bool = False,
-    shift: timedelta = timedelta(),
-    load_id: str = "backfill",
-) -> DataFrame:
-    """Re-emit each active tick's slice of every source, moved in time by ``shift``. A rerun of a load adds nothing.
-
-    A destination is a table of the unchanged payloads with one partition per ``tick_id``, which appears all at once. A
-    consumer can take those one by one, or follow the table as a stream. Returns the number of rows and their span of
-    publish times for every active tick and ``feed``, empty slices included.
-    """
-    spark = ticks.sparkSession
-    slices = {interval: Slices.of(ticks, interval, shift) for interval in {one.interval for one in sources.values()}}
-
-    def emit(name: str) -> DataFrame:
-        source = sources[name]
-        emitted = slices[source.interval].select(source.rows, include_start)
-        counts = emitted.groupBy("tick_id").agg(
-            F.count("*").alias("n_rows"),
-            F.min("publish_time").alias("first_publish_time"),
-            F.max("publish_time").alias("last_publish_time"),
-        )
-        counts = materialize(counts, "slice-counts")
-        n_files = math.ceil((counts.agg(F.max("n_rows")).first()[0] or 1) / ROWS_PER_FILE)
-        # Small slices cost their files rather than their bytes, so adaptive execution must not merge the tasks.
-        dealt = strip_envelope(emitted, source.payload, "tick_id").repartition(
-            parallelism(spark), "tick_id", F.pmod(F.xxhash64(*source.payload.names), F.lit(n_files))
-        )
-        layout = Layout(schemas.record(source.payload, tick_id=schemas.LONG), ("tick_id",))
-        Table.create(spark, source.destination, layout).append_once(dealt, load_id)
-        expected = slices[source.interval].rows.withColumn("feed", F.lit(name))
-        return expected.join(counts.withColumn("feed", F.lit(name)), ["tick_id", "feed"], "left").fillna({"n_rows": 0})
-
-    return union_all(side_by_side(spark, emit, sources).values())
-
-
-def backfill_slices(
-    feeds: Feeds,
-    ticks: DataFrame,
-    folder: str,
-    include_start: bool = False,
-    intervals: Mapping[str, timedelta] | None = None,
-) -> DataFrame:
-    """:func:`play_back` to ``folder/<name>`` for any of the three feeds, ``features`` and ``predictions``."""
-    payloads = schemas.PAYLOADS | {"features": schemas.FEATURE, "predictions": schemas.PREDICTION}
-    sources = {
-        name: Playback(rows, payloads[name], f"{folder}/{name}", (intervals or {}).get(name))
-        for name, rows in feeds.items()
-    }
-    return play_back(sources, ticks, include_start)

@@ -1,5 +1,5 @@
 import shutil
-from datetime import date, timedelta
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,26 +7,13 @@ import pytest
 
 from lanewise import schemas
 from lanewise.config import DAY, MICROS
-from lanewise.operators.timeline import rescale_timeline
 from lanewise.plans import upserts
-from lanewise.plans.archives import backfill_slices, quarantine_invalid_rows
+from lanewise.plans.archives import quarantine_invalid_rows, write_partitioned
+from lanewise.sources.archives import Archives
 from lanewise.sources.files import ScratchFolder
 from lanewise.sources.tables import Table
 from lanewise.sources.workspace import intermediates, materialize, shared_folder
-from tests.building import (
-    T,
-    detector_time,
-    feature,
-    feeds_of,
-    frame,
-    incident,
-    instant,
-    land_file,
-    network_of,
-    reading,
-    report,
-    segment,
-)
+from tests.building import T, detector_time, feeds_of, frame, incident, land_file, network_of, reading, report, segment
 from tests.comparing import assert_same_rows
 from tests.failing import stopped_after_write
 
@@ -157,43 +144,16 @@ def test_quarantine_keeps_whole_invalid_rows(spark, tmp_path):
     assert (row.base, row.weather[0].main, row.reason) == ("kept", "Hail", "condition")
 
 
-def ticks(spark, *offsets: float):
-    run = (instant(T + DAY), instant(T), instant(T + 1200), 10, 10)
-    return frame(
-        spark, [(n, "run", instant(T + DAY + offset), *run) for n, offset in enumerate(offsets)], schemas.REPLAY_TICK
-    )
+def test_a_second_import_is_stored_or_refused_and_a_repeated_one_adds_nothing(spark, tmp_path):
+    def imported(*stations: int, load_id: str | None = None) -> list[int]:
+        feeds = {"readings": feeds_of(spark, [reading(station, T, 50.0) for station in stations])["readings"]}
+        stored = write_partitioned(spark, feeds, Archives.under(str(tmp_path)), load_id)["readings"]
+        return sorted(row.station_id for row in stored.collect())
 
-
-def test_a_run_is_active_from_its_start_up_to_its_end(spark):
-    scaled = rescale_timeline(ticks(spark, -0.5, 0, 119.5, 120)).select("simulated_time", "phase")
-    phases = {-5: "before", 0: "active", 1195: "active", 1200: "after"}
-    assert_same_rows(scaled, [(instant(T + offset), phase) for offset, phase in phases.items()])
-
-
-@pytest.mark.parametrize(
-    ("include_start", "emitted"), [(False, [(0, -1), (1, 1)]), (True, [(0, -600), (0, -1), (1, 0), (1, 1)])]
-)
-def test_backfill_emits_bare_payloads_and_counts_them(spark, tmp_path, include_start, emitted):
-    feeds = feeds_of(spark, [reading(offset, T + offset, 50.0) for offset in (-601, -600, -1, 0, 1, 600)])
-    counts = backfill_slices(feeds, ticks(spark, 0, 60, 120), str(tmp_path), include_start)
-    written = spark.read.parquet(str(tmp_path / "readings"))
-    assert written.columns == [*schemas.READING.names, "tick_id"]
-    assert_same_rows(written.select("tick_id", "station_id"), emitted)
-    expected = [(tick, feed, len(emitted) // 2 * (feed == "readings")) for tick in (0, 1) for feed in feeds]
-    assert_same_rows(counts.select("tick_id", "feed", "n_rows"), expected)
-
-
-def test_backfill_takes_logs_with_an_interval_each_and_resumes_tick_by_tick(spark, tmp_path):
-    offsets = (-1000, -100, 500)
-    sources = {
-        "readings": feeds_of(spark, [reading(offset, T + offset, 50.0) for offset in offsets])["readings"],
-        "features": frame(spark, [feature(offset, T + offset, 50.0) for offset in offsets], schemas.FEATURE_MESSAGE),
-    }
-    arguments = (sources, ticks(spark, 0, 60), str(tmp_path), False, {"features": timedelta(minutes=20)})
-    with stopped_after_write(1):
-        backfill_slices(*arguments)
-    counts = backfill_slices(*arguments).select("tick_id", "feed", "n_rows")
-    assert_same_rows(counts, [(tick, *count) for tick in (0, 1) for count in (("readings", 1), ("features", 2))])
-    second_tick = spark.read.parquet(str(tmp_path / "features" / "tick_id=1"))
-    assert second_tick.columns == schemas.FEATURE.names
-    assert_same_rows(second_tick.select("segment_id"), [(-100,), (500,)])
+    assert imported() == []
+    assert imported(1, 1, 2) == imported(2, 1, 1) == [1, 1, 2]
+    assert imported(3, 3, 2) == [1, 1, 2, 2, 3, 3]
+    assert imported(4, load_id="monday") == imported(4, load_id="monday") == [1, 1, 2, 2, 3, 3, 4]
+    with pytest.raises(ValueError, match="monday already, with other rows"):
+        imported(5, load_id="monday")
+    assert not data_files(tmp_path / "readings" / "_loads")
