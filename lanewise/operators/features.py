@@ -48,6 +48,9 @@ RECENCY = {
     INCIDENTS: ["event_time"],
     WEATHER: ["event_time", "condition", "visibility"],
 }
+# Of the terms of one segment and window with the same source, only the one of the greatest rank counts.
+TERM_SOURCE = ["station_id", "event_type"]
+TERM_RANK = ["event_time", "average_speed", "score", "condition", "visibility"]
 _SEGMENT_SIZE = ["length", "total_weight"]
 _SEGMENT_WINDOW = ["segment_id", "window_end"]
 
@@ -85,6 +88,8 @@ def _station_terms(latest: DataFrame, network: Network) -> DataFrame:
     return matching.readings_to_segments(latest, network, _SEGMENT_SIZE).select(
         *_SEGMENT_WINDOW,
         *_SEGMENT_SIZE,
+        *SOURCE_KEYS[READINGS],
+        *RECENCY[READINGS],
         F.when(speed.isNotNull(), F.col("weight")).alias("measured_miles"),
         (F.col("weight") / speed).alias("measured_hours"),
     )
@@ -172,42 +177,47 @@ def calendar_features(instant: Column) -> list[Column]:
     return [times.local_weekday(instant).alias("weekday"), times.local_hour(instant).alias("hour")]
 
 
-def named_features(latest: Feeds, network: Network, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """One column per block of the vector, for each segment and window that any feed's latest observations reach."""
-    conditions = F.lit(list(WEATHER_CONDITIONS))
+def _condition_code(label: Column) -> Column:
+    return F.array_position(F.lit(list(WEATHER_CONDITIONS)), label).cast("int")
 
-    def code_of(label: Column) -> Column:
-        return F.array_position(conditions, label).cast("int")
 
-    coded = before_fan_out(latest[WEATHER]).withColumn("condition_code", code_of(F.col("condition")))
+def segment_terms(latest: Feeds, network: Network, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """What each feed's latest observations contribute to each segment and window that they reach."""
+    coded = before_fan_out(latest[WEATHER]).withColumn("condition_code", _condition_code(F.col("condition")))
     weather = matching.weather_to_segments(coded, network, _SEGMENT_SIZE, spread_by=["window_end"])
-    terms = union_all(
+    return union_all(
         [
             _station_terms(latest[READINGS], network),
             _scored_incidents(latest[INCIDENTS], network, settings),
-            weather.select(*_SEGMENT_WINDOW, *_SEGMENT_SIZE, "condition_code", "visibility"),
+            weather.select(*_SEGMENT_WINDOW, *_SEGMENT_SIZE, *RECENCY[WEATHER], "condition_code"),
         ]
     )
+
+
+def fold_terms(terms: DataFrame, *carry: str) -> DataFrame:
+    """One column per block of the vector for each segment and window, from its :func:`segment_terms`."""
     # A segment has one city, so a group holds at most one weather row and the two maxima both come from it.
-    merged = terms.groupBy(_SEGMENT_WINDOW).agg(
+    merged = terms.groupBy(*_SEGMENT_WINDOW, *carry).agg(
         _harmonic_speed().alias("speed"),
         _worst_incident().alias("worst"),
         F.max("condition_code").alias("condition_code"),
         F.max("visibility").alias("visibility"),
     )
     any_incident = F.col("worst.score").isNotNull()
+    code = F.coalesce("condition_code", _condition_code(F.lit(DEFAULT_CONDITION)))
     return merged.select(
         *_SEGMENT_WINDOW,
+        *carry,
         F.when(any_incident, F.col("worst.event_type")).otherwise(NO_INCIDENT).alias("incident_type"),
         F.zeroifnull("worst.score").alias("incident_score"),
         "speed",
-        F.element_at(conditions, F.coalesce("condition_code", code_of(F.lit(DEFAULT_CONDITION)))).alias("condition"),
+        F.element_at(F.lit(list(WEATHER_CONDITIONS)), code).alias("condition"),
         F.coalesce("visibility", F.lit(DEFAULT_VISIBILITY)).alias("visibility"),
         *calendar_features(F.col("window_end")),
     )
 
 
-def assemble_features(named: DataFrame, version: int) -> DataFrame:
+def assemble_features(named: DataFrame, version: int, *carry: str) -> DataFrame:
     """Named features as stored feature rows, published at their window's end."""
     return with_costly_column(named, "coefficients", vector.encode()).select(
         "segment_id",
@@ -215,22 +225,13 @@ def assemble_features(named: DataFrame, version: int) -> DataFrame:
         "coefficients",
         F.lit(version).cast("long").alias("metadata_version"),
         (F.col("window_end") * MICROS).alias("publish_time"),
+        *carry,
     )
 
 
 def features_from_latest(latest: Feeds, network: Network, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Feature rows from each feed's latest observations per source and window."""
-    return assemble_features(named_features(latest, network, settings), network.version)
-
-
-def reached_windows(latest: Feeds, network: Network, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The distinct ``segment_id, window_end`` whose features these observations go into."""
-    reached = [
-        matching.readings_to_segments(latest[READINGS], network),
-        matching.incidents_to_segments(latest[INCIDENTS], network, settings.radius_miles),
-        matching.weather_to_segments(latest[WEATHER], network, spread_by=["window_end"]),
-    ]
-    return union_all(rows.select(_SEGMENT_WINDOW) for rows in reached).distinct()
+    return assemble_features(fold_terms(segment_terms(latest, network, settings)), network.version)
 
 
 def segment_features(

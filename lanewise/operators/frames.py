@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +74,22 @@ def thin_repeats(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(distinct, rows.schema.toNullable())
 
 
+def thin_to_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Of each Arrow batch, the row per key with the greatest ``order`` (nulls lowest). Nothing is shuffled.
+
+    This is the partial step that a stream's keyed state lacks, where all rows of a hot key would go to one task.
+    """
+
+    def greatest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ranked = batch.sort_by([(name, "descending") for name in order])
+            numbered = pa.table(ranked.select(keys)).append_column("row", pa.array(np.arange(len(ranked))))
+            winners = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield ranked.take(winners["row_min"].combine_chunks())
+
+    return rows.mapInArrow(greatest, rows.schema.toNullable())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the several actions of a block. Lost blocks are recomputed from their lineage."""

@@ -17,10 +17,9 @@ from lanewise.operators.network import Network
 from lanewise.sources import layouts
 from lanewise.sources.archives import Feeds
 from lanewise.sources.tables import Table, append_together
+from lanewise.streaming.monitoring import count_arrivals
 from lanewise.streaming.observations import RECENCY, SET_ASIDE, SOURCE, by_feed, count_set_aside, judged_observations
-from lanewise.streaming.running import Run, emission_time, with_event_clock
-
-_NAME = "features"
+from lanewise.streaming.running import Run, Watermarks, emission_time, event_clock_lag, with_event_clock
 
 
 def stream_features(
@@ -46,20 +45,25 @@ def stream_features(
 
     def store(batch: DataFrame, load_id: str) -> None:
         with cached(batch) as rows:
-            closed_until = run.closed_before(spark, _NAME, load_id)
-            additions = [(set_aside, count_set_aside(rows.where(~is_window), closed_until, settings))]
-            (emitted,) = rows.agg(F.max("emitted")).first()
+            emitted, newest = rows.agg(F.max("emitted"), F.max("clock")).first()
+            # An aggregation drops what was closed by the batch before.
+            watermarks = Watermarks.of_batch(set_aside, load_id)
+            additions = [(set_aside, count_set_aside(rows.where(~is_window), watermarks.previous, settings))]
             if emitted is not None:
                 closed = features.features_from_latest(by_feed(rows.where(is_window)), network, settings)
                 published = closed.withColumn("publish_time", F.lit(emitted))
                 additions.append((output, published.withColumn("publish_date", times.publish_date())))
-            append_together(load_id, *additions)
+            append_together(load_id, *additions, **watermarks.advanced(newest, event_clock_lag(delay)))
 
     judged = judged_observations(feeds, is_punctual(delay))
-    windows = _closed_windows(judged.where(F.col("reason").isNull()), delay, settings, heartbeats)
+    is_counted = F.col("reason").isNull()
+    windows = _closed_windows(judged.where(is_counted), delay, settings, heartbeats)
     # Each row also passes beside the state, so that it is counted against the very watermark that may drop it.
-    arrivals = judged.select("feed", "reason", "event_time")
-    return run.start(union_all([windows.withColumn("emitted", emission_time()), arrivals]), store, _NAME)
+    arrivals = judged.select("feed", "reason", "event_time", F.when(is_counted, F.col("event_time")).alias("clock"))
+    parts = [windows.withColumn("emitted", emission_time()), count_arrivals(arrivals)]
+    if heartbeats is not None:
+        parts.append(heartbeats.select(times.publish_seconds().alias("clock")))
+    return run.start(union_all(parts), store, "features")
 
 
 def _closed_windows(

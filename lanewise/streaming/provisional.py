@@ -1,35 +1,41 @@
 """Early features and predictions for windows that are still open, revised as more rows arrive.
 
-A revision needs every source of its segment, not only the one that changed, and Spark's state store can be asked only
-for the keys of the current batch. So the state is a table of the latest observation per source and open window. A
-micro-batch costs what it brings plus the open windows, however long the stream has run.
+A revision needs every source of its segment, not only the one that changed. So rows are first fanned out to their
+segments, and Spark's keyed state holds the latest term of each source and open window. A timer takes a window out of
+the state when it closes. A micro-batch only appends the revisions that it made, and rewrites nothing.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lanewise import schemas
-from lanewise.config import DEFAULT_SETTINGS, MICROS, FeatureSettings
+from lanewise.config import DEFAULT_SETTINGS, HOUR, MICROS, FeatureSettings
+from lanewise.functions import times
 from lanewise.operators import features
-from lanewise.operators.frames import greatest_per_key
+from lanewise.operators.frames import cached, greatest_per_key, thin_to_greatest, union_all
 from lanewise.operators.network import Network
 from lanewise.operators.scoring import predict_speed
-from lanewise.schemas import DOUBLE, LONG, TEXT, record
+from lanewise.schemas import DATE, DOUBLE, LONG, record
 from lanewise.sources.archives import Feeds
-from lanewise.sources.tables import Layout, Table
-from lanewise.sources.workspace import Keep, intermediates
-from lanewise.streaming.observations import RECENCY, SET_ASIDE, SOURCE, by_feed, count_set_aside, judged_observations
-from lanewise.streaming.running import Run
+from lanewise.sources.catalog import Layout
+from lanewise.sources.tables import Table, append_together
+from lanewise.streaming.monitoring import count_arrivals
+from lanewise.streaming.observations import SET_ASIDE, by_feed, count_set_aside, judged_observations
+from lanewise.streaming.running import STATE_ON_DISK, Run, Watermarks
 
-# ``settled_by`` is the load that closed a row's window, or ``_OPEN``. Only that one partition is ever rewritten.
-CURRENT = Layout(
-    record(schemas.FEATURE, output=DOUBLE, revision=LONG, revised_by=TEXT, settled_by=TEXT), ("settled_by",)
-)
-_OPEN = "open"
-_KEY = ["segment_id", "timestamp"]
+REVISIONS = Layout(record(schemas.FEATURE, output=DOUBLE, revision=LONG, day=DATE), ("day",))
+# The windows of one segment that end within such a stretch share a key. A busy segment is so spread over time.
+KEY_SECONDS = 6 * HOUR
+
+_STATE = "open_windows array<long>, terms binary"
+_WINDOW = ["segment_id", "timestamp"]
+_MILLIS = 1000
 
 
 def stream_provisional_features(
@@ -37,84 +43,93 @@ def stream_provisional_features(
 ) -> StreamingQuery:
     """Publish a segment's features and prediction as soon as a window has a row, and revise them as it gets more.
 
-    Rows published over ``delay`` seconds after their event time are too late. Early rows count and close nothing, since
-    windows close by publish time. Whatever is left out is counted in ``folder/set_aside``, per feed and reason.
+    Every revision is appended to ``folder/revisions``. Rows published over ``delay`` seconds after their event time are
+    too late. A window closes once a row has been published that long after its end, so early rows count and close
+    nothing. Whatever is left out is counted in ``folder/set_aside``, per feed and reason.
     """
     spark = network.segments.sparkSession
+    revisions = Table.create(spark, f"{folder}/revisions", REVISIONS)
+    set_aside = Table.create(spark, f"{folder}/set_aside", SET_ASIDE)
+    is_term = F.col("revision").isNotNull()
+
+    def store(batch: DataFrame, load_id: str) -> None:
+        with cached(batch) as rows:
+            (newest,) = rows.agg(F.max("published")).first()
+            watermarks = Watermarks.of_batch(set_aside, load_id)
+            left_out = count_set_aside(rows.where(~is_term), watermarks.current, settings)
+            revised = _scored(rows.where(is_term), network)
+            append_together(load_id, (set_aside, left_out), (revisions, revised), **watermarks.advanced(newest, delay))
+
     judged = judged_observations(feeds, F.col("publish_time") <= (F.col("event_time") + delay) * MICROS)
-    state = record(judged.select(*SOURCE, *RECENCY).schema, window_end=LONG, closed_until=LONG, settled_by=TEXT)
-    revisions = _Revisions(
-        Table.create(spark, f"{folder}/observations", Layout(state.toNullable(), CURRENT.partition_by)),
-        Table.create(spark, f"{folder}/current", CURRENT),
-        Table.create(spark, f"{folder}/set_aside", SET_ASIDE),
-        network,
-        delay,
-        settings,
-    )
-    return run.start(judged, revisions.store, "provisional-features")
-
-
-def current_revisions(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest row of each segment and window, with the number of its ``revision`` from 1."""
-    current = Table.open(spark, f"{folder}/current").read()
-    return current.select(*_KEY, "coefficients", "metadata_version", "output", "revision")
-
-
-@dataclass(frozen=True)
-class _Revisions:
-    """The tables of one stream. Each step gives the same result when a micro-batch is replayed."""
-
-    observations: Table
-    current: Table
-    set_aside: Table
-    network: Network
-    delay: int
-    settings: FeatureSettings
-
-    def store(self, batch: DataFrame, load_id: str) -> None:
-        with intermediates(batch.sparkSession, "revisions") as keep:
-            arrived = keep(batch)
-            if (closed_until := self._closed_until(arrived)) is None:
-                return
-            self.set_aside.append_once(count_set_aside(arrived, closed_until, self.settings), load_id)
-            windowed = features.sliding_windows(arrived.where(F.col("reason").isNull()), self.settings)
-            changed = keep(_latest(windowed, closed_until))
-            if not changed.isEmpty():
-                self.observations.rewrite([_OPEN], lambda stored: _latest(stored.unionByName(changed), closed_until))
-                revised = self._rebuild(changed, keep)
-                self.current.rewrite([_OPEN], lambda stored: _with_revisions(stored, revised, closed_until, load_id))
-
-    def _closed_until(self, arrived: DataFrame) -> int | None:
-        """The last window end that no row in time can reach from this batch on. It never moves back."""
-        (first_published,) = arrived.agg(F.min("publish_time")).first()
-        if first_published is None:
-            return None
-        self.observations.finish_rewrites()
-        reached = F.lit(first_published // MICROS - self.delay)
-        return self.observations.read().agg(F.greatest(F.max("closed_until"), reached)).first()[0]
-
-    def _rebuild(self, changed: DataFrame, keep: Keep) -> DataFrame:
-        """The scored features of just the segments and windows that the ``changed`` sources reach."""
-        touched = keep(features.reached_windows(by_feed(changed), self.network, self.settings).toDF(*_KEY))
-        reached = self.network.only(touched, keep)
-        rows = features.features_from_latest(by_feed(self.observations.read()), reached, self.settings)
-        return predict_speed(rows.join(touched, _KEY, "left_semi"), self.network, strict=True)
-
-
-def _latest(windowed: DataFrame, closed_until: int) -> DataFrame:
-    latest = greatest_per_key(windowed.where(F.col("window_end") > closed_until), [*SOURCE, "window_end"], RECENCY)
-    return latest.withColumns({"closed_until": F.lit(closed_until).cast("long"), "settled_by": F.lit(_OPEN)})
-
-
-def _with_revisions(stored: DataFrame, revised: DataFrame, closed_until: int, load_id: str) -> DataFrame:
+    arrivals = judged.select("feed", "reason", "event_time", times.publish_seconds().alias("published"))
+    terms = _revised_terms(_terms(judged.where(F.col("reason").isNull()), network, settings), arrivals, delay)
+    both = union_all([terms, count_arrivals(arrivals)])
+    return run.start(both, store, "provisional-features", settings=STATE_ON_DISK)
+
+
+def current_revisions(spark: SparkSession, folder: str, since: int | None = None) -> DataFrame:
+    """The newest row of each segment and window, with the number of its ``revision`` from 1.
+
+    A live panel asks only for the windows that end at the epoch second ``since`` or later.
+    """
+    stored = Table.open(spark, f"{folder}/revisions").read()
+    if since is not None:
+        stored = stored.where((F.col("day") >= times.utc_date(F.lit(since))) & (F.col("timestamp") >= since))
     values = ["coefficients", "metadata_version", "output"]
-    joined = stored.join(revised.select(*_KEY, F.struct(*values).alias("fresh")), _KEY, "full")
-    is_new = F.col("fresh").isNotNull() & ~F.col("revised_by").eqNullSafe(load_id)
-    return joined.withColumns(
-        {
-            **{name: F.coalesce(F.col("fresh")[name], name) for name in values},
-            "revision": F.zeroifnull("revision") + is_new.cast("long"),
-            "revised_by": F.when(is_new, load_id).otherwise(F.col("revised_by")),
-            "settled_by": F.when(F.col("timestamp") <= closed_until, load_id).otherwise(_OPEN),
-        }
+    return greatest_per_key(stored, _WINDOW, ["revision", *values]).select(*_WINDOW, *values, "revision")
+
+
+def _terms(valid: DataFrame, network: Network, settings: FeatureSettings) -> DataFrame:
+    """What the rows contribute to each segment and window. A flooding source is thinned before it is shuffled."""
+    latest = {
+        feed: thin_to_greatest(rows, ["window_end", *features.SOURCE_KEYS[feed]], features.RECENCY[feed])
+        for feed, rows in by_feed(features.sliding_windows(valid, settings)).items()
+    }
+    # As text, the source survives pandas, which has no exact integers with nulls.
+    source = F.concat_ws(":", *features.TERM_SOURCE).alias("source")
+    terms = features.segment_terms(latest, network, settings).select("*", source).drop("station_id")
+    return terms.withColumns({name: F.col(name).cast("double") for name in ("event_time", "visibility")})
+
+
+def _revised_terms(terms: DataFrame, arrivals: DataFrame, delay: int) -> DataFrame:
+    """The stateful step: all current terms of each window that a micro-batch reaches, with its new ``revision``."""
+    # Only the clock's rows have a time. Spark so drops no term, and each is judged by its own window instead.
+    clock = arrivals.select(F.timestamp_seconds("published").alias("at"))
+    timed = union_all([terms, clock]).withWatermark("at", f"{delay} seconds").where(F.col("at").isNull())
+    keyed = timed.withColumn("stretch", times.floor_divide(F.col("window_end"), KEY_SECONDS))
+    output = record(keyed.drop("at").schema, revision=LONG).toNullable()
+    revised = keyed.groupBy("segment_id", "stretch").applyInPandasWithState(
+        _revise, output, _STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
+    return revised.drop("event_time")
+
+
+def _revise(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    closed_until = state.getCurrentWatermarkMs() // _MILLIS
+
+    def still_open(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows[rows["window_end"] > closed_until]
+
+    terms = still_open(pa.ipc.deserialize_pandas(state.get[1], use_threads=False)) if state.exists else None
+    revisions = {} if terms is None else dict(zip(terms["window_end"], terms.pop("revision")))
+    reached = set()
+    for batch in arrivals:
+        fresh = still_open(batch.drop(columns="at"))
+        reached.update(fresh["window_end"].unique())
+        ranked = pd.concat([terms, fresh]).sort_values(features.TERM_RANK, na_position="first")
+        terms = ranked.drop_duplicates(["window_end", "source"], keep="last")
+
+    if terms is None or terms.empty:
+        state.remove()
+        return
+    revisions |= {window: revisions.get(window, 0) + 1 for window in reached}
+    terms = terms.assign(revision=terms["window_end"].map(revisions))
+    stored = pa.ipc.serialize_pandas(terms, nthreads=1, preserve_index=False).to_pybytes()
+    state.update((sorted(map(int, revisions)), stored))
+    state.setTimeoutTimestamp(int(min(revisions)) * _MILLIS - 1)
+    yield terms[terms["window_end"].isin(reached)]
+
+
+def _scored(terms: DataFrame, network: Network) -> DataFrame:
+    vectors = features.assemble_features(features.fold_terms(terms, "revision"), network.version, "revision")
+    return predict_speed(vectors, network, strict=True).withColumn("day", times.utc_date(F.col("timestamp")))

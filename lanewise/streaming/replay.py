@@ -68,7 +68,12 @@ def replay(
         for name in archives:
             if (piece := staged / name / f"slice={number}").exists():
                 piece.move_to(inbox / name / str(number))
-        finish(job(streams, Run(f"{folder}/checkpoint", state_partitions=n_partitions)))
+        finish(job(streams, run_of(folder, n_partitions)))
+
+
+def run_of(folder: str, state_partitions: int | None = None) -> Run:
+    """The run of a replay in ``folder``."""
+    return Run(f"{folder}/checkpoint", state_partitions=state_partitions)
 
 
 def _slice_number(bounds: list[int]) -> Column:

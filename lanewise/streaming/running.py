@@ -1,6 +1,5 @@
 """What all streaming jobs share: their sources, their clock and how their micro-batches are stored."""
 
-import json
 import threading
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import ExitStack
@@ -15,7 +14,6 @@ from lanewise.functions.times import publish_seconds
 from lanewise.operators.frames import union_all
 from lanewise.schemas import LONG, record
 from lanewise.session import SHUFFLE_PARTITIONS, session_setting
-from lanewise.sources.files import Location
 from lanewise.sources.tables import Table
 
 # A heartbeat says that every feed has been delivered up to its ``publish_time``.
@@ -48,6 +46,10 @@ class Run:
         """Whether the job stops by itself once it has taken what has arrived."""
         return bool(self.trigger.get("availableNow"))
 
+    def query_name(self, name: str) -> str:
+        """What Spark calls one of this run's queries. No other run has a query of that name."""
+        return f"{self.checkpoint}: {name}"
+
     def start(
         self,
         rows: DataFrame,
@@ -64,15 +66,16 @@ class Run:
 
         def store_batch(batch: DataFrame, number: int) -> None:
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            store(batch, f"{stream_id}-{number:010d}")
+            store(batch, _load_id(stream_id, number))
 
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(store_batch).trigger(**self.trigger)
+        writer = writer.queryName(self.query_name(name)).option("checkpointLocation", f"{self.checkpoint}/{name}")
         partitions = {SHUFFLE_PARTITIONS: str(self.state_partitions)} if self.state_partitions else {}
         # A query copies the session's settings as it starts, so a change needs to last only that long.
         with _STARTING, ExitStack() as changed:
             for key, value in {**partitions, **(settings or {})}.items():
                 changed.enter_context(session_setting(rows.sparkSession, key, value))
-            return writer.option("checkpointLocation", f"{self.checkpoint}/{name}").start()
+            return writer.start()
 
     def append(
         self,
@@ -92,16 +95,27 @@ class Run:
 
         return self.start(rows, store, name, output_mode, settings)
 
-    def closed_before(self, spark: SparkSession, name: str, load_id: str) -> int:
-        """The epoch second up to which the windows of a query had closed before one of its micro-batches.
 
-        That is the watermark of the batch before, which the checkpoint has on the second line of that batch's offsets.
-        """
-        number = int(load_id.rpartition("-")[2])
-        if not number:
-            return 0
-        offsets = Location(spark, f"{self.checkpoint}/{name}/offsets/{number - 1}").read_text()
-        return json.loads(offsets.splitlines()[1])["batchWatermarkMs"] // 1000
+@dataclass(frozen=True)
+class Watermarks:
+    """The watermarks of a micro-batch and of the one before it, in epoch seconds.
+
+    Spark does not tell them to a sink. So a sink works them out by Spark's own rule, and notes those of the next batch
+    with its load. They are then exactly as durable as the rows, and the same when a batch is replayed.
+    """
+
+    previous: int = 0
+    current: int = 0
+
+    @classmethod
+    def of_batch(cls, keeper: Table, load_id: str) -> "Watermarks":
+        """As noted in the journal of ``keeper`` by the batch before."""
+        stream_id, _, number = load_id.rpartition("-")
+        return cls(**keeper.journal.finish(_load_id(stream_id, int(number) - 1)) or {})
+
+    def advanced(self, newest: int | None, lag: int) -> dict[str, int]:
+        """The notes for the next batch, after one whose ``newest`` time the watermark trails by ``lag``."""
+        return {"previous": self.current, "current": max(self.current, (newest or 0) - lag)}
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
@@ -117,13 +131,17 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType, batch_byte
 def with_event_clock(rows: DataFrame, delay: int, heartbeats: DataFrame | None = None) -> DataFrame:
     """Add the watermarked timestamp ``at`` to rows whose ``event_time`` is within ``delay`` of their publication.
 
-    One row may be ``delay`` early and the next ``delay`` late, so the watermark trails by twice that. Heartbeats become
-    rows that are null but for ``at``: they close windows while all feeds are silent.
+    Heartbeats become rows that are null but for ``at``: they close windows while all feeds are silent.
     """
     parts = [rows.withColumn("at", F.timestamp_seconds("event_time"))]
     if heartbeats is not None:
         parts.append(heartbeats.select(F.timestamp_seconds(publish_seconds()).alias("at")))
-    return union_all(parts).withWatermark("at", f"{2 * delay + 1} seconds")
+    return union_all(parts).withWatermark("at", f"{event_clock_lag(delay)} seconds")
+
+
+def event_clock_lag(delay: int) -> int:
+    """One row may be ``delay`` early and the next ``delay`` late, so the watermark trails by more than twice that."""
+    return 2 * delay + 1
 
 
 def finish(queries: StreamingQuery | Iterable[StreamingQuery]) -> None:
@@ -140,3 +158,7 @@ def finish(queries: StreamingQuery | Iterable[StreamingQuery]) -> None:
 def emission_time() -> Column:
     """The start of the micro-batch in epoch microseconds. It is checkpointed, so a replayed batch has the same."""
     return F.unix_micros(F.current_timestamp())
+
+
+def _load_id(stream_id: str, number: int) -> str:
+    return f"{stream_id}-{number:010d}"

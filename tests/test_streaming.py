@@ -9,10 +9,10 @@ from lanewise.config import DAY, FEEDS, HOUR, MICROS
 from lanewise.sources import layouts
 from lanewise.sources.tables import Table
 from lanewise.sources.warehouse import Warehouse
-from lanewise.streaming import alerts, features, predictions, provisional
+from lanewise.streaming import alerts, features, monitoring, predictions, provisional
 from lanewise.streaming.application import stream_feeds_to_predictions
 from lanewise.streaming.ingest import stream_archive
-from lanewise.streaming.running import HEARTBEAT, Run, finish, read_stream
+from lanewise.streaming.running import HEARTBEAT, Run, Watermarks, finish, read_stream
 from tests import example
 from tests.building import T, arrow_table, feature, incident, instant, network_of, reading, report
 from tests.comparing import assert_same_rows
@@ -102,6 +102,19 @@ def test_the_rows_of_a_lagging_feed_are_counted_as_the_watermark_drops_them(spar
     assert_same_rows(counts, [("readings", "late", 1), ("readings", "partly_late", 1)])
 
 
+def test_the_progress_log_has_each_batch_with_its_counts_and_watermark(spark, network, inboxes, run, output):
+    feeds, log = {feed: inboxes[feed].stream for feed in FEEDS}, f"{output}-progress"
+    inboxes["readings"].send(reading(101, T, 5.0), reading(101, T + 9, 5.0, lag=61), reading(101, T, 5.0, time=""))
+    with monitoring.progress_logged(spark, run, log):
+        finish(query := features.stream_features(feeds, network, output, f"{output}-aside", run, 60))
+
+    progress = monitoring.read_progress(spark, log)
+    quiet = [("features", feed, 0, 0, 0, None) for feed in ("incidents", "weather")]
+    assert_same_rows(monitoring.feed_counts(progress), [("features", "readings", 3, 1, 1, T), *quiet])
+    assert_same_rows(progress.select("batch_id", "watermark", "n_state_rows"), [(0, 0, 3), (1, T - 121, 3)])
+    assert Watermarks.of_batch(Table.open(spark, f"{output}-aside"), f"{query.id}-1") == Watermarks(0, T - 121)
+
+
 def test_chained_streams_predict_each_window_once_wherever_they_stop(spark, network, inboxes, run, output):
     feeds, warehouse = {feed: inboxes[feed].stream for feed in FEEDS}, Warehouse.create(spark, output)
 
@@ -151,12 +164,15 @@ def test_provisional_features_are_revised_only_where_a_row_reaches(spark, networ
     first = after(reading(101, T, 20.0), reading(104, T + HOUR, 30.0, lag=-HOUR))
     assert_same_rows(first, early + [(1, end, 40.0, 32.0, 1) for end in ends])
 
-    with stopped_after_write(1, to="current"):
+    with stopped_after_write(1, to="revisions"):
         after(reading(102, T + 10, 20.0), reading(104, T, 5.0, lag=61))
     revised = [row for end in ends for row in ((1, end, 20.0, 22.0, 2), (2, end, 40.0, 32.0, 1))]
     expected = revised + [(3, end + HOUR, 50.0, 37.0, 2) for end in ends]
     assert_same_rows(after(reading(104, T + HOUR + 1, 50.0)), expected)
-    assert Table.open(spark, f"{output}/observations").read().count() == len(ends)
+    state = spark.read.format("statestore").load(f"{run.checkpoint}/provisional-features")
+    still_open = state.select("key.segment_id", "value.groupState.open_windows")
+    assert_same_rows(still_open, [(3, [end + HOUR for end in ends])])
+    assert provisional.current_revisions(spark, output, since=T + HOUR).count() == len(ends)
 
     assert_same_rows(after(reading(101, T, 5.0)), expected)
     counts = Table.open(spark, f"{output}/set_aside").read().drop("load_id")
