@@ -2,26 +2,33 @@
 
 import argparse
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lanewise import schemas
 from lanewise.config import DEFAULT_SETTINGS, FEEDS, INCIDENTS, READINGS, WEATHER, FeatureSettings
-from lanewise.ingest import loading
+from lanewise.functions.times import local_day
+from lanewise.ingest import evolving, loading
 from lanewise.operators.network import Network, read_metadata
-from lanewise.plans import application, archives, features, predictions, rollout
+from lanewise.plans import application, features, logs, nightly, playback, predictions, rollout
 from lanewise.queries import find_queries
 from lanewise.session import build_session
 from lanewise.sources.archives import Feeds
-from lanewise.sources.tables import Table
+from lanewise.sources.evolution import widened
+from lanewise.sources.tables import Table, read_declared
 from lanewise.sources.warehouse import Warehouse
 from lanewise.streaming.application import stream_feeds_to_predictions
 from lanewise.streaming.features import stream_features
 from lanewise.streaming.ingest import stream_ingest
+from lanewise.streaming.monitoring import progress_logged
 from lanewise.streaming.predictions import stream_predictions
 from lanewise.streaming.running import HEARTBEAT, Run, finish, read_stream
+from lanewise.streaming.ticks import stream_feed_progress
 
 Options = argparse.Namespace
 
@@ -34,7 +41,7 @@ def _interval(given: str) -> tuple[str, timedelta]:
 
 
 _OPTIONS = {
-    "warehouse": {"type": Warehouse, "required": True, "help": "root folder of the application's tables"},
+    "warehouse": {"type": Warehouse, "required": True, "help": "root folder of the tables, or name of their database"},
     "landing": {"required": True, "help": "folder in which the input arrives"},
     "metadata": {"required": True, "help": "table of network and model documents"},
     "version": {"type": int, "required": True, "help": "metadata version"},
@@ -56,6 +63,10 @@ _OPTIONS = {
     "include-start": {"action": "store_true", "help": "let touching slices lose no row"},
     "delay": {"type": int, "required": True, "help": "seconds that publication may differ from event time"},
     "every": {"help": "keep running at this interval, such as '1 minute'; by default stop when caught up"},
+    "of-feed": {"choices": FEEDS, "required": True},
+    "add": {"required": True, "metavar": "FIELDS", "help": "such as 'uv_index double, wind struct<shear: double>'"},
+    "logs": {"nargs": "+", "choices": _LOGS, "default": _LOGS, "help": "by default both"},
+    "backfill": {"required": True, "help": "folder that backfills write to"},
     "name": {"required": True, "choices": sorted(find_queries()), "metavar": "NAME"},
     "tables": {"required": True, "help": "folder of <table>.parquet tables"},
     "output": {"required": True, "help": "folder to write to"},
@@ -63,7 +74,7 @@ _OPTIONS = {
 
 
 def _init(spark: SparkSession, given: Options) -> None:
-    """Create the archives, the feature table and the prediction table."""
+    """Create the archives with their quarantines and ledgers, the feature table and the prediction table."""
     Warehouse.create(spark, given.warehouse.root)
 
 
@@ -89,6 +100,33 @@ def _daily_features(spark: SparkSession, given: Options) -> None:
     features.daily_features(spark, given.version, warehouse.archives, given.metadata, warehouse.features, given.as_of)
 
 
+def _nightly(spark: SparkSession, given: Options) -> None:
+    """Load yesterday's detector files, append the features of the day before, and print the rows per table."""
+    tables = nightly.NightlyTables.of(given.warehouse, given.metadata)
+    report = nightly.run_night(spark, local_day(given.as_of), given.version, given.landing, tables)
+    print(json.dumps(asdict(report), default=str))
+
+
+def _evolve(spark: SparkSession, given: Options) -> None:
+    """Add optional fields to a feed, and recover the responses that were refused for them."""
+    destination, schema = loading.Destination.open(spark, given.warehouse, given.of_feed).current()
+    evolved = evolving.evolve_feed_schema(destination, widened(StructType.fromDDL(given.add), schema.payload))
+    print(json.dumps({"schema_version": evolved.version, "n_recovered": evolving.recover_quarantined(destination)}))
+
+
+def _merge_files(spark: SparkSession, given: Options) -> None:
+    """Merge the small files of the logs, and print what a one-segment series read before and after."""
+    for name in given.logs:
+        print(json.dumps({"log": name} | asdict(logs.merge_log(Table.open(spark, given.warehouse.table(name))))))
+
+
+def _score_missed(spark: SparkSession, given: Options) -> None:
+    """Score the windows that never got a prediction. Both logs must be named tables with the same buckets."""
+    stored = logs.ColocatedLogs.open(spark, given.warehouse.features, given.warehouse.predictions)
+    n_scored = logs.score_missed_features(stored, given.version, given.metadata, given.warehouse.quarantine("features"))
+    print(json.dumps({"n_scored": n_scored}))
+
+
 def _predict(spark: SparkSession, given: Options) -> None:
     """Score the feature table."""
     warehouse = given.warehouse
@@ -110,21 +148,31 @@ def _roll_out(spark: SparkSession, given: Options) -> None:
 
 
 def _backfill(spark: SparkSession, given: Options) -> None:
-    """Re-emit archives or logs in one slice per schedule tick, with a count of each slice."""
-    ticks = spark.read.schema(schemas.REPLAY_TICK).parquet(given.ticks)
-    sources = {name: Table.open(spark, f"{given.warehouse.root}/{name}").read() for name in given.sources}
-    counts = archives.backfill_slices(sources, ticks, given.output, given.include_start, dict(given.intervals))
-    counts.write.parquet(f"{given.output}/slices")
+    """Re-emit archives or logs for the ticks that are new, and print the rows emitted and the finished runs."""
+    ticks = read_declared(spark, given.ticks, schemas.REPLAY_TICK)
+    sources = {name: Table.open(spark, given.warehouse.table(name)).read() for name in given.sources}
+    report = playback.backfill_slices(sources, ticks, given.output, given.include_start, dict(given.intervals))
+    print(json.dumps({"n_emitted": report.n_emitted, "finished": dict(report.runs.collect())}))
+
+
+@contextmanager
+def _logged_run(spark: SparkSession, given: Options) -> Iterator[Run]:
+    checkpoint = given.warehouse.checkpoints(spark)
+    run = Run(checkpoint, {"processingTime": given.every}) if given.every else Run(checkpoint)
+    with progress_logged(spark, run, f"{checkpoint}/progress"):
+        yield run
 
 
-def _run_of(given: Options) -> Run:
-    checkpoint = given.warehouse.checkpoints
-    return Run(checkpoint, {"processingTime": given.every}) if given.every else Run(checkpoint)
+def _follow_backfill(spark: SparkSession, given: Options) -> None:
+    """Take the backfilled feeds tick by tick, and record how far each has advanced and what came late."""
+    with _logged_run(spark, given) as run:
+        finish(stream_feed_progress(spark, playback.manifest_of(given.backfill), given.output, run))
 
 
 def _stream_ingest(spark: SparkSession, given: Options) -> None:
     """Archive incident pages or weather responses as they land."""
-    finish(stream_ingest(given.landing, loading.Destination.open(spark, given.warehouse, given.feed), _run_of(given)))
+    with _logged_run(spark, given) as run:
+        finish(stream_ingest(given.landing, loading.Destination.open(spark, given.warehouse, given.feed), run))
 
 
 def _arriving(spark: SparkSession, landing: str) -> tuple[Feeds, DataFrame]:
@@ -137,14 +185,16 @@ def _stream_features(spark: SparkSession, given: Options) -> None:
     network = Network.load(read_metadata(spark, given.metadata), given.version).materialized()
     feeds, heartbeats = _arriving(spark, given.landing)
     outputs = given.warehouse.features, given.warehouse.set_aside
-    finish(stream_features(feeds, network, *outputs, _run_of(given), given.delay, heartbeats=heartbeats))
+    with _logged_run(spark, given) as run:
+        finish(stream_features(feeds, network, *outputs, run, given.delay, heartbeats=heartbeats))
 
 
 def _stream_live(spark: SparkSession, given: Options) -> None:
     """Run stream-features, and score the feature table as it grows."""
     network = Network.load(read_metadata(spark, given.metadata), given.version).materialized()
     feeds, heartbeats = _arriving(spark, given.landing)
-    finish(stream_feeds_to_predictions(feeds, network, given.warehouse, _run_of(given), given.delay, heartbeats))
+    with _logged_run(spark, given) as run:
+        finish(stream_feeds_to_predictions(feeds, network, given.warehouse, run, given.delay, heartbeats))
 
 
 def _stream_predictions(spark: SparkSession, given: Options) -> None:
@@ -152,7 +202,8 @@ def _stream_predictions(spark: SparkSession, given: Options) -> None:
     network = Network.load(read_metadata(spark, given.metadata), given.version)
     messages = read_stream(spark, given.landing, schemas.FEATURE_MESSAGE)
     outputs = given.warehouse.predictions, given.warehouse.quarantine("features")
-    finish(stream_predictions(messages, network, *outputs, _run_of(given)))
+    with _logged_run(spark, given) as run:
+        finish(stream_predictions(messages, network, *outputs, run))
 
 
 def _query(spark: SparkSession, given: Options) -> None:
@@ -165,10 +216,15 @@ _JOBS = {
     "ingest-readings": (_ingest_readings, "warehouse landing days as-of strict"),
     "features": (_features, "warehouse metadata version start end window-size window-period export-folder strict"),
     "daily-features": (_daily_features, "warehouse metadata version as-of"),
+    "nightly": (_nightly, "warehouse metadata version landing as-of"),
+    "evolve": (_evolve, "warehouse of-feed add"),
+    "merge-files": (_merge_files, "warehouse logs"),
+    "score-missed": (_score_missed, "warehouse metadata version"),
     "predict": (_predict, "warehouse metadata version dates strict"),
     "run-day": (_run_day, "warehouse metadata version landing day"),
     "roll-out": (_roll_out, "warehouse metadata old-version version start end"),
     "backfill": (_backfill, "warehouse ticks output sources intervals include-start"),
+    "follow-backfill": (_follow_backfill, "warehouse backfill output every"),
     "stream-ingest": (_stream_ingest, "warehouse feed landing every"),
     "stream-features": (_stream_features, "warehouse metadata version landing delay every"),
     "stream-live": (_stream_live, "warehouse metadata version landing delay every"),

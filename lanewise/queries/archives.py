@@ -11,7 +11,7 @@ from lanewise.config import INCIDENTS, WEATHER
 from lanewise.ingest import readings
 from lanewise.operators import feeds, timeline
 from lanewise.operators.frames import union_all
-from lanewise.plans import archives, summaries, upserts
+from lanewise.plans import archives, playback, summaries, upserts
 from lanewise.queries.dataset import Dataset
 from lanewise.sources.archives import Archives
 from lanewise.sources.workspace import new_folder
@@ -57,8 +57,8 @@ def rescale_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 def backfill_slices(spark: SparkSession, folder: str, include_start: bool = False) -> DataFrame:
     """Re-emit the archived payloads in one slice per schedule tick, and count each slice."""
-    data = Dataset(spark, folder)
-    return archives.backfill_slices(data.feeds(), data["replay_ticks"], new_folder(spark, "backfill"), include_start)
+    data, destination = Dataset(spark, folder), new_folder(spark, "backfill")
+    return playback.backfill_slices(data.feeds(), data["replay_ticks"], destination, include_start).slices
 
 
 def upsert_readings(spark: SparkSession, folder: str) -> DataFrame:

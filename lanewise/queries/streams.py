@@ -5,22 +5,22 @@ Jobs that need their input in publish order get it replayed in slices. The other
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewise import schemas
 from lanewise.config import DAY, FEEDS, HOUR, INCIDENTS, READINGS, SLOT, WEATHER
 from lanewise.functions.times import as_utc
 from lanewise.operators.frames import union_all
-from lanewise.plans.archives import Playback, play_back
+from lanewise.plans.playback import Playback, backfill_slices, manifest_of, play_back
 from lanewise.queries.dataset import SERVING_VERSION, Dataset
 from lanewise.queries.features import FEATURE_COLUMNS, PREDICTION_COLUMNS
 from lanewise.sources.archives import Feeds
 from lanewise.sources.tables import Table
 from lanewise.sources.warehouse import Warehouse
 from lanewise.sources.workspace import new_folder
-from lanewise.streaming import alerts, application, features, predictions, provisional
-from lanewise.streaming.replay import HEARTBEATS, replay
+from lanewise.streaming import alerts, application, features, monitoring, predictions, provisional, ticks
+from lanewise.streaming.replay import HEARTBEATS, replay, run_of
 from lanewise.streaming.running import Run, finish
 
 # Only the columns that the streaming jobs look at are replayed.
@@ -36,9 +36,7 @@ def _replayed(data: Dataset, *feeds: str) -> Feeds:
     return {feed: archives[feed].select(*_REPLAYED[feed], "publish_time") for feed in feeds}
 
 
-def stream_features(spark: SparkSession, folder: str, delay: int = HOUR, min_slices: int = 2) -> DataFrame:
-    """The feature vectors, built continuously and emitted once per segment and window."""
-    data, work = Dataset(spark, folder), new_folder(spark, "stream-features")
+def _backfill_features(data: Dataset, work: str, delay: int, min_slices: int) -> Table:
     network, output = data.network().materialized(), f"{work}/features"
 
     def job(streams: Feeds, run: Run):
@@ -48,7 +46,32 @@ def stream_features(spark: SparkSession, folder: str, delay: int = HOUR, min_sli
         )
 
     replay(_replayed(data, *FEEDS), work, job, min_slices, close_after=3 * delay + DAY)
-    return Table.open(spark, output).read().select(FEATURE_COLUMNS)
+    return Table.open(data.spark, output)
+
+
+def stream_features(spark: SparkSession, folder: str, delay: int = HOUR, min_slices: int = 2) -> DataFrame:
+    """The feature vectors, built continuously and emitted once per segment and window."""
+    table = _backfill_features(Dataset(spark, folder), new_folder(spark, "stream-features"), delay, min_slices)
+    return table.read().select(FEATURE_COLUMNS)
+
+
+def stream_feed_counts(spark: SparkSession, folder: str, delay: int = HOUR, min_slices: int = 2) -> DataFrame:
+    """How many rows of each feed the feature stream took in and refused, from the log of its own progress."""
+    work = new_folder(spark, "stream-progress")
+    with monitoring.progress_logged(spark, run_of(work), f"{work}/progress"):
+        _backfill_features(Dataset(spark, folder), work, delay, min_slices)
+    return monitoring.feed_counts(monitoring.read_progress(spark, f"{work}/progress")).drop("query")
+
+
+def stream_ordered_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feed had advanced at every tick, as a consumer saw it over two calls of the replay."""
+    data, work = Dataset(spark, folder), new_folder(spark, "ordered-replay")
+    schedule, run, output = data["replay_ticks"], Window.partitionBy("run_name"), f"{work}/progress"
+    is_early = 2 * F.row_number().over(run.orderBy("tick", "tick_id")) <= F.count("*").over(run)
+    for fired in (schedule.withColumn("is_early", is_early).where("is_early"), schedule):
+        backfill_slices(data.feeds(), fired, work)
+        finish(ticks.stream_feed_progress(spark, manifest_of(work), output, run_of(work)))
+    return Table.open(spark, output).read()
 
 
 def stream_feeds_to_predictions(spark: SparkSession, folder: str, delay: int = HOUR, min_slices: int = 2) -> DataFrame:
@@ -92,7 +115,7 @@ def replay_logs_to_scoring(spark: SparkSession, folder: str, shift: timedelta =
         "features": Playback(data["feature_log"], schemas.FEATURE, f"{work}/features", timedelta(minutes=30)),
         "predictions": Playback(data["prediction_log"], schemas.PREDICTION, f"{work}/served", timedelta(minutes=10)),
     }
-    play_back(sources, data["replay_ticks"], shift=shift).write.parquet(f"{work}/slices")
+    play_back(sources, data["replay_ticks"], manifest_of(work), shift=shift)
     replayed, run = Table.open(spark, f"{work}/features"), Run(f"{work}/checkpoint")
     finish(application.score_replayed_features(replayed, data.network(), f"{work}/scored", f"{work}/refused", run))
     return union_all(

@@ -25,11 +25,19 @@ def test_a_day_step_by_step(spark, tmp_path, capsys):
         f"backfill --ticks {tmp_path}/ticks --output {tmp_path}/backfill",
         f"backfill --ticks {tmp_path}/ticks --output {tmp_path}/logs --sources features --intervals features=1",
         f"roll-out {model} --old-version 3 --start 2024-01-15 --end 2024-01-16",
+        f"follow-backfill --backfill {tmp_path}/backfill --output {tmp_path}/advanced",
+        "evolve --of-feed weather --add uv_index:double",
+        "merge-files --logs features",
+        f"nightly {model} --landing {tmp_path}/landing/readings --as-of 2024-01-20T20:00",
     ):
         main([*command.split(), "--warehouse", f"{tmp_path}/warehouse"])
 
-    report = json.loads(capsys.readouterr().out.splitlines()[0])
-    assert report == {"file_name": "d4_2024_01_15.txt.gz", "n_loaded": 5, "n_rejected": 1}
+    report, emitted, _, evolved, merged, night = map(json.loads, capsys.readouterr().out.splitlines())
+    assert report == {"file_name": "d4_2024_01_15.txt.gz", "n_loaded": 5, "n_rejected": 1, "status": "loaded"}
+    assert emitted == {"n_emitted": {"readings": 4, "incidents": 2, "weather": 3}, "finished": {"run": False}}
+    assert evolved == {"schema_version": 2, "n_recovered": 0} and merged["after"]["n_files"] == 1
+    assert (night["night"], set(night["rows_written"].values())) == ("2024-01-20", {0})
+    assert Table.open(spark, f"{tmp_path}/advanced").read().count() == 3
     predictions = Table.open(spark, f"{tmp_path}/warehouse/predictions").read()
     assert_same_rows(predictions.select("segment_id", "timestamp", "output"), example.PREDICTIONS, 1e-6)
     slices = spark.read.parquet(f"{tmp_path}/backfill/slices").select("feed", "n_rows")
