@@ -14,19 +14,21 @@ row.
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm import json_values
 from lanewise.llm.json_values import canonical, json_array, json_object, member, quoted
+from lanewise.llm.ordering import numbered
 from lanewise.llm.rows import let
-from lanewise.operators.frames import with_costly_column
+from lanewise.operators.frames import join_summary, with_costly_column
 from lanewise.sources.workspace import Keep, intermediates, materialize
 
-MESSAGES_PER_PART = 1024
+MESSAGES_PER_PART = 2**14
 
-# A body ends at the next tag of its kind, so an unclosed tag costs one scan and not one per tag.
-_BODY = r"(?s)<{0}>((?:[^<]++|<(?!/?{0}>))*+)</{0}>"
+# A body ends at the next tag of its kind outside a JSON string, or at the very next if its strings are not closed. An
+# unclosed tag so costs one scan and not one per tag.
+_BODY = r'(?s)<{0}>((?:' + json_values.STRING + r'|[^<"\\]++|<(?!/?{0}>))*+|(?:[^<]++|<(?!/?{0}>))*+)</{0}>'
 _CALL, _RESULT = _BODY.format("tool_call"), _BODY.format("tool_result")
 # Keys are structs, because those join even where their fields are null.
 _MESSAGE, _IDENTIFIER, _PLACE = (["conversation", name] for name in ("message", "id", "place"))
@@ -42,7 +44,7 @@ class _Linked(NamedTuple):
 def format_conversations(
     messages: DataFrame, tools: Mapping[str, Mapping], messages_per_part: int = MESSAGES_PER_PART
 ) -> DataFrame:
-    """Per conversation: ``conv_id, first_turn, n_messages, n_calls, n_results, problems, valid, json``.
+    """Per conversation: ``conv_id, part, n_parts, n_messages, n_calls, n_results, problems, valid, json``.
 
     ``tools`` maps each tool's name to the JSON Schema of its arguments. In the JSON, a message lists its calls in
     topological order, and their results follow it at once in that order. Nothing is left out for having a problem:
@@ -52,17 +54,21 @@ def format_conversations(
     - ``orphan_result``: malformed, early, repeated or without a call. It stays in its own message.
     - ``unknown_dependency``, ``cyclic_dependency``: calls on or behind a cycle come last, as they were written.
     - ``unknown_tool``, ``malformed_arguments``, or a violation such as ``required: $.city``.
+    - ``lossy_value``: a call or result is malformed because a value in it could not be written back unchanged.
 
-    A conversation longer than ``messages_per_part`` turns or messages comes as several rows, with links made across all
-    of them. Equal rows count once. A null ``conv_id`` is a conversation of its own, a null turn comes first, and within
-    a turn a hash of role and text decides. A null role or text is written as null. Other columns are ignored, and an
-    empty table gives an empty one.
+    A conversation has one transcript. One of more than ``messages_per_part`` messages comes in several rows, whose
+    ``json`` give that transcript when they are joined in the order of ``part``; all their other columns are those of
+    the whole conversation. A message of any length stays in one part.
+
+    Equal rows count once. A null ``conv_id`` is a conversation of its own, a null turn comes first, and within a turn
+    a hash of role and text decides. A null role or text is written as null. Other columns are ignored, and an empty
+    table gives an empty one.
     """
     with intermediates(messages.sparkSession, "tool-calls") as keep:
         turns = keep(_distinct_messages(messages))
         linked = _link(keep(_calls(turns, tools)), keep(_results(turns)), keep)
         rendered = _render(turns, _ordered_calls(linked.calls), linked.orphans)
-        return materialize(_assemble(rendered, messages_per_part), "conversations")
+        return materialize(_assemble(rendered, _later_parts(turns, messages_per_part, keep), keep), "conversations")
 
 
 def _distinct_messages(messages: DataFrame) -> DataFrame:
@@ -79,7 +85,8 @@ def _tagged(turns: DataFrame, role: str, pattern: str) -> DataFrame:
     tags = turns.where(F.col("role") == role).select(*_MESSAGE, bodies)
     parsed = with_costly_column(tags, "value", json_values.parse(F.col("body")))
     identifier = json_values.string(member(F.col("value"), "id"))
-    return parsed.withColumns({"id": identifier, "place": F.struct("message", "position")})
+    lossy = F.col("value").isNull() & json_values.is_lossy(F.col("body"))
+    return parsed.withColumns({"id": identifier, "place": F.struct("message", "position"), "lossy": lossy})
 
 
 def _calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
@@ -88,7 +95,9 @@ def _calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     arguments = let(
         json_values.string(given), lambda text: F.when(text.isNull(), given).otherwise(json_values.parse(text))
     )
-    needs = json_values.elements(F.coalesce(member(value, "depends_on"), F.parse_json(F.lit("[]"))))
+    listed = member(value, "depends_on")
+    is_listed = listed.isNotNull() & ~F.is_variant_null(listed)
+    needs = json_values.elements(F.when(is_listed, listed).otherwise(F.parse_json(F.lit("[]"))))
     calls = with_costly_column(_tagged(turns, "assistant", _CALL), "arguments", arguments).withColumns(
         {
             "name": json_values.string(member(value, "name")),
@@ -108,13 +117,14 @@ def _calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         depends_on=F.when(F.size("depends_on") > 0, F.to_json("depends_on")),
     )
     problems = F.when(well_formed, by_schema.otherwise(F.array(F.lit("unknown_tool"))))
+    lossy = F.col("lossy") | (F.col("arguments").isNull() & json_values.is_lossy(json_values.string(given)))
     return calls.select(
         *_MESSAGE,
         "place",
         F.when(well_formed, F.col("id")).alias("id"),
         F.when(well_formed, F.col("depends_on")).alias("depends_on"),
         F.when(well_formed, serialized).otherwise(json_object(malformed=quoted(F.col("body")))).alias("json"),
-        problems.otherwise(F.array(F.lit("malformed_call"))).alias("problems"),
+        F.concat(problems.otherwise(F.array(F.lit("malformed_call"))), _listed(lossy_value=lossy)).alias("problems"),
     )
 
 
@@ -122,7 +132,7 @@ def _results(turns: DataFrame) -> DataFrame:
     given = F.coalesce(canonical(member(F.col("value"), "content")), F.lit("null"))
     content = F.when(F.col("id").isNotNull(), given).otherwise(quoted(F.col("body")))
     serialized = json_object(role=F.lit('"tool"'), tool_call_id=quoted(F.col("id")), content=content)
-    return _tagged(turns, "tool", _RESULT).select(*_MESSAGE, "place", "id", serialized.alias("json"))
+    return _tagged(turns, "tool", _RESULT).select(*_MESSAGE, "place", "id", "lossy", serialized.alias("json"))
 
 
 def _link(calls: DataFrame, results: DataFrame, keep: Keep) -> _Linked:
@@ -161,18 +171,23 @@ def _ordered_calls(calls: DataFrame) -> DataFrame:
     """Per message, its ``calls`` by depth in the dependency graph and then as written, and their ``problems``.
 
     Every sweep settles the depth of the calls whose prerequisites have theirs. What stays unsettled hangs on a cycle.
+    The sweeps end when one changes nothing, so they are as many as the longest chain has calls.
     """
     as_written = F.sort_array(F.collect_list(F.struct("place.position", "waits_for", "json", "result", "problems")))
     listed, unsettled = F.col("calls"), F.size("calls")
 
-    def sweep(depths: Column, _: Column) -> Column:
+    def sweep(state: Column, _: Column) -> Column:
         def depth(waits_for: Column) -> Column:
-            deepest = F.array_max(F.transform(waits_for, lambda position: F.get(depths, position)))
+            deepest = F.array_max(F.transform(waits_for, lambda position: F.get(state["depths"], position)))
             return F.least(F.coalesce(deepest + 1, F.lit(0)), unsettled)
 
-        return F.transform(listed["waits_for"], depth)
+        swept = let(F.transform(listed["waits_for"], depth), lambda new: progress(new, new == state["depths"]))
+        return F.when(state["settled"], state).otherwise(swept)
+
+    def progress(depths: Column, settled: Column) -> Column:
+        return F.struct(depths.alias("depths"), settled.alias("settled"))
 
-    depths = F.aggregate(listed, F.array_repeat(unsettled, unsettled), sweep)
+    depths = F.aggregate(listed, progress(F.array_repeat(unsettled, unsettled), F.lit(False)), sweep)["depths"]
     ranked = F.sort_array(
         F.zip_with(depths, listed, lambda depth, call: F.struct(depth.alias("depth"), call.alias("call")))
     )
@@ -185,7 +200,8 @@ def _ordered_calls(calls: DataFrame) -> DataFrame:
 def _render(turns: DataFrame, ordered: DataFrame, orphans: DataFrame) -> DataFrame:
     """Per message, the JSON ``entries`` that take its place: itself, then the results that belong behind it."""
     strays = orphans.groupBy(_MESSAGE).agg(
-        F.sort_array(F.collect_list(F.struct("place", "json")))["json"].alias("strays")
+        F.sort_array(F.collect_list(F.struct("place", "json")))["json"].alias("strays"),
+        F.bool_or("lossy").alias("lossy"),
     )
     joined = turns.join(ordered, _MESSAGE, "left").join(strays, _MESSAGE, "left")
 
@@ -202,7 +218,8 @@ def _render(turns: DataFrame, ordered: DataFrame, orphans: DataFrame) -> DataFra
     emptied = (had_results & (content == "")).eqNullSafe(True)
     answers = F.coalesce(F.array_compact("calls.result"), F.array())
     entries = F.concat(F.array_compact(F.array(F.when(~emptied, own))), answers, F.coalesce("strays", F.array()))
-    problems = F.concat(F.coalesce("problems", F.array()), _listed(orphan_result=F.col("strays").isNotNull()))
+    of_results = _listed(orphan_result=F.col("strays").isNotNull(), lossy_value=F.col("lossy"))
+    problems = F.concat(F.coalesce("problems", F.array()), of_results)
     return joined.select(
         *_MESSAGE,
         entries.alias("entries"),
@@ -212,26 +229,45 @@ def _render(turns: DataFrame, ordered: DataFrame, orphans: DataFrame) -> DataFra
     )
 
 
-def _assemble(rendered: DataFrame, messages_per_part: int) -> DataFrame:
-    stretches = rendered.withColumn("stretch", F.floor(F.col("message.turn") / messages_per_part))
-    number = F.row_number().over(Window.partitionBy("conversation", "stretch").orderBy("message"))
-    parts = stretches.withColumn("part", F.ceil(number / messages_per_part)).groupBy("conversation", "stretch", "part")
-    gathered = parts.agg(
-        F.min("message.turn").alias("first_turn"),
-        F.flatten(F.sort_array(F.collect_list(F.struct("message", "entries")))["entries"]).alias("entries"),
-        F.sum("n_calls").alias("n_calls"),
-        F.sum("n_results").alias("n_results"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("problems")))).alias("problems"),
+def _later_parts(turns: DataFrame, messages_per_part: int, keep: Keep) -> DataFrame:
+    """The ``part`` of each message of the conversations that have several. They are numbered by many tasks."""
+    long = turns.groupBy("conversation").count().where(F.col("count") > messages_per_part)
+    placed = numbered(keep(join_summary(turns.select(_MESSAGE), long, ["conversation"], "left_semi")), keep, *_MESSAGE)
+    firsts = placed.groupBy("conversation").agg(F.min("position").alias("first"))
+    part = F.floor((F.col("position") - F.col("first")) / messages_per_part).alias("part")
+    return keep(join_summary(placed, firsts, ["conversation"]).select(*_MESSAGE, part))
+
+
+def _assemble(rendered: DataFrame, later_parts: DataFrame, keep: Keep) -> DataFrame:
+    def totals(*counts: str) -> list[Column]:
+        problems = F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems"))))
+        return [*(F.sum(name).alias(name) for name in counts), problems.alias("problems")]
+
+    counts, part = ["n_messages", "n_calls", "n_results"], F.col("part")
+    messages = rendered.withColumn("n_messages", F.size("entries")).join(later_parts, _MESSAGE, "left")
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("message", "entries")))["entries"])
+    parts = messages.groupBy("conversation", "part").agg(*totals(*counts), F.array_join(in_order, ",").alias("entries"))
+    parts = keep(parts)
+
+    bounds = F.count("*").alias("n_parts"), F.min(F.when(F.col("n_messages") > 0, part)).alias("first_filled")
+    wholes = parts.where(part.isNotNull()).groupBy("conversation").agg(*bounds, *totals(*counts))
+    joined = join_summary(parts, wholes.select("conversation", F.struct("*").alias("whole")), ["conversation"], "left")
+    n_parts, number = F.coalesce("whole.n_parts", F.lit(1)), F.zeroifnull(part)
+    text = F.concat_ws(
+        "",
+        F.when(number == 0, '{"messages":['),
+        F.when((part > F.col("whole.first_filled")) & (F.col("n_messages") > 0), ","),
+        "entries",
+        F.when(number == n_parts - 1, "]}"),
     )
-    return gathered.select(
+    of_whole = {name: F.coalesce(F.col("whole")[name], name) for name in (*counts, "problems")}
+    return joined.select(
         "conversation.conv_id",
-        "first_turn",
-        F.size("entries").cast("long").alias("n_messages"),
-        "n_calls",
-        "n_results",
-        "problems",
-        (F.size("problems") == 0).alias("valid"),
-        json_object(messages=json_array(F.col("entries"))).alias("json"),
+        number.alias("part"),
+        n_parts.alias("n_parts"),
+        *(value.alias(name) for name, value in of_whole.items()),
+        (F.size(of_whole["problems"]) == 0).alias("valid"),
+        text.alias("json"),
     )
 
 

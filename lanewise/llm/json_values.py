@@ -17,6 +17,14 @@ from lanewise.llm.rows import let
 
 _MARK = "\x7f"
 _BEYOND_ASCII = r"(?:[^\x00-\x7e]|\\u(?!00(?:[0-6]|7[^fF]))\p{XDigit}{4})++"
+STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"(-?)(0|[1-9]\d*+)(?:\.(\d++))?(?:[eE]([+-]?\d++))?"
+# Spark keeps a number exactly if it has no exponent and at most so many digits.
+_EXACT_DIGITS = 38
+_UNUSUAL_NUMBER = r"\d[eE][+-]?\d|\d{19}"
+_HALF_A_SURROGATE_PAIR = (
+    r"(?si)\A(?:[^\\]++|\\ud[89ab]\p{XDigit}{2}\\ud[c-f]\p{XDigit}{2}|\\(?!ud[89a-f]).)*+\\u"
+)
 
 # Per JSON Schema type, the pattern of its values' canonical text.
 _TYPES = {
@@ -26,7 +34,7 @@ _TYPES = {
     "boolean": "[tf]",
     "null": "n",
     "number": r"[-\d]",
-    "integer": r"-?\d+(\.0)?\z",
+    "integer": r"-?\d+(\.\d+E\d+)?\z",
 }
 # Per limiting keyword, what it measures and the comparison that must hold.
 _LIMITS = {
@@ -45,7 +53,7 @@ _KEYWORDS = {"type", "enum", "pattern", "items", *_LIMITS, *_OBJECT_KEYWORDS, *_
 
 
 def parse(text: Column) -> Column:
-    """A value for the other functions of this module, or null unless all of ``text`` is one JSON value.
+    """A value for the other functions of this module, or null unless ``text`` is one JSON value and not lossy.
 
     The parser stops after the first value. So the text is put in a list before its own hash, which it cannot contain.
     A repeated key is malformed, unless the session sets ``spark.sql.variant.allowDuplicateKeys``.
@@ -56,7 +64,7 @@ def parse(text: Column) -> Column:
         as_bytes = F.translate(F.url_encode(characters), "%", _MARK)
         return F.when(piece.rlike(rf"\A{_BEYOND_ASCII}"), as_bytes).otherwise(piece)
 
-    pieces = F.regexp_extract_all(text, F.lit(rf"(?s){_BEYOND_ASCII}|\\.?|[\x00-\x5b\x5d-\x7e]++"), 0)
+    pieces = F.regexp_extract_all(_exact(text), F.lit(rf"(?s){_BEYOND_ASCII}|\\.?|[\x00-\x5b\x5d-\x7e]++"), 0)
     end = F.concat(F.lit('"'), F.sha1(text), F.lit('"'))
     listed = F.concat(F.lit("["), F.array_join(F.transform(pieces, escaped), ""), F.lit(","), end, F.lit("]"))
     return let(
@@ -65,6 +73,11 @@ def parse(text: Column) -> Column:
     )
 
 
+def is_lossy(text: Column) -> Column:
+    """Whether JSON text holds a value that would change: a number beyond a double, or half of a surrogate pair."""
+    return text.isNotNull() & _exact(text).isNull()
+
+
 def member(value: Column, key: str) -> Column:
     """An object's member with a plain ASCII name; null if it is missing."""
     return F.try_variant_get(value, f"$.{key}", "variant")
@@ -81,7 +94,7 @@ def string(value: Column) -> Column:
 
 
 def canonical(value: Column) -> Column:
-    """JSON text without white space, needless escapes or trailing zeros, and with keys in order at every depth."""
+    """JSON text without white space or needless escapes, with one spelling per number and all keys in order."""
     return _restored(F.to_json(value))
 
 
@@ -119,6 +132,45 @@ def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
     return F.array_distinct(F.flatten(F.array_compact(F.array(*found))))
 
 
+def _exact(text: Column) -> Column:
+    """JSON text with its numbers spelled so that Spark reads them exactly; null if one of its values would change."""
+
+    def respelled(token: Column) -> Column:
+        return F.when(token.rlike(rf"\A{_NUMBER}\z"), _exact_number(token)).otherwise(token)
+
+    def joined(tokens: Column) -> Column:
+        return F.when(F.forall(tokens, F.isnotnull), F.array_join(tokens, ""))
+
+    tokens = F.regexp_extract_all(text, F.lit(rf'(?s){STRING}?|[-\d][-+.\deE]*+|[^-"\d]++'), 0)
+    exact = F.when(text.rlike(_UNUSUAL_NUMBER), let(F.transform(tokens, respelled), joined)).otherwise(text)
+    return F.when(~text.rlike(_HALF_A_SURROGATE_PAIR), exact)
+
+
+def _exact_number(number: Column) -> Column:
+    """Without an exponent if that is short enough, or else as a double if that has the same digits, or else null."""
+
+    def spelled(value: Column) -> Column:
+        digits, exponent = value["digits"], value["exponent"]
+        n_whole, n_decimals = F.greatest(F.length(digits) + exponent, F.lit(1)), F.greatest(-exponent, F.lit(0))
+        padded = F.lpad(F.concat(digits, F.repeat(F.lit("0"), exponent)), n_whole + n_decimals, "0")
+        plain = F.concat_ws(".", F.left(padded, n_whole), F.when(n_decimals > 0, F.right(padded, n_decimals)))
+        double = number.try_cast("double").cast("string")
+        is_short = exponent.isNotNull() & (n_whole + n_decimals <= _EXACT_DIGITS)
+        exact = F.when(is_short, F.concat(value["sign"], plain))
+        return F.when(digits == "", "0").otherwise(exact.when(_significant(double) == value, double))
+
+    return let(_significant(number), spelled)
+
+
+def _significant(number: Column) -> Column:
+    """A number's ``sign``, its ``digits`` without zeros at either end, and the ``exponent`` of the last of them."""
+    sign, whole, decimals, power = (F.regexp_extract(number, _NUMBER, group) for group in range(1, 5))
+    up_to_last = F.rtrim(F.concat(whole, decimals), F.lit("0"))
+    exponent = F.when(power == "", 0).otherwise(power.try_cast("int")).cast("long") + F.length(whole)
+    digits = F.ltrim(up_to_last, F.lit("0")).alias("digits")
+    return F.struct(sign.alias("sign"), digits, (exponent - F.length(up_to_last)).alias("exponent"))
+
+
 def _of_members(members: Column, schema: Mapping, path: str) -> Column:
     properties, others = schema.get("properties", {}), schema.get("additionalProperties", True)
     missing = [

@@ -44,7 +44,7 @@ def canonical(value) -> str:
 
 def formatted(spark, rows, **options) -> list:
     messages = with_clashing_columns(table(spark, MESSAGES, rows)).withColumns({"id": F.lit(0), "json": F.lit(0)})
-    return format_conversations(messages, TOOLS, **options).orderBy("conv_id", "first_turn").collect()
+    return format_conversations(messages, TOOLS, **options).orderBy("conv_id", "part").collect()
 
 
 def test_canonical_json_has_one_spelling_in_any_locale(spark):
@@ -56,6 +56,23 @@ def test_canonical_json_has_one_spelling_in_any_locale(spark):
     assert [text for (text,) in written] == [canonical(value)] * 2 + [None] * len(malformed)
 
 
+def test_equal_numbers_have_one_spelling_and_no_value_changes_silently(spark):
+    spellings = {
+        "100": ["100", "1e2", "100.0", "0.1E+3", "1" + "0" * 50 + "e-48"],
+        "0": ["-0", "0.0", "0e7", "-0.0e-999"],
+        "-0.00125": ["-125e-5", "-0.001250"],
+        "12345678901234567890.5": ["123456789012345678905e-1"],
+        "1.0E60": ["1e60", "1" + "0" * 60],
+        '["1e400",true,"😀","\\\\ud83d",20]': ['["1e400", true, "\\ud83d\\uDE00", "\\\\ud83d", 2e1]'],
+        None: ["01e2", "1e", "1.e2"],
+    }
+    lossy = ["1e400", "[1e-400]", "1e99999999999", "0." + "1" * 40, '"\\ud83d"', '{"a\\ude00": 1}']
+    texts = table(spark, {"text": pa.string()}, [(text,) for given in [*spellings.values(), lossy] for text in given])
+    written = texts.select(json_values.canonical(json_values.parse(F.col("text"))), json_values.is_lossy(F.col("text")))
+    expected = [(form, False) for form, given in spellings.items() for _ in given]
+    assert written.collect() == expected + [(None, True)] * len(lossy)
+
+
 def test_arguments_are_held_to_their_schema(spark):
     cases = [
         ({"città": "Évian", "mode": "vélo", "stops": [{"km": 3.0}]}, []),
@@ -91,7 +108,7 @@ def test_results_follow_their_calls_in_dependency_order(spark):
         {"role": "tool", "tool_call_id": "b", "content": {"a": "é", "z": 1}},
         {"role": "user", "content": "Well?"},
     ]
-    assert tuple(conversation) == (1, 0, 5, 2, 2, [], True, canonical({"messages": messages}))
+    assert tuple(conversation) == (1, 0, 1, 5, 2, 2, [], True, canonical({"messages": messages}))
 
 
 def test_order_equals_that_of_a_plain_topological_sort(spark):
@@ -111,6 +128,24 @@ def test_order_equals_that_of_a_plain_topological_sort(spark):
     assert [[one["id"] for one in calls] for calls in listed] == expected
 
 
+def test_transcripts_equal_plain_python_at_any_turn_numbers(spark):
+    draw, rows, expected = random.Random(1), [], []
+    contents = ["ok", 7, None, {"b": [1.5], "a": 'x </tool_result> "<tool_call>" é'}]
+    for conv_id in range(40):
+        turn, messages = draw.choice([0, 1023, 2**14 - 1, -5]), []
+        for exchange in range(draw.randint(1, 3)):
+            given = {f"{exchange}-{number}": draw.choice(contents) for number in range(draw.randint(1, 4))}
+            calls = "".join(call(name, arguments={"x": value}, depends_on=None) for name, value in given.items())
+            results = "".join(result(*pair) for pair in draw.sample(list(given.items()), len(given)))
+            rows += [(conv_id, turn, "assistant", f"So. {calls}"), (conv_id, turn + 1, "tool", results)]
+            listed = [{"id": name, "name": "ping", "arguments": {"x": value}} for name, value in given.items()]
+            messages.append({"role": "assistant", "content": "So.", "tool_calls": listed})
+            messages += [{"role": "tool", "tool_call_id": name, "content": value} for name, value in given.items()]
+            turn += 2
+        expected.append((True, canonical({"messages": messages})))
+    assert [(row.valid, row.json) for row in formatted(spark, rows)] == expected
+
+
 def test_each_fault_is_named_and_nothing_is_lost(large_network_spark):
     cases = [
         (
@@ -126,6 +161,10 @@ def test_each_fault_is_named_and_nothing_is_lost(large_network_spark):
             2,
             ["<tool_call>{</tool_call>" + call(7), "<tool_result>]</tool_result>"],
         ),
+        (["lossy_value", "malformed_call"], 1, [call("a", arguments={"name": "\ud83d"})]),
+        (["lossy_value", "malformed_arguments"], 2, [call("a", arguments="[1e400]"), result("a")]),
+        (["lossy_value", "missing_result", "orphan_result"], 2, [call("a"), result("a", "\ud83d")]),
+        (["malformed_call"], 2, ['<tool_call>{"id</tool_call>' + call("a"), result("a")]),
         (["unknown_tool"], 2, [call("a", name="nope"), result("a")]),
         (["malformed_arguments"], 2, [call("a", arguments="{"), result("a")]),
         (["required: $.città"], 3, [call("a", name="route"), "aside " + result("a")]),
@@ -147,10 +186,14 @@ def test_odd_rows_and_a_conversation_in_parts(spark):
     rows += [(1, 1, "assistant", long), (2, 0, "assistant", call("a")), (2, 9, "tool", result("a")), (2, 8, "user", "")]
     rows += [(3, 0, "user", str(tie)) for tie in range(6)]
     parts = formatted(spark, rows, messages_per_part=4)
-    assert all(part.valid for part in parts) and max(part.n_messages for part in parts) == 4
-    entries = {conv_id: [] for conv_id, *_ in rows}
-    for part in parts:
-        entries[part.conv_id] += [(one["role"], one["content"]) for one in json.loads(part.json)["messages"]]
+    assert all(part.valid for part in parts)
+    assert [(part.part, part.n_parts, part.n_messages) for part in parts[-3:]] == [(0, 1, 3), (0, 2, 6), (1, 2, 6)]
+    whole = {row.conv_id: row.json for row in formatted(spark, rows)}
+    assert whole == {conv_id: "".join(part.json for part in parts if part.conv_id == conv_id) for conv_id in whole}
+    entries = {
+        conv_id: [(one["role"], one["content"]) for one in json.loads(text)["messages"]]
+        for conv_id, text in whole.items()
+    }
     assert entries[None] == entries[2][:2] == [("assistant", ""), ("tool", "ok")]
     assert entries[1] == [(None, None), ("assistant", long)]
     assert sorted(entries[3]) == [("user", str(tie)) for tie in range(6)]
