@@ -1,7 +1,8 @@
 """Personal data in a table of documents: fitting the tagger, finding spans and redacting them."""
 
-import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +12,13 @@ from pyspark.sql import functions as F
 
 from lanewise.llm import arrays
 from lanewise.llm.pii.examples import made_up_examples
-from lanewise.llm.pii.network import Network
-from lanewise.llm.pii.patterns import KINDS, Span, count_digits, pattern_spans
-from lanewise.llm.pii.tagging import tag_texts
+from lanewise.llm.pii.network import Tagger
+from lanewise.llm.pii.patterns import PATTERN_KINDS, Span, pattern_spans
+from lanewise.llm.pii.tagging import CONFIDENCE, tag_texts
 from lanewise.llm.pii.training import Schedule, train
-from lanewise.llm.rows import bounded_sample, valid_text
+from lanewise.llm.rows import bounded_sample, hash_part, valid_text
 
-SAMPLE_ROWS, SAMPLE_CHARACTERS = 1000, 1000
+SAMPLE_WINDOWS, WINDOW_CHARACTERS = 4000, 256
 MADE_UP_EXAMPLES = 6000
 
 _FINDINGS = "struct<spans: array<struct<kind: string, start: int, end: int, by_pattern: boolean>>, redacted: string>"
@@ -27,52 +28,76 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(),
 def fit_tagger(
     labelled: DataFrame,
     schedule: Schedule = Schedule(),
-    sample_rows: int = SAMPLE_ROWS,
-    sample_characters: int = SAMPLE_CHARACTERS,
-) -> Network:
-    """A tagger trained on rows of ``text`` and ``spans`` (``kind, start, end``), of which it takes a bounded sample."""
-    head = F.substring(valid_text(), 1, sample_characters).alias("text")
-    spans = F.filter("spans", lambda span: span["start"] < sample_characters).alias("spans")
-    rows = bounded_sample(labelled.select(head, spans), ["text"], sample_rows).collect()
-    examples = [
-        (text, [Span(span.kind, span.start, min(span.end, len(text))) for span in own or []]) for text, own in rows
-    ]
-    return train(examples, schedule)
+    sample_windows: int = SAMPLE_WINDOWS,
+    window_characters: int = WINDOW_CHARACTERS,
+) -> Tagger:
+    """A tagger trained on rows of ``text`` and ``spans`` (``kind, start, end``), for whatever kinds those have.
+
+    Whole texts are cut into windows. Training takes at most ``sample_windows`` of those with a label, and as many
+    without. A span with a null field is ignored, and a table without any other is an error.
+    """
+    rows = labelled.select(valid_text().alias("text"), "spans")
+    schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
+    windows = rows.mapInArrow(partial(_labelled_windows, window_characters), schema)
+    sample = bounded_sample(windows.where(F.size("spans") > 0).distinct(), windows.columns, sample_windows).collect()
+    if not sample:
+        raise ValueError("there is no labelled span to learn from")
+    sample += bounded_sample(windows.where(F.size("spans") == 0), ["text"], len(sample)).collect()
+    return train([(text, [Span(*span) for span in spans]) for text, spans in sample], schedule)
 
 
 def bootstrap_tagger(
     documents: DataFrame,
     schedule: Schedule = Schedule(),
-    sample_rows: int = SAMPLE_ROWS,
-    sample_characters: int = SAMPLE_CHARACTERS,
-) -> Network:
-    """A tagger for a corpus without labels, trained on made-up personal data set into a bounded sample of its prose."""
-    heads = documents.select("doc_id", F.substring(valid_text(), 1, sample_characters).alias("text"))
-    prose = sorted(text for _, text in bounded_sample(heads, ["doc_id"], sample_rows).collect())
+    sample_windows: int = SAMPLE_WINDOWS,
+    window_characters: int = WINDOW_CHARACTERS,
+) -> Tagger:
+    """A tagger for a corpus without labels, trained on made-up personal data that is set into its own prose.
+
+    That prose is at most ``sample_windows`` windows, each from anywhere in another text.
+    """
+    text = valid_text()
+    start = hash_part(F.greatest(F.length(text) - window_characters, F.lit(0)) + 1, F.lit("start"), "doc_id") + 1
+    windows = documents.select("doc_id", F.substring(text, start, window_characters).alias("text"))
+    prose = sorted(text for _, text in bounded_sample(windows, ["doc_id"], sample_windows).collect())
     return train(made_up_examples(prose, MADE_UP_EXAMPLES, schedule.seed), schedule)
 
 
-def find_personal_data(documents: DataFrame, tagger: Network) -> DataFrame:
+def find_personal_data(documents: DataFrame, tagger: Tagger, confidence: float = CONFIDENCE) -> DataFrame:
     """``documents`` with their ``spans``: ``kind``, ``start``, exclusive ``end`` in code points, and ``by_pattern``.
 
-    Spans are listed by kind and then by start. All spans of the patterns stay, even where two kinds overlap. The tagger
-    adds those that have the makings of their kind, unless a pattern has found that value already.
+    Spans are listed by kind, those of the patterns first, and then by start. All spans of the patterns stay, even where
+    two kinds overlap. The tagger adds those of which it has this ``confidence``, unless a pattern has found them.
 
     A null or empty text has no spans. Long texts are tagged whole, every row by itself, whatever its id. The column
     replaces one of the same name, and an empty table gives an empty one.
     """
-    return documents.withColumn("spans", _findings(tagger)["spans"])
+    return documents.withColumn("spans", _findings(tagger, confidence)["spans"])
 
 
-def redact_personal_data(documents: DataFrame, tagger: Network) -> DataFrame:
+def redact_personal_data(documents: DataFrame, tagger: Tagger, confidence: float = CONFIDENCE) -> DataFrame:
     """``documents`` with a mark such as ``[EMAIL]`` for each span of :func:`find_personal_data` in their ``text``.
 
     Overlapping spans get one mark, that of the first. Other texts and columns stay as they are, nulls included.
     """
-    return documents.withColumn("text", F.coalesce(_findings(tagger)["redacted"], "text"))
+    return documents.withColumn("text", F.coalesce(_findings(tagger, confidence)["redacted"], "text"))
 
 
-def _findings(tagger: Network) -> Column:
+def _labelled_windows(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    label = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
+    for batch in arrays.text_slices(batches, 2**21):
+        windows = []
+        for text, labels in zip(*batch.to_pydict().values()):
+            spans = defaultdict(list)
+            for kind, start, end in (Span(*map(one.get, Span._fields)) for one in labels or [] if one):
+                if None not in (kind, start, end) and start < min(end, len(text)):
+                    for first in range(max(start, 0) // width * width, min(end, len(text)), width):
+                        spans[first].append((kind, max(start - first, 0), min(end, len(text), first + width) - first))
+            windows += [{"text": text[at : at + width], "spans": spans[at]} for at in range(0, len(text), width)]
+        yield pa.RecordBatch.from_pylist(windows, pa.schema({"text": pa.string(), "spans": pa.list_(label)}))
+
+
+def _findings(tagger: Tagger, confidence: float) -> Column:
     """The ``spans`` of the column ``text``, and its ``redacted`` form if there are any.
 
     The tagger is a few kilobytes, and travels with the task.
@@ -82,7 +107,7 @@ def _findings(tagger: Network) -> Column:
     def personal_data(texts: pa.Array) -> pa.Array:
         found = [([], None)] * len(texts)
         for rows in arrays.weight_slices(arrays.byte_lengths(texts), 2**21):
-            tagged = tag_texts(tagger, texts[rows])
+            tagged = tag_texts(tagger, texts[rows], confidence)
             may_match = np.flatnonzero(pc.match_substring_regex(texts[rows], "[0-9@]")).tolist()
             for row in {*tagged, *may_match}:
                 found[rows.start + row] = _examine(texts[rows.start + row].as_py(), tagged.get(row, []))
@@ -96,27 +121,13 @@ def _examine(text: str, tagged: Sequence[Span]) -> tuple[list[tuple], str | None
     known = np.zeros(len(text), bool)
     for _, start, end in matched:
         known[start:end] = True
-    added = [
-        span
-        for span in tagged
-        if known[span.start : span.end].mean() < 0.5 and _has_makings(span.kind, text[span.start : span.end])
-    ]
+    added = [span for span in tagged if known[span.start : span.end].mean() < 0.5]
+    kinds = [*PATTERN_KINDS, *sorted({span.kind for span in added})]
     spans = [(*span, True) for span in matched] + [(*span, False) for span in added]
-    spans.sort(key=lambda span: (KINDS.index(span[0]), span[1:]))
+    spans.sort(key=lambda span: (kinds.index(span[0]), span[1:]))
     return spans, _redacted(text, matched + added) if spans else None
 
 
-def _has_makings(kind: str, value: str) -> bool:
-    """The least that a value of its kind must have. It keeps a rare slip of the tagger from touching plain prose."""
-    if kind == "email":
-        return bool(re.search(r"\w ?(@|[\[(]at[\])]) ?[\w-]+ ?(\.|[\[(]dot[\])] ?)\w", value, re.IGNORECASE))
-    if kind == "ip":
-        return count_digits(value) >= 4 and value.count(":") >= 3
-    if kind == "secret":
-        return count_digits(value) >= 2 and bool(re.search(r"\w{16}", value))
-    return count_digits(value) in (range(13, 20) if kind == "card" else range(9, 16))
-
-
 def _redacted(text: str, spans: Sequence[Span]) -> str:
     parts, reached = [], 0
     for kind, start, end in sorted(spans, key=lambda span: (span.start, -span.end)):

@@ -72,15 +72,17 @@ def made_up_examples(prose: Sequence[str], n_examples: int, seed: int = 0) -> li
     names = [word.lower() for word in re.findall("[A-Za-z]{2,12}", "".join(words))]
     choices = _CHARACTERS | {"<word>": names, "<tld>": TOP_LEVEL_DOMAINS, "<byte>": [str(byte) for byte in range(256)]}
 
+    def at_times_shouted(text: str) -> str:
+        return text.upper() if draw.random() < 0.08 else text
+
     def filled(form: str) -> str:
-        value = re.sub(r"[#~^]|<\w+>", lambda blank: draw.choice(choices[blank[0]]), form)
-        return value.upper() if draw.random() < 0.08 else value
+        return at_times_shouted(re.sub(r"[#~^]|<\w+>", lambda blank: draw.choice(choices[blank[0]]), form))
 
     def example() -> Example:
         text, spans, at = "", [], draw.randrange(len(words))
         for kind in draw.choices([*FORMS, None], weights=[3, 2, 2, 3, 2, 9], k=4):
             n_words = draw.choice([0, 1, 2, 3, 5, 8])
-            text, at = text + "".join(words[at : at + n_words]), at + n_words
+            text, at = text + at_times_shouted("".join(words[at : at + n_words])), at + n_words
             before, *labelled = re.split("[{}]", filled(draw.choice(FORMS.get(kind, HARMLESS_FORMS))))
             opening, closing = draw.choices(list(_ENCLOSURES), _ENCLOSURES.values())[0]
             text += opening + before

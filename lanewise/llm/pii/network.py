@@ -8,9 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from lanewise.llm.pii.patterns import KINDS
-
-OUTSIDE, N_TAGS = 0, 1 + len(KINDS)
+OUTSIDE = 0
 
 # ASCII characters are symbols of their own. All others are read as the ASCII character that stands for their class.
 N_SYMBOLS = 128
@@ -32,7 +30,7 @@ def to_symbols(code_points: np.ndarray) -> np.ndarray:
 
 
 class Network(NamedTuple):
-    """The weights. Tag 0 is outside any span, and tag ``k + 1`` is inside one of ``KINDS[k]``.
+    """The weights. Tag 0 is outside any span, and each other tag is inside a span of one kind.
 
     ``gates`` is ``[direction, 4 * hidden, hidden + embedded + 1]``: the input, forget and output gates and the
     candidate cell, from the previous state, the symbol's ``embedding`` and a constant. ``readout`` turns each
@@ -45,10 +43,10 @@ class Network(NamedTuple):
     transitions: np.ndarray
 
     @classmethod
-    def untrained(cls, hidden: int, embedded: int, random: np.random.Generator) -> "Network":
+    def untrained(cls, hidden: int, embedded: int, n_tags: int, random: np.random.Generator) -> "Network":
         gates = random.normal(0, 0.08, (2, 4 * hidden, hidden + embedded + 1))
         gates[:, :, -1] = np.repeat([0.5, 0.8, 0.7, 0.5], hidden)
-        readout, transitions = random.normal(0, 0.3, (2, N_TAGS, hidden)), 3.0 * (np.eye(N_TAGS) - 1)
+        readout, transitions = random.normal(0, 0.3, (2, n_tags, hidden)), 3.0 * (np.eye(n_tags) - 1)
         embedding = random.normal(0, 0.5, (N_SYMBOLS, embedded))
         return cls(*(weights.astype(np.float32) for weights in (embedding, gates, readout, transitions)))
 
@@ -66,7 +64,8 @@ class Network(NamedTuple):
         inputs[:, -1] = 1
         state, embedded = inputs[:, :hidden], inputs[:, hidden:-1]
         admit, retain, expose, candidate = np.split(gates, 4, axis=1)
-        scores, both_ways = np.zeros((n_steps, N_TAGS, n_windows), number), np.stack([symbols, symbols[::-1]], axis=1)
+        scores = np.zeros((n_steps, len(self.transitions), n_windows), number)
+        both_ways = np.stack([symbols, symbols[::-1]], axis=1)
         for step, current in enumerate(np.ascontiguousarray(both_ways)):
             embedded[:] = self.embedding.take(current, axis=0).swapaxes(1, 2)
             np.matmul(self.gates, inputs, out=gates)
@@ -85,7 +84,7 @@ class Network(NamedTuple):
         return scores
 
     def decode(self, symbols: np.ndarray) -> np.ndarray:
-        """The most likely tags ``[step, window]``, by the Viterbi algorithm."""
+        """The most likely tags ``[step, window]``, by the Viterbi algorithm. Of equally likely tags the least wins."""
         best = self.emissions(symbols)
         untagged = np.ones(symbols.shape[1], bool)
         moves = np.repeat(self.transitions[:, :, None], len(untagged), axis=2)
@@ -107,3 +106,40 @@ class Network(NamedTuple):
                 path[step - 1] = (best[step - 1] + self.transitions[:, path[step]]).argmax(axis=0)
             tags[:, tagged] = path
         return tags
+
+    def chances(self, symbols: np.ndarray) -> np.ndarray:
+        """The CRF's probability ``[step, tag, window]`` of every tag, over all paths."""
+        lattice = Lattice.of(self.emissions(symbols), self.transitions)
+        return lattice.forward * lattice.backward
+
+
+class Tagger(NamedTuple):
+    """A trained network, and the ``kinds`` that its tags from 1 on stand for."""
+
+    network: Network
+    kinds: tuple[str, ...]
+
+
+class Lattice(NamedTuple):
+    """The sums of the forward-backward algorithm. ``emitted`` and ``forward`` are divided by each step's ``scale``."""
+
+    emitted: np.ndarray
+    moves: np.ndarray
+    forward: np.ndarray
+    backward: np.ndarray
+    scale: np.ndarray
+
+    @classmethod
+    def of(cls, emissions: np.ndarray, transitions: np.ndarray) -> "Lattice":
+        emitted = np.exp((emissions - emissions.max(axis=1, keepdims=True)).astype(np.float64))
+        moves = np.exp(transitions.astype(np.float64))
+        forward, backward, scale = emitted.copy(), np.ones_like(emitted), np.empty_like(emitted[:, :1])
+        for step in range(len(emitted)):
+            if step:
+                forward[step] *= moves.T @ forward[step - 1]
+            scale[step] = forward[step].sum(axis=0)
+            forward[step] /= scale[step]
+        emitted /= scale
+        for step in range(len(emitted) - 1, 0, -1):
+            backward[step - 1] = moves @ (emitted[step] * backward[step])
+        return cls(emitted, moves, forward, backward, scale)

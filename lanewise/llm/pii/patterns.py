@@ -5,9 +5,8 @@ import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
-# The kinds that patterns find, and all kinds in the order in which spans are listed.
+# The kinds that patterns find, in the order in which spans are listed.
 PATTERN_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*PATTERN_KINDS, "secret")
 
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")

@@ -3,25 +3,40 @@
 from collections import Counter
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from lanewise.llm import arrays
-from lanewise.llm.pii.network import OUTSIDE, PADDING, Network, to_symbols
-from lanewise.llm.pii.patterns import KINDS, Span
+from lanewise.llm.pii.network import OUTSIDE, PADDING, Tagger, to_symbols
+from lanewise.llm.pii.patterns import Span
 
 WINDOW, OVERLAP = 384, 48
+CONFIDENCE = 0.9
 
 _WINDOWS_AT_ONCE = 1024
 
 
-def tag_texts(network: Network, texts: pa.Array, window: int = WINDOW, overlap: int = OVERLAP) -> dict[int, list[Span]]:
+class _Claim(NamedTuple):
+    """One window's span, how many of its characters the window owns, and the sum of their chances to be in a span."""
+
+    start: int
+    end: int
+    tag: int
+    votes: int
+    belief: float
+
+
+def tag_texts(
+    tagger: Tagger, texts: pa.Array, confidence: float = CONFIDENCE, window: int = WINDOW, overlap: int = OVERLAP
+) -> dict[int, list[Span]]:
     """The disjoint spans of each text that has any, by its row.
 
     Every character lies in the core of exactly one window, which sees half the overlap beyond that core on either side.
     A window's span counts if it reaches into the core. Spans that then touch are one span, whose kind is the one that
-    most of its characters got from the windows that own them.
+    most of its characters got from the windows that own them; in a tie, the one that starts first. The span stays if
+    the CRF gives its characters a mean chance of ``confidence`` to be personal data.
     """
     points, offsets = arrays.flat_code_points(texts)
     if not len(points):
@@ -35,32 +50,41 @@ def tag_texts(network: Network, texts: pa.Array, window: int = WINDOW, overlap:
     line[np.repeat(np.tile([False, True, False], len(lengths)), stretches.ravel())] = to_symbols(points)
 
     row, core_start = arrays.owners(n_windows), arrays.ragged_ranges(0, n_windows) * core
-    window_at, claims = np.lib.stride_tricks.sliding_window_view(line, window), {}
+    window_at, tagged = np.lib.stride_tricks.sliding_window_view(line, window), []
     for some in np.array_split(np.arange(len(row)), -(-len(row) // _WINDOWS_AT_ONCE)):
-        tags = network.decode(window_at[padded[row[some]] + core_start[some]].T)
-        for column in np.flatnonzero(tags.any(axis=0)):
-            text, first = int(row[some[column]]), int(core_start[some[column]])
+        tags = tagger.network.decode(window_at[padded[row[some]] + core_start[some]].T)
+        tagged += [(some[column], tags[:, column]) for column in np.flatnonzero(tags.any(axis=0))]
+
+    # Only the few windows with a span are weighed over all their paths.
+    claims = {}
+    for at in range(0, len(tagged), _WINDOWS_AT_ONCE):
+        some, paths = map(np.array, zip(*tagged[at : at + _WINDOWS_AT_ONCE]))
+        inside = 1 - tagger.network.chances(window_at[padded[row[some]] + core_start[some]].T)[:, OUTSIDE].T
+        for text, first, tags, chances in zip(row[some].tolist(), core_start[some].tolist(), paths, inside):
             owned = range(first, min(first + core, lengths[text]))
-            claims.setdefault(text, []).extend(_claims(tags[:, column], first - margin, owned, int(lengths[text])))
-    return {text: _reconcile(own) for text, own in claims.items() if own}
+            claims.setdefault(text, []).extend(_claims(tags, chances, first - margin, owned, int(lengths[text])))
+    return {text: spans for text, own in claims.items() if (spans := _reconcile(own, tagger.kinds, confidence))}
 
 
-def _claims(tags: np.ndarray, origin: int, owned: range, length: int) -> Iterator[tuple[int, int, str, int]]:
-    """The start, end, kind and number of owned characters of each span of one window that has any."""
+def _claims(tags: np.ndarray, chances: np.ndarray, origin: int, owned: range, length: int) -> Iterator[_Claim]:
     firsts = arrays.run_starts(tags)
-    for (start, end), tag in zip(pairwise((origin + np.append(firsts, len(tags))).tolist()), tags[firsts]):
-        votes = min(end, owned.stop) - max(start, owned.start)
-        if tag != OUTSIDE and votes > 0:
-            yield max(start, 0), min(end, length), KINDS[tag - 1], votes
-
-
-def _reconcile(claims: list[tuple[int, int, str, int]]) -> list[Span]:
-    starts, ends, ballots = [], [], []
-    for start, end, kind, votes in sorted(claims):
-        if not ends or start > ends[-1]:
-            starts.append(start)
-            ends.append(end)
-            ballots.append(Counter())
-        ends[-1] = max(ends[-1], end)
-        ballots[-1][kind] += votes
-    return [Span(ballot.most_common(1)[0][0], start, end) for start, end, ballot in zip(starts, ends, ballots)]
+    for (start, end), tag in zip(pairwise((origin + np.append(firsts, len(tags))).tolist()), tags[firsts].tolist()):
+        first, last = max(start, owned.start) - origin, min(end, owned.stop) - origin
+        if tag != OUTSIDE and first < last:
+            yield _Claim(max(start, 0), min(end, length), tag, last - first, chances[first:last].sum())
+
+
+def _reconcile(claims: list[_Claim], kinds: tuple[str, ...], confidence: float) -> list[Span]:
+    groups, ends = [], []
+    for claim in sorted(claims):
+        if not ends or claim.start > ends[-1]:
+            groups.append([])
+            ends.append(claim.end)
+        groups[-1].append(claim)
+        ends[-1] = max(ends[-1], claim.end)
+    spans = []
+    for touching, end in zip(groups, ends):
+        ballot = sum((Counter({claim.tag: claim.votes}) for claim in touching), Counter())
+        if sum(claim.belief for claim in touching) >= confidence * ballot.total():
+            spans.append(Span(kinds[ballot.most_common(1)[0][0] - 1], touching[0].start, end))
+    return spans

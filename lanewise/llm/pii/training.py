@@ -5,8 +5,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from lanewise.llm.pii.network import N_SYMBOLS, N_TAGS, Network, to_symbols
-from lanewise.llm.pii.patterns import KINDS, Span
+from lanewise.llm.pii.network import N_SYMBOLS, Lattice, Network, Tagger, to_symbols
+from lanewise.llm.pii.patterns import Span
 
 Example = tuple[str, Sequence[Span]]
 
@@ -28,11 +28,12 @@ class Schedule:
     seed: int = 0
 
 
-def train(examples: Sequence[Example], schedule: Schedule = Schedule()) -> Network:
-    """A network fitted to texts and their spans. The same examples and schedule give the same network."""
-    symbols, tags = _labelled_stream(examples, schedule.width)
+def train(examples: Sequence[Example], schedule: Schedule = Schedule()) -> Tagger:
+    """A tagger for the kinds that the examples' spans have. The same examples and schedule give the same tagger."""
+    kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
+    symbols, tags = _labelled_stream(examples, kinds, schedule.width)
     random = np.random.default_rng(schedule.seed)
-    network = Network.untrained(schedule.hidden, schedule.embedded, random)
+    network = Network.untrained(schedule.hidden, schedule.embedded, 1 + len(kinds), random)
     momenta, variances = ([np.zeros_like(weights) for weights in network] for _ in range(2))
     # States lie within one of zero, so tag scores need far larger weights than gates do.
     paces = Network(embedding=3.0, gates=1.0, readout=6.0, transitions=3.0)
@@ -47,7 +48,7 @@ def train(examples: Sequence[Example], schedule: Schedule = Schedule()) -> Netwo
             momentum += 0.1 * (gradient - momentum)
             variance += 0.01 * (gradient**2 - variance)
             weights -= rate * pace * momentum / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-8)
-    return network
+    return Tagger(network, kinds)
 
 
 def loss_and_gradients(network: Network, symbols: np.ndarray, tags: np.ndarray, leak: float) -> tuple[float, Network]:
@@ -83,32 +84,24 @@ def loss_and_gradients(network: Network, symbols: np.ndarray, tags: np.ndarray,
 
 def _crf_loss(emissions: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """The loss per window and its gradients, by the forward-backward algorithm with scaling at every step."""
-    emissions = (emissions - emissions.max(axis=1, keepdims=True)).astype(np.float64)
-    emitted, moves = np.exp(emissions), np.exp(transitions.astype(np.float64))
-    forward, backward, scale = emitted.copy(), np.ones_like(emitted), np.empty_like(emitted[:, :1])
-    for step in range(len(tags)):
-        if step:
-            forward[step] *= moves.T @ forward[step - 1]
-        scale[step] = forward[step].sum(axis=0)
-        forward[step] /= scale[step]
-    emitted /= scale
-    for step in range(len(tags) - 1, 0, -1):
-        backward[step - 1] = moves @ (emitted[step] * backward[step])
-
-    given = np.arange(N_TAGS)[:, None] == tags[:, None]
-    given_moves = np.bincount((tags[:-1] * N_TAGS + tags[1:]).ravel(), minlength=N_TAGS**2).reshape(N_TAGS, N_TAGS)
+    emitted, moves, forward, backward, scale = Lattice.of(emissions, transitions)
+    emissions, n_tags = emissions - emissions.max(axis=1, keepdims=True), len(transitions)
+    given = np.arange(n_tags)[:, None] == tags[:, None]
+    given_moves = np.bincount((tags[:-1] * n_tags + tags[1:]).ravel(), minlength=n_tags**2).reshape(n_tags, n_tags)
     expected_moves = moves * (forward[:-1] @ (emitted * backward)[1:].swapaxes(1, 2)).sum(axis=0)
     loss = np.log(scale).sum() - emissions[given].sum() - (given_moves * transitions).sum()
     n_windows = tags.shape[1]
     return loss / n_windows, (forward * backward - given) / n_windows, (expected_moves - given_moves) / n_windows
 
 
-def _labelled_stream(examples: Sequence[Example], least_length: int) -> tuple[np.ndarray, np.ndarray]:
+def _labelled_stream(
+    examples: Sequence[Example], kinds: Sequence[str], least_length: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The symbols and tags of all examples, one per line."""
     text = "\n".join(text for text, _ in examples).ljust(least_length, "\n")
     tags, offset = np.zeros(len(text), np.int64), 0
     for example, spans in examples:
         for kind, start, end in spans:
-            tags[offset + start : offset + end] = KINDS.index(kind) + 1
+            tags[offset + start : offset + end] = kinds.index(kind) + 1
         offset += len(example) + 1
     return to_symbols(np.frombuffer(text.encode("utf-32-le"), np.uint32)), tags

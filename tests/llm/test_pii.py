@@ -12,14 +12,16 @@ from hypothesis import strategies as st
 
 from lanewise.llm.pii.detection import bootstrap_tagger, find_personal_data, fit_tagger, redact_personal_data
 from lanewise.llm.pii.examples import made_up_examples
-from lanewise.llm.pii.network import N_TAGS, Network
+from lanewise.llm.pii.network import Network
 from lanewise.llm.pii.patterns import Span, pattern_spans
-from lanewise.llm.pii.tagging import tag_texts
+from lanewise.llm.pii.tagging import _Claim, _reconcile, tag_texts
 from lanewise.llm.pii.training import Schedule, loss_and_gradients
 from lanewise.llm.queries import personal_data
 from tests.comparing import assert_same_rows, data_folder
 from tests.llm.corpus import documents, odd_rows, prose, sample_table, with_clashing_columns
 
+N_TAGS = 6
+LABELLED = "text string, spans array<struct<kind: string, start: int, end: int>>"
 KEY = "9f2c41d07ab35e68c1d2e3f4a5b60718293a4b5c"
 FRAGMENTS = [*"a@._+- (é", "a@b.c", "1.", "0255.", "256", "1.2.3", "4111 1111", "11111111", "+1", "555"]
 
@@ -64,7 +66,7 @@ def test_patterns_stay_fast_on_endless_words_and_numbers():
 
 def test_gradients_equal_finite_differences():
     draw = np.random.default_rng(0)
-    network = Network(*(weights.astype(np.float64) for weights in Network.untrained(3, 2, draw)))
+    network = Network(*(weights.astype(np.float64) for weights in Network.untrained(3, 2, N_TAGS, draw)))
     symbols, tags = draw.integers(0, 3, (7, 2)), draw.integers(0, N_TAGS, (7, 2))
     loss, gradients = loss_and_gradients(network, symbols, tags, leak=0)
     for weights, gradient in zip(network, gradients):
@@ -78,7 +80,7 @@ def test_gradients_equal_finite_differences():
 
 def test_decoding_finds_the_best_of_all_paths():
     draw = np.random.default_rng(1)
-    network = Network.untrained(3, 2, draw)
+    network = Network.untrained(3, 2, N_TAGS, draw)
     network = network._replace(
         readout=100 * network.readout, transitions=draw.normal(size=(N_TAGS, N_TAGS)).astype(np.float32)
     )
@@ -86,6 +88,9 @@ def test_decoding_finds_the_best_of_all_paths():
     moves = network.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
     scores = network.emissions(symbols)[np.arange(4), paths].sum(axis=1) + moves[:, None]
     assert (network.decode(symbols).T == paths[scores.argmax(axis=0)]).all()
+    weights = np.exp(scores - scores.max(axis=0))
+    outside = (paths == 0).T @ weights / weights.sum(axis=0)
+    assert network.chances(symbols)[:, 0] == pytest.approx(outside, abs=1e-4)
 
 
 def test_tagger_is_accurate_on_held_out_values_in_other_prose(tagger):
@@ -104,9 +109,31 @@ def test_a_span_is_whole_wherever_the_windows_cut_it(tagger):
 def test_tagger_learns_from_a_table_of_labelled_spans(spark):
     examples = [(f"{prose(seed, 3)} ID-{seed:04}", seed) for seed in range(200)]
     rows = [(text, [("secret", len(text) - 7, len(text))]) for text, _ in examples] + [(None, None)]
-    labelled = spark.createDataFrame(rows, "text string, spans array<struct<kind: string, start: int, end: int>>")
+    labelled = spark.createDataFrame(rows, LABELLED)
     fitted = fit_tagger(labelled, Schedule(steps=80, width=40))
     assert tag_texts(fitted, pa.array(["bade ID-0917"])) == {0: [Span("secret", 5, 12)]}
+    found = find_personal_data(documents(spark, [(1, "bade ID-0917")]), fitted)
+    assert_same_rows(found.select("spans"), [([("secret", 5, 12, False)],)])
+
+
+def test_a_new_kind_is_learnt_from_labels_far_into_their_texts(spark):
+    def example(seed: int) -> tuple[str, list[tuple]]:
+        before, name = prose(seed, 250), prose(-seed, 2).title()
+        return f"{before} {name} {prose(seed, 9)}", [("name", len(before) + 1, len(before) + 1 + len(name))]
+
+    odd = [("short", [("name", 9, 12), (None, 0, 1), ("name", None, 2), None]), ("", [])]
+    fitted = fit_tagger(spark.createDataFrame([*map(example, range(200)), *odd], LABELLED))
+    held_out = [example(seed) for seed in range(200, 250)]
+    found = find_personal_data(documents(spark, enumerate(text for text, _ in held_out)), fitted).collect()
+    assert fitted.kinds == ("name",)
+    assert sum([span[:3] for span in row.spans] == held_out[row.doc_id][1] for row in found) >= 48
+    with pytest.raises(ValueError, match="no labelled span"):
+        fit_tagger(spark.createDataFrame(odd, LABELLED))
+
+
+def test_a_tie_of_kinds_goes_to_the_first_and_a_doubtful_span_is_dropped():
+    claims = [_Claim(4, 9, 1, 3, 3.0), _Claim(0, 5, 2, 3, 2.6), _Claim(20, 24, 1, 4, 3.5)]
+    assert _reconcile(claims, ("card", "phone"), 0.9) == [Span("phone", 0, 9)]
 
 
 def test_query_keeps_all_pattern_spans_adds_secrets_and_leaves_prose_alone(spark):
