@@ -82,8 +82,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, trie_by
     in turn.
 
     The host is all that stands between ``://`` and the path, with A-Z lower-cased. A URL that is null or lacks ``://``
-    has an empty host and path. Every row is judged by itself, the four columns replace any of the same name, and an
-    empty table gives an empty one.
+    has an empty host and path. A URL of any length is read whole. Every row is judged by itself, the four columns
+    replace any of the same name, and an empty table gives an empty one.
     """
     url = valid_text("url")
     host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group) for group in (1, 2))

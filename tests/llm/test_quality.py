@@ -1,4 +1,6 @@
 import random
+import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -37,6 +39,18 @@ def test_counts_match_the_statement_on_odd_texts(large_network_spark, tmp_path):
     assert_query_matches_statement(large_network_spark, quality_verdicts, str(tmp_path), "documents")
 
 
+def test_counts_equal_plain_python(spark):
+    expected = []
+    for row in sample_table("documents"):
+        text, words = row["text"], re.findall(r"[^ \t-\r]+", row["text"])
+        lines = [line for line in text.split("\n") if re.search(r"[^ \t-\r]", line)]
+        counts = Counter(windows := list(zip(words, words[1:], words[2:])))
+        repeated = {at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
+        sizes = len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines))
+        expected.append((row["doc_id"], *sizes, len(repeated), len(words) < 50 or 2 * len(repeated) > len(words)))
+    assert_same_rows(quality_verdicts(spark, data_folder("sf0.01")).drop("kept", "broken_rules"), expected)
+
+
 def test_counts_worked_by_hand(spark):
     rows = documents(spark, [(1, "a b c x\n\n \na b c x\n<é>"), (2, "a a a a"), (3, "a a a")])
     counts = quality.measure(rows).select(

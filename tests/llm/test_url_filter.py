@@ -1,3 +1,5 @@
+from urllib.parse import urlsplit
+
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -6,7 +8,7 @@ from hypothesis import strategies as st
 from lanewise.llm.queries import URL_RULES, url_verdicts
 from lanewise.llm.url_filter import RULE_SCHEMA, RuleTrie, drop_blocked, judge_urls
 from tests.comparing import assert_same_rows, data_folder
-from tests.llm.corpus import assert_query_matches_statement, table, with_clashing_columns
+from tests.llm.corpus import assert_query_matches_statement, sample_table, table, with_clashing_columns
 
 CASES = [
     ("https://WWW.Example.ORG/en/123?x=/es/", "www.example.org", "/en/123", "example.org/en/1", "block"),
@@ -49,6 +51,20 @@ def test_query_matches_its_statement(spark):
     assert_query_matches_statement(spark, url_verdicts, data_folder("sf0.01"), "pages")
 
 
+def test_query_equals_a_scan_of_all_rules(spark):
+    expected = []
+    for page in sample_table("pages"):
+        host, path = urlsplit(page["url"]).netloc.lower(), urlsplit(page["url"]).path
+        fitting = [
+            (domain + prefix, verdict)
+            for domain, prefix, verdict in URL_RULES
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        longest = max(fitting, key=lambda rule: len(rule[0]), default=(None, "allow"))
+        expected.append((page["page_id"], host, path, *longest))
+    assert_same_rows(url_verdicts(spark, data_folder("sf0.01")), expected)
+
+
 @pytest.mark.parametrize("trie_bytes", [2**20, 4000])
 def test_odd_urls_get_the_same_verdicts_from_one_trie_or_several(spark, trie_bytes):
     rules = spark.createDataFrame(URL_RULES * 2, RULE_SCHEMA)
