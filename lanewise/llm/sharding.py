@@ -23,7 +23,7 @@ DIMENSIONS = ("bytes", "tokens", "rows")
 
 # A lane gains capacity wave by wave, with this many groups per shard in a wave.
 _WAVE_GROUPS = 64
-_PLACED = "digest binary, n_parts long, part long, bytes double, tokens double, rows double, shard int"
+_PLACED = "digest binary, bytes double, tokens double, rows double, shard int"
 
 
 @dataclass(frozen=True)
@@ -33,16 +33,14 @@ class Balance:
     A shard has room for its share of the bytes and a ``slack`` of that.
 
     A group is heavy from ``heavy_share`` of a shard's capacity in any dimension, so there are at most
-    ``3 * n_shards / heavy_share`` of them. A group of more than ``whole_rows`` rows that exceeds a whole shard would
-    make balance impossible; it is cut by id into heavy parts. A lane has about ``lane_groups`` groups, and slots are
-    numbered in cells of about ``cell_rows`` rows.
+    ``3 * n_shards / heavy_share`` of them. A lane has about ``lane_groups`` groups, and slots are numbered in cells of
+    about ``cell_rows`` rows.
     """
 
     n_shards: int = 16
     weights: tuple[float, float, float] = (16.0, 1.0, 1.0)
     slack: float = 0.001
     heavy_share: float = 1 / 64
-    whole_rows: int = 100
     lane_groups: int = 50_000
     cell_rows: int = 100_000
 
@@ -52,8 +50,8 @@ def assign_shards(documents: DataFrame, balance: Balance = Balance(), tokens: Co
 
     The size is the text's UTF-8 bytes plus one. ``tokens`` counts a row's tokens, by default as its words plus one. A
     null text equals the empty one. Every row gets a slot of its own, whether its id is null or repeated, and ties go to
-    the lowest shard. A text that is larger than a shard's share stays whole. The four columns replace any of the same
-    name, and an empty table gives an empty one.
+    the lowest shard. A text or a group of equal texts that is larger than a shard's share stays whole, and the other
+    shards share the rest. The four columns replace any of the same name, and an empty table gives an empty one.
     """
     text = text_or_empty()
     n_tokens = F.regexp_count(text, F.lit(WORD)) + 1 if tokens is None else F.coalesce(tokens, F.lit(0))
@@ -65,14 +63,12 @@ def assign_shards(documents: DataFrame, balance: Balance = Balance(), tokens: Co
 
     with intermediates(documents.sparkSession, "shard-groups") as keep:
         rows = keep(keyed.select("digest", "draw", "row.size", "row.n_tokens"))
-        placed = _place_groups(rows, balance, keep)
-        by_part = F.map_from_entries(F.collect_list(F.struct("part", "shard"))).alias("shards")
-        shards = materialize(placed.groupBy("digest", "n_parts").agg(by_part), "shards")
-        n_cells = math.ceil(max(rows.count(), 1) / balance.n_shards / balance.cell_rows)
+        placed = materialize(_place_groups(rows, balance, keep).select("digest", "shard", "rows"), "shards")
+        (most_shares,) = placed.groupBy("shard").agg(F.sum("rows").alias("rows")).agg(F.max("rows")).first()
+        n_cells = round((most_shares or 0) * rows.count() / balance.n_shards) // balance.cell_rows + 1
 
         def located(some: DataFrame) -> DataFrame:
-            shard, cell = F.element_at("shards", F.pmod("draw", "n_parts")), hash_part(n_cells, "draw", "digest")
-            return some.join(shuffled(shards), "digest").withColumns({"shard": shard, "cell": cell})
+            return _with_shards(some, placed, balance).withColumn("cell", hash_part(n_cells, "draw", "digest"))
 
         first_slot = F.sum("count").over(Window.partitionBy("shard").orderBy("cell")) - F.col("count")
         cells = located(rows).groupBy("shard", "cell").count().select("shard", "cell", first_slot.alias("first_slot"))
@@ -109,34 +105,48 @@ def place_vectors(demands: np.ndarray, shares: np.ndarray, balance: Balance, wav
 
 
 def _place_groups(rows: DataFrame, balance: Balance, keep: Keep) -> DataFrame:
-    """The ``shard`` of each ``part`` of each group. Demands are in units of one shard's capacity."""
+    """The ``shard`` of each group. Demands are in units of one shard's capacity."""
     sums = [F.sum("size").alias("bytes"), F.sum("n_tokens").alias("tokens"), F.count("*").alias("rows")]
     groups = keep(rows.groupBy("digest").agg(*sums))
     n_groups, *totals = groups.agg(F.count("*"), *map(F.sum, DIMENSIONS)).first()
     demand = {name: F.col(name) * (balance.n_shards / (total or 1)) for name, total in zip(DIMENSIONS, totals)}
-    bulk = F.greatest(*demand.values())
-
-    oversized = (bulk > 1) & (F.col("rows") > balance.whole_rows)
-    cuts = groups.where(oversized).select("digest", F.ceil(bulk / (4 * balance.heavy_share)).alias("n_parts"))
-    parts = rows.join(cuts, "digest").groupBy("digest", "n_parts", F.pmod("draw", "n_parts").alias("part")).agg(*sums)
-    whole = groups.where(~oversized).withColumns({"n_parts": F.lit(1).cast("long"), "part": F.lit(0).cast("long")})
-    items = keep(parts).unionByName(whole).withColumns(demand | {"heavy": bulk >= balance.heavy_share})
+    items = groups.withColumns(demand | {"heavy": F.greatest(*demand.values()) >= balance.heavy_share})
 
     def place(some: DataFrame, n_lanes: int, capacity: np.ndarray, wave: int) -> DataFrame:
         shares = (capacity + 1e-12) / (capacity + 1e-12).sum(axis=0)
         lanes = some.drop("heavy").withColumn("lane", hash_part(n_lanes, "digest")).groupBy("lane")
         return lanes.applyInArrow(lambda lane: _place_lane(lane, shares, balance, wave), _PLACED)
 
-    capacity = np.ones((balance.n_shards, len(DIMENSIONS)))
-    all_at_once = math.ceil(capacity.size / balance.heavy_share)
-    heavy = keep(place(items.where("heavy"), 1, capacity, all_at_once))
+    loads = np.zeros((balance.n_shards, len(DIMENSIONS)))
+    all_at_once = math.ceil(loads.size / balance.heavy_share)
+    heavy = keep(place(items.where("heavy"), 1, np.ones_like(loads), all_at_once))
     for shard, *load in heavy.groupBy("shard").sum(*DIMENSIONS).collect():
-        capacity[shard] = np.maximum(1 - np.round(load, 9), 0)
+        loads[shard] = np.round(load, 9)
+    capacity = np.maximum(_even_level(loads) - loads, 0)
     n_lanes = math.ceil(max(n_groups, 1) / balance.lane_groups)
     return heavy.unionByName(place(items.where(~F.col("heavy")), n_lanes, capacity, _WAVE_GROUPS * balance.n_shards))
 
 
+def _even_level(loads: np.ndarray) -> np.ndarray:
+    """Per dimension, the load that all shards reach which are not above it yet. It is 1 unless some are overfull."""
+    n_shards, fullest_first = len(loads), -np.sort(-loads, axis=0)
+    left_over = n_shards - (np.cumsum(fullest_first, axis=0) - fullest_first)
+    return (left_over / np.arange(n_shards, 0, -1)[:, None]).min(axis=0)
+
+
+def _with_shards(rows: DataFrame, placed: DataFrame, balance: Balance) -> DataFrame:
+    """``rows`` with the ``shard`` of their group. The rows of a heavy group are spread over many tasks on the way."""
+    is_crowded = F.col("rows") >= balance.heavy_share
+    # There are at most ``n_shards / heavy_share`` of these.
+    crowded = F.broadcast(placed.where(is_crowded).select("digest", F.col("shard").alias("known")))
+    marked = rows.join(crowded, "digest", "left")
+    route = F.when(F.col("known").isNull(), F.col("digest")).otherwise(F.col("draw").cast("string").cast("binary"))
+    others = shuffled(placed.where(~is_crowded).select(F.col("digest").alias("route"), "shard"))
+    joined = marked.withColumn("route", route).join(others, "route", "left")
+    return joined.select(*rows.columns, F.coalesce("known", "shard").alias("shard"))
+
+
 def _place_lane(lane: pa.Table, shares: np.ndarray, balance: Balance, wave: int) -> pa.Table:
-    groups = lane.drop_columns("lane").sort_by([("digest", "ascending"), ("part", "ascending")])
+    groups = lane.drop_columns("lane").sort_by("digest")
     demands = np.column_stack([groups[name].to_numpy() for name in DIMENSIONS])
     return groups.append_column("shard", pa.array(place_vectors(demands, shares, balance, wave)))

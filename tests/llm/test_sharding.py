@@ -1,3 +1,4 @@
+import math
 import random
 import zlib
 from collections import defaultdict
@@ -35,6 +36,27 @@ def test_a_vector_passes_over_a_bin_without_room_for_its_bytes():
     assert place_vectors(demands, np.full((2, 2), 0.5), Balance(weights=(1, 1)), wave=4).tolist() == [0, 1, 1, 1]
 
 
+def test_placement_equals_the_dot_product_rule_in_plain_python():
+    draw, balance = random.Random(1), Balance(n_shards=4)
+    demands = [[draw.random() for _ in range(3)] for _ in range(200)]
+    capacity = [sum(column) / 4 for column in zip(*demands)]
+    left, expected = [list(capacity) for _ in range(4)], {}
+    for number, demand in sorted(enumerate(demands), key=lambda item: -np.dot(item[1], balance.weights)):
+        roomy = [shard for shard in range(4) if left[shard][0] + balance.slack * capacity[0] >= demand[0]]
+        choices = roomy or [max(range(4), key=lambda shard: left[shard][0])]
+        best = max(choices, key=lambda shard: sum(map(math.prod, zip(left[shard], demand, balance.weights))))
+        left[best], expected[number] = [room - size for room, size in zip(left[best], demand)], best
+    assert dict(enumerate(place_vectors(np.array(demands), np.full((4, 3), 0.25), balance, wave=200))) == expected
+
+
+def test_equal_texts_share_a_shard_at_any_count_and_the_other_shards_stay_even(spark):
+    texts = [prose(count, 30) for count in (2, 100, 101, 2000) for _ in range(count)]
+    rows = assign_shards(documents(spark, enumerate(texts + [prose(-seed, 31) for seed in range(4000)]))).collect()
+    *others, crowded = sorted(by_shard(rows), key=len)
+    assert len({(row.text, row.shard) for row in rows}) == 4004 and (len(others), len(crowded)) == (15, 2000)
+    assert imbalance(others, lambda row: row.size) < 0.02
+
+
 def test_query_balances_the_sample_and_keeps_equal_texts_together(spark):
     rows = balanced_shards(spark, data_folder("sf0.01")).collect()
     texts = {row["doc_id"]: row["text"].encode() for row in sample_table("documents")}
@@ -51,9 +73,11 @@ def test_lanes_balance_all_dimensions_around_large_groups(large_network_spark):
     balance = Balance(n_shards=8, lane_groups=2000, cell_rows=300)
     table = documents(large_network_spark, enumerate(texts))
     rows = assign_shards(table, balance).collect()
-    shards = by_shard(rows)
-    assert imbalance(shards, lambda row: row.size) < 0.02
-    assert imbalance(shards, lambda row: row.n_tokens) < 0.05 and imbalance(shards, lambda row: 1) < 0.05
+    *shards, crowded = sorted(by_shard(rows), key=len)
+    assert sum(row.text == "a third of all rows" for row in crowded) == 3000
+    assert imbalance([*shards, crowded], lambda row: row.size) < 0.02
+    # The shard with the 600 short copies must fill up its bytes too, and so has more rows than the rest.
+    assert imbalance(shards, lambda row: row.n_tokens) < 0.05 and imbalance(shards[:-1], lambda row: 1) < 0.05
     assert len({row.shard for row in rows if row.text == texts[-1]}) == 1
     assert_same_rows(assign_shards(table.repartition(3), balance), rows)
 
