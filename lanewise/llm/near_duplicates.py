@@ -7,7 +7,10 @@ off in two sweeps that never list a bucket's pairs:
 2. Where a bucket still spans several components, the members outside its largest one meet all the others. So no pair
    that shares a band is left out unless it is connected already, or is proven to fall short.
 
-Both sweeps run in tiles of bounded size. A tile first estimates its pairs from the sketches. Only documents in a
+Pages of one template crowd a few buckets. Before the second sweep, an exact bound on their sizes rules out those with
+too much text of their own, and the rest meet the shortest of them, to which they are most similar.
+
+All sweeps run in tiles of bounded size. A tile first estimates its pairs from the sketches. Only documents in a
 plausible pair fetch their texts, and the tile returns a spanning forest of the confirmed links.
 """
 
@@ -98,14 +101,20 @@ class _Search:
     def components(self, texts: DataFrame) -> DataFrame:
         """``doc_id, component`` for every set that has a link."""
         spokes = self._spokes()
-        stars = spokes.select(F.col("hub").alias("group"), F.explode(F.array("hub", "doc_id")).alias("doc_id"))
         # The corpus is shuffled once. All later steps need only the texts that share a band with another.
-        suspects = self.keep(texts.join(shuffled(stars.select("doc_id").distinct()), "doc_id", "left_semi"))
-        roles = {"component": F.col("doc_id"), "probes": F.col("doc_id") == F.col("group")}
-        links = self._links(stars.distinct().withColumns(roles), suspects, groups_are_buckets=False)
+        suspects = self.keep(texts.join(shuffled(_stars(spokes).select("doc_id").distinct()), "doc_id", "left_semi"))
+        links = self._links(_stars(spokes).distinct(), suspects, groups_are_buckets=False)
         labels = self._labels(links)
 
-        further = self._links(self._unsettled(spokes, labels, suspects), suspects, groups_are_buckets=True)
+        members = self._unsettled(spokes.select(F.col("bucket").alias("group"), "doc_id"), labels)
+        if not members.where("crowded").isEmpty():
+            hopeful = self.keep(self._hopeful(members.where("crowded"), suspects))
+            links = links.unionByName(self._links(_stars(hopeful).distinct(), suspects, groups_are_buckets=False))
+            labels = self._labels(links)
+            remaining = members.where(~F.col("crowded")).unionByName(hopeful, allowMissingColumns=True)
+            members = self._unsettled(remaining.select("group", "doc_id"), labels)
+
+        further = self._links(members.drop("crowded"), suspects, groups_are_buckets=True)
         return labels if further.isEmpty() else self._labels(links.unionByName(further))
 
     def _spokes(self) -> DataFrame:
@@ -119,38 +128,38 @@ class _Search:
         hubs = self.keep(buckets.where(F.col("size") > 1).drop("size"))
         return self.keep(members.join(shuffled(hubs), "bucket").where(F.col("doc_id") != F.col("hub")))
 
-    def _unsettled(self, spokes: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
-        """The spokes of buckets that span several components. Those outside the largest one probe."""
+    def _unsettled(self, members: DataFrame, labels: DataFrame) -> DataFrame:
+        """The members of groups that span several components. Those outside the largest one probe."""
         component = F.coalesce("component", "doc_id").alias("component")
-        members = spokes.join(shuffled(labels), "doc_id", "left")
-        members = members.select(F.col("bucket").alias("group"), "doc_id", component)
+        members = members.join(shuffled(labels), "doc_id", "left").select("group", "doc_id", component)
         parts = members.groupBy("group", "component").count().groupBy("group")
         largest = F.max(F.struct("count", "component"))["component"]
-        buckets = parts.agg(largest.alias("largest"), (F.sum("count") - F.max("count")).alias("n_probes"))
-        mixed = self.keep(buckets.where(F.col("n_probes") > 0))
-
-        unsettled, crowded = members.join(shuffled(mixed), "group"), F.col("n_probes") > self.similarity.tile_documents
-        if not mixed.where(crowded).isEmpty():
-            unsettled = self.keep(unsettled)
-            hopeful = self._hopeful(unsettled.where(crowded).select("doc_id", "component").distinct(), texts)
-            unsettled = unsettled.where(~crowded).unionByName(unsettled.where(crowded).join(hopeful, "doc_id"))
+        groups = parts.agg(largest.alias("largest"), (F.sum("count") - F.max("count")).alias("n_probes"))
+        mixed = self.keep(groups.where(F.col("n_probes") > 0))
         probes = (F.col("component") != F.col("largest")).alias("probes")
-        return unsettled.select("group", "doc_id", "component", probes)
+        crowded = (F.col("n_probes") > self.similarity.tile_documents).alias("crowded")
+        return self.keep(members.join(shuffled(mixed), "group").select(*members.columns, probes, crowded))
 
     def _hopeful(self, crowd: DataFrame, texts: DataFrame) -> DataFrame:
-        """The ids of a ``crowd`` that have enough shingles in other components of it to be similar to anything there.
+        """``group, doc_id`` of the members that could still be similar to another, and the shortest as their ``hub``.
 
-        A passage that many unrelated documents share fills a few buckets with them. Their own shingles rule them out
-        here exactly and in linear time, before any two of them meet.
+        Sets of sizes x and y need an overlap of ``t / (1 + t) * (x + y)``. A set's overlap is at most the number of its
+        shingles that other components have too, and that bounds the size of its partners. All this takes linear time.
         """
-        listed = crowd.join(shuffled(texts), "doc_id")
+        listed = crowd.select("doc_id", "component").distinct().join(shuffled(texts), "doc_id")
         schema = "shingle long, doc_id long, component long, n_shingles long"
         shingles = listed.mapInArrow(partial(_list_shingles, self.similarity.shingle_words), schema)
         spread = shingles.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("is_shared"))
         shared = shingles.join(shuffled(self.keep(spread.where("is_shared"))), "shingle")
-        numerator, denominator = self.similarity.threshold.as_integer_ratio()
-        counts = shared.groupBy("doc_id", "n_shingles").count()
-        return counts.where(F.col("count") * denominator >= F.col("n_shingles") * numerator).select("doc_id")
+
+        (numerator, denominator), size = self.similarity.threshold.as_integer_ratio(), F.col("n_shingles")
+        reach = F.floor(F.col("count") * (numerator + denominator) / numerator) - size
+        reaching = self.keep(shared.groupBy("doc_id", "n_shingles").count().withColumn("reach", reach))
+        bounded = crowd.join(shuffled(reaching.where(F.col("count") * denominator >= size * numerator)), "doc_id")
+        shortest, widest = F.min(F.struct(size, "doc_id")).alias("shortest"), F.max("reach").alias("widest")
+        judged = bounded.join(self.keep(bounded.groupBy("group").agg(shortest, widest)), "group")
+        has_partner = (F.col("reach") >= F.col("shortest.n_shingles")) & (size <= F.col("widest"))
+        return judged.where(has_partner).select("group", "doc_id", F.col("shortest.doc_id").alias("hub"))
 
     def _links(self, members: DataFrame, texts: DataFrame, groups_are_buckets: bool) -> DataFrame:
         """Links that connect each probing member to every similar member of its group in another component."""
@@ -185,6 +194,12 @@ class _Search:
         return labelled.join(smallest, "component").select("doc_id", F.col("smallest").alias("component"))
 
 
+def _stars(spokes: DataFrame) -> DataFrame:
+    """One group around each ``hub``, in which only the hub probes."""
+    members = spokes.select(F.col("hub").alias("group"), F.explode(F.array("hub", "doc_id")).alias("doc_id"))
+    return members.withColumns({"component": F.col("doc_id"), "probes": F.col("doc_id") == F.col("group")})
+
+
 def _sketch(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.text_slices(batches, 2**20):
         sets = ShingleSets.of(batch["text"], similarity.shingle_words)

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from lanewise.llm.hyperminhash import ShingleSets, band_keys, estimate_jaccard, expected_collisions
-from lanewise.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from lanewise.llm.near_duplicates import Similarity, _Search, drop_near_duplicates, near_duplicate_groups
 from lanewise.llm.queries import near_duplicate_groups as query
 from tests.comparing import assert_same_rows, data_folder
 from tests.llm.corpus import documents, odd_rows, prose, sample_table, with_clashing_columns
@@ -75,6 +75,24 @@ def test_chains_crowds_and_near_misses_equal_brute_force(large_network_spark, ti
     assert_same_rows(groups, brute_force(numbered))
 
 
+@pytest.mark.parametrize(("own_words", "share_in_doubt"), [((25, 25), 0), ((8, 40), 0.05)])
+def test_pages_of_one_template_meet_all_others_only_right_at_the_threshold(
+    spark, monkeypatch, own_words, share_in_doubt
+):
+    draw, tiles, probes = random.Random(0), _Search._tiles, []
+
+    def watched_tiles(search, members):
+        crowds = members.groupBy("group").count().where("count > 20")
+        probes.append({row.doc_id for row in members.where("probes").join(crowds, "group").collect()})
+        return tiles(search, members)
+
+    monkeypatch.setattr(_Search, "_tiles", watched_tiles)
+    texts = {number: f"{prose(0, 104)} {prose(number, draw.randint(*own_words))}" for number in range(1, 601)}
+    groups = near_duplicate_groups(documents(spark, texts.items()), Similarity(tile_documents=16))
+    assert_same_rows(groups, brute_force(texts))
+    assert len(probes[-1]) <= share_in_doubt * len(texts)
+
+
 def test_odd_rows_keep_one_row_of_each_group(spark):
     rows = [*odd_rows(), (7, prose(4, 190_000)), (8, ""), (9, prose(7, 80)), (10, prose(6, 80)), (None, prose(5, 80))]
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, rows)))
