@@ -7,11 +7,12 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.rows import hash_part, share, valid_text
-from lanewise.sources.workspace import materialize
+from lanewise.sources.workspace import intermediates, materialize
 
 ALLOW, BLOCK = "allow", "block"
 RULE_SCHEMA = "host string, path string, verdict string"
@@ -87,11 +88,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, trie_by
     """
     url = valid_text("url")
     host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
-    judged = pages.withColumns({"host": _lower_ascii(host), "path": path, "rule": F.lit(None).cast(_MATCH_TYPE)})
-    for number, trie in enumerate(_tries(rules, trie_bytes)):
-        # Each trie gets a pass of its own, so that no task holds two of them.
-        earlier = materialize(judged, "url-matches") if number else judged
-        judged = earlier.withColumn("rule", F.greatest("rule", _best_match(pages, trie)))
+    parts = pages.withColumns({"host": _lower_ascii(host), "path": path}).drop("rule")
+    n_tries, tries = _tries(rules, trie_bytes)
+    if n_tries == 1:
+        judged = parts.withColumn("rule", _best_match(share(pages.sparkSession, next(tries))))
+    else:
+        judged = parts.join(_matches_in_turn(parts.select("host", "path").distinct(), tries), ["host", "path"])
     return judged.withColumns({"rule": F.col("rule.rule"), "verdict": F.coalesce("rule.verdict", F.lit(default))})
 
 
@@ -109,7 +111,8 @@ def _lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _tries(rules: DataFrame, trie_bytes: int) -> Iterator[RuleTrie]:
+def _tries(rules: DataFrame, trie_bytes: int) -> tuple[int, Iterator[RuleTrie]]:
+    """How many tries the rules need, and those tries, each built only when it is asked for."""
     rules = rules.select(_lower_ascii(valid_text("host")).alias("host"), valid_text("path").alias("path"), "verdict")
     spelled = F.concat("host", "path")
     rule_bytes = (F.regexp_count(spelled, F.lit("[./]")) + 2) * _NODE_BYTES + 2 * F.octet_length(spelled)
@@ -117,14 +120,24 @@ def _tries(rules: DataFrame, trie_bytes: int) -> Iterator[RuleTrie]:
     n_bytes, n_unknown = rules.agg(F.sum(rule_bytes), F.count_if(unknown)).first()
     if n_unknown:
         raise ValueError(f"{n_unknown} rules have a verdict other than {ALLOW} or {BLOCK}")
-    n_tries = math.ceil((n_bytes or 0) / trie_bytes)
-    for part in range(n_tries):
-        yield RuleTrie.of(rules.where(hash_part(n_tries, "host", "path") == part).distinct().collect())
+    n_tries = math.ceil((n_bytes or 1) / trie_bytes)
+    dealt = (rules.where(hash_part(n_tries, "host", "path") == part) for part in range(n_tries))
+    return n_tries, (RuleTrie.of(some.distinct().collect()) for some in dealt)
 
 
-def _best_match(pages: DataFrame, trie: RuleTrie) -> Column:
-    """The trie's best match for the columns ``host`` and ``path``."""
-    shared = share(pages.sparkSession, trie)
+def _matches_in_turn(addresses: DataFrame, tries: Iterator[RuleTrie]) -> DataFrame:
+    """Each ``host, path`` with its best ``rule``. Every trie gets a pass of its own, so that no task holds two."""
+    matches = addresses.withColumn("rule", F.lit(None).cast(_MATCH_TYPE))
+    with intermediates(addresses.sparkSession, "url-matches") as keep:
+        for trie in tries:
+            shared = share(addresses.sparkSession, trie)
+            matches = keep(matches.withColumn("rule", F.greatest("rule", _best_match(shared))))
+            shared.destroy()
+        return materialize(matches, "url-matches")
+
+
+def _best_match(shared: Broadcast) -> Column:
+    """A shared trie's best match for the columns ``host`` and ``path``."""
     match_type = pa.struct({"length": pa.int32(), "verdict": pa.string(), "rule": pa.string()})
 
     @F.arrow_udf(_MATCH_TYPE)
