@@ -1,6 +1,8 @@
 """A feed gains fields while its archive is in use, and the responses that it was refused for them are recovered."""
 
 import re
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from lanewise.sources.workspace import intermediates
 
 # The columns that loads keep beside a payload.
 _ORIGINS = ("page_id", "position", "response_id", "file_name", "file_size")
-_RESERVED = {*schemas.ENVELOPE.names, *layouts.STAMPS, *_ORIGINS, "reason", "body", "line"}
+_RESERVED = {*schemas.ENVELOPE.names, *layouts.STAMPS, *_ORIGINS, "reason", "body", "line", "message"}
 
 
 def evolve_feed_schema(destination: Destination, payload: StructType) -> FeedSchema:
@@ -66,17 +68,24 @@ def recover_quarantined(destination: Destination) -> int:
             responses = quarantine.read().withColumn("polled_at", F.timestamp_micros("publish_time"))
             retried = keep(decode_messages(responses, WEATHER, schema, "load_id", "publish_date"))
         accepted, refused = (retried.where(F.col("reason").isNull() == wanted) for wanted in (True, False))
-        dates = [day for (day,) in accepted.select(F.col("publish_date").cast("string")).distinct().collect()]
-        if not dates:
+        loads, dates = accepted.agg(F.collect_set("load_id"), F.collect_set("publish_date")).first()
+        if not loads:
             return 0
-        message = ["message_id", "publish_time"]
-        stored = archive.read(dates if archive.layout.partition_by[:1] == ("publish_date",) else None)
-        recovered_before = stored.where(F.col("schema_version") > 1).select(message)
-        n_recovered = _store_recovered(destination, keep(accepted.join(shuffled(recovered_before), message, "anti")))
-        quarantine.rewrite(dates, lambda _: refused.where(F.col("publish_date").isin(dates)))
+        n_recovered = _store_recovered(destination, keep(_not_yet_archived(accepted, archive, dates)))
+        # Loads that a running stream has added since the quarantine was read are not touched.
+        quarantine.swap_in(refused.where(F.col("load_id").isin(loads)), load_id=loads)
     return n_recovered
 
 
+def _not_yet_archived(accepted: DataFrame, archive: Table, dates: Sequence[date]) -> DataFrame:
+    """Leaves out what a run stored that then stopped before it had changed the quarantine."""
+    message, day = F.struct("message_id", "publish_time").alias("message"), F.col("publish_date")
+    stored = archive.read().where(F.col("schema_version") > 1)
+    if "publish_date" in stored.columns:
+        stored = stored.where(day.isin(dates) | day.isNull())
+    return accepted.select("*", message).join(shuffled(stored.select(message)), "message", "left_anti").drop("message")
+
+
 def _store_recovered(destination: Destination, recovered: DataFrame) -> int:
     moved = F.col("count")
     corrections = {

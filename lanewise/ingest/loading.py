@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -29,6 +28,7 @@ from lanewise.sources.warehouse import Warehouse
 # The least and the most gzipped bytes whose lines one task decodes.
 GZIP_BYTES_PER_TASK = (2**19, 2**25)
 FILES_PER_LOAD = 5000
+FILE_REPORT = record(file_name=TEXT, n_loaded=LONG, n_rejected=LONG, status=TEXT)
 
 # What stands in the quarantine for all the lines of a damaged file.
 _NOTICE = record(file_name=TEXT, reason=TEXT, publish_time=LONG)
@@ -66,17 +66,20 @@ class Destination:
 
     def add(
         self, decoded: DataFrame, parts: Mapping[str, Mapping], load_id: str | None = None, strict: bool = False
-    ) -> None:
+    ) -> list[dict]:
         """Route rows by their ``reason`` to archive and quarantine, and enter them in the ledger, all as one load.
 
         The rows' own ``load_id`` column names their part of the load, such as their file. Each of the ``parts`` gets a
-        row in the ledger, with the given values and its counts. A ``strict`` load fails on a rejected row instead.
+        row in the ledger, with the given values and its counts, and these rows are returned. A ``strict`` load fails on
+        a rejected row instead.
         """
         with cached(decoded.withColumn("publish_date", publish_date())) as rows, Load(self.archive.journal) as load:
             routes, tally = self._routes(rows, strict), _rows_per_part(len(parts))
             counts = side_by_side(rows.sparkSession, lambda name: load.add(*routes[name], tally=tally), routes)
-            load.add(self.ledger, self._entries(parts, counts))
+            entries = _ledger_entries(parts, counts)
+            load.add(self.ledger, _local_rows(self.ledger.spark, entries, layouts.LEDGER.schema))
             load.commit(load_id)
+        return entries
 
     def replace(self, decoded: DataFrame, load_id: str, strict: bool = False) -> None:
         """Like :meth:`add` for a load of one part, which takes the place of any earlier load of its id."""
@@ -86,7 +89,8 @@ class Destination:
                 written = Observation()
                 table.replace_partitions(routed.observe(written, _rows_per_part(1).alias("tally")), load_id=[load_id])
                 counts[name] = written.get
-        self.ledger.append(self._entries({load_id: {}}, counts))
+        entries = _ledger_entries({load_id: {}}, counts)
+        self.ledger.append(_local_rows(self.ledger.spark, entries, layouts.LEDGER.schema))
 
     def load_counts(self) -> DataFrame:
         """``load_id, n_loaded, n_rejected`` of each complete load, as it was last stored."""
@@ -100,14 +104,6 @@ class Destination:
         accepted, refused = rows.where(~rejected), rows.where(rejected)
         return {"n_loaded": (self.archive, accepted), "n_rejected": (self.quarantine, refused)}
 
-    def _entries(self, parts: Mapping[str, Mapping], counts: Mapping[str, Mapping]) -> DataFrame:
-        tallies, now = {name: dict(measured["tally"]) for name, measured in counts.items()}, datetime.now(UTC)
-        entries = [
-            {"load_id": part, "recorded_at": now, **values, **{name: tallies[name].get(part, 0) for name in tallies}}
-            for part, values in parts.items()
-        ]
-        return _local_rows(self.ledger.spark, entries, layouts.LEDGER.schema)
-
 
 def with_envelope(rows: DataFrame, subscription: str, *origin: str) -> DataFrame:
     """Complete the envelope of rows that have a ``publish_time``. The ``origin`` columns identify a message."""
@@ -174,39 +170,45 @@ def ingest_readings(
     spark = destination.archive.spark
     destination.archive.journal.finish_interrupted()
     files = list_daily_files(spark, landing, days, as_of).withColumnRenamed("file_name", "load_id")
-    known_damage = destination.ledger.read().where(F.col("damage").isNotNull()).groupBy(files.columns).count()
-    waiting = files.join(destination.load_counts(), "load_id", "left_anti").join(known_damage, files.columns, "left")
-    in_turn, outcomes = waiting.hint("rebalance").toLocalIterator(), []
-    while group := list(islice(in_turn, FILES_PER_LOAD)):
-        damaged = _load_files(landing, destination, group, strict)
-        outcomes += [{"load_id": name, "status": "damaged" if name in damaged else "loaded"} for name, *_ in group]
+    damaged = destination.ledger.read().groupBy(files.columns).agg(F.count("damage").alias("on_record"))
+    listed = files.join(destination.load_counts(), "load_id", "left").join(damaged, files.columns, "left").collect()
 
-    report = files.select("load_id").join(destination.load_counts(), "load_id", "left").fillna(0)
-    report = report.join(_local_rows(spark, outcomes, record(load_id=TEXT, status=TEXT)), "load_id", "left")
-    return report.fillna("skipped", ["status"]).withColumnRenamed("load_id", "file_name")
+    outcomes = {file.load_id: file.asDict() | {"status": "skipped"} for file in listed if file.n_loaded is not None}
+    waiting = [file for file in listed if file.n_loaded is None]
+    outcomes |= {file.load_id: {"n_loaded": 0, "n_rejected": 0, "status": "damaged"} for file in waiting}
+    for first in range(0, len(waiting), FILES_PER_LOAD):
+        entries = _load_files(landing, destination, waiting[first : first + FILES_PER_LOAD], strict)
+        outcomes |= {entry["load_id"]: entry | {"status": "loaded"} for entry in entries if not entry["damage"]}
+    return _local_rows(spark, [outcome | {"file_name": name} for name, outcome in outcomes.items()], FILE_REPORT)
 
 
-def _load_files(landing: str, destination: Destination, files: Sequence[Row], strict: bool) -> set[str]:
-    """Load a group of ``files`` and return the damaged ones. Each is a name, a size, and whether that copy is known."""
+def _load_files(landing: str, destination: Destination, files: Sequence[Row], strict: bool) -> list[dict]:
+    """Load a group of listed ``files``, and return their new rows in the ledger. A damaged copy is recorded once."""
     (destination, schema), spark = destination.current(), destination.archive.spark
-    damage = find_damage(spark, landing, {name: size for name, size, _ in files})
+    damage = find_damage(spark, landing, {file.load_id: file.file_size for file in files})
     if strict and damage:
         raise RejectedPayloadError(f"{destination.feed} load {min(damage)}: {damage[min(damage)]}")
-    intact = {name: size for name, size, _ in files if name not in damage}
+    intact = {file.load_id: file.file_size for file in files if file.load_id not in damage}
     parts = {
-        name: {"file_size": size, "damage": damage.get(name)}
-        for name, size, on_record in files
-        if name in intact or not on_record
+        file.load_id: {"file_size": file.file_size, "damage": damage.get(file.load_id)}
+        for file in files
+        if file.load_id in intact or not file.on_record
     }
     notices = [{"file_name": name, "reason": damage[name]} for name in parts if name in damage]
     decoded = [_local_rows(spark, notices, _NOTICE)] if notices else []
     if intact:
         lines = _split_large_files(read_files(spark, landing, list(intact)), sum(intact.values()))
         decoded.append(decode_readings(lines).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
-    if decoded:
-        stamps = {"load_id": F.col("file_name"), "schema_version": F.lit(schema.version)}
-        destination.add(union_all(decoded).withColumns(stamps), parts, strict=strict)
-    return set(damage)
+    stamps = {"load_id": F.col("file_name"), "schema_version": F.lit(schema.version)}
+    return destination.add(union_all(decoded).withColumns(stamps), parts, strict=strict) if decoded else []
+
+
+def _ledger_entries(parts: Mapping[str, Mapping], counts: Mapping[str, Mapping]) -> list[dict]:
+    tallies, now = {name: dict(measured["tally"]) for name, measured in counts.items()}, datetime.now(UTC)
+    return [
+        {"load_id": part, "recorded_at": now, **values, **{name: tallies[name].get(part, 0) for name in tallies}}
+        for part, values in parts.items()
+    ]
 
 
 def _rows_per_part(n_parts: int) -> Column:

@@ -30,9 +30,9 @@ class FeedSchema:
     @classmethod
     def of(cls, spark: SparkSession, archive: str, feed: str) -> "FeedSchema":
         """The newest schema of the archive at an address."""
-        folder = Location(spark, Table.open(spark, archive).path if is_name(archive) else archive) / _SCHEMAS
-        if recorded := folder.visible_names():
-            return cls(len(recorded) + 1, StructType.fromJson(json.loads((folder / recorded[-1]).read_text())))
+        root = Location(spark, Table.open(spark, archive).path if is_name(archive) else archive)
+        if root.is_folder() and (recorded := (root / _SCHEMAS).visible_names()):
+            return cls(len(recorded) + 1, StructType.fromJson(json.loads((root / _SCHEMAS / recorded[-1]).read_text())))
         return cls(1, schemas.PAYLOADS[feed])
 
     @property

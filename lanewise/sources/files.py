@@ -28,6 +28,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._system.isDirectory(self._path)
+
     def holds(self, pattern: str) -> bool:
         """Whether a name in this folder matches a glob pattern."""
         return bool(self._system.globStatus((self / pattern)._path))

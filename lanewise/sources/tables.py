@@ -138,20 +138,24 @@ class Table:
             changes.unpersist()
 
     def rewrite(self, partitions: Sequence[str], revise: Callable[[DataFrame], DataFrame]) -> None:
-        """Write ``revise(the rows of partitions)`` in place of them and of any others it falls into.
+        """Write ``revise(the rows of partitions)`` in place of them and of any others it falls into."""
+        self.finish_rewrites()
+        self.swap_in(revise(self.read(partitions)), **{self.layout.partition_by[0]: partitions})
+
+    def swap_in(self, rows: DataFrame, **owned: Sequence[str]) -> None:
+        """:meth:`replace_partitions` for rows that were derived from those very partitions.
 
         One job at a time may. The new rows are staged first. A run that stops while partitions are being swapped leaves
         them staged, and the next one finishes the swap before it reads anything, so no stored row is lost.
         """
-        self.finish_rewrites()
         staged = ScratchFolder(self.spark, f"{self.path}/{_MERGES}/{uuid.uuid4().hex}")
-        self.conform(revise(self.read(partitions))).write.parquet(f"{staged.path}/rows")
-        (staged / _READY).write_text(json.dumps({self.layout.partition_by[0]: partitions}))
+        self.conform(rows).write.parquet(f"{staged.path}/rows")
+        (staged / _READY).write_text(json.dumps(owned))
         self._apply(staged)
         staged.remove()
 
     def finish_rewrites(self) -> None:
-        """Complete the swap of a :meth:`rewrite` that was stopped."""
+        """Complete a :meth:`swap_in` that was stopped."""
         merges = Location(self.spark, self.path) / _MERGES
         for left_over in (merges / name for name in merges.names()):
             if (left_over / _READY).exists() and not (left_over / _APPLIED).exists():

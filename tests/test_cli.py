@@ -32,7 +32,8 @@ def test_a_day_step_by_step(spark, tmp_path, capsys):
     ):
         main([*command.split(), "--warehouse", f"{tmp_path}/warehouse"])
 
-    report, emitted, _, evolved, merged, night = map(json.loads, capsys.readouterr().out.splitlines())
+    printed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("{")]
+    report, emitted, _, _, evolved, merged, night = map(json.loads, printed)
     assert report == {"file_name": "d4_2024_01_15.txt.gz", "n_loaded": 5, "n_rejected": 1, "status": "loaded"}
     assert emitted == {"n_emitted": {"readings": 4, "incidents": 2, "weather": 3}, "finished": {"run": False}}
     assert evolved == {"schema_version": 2, "n_recovered": 0} and merged["after"]["n_files"] == 1
