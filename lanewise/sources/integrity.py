@@ -1,9 +1,8 @@
 """Finding the landed gzip files that broke off or were garbled, before any of their lines is loaded."""
 
 import zlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Mapping
 
-import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -31,14 +30,15 @@ def find_damage(spark: SparkSession, folder: str, sizes: Mapping[str, int]) -> d
     damage = {name: TRUNCATED for name, size in gzipped.items() if not size}
     if small := [name for name, size in gzipped.items() if 0 < size <= WHOLE_FILE_BYTES]:
         files = spark.read.format("binaryFile").load([f"{folder}/{without_wildcards(name)}" for name in small])
-        checked = files.select(file_name(), "content").mapInArrow(_check, "file_name string, damage string")
-        damage |= dict(checked.where(F.col("damage").isNotNull()).collect())
+        # A row is a whole file, so Arrow batches would save nothing.
+        verdict = F.udf(gzip_damage, "string", useArrow=False)("content")
+        damage |= {name: reason for name, reason in files.select(file_name(), verdict).collect() if reason}
     large = [name for name, size in gzipped.items() if size > WHOLE_FILE_BYTES]
     streamed = side_by_side(spark, lambda name: _damage_while_streaming(spark, folder, name), large)
     return damage | {name: reason for name, reason in streamed.items() if reason}
 
 
-def gzip_damage(content: bytes | pa.Buffer) -> str | None:
+def gzip_damage(content: bytes) -> str | None:
     """Why ``content`` is not one or more whole gzip members; ``None`` if it is."""
     member = zlib.decompressobj(_GZIP)
     try:
@@ -54,12 +54,6 @@ def gzip_damage(content: bytes | pa.Buffer) -> str | None:
     return None if member.eof else TRUNCATED
 
 
-def _check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        damage = pa.array([gzip_damage(content.as_buffer()) for content in batch["content"]], pa.string())
-        yield pa.record_batch({"file_name": batch["file_name"], "damage": damage})
-
-
 def _damage_while_streaming(spark: SparkSession, folder: str, name: str) -> str | None:
     try:
         read_files(spark, folder, [name]).write.format("noop").mode("append").save()
