@@ -8,7 +8,7 @@ from lanewise.operators.feeds import invalid_rows
 from lanewise.operators.frames import union_all
 from lanewise.session import side_by_side
 from lanewise.sources import layouts
-from lanewise.sources.archives import Archives, Feeds
+from lanewise.sources.archives import Archives, Feeds, schema_version
 from lanewise.sources.tables import Load, Table
 
 
@@ -23,7 +23,8 @@ def write_partitioned(spark: SparkSession, feeds: Feeds, archives: Archives, loa
     def write(feed: str) -> DataFrame:
         table, rows = Table.create(spark, archives.path(feed), layouts.ARCHIVES[feed]), feeds[feed]
         digest = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*sorted(rows.columns)).cast("decimal(38, 0)")))
-        stamped = rows.withColumns({"publish_date": publish_date(), "load_id": F.lit(load_id or "import")})
+        stamps = {"load_id": F.lit(load_id or "import"), "schema_version": F.lit(schema_version(table))}
+        stamped = rows.withColumns({"publish_date": publish_date(), **stamps})
         with Load(table.journal) as load:
             content = load.add(table, stamped, digest=digest)
             known_as = load_id or f"import of {content['digest']}"

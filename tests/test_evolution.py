@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from lanewise import schemas
 from lanewise.ingest.evolving import evolve_feed_schema, read_versioned, recover_quarantined
 from lanewise.ingest.loading import Destination, ingest_responses
+from lanewise.plans.archives import write_partitioned
 from lanewise.schemas import BOOLEAN, DOUBLE, LONG, record
 from lanewise.sources.evolution import IncompatibleSchemaError, widened
 from lanewise.sources.warehouse import Warehouse
@@ -95,6 +96,8 @@ def test_incidents_gain_a_field_deep_in_their_roads(spark, warehouse, tmp_path):
     ingest_responses(str(tmp_path / "landing"), incidents, "monday")
     assert_same_rows(read_versioned(incidents.archive).selectExpr("roads[0].areas[0]"), [((1, None, None, 7),)])
     assert recover_quarantined(incidents) == 0
+    write_partitioned(spark, {"incidents": incidents.archive.read()}, warehouse.archives)
+    assert_same_rows(read_versioned(incidents.archive).select("schema_version"), [(2,), (2,)])
 
 
 def test_any_other_change_is_refused_and_leaves_the_archive_as_it_was(weather):
