@@ -165,15 +165,18 @@ def ingest_readings(
     instead, holds back no other, and is tried again by every later run.
 
     Returns ``file_name, n_loaded, n_rejected, status`` for every landed file of these days. The status is ``loaded`` by
-    this run, ``skipped`` with the counts of the earlier run that loaded it, or ``damaged``.
+    this run, ``skipped`` with the counts of the earlier run that loaded it, or ``damaged``. It is ``changed`` instead of
+    skipped if the file now has another size, as when a download had broken off between two gzip members, which leaves
+    no trace. Its lines are not loaded a second time. A ``strict`` run fails on a damaged or a changed file.
     """
     spark = destination.archive.spark
     destination.archive.journal.finish_interrupted()
     files = list_daily_files(spark, landing, days, as_of).withColumnRenamed("file_name", "load_id")
-    damaged = destination.ledger.read().groupBy(files.columns).agg(F.count("damage").alias("on_record"))
-    listed = files.join(destination.load_counts(), "load_id", "left").join(damaged, files.columns, "left").collect()
+    listed = _with_history(files, destination.ledger).collect()
+    if strict and (changed := [file.load_id for file in listed if file.status == "changed"]):
+        raise RejectedPayloadError(f"{destination.feed} load {min(changed)}: changed since it was loaded")
 
-    outcomes = {file.load_id: file.asDict() | {"status": "skipped"} for file in listed if file.n_loaded is not None}
+    outcomes = {file.load_id: file.asDict() for file in listed if file.n_loaded is not None}
     waiting = [file for file in listed if file.n_loaded is None]
     outcomes |= {file.load_id: {"n_loaded": 0, "n_rejected": 0, "status": "damaged"} for file in waiting}
     for first in range(0, len(waiting), FILES_PER_LOAD):
@@ -182,6 +185,18 @@ def ingest_readings(
     return _local_rows(spark, [outcome | {"file_name": name} for name, outcome in outcomes.items()], FILE_REPORT)
 
 
+def _with_history(files: DataFrame, ledger: Table) -> DataFrame:
+    """Listed files with the counts and ``status`` of any earlier load, and whether this copy is ``on_record`` as bad."""
+    is_whole, size = F.col("damage").isNull(), F.col("file_size")
+    history = ledger.read().groupBy("load_id").agg(
+        F.max(F.when(is_whole, F.struct("recorded_at", "n_loaded", "n_rejected", size))).alias("loaded"),
+        F.collect_set(F.when(~is_whole, size)).alias("damaged_sizes"),
+    )
+    status = F.when(F.col("loaded.file_size") != size, "changed").when(F.col("loaded").isNotNull(), "skipped")
+    known = "loaded.n_loaded", "loaded.n_rejected", F.array_contains("damaged_sizes", size).alias("on_record")
+    return files.join(history, "load_id", "left").select(*files.columns, *known, status.alias("status"))
+
+
 def _load_files(landing: str, destination: Destination, files: Sequence[Row], strict: bool) -> list[dict]:
     """Load a group of listed ``files``, and return their new rows in the ledger. A damaged copy is recorded once."""
     (destination, schema), spark = destination.current(), destination.archive.spark

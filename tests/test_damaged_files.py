@@ -93,3 +93,14 @@ def test_the_counts_taken_during_the_write_are_exact_for_the_most_files_of_a_loa
     )
     to.add(lines, {str(number): {} for number in range(loading.FILES_PER_LOAD)})
     assert_same_rows(to.load_counts(), [(str(n), 3, int(n == 0)) for n in range(loading.FILES_PER_LOAD)])
+
+
+def test_a_file_that_broke_off_between_two_members_is_reported_when_its_whole_copy_lands(tmp_path, to):
+    file = tmp_path / "day.txt.gz"
+    file.write_bytes(WHOLE)
+    assert_same_rows(loading.ingest_readings(str(tmp_path), to, days=None), [(file.name, 20_000, 0, "loaded")])
+    file.write_bytes(WHOLE + WHOLE)
+    assert_same_rows(loading.ingest_readings(str(tmp_path), to, days=None), [(file.name, 20_000, 0, "changed")])
+    with pytest.raises(loading.RejectedPayloadError, match="day.txt.gz: changed"):
+        loading.ingest_readings(str(tmp_path), to, days=None, strict=True)
+    assert to.archive.read().count() == 20_000
