@@ -58,11 +58,15 @@ def series_cost(log: Table, segment_id: int) -> SeriesCost:
 
 
 def merge_log(log: Table, rows_per_file: int = compaction.ROWS_PER_FILE, segment_id: int | None = None) -> MergeReport:
-    """Merge a log's small files in the order of segment and time. The gain is measured on the median segment."""
+    """Merge a log's small files in the order of segment and time. The gain is measured on the median segment.
+
+    Where every micro-batch has a partition of its own, those of one stream and date become one, and their ``load_id``
+    that of the stream. Batch loads stay apart, so that they can still be replaced.
+    """
     if segment_id is None:
         segment_id = log.read().agg(F.percentile_approx("segment_id", 0.5)).first()[0] or 0
     before = series_cost(log, segment_id)
-    partitions = compaction.merge_small_files(log, PANEL_ORDER, rows_per_file)
+    partitions = compaction.merge_small_files(log, PANEL_ORDER, rows_per_file, layouts.without_batch_number)
     return MergeReport(partitions, segment_id, before, series_cost(log, segment_id))
 
 

@@ -11,13 +11,16 @@ from lanewise.ingest.loading import Destination, ingest_readings
 from lanewise.operators.network import Network, read_metadata
 from lanewise.plans.features import DAILY_LAG, append_day
 from lanewise.sources.archives import Archives
-from lanewise.sources.tables import Table
+from lanewise.sources.tables import Table, require_readable
 from lanewise.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class NightlyTables:
-    """The catalog names, or else the folders, of the tables that the schedule uses. It creates none of them."""
+    """The catalog names, or else the folders, of the tables that the schedule uses. It creates none of them.
+
+    Incidents, weather and metadata are only read, so they may also be views or tables in another format.
+    """
 
     archives: Archives
     metadata: str
@@ -33,11 +36,12 @@ class NightlyTables:
 
 @dataclass(frozen=True)
 class NightReport:
-    """The rows that one attempt at a night wrote to each table, and how many of its files were damaged."""
+    """The rows that one attempt at a night wrote to each table, and how many of its files were damaged or changed."""
 
     night: date
     rows_written: dict[str, int]
     n_damaged_files: int
+    n_changed_files: int
 
 
 def run_night(spark: SparkSession, night: date, version: int, landing: str, tables: NightlyTables) -> NightReport:
@@ -46,15 +50,17 @@ def run_night(spark: SparkSession, night: date, version: int, landing: str, tabl
     A missing table or an unknown version fails the run before it writes anything. A night without files still builds
     features. Each file is loaded once, and each day and version appended once, however often a night is run or stopped.
     """
-    archives = {feed: Table.open(spark, tables.archives.path(feed)) for feed in FEEDS}
+    for feed in FEEDS:
+        require_readable(spark, tables.archives.path(feed))
     features, quarantine, ledger = (Table.open(spark, at) for at in (tables.features, tables.quarantine, tables.ledger))
     network = Network.load(read_metadata(spark, tables.metadata), version)
 
-    readings = Destination(READINGS, archives[READINGS], quarantine, ledger)
+    readings = Destination(READINGS, Table.open(spark, tables.archives.readings), quarantine, ledger)
     files, status = ingest_readings(landing, readings, [night - timedelta(days=1)]), F.col("status")
     new_lines = (F.zeroifnull(F.sum(F.when(status == "loaded", F.col(lines)))) for lines in ("n_loaded", "n_rejected"))
-    n_loaded, n_rejected, n_damaged = files.agg(*new_lines, F.count_if(status == "damaged")).first()
+    troubled = (F.count_if(status == trouble) for trouble in ("damaged", "changed"))
+    n_loaded, n_rejected, n_damaged, n_changed = files.agg(*new_lines, *troubled).first()
 
     n_features = append_day(night - DAILY_LAG, network, tables.archives, features)
     written = {readings.archive.address: n_loaded, quarantine.address: n_rejected, features.address: n_features}
-    return NightReport(night, written, n_damaged)
+    return NightReport(night, written, n_damaged, n_changed)

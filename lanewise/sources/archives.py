@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from lanewise import schemas
 from lanewise.config import FEEDS
 from lanewise.functions.times import as_utc, epoch_micros, utc_dates
-from lanewise.sources.catalog import is_name
+from lanewise.sources.catalog import CatalogEntry, is_name
 from lanewise.sources.files import Location
 from lanewise.sources.tables import Table, read_declared, read_partitions
 
@@ -30,8 +30,9 @@ class FeedSchema:
     @classmethod
     def of(cls, spark: SparkSession, archive: str, feed: str) -> "FeedSchema":
         """The newest schema of the archive at an address."""
-        root = Location(spark, Table.open(spark, archive).path if is_name(archive) else archive)
-        if root.is_folder() and (recorded := (root / _SCHEMAS).visible_names()):
+        folder = CatalogEntry.find(spark, archive).parquet_folder() if is_name(archive) else archive
+        root = folder and Location(spark, folder)
+        if root and root.is_folder() and (recorded := (root / _SCHEMAS).visible_names()):
             return cls(len(recorded) + 1, StructType.fromJson(json.loads((root / _SCHEMAS / recorded[-1]).read_text())))
         return cls(1, schemas.PAYLOADS[feed])
 
@@ -45,7 +46,7 @@ class FeedSchema:
 
 @dataclass(frozen=True)
 class Archives:
-    """The addresses of the three archives: folders, or names in the catalog."""
+    """The addresses of the three archives: folders, or names in the catalog. One that is only read may be a view."""
 
     readings: str
     incidents: str
@@ -85,8 +86,9 @@ def read_published(
     dates = utc_dates(start, end)
     if not is_name(address) and Location(spark, address).holds("publish_date=*"):
         return published_between(read_partitions(spark, address, schema, "publish_date", dates), start, end)
-    rows = published_between(read_declared(spark, address, schema), start, end)
-    return rows.where(F.col("publish_date").isin(dates)) if "publish_date" in rows.columns else rows
+    rows, day = published_between(read_declared(spark, address, schema), start, end), F.col("publish_date")
+    # A view may unite dated tables with others, whose rows then have no date.
+    return rows.where(day.isin(dates) | day.isNull()) if "publish_date" in rows.columns else rows
 
 
 def published_between(rows: DataFrame, start: date | datetime, end: date | datetime) -> DataFrame:

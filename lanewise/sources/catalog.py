@@ -1,8 +1,8 @@
-"""What the session's catalog knows about a Parquet table, and the few changes that loads make to it."""
+"""What the session's catalog knows about a table or view, and the few changes that loads make to it."""
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -16,6 +16,16 @@ from lanewise.sources.files import Location
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class MissingTableError(LookupError):
+    """A job was pointed at a table that nobody has created."""
+
+
+def partition_values(name: str) -> dict[str, str | None]:
+    """The value of each column in a partition's name, such as ``publish_date=2024-01-15/load_id=a%2Fb``."""
+    levels = (level.partition("=") for level in name.split("/") if level)
+    return {unquote(column): None if value == _NULL_PARTITION else unquote(value) for column, _, value in levels}
+
+
 def is_name(address: str) -> bool:
     """Whether an address is a name in the catalog. A folder's has a slash, as in ``./readings``."""
     return "/" not in str(address)
@@ -43,8 +53,21 @@ class CatalogEntry:
     spark: SparkSession
     name: str
 
-    def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
+    @classmethod
+    def find(cls, spark: SparkSession, name: str) -> "CatalogEntry":
+        """The entry of a table or view that must exist."""
+        if not spark.catalog.tableExists(name):
+            raise MissingTableError(f"there is no table {name}")
+        return cls(spark, name)
+
+    def parquet_folder(self) -> str | None:
+        """Where a Parquet table lies. ``None`` for views and other formats, which are read but never loaded into."""
+        return _parquet_folder(self._facts())
+
+    def partition_columns(self) -> list[str] | None:
+        """The columns that a table of any format is partitioned by. ``None`` for a view, which does not tell."""
+        facts = self._facts()
+        return facts.get("partition_columns", []) if "provider" in facts else None
 
     def create(self, layout: Layout) -> None:
         clauses = [f"({layout.schema.toDDL()}) USING parquet"]
@@ -58,8 +81,8 @@ class CatalogEntry:
     def describe(self) -> tuple[str, Layout]:
         """The table's folder and layout."""
         facts = self._facts()
-        if facts.get("provider", "").lower() != "parquet":
-            raise ValueError(f"{self.name} is not a Parquet table")
+        if not _parquet_folder(facts):
+            raise ValueError(f"{self.name} is not a Parquet table, so it can only be read")
         order = tuple(dict.fromkeys(facts.get("bucket_columns", []) + facts.get("sort_columns", [])))
         buckets = Buckets(facts["num_buckets"], order) if order else None
         partition_by = tuple(facts.get("partition_columns", ()))
@@ -76,20 +99,28 @@ class CatalogEntry:
         finally:
             self.spark.sql("DROP TABLE IDENTIFIER(?)", [name])
 
-    def places_for(self, staged: Location) -> Iterator[tuple[Location, Location]]:
+    def partition_names(self) -> list[str]:
+        return [name for (name,) in self.spark.sql("SHOW PARTITIONS IDENTIFIER(?)", [self.name]).collect()]
+
+    def folder_of(self, partition: str) -> Location:
+        """Where the catalog has a partition, which need not be below the table's own folder."""
+        return Location(self.spark, self._facts(*_partition_clause(partition))["location"])
+
+    def add_partitions(self, names: Iterable[str]) -> None:
+        """Register those that are new, all in one statement."""
+        # Adding a partition that exists would make the in-memory catalog forget where it lies.
+        if new := [_partition_clause(name) for name in set(names).difference(self.partition_names())]:
+            clauses, values = " ".join(clause for clause, *_ in new), [value for _, *own in new for value in own]
+            self.spark.sql(f"ALTER TABLE IDENTIFIER(?) ADD IF NOT EXISTS {clauses}", [self.name, *values])
+
+    def places_for(self, staged: Location) -> list[tuple[Location, Location]]:
         """Each staged partition with the folder that the catalog has for it. New partitions are registered."""
         folder, layout = self.describe()
         if not layout.partition_by:
-            yield staged, Location(self.spark, folder)
-            return
-        partition = f"PARTITION ({', '.join(f'{_listed(column)} = ?' for column in layout.partition_by)})"
-        for files in staged.matching("/".join("*=*" for _ in layout.partition_by)):
-            spelled = (name.partition("=")[2] for name in files.path.split("/")[-len(layout.partition_by) :])
-            values = [None if value == _NULL_PARTITION else unquote(value) for value in spelled]
-            # Adding a partition that exists would make the in-memory catalog forget where it lies.
-            if not self.spark.sql(f"SHOW PARTITIONS IDENTIFIER(?) {partition}", [self.name, *values]).collect():
-                self.spark.sql(f"ALTER TABLE IDENTIFIER(?) ADD IF NOT EXISTS {partition}", [self.name, *values])
-            yield files, Location(self.spark, self._facts(partition, *values)["location"])
+            return [(staged, Location(self.spark, folder))]
+        partitions = staged.by_relative_path("/".join("*=*" for _ in layout.partition_by))
+        self.add_partitions(partitions)
+        return [(files, self.folder_of(name)) for name, files in partitions.items()]
 
     def add_columns(self, columns: dict[tuple[str, ...], str]) -> None:
         """Add fields, given by their path and type. Whether nested ones can be added is up to the catalog."""
@@ -105,6 +136,16 @@ class CatalogEntry:
         return json.loads(self.spark.sql(statement, [self.name, *values]).first()[0])
 
 
+def _parquet_folder(facts: dict) -> str | None:
+    return facts["location"] if facts.get("provider", "").lower() == "parquet" else None
+
+
+def _partition_clause(name: str) -> tuple[str | None, ...]:
+    """The clause that names a partition, followed by its parameters."""
+    values = partition_values(name)
+    return f"PARTITION ({', '.join(f'{_listed(column)} = ?' for column in values)})", *values.values()
+
+
 def _listed(*columns: str) -> str:
     return ", ".join("`{}`".format(column.replace("`", "``")) for column in columns)
 

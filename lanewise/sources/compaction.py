@@ -6,13 +6,13 @@ moved to the table's hidden folder ``_retired``, where they can be expired. File
 
 import json
 import math
-import re
+import posixpath
 import uuid
-from collections.abc import Sequence
-from urllib.parse import unquote
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from lanewise.session import side_by_side
-from lanewise.sources.files import Location, ScratchFolder, move_all
+from lanewise.sources.files import Location, ScratchFolder, move_all, without_wildcards
+from lanewise.sources.followers import followers_of, merge_of, merged_name
 from lanewise.sources.tables import Table
 
 ROWS_PER_FILE = 2_000_000
@@ -20,35 +20,62 @@ ROWS_PER_FILE = 2_000_000
 ROW_GROUPS_PER_FILE, LEAST_GROUP_ROWS = 64, 500
 
 _WORK, _COMMITTED, _RETIRED = "_compactions/work", "_compactions/committed", "_retired"
-_MERGED_NAME = re.compile(r"merged-(\w+)-")
 
 
-def merge_small_files(table: Table, order: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> list[str]:
+def merge_small_files(
+    table: Table, order: Sequence[str], rows_per_file: int = ROWS_PER_FILE, gather: Callable[[str], str] | None = None
+) -> list[str]:
     """Rewrite the partitions that have gained files since they were last merged, and return their folders.
 
     A partition of n rows gets at most ``ceil(n / rows_per_file)`` files. Each is sorted by ``order``, and their ranges
-    do not overlap; a hot leading key is cut by the columns after it. One merge at a time may run on a table, and it
-    first completes any that was stopped. A stream that follows the table would take merged files for new rows.
+    do not overlap; a hot leading key is cut by the columns after it. ``gather`` gives, for a partition's name, that of
+    the partition into which its rows are to go. Files that a follower of the table has yet to take are left for a later
+    merge. One merge at a time may run on a table, and it first completes any that was stopped.
     """
     if table.layout.buckets:
         raise ValueError(f"{table.address} is laid out by its buckets")
     table.journal.finish_interrupted()
+    finish_merges(table)
+    partitions = table.partitions()
+    files, groups = files_in(partitions), {}
+    unread = set().union(*(follower.unread(files) for follower in followers_of(table)))
+    for file in sorted(files.keys() - unread):
+        partition = posixpath.dirname(file)
+        groups.setdefault(gather(partition) if gather else partition, []).append(file)
+    grown = {
+        (partitions.get(name) or table.add_partition(name)).path: [files[file] for file in group]
+        for name, group in groups.items()
+        if not _is_merged(group)
+    }
+    side_by_side(table.spark, lambda folder: _merge(table, grown[folder], folder, order, rows_per_file), grown)
+    return list(grown)
+
+
+def finish_merges(table: Table) -> None:
+    """Complete the merges that were committed by a run which then stopped."""
     for merge_id in (Location(table.spark, table.path) / _COMMITTED).visible_names():
         _swap(table, merge_id)
-    grown = [partition.path for partition in table.partitions() if not _is_merged(partition.visible_names())]
-    side_by_side(table.spark, lambda partition: _merge(table, partition, order, rows_per_file), grown)
-    return grown
 
 
-def _is_merged(names: list[str]) -> bool:
-    """Whether all files, if any, stem from one merge."""
-    merges = {match and match[1] for match in map(_MERGED_NAME.match, names)}
-    return len(merges) <= 1 and None not in merges
+def files_in(partitions: Mapping[str, Location]) -> dict[str, str]:
+    """The full path of every data file, under its partition's name and its own."""
+    return {
+        posixpath.join(partition, name): f"{folder.path}/{name}"
+        for partition, folder in partitions.items()
+        for name in folder.visible_names()
+    }
+
+
+def _is_merged(files: Iterable[str]) -> bool:
+    """Whether all files stem from one merge."""
+    merges = set(map(merge_of, files))
+    return len(merges) == 1 and None not in merges
 
 
-def _merge(table: Table, partition: str, order: Sequence[str], rows_per_file: int) -> None:
+def _merge(table: Table, files: Sequence[str], partition: str, order: Sequence[str], rows_per_file: int) -> None:
     spark, merge_id = table.spark, uuid.uuid4().hex
-    rows = spark.read.schema(table.layout.schema).parquet(partition).drop(*table.layout.partition_by)
+    rows = spark.read.schema(table.layout.schema).parquet(*map(without_wildcards, files))
+    rows = rows.drop(*table.layout.partition_by)
     n_rows = rows.count()
     n_files = max(math.ceil(n_rows / rows_per_file), 1)
     group_rows = max(math.ceil(n_rows / n_files / ROW_GROUPS_PER_FILE), LEAST_GROUP_ROWS)
@@ -56,9 +83,8 @@ def _merge(table: Table, partition: str, order: Sequence[str], rows_per_file: in
     work = ScratchFolder(spark, f"{table.path}/{_WORK}/{merge_id}")
     in_order = rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
     in_order.write.mode("append").option("parquet.block.row.count.limit", group_rows).parquet(work.path)
-    replaced = [unquote(uri.rpartition("/")[2]) for uri in rows.inputFiles()]
     record = Location(spark, f"{table.path}/{_COMMITTED}/{merge_id}")
-    record.write_text(json.dumps({"partition": partition, "replaced": replaced}))
+    record.write_text(json.dumps({"partition": partition, "replaced": files}))
     _swap(table, merge_id)
     work.remove()
 
@@ -68,12 +94,14 @@ def _swap(table: Table, merge_id: str) -> None:
     record, work, retired = (
         Location(table.spark, f"{table.path}/{folder}/{merge_id}") for folder in (_COMMITTED, _WORK, _RETIRED)
     )
-    merge = json.loads(record.read_text())
-    partition, replaced = Location(table.spark, merge["partition"]), set(merge["replaced"])
-    in_place = replaced.intersection(partition.visible_names())
+    merge, gone = json.loads(record.read_text()), set(retired.make_folder().visible_names())
+    # Files of different partitions may have the same name.
+    replaced = {f"{number}-{posixpath.basename(path)}": path for number, path in enumerate(merge["replaced"])}
+    to_retire = [(Location(table.spark, path), retired / name) for name, path in replaced.items() if name not in gone]
     # If a file is in neither place, another job has replaced the partition since, and the merged rows are out of date.
-    if in_place.union(retired.make_folder().visible_names()) == replaced:
-        move_all((partition / name, retired / name) for name in in_place)
-        move_all((work / name, partition / f"merged-{merge_id}-{name}") for name in work.visible_names())
+    if all(file.exists() for file, _ in to_retire):
+        partition = Location(table.spark, merge["partition"])
+        move_all(to_retire)
+        move_all((work / name, partition / merged_name(merge_id, name)) for name in work.visible_names())
         table.refresh()
     record.move_to(retired / "_merge.json")

@@ -40,6 +40,15 @@ class Location:
         statuses = self._system.globStatus((self / pattern)._path) or []
         return [Location(self.spark, status.getPath().toString()) for status in statuses]
 
+    def by_relative_path(self, pattern: str) -> dict[str, "Location"]:
+        """The places :meth:`matching` a pattern, each under its path from this folder."""
+        depth = pattern.count("/") + 1
+        return {"/".join(place.path.split("/")[-depth:]): place for place in self.matching(pattern)}
+
+    def is_same_place(self, other: "Location") -> bool:
+        """Whether two paths are spellings of one, as with and without the name of their file system."""
+        return self._system.makeQualified(self._path).equals(other._system.makeQualified(other._path))
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it is missing."""
         statuses = self._system.listStatus(self._path) if self.exists() else []

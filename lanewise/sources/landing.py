@@ -32,10 +32,14 @@ def _daily_pattern(days: Sequence[date] | None, as_of: datetime | None) -> str:
     return f"*{{{','.join(day_stamps(days, as_of))}}}*"
 
 
+def decoded_path(path: Column) -> Column:
+    """Spark reports paths percent-encoded, but leaves a plus sign as it is."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def file_name() -> Column:
     """The name of the file that a row is read from."""
-    # Spark reports names percent-encoded, but leaves a plus sign as it is.
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+    return decoded_path(F.col("_metadata.file_name")).alias("file_name")
 
 
 def _file_columns() -> list[Column]:

@@ -4,6 +4,8 @@
 that is partitioned by ``load_id`` can also have one replaced by a corrected one.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,6 +33,11 @@ def by_load(schema: StructType) -> Layout:
     return Layout(record(schema, load_id=TEXT), ("load_id",))
 
 
+def without_batch_number(partition: str) -> str:
+    """The name of a micro-batch's partition as that of its whole stream. Any other name stays as it is."""
+    return re.sub(r"\b(load_id=[0-9a-f-]{36})-\d{10}$", r"\1", partition)
+
+
 def by_key_bucket(schema: StructType) -> Layout:
     return Layout(record(schema, bucket=INT), ("bucket",))
 

@@ -12,7 +12,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 from pyspark.sql.types import StructType
 
 from lanewise.session import session_setting, side_by_side
-from lanewise.sources.catalog import CatalogEntry, Layout, is_name
+from lanewise.sources.catalog import CatalogEntry, Layout, MissingTableError, is_name, partition_values
 from lanewise.sources.evolution import added_fields, widened
 from lanewise.sources.files import Location, ScratchFolder, without_wildcards
 from lanewise.sources.journal import Journal
@@ -24,10 +24,6 @@ _MERGES, _READY, _APPLIED = "_merges", "_READY", "_APPLIED"
 _ENCODED = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 
 
-class MissingTableError(LookupError):
-    """A job was pointed at a table that nobody has created."""
-
-
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files. Its layout is kept beside them, so that an empty table has a schema too.
@@ -43,9 +39,9 @@ class Table:
     def open(spark: SparkSession, address: str) -> "Table":
         """The existing table at ``address``, under its own layout."""
         if is_name(address):
-            if (entry := CatalogEntry(spark, address)).exists():
-                return NamedTable(spark, *entry.describe(), entry)
-        elif layout := _stored_layout(Location(spark, address)):
+            entry = CatalogEntry.find(spark, address)
+            return NamedTable(spark, *entry.describe(), entry)
+        if layout := _stored_layout(Location(spark, address)):
             return Table(spark, str(address), layout)
         raise MissingTableError(f"there is no table {address}")
 
@@ -120,7 +116,7 @@ class Table:
         """
         if not self.layout.partition_by or not owned.keys() <= set(self.layout.partition_by):
             raise ValueError(f"{self.path} must be partitioned by {', '.join(owned) or 'at least one column'}")
-        before = [(folder, folder.visible_names()) for folder in self.partitions(**owned)] if owned else []
+        before = [(folder, folder.visible_names()) for folder in self.partitions(**owned).values()] if owned else []
         self._overwrite(rows)
         for folder, files in before:
             if folder.visible_names() == files:
@@ -161,8 +157,11 @@ class Table:
             if (left_over / _READY).exists() and not (left_over / _APPLIED).exists():
                 self._apply(left_over)
 
-    def partitions(self, **values: Sequence) -> list[Location]:
-        """The innermost folders: all of them, or those that have one of the given values in each given column."""
+    def partitions(self, **values: Sequence) -> dict[str, Location]:
+        """The innermost folders by name: all, or those that have one of the given values in each given column.
+
+        A table without partition columns is a single partition, whose name is empty.
+        """
 
         def spelled(value: object) -> str:
             return without_wildcards(re.sub(_ENCODED, lambda character: f"%{ord(character[0]):02X}", str(value)))
@@ -170,7 +169,11 @@ class Table:
         root = Location(self.spark, self.path)
         choices = {column: "{" + ",".join(map(spelled, wanted)) + "}" for column, wanted in values.items()}
         pattern = "/".join(f"{column}={choices.get(column, '*')}" for column in self.layout.partition_by)
-        return root.matching(pattern) if pattern else [root]
+        return root.by_relative_path(pattern) if pattern else {"": root}
+
+    def add_partition(self, name: str) -> Location:
+        """The folder of a partition, which is made unless it exists."""
+        return (Location(self.spark, self.path) / name).make_folder()
 
     def refresh(self) -> None:
         """Let later reads see files that were changed directly. A folder is listed anew by every read."""
@@ -208,6 +211,26 @@ class NamedTable(Table):
         rows = self.spark.table(self.address)
         return rows if only is None else rows.where(F.col(self.layout.partition_by[0]).isin(list(only)))
 
+    def stream(self) -> DataFrame:
+        """A stream watches one folder, so it is refused where it would miss a partition that lies elsewhere."""
+        for name, folder in self.partitions().items():
+            if not folder.is_same_place(Location(self.spark, self.path) / name):
+                raise ValueError(f"{self.address} cannot be streamed, since {name} lies outside its folder")
+        return super().stream()
+
+    def partitions(self, **values: Sequence) -> dict[str, Location]:
+        if not self.layout.partition_by:
+            return super().partitions()
+        return {
+            name: self.entry.folder_of(name)
+            for name in self.entry.partition_names()
+            if all(partition_values(name)[column] in map(str, wanted) for column, wanted in values.items())
+        }
+
+    def add_partition(self, name: str) -> Location:
+        self.entry.add_partitions([name])
+        return self.entry.folder_of(name).make_folder()
+
     def append(self, rows: DataFrame) -> None:
         self.conform(rows).write.insertInto(self.address)
         self.refresh()
@@ -290,12 +313,21 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def read_declared(spark: SparkSession, address: str, schema: StructType) -> DataFrame:
-    """The rows at an address under a declared ``schema``, followed by any further partition columns."""
+    """The rows at an address under a declared ``schema``, followed by any further partition columns.
+
+    A name may be that of a view, or of a table in any format. A view keeps its ``publish_date``, so that a filter on it
+    still prunes the tables behind the view.
+    """
     if not is_name(address):
         return spark.read.schema(schema).parquet(address)
-    table = Table.open(spark, address)
-    partitions = StructType([table.layout.schema[name] for name in table.layout.partition_by])
-    return conform(table.read(), widened(schema, partitions))
+    partition_by, rows = CatalogEntry.find(spark, address).partition_columns(), spark.table(address)
+    pruning = ["publish_date"] if partition_by is None else partition_by
+    return conform(rows, widened(schema, StructType([field for field in rows.schema if field.name in pruning])))
+
+
+def require_readable(spark: SparkSession, address: str) -> None:
+    """Raise :class:`MissingTableError` unless there is a table or a view at an address."""
+    (CatalogEntry.find if is_name(address) else Table.open)(spark, address)
 
 
 def read_partitions(spark: SparkSession, path: str, schema: StructType, column: str, values: Iterable) -> DataFrame:

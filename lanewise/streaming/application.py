@@ -12,7 +12,7 @@ from lanewise.sources.layouts import by_date_and_load
 from lanewise.sources.tables import Table
 from lanewise.sources.warehouse import Warehouse
 from lanewise.streaming.features import stream_features
-from lanewise.streaming.predictions import stream_predictions
+from lanewise.streaming.predictions import score_feature_table, stream_predictions
 from lanewise.streaming.running import Run, emission_time, finish
 
 _RESCORED = by_date_and_load(record(schemas.PREDICTION_MESSAGE, tick_id=LONG))
@@ -32,8 +32,8 @@ def stream_feeds_to_predictions(
     )
     if run.catches_up:
         finish(features)
-    stored = Table.open(network.segments.sparkSession, warehouse.features).stream()
-    return [features, stream_predictions(stored, network, warehouse.predictions, warehouse.quarantine("features"), run)]
+    stored, refused = Table.open(network.segments.sparkSession, warehouse.features), warehouse.quarantine("features")
+    return [features, score_feature_table(stored, network, warehouse.predictions, refused, run)]
 
 
 def score_replayed_features(

@@ -1,6 +1,8 @@
 """Streams downstream of the features: scoring, live error monitoring and the live map."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +16,7 @@ from lanewise.plans.predictions import PredictionTables
 from lanewise.schemas import DOUBLE, INSTANT, INT, LONG, record
 from lanewise.sources import layouts
 from lanewise.sources.tables import Table
+from lanewise.streaming.following import follow
 from lanewise.streaming.running import STATE_ON_DISK, Run, emission_time
 
 PREDICTION_ERRORS = layouts.by_load(
@@ -30,12 +33,23 @@ def stream_predictions(
     features: DataFrame, network: Network, output_table: str, quarantine: str, run: Run
 ) -> StreamingQuery:
     """Archive one prediction for every feature message. Those the model cannot score go to the quarantine."""
-    outputs = PredictionTables.create(features.sparkSession, output_table, quarantine)
+    store = _scoring_sink(features.sparkSession, network, output_table, quarantine)
+    return run.start(features.withColumn("emitted", emission_time()), store, "predictions")
 
-    def store(batch: DataFrame, load_id: str) -> None:
-        outputs.append(batch, network, load_id, emitted=F.col("emitted"))
 
-    return run.start(features.withColumn("emitted", emission_time()), store, "predictions")
+def score_feature_table(
+    features: Table, network: Network, output_table: str, quarantine: str, run: Run
+) -> StreamingQuery:
+    """:func:`stream_predictions` for the rows that a table gains. Its small files may be merged at any time."""
+    store = _scoring_sink(features.spark, network, output_table, quarantine)
+    return follow(features, store, run, "predictions", emitted=emission_time())
+
+
+def _scoring_sink(
+    spark: SparkSession, network: Network, output_table: str, quarantine: str
+) -> Callable[[DataFrame, str], None]:
+    outputs = PredictionTables.create(spark, output_table, quarantine)
+    return lambda batch, load_id: outputs.append(batch, network, load_id, emitted=F.col("emitted"))
 
 
 def stream_prediction_error(

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 import pytest
 
 from lanewise.sources.files import Location
+from lanewise.sources.followers import Follower
 from lanewise.sources.journal import Journal
 from lanewise.sources.tables import Table
 
@@ -42,3 +43,17 @@ def stopped_after_move(number: int):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
         patch.setattr(Location, "move_to", dying)
         yield
+
+
+@contextmanager
+def stopped_after_signing():
+    """Expect a stream to die when it has released a batch's files, but before its checkpoint has that batch."""
+    sign_for = Follower.sign_for
+
+    def dying(*arguments) -> None:
+        sign_for(*arguments)
+        raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Follower, "sign_for", dying)
+        yield

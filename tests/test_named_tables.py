@@ -1,5 +1,6 @@
 """Jobs on tables that are addressed by their name in the catalog. All rows are made up."""
 
+import re
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -13,8 +14,8 @@ from lanewise.plans.application import run_day
 from lanewise.plans.features import run_features
 from lanewise.plans.nightly import NightlyTables, run_night
 from lanewise.schemas import DOUBLE, LONG, TEXT, record
-from lanewise.sources.catalog import Buckets, Layout
-from lanewise.sources.tables import MissingTableError, Table
+from lanewise.sources.catalog import Buckets, Layout, MissingTableError
+from lanewise.sources.tables import Table
 from lanewise.sources.warehouse import Warehouse
 from lanewise.sources.workspace import new_database
 from tests import example
@@ -23,6 +24,7 @@ from tests.comparing import assert_same_rows
 from tests.failing import stopped_after_write
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (15, 16, 17))
+PRUNED_TO_MONDAY = rf"PartitionFilters: \[\(\(publish_date#\d+ = {MONDAY}\) OR isnull"
 
 
 @pytest.fixture
@@ -80,7 +82,7 @@ def test_a_range_of_features_is_inserted_by_name_from_pruned_partitions(spark, t
     run_features(spark, MONDAY, TUESDAY, 3, tables.archives, tables.metadata, tables.features)
     assert spark.table(tables.features).count() == 8
     tables.archives.scan(spark, MONDAY, TUESDAY)["incidents"].explain("formatted")
-    assert "PartitionFilters: [isnotnull(publish_date" in capsys.readouterr().out
+    assert re.search(PRUNED_TO_MONDAY, capsys.readouterr().out)
 
 
 def test_the_whole_application_runs_in_a_database(spark, database, tmp_path):
@@ -113,3 +115,39 @@ def test_a_load_finds_partitions_of_any_name_wherever_the_catalog_has_them(spark
 def test_a_folder_cannot_have_buckets(spark, tmp_path):
     with pytest.raises(ValueError, match="only a named table"):
         Table.create(spark, tmp_path, Layout(record(id=LONG), buckets=Buckets(2, ("id",))))
+
+
+def test_a_night_reads_views_and_other_formats_but_never_loads_into_them(spark, database, tables, tmp_path, capsys):
+    """The incidents' history lies undated in an ORC table, and a view unites it with the recent partitions."""
+    incidents, is_old = spark.table(tables.archives.incidents), "event_type = 'INCIDENT'"
+    incidents.where(is_old).drop("publish_date").write.saveAsTable(f"{database}.history", format="orc")
+    spark.sql(
+        f"""CREATE VIEW {database}.all_incidents AS SELECT * FROM {tables.archives.incidents} WHERE NOT {is_old}
+            UNION ALL SELECT *, NULL FROM {database}.history"""
+    )
+    spark.table(tables.archives.weather).write.saveAsTable(f"{database}.polled", format="json")
+    spark.table(tables.metadata).createTempView(f"{database}_documents")
+    archives = replace(tables.archives, incidents=f"{database}.all_incidents", weather=f"{database}.polled")
+    mixed, landing = replace(tables, archives=archives, metadata=f"{database}_documents"), str(tmp_path / "readings")
+
+    for night in (TUESDAY, WEDNESDAY):
+        run_night(spark, night, 3, landing, mixed)
+    assert_same_rows(example.named(spark.table(tables.features)), example.FEATURES, 1e-6)
+    archives.scan(spark, MONDAY, TUESDAY)["incidents"].explain("formatted")
+    assert re.search(PRUNED_TO_MONDAY, capsys.readouterr().out)
+    for target in (archives.incidents, archives.weather):
+        with pytest.raises(ValueError, match="can only be read"):
+            run_night(spark, TUESDAY, 3, landing, replace(mixed, features=target))
+
+
+def test_a_partition_outside_the_tables_folder_is_replaced_too_and_never_missed_by_a_stream(spark, database, tmp_path):
+    table = Table.create(spark, f"{database}.notes", Layout(record(id=LONG, part=TEXT), ("part",)))
+    table.append(frame(spark, [(1, "home")], table.layout.schema))
+    assert table.stream().isStreaming
+    spark.sql(f"ALTER TABLE {table.address} ADD PARTITION (part = 'a/b') LOCATION '{tmp_path}/else where'")
+    table.append_once(frame(spark, [(2, "a/b")], table.layout.schema), "first")
+
+    table.replace_partitions(frame(spark, [(3, "new")], table.layout.schema), part=["a/b", "new"])
+    assert_same_rows(table.read(), [(1, "home"), (3, "new")])
+    with pytest.raises(ValueError, match="outside its folder"):
+        table.stream()
