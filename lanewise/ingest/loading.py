@@ -165,9 +165,9 @@ def ingest_readings(
     instead, holds back no other, and is tried again by every later run.
 
     Returns ``file_name, n_loaded, n_rejected, status`` for every landed file of these days. The status is ``loaded`` by
-    this run, ``skipped`` with the counts of the earlier run that loaded it, or ``damaged``. It is ``changed`` instead of
-    skipped if the file now has another size, as when a download had broken off between two gzip members, which leaves
-    no trace. Its lines are not loaded a second time. A ``strict`` run fails on a damaged or a changed file.
+    this run, ``skipped`` with the counts of the earlier run that loaded it, or ``damaged``. It is ``changed`` instead
+    of skipped if the file now has another size, as when a download had broken off between two gzip members, which
+    leaves no trace. Its lines are not loaded again. A ``strict`` run fails on a damaged or a changed file.
     """
     spark = destination.archive.spark
     destination.archive.journal.finish_interrupted()
@@ -186,7 +186,7 @@ def ingest_readings(
 
 
 def _with_history(files: DataFrame, ledger: Table) -> DataFrame:
-    """Listed files with the counts and ``status`` of any earlier load, and whether this copy is ``on_record`` as bad."""
+    """Listed files with the counts and ``status`` of any earlier load, and if this copy is ``on_record`` as bad."""
     is_whole, size = F.col("damage").isNull(), F.col("file_size")
     history = ledger.read().groupBy("load_id").agg(
         F.max(F.when(is_whole, F.struct("recorded_at", "n_loaded", "n_rejected", size))).alias("loaded"),

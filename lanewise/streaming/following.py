@@ -36,7 +36,7 @@ def follow(
 
 
 def follower_of(table: Table, run: Run, name: str) -> Follower:
-    """The follower that a run's stream is. Its name lies in the checkpoint, so a stream that starts over is a new one."""
+    """A run's stream as a follower. Its name lies in the checkpoint, so a stream that starts over is a new one."""
     identity = Location(table.spark, f"{run.checkpoint}/{name}/follower")
     if not identity.exists():
         identity.write_text(f"{name}-{uuid.uuid4().hex}")
