@@ -128,6 +128,7 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Write the token ids of all documents to binary files, and report each document as it reads back from them."""
     files = new_folder(spark, "token-files")
     token_files.write_token_files(read_table(spark, folder, "documents"), files)
+    token_files.check_token_files(spark, files)
     stored = token_files.read_token_files(spark, files)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

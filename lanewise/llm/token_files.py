@@ -10,7 +10,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.llm import arrays
@@ -18,12 +18,15 @@ from lanewise.llm.ordering import sorted_ranges, with_range_starts
 from lanewise.llm.rows import share, tightly_compressed, valid_text
 from lanewise.llm.token_format import ID, LAST_BYTE, DamagedTokenFileError, TokenFile
 from lanewise.llm.tokens import BYTE_LEVEL_TOKENIZER, Encoder, default_tokenizer_path
+from lanewise.sources.files import Location
 from lanewise.sources.workspace import intermediates
 
 END_ID = 2
 TOKENS_PER_FILE = 2**22
 
 _TEXT_BYTES_AT_ONCE = 2**23
+_TOTAL = "_n_tokens"
+_SPAN_IN_PATH = r"/tokens=(\d+)-(\d+)/[^/]+$"
 
 
 def write_token_files(
@@ -35,8 +38,9 @@ def write_token_files(
 ) -> None:
     """Write each document's token ids and then ``end_id`` to files in a new ``folder``, by ascending ``doc_id``.
 
-    Each file lies in a subfolder ``start=<tokens before it>``, so the paths sort in reading order. A file is closed
-    once it has ``tokens_per_file``, and a document is never cut, however long it is.
+    Each file lies in a subfolder ``tokens=<start>-<end>``, so paths sort in reading order and tell what they hold. A
+    file is closed once it has ``tokens_per_file``, and a document is never cut, however long it is. The number of all
+    tokens is recorded last, and so marks the folder as finished.
 
     A null or empty text is the end id alone. Null ids come first. Every row is written, and rows with the same id are
     ordered by a hash of their text. Other columns are ignored, and an empty table gives no files.
@@ -53,24 +57,47 @@ def write_token_files(
         start = (F.col("range_start") + F.col("offset")).alias("start")
         placed = with_range_starts(stored, F.col("n_tokens"), keep).select("doc_id", start, "n_tokens", "ids")
         assemble = partial(_assemble, share(spark, rank_ids(stored)), tokens_per_file)
-        files = placed.mapInArrow(assemble, "start string, content binary")
+        files = placed.mapInArrow(assemble, "tokens string, content binary")
 
         # Spark's text writer stores any bytes on any file system, and commits each task once even if it ran twice. It
         # supplies the last byte of each file.
-        writer = files.withColumn("content", F.col("content").cast("string")).write.partitionBy("start")
+        writer = files.withColumn("content", F.col("content").cast("string")).write.partitionBy("tokens")
         writer.text(folder, compression="none", lineSep=LAST_BYTE.decode())
+        (Location(spark, folder) / _TOTAL).write_text(str(stored.agg(F.sum("n_tokens")).first()[0] or 0))
     encoder.destroy()
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, span: tuple[int, int] | None = None) -> DataFrame:
     """The documents in a folder of token files. A task decodes one file at a time, and a damaged one fails the job.
 
     Returns ``doc_id``, ``start`` (the tokens of all documents before), ``n_tokens``, the ``ids`` as little-endian
-    unsigned 32-bit numbers, and the ``file``.
+    unsigned 32-bit numbers, and the ``file``. A ``span`` of token positions, its end exclusive, picks the whole
+    documents that reach into it, as for resuming a training run. No other file is opened then.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    files = _list_files(spark, folder)
+    if span:
+        files = files.where(_overlap(span, *_span_of_file()))
     schema = "doc_id long, start long, n_tokens long, ids binary, file string"
-    return files.select("path", "content").mapInArrow(_unpack, schema)
+    documents = files.select("path", "content").mapInArrow(_unpack, schema)
+    return documents.where(_overlap(span, F.col("start"), F.col("start") + F.col("n_tokens"))) if span else documents
+
+
+def check_token_files(spark: SparkSession, folder: str) -> int:
+    """The number of tokens in a folder, after checking from the paths alone that its files hold each of them once.
+
+    A checksum cannot tell that a whole file was lost or copied twice. This raises :class:`DamagedTokenFileError` then.
+    """
+    if not (record := Location(spark, folder) / _TOTAL).exists():
+        raise DamagedTokenFileError(f"{folder} was never finished")
+    total = int(record.read_text())
+    # With one more step from the total back to zero, as many steps start as end at every position.
+    steps = _list_files(spark, folder).select(*_span_of_file()).union(spark.range(1).select(F.lit(total), F.lit(0)))
+    edges = steps.select(F.posexplode(F.array("start", "end")).alias("is_end", "position"))
+    balances = edges.groupBy("position").agg(F.sum(2 * F.col("is_end") - 1).alias("balance"))
+    (first_break,) = balances.where(F.col("balance") != 0).agg(F.min("position")).first()
+    if first_break is not None:
+        raise DamagedTokenFileError(f"{folder} lacks or repeats a file at token {first_break}")
+    return total
 
 
 def count_ids(tokenized: DataFrame) -> DataFrame:
@@ -85,6 +112,19 @@ def rank_ids(tokenized: DataFrame) -> np.ndarray:
     return counts["id"].to_numpy().astype(ID)
 
 
+def _list_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+
+
+def _span_of_file() -> list[Column]:
+    bounds = enumerate(("start", "end"), 1)
+    return [F.regexp_extract("_metadata.file_path", _SPAN_IN_PATH, at).cast("long").alias(name) for at, name in bounds]
+
+
+def _overlap(span: tuple[int, int], start: Column, end: Column) -> Column:
+    return F.greatest(start, F.lit(span[0])) < F.least(end, F.lit(span[1]))
+
+
 def _tokenize(encoder: Broadcast, end_id: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One range of documents, each with the ``offset`` of its tokens in that range."""
     n_before = 0
@@ -116,7 +156,7 @@ def _assemble(ranking: Broadcast, tokens_per_file: int, batches: Iterable[pa.Rec
         ids, offsets = arrays.flat_numbers(rows["ids"], ID)
         file = TokenFile(rows["start"][0].as_py(), rows["doc_id"], np.diff(offsets), ids)
         content = file.serialize(ranking.value).removesuffix(LAST_BYTE)
-        yield pa.record_batch({"start": [f"{file.start:020d}"], "content": [content]})
+        yield pa.record_batch({"tokens": [f"{file.start:020d}-{file.start + len(ids):020d}"], "content": [content]})
 
 
 def _consecutive(batches: Iterable[pa.RecordBatch], n_tokens: int) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from lanewise.llm.queries import stored_token_ids
-from lanewise.llm.token_files import rank_ids, read_token_files, write_token_files
+from lanewise.llm.token_files import check_token_files, rank_ids, read_token_files, write_token_files
 from lanewise.llm.token_format import DamagedTokenFileError, TokenFile, decode_numbers, encode_numbers
 from lanewise.llm.tokens import BYTE_LEVEL_TOKENIZER, Encoder, default_tokenizer_path
 from tests.comparing import assert_same_rows, data_folder
@@ -76,6 +76,37 @@ def test_ids_are_ranked_over_the_whole_corpus_and_frequent_ones_take_one_byte(sp
 def test_empty_table_gives_no_documents(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path / "ids"))
     assert read_token_files(spark, str(tmp_path / "ids")).collect() == []
+    assert check_token_files(spark, str(tmp_path / "ids")) == 0
+
+
+@pytest.fixture
+def small_files(spark, tmp_path) -> list[Path]:
+    rows = documents(spark, ((number, prose(number, 40)) for number in range(60)))
+    write_token_files(rows, str(tmp_path / "ids"), tokens_per_file=300)
+    return sorted(tmp_path.glob("ids/*/part-*"))
+
+
+def test_a_span_gives_the_documents_that_reach_into_it_and_opens_no_other_file(spark, small_files, tmp_path):
+    whole = read_token_files(spark, str(tmp_path / "ids")).orderBy("start").collect()
+    for file in (small_files[0], small_files[-1]):
+        file.write_bytes(b"garbled on purpose")
+    start, end = whole[20].start, whole[40].start
+    picks = {(start, end): whole[20:40], (start - 1, end + 1): whole[19:41], (end + 1, end + 1): []}
+    for span, expected in picks.items():
+        assert read_token_files(spark, str(tmp_path / "ids"), span).orderBy("start").collect() == expected
+
+
+def test_lost_and_repeated_files_and_unfinished_folders_are_noticed(spark, small_files, tmp_path):
+    folder, last = str(tmp_path / "ids"), TokenFile.parse(small_files[-1].read_bytes())
+    assert check_token_files(spark, folder) == last.start + len(last.ids)
+    small_files[-1].unlink()
+    with pytest.raises(DamagedTokenFileError, match=f"at token {last.start}$"):
+        check_token_files(spark, folder)
+    small_files[0].with_name("copy").write_bytes(small_files[0].read_bytes())
+    with pytest.raises(DamagedTokenFileError, match="at token 0$"):
+        check_token_files(spark, folder)
+    with pytest.raises(DamagedTokenFileError, match="never finished"):
+        check_token_files(spark, str(tmp_path))
 
 
 def test_damage_is_noticed(spark, tmp_path: Path):
