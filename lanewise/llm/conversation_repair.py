@@ -20,7 +20,7 @@ from lanewise.llm.ordering import numbered
 from lanewise.llm.rank_convergence import BACKWARD, FORWARD, converge
 from lanewise.llm.rows import streamed_by, text_or_empty, tightly_compressed
 from lanewise.llm.turn_edits import CLOSING, MUST_GO, NO_ROLE, ROLES, TRUNCATED, EditCosts, Trellis
-from lanewise.operators.frames import shuffled
+from lanewise.operators.frames import join_summary, shuffled
 from lanewise.sources.workspace import Keep, intermediates, materialize
 
 CHUNK_MESSAGES = 1024
@@ -69,6 +69,22 @@ def repaired_messages(edits: DataFrame) -> DataFrame:
     return remaining.select("conv_id", "position", "step", F.col("repaired_role").alias("role"), "text")
 
 
+def repaired_conversations(edits: DataFrame) -> DataFrame:
+    """The repaired conversations in the input's own form, ``conv_id, turn, role, text``, with turns gapless from 0.
+
+    A turn is a message's number in the whole table less that of its conversation's first, so no conversation is
+    gathered in one task. Null ids form one conversation, and one whose messages were all deleted has no row.
+    """
+    messages = repaired_messages(edits).withColumnRenamed("position", "origin")
+    with intermediates(edits.sparkSession, "repaired-turns") as keep:
+        # Inside a struct, a null id is a join key like any other.
+        rows = numbered(messages, keep, "origin", "step").withColumn("conversation", F.struct("conv_id"))
+        firsts = rows.groupBy("conversation").agg(F.min("position").alias("first"))
+        turn = (F.col("position") - F.col("first")).alias("turn")
+        renumbered = join_summary(rows, firsts, ["conversation"]).select("conv_id", turn, "role", "text")
+        return materialize(renumbered, "repaired-conversations")
+
+
 def count_faults(edits: DataFrame) -> DataFrame:
     """Per conversation: its ``gaps``, messages with each of the :data:`FAULTS`, ``illegal`` pairs and ``cost``."""
     return edits.groupBy("conv_id").agg(

@@ -1,5 +1,6 @@
 """All chat turns here are made up for the tests, and damaged on purpose."""
 
+import hashlib
 import random
 from functools import partial
 
@@ -7,7 +8,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lanewise.llm.conversation_repair import audit_trails, count_faults, repair_conversations, repaired_messages
+from lanewise.llm.conversation_repair import (
+    audit_trails,
+    count_faults,
+    repair_conversations,
+    repaired_conversations,
+    repaired_messages,
+)
 from lanewise.llm.ordering import sorted_ranges
 from lanewise.llm.rank_convergence import BACKWARD, converge
 from lanewise.llm.turn_edits import EditCosts
@@ -70,6 +77,17 @@ def test_repairs_equal_a_search_of_all_edit_scripts(spark, costs, chunk_messages
     assert any("I" in report[-2] for report in expected) == (costs != EditCosts())
 
 
+def test_repaired_conversations_have_gapless_turns_and_the_lines_of_the_cheapest_repair(large_network_spark):
+    rows, costs = [*ODD_MESSAGES, *random_messages(7, 100)], EditCosts(0, 3, 4, 1, 2)
+    edits = repair_conversations(table(large_network_spark, MESSAGES, rows), costs)
+    repaired = repaired_conversations(edits).orderBy("turn").collect()
+    for conv_id, *_, digest in plain_reports(rows, costs):
+        own = [row for row in repaired if row.conv_id == conv_id]
+        assert [row.turn for row in own] == list(range(len(own)))
+        assert hashlib.sha256("\n".join(f"{row.role}:{row.text}" for row in own).encode()).hexdigest() == digest
+    assert repaired_conversations(edits.limit(0)).isEmpty()
+
+
 def test_a_monologue_that_never_converges_is_exact_too(spark):
     rows = [(1, turn, "user", f"Line {turn}.") for turn in range(601)]
     assert_same_rows(reports(repair_conversations(table(spark, MESSAGES, rows), chunk_messages=5)), plain_reports(rows))
