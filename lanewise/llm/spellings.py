@@ -3,6 +3,7 @@
 import json
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -11,13 +12,15 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from lanewise.llm import arrays
-from lanewise.llm.tokens import Encoder
+from lanewise.llm.tokens import Encoder, WordMemory, each_word_once
 
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 # The bytes that a byte-level vocabulary writes as themselves. It writes the others, in order, as U+0100 and on.
 _PRINTED_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _PIECE_SPACE = "▁"
+# A worker holds two spellers, so each remembers fewer words than an encoder on its own.
+_REMEMBERED_WORDS = 750_000
 
 
 @dataclass(frozen=True)
@@ -44,11 +47,14 @@ class Speller(ABC):
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """One list of ids per text, with the strings of special tokens as ordinary text."""
 
+    def spell(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes that each list of ids stands for."""
+        data, token_offsets = arrays.flat_bytes(self._spellings.take(ids.values))
+        return arrays.as_binaries(data, token_offsets[ids.offsets.to_numpy()])
+
     def spells(self, ids: pa.ListArray, texts: pa.Array) -> np.ndarray:
         """Per text, whether the bytes of its tokens are a space and then its own."""
-        data, token_offsets = arrays.flat_bytes(self._spellings.take(ids.values))
-        spelled = arrays.as_binaries(data, token_offsets[ids.offsets.to_numpy()])
-        return pc.equal(spelled, _spaced(texts).cast(pa.binary())).to_numpy(zero_copy_only=False)
+        return pc.equal(self.spell(ids), _spaced(texts).cast(pa.binary())).to_numpy(zero_copy_only=False)
 
     def locate(self, ids: pa.ListArray, wanted: np.ndarray) -> Tokens:
         """The tokens of the ``wanted`` texts; the others get none."""
@@ -65,21 +71,34 @@ class _ByteLevel(Speller):
         entries = {number: entry for entry, number in json.loads(Path(path).read_bytes())["model"]["vocab"].items()}
         in_order = (entries.get(number, "") for number in range(max(entries) + 1))
         super().__init__([entry.translate(as_bytes).encode("latin-1") for entry in in_order])
-        self._encoder = Encoder(path, special_as_text=True)
+        self._encoder = Encoder(path, _REMEMBERED_WORDS, special_as_text=True)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return self._encoder.encode(_spaced(texts))
 
 
 class _Pieces(Speller):
-    """SentencePiece adds the space itself."""
+    """SentencePiece adds the space itself. Where words cannot affect each other, each distinct one is encoded once."""
 
     def __init__(self, path: str):
         self._model = SentencePieceProcessor(model_proto=Path(path).read_bytes())
         super().__init__([self._spelling(number) for number in range(self._model.get_piece_size())])
+        self._memory = WordMemory(_REMEMBERED_WORDS) if self._words_are_independent() else None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return pa.array(self._model.encode(texts.to_pylist(), num_threads=1), pa.list_(pa.uint32()))
+        if self._memory is None:
+            return self._encode_whole(texts)
+        return each_word_once(_between_spaces(texts), partial(self._memory.recall, encode=self._encode_whole))
+
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array(self._model.encode(texts.to_numpy(False).tolist(), num_threads=1), pa.list_(pa.uint32()))
+
+    def _words_are_independent(self) -> bool:
+        """Whether the model merges pairs by rank, keeps every space, and has no piece that reaches into a next word."""
+        by_rank = all(self._model.get_score(number).is_integer() for number in range(len(self._spellings)))
+        keeps_spaces = self._model.normalize(" a  b ") == "  a  b ".replace(" ", _PIECE_SPACE)
+        spans_words = any(b" " in piece.lstrip(b" ") for piece in self._spellings.to_pylist())
+        return by_rank and keeps_spaces and not spans_words
 
     def _spelling(self, number: int) -> bytes:
         piece = self._model.id_to_piece(number)
@@ -88,5 +107,19 @@ class _Pieces(Speller):
         return piece.replace(_PIECE_SPACE, " ").encode()
 
 
+def _between_spaces(texts: pa.Array) -> pa.ListArray:
+    """Each text cut at the first space of every run, which is left out. No cut leaves an empty part."""
+    data, offsets = arrays.flat_bytes(texts)
+    is_edge = np.zeros(len(data) + 1, bool)
+    is_edge[offsets] = True
+    spaces = np.flatnonzero(data == ord(" "))
+    goes_on = np.isin(data[spaces - 1], [ord(" "), _PIECE_SPACE.encode()[-1]])
+    cuts = spaces[~(goes_on | is_edge[spaces] | is_edge[spaces + 1])]
+    earlier_cuts = np.searchsorted(cuts, offsets)
+    bounds = np.insert(cuts - np.arange(len(cuts)), earlier_cuts, offsets - earlier_cuts)
+    words = arrays.as_binaries(np.delete(data, cuts), bounds).view(pa.string())
+    return pa.ListArray.from_arrays((earlier_cuts + np.arange(len(offsets))).astype(np.int32), words)
+
+
 def _spaced(texts: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(pa.scalar("", texts.type), texts, pa.scalar(" ", texts.type))

@@ -54,17 +54,16 @@ class Encoder:
     """
 
     def __init__(self, path: str, remembered_words: int = REMEMBERED_WORDS, special_as_text: bool = False):
-        self._definition, self._remembered_words = Path(path).read_text("utf-8"), remembered_words
+        self._definition, self._memory = Path(path).read_text("utf-8"), WordMemory(remembered_words)
         definition = json.loads(self._definition)
         self._by_word, self._special_as_text = _is_word_level(definition), special_as_text
         self._cutter = _WordCutter() if _is_byte_level(definition) else None
-        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], _IDS)
         self._tokenizer = None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """One list of ids per text. No text may be null."""
         if self._cutter:
-            return _each_once(self._cutter.cut(texts), self._recall)
+            return each_word_once(self._cutter.cut(texts), self._recall)
         if not self._by_word:
             return self._encode_whole(texts)
         return _word_by_word(texts.cast(pa.string()), lambda words: _word_by_word(_simplified(words), self._recall))
@@ -77,13 +76,24 @@ class Encoder:
         return pa.array([encoding.ids for encoding in encodings], _IDS)
 
     def _recall(self, distinct: pa.Array) -> pa.ListArray:
+        return self._memory.recall(distinct, self._encode_whole)
+
+
+class WordMemory:
+    """The ids of up to ``remembered_words`` words. When it is full, it starts over with the words last asked for."""
+
+    def __init__(self, remembered_words: int = REMEMBERED_WORDS):
+        self._remembered_words = remembered_words
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], _IDS)
+
+    def recall(self, distinct: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
         """The ids of distinct words, of which only the new ones are encoded."""
         if not len(distinct):
             return pa.array([], _IDS)
         asked_as = pc.index_in(self._known_words, distinct)
         is_new = pc.inverse_permutation(asked_as, max_index=len(distinct) - 1).is_null()
         new = distinct.filter(is_new)
-        encoded = [self._encode_whole(new[at : at + _WORDS_AT_ONCE]) for at in range(0, len(new), _WORDS_AT_ONCE)]
+        encoded = [encode(new[at : at + _WORDS_AT_ONCE]) for at in range(0, len(new), _WORDS_AT_ONCE)]
         words, ids = pa.concat_arrays([self._known_words, new]), pa.concat_arrays([self._known_ids, *encoded])
         asked_as = pa.concat_arrays([asked_as, pc.indices_nonzero(is_new).cast(asked_as.type)])
         answer = ids.take(pc.inverse_permutation(asked_as, max_index=len(distinct) - 1))
@@ -153,10 +163,11 @@ def _is_byte_level(definition: dict) -> bool:
 
 
 def _word_by_word(texts: pa.Array, encode_distinct: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
-    return _each_once(pc.ascii_split_whitespace(texts), encode_distinct)
+    return each_word_once(pc.ascii_split_whitespace(texts), encode_distinct)
 
 
-def _each_once(words: pa.ListArray, encode_distinct: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+def each_word_once(words: pa.ListArray, encode_distinct: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The ids of texts that are given as lists of words. Equal words are encoded once."""
     coded = words.flatten().dictionary_encode()
     ids = encode_distinct(coded.dictionary).take(coded.indices)
     return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
