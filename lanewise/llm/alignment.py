@@ -57,6 +57,17 @@ def align_tokens(documents: DataFrame, a_path: str | None = None, b_path: str |
     return aligned
 
 
+def list_groups(aligned: DataFrame, a_path: str | None = None) -> DataFrame:
+    """One row per group of :func:`align_tokens`, which must have had the same ``a_path``. Nothing is shuffled.
+
+    A row has ``doc_id``, the ``group``'s number from 0, its ``a_ids`` and ``b_ids``, the ``bytes`` that both spell,
+    and their ``start`` and exclusive ``end`` in the space and the text. A document without tokens has no row.
+    """
+    speller = share(aligned.sparkSession, Speller.load(a_path or default_tokenizer_path(BYTE_LEVEL_TOKENIZER)))
+    schema = "doc_id long, group long, a_ids array<long>, b_ids array<long>, bytes binary, start long, end long"
+    return aligned.select("doc_id", "n_groups", *_SIDES).mapInArrow(partial(_list_groups, speller), schema)
+
+
 def count_links(aligned: DataFrame) -> DataFrame:
     """``a_id, b_id``, the ``count`` of their links, and whether that is the ``best`` of the B id; ties all are.
 
@@ -152,6 +163,20 @@ def _side(batch: pa.RecordBatch, side: str) -> tuple[np.ndarray, np.ndarray]:
     return arrays.flat_numbers(batch[f"{side}_ids"], ID)[0], np.flatnonzero(cuts)
 
 
+def _list_groups(speller: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.text_slices(batches, _ID_BYTES_AT_ONCE, "a_ids"):
+        a_ids, b_ids = (
+            pa.ListArray.from_arrays(np.append(0, lasts + 1).astype(np.int32), ids.astype(np.int64))
+            for ids, lasts in (_side(batch, side) for side in "ab")
+        )
+        spelled, counts = speller.value.spell(a_ids), batch["n_groups"].to_numpy()
+        bounds = arrays.offsets_of(arrays.byte_lengths(spelled))
+        origins = np.repeat(bounds[arrays.offsets_of(counts)[:-1]], counts)
+        named = {"doc_id": batch["doc_id"].take(arrays.owners(counts)), "group": arrays.ragged_ranges(0, counts)}
+        placed = {"bytes": spelled, "start": bounds[:-1] - origins, "end": bounds[1:] - origins}
+        yield pa.record_batch(named | {"a_ids": a_ids, "b_ids": b_ids} | placed)
+
+
 def _pair_keys(a_ids: np.ndarray, b_ids: np.ndarray) -> np.ndarray:
     return a_ids.astype(np.int64) << 32 | b_ids
 

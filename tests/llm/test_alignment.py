@@ -12,12 +12,12 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from lanewise.llm import arrays
-from lanewise.llm.alignment import align_tokens, count_links, describe_alignments, merge_in_lockstep
+from lanewise.llm.alignment import align_tokens, count_links, describe_alignments, list_groups, merge_in_lockstep
 from lanewise.llm.queries import token_alignments
 from lanewise.llm.spellings import PIECE_TOKENIZER, Speller, Tokens
 from lanewise.llm.tokens import BYTE_LEVEL_TOKENIZER, default_tokenizer_path
 from tests.comparing import assert_same_rows, data_folder
-from tests.llm.corpus import TRICKY_TEXTS, documents, odd_rows, sample_table, with_clashing_columns
+from tests.llm.corpus import TRICKY_TEXTS, documents, odd_rows, prose, sample_table, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +43,11 @@ def plain_groups():
     return groups
 
 
+@pytest.fixture(scope="module")
+def piece_model():
+    return SentencePieceProcessor(model_file=default_tokenizer_path(PIECE_TOKENIZER))
+
+
 @pytest.fixture(scope="module")
 def spellers():
     return [Speller.load(default_tokenizer_path(name)) for name in (BYTE_LEVEL_TOKENIZER, PIECE_TOKENIZER)]
@@ -81,6 +86,22 @@ def test_both_sides_spell_every_text_without_the_mark_for_a_space(spellers, text
     assert all(a) and b == ["▁" not in text for text in texts]
 
 
+@given(texts=st.lists(TRICKY_TEXTS | st.text(" ▁a\n", max_size=40), max_size=8))
+def test_pieces_encoded_word_by_word_equal_those_of_whole_texts(spellers, piece_model, texts):
+    assert spellers[1].encode(pa.array(["skipped", *texts])[1:]).to_pylist() == piece_model.encode(texts)
+
+
+def test_listed_groups_tile_each_text(spark, plain_groups):
+    texts = {None: "No id.", 1: None, 2: "", 3: "a▁b", 4: "日本語 😀  unbelievably\n", 5: prose(5, 3000)}
+    listed = list_groups(align_tokens(documents(spark, texts.items()))).orderBy("group").collect()
+    for doc_id, text in texts.items():
+        own = [row for row in listed if row.doc_id == doc_id]
+        assert [(row.group, (row.a_ids, row.b_ids)) for row in own] == list(enumerate(plain_groups(text)))
+        spaced = f" {text}".encode() if own else b""
+        assert b"".join(row.bytes for row in own) == spaced
+        assert all(spaced[row.start : row.end] == row.bytes for row in own)
+
+
 def test_odd_rows_equal_brute_force(spark, plain_groups):
     special = ["<s> and <|endoftext|> </s>", "a▁b", "<0x41>", " " * 5000, "x" * 5000, "ﬁ ① 😀😀", "a", "\n"]
     rows = [*odd_rows(50_000), *enumerate(special, 10)]
@@ -90,7 +111,7 @@ def test_odd_rows_equal_brute_force(spark, plain_groups):
 
 def test_empty_table_has_no_links_and_unknown_links_count_nothing(spark):
     nothing = align_tokens(documents(spark, []))
-    assert describe_alignments(nothing, count_links(nothing)).collect() == []
+    assert describe_alignments(nothing, count_links(nothing)).collect() == list_groups(nothing).collect() == []
     (row,) = describe_alignments(align_tokens(documents(spark, [(1, "the end")])), count_links(nothing)).collect()
     assert (row.n_links, row.n_best, row.count_sum) == (2, 0, 0)
 
