@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict
 from datetime import date, datetime, timedelta
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -79,10 +80,11 @@ def _init(spark: SparkSession, given: Options) -> None:
 
 
 def _ingest_readings(spark: SparkSession, given: Options) -> None:
-    """Load landed detector files, and print the rows loaded and rejected per file."""
+    """Load landed detector files, and print the rows loaded and rejected per file, and then any changed files."""
     destination = loading.Destination.open(spark, given.warehouse, READINGS)
     report = loading.ingest_readings(given.landing, destination, given.days, given.as_of, given.strict)
-    for file in report.toLocalIterator():
+    changed = loading.changed_files(given.landing, destination, given.days, given.as_of)
+    for file in chain(report.toLocalIterator(), changed.toLocalIterator()):
         print(json.dumps(file.asDict()))
 
 

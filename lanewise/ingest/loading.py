@@ -165,18 +165,16 @@ def ingest_readings(
     instead, holds back no other, and is tried again by every later run.
 
     Returns ``file_name, n_loaded, n_rejected, status`` for every landed file of these days. The status is ``loaded`` by
-    this run, ``skipped`` with the counts of the earlier run that loaded it, or ``damaged``. It is ``changed`` instead
-    of skipped if the file now has another size, as when a download had broken off between two gzip members, which
-    leaves no trace. Its lines are not loaded again. A ``strict`` run fails on a damaged or a changed file.
+    this run, ``skipped`` with the counts of the earlier run that loaded it, or ``damaged``. A ``strict`` run fails on a
+    damaged file, and on any of the :func:`changed_files`.
     """
     spark = destination.archive.spark
     destination.archive.journal.finish_interrupted()
-    files = list_daily_files(spark, landing, days, as_of).withColumnRenamed("file_name", "load_id")
-    listed = _with_history(files, destination.ledger).collect()
-    if strict and (changed := [file.load_id for file in listed if file.status == "changed"]):
+    listed = _with_history(list_daily_files(spark, landing, days, as_of), destination.ledger).collect()
+    if strict and (changed := [file.load_id for file in listed if file.loaded_size not in (None, file.file_size)]):
         raise RejectedPayloadError(f"{destination.feed} load {min(changed)}: changed since it was loaded")
 
-    outcomes = {file.load_id: file.asDict() for file in listed if file.n_loaded is not None}
+    outcomes = {file.load_id: file.asDict() | {"status": "skipped"} for file in listed if file.n_loaded is not None}
     waiting = [file for file in listed if file.n_loaded is None]
     outcomes |= {file.load_id: {"n_loaded": 0, "n_rejected": 0, "status": "damaged"} for file in waiting}
     for first in range(0, len(waiting), FILES_PER_LOAD):
@@ -185,16 +183,28 @@ def ingest_readings(
     return _local_rows(spark, [outcome | {"file_name": name} for name, outcome in outcomes.items()], FILE_REPORT)
 
 
+def changed_files(
+    landing: str, destination: Destination, days: Sequence[date] | None = (), as_of: datetime | None = None
+) -> DataFrame:
+    """``file_name, loaded_size, file_size`` of the landed files that have another size than when they were loaded.
+
+    A download that breaks off between two gzip members looks whole, and only its later copy gives it away. No file is
+    loaded twice, so these need attention. None is opened to find them.
+    """
+    files = _with_history(list_daily_files(destination.ledger.spark, landing, days, as_of), destination.ledger)
+    changed = files.where(F.col("loaded_size") != F.col("file_size"))
+    return changed.select(F.col("load_id").alias("file_name"), "loaded_size", "file_size")
+
+
 def _with_history(files: DataFrame, ledger: Table) -> DataFrame:
-    """Listed files with the counts and ``status`` of any earlier load, and if this copy is ``on_record`` as bad."""
+    """Listed files with the counts and size of any earlier load, and whether this copy is ``on_record`` as damaged."""
     is_whole, size = F.col("damage").isNull(), F.col("file_size")
+    load = F.struct("recorded_at", "n_loaded", "n_rejected", size.alias("loaded_size"))
     history = ledger.read().groupBy("load_id").agg(
-        F.max(F.when(is_whole, F.struct("recorded_at", "n_loaded", "n_rejected", size))).alias("loaded"),
-        F.collect_set(F.when(~is_whole, size)).alias("damaged_sizes"),
+        F.max(F.when(is_whole, load)).alias("loaded"), F.collect_set(F.when(~is_whole, size)).alias("damaged_sizes")
     )
-    status = F.when(F.col("loaded.file_size") != size, "changed").when(F.col("loaded").isNotNull(), "skipped")
-    known = "loaded.n_loaded", "loaded.n_rejected", F.array_contains("damaged_sizes", size).alias("on_record")
-    return files.join(history, "load_id", "left").select(*files.columns, *known, status.alias("status"))
+    known = files.withColumnRenamed("file_name", "load_id").join(history, "load_id", "left")
+    return known.select("load_id", size, "loaded.*", F.array_contains("damaged_sizes", size).alias("on_record"))
 
 
 def _load_files(landing: str, destination: Destination, files: Sequence[Row], strict: bool) -> list[dict]:

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.config import FEEDS, READINGS
-from lanewise.ingest.loading import Destination, ingest_readings
+from lanewise.ingest.loading import Destination, changed_files, ingest_readings
 from lanewise.operators.network import Network, read_metadata
 from lanewise.plans.features import DAILY_LAG, append_day
 from lanewise.sources.archives import Archives
@@ -56,10 +56,11 @@ def run_night(spark: SparkSession, night: date, version: int, landing: str, tabl
     network = Network.load(read_metadata(spark, tables.metadata), version)
 
     readings = Destination(READINGS, Table.open(spark, tables.archives.readings), quarantine, ledger)
-    files, status = ingest_readings(landing, readings, [night - timedelta(days=1)]), F.col("status")
+    days = [night - timedelta(days=1)]
+    files, status = ingest_readings(landing, readings, days), F.col("status")
     new_lines = (F.zeroifnull(F.sum(F.when(status == "loaded", F.col(lines)))) for lines in ("n_loaded", "n_rejected"))
-    troubled = (F.count_if(status == trouble) for trouble in ("damaged", "changed"))
-    n_loaded, n_rejected, n_damaged, n_changed = files.agg(*new_lines, *troubled).first()
+    n_loaded, n_rejected, n_damaged = files.agg(*new_lines, F.count_if(status == "damaged")).first()
+    n_changed = changed_files(landing, readings, days).count()
 
     n_features = append_day(night - DAILY_LAG, network, tables.archives, features)
     written = {readings.archive.address: n_loaded, quarantine.address: n_rejected, features.address: n_features}

@@ -99,8 +99,10 @@ def test_a_file_that_broke_off_between_two_members_is_reported_when_its_whole_co
     file = tmp_path / "day.txt.gz"
     file.write_bytes(WHOLE)
     assert_same_rows(loading.ingest_readings(str(tmp_path), to, days=None), [(file.name, 20_000, 0, "loaded")])
+    assert loading.changed_files(str(tmp_path), to, days=None).isEmpty()
     file.write_bytes(WHOLE + WHOLE)
-    assert_same_rows(loading.ingest_readings(str(tmp_path), to, days=None), [(file.name, 20_000, 0, "changed")])
+    assert_same_rows(loading.ingest_readings(str(tmp_path), to, days=None), [(file.name, 20_000, 0, "skipped")])
+    assert_same_rows(loading.changed_files(str(tmp_path), to, days=None), [(file.name, len(WHOLE), 2 * len(WHOLE))])
     with pytest.raises(loading.RejectedPayloadError, match="day.txt.gz: changed"):
         loading.ingest_readings(str(tmp_path), to, days=None, strict=True)
     assert to.archive.read().count() == 20_000
