@@ -6,7 +6,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lanewise.operators.frames import cached
 from lanewise.sources.compaction import files_in, finish_merges
 from lanewise.sources.files import Location
 from lanewise.sources.followers import SOURCE_FILE, Follower
@@ -28,9 +27,9 @@ def follow(
         follower.register(files_in(table.partitions()))
 
     def store_and_sign(batch: DataFrame, load_id: str) -> None:
-        with cached(batch) as rows:
-            store(rows.drop(SOURCE_FILE), load_id)
-            follower.sign_for(rows)
+        # The files stay until they are signed for, and are far smaller than a cached copy of their rows would be.
+        store(batch.drop(SOURCE_FILE), load_id)
+        follower.sign_for(batch)
 
     return run.start(follower.stream().withColumns(stamps), store_and_sign, name)
 

@@ -112,3 +112,11 @@ def test_a_partition_outside_the_tables_folder_is_merged_where_it_lies(spark, tm
     load(log, 0, 1)
     assert files_after_merge(log) == len(list(tmp_path.glob("else where/*.parquet"))) == 1
     assert_same_rows(log.read(), [(1, 0, ROAD), (1, 1, ROAD)])
+
+
+def test_a_follower_reads_its_files_without_keeping_a_copy_of_their_rows(log, tmp_path, capsys):
+    load(log, 0, 1)
+    finish(follow(log, lambda batch, _: batch.explain(), Run(f"{tmp_path}/checkpoint"), "plan"))
+    plan = capsys.readouterr().out
+    assert "Scan" in plan and "InMemory" not in plan
+    assert files_after_merge(log) == 1
