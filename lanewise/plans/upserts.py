@@ -17,6 +17,7 @@ from lanewise.operators.feeds import station_readings
 from lanewise.operators.frames import greatest_per_key, measured_join, shuffled, use_all_cores
 from lanewise.operators.network import Network
 from lanewise.schemas import DATE, DOUBLE, INSTANT, LONG, TEXT, record
+from lanewise.session import sized_for
 from lanewise.sources.archives import published_between
 from lanewise.sources.landing import select_daily_files
 from lanewise.sources.layouts import KEY_BUCKETS, by_key_bucket, key_bucket
@@ -244,5 +245,6 @@ def compact_feature_log(log: DataFrame, path: str) -> Table:
         variants, key, ["publish_time", "coefficients"], n_rows=F.sum("n"), n_variants=F.count("*")
     )
     table = Table.create(log.sparkSession, path, COMPACT_FEATURES)
-    table.replace_partitions(survivors.withColumn("day", times.utc_date(F.col("timestamp"))))
+    with sized_for(log.sparkSession, log.count()):
+        table.replace_partitions(survivors.withColumn("day", times.utc_date(F.col("timestamp"))))
     return table

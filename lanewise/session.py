@@ -1,9 +1,10 @@
 """A Spark session with the settings that suit these jobs, and independent steps run side by side in it."""
 
+import math
 import threading
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,6 +34,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many rows one task should sort or aggregate. So many feature rows take about 130 MB of memory.
+ROWS_PER_TASK = 250_000
+
 # Blocks in different threads end in any order, so they share one stack of earlier values per session and setting.
 _EARLIER_VALUES: dict[tuple[SparkSession, str], list[str | None]] = {}
 _CHANGING = threading.Lock()
@@ -68,6 +72,29 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
                 del _EARLIER_VALUES[spark, key]
 
 
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks to use all cores, and to give each about :data:`ROWS_PER_TASK` of ``n_rows`` at most."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
+
+
+@contextmanager
+def sized_for(spark: SparkSession, n_rows: int, shuffles: bool = True) -> Iterator[None]:
+    """For the length of a block, cut scans and adaptive ``shuffles`` into the :func:`task_count` of ``n_rows``.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory that the rows take once they are decoded.
+    """
+    n_tasks = task_count(spark, n_rows)
+    settings = {"spark.sql.files.minPartitionNum": n_tasks}
+    if shuffles:
+        settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = max(n_tasks, parallelism(spark))
+        settings["spark.sql.adaptive.coalescePartitions.minPartitionNum"] = n_tasks
+    with ExitStack() as changed:
+        if n_tasks > spark.sparkContext.defaultParallelism:
+            for key, value in settings.items():
+                changed.enter_context(session_setting(spark, key, str(value)))
+        yield
+
+
 def side_by_side(spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run ``step`` for a few independent items at once, so that the small feeds do not wait for the large one."""
     with ThreadPoolExecutor() as pool:
