@@ -4,11 +4,11 @@ import math
 import threading
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -36,6 +36,8 @@ RECOMMENDED_SETTINGS = {
 
 # How many rows one task should sort or aggregate. So many feature rows take about 130 MB of memory.
 ROWS_PER_TASK = 250_000
+# How many partitions of a table one task may write to at once.
+OPEN_FILES = 32
 
 # Blocks in different threads end in any order, so they share one stack of earlier values per session and setting.
 _EARLIER_VALUES: dict[tuple[SparkSession, str], list[str | None]] = {}
@@ -95,6 +97,19 @@ def sized_for(spark: SparkSession, n_rows: int, shuffles: bool = True) -> Iterat
         yield
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager:
+    """For the length of a block, let a task keep a file open per partition instead of first sorting all its rows.
+
+    A task that meets more than :data:`OPEN_FILES` partitions sorts the rest of its rows.
+    """
+    return session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES))
+
+
+def in_task_sized_files(rows: DataFrame) -> DataFrameWriter:
+    """A writer whose files are small enough for one task each, however well their rows compress."""
+    return rows.write.option("maxRecordsPerFile", ROWS_PER_TASK)
+
+
 def side_by_side(spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run ``step`` for a few independent items at once, so that the small feeds do not wait for the large one."""
     with ThreadPoolExecutor() as pool:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lanewise.config import MICROS
 from lanewise.operators.frames import union_all
-from lanewise.session import SHUFFLE_PARTITIONS, side_by_side
+from lanewise.session import SHUFFLE_PARTITIONS, in_task_sized_files, side_by_side, sized_for, unsorted_writes
 from lanewise.sources.files import Location
 from lanewise.streaming.running import HEARTBEAT, Run, finish, read_stream
 
@@ -60,15 +60,18 @@ def replay(
 
     def stage(name: str) -> DataFrame:
         sliced = archives[name].withColumn("slice", _slice_number(bounds))
-        sliced.write.partitionBy("slice").parquet((staged / name).path)
+        in_task_sized_files(sliced).partitionBy("slice").parquet((staged / name).path)
         return read_stream(spark, (inbox / name).make_folder().path, archives[name].schema)
 
-    streams = side_by_side(spark, stage, archives)
-    for number in range(len(bounds) + 1):
-        for name in archives:
-            if (piece := staged / name / f"slice={number}").exists():
-                piece.move_to(inbox / name / str(number))
-        finish(job(streams, run_of(folder, n_partitions)))
+    with unsorted_writes(spark):
+        streams = side_by_side(spark, stage, archives)
+    # A job may sort what it scans before its first shuffle, so the staged files must not be packed into few tasks.
+    with sized_for(spark, n_rows, shuffles=False):
+        for number in range(len(bounds) + 1):
+            for name in archives:
+                if (piece := staged / name / f"slice={number}").exists():
+                    piece.move_to(inbox / name / str(number))
+            finish(job(streams, run_of(folder, n_partitions)))
 
 
 def run_of(folder: str, state_partitions: int | None = None) -> Run:

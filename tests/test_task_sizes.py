@@ -4,10 +4,15 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lanewise import schemas, session
 from lanewise.plans.upserts import compact_feature_log
-from tests.building import T, feature, frame
+from lanewise.queries import streams
+from lanewise.queries.dataset import TABLES
+from lanewise.streaming.running import finish
+from tests import example
+from tests.building import T, arrow_table, document, feature, frame, reading
 from tests.comparing import assert_same_rows
 
 TASK_ROWS = 100
@@ -38,3 +43,44 @@ def test_a_longer_feature_log_is_compacted_by_more_tasks(small, n_rows, tmp_path
     counts = table.read().selectExpr("coefficients[7] AS speed", "n_rows", "n_variants")
     assert_same_rows(counts.groupBy(counts.columns).count(), [(50.0, 1, 1, n_rows - 1), (60.0, 3, 2, 1)])
     assert small.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+@pytest.fixture
+def dataset(n_rows, tmp_path) -> str:
+    """A folder whose readings are all in one file, with two equal versions of the network."""
+    tables = {
+        "readings": [reading(101, T + number, 50.0) for number in range(n_rows)],
+        "incidents": [],
+        "weather_reports": [],
+        "metadata_docs": [document(example.SEGMENTS, example.MODEL, version) for version in (2, 3)],
+    }
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(rows, TABLES[name]), tmp_path / f"{name}.parquet")
+    return str(tmp_path)
+
+
+@pytest.fixture
+def first_slice(small, dataset, monkeypatch):
+    """Runs a query up to its feature stream, and gives the readings that each task of the first slice gets."""
+    sizes = []
+
+    def measure(batch, _load_id):
+        sizes.extend(row["count"] for row in batch.groupBy(F.spark_partition_id()).count().collect())
+
+    def probe(feeds, _network, _output, _set_aside, run, *_, **__):
+        finish(run.start(feeds["readings"], measure, "probe"))
+        raise RuntimeError("stopped by the test")
+
+    def of(query) -> list[int]:
+        with pytest.raises(RuntimeError, match="stopped by the test"):
+            query(small, dataset)
+        return sizes
+
+    for module in ("features", "application"):
+        monkeypatch.setattr(f"lanewise.streaming.{module}.stream_features", probe)
+    return of
+
+
+def test_the_feature_stream_gets_a_slice_in_small_tasks(first_slice, n_rows):
+    sizes = first_slice(streams.stream_features)
+    assert max(sizes) <= TASK_ROWS and sum(sizes) == pytest.approx(n_rows / 2, rel=0.01)
