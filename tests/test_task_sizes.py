@@ -84,3 +84,7 @@ def first_slice(small, dataset, monkeypatch):
 def test_the_feature_stream_gets_a_slice_in_small_tasks(first_slice, n_rows):
     sizes = first_slice(streams.stream_features)
     assert max(sizes) <= TASK_ROWS and sum(sizes) == pytest.approx(n_rows / 2, rel=0.01)
+
+
+def test_the_counted_stream_gets_a_slice_in_small_tasks(first_slice):
+    assert max(first_slice(streams.stream_feed_counts)) <= TASK_ROWS
