@@ -88,3 +88,7 @@ def test_the_feature_stream_gets_a_slice_in_small_tasks(first_slice, n_rows):
 
 def test_the_counted_stream_gets_a_slice_in_small_tasks(first_slice):
     assert max(first_slice(streams.stream_feed_counts)) <= TASK_ROWS
+
+
+def test_the_chained_streams_get_a_slice_in_small_tasks(first_slice):
+    assert max(first_slice(streams.stream_feeds_to_predictions)) <= TASK_ROWS
