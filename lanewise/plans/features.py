@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from lanewise.config import DEFAULT_SETTINGS, FeatureSettings
 from lanewise.functions.times import as_utc, local_day, publish_date
 from lanewise.operators.features import segment_features
+from lanewise.operators.frames import union_all
 from lanewise.operators.network import Network, read_metadata
+from lanewise.session import sized_for
 from lanewise.sources.archives import Archives, published_between
 from lanewise.sources.tables import Load, Table
 
@@ -33,6 +35,11 @@ def build_features(
     return published_between(segment_features(feeds, network, settings, strict), start, end)
 
 
+def count_feed_rows(spark: SparkSession, start: date | datetime, end: date | datetime, archives: Archives) -> int:
+    """How many rows of all feeds were published in a range. The tasks that build its features are sized by this."""
+    return union_all(rows.select("publish_time") for rows in archives.scan(spark, start, end).values()).count()
+
+
 def run_features(
     spark: SparkSession,
     start: date | datetime,
@@ -55,11 +62,12 @@ def run_features(
     table = Table.open(spark, output_table) if output_table else None
     network = Network.load(read_metadata(spark, metadata), version)
     features = build_features(spark, start, end, network, archives, settings, strict)
-    if table:
-        table.append(features.withColumn("publish_date", publish_date()))
-        return table.address
-    path = f"{export_folder}/{as_utc(start):%Y-%m-%d}_{as_utc(end):%Y-%m-%d}_v{version}.json"
-    features.write.json(path, ignoreNullFields=False)
+    with sized_for(spark, count_feed_rows(spark, start, end, archives)):
+        if table:
+            table.append(features.withColumn("publish_date", publish_date()))
+            return table.address
+        path = f"{export_folder}/{as_utc(start):%Y-%m-%d}_{as_utc(end):%Y-%m-%d}_v{version}.json"
+        features.write.json(path, ignoreNullFields=False)
     return path
 
 
@@ -67,7 +75,8 @@ def replace_day(day: date, network: Network, archives: Archives, table: Table, s
     """Build one UTC day's features, put them in place of that day and version, and return them as stored."""
     features = build_features(table.spark, day, day + timedelta(days=1), network, archives, strict=strict)
     owned = {"publish_date": [day], "metadata_version": [network.version]}
-    table.replace_partitions(features.withColumn("publish_date", F.lit(day)), **owned)
+    with sized_for(table.spark, count_feed_rows(table.spark, day, day + timedelta(days=1), archives)):
+        table.replace_partitions(features.withColumn("publish_date", F.lit(day)), **owned)
     stored = table.read([day] if table.layout.partition_by[0] == "publish_date" else None)
     return stored.where((F.col("publish_date") == day) & (F.col("metadata_version") == network.version))
 
@@ -78,7 +87,8 @@ def append_day(day: date, network: Network, archives: Archives, table: Table) ->
     if table.journal.finish(load_id) is not None:
         return 0
     features = build_features(table.spark, day, day + timedelta(days=1), network, archives)
-    with Load(table.journal) as load:
+    n_feed_rows = count_feed_rows(table.spark, day, day + timedelta(days=1), archives)
+    with sized_for(table.spark, n_feed_rows), Load(table.journal) as load:
         written = load.add(table, features.withColumn("publish_date", F.lit(day)), n_rows=F.count("*"))
         load.commit(load_id, **written)
     return written["n_rows"]

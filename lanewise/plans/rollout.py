@@ -12,8 +12,9 @@ from lanewise.functions import vector
 from lanewise.functions.times import epoch_micros, publish_date, utc_dates
 from lanewise.operators.frames import shuffled, union_all
 from lanewise.operators.network import Network, read_metadata
-from lanewise.plans.features import build_features
+from lanewise.plans.features import build_features, count_feed_rows
 from lanewise.plans.predictions import PredictionTables
+from lanewise.session import sized_for
 from lanewise.sources.archives import Archives
 from lanewise.sources.tables import Table, read_declared
 from lanewise.sources.warehouse import Warehouse
@@ -48,6 +49,7 @@ def roll_out_version(
         rows = read_declared(spark, table.address, schemas.FEATURE_MESSAGE).where(wanted)
         return rows.withColumn("publish_time", F.col("timestamp") * MICROS).drop("publish_date")
 
+    n_rows = max(stored(old_version, start, end).count(), count_feed_rows(spark, start, end, archives))
     with intermediates(spark, "roll-out") as keep:
         is_kept = F.col("change") == "kept"
         carried = new.join(stored(old_version, start, end), changes.where(is_kept), ["segment_id"], "left_semi")
@@ -56,7 +58,8 @@ def roll_out_version(
         table.journal.finish_interrupted()
         missing = union_all([carried, rebuilt]).join(shuffled(stored(new_version, start, end)), _KEY, "left_anti")
         load_id = f"roll-out of {new_version} over {old_version} from {start} to {end}"
-        table.append_once(missing.withColumn("publish_date", publish_date()), load_id)
+        with sized_for(spark, n_rows):
+            table.append_once(missing.withColumn("publish_date", publish_date()), load_id)
 
     if days := utc_dates(start, end):
         outputs = PredictionTables.create(spark, warehouse.predictions, warehouse.quarantine("features"))

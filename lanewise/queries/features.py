@@ -14,6 +14,7 @@ from lanewise.plans import features as feature_jobs
 from lanewise.plans import rollout
 from lanewise.plans.predictions import run_scoring
 from lanewise.queries.dataset import SERVING_VERSION, Dataset
+from lanewise.session import task_count
 from lanewise.sources import layouts
 from lanewise.sources.tables import Table
 from lanewise.sources.warehouse import Warehouse
@@ -61,7 +62,10 @@ def roll_out_version(
     previous = scoring.predict_speed(table.read(), data.network(old)).select(
         *key, F.col("output").alias("previous_output")
     )
-    vectors = data.network(new).join(table.read().where(F.col("metadata_version") == new), changes, ["segment_id"])
+    vectors = table.read().where(F.col("metadata_version") == new)
+    # The wide vectors are moved and sorted only once, in tasks that are sized by their rows.
+    n_tasks, outputs = task_count(spark, vectors.count()), data.network(new).join(outputs, changes, ["segment_id"])
+    vectors, outputs, previous = (side.repartition(n_tasks, *key) for side in (vectors, outputs, previous))
     compared = vectors.join(shuffled(outputs), key).join(shuffled(previous), key, "left")
     return compared.select(*key, "change", "coefficients", "output", "previous_output")
 

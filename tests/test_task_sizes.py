@@ -1,5 +1,6 @@
 """Jobs whose tasks must not grow with their input. All rows are made up."""
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,15 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanewise import schemas, session
+from lanewise.plans.rollout import roll_out_version
 from lanewise.plans.upserts import compact_feature_log
 from lanewise.queries import streams
 from lanewise.queries.dataset import TABLES
+from lanewise.sources.tables import Table
+from lanewise.sources.warehouse import Warehouse
 from lanewise.streaming.running import finish
 from tests import example
 from tests.building import T, arrow_table, document, feature, frame, reading
 from tests.comparing import assert_same_rows
 
 TASK_ROWS = 100
+MONDAY, TUESDAY = date(2024, 1, 15), date(2024, 1, 16)
 
 
 @pytest.fixture
@@ -92,3 +97,12 @@ def test_the_counted_stream_gets_a_slice_in_small_tasks(first_slice):
 
 def test_the_chained_streams_get_a_slice_in_small_tasks(first_slice):
     assert max(first_slice(streams.stream_feeds_to_predictions)) <= TASK_ROWS
+
+
+def test_a_roll_out_carries_more_vectors_over_in_more_tasks(small, n_rows, dataset):
+    warehouse = Warehouse.create(small, f"{dataset}/warehouse")
+    table, rows = Table.open(small, warehouse.features), [feature(1, T + number, 50.0, 2) for number in range(n_rows)]
+    table.append(frame(small, rows, schemas.FEATURE_MESSAGE).withColumn("publish_date", F.lit(MONDAY)))
+    roll_out_version(small, 2, 3, MONDAY, TUESDAY, warehouse.archives, f"{dataset}/metadata_docs.parquet", warehouse)
+    assert largest_file(table.path, "metadata_version=3/*.parquet") < 2 * TASK_ROWS
+    assert_same_rows(table.read().groupBy("metadata_version").count(), [(2, n_rows), (3, n_rows)])
