@@ -48,8 +48,7 @@ RECENCY = {
     INCIDENTS: ["event_time"],
     WEATHER: ["event_time", "condition", "visibility"],
 }
-# Of the terms of one segment and window with the same source, only the one of the greatest rank counts.
-TERM_SOURCE = ["station_id", "event_type"]
+# Of the terms of one segment and window with the same station or incident type, only that of the greatest rank counts.
 TERM_RANK = ["event_time", "average_speed", "score", "condition", "visibility"]
 _SEGMENT_SIZE = ["length", "total_weight"]
 _SEGMENT_WINDOW = ["segment_id", "window_end"]

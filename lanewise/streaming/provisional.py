@@ -1,21 +1,24 @@
 """Early features and predictions for windows that are still open, revised as more rows arrive.
 
 A revision needs every source of its segment, not only the one that changed. So rows are first fanned out to their
-segments, and Spark's keyed state holds the latest term of each source and open window. A timer takes a window out of
-the state when it closes. A micro-batch only appends the revisions that it made, and rewrites nothing.
+segments, and Spark's keyed state holds the latest term of each source and open window. Closed windows leave the state
+with their key's next row, or by a timer when its last window closes. A micro-batch only appends the revisions that it
+made, and rewrites nothing.
 """
 
+import io
+import zlib
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lanewise import schemas
-from lanewise.config import DEFAULT_SETTINGS, HOUR, MICROS, FeatureSettings
+from lanewise.config import DEFAULT_SETTINGS, INCIDENT_TYPES, MICROS, WEATHER_CONDITIONS, FeatureSettings
 from lanewise.functions import times
 from lanewise.operators import features
 from lanewise.operators.frames import cached, greatest_per_key, thin_to_greatest, union_all
@@ -27,15 +30,18 @@ from lanewise.sources.catalog import Layout
 from lanewise.sources.tables import Table, append_together
 from lanewise.streaming.monitoring import count_arrivals
 from lanewise.streaming.observations import SET_ASIDE, by_feed, count_set_aside, judged_observations
-from lanewise.streaming.running import STATE_ON_DISK, Run, Watermarks
+from lanewise.streaming.running import KEY_SECONDS, MILLIS, STATE_ON_DISK, Run, Watermarks
 
 REVISIONS = Layout(record(schemas.FEATURE, output=DOUBLE, revision=LONG, day=DATE), ("day",))
-# The windows of one segment that end within such a stretch share a key. A busy segment is so spread over time.
-KEY_SECONDS = 6 * HOUR
 
-_STATE = "open_windows array<long>, terms binary"
+_STATE = "open_windows array<long>, revisions array<long>, terms binary"
 _WINDOW = ["segment_id", "timestamp"]
-_MILLIS = 1000
+_KEY = ["segment_id", "stretch"]
+# A term's ``kind`` is one of these, or else the place of its incident's type, from 1.
+_STATION, _WEATHER = 0, -1
+_SOURCE = ["window_end", "kind", "station_id"]
+# These only decide which terms count, and are not needed to fold them.
+_DECIDING = ["station_id", "event_time", "average_speed", "condition"]
 
 
 def stream_provisional_features(
@@ -85,10 +91,20 @@ def _terms(valid: DataFrame, network: Network, settings: FeatureSettings) -> Dat
         feed: thin_to_greatest(rows, ["window_end", *features.SOURCE_KEYS[feed]], features.RECENCY[feed])
         for feed, rows in by_feed(features.sliding_windows(valid, settings)).items()
     }
-    # As text, the source survives pandas, which has no exact integers with nulls.
-    source = F.concat_ws(":", *features.TERM_SOURCE).alias("source")
-    terms = features.segment_terms(latest, network, settings).select("*", source).drop("station_id")
-    return terms.withColumns({name: F.col(name).cast("double") for name in ("event_time", "visibility")})
+    return _as_numbers(features.segment_terms(latest, network, settings))
+
+
+def _as_numbers(terms: DataFrame) -> DataFrame:
+    """Terms without text, and with nulls only in doubles, since pandas has no exact integers with nulls."""
+    incident_type = F.array_position(F.lit(list(INCIDENT_TYPES)), F.col("event_type"))
+    numbers = {
+        "kind": F.coalesce(incident_type, F.when(F.col("station_id").isNull(), _WEATHER).otherwise(_STATION)),
+        "station_id": F.zeroifnull("station_id"),
+        # Conditions break ties in the order of their names.
+        "condition": F.array_position(F.lit(sorted(WEATHER_CONDITIONS)), F.col("condition")).cast("double"),
+        **{name: F.col(name).cast("double") for name in ("event_time", "visibility", "condition_code")},
+    }
+    return terms.withColumns(numbers).drop("event_type")
 
 
 def _revised_terms(terms: DataFrame, arrivals: DataFrame, delay: int) -> DataFrame:
@@ -97,37 +113,64 @@ def _revised_terms(terms: DataFrame, arrivals: DataFrame, delay: int) -> DataFra
     clock = arrivals.select(F.timestamp_seconds("published").alias("at"))
     timed = union_all([terms, clock]).withWatermark("at", f"{delay} seconds").where(F.col("at").isNull())
     keyed = timed.withColumn("stretch", times.floor_divide(F.col("window_end"), KEY_SECONDS))
-    output = record(keyed.drop("at").schema, revision=LONG).toNullable()
-    revised = keyed.groupBy("segment_id", "stretch").applyInPandasWithState(
+    output = record(terms.drop(*_DECIDING).schema, revision=LONG).toNullable()
+    revised = keyed.groupBy(_KEY).applyInPandasWithState(
         _revise, output, _STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
-    return revised.drop("event_time")
+    event_type = F.get(F.lit(list(INCIDENT_TYPES)), F.col("kind").cast("int") - 1)
+    decoded = {"event_type": event_type, "condition_code": F.col("condition_code").cast("int")}
+    return revised.withColumns(decoded).drop("kind")
 
 
 def _revise(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    closed_until = state.getCurrentWatermarkMs() // _MILLIS
+    if state.hasTimedOut:
+        state.remove()
+        return
+    closed_until = state.getCurrentWatermarkMs() // MILLIS
 
-    def still_open(rows: pd.DataFrame) -> pd.DataFrame:
+    def still_open(rows: np.ndarray) -> np.ndarray:
         return rows[rows["window_end"] > closed_until]
 
-    terms = still_open(pa.ipc.deserialize_pandas(state.get[1], use_threads=False)) if state.exists else None
-    revisions = {} if terms is None else dict(zip(terms["window_end"], terms.pop("revision")))
-    reached = set()
+    terms, earlier, reached = None, {}, set()
+    if state.exists:
+        windows, revisions, stored = state.get
+        terms, earlier = still_open(_unpacked(stored)), dict(zip(windows, revisions))
     for batch in arrivals:
-        fresh = still_open(batch.drop(columns="at"))
-        reached.update(fresh["window_end"].unique())
-        ranked = pd.concat([terms, fresh]).sort_values(features.TERM_RANK, na_position="first")
-        terms = ranked.drop_duplicates(["window_end", "source"], keep="last")
+        names = [name for name in batch.columns if name not in (*_KEY, "at")]
+        fresh = still_open(np.rec.fromarrays([batch[name].to_numpy() for name in names], names=names))
+        reached.update(np.unique(fresh["window_end"]).tolist())
+        terms = _greatest_per_source(fresh if terms is None else np.concatenate([terms, fresh]))
 
-    if terms is None or terms.empty:
+    if terms is None or not len(terms):
         state.remove()
         return
-    revisions |= {window: revisions.get(window, 0) + 1 for window in reached}
-    terms = terms.assign(revision=terms["window_end"].map(revisions))
-    stored = pa.ipc.serialize_pandas(terms, nthreads=1, preserve_index=False).to_pybytes()
-    state.update((sorted(map(int, revisions)), stored))
-    state.setTimeoutTimestamp(int(min(revisions)) * _MILLIS - 1)
-    yield terms[terms["window_end"].isin(reached)]
+    ends, window_of = np.unique(terms["window_end"], return_inverse=True)
+    windows = ends.tolist()
+    revisions = [earlier.get(window, 0) + (window in reached) for window in windows]
+    state.update((windows, revisions, _packed(terms)))
+    state.setTimeoutTimestamp(windows[-1] * MILLIS - 1)
+    is_revised = np.isin(ends, list(reached))[window_of]
+    columns = {name: terms[name][is_revised] for name in terms.dtype.names if name not in _DECIDING}
+    yield pd.DataFrame({"segment_id": key[0], **columns, "revision": np.array(revisions)[window_of[is_revised]]})
+
+
+def _greatest_per_source(terms: np.ndarray) -> np.ndarray:
+    """Per window and source, the term of the greatest rank. Nulls rank lowest."""
+    ranks = [np.fmax(terms[name], -np.inf) for name in features.TERM_RANK]
+    sources = np.stack([terms[name] for name in _SOURCE])
+    order = np.lexsort([*sources, *ranks][::-1])
+    sources, is_last = sources[:, order], np.ones(len(terms), bool)
+    is_last[:-1] = (sources[:, 1:] != sources[:, :-1]).any(axis=0)
+    return terms.take(order[is_last])
+
+
+def _packed(terms: np.ndarray) -> bytes:
+    np.save(buffer := io.BytesIO(), terms, allow_pickle=False)
+    return zlib.compress(buffer.getbuffer(), zlib.Z_BEST_SPEED)
+
+
+def _unpacked(stored: bytes) -> np.ndarray:
+    return np.load(io.BytesIO(zlib.decompress(stored)))
 
 
 def _scored(terms: DataFrame, network: Network) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from lanewise.config import DAY
 from lanewise.functions.times import publish_seconds
 from lanewise.operators.frames import union_all
 from lanewise.schemas import LONG, record
@@ -28,6 +29,12 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
+# In keyed state, a segment's rows within such a stretch share a key. Each key of a micro-batch costs a call to Python
+# that takes as long as thousands of rows do, so keys are few. A long backlog is still spread over time.
+KEY_SECONDS = 7 * DAY
+# Timers and watermarks of keyed state count in milliseconds.
+MILLIS = 1000
+
 _STARTING = threading.Lock()
 
 

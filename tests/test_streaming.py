@@ -179,6 +179,15 @@ def test_provisional_features_are_revised_only_where_a_row_reaches(spark, networ
     assert_same_rows(counts, [("readings", "delay", 1), ("readings", "late", 1)])
 
 
+def test_days_of_a_segments_provisional_windows_share_one_key(spark, network, inboxes, run, output):
+    feeds, hours = {feed: inboxes[feed].stream for feed in FEEDS}, range(48)
+    inboxes["readings"].send(*[reading(104, T + hour * HOUR, speed) for hour in hours for speed in (20.0, 30.0, None)])
+    finish(query := provisional.stream_provisional_features(feeds, network, output, run, 60))
+    assert query.recentProgress[0].stateOperators[0].numRowsTotal == 1
+    speeds = provisional.current_revisions(spark, output).selectExpr("timestamp", "coefficients[7]", "revision")
+    assert_same_rows(speeds, [(T + hour * HOUR + end, 30.0, 1) for hour in hours for end in (300, 600, 900)])
+
+
 def test_each_feature_message_is_scored_or_quarantined_once_across_a_stop(spark, network, inboxes, run, output):
     def catch_up():
         finish(predictions.stream_predictions(inboxes["features"].stream, network, output, f"{output}-refused", run))
