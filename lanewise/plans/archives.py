@@ -17,7 +17,7 @@ def write_partitioned(spark: SparkSession, feeds: Feeds, archives: Archives, loa
 
     An import is known by a digest of its rows, taken as they are staged: the same rows add nothing a second time, and
     any others are added. With a ``load_id`` it is known by that, and other rows under a known id are refused. Feeds
-    grow in time order, so a task sees few dates and nothing is shuffled.
+    grow in time order, so a task sees few dates and nothing is shuffled or sorted.
     """
 
     def write(feed: str) -> DataFrame:

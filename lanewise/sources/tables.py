@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 from pyspark.sql.types import StructType
 
-from lanewise.session import session_setting, side_by_side
+from lanewise.session import session_setting, side_by_side, unsorted_writes
 from lanewise.sources.catalog import CatalogEntry, Layout, MissingTableError, is_name, partition_values
 from lanewise.sources.evolution import added_fields, widened
 from lanewise.sources.files import Location, ScratchFolder, without_wildcards
@@ -101,7 +101,8 @@ class Table:
 
     def write_to(self, folder: str, rows: DataFrame) -> None:
         """Add to ``folder`` the files that this table would hold for ``rows``."""
-        self._writer(rows).mode("append").parquet(folder)
+        with unsorted_writes(rows.sparkSession):
+            self._writer(rows).mode("append").parquet(folder)
 
     def append_once(self, rows: DataFrame, load_id: str) -> None:
         """Add ``rows`` unless a load of this id has been added before. Any layout will do, and stays as it is."""
@@ -117,7 +118,8 @@ class Table:
         if not self.layout.partition_by or not owned.keys() <= set(self.layout.partition_by):
             raise ValueError(f"{self.path} must be partitioned by {', '.join(owned) or 'at least one column'}")
         before = [(folder, folder.visible_names()) for folder in self.partitions(**owned).values()] if owned else []
-        self._overwrite(rows)
+        with unsorted_writes(rows.sparkSession):
+            self._overwrite(rows)
         for folder, files in before:
             if folder.visible_names() == files:
                 self.read([]).drop(*self.layout.partition_by).write.mode("overwrite").parquet(folder.path)
@@ -232,11 +234,12 @@ class NamedTable(Table):
         return self.entry.folder_of(name).make_folder()
 
     def append(self, rows: DataFrame) -> None:
-        self.conform(rows).write.insertInto(self.address)
+        with unsorted_writes(rows.sparkSession):
+            self.conform(rows).write.insertInto(self.address)
         self.refresh()
 
     def write_to(self, folder: str, rows: DataFrame) -> None:
-        with self.entry.twin(folder) as twin:
+        with self.entry.twin(folder) as twin, unsorted_writes(rows.sparkSession):
             self.conform(rows).write.insertInto(twin)
 
     def refresh(self) -> None:

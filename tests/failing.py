@@ -1,9 +1,12 @@
 """Stops a job in the middle, as the loss of its process would."""
 
 import itertools
+import time
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from lanewise.sources.files import Location
 from lanewise.sources.followers import Follower
@@ -57,3 +60,17 @@ def stopped_after_signing():
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(Follower, "sign_for", dying)
         yield
+
+
+def stopped_if_held_back(rows: DataFrame, folder: Path, patience: int = 20) -> DataFrame:
+    """``rows`` from one task, which dies unless a dated file is begun below ``folder`` before they have ended."""
+
+    def pass_on(batches):
+        yield from batches
+        deadline = time.monotonic() + patience
+        while not any(folder.rglob("publish_date=*/*.parquet")):
+            if time.monotonic() > deadline:
+                raise RuntimeError("the writer holds all rows back")
+            time.sleep(0.1)
+
+    return rows.coalesce(1).mapInArrow(pass_on, rows.schema)

@@ -8,16 +8,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanewise import schemas, session
+from lanewise.config import DAY
+from lanewise.plans.archives import write_partitioned
 from lanewise.plans.rollout import roll_out_version
 from lanewise.plans.upserts import compact_feature_log
 from lanewise.queries import streams
 from lanewise.queries.dataset import TABLES
+from lanewise.sources.archives import Archives
 from lanewise.sources.tables import Table
 from lanewise.sources.warehouse import Warehouse
 from lanewise.streaming.running import finish
 from tests import example
 from tests.building import T, arrow_table, document, feature, frame, reading
 from tests.comparing import assert_same_rows
+from tests.failing import stopped_if_held_back
 
 TASK_ROWS = 100
 MONDAY, TUESDAY = date(2024, 1, 15), date(2024, 1, 16)
@@ -106,3 +110,10 @@ def test_a_roll_out_carries_more_vectors_over_in_more_tasks(small, n_rows, datas
     roll_out_version(small, 2, 3, MONDAY, TUESDAY, warehouse.archives, f"{dataset}/metadata_docs.parquet", warehouse)
     assert largest_file(table.path, "metadata_version=3/*.parquet") < 2 * TASK_ROWS
     assert_same_rows(table.read().groupBy("metadata_version").count(), [(2, n_rows), (3, n_rows)])
+
+
+def test_an_archive_is_written_while_its_rows_are_still_being_read(spark, tmp_path):
+    rows = frame(spark, [reading(1, T, 50.0), reading(1, T + DAY, 50.0)] * 15_000, TABLES["readings"])
+    feeds = {"readings": stopped_if_held_back(rows, tmp_path)}
+    stored = write_partitioned(spark, feeds, Archives.under(str(tmp_path)))["readings"]
+    assert_same_rows(stored.groupBy("publish_date").count(), [(MONDAY, 15_000), (TUESDAY, 15_000)])
