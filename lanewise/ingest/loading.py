@@ -17,7 +17,7 @@ from lanewise.ingest.readings import decode_readings
 from lanewise.ingest.responses import decode_incidents, decode_weather
 from lanewise.operators.frames import cached, greatest_per_key, union_all, use_all_cores
 from lanewise.schemas import LONG, TEXT, record
-from lanewise.session import parallelism, side_by_side
+from lanewise.session import parallelism
 from lanewise.sources import layouts
 from lanewise.sources.archives import FeedSchema
 from lanewise.sources.integrity import find_damage
@@ -75,7 +75,8 @@ class Destination:
         """
         with cached(decoded.withColumn("publish_date", publish_date())) as rows, Load(self.archive.journal) as load:
             routes, tally = self._routes(rows, strict), _rows_per_part(len(parts))
-            counts = side_by_side(rows.sparkSession, lambda name: load.add(*routes[name], tally=tally), routes)
+            # The first route fills the cache. Beside it, the second would idle on its blocks or decode them again.
+            counts = {name: load.add(*route, tally=tally) for name, route in routes.items()}
             entries = _ledger_entries(parts, counts)
             load.add(self.ledger, _local_rows(self.ledger.spark, entries, layouts.LEDGER.schema))
             load.commit(load_id)

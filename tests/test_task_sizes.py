@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lanewise import schemas, session
 from lanewise.config import DAY
+from lanewise.ingest.loading import Destination, ingest_readings
 from lanewise.plans.archives import write_partitioned
 from lanewise.plans.rollout import roll_out_version
 from lanewise.plans.upserts import compact_feature_log
@@ -19,7 +20,7 @@ from lanewise.sources.tables import Table
 from lanewise.sources.warehouse import Warehouse
 from lanewise.streaming.running import finish
 from tests import example
-from tests.building import T, arrow_table, document, feature, frame, reading
+from tests.building import T, arrow_table, document, feature, frame, land_file, reading
 from tests.comparing import assert_same_rows
 from tests.failing import stopped_if_held_back
 
@@ -117,3 +118,19 @@ def test_an_archive_is_written_while_its_rows_are_still_being_read(spark, tmp_pa
     feeds = {"readings": stopped_if_held_back(rows, tmp_path)}
     stored = write_partitioned(spark, feeds, Archives.under(str(tmp_path)))["readings"]
     assert_same_rows(stored.groupBy("publish_date").count(), [(MONDAY, 15_000), (TUESDAY, 15_000)])
+
+
+def test_a_load_decodes_its_lines_for_one_table_before_the_next_asks_for_them(spark, tmp_path, monkeypatch):
+    events, write_to = [], Table.write_to
+
+    def logged(*arguments):
+        events.append("begun")
+        write_to(*arguments)
+        events.append("ended")
+
+    monkeypatch.setattr(Table, "write_to", logged)
+    land_file(tmp_path / "landing", "one.txt.gz", ["01/15/2024 08:00:00,1,4,880,N,ML,0.5,10,100,90,0.1,55", "short"])
+    destination = Destination.open(spark, Warehouse.create(spark, f"{tmp_path}/warehouse"), "readings")
+    report = ingest_readings(f"{tmp_path}/landing", destination, days=None)
+    assert_same_rows(report, [("one.txt.gz", 1, 1, "loaded")])
+    assert events == ["begun", "ended"] * 3
