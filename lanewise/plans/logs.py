@@ -57,7 +57,7 @@ def series_cost(log: Table, segment_id: int) -> SeriesCost:
     return SeriesCost(len(rows.inputFiles()), rows.count(), series.distinct().count(), rows_read)
 
 
-def merge_log(log: Table, rows_per_file: int = compaction.ROWS_PER_FILE, segment_id: int | None = None) -> MergeReport:
+def merge_log(log: Table, rows_per_file: int | None = None, segment_id: int | None = None) -> MergeReport:
     """Merge a log's small files in the order of segment and time. The gain is measured on the median segment.
 
     Where every micro-batch has a partition of its own, those of one stream and date become one, and their ``load_id``

@@ -10,20 +10,28 @@ import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, NumericType, StructField
+
 from lanewise.session import side_by_side
 from lanewise.sources.files import Location, ScratchFolder, move_all, without_wildcards
 from lanewise.sources.followers import followers_of, merge_of, merged_name
 from lanewise.sources.tables import Table
 
 ROWS_PER_FILE = 2_000_000
+# One task sorts a file, so wide rows get fewer to a file: as many as take this much memory, but not under the least.
+SORT_BYTES, LEAST_FILE_ROWS = 2**28, 100_000
 # A filter skips whole row groups. Every file gets this many, unless they would have fewer rows than is worth a read.
 ROW_GROUPS_PER_FILE, LEAST_GROUP_ROWS = 64, 500
 
+# The width of a partition's rows is estimated from so many of them.
+_WEIGHED_ROWS = 10_000
 _WORK, _COMMITTED, _RETIRED = "_compactions/work", "_compactions/committed", "_retired"
 
 
 def merge_small_files(
-    table: Table, order: Sequence[str], rows_per_file: int = ROWS_PER_FILE, gather: Callable[[str], str] | None = None
+    table: Table, order: Sequence[str], rows_per_file: int | None = None, gather: Callable[[str], str] | None = None
 ) -> list[str]:
     """Rewrite the partitions that have gained files since they were last merged, and return their folders.
 
@@ -31,6 +39,8 @@ def merge_small_files(
     do not overlap; a hot leading key is cut by the columns after it. ``gather`` gives, for a partition's name, that of
     the partition into which its rows are to go. Files that a follower of the table has yet to take are left for a later
     merge. One merge at a time may run on a table, and it first completes any that was stopped.
+
+    By default ``rows_per_file`` goes by the width of the rows, from :data:`LEAST_FILE_ROWS` to :data:`ROWS_PER_FILE`.
     """
     if table.layout.buckets:
         raise ValueError(f"{table.address} is laid out by its buckets")
@@ -72,12 +82,29 @@ def _is_merged(files: Iterable[str]) -> bool:
     return len(merges) == 1 and None not in merges
 
 
-def _merge(table: Table, files: Sequence[str], partition: str, order: Sequence[str], rows_per_file: int) -> None:
+def _rows_per_sort(rows: DataFrame, n_rows: int) -> int:
+    """How many of these rows take about :data:`SORT_BYTES` once they are decoded, within the bounds for a file."""
+    if n_rows <= LEAST_FILE_ROWS:
+        return LEAST_FILE_ROWS
+
+    def width(value: Column, field: StructField) -> Column:
+        if isinstance(field.dataType, NumericType):
+            return F.lit(8)
+        if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+            return 24 + 8 * F.zeroifnull(F.array_size(value))
+        return 8 + F.zeroifnull(F.octet_length(value.cast("string")))
+
+    row_bytes = sum(width(F.struct("*")[field.name], field) for field in rows.schema)
+    (mean,) = rows.select(row_bytes.alias("n_bytes")).limit(_WEIGHED_ROWS).agg(F.avg("n_bytes")).first()
+    return min(max(int(SORT_BYTES / mean), LEAST_FILE_ROWS), ROWS_PER_FILE)
+
+
+def _merge(table: Table, files: Sequence[str], partition: str, order: Sequence[str], rows_per_file: int | None) -> None:
     spark, merge_id = table.spark, uuid.uuid4().hex
     rows = spark.read.schema(table.layout.schema).parquet(*map(without_wildcards, files))
     rows = rows.drop(*table.layout.partition_by)
     n_rows = rows.count()
-    n_files = max(math.ceil(n_rows / rows_per_file), 1)
+    n_files = max(math.ceil(n_rows / (rows_per_file or _rows_per_sort(rows, n_rows))), 1)
     group_rows = max(math.ceil(n_rows / n_files / ROW_GROUPS_PER_FILE), LEAST_GROUP_ROWS)
 
     work = ScratchFolder(spark, f"{table.path}/{_WORK}/{merge_id}")

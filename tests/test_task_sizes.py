@@ -15,7 +15,9 @@ from lanewise.plans.rollout import roll_out_version
 from lanewise.plans.upserts import compact_feature_log
 from lanewise.queries import streams
 from lanewise.queries.dataset import TABLES
+from lanewise.sources import compaction
 from lanewise.sources.archives import Archives
+from lanewise.sources.catalog import Layout
 from lanewise.sources.tables import Table
 from lanewise.sources.warehouse import Warehouse
 from lanewise.streaming.running import finish
@@ -134,3 +136,13 @@ def test_a_load_decodes_its_lines_for_one_table_before_the_next_asks_for_them(sp
     report = ingest_readings(f"{tmp_path}/landing", destination, days=None)
     assert_same_rows(report, [("one.txt.gz", 1, 1, "loaded")])
     assert events == ["begun", "ended"] * 3
+
+
+@pytest.mark.parametrize(("width", "n_files"), [(1, 1), (55, 3)])
+def test_wide_rows_are_merged_into_more_files_than_narrow_ones(spark, tmp_path, monkeypatch, width, n_files):
+    monkeypatch.setattr(compaction, "SORT_BYTES", 2**24, raising=False)
+    rows = spark.range(210_000).selectExpr("id", f"array_repeat(0D, {width}) AS coefficients", "'a' AS note")
+    table = Table.create(spark, str(tmp_path), Layout(rows.schema.toNullable()))
+    table.append(rows)
+    compaction.merge_small_files(table, ["id"])
+    assert len(table.read().inputFiles()) == n_files and table.read().count() == 210_000
