@@ -142,7 +142,11 @@ def stream_prediction_error(spark: SparkSession, folder: str, min_slices: int =
             streams["predictions"], streams["features"], SERVING_VERSION, output, run
         )
 
-    replay({"predictions": data["prediction_log"], "features": data["feature_log"]}, work, job, min_slices)
+    logs = {
+        "predictions": data["prediction_log"].select(*PREDICTION_COLUMNS, "publish_time"),
+        "features": data["feature_log"].select(FEATURE_COLUMNS),
+    }
+    replay(logs, work, job, min_slices)
     return Table.open(spark, output).read().drop("load_id")
 
 

@@ -17,6 +17,7 @@ from lanewise.schemas import DOUBLE, INSTANT, INT, LONG, record
 from lanewise.sources import layouts
 from lanewise.sources.tables import Table
 from lanewise.streaming.following import follow
+from lanewise.streaming.pairing import pair_speeds
 from lanewise.streaming.running import STATE_ON_DISK, Run, emission_time
 
 PREDICTION_ERRORS = layouts.by_load(
@@ -71,18 +72,20 @@ def stream_prediction_error(
     def keyed(log: DataFrame, value: str, ahead: int) -> DataFrame:
         lag = F.col("publish_time") - F.col("timestamp") * MICROS
         counted = log.where((F.col("metadata_version") == version) & lag.between(0, delay * MICROS))
-        moments = counted.select("segment_id", F.timestamp_seconds(F.col("timestamp") + ahead).alias("moment"), value)
-        return thin_repeats(moments).withWatermark("moment", f"{delay + horizon + 1} seconds").dropDuplicates()
+        return counted.select(
+            "segment_id",
+            F.timestamp_seconds(F.col("timestamp") + ahead).alias("moment"),
+            F.lit(value == "prediction").alias("is_prediction"),
+            F.col(value).alias("speed"),
+        )
 
     predicted = dashboard.drop_speed_outliers(predictions, "output").withColumnRenamed("output", "prediction")
     measured = features.withColumn("actual", vector.decode("speed")).where(is_plausible(F.col("actual")))
-    pairs = keyed(predicted, "prediction", horizon).join(keyed(measured, "actual", 0), ["segment_id", "moment"])
-    errors = pairs.withColumns(
-        {"timestamp": F.unix_seconds("moment") - horizon, "error": F.col("prediction") - F.col("actual")}
-    )
+    speeds = thin_repeats(keyed(predicted, "prediction", horizon).unionByName(keyed(measured, "actual", 0)))
+    pairs = pair_speeds(speeds.withWatermark("moment", f"{delay + horizon + 1} seconds").dropDuplicates())
+    errors = pairs.withColumns({"timestamp": F.col("second") - horizon, "error": F.col("prediction") - F.col("actual")})
     output = Table.create(features.sparkSession, output_table, PREDICTION_ERRORS)
-    settings = STATE_ON_DISK | {"spark.sql.streaming.multipleWatermarkPolicy": "max"}
-    return run.append(errors, output, "prediction-error", settings=settings)
+    return run.append(errors, output, "prediction-error", settings=STATE_ON_DISK)
 
 
 def stream_live_map(features: DataFrame, network: Network, serving_table: str, run: Run) -> StreamingQuery:

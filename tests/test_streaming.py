@@ -247,6 +247,17 @@ def test_waiting_rows_do_not_pile_up_while_the_predictions_are_silent(spark, inb
     assert n_waiting == [10] * 3
 
 
+def test_a_segments_rows_wait_under_one_key_and_meet_in_every_pair(spark, inboxes, run, output):
+    streams, speeds = (inboxes["predictions"].stream, inboxes["features"].stream), [n / 4 for n in range(1, 151)]
+    for arriving in (speeds[:20], speeds[10:]):
+        inboxes["predictions"].send(*[feature(1, T, 0.0, output=speed) for speed in arriving])
+        inboxes["features"].send(*[feature(1, T + ahead, speed) for speed in arriving for ahead in (600, 900)])
+        finish(query := predictions.stream_prediction_error(*streams, 3, output, run))
+    assert sorted(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == [1, 3 * len(speeds)]
+    pairs = Table.open(spark, output).read().select("prediction", "actual").collect()
+    assert sorted(pairs) == list(itertools.product(speeds, speeds))
+
+
 def test_live_map_never_goes_back_in_time(spark, network, inboxes, run, output):
     def catch_up():
         finish(predictions.stream_live_map(inboxes["features"].stream, network, output, run))
