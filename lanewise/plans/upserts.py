@@ -17,7 +17,7 @@ from lanewise.operators.feeds import station_readings
 from lanewise.operators.frames import greatest_per_key, measured_join, shuffled, use_all_cores
 from lanewise.operators.network import Network
 from lanewise.schemas import DATE, DOUBLE, INSTANT, LONG, TEXT, record
-from lanewise.session import sized_for
+from lanewise.session import in_small_tasks, sized_for
 from lanewise.sources.archives import published_between
 from lanewise.sources.landing import select_daily_files
 from lanewise.sources.layouts import KEY_BUCKETS, by_key_bucket, key_bucket
@@ -238,13 +238,14 @@ def compact_feature_log(log: DataFrame, path: str) -> Table:
     ``n_rows`` and ``n_variants`` record how many rows, and how many different vectors, each survivor stands for.
     """
     key = ["metadata_version", "segment_id", "timestamp"]
-    variants = log.groupBy(*key, "coefficients").agg(
-        F.max("publish_time").alias("publish_time"), F.count("*").alias("n")
-    )
-    survivors = greatest_per_key(
-        variants, key, ["publish_time", "coefficients"], n_rows=F.sum("n"), n_variants=F.count("*")
-    )
     table = Table.create(log.sparkSession, path, COMPACT_FEATURES)
     with sized_for(log.sparkSession, log.count()):
+        rows = in_small_tasks(log.select(*key, "coefficients", "publish_time"))
+        variants = rows.groupBy(*key, "coefficients").agg(
+            F.max("publish_time").alias("publish_time"), F.count("*").alias("n")
+        )
+        survivors = greatest_per_key(
+            variants, key, ["publish_time", "coefficients"], n_rows=F.sum("n"), n_variants=F.count("*")
+        )
         table.replace_partitions(survivors.withColumn("day", times.utc_date(F.col("timestamp"))))
     return table

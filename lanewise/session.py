@@ -9,6 +9,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -97,6 +98,21 @@ def sized_for(spark: SparkSession, n_rows: int, shuffles: bool = True) -> Iterat
         yield
 
 
+def in_small_tasks(rows: DataFrame) -> DataFrame:
+    """``rows`` in tasks of about :data:`ROWS_PER_TASK`, ahead of an aggregation that holds a task's distinct rows.
+
+    No setting cuts a scan finer than a Parquet row group, and one of those can hold millions of rows. So the rows of
+    each task are counted, which reads no column, and they are shuffled only if a task has far too many.
+    """
+    largest, n_rows = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    return rows.repartition(task_count(rows.sparkSession, n_rows), *rows.columns) if _overfills_task(largest) else rows
+
+
+def _overfills_task(n_rows: int | None) -> bool:
+    """Files are packed into tasks unevenly, and a little too much is not worth a shuffle."""
+    return (n_rows or 0) > 2 * ROWS_PER_TASK
+
+
 def unsorted_writes(spark: SparkSession) -> AbstractContextManager:
     """For the length of a block, let a task keep a file open per partition instead of first sorting all its rows.
 

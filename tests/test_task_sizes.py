@@ -57,6 +57,35 @@ def test_a_longer_feature_log_is_compacted_by_more_tasks(small, n_rows, tmp_path
     assert small.conf.get("spark.sql.files.minPartitionNum", None) is None
 
 
+def largest_task(rows) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+@pytest.mark.parametrize("is_one_key", [False, True])
+def test_a_feature_log_in_one_row_group_is_aggregated_in_small_tasks(small, n_rows, tmp_path, monkeypatch, is_one_key):
+    rows = [feature(0 if is_one_key else number, T, float(number)) for number in range(n_rows)]
+    pq.write_table(arrow_table(rows, schemas.FEATURE_MESSAGE), tmp_path / "log.parquet")
+    log = small.read.parquet(f"{tmp_path}/log.parquet")
+    sizes, group_by = [], type(log).groupBy
+
+    def measured(grouped, *keys):
+        if "coefficients" in map(str, keys):
+            sizes.append(largest_task(grouped))
+        return group_by(grouped, *keys)
+
+    monkeypatch.setattr(type(log), "groupBy", measured)
+    table = compact_feature_log(log, f"{tmp_path}/compact")
+    assert max(sizes) < 2 * TASK_ROWS
+    expected = [(n_rows - 1.0, n_rows, n_rows)] if is_one_key else [(float(number), 1, 1) for number in range(n_rows)]
+    assert_same_rows(table.read().selectExpr("coefficients[7] AS speed", "n_rows", "n_variants"), expected)
+
+
+@pytest.mark.parametrize("n_tasks", [0, 4])
+def test_tasks_that_are_small_already_are_not_shuffled(small, n_tasks):
+    rows = small.range(0, n_tasks * TASK_ROWS, numPartitions=4)
+    assert session.in_small_tasks(rows) is rows
+
+
 @pytest.fixture
 def dataset(n_rows, tmp_path) -> str:
     """A folder whose readings are all in one file, with two equal versions of the network."""
