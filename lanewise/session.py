@@ -116,11 +116,26 @@ def _overfills_task(n_rows: int | None) -> bool:
 def unsorted_writes(spark: SparkSession) -> AbstractContextManager:
     """For the length of a block, let a task keep a file open per partition instead of first sorting all its rows.
 
-    A task that meets more than :data:`OPEN_FILES` partitions sorts the rest of its rows.
+    A task that meets :data:`OPEN_FILES` partitions sorts the rest of its rows; see :func:`for_partitioned_write`.
     """
     return session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES))
 
 
+def for_partitioned_write(rows: DataFrame, column: str, *spread_by: str) -> DataFrame:
+    """``rows`` in tasks that need no large sort in :func:`unsorted_writes`, however many values ``column`` has.
+
+    That column is read first. Only if a large task meets too many values are the rows shuffled, into ranges of about
+    :data:`ROWS_PER_TASK`. The columns to ``spread_by`` divide a value that has more rows than that.
+    """
+    files = rows.groupBy(F.spark_partition_id().alias("task"), column).count()
+    tasks = files.groupBy("task").agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_files"))
+    n_sorted = F.when(F.col("n_files") >= OPEN_FILES, F.col("n_rows"))
+    largest_sort, n_rows = tasks.agg(F.max(n_sorted), F.sum("n_rows")).first()
+    if not _overfills_task(largest_sort):
+        return rows
+    return rows.repartitionByRange(task_count(rows.sparkSession, n_rows), column, *spread_by)
+
+
 def in_task_sized_files(rows: DataFrame) -> DataFrameWriter:
     """A writer whose files are small enough for one task each, however well their rows compress."""
     return rows.write.option("maxRecordsPerFile", ROWS_PER_TASK)

@@ -10,7 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lanewise.config import MICROS
 from lanewise.operators.frames import union_all
-from lanewise.session import SHUFFLE_PARTITIONS, in_task_sized_files, side_by_side, sized_for, unsorted_writes
+from lanewise.session import (
+    OPEN_FILES,
+    SHUFFLE_PARTITIONS,
+    for_partitioned_write,
+    in_task_sized_files,
+    side_by_side,
+    sized_for,
+    unsorted_writes,
+)
 from lanewise.sources.files import Location
 from lanewise.streaming.running import HEARTBEAT, Run, finish, read_stream
 
@@ -60,6 +68,8 @@ def replay(
 
     def stage(name: str) -> DataFrame:
         sliced = archives[name].withColumn("slice", _slice_number(bounds))
+        if len(bounds) + 1 >= OPEN_FILES:
+            sliced = for_partitioned_write(sliced, "slice", "publish_time")
         in_task_sized_files(sliced).partitionBy("slice").parquet((staged / name).path)
         return read_stream(spark, (inbox / name).make_folder().path, archives[name].schema)
 

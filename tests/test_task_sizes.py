@@ -1,5 +1,7 @@
 """Jobs whose tasks must not grow with their input. All rows are made up."""
 
+import random
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -135,6 +137,42 @@ def test_the_chained_streams_get_a_slice_in_small_tasks(first_slice):
     assert max(first_slice(streams.stream_feeds_to_predictions)) <= TASK_ROWS
 
 
+@pytest.fixture
+def slices_per_writer(small, dataset, n_rows, tmp_path, monkeypatch):
+    """Stages readings that are stored in no order in many slices, and gives the most slices that one task wrote to."""
+    rows = [reading(101, T + number, 50.0) for number in random.Random(0).sample(range(n_rows), n_rows)]
+    pq.write_table(arrow_table(rows, TABLES["readings"]), f"{dataset}/readings.parquet")
+    monkeypatch.setattr(streams, "new_folder", lambda *_: f"{tmp_path}/work")
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped by the test")
+
+    def of(query) -> int:
+        with pytest.raises(RuntimeError, match="stopped by the test"):
+            query(small, dataset, min_slices=session.OPEN_FILES)
+        files = list(tmp_path.glob("work/*/readings/*/*.parquet"))
+        staged = [time for file in files for time in pq.ParquetFile(file).read()["publish_time"].to_pylist()]
+        assert sorted(staged) == sorted(row["publish_time"] for row in rows)
+        assert len({file.parent for file in files}) == session.OPEN_FILES
+        written = {(file.name.split("-")[1], file.parent) for file in files}
+        return max(Counter(task for task, _ in written).values())
+
+    for module in ("features", "application"):
+        monkeypatch.setattr(f"lanewise.streaming.{module}.stream_features", stop)
+    return of
+
+
+def test_the_counted_stream_stages_many_slices_without_a_sort(slices_per_writer):
+    assert slices_per_writer(streams.stream_feed_counts) < session.OPEN_FILES
+
+
+def test_a_write_is_shuffled_only_if_a_large_task_meets_many_partitions(small, n_rows):
+    few_values = small.range(0, n_rows, numPartitions=1).withColumn("part", F.col("id") % (session.OPEN_FILES - 1))
+    few_rows = small.range(0, TASK_ROWS, numPartitions=1).withColumn("part", F.col("id"))
+    for rows in (few_values, few_rows, few_rows.limit(0)):
+        assert session.for_partitioned_write(rows, "part", "id") is rows
+
+
 def test_a_roll_out_carries_more_vectors_over_in_more_tasks(small, n_rows, dataset):
     warehouse = Warehouse.create(small, f"{dataset}/warehouse")
     table, rows = Table.open(small, warehouse.features), [feature(1, T + number, 50.0, 2) for number in range(n_rows)]
