@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.times import publish_date
 from lanewise.operators.feeds import invalid_rows
 from lanewise.operators.frames import union_all
-from lanewise.session import side_by_side
+from lanewise.session import for_partitioned_write, side_by_side
 from lanewise.sources import layouts
 from lanewise.sources.archives import Archives, Feeds, schema_version
 from lanewise.sources.tables import Load, Table
@@ -17,7 +17,8 @@ def write_partitioned(spark: SparkSession, feeds: Feeds, archives: Archives, loa
 
     An import is known by a digest of its rows, taken as they are staged: the same rows add nothing a second time, and
     any others are added. With a ``load_id`` it is known by that, and other rows under a known id are refused. Feeds
-    grow in time order, so a task sees few dates and nothing is shuffled or sorted.
+    grow in time order, so a task usually sees few dates and nothing is shuffled or sorted. One whose files mix many
+    dates is first dealt into ranges of time.
     """
 
     def write(feed: str) -> DataFrame:
@@ -25,6 +26,8 @@ def write_partitioned(spark: SparkSession, feeds: Feeds, archives: Archives, loa
         digest = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*sorted(rows.columns)).cast("decimal(38, 0)")))
         stamps = {"load_id": F.lit(load_id or "import"), "schema_version": F.lit(schema_version(table))}
         stamped = rows.withColumns({"publish_date": publish_date(), **stamps})
+        if rows.inputFiles():
+            stamped = for_partitioned_write(stamped, "publish_date", "publish_time")
         with Load(table.journal) as load:
             content = load.add(table, stamped, digest=digest)
             known_as = load_id or f"import of {content['digest']}"

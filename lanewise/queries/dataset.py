@@ -40,6 +40,10 @@ class Dataset:
         """A table under its declared schema."""
         return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
 
+    def count(self, table: str) -> int:
+        """The number of rows of a table, which its files tell without any column being read."""
+        return self.spark.read.schema(TABLES[table]).parquet(self.path(table)).count()
+
     def stream(self, table: str) -> DataFrame:
         """A table as a stream in no particular order, read where it lies."""
         # A stream wants a folder or a pattern. This pattern matches just the table, be it a folder or a single file.

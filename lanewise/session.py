@@ -105,11 +105,11 @@ def in_small_tasks(rows: DataFrame) -> DataFrame:
     each task are counted, which reads no column, and they are shuffled only if a task has far too many.
     """
     largest, n_rows = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
-    return rows.repartition(task_count(rows.sparkSession, n_rows), *rows.columns) if _overfills_task(largest) else rows
+    return rows.repartition(task_count(rows.sparkSession, n_rows), *rows.columns) if overfills_task(largest) else rows
 
 
-def _overfills_task(n_rows: int | None) -> bool:
-    """Files are packed into tasks unevenly, and a little too much is not worth a shuffle."""
+def overfills_task(n_rows: int | None) -> bool:
+    """Whether so many rows are far too many for one task. A little too much is not worth a shuffle."""
     return (n_rows or 0) > 2 * ROWS_PER_TASK
 
 
@@ -131,7 +131,7 @@ def for_partitioned_write(rows: DataFrame, column: str, *spread_by: str) -> Data
     tasks = files.groupBy("task").agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_files"))
     n_sorted = F.when(F.col("n_files") >= OPEN_FILES, F.col("n_rows"))
     largest_sort, n_rows = tasks.agg(F.max(n_sorted), F.sum("n_rows")).first()
-    if not _overfills_task(largest_sort):
+    if not overfills_task(largest_sort):
         return rows
     return rows.repartitionByRange(task_count(rows.sparkSession, n_rows), column, *spread_by)
 

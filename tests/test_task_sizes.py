@@ -189,6 +189,17 @@ def test_an_archive_is_written_while_its_rows_are_still_being_read(spark, tmp_pa
     assert_same_rows(stored.groupBy("publish_date").count(), [(MONDAY, 15_000), (TUESDAY, 15_000)])
 
 
+def test_a_feed_whose_files_mix_many_dates_is_archived_once_and_without_a_sort(small, n_rows, tmp_path):
+    rows = [reading(number, T + number % session.OPEN_FILES * DAY, 50.0) for number in range(n_rows)]
+    pq.write_table(arrow_table(rows, TABLES["readings"]), tmp_path / "feed.parquet")
+    feeds = {"readings": small.read.parquet(f"{tmp_path}/feed.parquet")}
+    for _ in range(2):
+        stored = write_partitioned(small, feeds, Archives.under(str(tmp_path)))["readings"]
+    assert_same_rows(stored.select("station_id"), [(number,) for number in range(n_rows)])
+    dates_per_task = Counter(file.name.split("-")[1] for file in tmp_path.glob("readings/publish_date=*/**/*.parquet"))
+    assert max(dates_per_task.values()) < session.OPEN_FILES
+
+
 def test_a_load_decodes_its_lines_for_one_table_before_the_next_asks_for_them(spark, tmp_path, monkeypatch):
     events, write_to = [], Table.write_to
 
