@@ -166,6 +166,10 @@ def test_the_counted_stream_stages_many_slices_without_a_sort(slices_per_writer)
     assert slices_per_writer(streams.stream_feed_counts) < session.OPEN_FILES
 
 
+def test_the_chained_streams_stage_many_slices_without_a_sort(slices_per_writer):
+    assert slices_per_writer(streams.stream_feeds_to_predictions) < session.OPEN_FILES
+
+
 def test_a_write_is_shuffled_only_if_a_large_task_meets_many_partitions(small, n_rows):
     few_values = small.range(0, n_rows, numPartitions=1).withColumn("part", F.col("id") % (session.OPEN_FILES - 1))
     few_rows = small.range(0, TASK_ROWS, numPartitions=1).withColumn("part", F.col("id"))
