@@ -41,9 +41,10 @@ def replay(
 ) -> None:
     """Feed archives to ``job`` as streams of the same names, which advance together slice by slice.
 
-    The slices are stretches of publish time with about equally many rows, staged in the new ``folder``. Large archives
-    get more of them, so that the job's state stays modest. The job is started from its checkpoint once per slice, so
-    no feed can run ahead of another. Where a job's result depends on its slices, ``cuts`` fixes them, in epoch seconds.
+    The slices are stretches of publish time with about equally many rows, staged in the new ``folder``. A job may hold
+    a whole slice as state, so their size goes by the cores, and larger archives get more of them. The job is started
+    from its checkpoint once per slice, so no feed can run ahead of another. Where a job's result depends on its slices,
+    ``cuts`` fixes them, in epoch seconds.
 
     With ``close_after``, the job also gets a stream of :data:`HEARTBEATS`. It ends that many seconds after the last
     row, and so closes all windows.
@@ -55,11 +56,14 @@ def replay(
         F.count("*"), F.max("publish_time"), F.percentile_approx("publish_time", shares)
     ).first()
 
-    wanted = max(n_rows // (min_slices * _ROWS_PER_PARTITION), spark.sparkContext.defaultParallelism)
-    n_partitions = min(wanted, int(spark.conf.get(SHUFFLE_PARTITIONS)))
-    n_slices = max(min_slices, math.ceil(n_rows / (n_partitions * _ROWS_PER_PARTITION)))
+    n_cores, most_partitions = spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS))
+    # The state of all partitions is in memory at once, so more partitions than cores make no room for a larger slice.
+    n_slices = max(min_slices, math.ceil(n_rows / (min(n_cores, most_partitions) * _ROWS_PER_PARTITION)))
     even = {quantiles[_QUANTILES * cut // n_slices] for cut in range(1, n_slices)} if n_rows else ()
     bounds = sorted(even if cuts is None else {cut * MICROS for cut in cuts})
+    # Slices stay large where cuts or equal publish times decide them, and are then spread over more partitions.
+    slice_rows = n_rows // (len(bounds) + 1 if cuts is None else min_slices)
+    n_partitions = min(max(slice_rows // _ROWS_PER_PARTITION, n_cores), most_partitions)
     if close_after is not None:
         closing = spark.range(1).select(F.lit((last or 0) + close_after * MICROS).alias("publish_time"))
         archives = {**archives, HEARTBEATS: closing.to(HEARTBEAT)}

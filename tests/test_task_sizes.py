@@ -10,18 +10,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanewise import schemas, session
-from lanewise.config import DAY
+from lanewise.config import DAY, HOUR, SLOT
 from lanewise.ingest.loading import Destination, ingest_readings
+from lanewise.operators.features import segment_features
+from lanewise.operators.scoring import predict_speed
 from lanewise.plans.archives import write_partitioned
 from lanewise.plans.rollout import roll_out_version
 from lanewise.plans.upserts import compact_feature_log
 from lanewise.queries import streams
-from lanewise.queries.dataset import TABLES
+from lanewise.queries.dataset import TABLES, Dataset
+from lanewise.queries.features import PREDICTION_COLUMNS
 from lanewise.sources import compaction
 from lanewise.sources.archives import Archives
 from lanewise.sources.catalog import Layout
 from lanewise.sources.tables import Table
 from lanewise.sources.warehouse import Warehouse
+from lanewise.streaming import replay
 from lanewise.streaming.running import finish
 from tests import example
 from tests.building import T, arrow_table, document, feature, frame, land_file, reading
@@ -137,6 +141,49 @@ def test_the_chained_streams_get_a_slice_in_small_tasks(first_slice):
     assert max(first_slice(streams.stream_feeds_to_predictions)) <= TASK_ROWS
 
 
+@pytest.fixture
+def many_partitions(small, n_rows, monkeypatch):
+    """The small session with far more shuffle partitions than cores, as is usual for large inputs."""
+    monkeypatch.setattr(replay, "_ROWS_PER_PARTITION", TASK_ROWS)
+    small.conf.set(session.SHUFFLE_PARTITIONS, n_rows // TASK_ROWS)
+    return small
+
+
+def test_the_state_of_the_chained_streams_is_bounded_by_the_cores(many_partitions, dataset, n_rows, monkeypatch):
+    rows = [reading(101, T + number * SLOT, 20.0 + number % 50) for number in range(n_rows)]
+    pq.write_table(arrow_table(rows, TABLES["readings"]), f"{dataset}/readings.parquet")
+    held = []
+
+    def measured(queries):
+        finish(queries)
+        batches = [batch for query in queries for batch in query.recentProgress]
+        held.extend(state.numRowsTotal for batch in batches for state in batch.stateOperators)
+
+    monkeypatch.setattr(replay, "finish", measured)
+    streamed = streams.stream_feeds_to_predictions(many_partitions, dataset)
+    n_open_windows = 3 * HOUR // SLOT
+    assert max(held) <= many_partitions.sparkContext.defaultParallelism * TASK_ROWS + n_open_windows
+
+    data = Dataset(many_partitions, dataset)
+    network = data.network()
+    expected = predict_speed(segment_features(data.feeds(), network), network).select(PREDICTION_COLUMNS).collect()
+    assert len(expected) == n_rows + 2
+    assert_same_rows(streamed.select(PREDICTION_COLUMNS), expected)
+
+
+@pytest.mark.parametrize(("step", "cuts"), [(1, [T]), (0, None)])
+def test_slices_that_cannot_be_cut_smaller_get_more_partitions(many_partitions, n_rows, tmp_path, step, cuts):
+    rows = [reading(101, T + step * number, 50.0) for number in range(n_rows)]
+    partitions = []
+
+    def job(_streams, run):
+        partitions.append(run.state_partitions)
+        return []
+
+    replay.replay({"readings": frame(many_partitions, rows, TABLES["readings"])}, str(tmp_path), job, cuts=cuts)
+    assert partitions == [n_rows // (2 * TASK_ROWS)] * 2
+
+
 @pytest.fixture
 def slices_per_writer(small, dataset, n_rows, tmp_path, monkeypatch):
     """Stages readings that are stored in no order in many slices, and gives the most slices that one task wrote to."""
